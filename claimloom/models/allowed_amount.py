@@ -86,3 +86,7 @@ def allowed_amounts(claim_lines: DataFrame, train_before: datetime, folder: Mode
     )
     folder.report_quality(errors.first().asDict())
     return predicted.select(*LINE_KEY, "actual_allow", "predicted_allow")
+
+
+def _out_of_network() -> Column:
+    return F.col("cdml_ntwk_ind").eqNullSafe(Network.OUT)

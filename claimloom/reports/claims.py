@@ -243,6 +243,6 @@ def provider_disallowance_trend(claim_lines: DataFrame) -> DataFrame:
             total("cdml_disallow").alias("disallowed"),
         )
     )
-    trailing = Window.partitionBy("prpr_id").orderBy("input_date").rangeBetween(1 - TREND_DAYS, 0)
+    trailing = Window.partitionBy("prpr_id").orderBy(F.unix_date("input_date")).rangeBetween(1 - TREND_DAYS, 0)
     summed = days.withColumns({f"{name}_30d": money(F.sum(name).over(trailing)) for name in ("charged", "disallowed")})
     return summed.withColumn("disallowed_share_30d", share("disallowed_30d", "charged_30d"))
