@@ -29,5 +29,4 @@ def entry_count(entries: ColumnOrName) -> Column:
 
 def translate_code(code: ColumnOrName, values: Mapping[Any, Any]) -> Column:
     """The value that a short code table gives for ``code``; null for a code that is not in it."""
-    code = as_column(code)
-    return F.coalesce(*(F.when(code == key, F.lit(value)) for key, value in values.items()))
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in values.items() for part in entry)), code)

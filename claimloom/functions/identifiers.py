@@ -16,6 +16,11 @@ def claim_id(time: ColumnOrName, number: ColumnOrName) -> Column:
     return F.concat(cut(F.date_format(day_of(time), "yyMMM"), 3), zero_padded(number, CLAIM_NUMBER_DIGITS))
 
 
+def claim_number(clcl_id: ColumnOrName) -> Column:
+    """The number in a claim id; null if the id has another form."""
+    return F.substr(as_column(clcl_id), F.lit(4)).try_cast("long")
+
+
 def receivable_id(clcl_id: ColumnOrName) -> Column:
     """``ARI`` and the number of the claim."""
     return F.concat(F.lit("ARI"), F.substr(as_column(clcl_id), F.lit(4)))

@@ -50,11 +50,16 @@ def has_event(history: ColumnOrName, event: str) -> Column:
     return is_true(F.array_contains(as_column(history)["status"], event))
 
 
-def add_event(history: ColumnOrName, event: Column, time: Column, copies: Column | int = 1) -> Column:
-    """The history with ``event`` added at its end, or unchanged where ``event`` is null."""
-    history = as_column(history)
-    added = F.array_repeat(F.struct(event.alias("status"), time.alias("updt_dtm")), copies)
-    return F.when(event.isNull(), history).otherwise(F.concat(F.coalesce(history, F.array()), added))
+def history_entry(event: Column, time: Column) -> Column:
+    return F.struct(event.alias("status"), time.alias("updt_dtm"))
+
+
+def add_events(history: ColumnOrName, entries: Column) -> Column:
+    return F.concat(F.coalesce(history, F.array()), entries)
+
+
+def add_event(history: ColumnOrName, event: Column, time: Column) -> Column:
+    return add_events(history, F.array(history_entry(event, time)))
 
 
 def in_time_order(history: ColumnOrName) -> Column:

@@ -1,11 +1,12 @@
 """Collection: open cases for collectable debts, keep them in step with the books, send letters and give up.
 
-Everything that a run needs to know about a case is joined to it once, in a worklist. After that the four stages of a
-run only update columns of the case's own row, so any number of consecutive runs costs no further shuffle.
+Everything that a run needs to know about a case is joined to it once, in a worklist. After that the stages only
+update columns of the case's own row. While the books stand still a case just follows its calendar, so each stage
+works out in which of a period's daily runs it acts, and catching up ten days costs no more than a single run.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from enum import Flag, auto
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +16,26 @@ from claimloom.codes import CaseEvent, CaseStatus, Network, ProviderClass, Recei
 from claimloom.functions.columns import count_or_zero, entry_count, is_true, translate_code
 from claimloom.functions.dates import days_between, moment
 from claimloom.functions.money import or_zero
-from claimloom.functions.receivables import add_event, count_events, has_event, is_active, is_collectable_kind, is_hold
+from claimloom.functions.receivables import (
+    add_event,
+    add_events,
+    count_events,
+    has_event,
+    history_entry,
+    is_active,
+    is_collectable_kind,
+    is_hold,
+)
 from claimloom.operators.joins import lookup
 from claimloom.rules import STANDARD_RULES, Rules
-from claimloom.sources.tables import CASE_EVENTS, LETTERS, MAILING_COLUMNS, RECEIVABLE_KEY, TEXT, TIME, list_of
+from claimloom.sources.tables import CASE_EVENTS, LETTERS, MAILING_COLUMNS, RECEIVABLE_KEY
 
-Updates = dict[str, Column]
-
-_CALENDAR = ("opens_at", "first_letter_at", "stops_at", "small_balance_stops_at")
 _STATUS_AFTER = {
     CaseEvent.VOID: CaseStatus.VOID,
     CaseEvent.CLOSE: CaseStatus.CLOSE,
     CaseEvent.HOLD: CaseStatus.HOLD,
     CaseEvent.HOLD_REMOVED: CaseStatus.REOPEN,
+    CaseEvent.STOP_LETTERS: CaseStatus.CLOSE,
 }
 
 
@@ -41,9 +49,28 @@ class Stage(Flag):
     ALL = OPEN | TRANSITION | LETTER | STOP
 
 
+@dataclass(frozen=True)
+class Period:
+    """A number of daily runs, all at the same time of day. The runs are numbered from 0."""
+
+    first_run: datetime
+    runs: int = 1
+
+    @property
+    def last_run(self) -> datetime:
+        return self.first_run + timedelta(days=self.runs - 1)
+
+    def time_of(self, run: Column) -> Column:
+        return F.timestamp_add("DAY", run, moment(self.first_run))
+
+    def run_when(self, time: str, days_past: Column | int) -> Column:
+        """The run that finds the column ``time`` this many days in the past. It may lie outside the period."""
+        return days_past - days_between(time, moment(self.first_run))
+
+
 def live_cases(cases: DataFrame, receivables: DataFrame) -> DataFrame:
     """The start of a worklist: the cases that are not over yet. Finished ones are never touched again."""
-    return with_receivables(cases.filter(F.col("status").isin(*CaseStatus.LIVE)), receivables)
+    return with_receivables(cases.filter(is_live()), receivables)
 
 
 def with_receivables(cases: DataFrame, receivables: DataFrame) -> DataFrame:
@@ -84,28 +111,100 @@ def flag_holds(worklist: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def work_cases(
-    worklist: DataFrame, run_times: Sequence[datetime], stages: Stage = Stage.ALL, rules: Rules = STANDARD_RULES
+    worklist: DataFrame, period: Period, stages: Stage = Stage.ALL, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """The cases after one run at each of the ascending ``run_times``.
+    """The cases after all runs of the period.
 
-    Besides its new state, a row keeps its ``old_status``, the number of ``stored_events`` that its history had
-    before, and the ``letters`` it was sent. Only the transition stage needs ``flag_holds``; all others need
-    ``classify_providers``.
+    Besides its new state, a row keeps its ``old_status`` and the number of ``stored_events`` that its history had
+    before. Only the transition stage needs ``flag_holds``; all others need ``classify_providers``.
     """
-    if stages != Stage.TRANSITION:
-        worklist = worklist.withColumns({day: _calendar_day(day, rules) for day in _CALENDAR})
-        worklist = worklist.filter(F.isnotnull("status") | (_age(moment(run_times[-1])) >= F.col("opens_at")))
-    no_letters = F.array().cast(list_of(run_time=TIME, letter_type=TEXT, last_ltr_dt=TIME))
     cases = worklist.withColumns(
-        {"old_status": F.col("status"), "stored_events": entry_count("history"), "letters": no_letters}
+        {"old_status": F.col("status"), "stored_events": entry_count("history"), "first_run": F.lit(0)}
+    )
+    if Stage.OPEN in stages:
+        cases = open_cases(cases, period, rules)
+    if Stage.TRANSITION in stages:
+        cases = move_cases(refresh_case_balances(cases), period)
+    if Stage.LETTER in stages:
+        cases = record_letters(cases, period, rules)
+    if Stage.STOP in stages:
+        cases = stop_letters(cases, period, rules)
+    if Stage.TRANSITION in stages:
+        # Every run stamps the balances it refreshes. A case that has ended bears the time of its last event instead.
+        cases = _update(cases, is_live() & F.isnotnull("receivable"), updt_dtm=moment(period.last_run))
+    return cases.drop("first_run")
+
+
+def open_cases(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
+    """Open each debt in the ``first_run`` that finds it old enough, and drop those that stay too young.
+
+    Every open case gets its opening event, also a stored one that has lost it.
+    """
+    new, first_run = F.isnull("status"), F.col("first_run")
+    opening = _not_before_first_run(period.run_when("acpr_create_dt", _calendar("opens_at", rules)))
+    cases = _update(cases, new, first_run=opening).filter(first_run < period.runs)
+    cases = _update(cases, new, status=F.lit(CaseStatus.OPEN), updt_dtm=period.time_of(first_run))
+    lacks_event = (F.col("status") == CaseStatus.OPEN) & ~has_event("history", CaseEvent.OPEN)
+    return _update(cases, lacks_event, history=add_event("history", F.lit(CaseEvent.OPEN), period.time_of(first_run)))
+
+
+def refresh_case_balances(cases: DataFrame) -> DataFrame:
+    return _update(cases, is_live() & F.isnotnull("receivable"), acpr_net_amt=F.col("receivable.acpr_net_amt"))
+
+
+def move_cases(cases: DataFrame, period: Period) -> DataFrame:
+    """Void, close, hold or reopen live cases. Voiding goes before closing, and closing before holding."""
+    on_hold, held = F.col("status") == CaseStatus.HOLD, F.col("held")
+    event = (
+        F.when(F.col("receivable.acpr_sts") == ReceivableStatus.VOID, CaseEvent.VOID)
+        .when(or_zero("acpr_net_amt") == 0, CaseEvent.CLOSE)
+        .when(held & ~on_hold, CaseEvent.HOLD)
+        .when(~held & on_hold, CaseEvent.HOLD_REMOVED)
+    )
+    return _change_status(cases, F.when(is_live(), event), period.time_of(F.col("first_run")))
+
+
+def record_letters(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
+    """Add the ``letters`` that fall due, and note each in the history once per address of the payee.
+
+    A first letter may go out until the latest day on which its class stops. Reminders follow at fixed intervals for
+    as long as the case is not overdue.
+    """
+    reachable = _is_workable() & (F.col("acpr_net_amt") >= rules.collection_minimum) & (F.col("master_rows") > 0)
+    unlettered, interval = F.isnull("last_ltr_dt"), rules.days_between_letters
+    initial_due = period.run_when("acpr_create_dt", _calendar("first_letter_at", rules))
+    due = F.when(unlettered, initial_due).otherwise(period.run_when("last_ltr_dt", interval))
+    cases = cases.withColumns({"_next": _not_before_first_run(due), "_overdue": _overdue_run(period, rules)})
+
+    next_run, overdue = F.col("_next"), F.col("_overdue")
+    too_late = F.when(unlettered, period.run_when("acpr_create_dt", _calendar("stops_at", rules))).otherwise(overdue)
+    last_run = F.greatest(next_run, F.least(overdue, F.lit(period.runs)) - 1)
+
+    def letter(run: Column) -> Column:
+        kind = F.when(unlettered & (run == next_run), CaseEvent.INITIAL_LETTER).otherwise(CaseEvent.FOLLOW_UP_LETTER)
+        previous = F.when(run == next_run, F.col("last_ltr_dt")).otherwise(period.time_of(run - interval))
+        return F.struct(period.time_of(run).alias("run_time"), kind.alias("letter_type"), previous.alias("last_ltr_dt"))
+
+    def events(sent: Column) -> Column:
+        return F.array_repeat(history_entry(sent["letter_type"], sent["run_time"]), F.col("master_rows").cast("int"))
+
+    sends = reachable & (next_run < too_late) & (next_run < period.runs)
+    letters = F.when(sends, F.transform(F.sequence(next_run, last_run, F.lit(interval)), letter))
+    latest = F.array_max("letters.run_time")
+    return _update(
+        cases.withColumn("letters", letters).drop("_next", "_overdue"),
+        F.isnotnull("letters"),
+        history=add_events("history", F.flatten(F.transform("letters", events))),
+        last_ltr_dt=latest,
+        updt_dtm=latest,
     )
-    builders = {Stage.OPEN: _opening, Stage.TRANSITION: _transition, Stage.LETTER: _lettering, Stage.STOP: _stopping}
-    one_run = [updates for stage in stages for updates in builders[stage](rules)]
-    for run_time in run_times:
-        cases = cases.withColumn("run_time", moment(run_time))
-        for updates in one_run:
-            cases = cases.withColumns(updates)
-    return cases.drop("run_time", "event", *_CALENDAR)
+
+
+def stop_letters(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
+    """Close the cases that reach the end of their calendar, lettered or not."""
+    run = _not_before_first_run(_overdue_run(period, rules))
+    event = F.when(_is_workable() & (run < period.runs), CaseEvent.STOP_LETTERS)
+    return _change_status(cases, event, period.time_of(run))
 
 
 def due_letters(worked: DataFrame, providers: DataFrame) -> DataFrame:
@@ -117,15 +216,26 @@ def due_letters(worked: DataFrame, providers: DataFrame) -> DataFrame:
 
 def count_new_events(*events: str) -> Column:
     """How many of the given events were added to a worked case."""
-    return count_events(F.slice("history", F.col("stored_events") + 1, entry_count("history")), *events)
+    return count_events(_new_entries(), *events)
 
 
 def new_events(worked: DataFrame) -> DataFrame:
     """The events that were added to the histories of worked cases, numbered on from the stored ones."""
-    new_case = F.isnull("old_status").alias("new_case")
-    events = worked.select(*RECEIVABLE_KEY, new_case, "stored_events", F.posexplode("history").alias("position", "event"))
-    added = events.filter("position >= stored_events").withColumn("event_seq", F.col("position") + 1)
-    return added.select("*", "event.*").select(*CASE_EVENTS.columns)
+    added = worked.select(*RECEIVABLE_KEY, "old_status", "stored_events", F.posexplode(_new_entries()))
+    numbered = added.withColumns({"event_seq": F.expr("stored_events + pos + 1"), "new_case": F.isnull("old_status")})
+    return numbered.select("*", "col.*").select(*CASE_EVENTS.columns)
+
+
+def is_live() -> Column:
+    return F.col("status").isin(*CaseStatus.LIVE)
+
+
+def _is_workable() -> Column:
+    return F.col("status").isin(*CaseStatus.WORKABLE)
+
+
+def _new_entries() -> Column:
+    return F.slice("history", F.col("stored_events") + 1, entry_count("history"))
 
 
 def _receivable_facts() -> list[Column]:
@@ -133,73 +243,32 @@ def _receivable_facts() -> list[Column]:
     return [F.col("acpr_payee_id").alias("prpr_id"), F.col("clcl_id"), current.alias("receivable")]
 
 
-def _calendar_day(day: str, rules: Rules) -> Column:
+def _calendar(day: str, rules: Rules) -> Column:
+    """One of the days of the case's ``LetterCalendar``; null if the case has no class."""
     return translate_code("provider_type", {entry.provider_type: getattr(entry, day) for entry in rules.calendars})
 
 
-def _age(run_time: Column | str = "run_time") -> Column:
-    return days_between("acpr_create_dt", run_time)
-
-
-def _is_overdue(rules: Rules) -> Column:
+def _overdue_run(period: Period, rules: Rules) -> Column:
     small = F.col("acpr_net_amt") < rules.small_balance
-    return _age() >= F.when(small, F.col("small_balance_stops_at")).otherwise(F.col("stops_at"))
-
-
-def _set(condition: Column, **values: Column | str) -> Updates:
-    return {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+    stops_at = F.when(small, _calendar("small_balance_stops_at", rules)).otherwise(_calendar("stops_at", rules))
+    return period.run_when("acpr_create_dt", stops_at)
 
 
-def _record_event(copies: Column | int = 1, **values: Column | str) -> Updates:
-    """Where a stage has decided on an ``event``: add it to the history, stamp the case and set ``values``."""
-    event, run_time = F.col("event"), F.col("run_time")
-    history = add_event("history", event, run_time, copies)
-    return {"history": history, **_set(event.isNotNull(), updt_dtm=run_time, **values)}
+def _not_before_first_run(run: Column) -> Column:
+    """What was due earlier happens in the first run that sees the case. A null run, which never comes, stays null."""
+    return F.when(run < F.col("first_run"), F.col("first_run")).otherwise(run)
 
 
-def _opening(rules: Rules) -> list[Updates]:
-    """Open the debts that are old enough. Then give every open case its opening event, also one that has lost it."""
-    status, run_time = F.col("status"), F.col("run_time")
-    lacks_event = F.when((status == CaseStatus.OPEN) & ~has_event("history", CaseEvent.OPEN), CaseEvent.OPEN)
-    return [
-        _set(status.isNull() & (_age() >= F.col("opens_at")), status=CaseStatus.OPEN, updt_dtm=run_time),
-        {"history": add_event("history", lacks_event, run_time)},
-    ]
+def _update(cases: DataFrame, where: Column, **values: Column) -> DataFrame:
+    return cases.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()})
 
 
-def _transition(rules: Rules) -> list[Updates]:
-    """Refresh the balance of live cases. Then voiding goes before closing, and closing before holding."""
-    live, on_hold, held = F.col("status").isin(*CaseStatus.LIVE), F.col("status") == CaseStatus.HOLD, F.col("held")
-    event = (
-        F.when(F.col("receivable.acpr_sts") == ReceivableStatus.VOID, CaseEvent.VOID)
-        .when(or_zero("acpr_net_amt") == 0, CaseEvent.CLOSE)
-        .when(held & ~on_hold, CaseEvent.HOLD)
-        .when(~held & on_hold, CaseEvent.HOLD_REMOVED)
-    )
-    refreshed = dict(acpr_net_amt=F.col("receivable.acpr_net_amt"), updt_dtm=F.col("run_time"))
-    return [
-        _set(live & F.isnotnull("receivable"), **refreshed),
-        {"event": F.when(live, event)},
-        _record_event(status=translate_code("event", _STATUS_AFTER)),
-    ]
-
-
-def _lettering(rules: Rules) -> list[Updates]:
-    """Send the letter that is due, if the payee has an address. A first letter may go out until the latest stop."""
-    reachable = (
-        F.col("status").isin(*CaseStatus.WORKABLE)
-        & (F.col("acpr_net_amt") >= rules.collection_minimum)
-        & (F.col("master_rows") > 0)
-    )
-    first_due = F.isnull("last_ltr_dt") & _age().between(F.col("first_letter_at"), F.col("stops_at") - 1)
-    next_due = (days_between("last_ltr_dt", "run_time") >= rules.days_between_letters) & ~_is_overdue(rules)
-    event = F.when(first_due, CaseEvent.INITIAL_LETTER).when(next_due, CaseEvent.FOLLOW_UP_LETTER)
-    letter = F.struct("run_time", F.col("event").alias("letter_type"), "last_ltr_dt")
-    sent = dict(letters=F.concat("letters", F.array(letter)), last_ltr_dt=F.col("run_time"))
-    return [{"event": F.when(reachable, event)}, _record_event(F.col("master_rows").cast("int"), **sent)]
-
-
-def _stopping(rules: Rules) -> list[Updates]:
-    """Close the cases that have reached the end of their calendar, lettered or not."""
-    event = F.when(F.col("status").isin(*CaseStatus.WORKABLE) & _is_overdue(rules), CaseEvent.STOP_LETTERS)
-    return [{"event": event}, _record_event(status=CaseStatus.CLOSE)]
+def _change_status(cases: DataFrame, event: Column, time: Column) -> DataFrame:
+    """Where ``event`` is not null, add it to the history and put the case in the status that it leads to."""
+    return _update(
+        cases.withColumn("_event", event),
+        F.isnotnull("_event"),
+        status=translate_code("_event", _STATUS_AFTER),
+        history=add_event("history", F.col("_event"), time),
+        updt_dtm=time,
+    ).drop("_event")

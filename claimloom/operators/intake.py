@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.codes import ClaimStatus
+from claimloom.functions.columns import entry_count
 from claimloom.functions.dates import moment
 from claimloom.functions.identifiers import CLAIM_NUMBER_DIGITS, claim_id
 from claimloom.functions.money import money
@@ -28,7 +29,7 @@ CLAIM_NUMBER_CYCLE = 10**CLAIM_NUMBER_DIGITS - 1
 def stage_claims(submissions: DataFrame, run_time: datetime) -> DataFrame:
     """Each submission once, as a staged claim that still lacks its id. Nothing is refused at this point."""
     unmatched = STAGED_CLAIMS.pick("meme_ck", "meme_id", "prpr_id", "reject_reasons")
-    return submissions.dropDuplicates(["submission_id"]).select(
+    claims = submissions.dropDuplicates(["submission_id"]).select(
         "submission_id",
         *(cut(name, width).alias(name) for name, width in FIELD_WIDTHS.items()),
         *(F.lit(None).cast(kind).alias(name) for name, kind in unmatched.items()),
@@ -38,9 +39,10 @@ def stage_claims(submissions: DataFrame, run_time: datetime) -> DataFrame:
         total_charge().alias("clcl_tot_chg"),
         F.array_min("lines.cdml_from_dt").alias("clcl_low_svc_dt"),
         F.array_max("lines.cdml_to_dt").alias("clcl_high_svc_dt"),
-        lines_in_status(ClaimStatus.SUBMITTED).alias("lines"),
+        "lines",
         "providers",
     )
+    return claims.withColumn("lines", lines_in_status())
 
 
 def assign_claim_ids(submissions: DataFrame, run_time: datetime, last_number: int = 0) -> Numbered:
@@ -66,6 +68,12 @@ def assign_cycling_claim_ids(submissions: DataFrame, last_number: int, cycle: in
     return Numbered(ids.withColumn("reused", holder_no > 1 if count > cycle else F.lit(False)), count)
 
 
+def flag_reused_ids(ids: DataFrame, issued: DataFrame) -> DataFrame:
+    """Also mark as ``reused`` the cycling ids that earlier runs have ``issued``."""
+    taken = issued.select("clcl_id", F.lit(True).alias("_taken")).distinct()
+    return ids.join(taken, "clcl_id", "left").withColumn("reused", F.coalesce("_taken", "reused")).select(*ids.columns)
+
+
 def total_charge() -> Column:
     """The summed charge of a row's ``lines``, ignoring nulls; null if there is no charge at all."""
     return F.aggregate(
@@ -73,13 +81,19 @@ def total_charge() -> Column:
     )
 
 
-def lines_in_status(status: str) -> Column:
-    """A row's ``lines``, all in one status. A null entry becomes a line of nulls."""
+def line_count() -> Column:
+    """The number of a row's ``lines``. Counting one narrow field of them spares Spark reading the others."""
+    return entry_count("lines.cdml_from_dt")
+
+
+def provider_count() -> Column:
+    return entry_count("providers.clpr_type")
 
-    def restated(line: Column) -> Column:
-        return F.struct(*(line[name].alias(name) for name in SERVICE), F.lit(status).alias("cdml_cur_sts"))
 
-    return F.transform("lines", restated)
+def lines_in_status() -> Column:
+    """A claim's ``lines``, all in the status of its header. A null entry becomes a line of nulls."""
+    statuses = F.array_repeat("clcl_cur_sts", line_count())
+    return F.arrays_zip(*(f"lines.{name}" for name in SERVICE), statuses).cast(STAGED_CLAIMS.columns["lines"])
 
 
 def staged_lines(staged: DataFrame, *header_columns: str) -> DataFrame:

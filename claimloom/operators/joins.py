@@ -1,23 +1,27 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows, and cheap when a batch meets years of history."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of a batch's keys has at most this many 64-bit words, which bounds its broadcast at about 30 MB.
+_BITMAP_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``details``, which hold few rows per key. Null matches nothing.
 
     Adaptive execution splits a hot partition over many tasks, but only if both sides come straight out of a shuffle
     and no later step counts on the join's partitioning. That rules out the usual shapes, a join to an aggregate of the
-    same key and a join followed by one. Joining on the key packed into a struct gives the join shuffles of its own, so
-    it can always be split. Spark still broadcasts ``details`` if it finds them small.
+    same key and a join followed by one. Leading the key with its hash gives the join shuffles of its own, so it can
+    always be split, and lets it sort numbers instead of ids that begin alike. Spark still broadcasts ``details`` if it
+    finds them small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    packed = F.struct(*keys)
-    keyed = details.dropna(subset=keys).withColumn("_key", packed).drop(*keys)
-    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
+    key_hash = F.xxhash64(*keys)
+    joined = rows.withColumn("_hash", key_hash).join(details.withColumn("_hash", key_hash), ["_hash", *keys], how)
+    return joined.drop("_hash")
 
 
 def merge_rows(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,11 +29,16 @@ def merge_rows(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> Dat
     return changed.unionByName(stored.join(changed.select(*key), list(key), "left_anti"))
 
 
-def absent_from(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows whose id ``history`` lacks.
+def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All rows of ``history`` whose ``key`` occurs in ``batch``, and few others, found without shuffling the history.
 
-    Ids are handed out in ascending order, so a new batch spans a narrow range of them. Restricting the history to
-    that range lets Parquet skip nearly all of it, and the cost of a batch does not grow with the years on file.
+    Ids are handed out in ascending order, so the range of the batch's ids lets Parquet skip most of the history. What
+    is read all the same is tested against a bitmap of their hashes. The bitmap has a fixed size: a batch of tens of
+    millions of ids fills it up and lets more rows through, but never loses one.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return lookup(rows, history.select(key).filter(F.col(key).between(low, high)), key, "left_anti")
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return history.filter(F.col(key).between(low, high)).join(F.broadcast(bitmap), marked, "left_semi")

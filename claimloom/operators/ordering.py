@@ -17,7 +17,6 @@ from claimloom.sources.scratch import checkpoint
 
 # monotonically_increasing_id holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
-_COPIES_PER_CHUNK = 10_000
 
 
 class Numbered(NamedTuple):
@@ -28,8 +27,8 @@ class Numbered(NamedTuple):
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> Numbered:
     """Add the column ``name``, counting up from ``after + 1`` in the given order, without gaps.
 
-    Rows that tie share a slice, so ``order`` should identify a row; for repeated rows see ``expand_copies``. The
-    numbers are fixed by a checkpoint, so that every reader, and every retried task, sees the same ones.
+    Rows that tie share a slice, so ``order`` should identify a row; for repeated rows see ``tell_copies_apart``.
+    The numbers are fixed by a checkpoint, so that every reader, and every retried task, sees the same ones.
     """
     placed = checkpoint(
         rows.repartitionByRange(*order)
@@ -71,13 +70,9 @@ def running_totals(
     )
 
 
-def expand_copies(rows: DataFrame, copies: str, name: str) -> DataFrame:
-    """Repeat each row ``copies`` times, with the column ``name`` running from 0 over its copies.
+def tell_copies_apart(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that differs between equal rows. As the last part of an order, it spreads them over the slices.
 
-    Equal rows cannot be told apart by any order. Count them first, give ``running_totals`` the count as a weight,
-    and expand them afterwards. A large count is cut into chunks that are spread over the cluster before they grow.
+    A checkpoint fixes its values, which would otherwise change when a lost task is repeated.
     """
-    last = F.col(copies) - 1
-    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))))
-    numbers = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), last))
-    return chunks.repartition(*chunks.columns).withColumn(name, F.explode(numbers)).drop("_first")
+    return checkpoint(rows).withColumn(name, F.monotonically_increasing_id())

@@ -18,10 +18,15 @@ EXPLANATION_CODE_WIDTH = 3
 PAID, REFUSED, UNKNOWN_CLAIM = "paid", "refused", "unknown claim"
 
 
+def clean_requests(requests: DataFrame) -> DataFrame:
+    """The requests with their claim id and explanation code in the form in which core stores them."""
+    return requests.withColumns({"clcl_id": code_key("clcl_id"), "excd_id": cut("excd_id", EXPLANATION_CODE_WIDTH)})
+
+
 def screen_payments(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """The unpaid claims that have a request, each with the earliest one. A claim without a status counts as unpaid."""
-    order = F.struct("request_id", cut("excd_id", EXPLANATION_CODE_WIDTH).alias("excd_id"), "deductions")
-    first = requests.groupBy(code_key("clcl_id").alias("clcl_id")).agg(F.min_by(order, "request_id").alias("order"))
+    order = F.min_by(F.struct("request_id", "excd_id", "deductions"), "request_id")
+    first = requests.groupBy("clcl_id").agg(order.alias("order"))
     status = F.col("clcl_cur_sts")
     unpaid = claims.filter((status == ClaimStatus.UNPAID) | status.isNull())
     return unpaid.join(first.select("clcl_id", "order.*"), "clcl_id")
@@ -69,18 +74,15 @@ def settle_claims(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
 
 
 def settle_lines(priced_lines: DataFrame, settled: DataFrame) -> DataFrame:
-    """The priced lines in the new status of their claim."""
-    statuses = settled.select("clcl_id", F.col("clcl_cur_sts").alias("cdml_cur_sts"))
-    return lookup(priced_lines.drop("cdml_cur_sts"), statuses, "clcl_id", "inner")
+    """The priced lines in the new status of their claim. Only the few zero-paid claims have to be looked up."""
+    denied = settled.filter(F.col("clcl_cur_sts") == ClaimStatus.ZERO_PAID).select("clcl_id", "clcl_cur_sts")
+    status = F.coalesce("clcl_cur_sts", F.lit(ClaimStatus.PAID))
+    return lookup(priced_lines, denied, "clcl_id").withColumn("cdml_cur_sts", status).drop("clcl_cur_sts")
 
 
-def create_receivables(settled: DataFrame, receivables: DataFrame, run_time: datetime) -> DataFrame:
-    """A receivable, with its claim link, per claim not paid as charged. The link carries the payable amount.
-
-    A receivable id leaves out the year and month of its claim, so two claims can produce the same key. Such rows,
-    and those whose key is incomplete, are marked ``key_conflict``.
-    """
-    opened = settled.dropna(subset="acpr_type").select(
+def create_receivables(settled: DataFrame, run_time: datetime) -> DataFrame:
+    """A receivable, with its claim link, per claim not paid as charged. The link carries the payable amount."""
+    return settled.dropna(subset="acpr_type").select(
         "clcl_id",
         receivable_id("clcl_id").alias("acpr_ref_id"),
         "acpr_type",
@@ -95,6 +97,13 @@ def create_receivables(settled: DataFrame, receivables: DataFrame, run_time: dat
         "excd_id",
         F.col("clcl_tot_payable").alias("clov_amt"),
     )
+
+
+def flag_key_conflicts(opened: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Mark with ``key_conflict`` the new receivables whose key is incomplete, already stored, or on another new one.
+
+    A receivable id leaves out the year and month of its claim, so two claims can produce the same key.
+    """
     stored = receivables.select(*RECEIVABLE_KEY, F.lit(True).alias("_stored"))
     # Claim ids are unique, so a key has at most one new row per year and month.
     rivals = F.count("*").over(Window.partitionBy(*RECEIVABLE_KEY))
@@ -115,7 +124,7 @@ def claim_links(receivables: DataFrame) -> DataFrame:
 
 def payment_outcomes(requests: DataFrame, claims: DataFrame, settled: DataFrame) -> DataFrame:
     """The answer to each request: paid, with the amounts; refused, as its claim is paid already; or unknown claim."""
-    calls = requests.select("request_id", code_key("clcl_id").alias("clcl_id")).distinct()
+    calls = requests.select("request_id", "clcl_id").distinct()
     calls = calls.join(settled.drop("clcl_id"), "request_id", "left")
     calls = lookup(calls, claims.select("clcl_id", F.lit(True).alias("_known")), "clcl_id")
     outcome = F.when(F.isnotnull("clcl_cur_sts"), PAID).when(F.col("_known"), REFUSED).otherwise(UNKNOWN_CLAIM)

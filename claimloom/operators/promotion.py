@@ -53,7 +53,8 @@ def promotion_outcomes(checked: DataFrame, claims: DataFrame, added_lines: DataF
         "clcl_cur_sts": F.when(known, F.col("_core.clcl_cur_sts")).otherwise(adjudicated_status()),
         "lines_added": count_or_zero("lines_added"),
     }
-    return checked.join(core, "clcl_id", "left").join(line_counts, "clcl_id", "left").withColumns(described).drop("_core")
+    compared = checked.join(core, "clcl_id", "left").join(line_counts, "clcl_id", "left")
+    return compared.withColumns(described).drop("_core")
 
 
 def submission_outcomes(claims: DataFrame) -> DataFrame:

@@ -50,10 +50,12 @@ def validate_recoveries(payments: DataFrame) -> DataFrame:
 
 
 def apply_recoveries(
-    payments: DataFrame, receivables: DataFrame, order: Sequence[str] = BY_TIME_RECEIVED, fold_length: int = FOLD_LENGTH
+    validated: DataFrame,
+    receivables: DataFrame,
+    order: Sequence[str] = BY_TIME_RECEIVED,
+    fold_length: int = FOLD_LENGTH,
 ) -> DataFrame:
-    """The outcome of each payment when they are applied in ``order``: an error code, or the balances it left."""
-    validated = checkpoint(validate_recoveries(payments))
+    """The outcome of each validated payment when they are applied in ``order``: an error, or the balances it left."""
     pending = validated.filter(is_accepted()).select(*RECOVERY_PAYMENTS.columns)
     debts = receivables.filter(is_active()).select("clcl_id", F.col("acpr_payee_id").alias("prpr_id"), *_DEBT)
     debts = _owed_by(debts, pending)

@@ -20,25 +20,30 @@ def is_rejected() -> Column:
     return is_true(F.col("clcl_cur_sts").isin(*ClaimStatus.REJECTED))
 
 
+def lacks_reject() -> Column:
+    return is_rejected() & (entry_count("reject_reasons") == 0)
+
+
 def reject_reason() -> Column:
     """The text that goes with the claim's status; null unless that is a rejection."""
     return translate_code("clcl_cur_sts", REJECT_REASONS)
 
 
-def reject_failed(staged: DataFrame, status: str, unless_on_file: bool = False) -> DataFrame:
-    """Put the claims marked ``failed``, and their lines, in a rejecting status and file its reason."""
-    failed, reason = F.col("failed"), F.lit(REJECT_REASONS[status])
-    owed = failed & ~is_true(F.array_contains("reject_reasons", reason)) if unless_on_file else failed
-    rejected = {
-        "clcl_cur_sts": F.when(failed, status).otherwise(F.col("clcl_cur_sts")),
-        "lines": F.when(failed, lines_in_status(status)).otherwise(F.col("lines")),
-    }
-    return staged.withColumns(rejected | _filing(staged, owed, reason))
+def reject_failed(judged: DataFrame) -> DataFrame:
+    """Pass the rejecting status of the claims marked ``failed`` on to their lines, and file its reason.
+
+    A failed match is filed every time. A failed date or tax-id check is not filed again if it is on file already.
+    """
+    failed, reason = F.col("failed"), reject_reason()
+    unmatched = F.col("clcl_cur_sts").isin(ClaimStatus.NO_MEMBER, ClaimStatus.NO_PROVIDER)
+    owed = failed & (unmatched | ~is_true(F.array_contains("reject_reasons", reason)))
+    lines = F.when(failed, lines_in_status()).otherwise(F.col("lines"))
+    return judged.withColumns({"lines": lines} | _filing(judged, owed, reason))
 
 
 def backfill_rejects(staged: DataFrame) -> DataFrame:
     """File a reason for the rejected claims that have none, and mark them ``backfilled``."""
-    owed = is_rejected() & (entry_count("reject_reasons") == 0)
+    owed = lacks_reject()
     return staged.withColumns({"backfilled": owed} | _filing(staged, owed, reject_reason()))
 
 

@@ -1,14 +1,15 @@
 """The checks that a staged claim must pass: member, provider, service dates, tax id and completeness.
 
-Every check takes all of staging and returns all of it, with ``checked`` on the claims that it looked at and
-``failed`` on those it turned down. A check only looks at claims that are ready for it, so running it again
-changes nothing.
+A check has two halves. The first adds findings to a claim, which is where the joins are. The second, ``judge``, turns
+findings into ids and a status. It looks only at the claims in the check's queue, so repeating a check changes nothing.
 
 The masters have no keys, and one NPI may be on a large share of all claims. Each master is therefore first reduced
 to one row per matching value, which makes the number of hits a column instead of a fan-out.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.codes import ClaimStatus, Role
@@ -18,162 +19,181 @@ from claimloom.functions.text import code_key, cut, text_key
 from claimloom.operators.intake import lines_in_status
 from claimloom.operators.joins import lookup
 from claimloom.operators.rejects import reject_failed
+from claimloom.sources.scratch import materialize
 
 
-def validate(staged: DataFrame, members: DataFrame, providers: DataFrame, key: str = "clcl_id") -> DataFrame:
-    """The member, provider, date and tax-id checks in one pass, for claims identified by the column ``key``.
+@dataclass(frozen=True)
+class Check:
+    # The status of a claim that fails.
+    status: str
+    # The SQL condition on the findings under which it fails.
+    fails: str
+    # The ids that a claim must have before it is checked.
+    needs: tuple[str, ...] = ()
+    # The ids that the check supplies from the findings ``found_<id>``. A claim that has the first is left alone.
+    fills: tuple[str, ...] = ()
 
-    What the provider master says about a claim is worked out from a few narrow columns, independently of the member
-    match, so the wide claim rows are read once and no stage of the plan is repeated.
-    """
-    submitted = staged.filter(_is_submitted())
-    hits = provider_hits(submitted, providers, key)
-    with_provider = submitted.join(hits, key, "left").withColumn("prpr_id", F.coalesce("prpr_id", "matched_id"))
-    mismatches = tax_id_mismatches(with_provider, providers, key)
-    matched = apply_provider_match(match_members(staged, members), hits, key)
-    return reject_tax_ids(check_service_dates(matched), mismatches, key)
+    @property
+    def queue(self) -> str:
+        """The SQL condition under which a staged claim is ready for this check."""
+        present = (f"{name} IS NOT NULL" for name in self.needs)
+        absent = (f"{name} IS NULL" for name in self.fills[:1])
+        return " AND ".join([f"clcl_cur_sts = '{ClaimStatus.SUBMITTED}'", *present, *absent])
 
 
-def match_members(staged: DataFrame, members: DataFrame) -> DataFrame:
-    """Find each patient by name and birth date. Among several ``candidates`` the initial must single one out."""
-    person = ["_first", "_last", "birth_dt"]
-    initial = cut(text_key("mid_init"), 1)
-    # A person's list has at most one entry per initial, however many namesakes there are.
-    index = (
-        members.groupBy(
-            text_key("first_name").alias("_first"),
-            text_key("last_name").alias("_last"),
-            "birth_dt",
-            initial.alias("initial"),
-        )
-        .agg(F.count("*").alias("rows"), F.max("meme_ck").alias("meme_ck"), F.max("meme_id").alias("meme_id"))
-        .groupBy(*person)
-        .agg(
-            F.sum("rows").alias("candidates"),
-            F.collect_list(F.when(F.col("rows") == 1, F.struct("initial", "meme_ck", "meme_id"))).alias("_unique"),
-        )
-    )
-    patients = staged.withColumns({"_first": text_key("meme_first_name"), "_last": text_key("meme_last_name")})
-    with_initial = F.filter("_unique", lambda member: member["initial"] == initial)
-    found = lookup(patients, index, person).withColumns(
-        {
-            "checked": _is_submitted() & F.isnull("meme_id"),
-            "candidates": count_or_zero("candidates"),
-            "_member": F.get(F.when(F.col("candidates") == 1, F.col("_unique")).otherwise(with_initial), 0),
-        }
-    )
-    ids = {name: _if_checked(f"_member.{name}", name) for name in ("meme_ck", "meme_id")}
-    matched = found.withColumns({**ids, "failed": F.col("checked") & F.isnull("_member")})
-    return reject_failed(matched.drop("_first", "_last", "_unique", "_member"), ClaimStatus.NO_MEMBER)
+MEMBER = Check(ClaimStatus.NO_MEMBER, "found_meme_id IS NULL", fills=("meme_id", "meme_ck"))
+PROVIDER = Check(ClaimStatus.NO_PROVIDER, "found_prpr_id IS NULL", needs=("meme_ck", "meme_id"), fills=("prpr_id",))
+SERVICE_DATES = Check(ClaimStatus.BAD_DATES, "bad_dates", needs=("meme_ck", "meme_id", "prpr_id"))
+TAX_ID = Check(ClaimStatus.BAD_TAX_ID, "bad_tax_id", needs=("meme_id", "prpr_id"))
 
+_HITS = {"billing_hits": Role.BILLING, "servicing_hits": Role.SERVICING}
 
-def match_providers(staged: DataFrame, providers: DataFrame) -> DataFrame:
-    """Give each claim with a member its billing provider, or failing that its servicing provider."""
-    return apply_provider_match(staged, provider_hits(staged.filter(_awaits_provider()), providers))
 
+def validate(staged: DataFrame, members: DataFrame, providers: DataFrame, key: str = "clcl_id") -> DataFrame:
+    """All staged claims, identified by the column ``key``, after the four checks in one pass.
 
-def provider_hits(staged: DataFrame, providers: DataFrame, key: str = "clcl_id") -> DataFrame:
-    """Per claim, how many master rows its billing and its servicing NPIs find. A role matches with exactly one."""
-    index = providers.groupBy(code_key("prpr_npi").alias("npi")).agg(
-        F.count("*").alias("rows"), F.max("prpr_id").alias("master_id")
-    )
+    What the provider master says about a claim is worked out from its few provider entries and joined to it once.
+    """
+    entries = _with_hits(_provider_entries(staged.filter(_is_submitted()), key), providers, key)
+    entries = _with_tax_verdict(entries.withColumn("prpr_id", F.coalesce("prpr_id", "found_prpr_id")), providers)
+    findings = entries.groupBy(key, "found_prpr_id").agg(F.bool_or("bad_tax_id").alias("bad_tax_id"))
+    found = _with_member(staged.withColumn("bad_dates", _has_bad_dates()).join(findings, key, "left"), members)
+    return judge(found, MEMBER, PROVIDER, SERVICE_DATES, TAX_ID)
 
-    def of_role(role: str, name: str) -> list[Column]:
-        in_role = F.col("role") == role
-        hits, master_id = F.sum(F.when(in_role, F.col("rows"))), F.max(F.when(in_role, F.col("master_id")))
-        return [hits.alias(f"{name}_hits"), F.when(hits == 1, master_id).alias(f"{name}_id")]
 
-    entries = lookup(_provider_entries(staged, key), index, "npi", "inner")
-    role = F.when(F.isnotnull("billing_id"), Role.BILLING).when(F.isnotnull("servicing_id"), Role.SERVICING)
-    return (
-        entries.groupBy(key)
-        .agg(*of_role(Role.BILLING, "billing"), *of_role(Role.SERVICING, "servicing"))
-        .withColumns({"matched_id": F.coalesce("billing_id", "servicing_id"), "matched_role": role})
-        .drop("billing_id", "servicing_id")
-    )
+def match_members(staged: DataFrame, members: DataFrame) -> DataFrame:
+    """The claims that were waiting for a member, each with its member or rejected, and its number of ``candidates``."""
+    return judge(_with_member(staged.filter(MEMBER.queue), members), MEMBER)
 
 
-def apply_provider_match(staged: DataFrame, hits: DataFrame, key: str = "clcl_id") -> DataFrame:
-    """Write the matched provider to the claim, whose lines inherit it, or reject the claim."""
-    found = staged.join(hits, key, "left").withColumn("checked", _awaits_provider())
-    matched = found.withColumns(
-        {
-            "billing_hits": count_or_zero("billing_hits"),
-            "servicing_hits": count_or_zero("servicing_hits"),
-            "prpr_id": _if_checked("matched_id", "prpr_id"),
-            "failed": F.col("checked") & F.isnull("matched_id"),
-        }
-    )
-    return reject_failed(matched.drop("matched_id"), ClaimStatus.NO_PROVIDER)
+def match_providers(staged: DataFrame, providers: DataFrame) -> DataFrame:
+    """The claims that were waiting for a provider, each with its billing or else its servicing one, or rejected."""
+    queue = staged.filter(PROVIDER.queue)
+    entries = _with_hits(_provider_entries(queue, "clcl_id"), providers, "clcl_id")
+    findings = entries.select("clcl_id", *_HITS, "found_prpr_id", "matched_role").distinct()
+    return judge(queue.join(findings, "clcl_id", "left").fillna(0, list(_HITS)), PROVIDER)
 
 
 def check_service_dates(staged: DataFrame) -> DataFrame:
-    """Reject matched claims with a missing line date, or with dates in more than one calendar month."""
-    dates = F.concat("lines.cdml_from_dt", "lines.cdml_to_dt")
-    spans_months = month_start(F.array_min(dates)) != month_start(F.array_max(dates))
-    checked = _is_submitted() & _has("meme_ck", "meme_id", "prpr_id")
-    judged = staged.withColumns(
-        {"checked": checked, "failed": checked & is_true(spans_months | F.exists(dates, F.isnull))}
-    )
-    return reject_failed(judged, ClaimStatus.BAD_DATES, unless_on_file=True)
+    """The matched claims. Those with a missing line date, or dates in more than one calendar month, are rejected."""
+    return judge(staged.filter(SERVICE_DATES.queue).withColumn("bad_dates", _has_bad_dates()), SERVICE_DATES)
 
 
 def check_tax_ids(staged: DataFrame, providers: DataFrame) -> DataFrame:
-    """Reject matched claims that name their provider's NPI with a tax id other than the master's."""
-    return reject_tax_ids(staged, tax_id_mismatches(staged.filter(_awaits_tax_check()), providers))
+    """The matched claims. Those that give their provider's NPI a tax id other than the master's are rejected."""
+    queue = staged.filter(TAX_ID.queue)
+    entries = _with_tax_verdict(_provider_entries(queue, "clcl_id"), providers)
+    findings = materialize(entries.filter("bad_tax_id").select("clcl_id", "bad_tax_id").distinct())
+    return judge(queue.join(findings, "clcl_id", "left"), TAX_ID)
 
 
-def tax_id_mismatches(staged: DataFrame, providers: DataFrame, key: str = "clcl_id") -> DataFrame:
-    """The keys of the claims on which some entry for the chosen provider has a missing or different tax id."""
-    tax_id = text_key("mctn_id")
-    # Where a provider's own rows lack a tax id or disagree, no submitted one can equal them all.
-    agreed = F.when((F.count(tax_id) == F.count("*")) & (F.min(tax_id) == F.max(tax_id)), F.min(tax_id))
-    index = providers.groupBy("prpr_id", code_key("prpr_npi").alias("npi")).agg(agreed.alias("master_tax_id"))
-    pairs = lookup(_provider_entries(staged, key, "prpr_id"), index, ["prpr_id", "npi"], "inner")
-    return pairs.filter(~is_true(F.col("tax_id") == F.col("master_tax_id"))).select(key).distinct()
+def judge(found: DataFrame, *checks: Check) -> DataFrame:
+    """Apply the checks in order to claims that carry their findings. The first one that fails decides the status.
 
-
-def reject_tax_ids(staged: DataFrame, mismatches: DataFrame, key: str = "clcl_id") -> DataFrame:
-    checked = _awaits_tax_check()
-    found = staged.join(mismatches.withColumn("_mismatch", F.lit(True)), key, "left")
-    judged = found.withColumns({"checked": checked, "failed": checked & is_true("_mismatch")})
-    return reject_failed(judged.drop("_mismatch"), ClaimStatus.BAD_TAX_ID, unless_on_file=True)
+    Adds ``failed`` on the rejected claims, and ``changed`` on those and on all that were given an id.
+    """
+    claims = found.withColumns({"_rejection": F.lit(None), "_matched": F.lit(False)})
+    for check in checks:
+        ready = F.expr(check.queue)
+        updates = {name: F.when(ready, F.col(f"found_{name}")).otherwise(F.col(name)) for name in check.fills}
+        updates["_rejection"] = F.coalesce("_rejection", F.when(ready & F.expr(check.fails), check.status))
+        if check.fills:
+            updates["_matched"] = F.col("_matched") | is_true(ready)
+        claims = claims.withColumns(updates)
+    failed = F.isnotnull("_rejection")
+    judged = claims.withColumns(
+        {"clcl_cur_sts": F.coalesce("_rejection", "clcl_cur_sts"), "failed": failed, "changed": failed | F.col("_matched")}
+    )
+    findings = (f"found_{name}" for check in checks for name in check.fills)
+    return reject_failed(judged.drop("_rejection", "_matched", *findings))
 
 
 def final_validation(staged: DataFrame) -> DataFrame:
-    """Error out the submitted claims that are still incomplete. They stay in staging and get no reject."""
-    complete = _has("meme_id", "prpr_id") & is_true(F.col("clcl_low_svc_dt") <= F.col("clcl_high_svc_dt"))
-    failed = _is_submitted() & ~complete
-    status = F.when(failed, ClaimStatus.ERRORED).otherwise(F.col("clcl_cur_sts"))
-    lines = F.when(status == ClaimStatus.ERRORED, lines_in_status(ClaimStatus.ERRORED)).otherwise(F.col("lines"))
-    return staged.withColumns({"checked": _is_submitted(), "failed": failed, "clcl_cur_sts": status, "lines": lines})
+    """Error out the submitted claims that are still ``incomplete``. They stay in staging and get no reject."""
+    incomplete = _is_submitted() & missing_detail().isNotNull()
+    status = F.when(incomplete, ClaimStatus.ERRORED).otherwise(F.col("clcl_cur_sts"))
+    lines = F.when(F.col("clcl_cur_sts") == ClaimStatus.ERRORED, lines_in_status()).otherwise(F.col("lines"))
+    return staged.withColumns({"incomplete": incomplete, "clcl_cur_sts": status}).withColumn("lines", lines)
 
 
-def _provider_entries(staged: DataFrame, *columns: str) -> DataFrame:
-    entries = staged.select(*columns, F.inline("providers")).select(
-        *columns,
-        code_key("clpr_type").alias("role"),
-        code_key("clpr_npi").alias("npi"),
-        text_key("clpr_tax").alias("tax_id"),
+def missing_detail() -> Column:
+    """The first thing that keeps a claim out of core; null if it is complete."""
+    low, high = F.col("clcl_low_svc_dt"), F.col("clcl_high_svc_dt")
+    return (
+        F.when(F.isnull("meme_id"), "no member")
+        .when(F.isnull("prpr_id"), "no provider")
+        .when(low.isNull() | high.isNull(), "no service dates")
+        .when(low > high, "service ends before it starts")
     )
-    return entries.filter(F.col("role").isin(Role.BILLING, Role.SERVICING))
 
 
 def _is_submitted() -> Column:
     return F.col("clcl_cur_sts").eqNullSafe(ClaimStatus.SUBMITTED)
 
 
-def _has(*columns: str) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+def _with_member(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Find each patient by name and birth date. Among several ``candidates`` the initial must single one out."""
+    person, initial = ["_first", "_last", "birth_dt"], cut(text_key("mid_init"), 1)
+    enrolled = members.withColumns({"_first": text_key("first_name"), "_last": text_key("last_name")})
+    unique = F.when(F.col("rows") == 1, F.struct("initial", *MEMBER.fills))
+    # A person's list has at most one entry per initial, however many namesakes there are.
+    index = (
+        enrolled.groupBy(*person, initial.alias("initial"))
+        .agg(F.count("*").alias("rows"), *(F.max(name).alias(name) for name in MEMBER.fills))
+        .groupBy(*person)
+        .agg(F.sum("rows").alias("candidates"), F.collect_list(unique).alias("_unique"))
+    )
+    patients = claims.withColumns({"_first": text_key("meme_first_name"), "_last": text_key("meme_last_name")})
+    place = F.when(F.col("candidates") == 1, 1).otherwise(F.array_position("_unique.initial", initial))
+    member = F.get("_unique", place.cast("int") - 1)
+    findings = {"candidates": count_or_zero("candidates"), **{f"found_{name}": member[name] for name in MEMBER.fills}}
+    return lookup(patients, index, person).withColumns(findings).drop("_first", "_last", "_unique")
 
 
-def _awaits_provider() -> Column:
-    return _is_submitted() & _has("meme_ck", "meme_id") & F.isnull("prpr_id")
+def _provider_entries(claims: DataFrame, key: str) -> DataFrame:
+    entries = claims.select(key, "prpr_id", F.inline("providers")).select(
+        key,
+        "prpr_id",
+        code_key("clpr_type").alias("role"),
+        code_key("clpr_npi").alias("npi"),
+        text_key("clpr_tax").alias("tax_id"),
+    )
+    return entries.filter(F.col("role").isin(Role.BILLING, Role.SERVICING))
 
 
-def _awaits_tax_check() -> Column:
-    return _is_submitted() & _has("meme_id", "prpr_id")
+def _with_hits(entries: DataFrame, providers: DataFrame, key: str) -> DataFrame:
+    """Tell every entry how many master rows its claim's NPIs find in each role. A role matches with exactly one."""
+    index = providers.groupBy(code_key("prpr_npi").alias("npi")).agg(
+        F.count("*").alias("rows"), F.max("prpr_id").alias("master_id")
+    )
+    # The entries of one claim came out of a single row, so this window is small.
+    claim = Window.partitionBy(key)
+    per_role = {}
+    for hits, role in _HITS.items():
+        in_role = F.col("role") == role
+        per_role[hits] = F.sum(F.when(in_role, F.col("rows"))).over(claim)
+        per_role[f"id_{role}"] = F.max(F.when(in_role, F.col("master_id"))).over(claim)
+    matches = {role: F.col(hits) == 1 for hits, role in _HITS.items()}
+    chosen = {
+        "found_prpr_id": F.coalesce(*(F.when(matched, F.col(f"id_{role}")) for role, matched in matches.items())),
+        "matched_role": F.coalesce(*(F.when(matched, role) for role, matched in matches.items())),
+    }
+    return lookup(entries, index, "npi", "inner").withColumns(per_role).withColumns(chosen)
+
+
+def _with_tax_verdict(entries: DataFrame, providers: DataFrame) -> DataFrame:
+    """The entries that name their claim's provider, with ``bad_tax_id`` where the tax id is missing or differs."""
+    tax_id = F.col("tax_id")
+    # Where a provider's own rows lack a tax id or disagree, no submitted one can equal them all.
+    agreed = F.when(F.bool_and(tax_id.isNotNull()) & (F.min(tax_id) == F.max(tax_id)), F.min(tax_id))
+    master = providers.select("prpr_id", code_key("prpr_npi").alias("npi"), text_key("mctn_id").alias("tax_id"))
+    index = master.groupBy("prpr_id", "npi").agg(agreed.alias("master_tax_id"))
+    named = lookup(entries, index, ["prpr_id", "npi"], "inner")
+    return named.withColumn("bad_tax_id", ~is_true(tax_id == F.col("master_tax_id")))
 
 
-def _if_checked(new: str, stored: str) -> Column:
-    return F.when(F.col("checked"), F.col(new)).otherwise(F.col(stored))
+def _has_bad_dates() -> Column:
+    dates = F.concat("lines.cdml_from_dt", "lines.cdml_to_dt")
+    # A missing date sorts first and lies in no month.
+    one_month = month_start(F.get(F.sort_array(dates), 0)) == month_start(F.array_max(dates))
+    return (F.array_size("lines.cdml_from_dt") > 0) & ~is_true(one_month)

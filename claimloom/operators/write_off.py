@@ -44,7 +44,8 @@ def select_write_offs(receivables: DataFrame, cases: DataFrame, rules: Rules = S
         .withColumn("forgiven", F.bool_and("under_limit").over(runs_so_far))
         .filter("forgiven")
     )
-    return lookup(candidates, forgiven, ["prpr_id", "run_time"], "inner").select(
+    small = candidates.filter(F.col("acpr_net_amt") < rules.write_off_limit)
+    return lookup(small, forgiven, ["prpr_id", "run_time"], "inner").select(
         "run_time",
         "prpr_id",
         *RECEIVABLE_KEY,

@@ -1,39 +1,34 @@
-"""Jobs that take claims from submission through staging into core.
+"""Jobs that take claims through the checks into core.
 
-``adjudicate`` does it all in one pass. The other jobs do one part each and store staging in between, for claims that
-wait there and for operators who want to look at the result of a check before the next one runs.
+``adjudicate`` does it all for new submissions, and ``clear_staging`` for the claims that wait in staging, each in one
+pass. The other jobs do one part each and store staging in between, for operators who want to look at the result of
+a check before the next one runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import ClaimStatus
-from claimloom.functions.columns import entry_count
-from claimloom.operators import intake, promotion, validation
-from claimloom.operators.rejects import backfill_rejects, new_rejects
+from claimloom.operators import promotion, validation
+from claimloom.operators.intake import line_count, provider_count, stage_claims
+from claimloom.operators.rejects import backfill_rejects, lacks_reject, new_rejects
 from claimloom.plans.audit import JobRun
-from claimloom.sources.scratch import materialize
+from claimloom.plans.intake import issue_claim_ids
+from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
-    INTAKE_HEADERS,
-    INTAKE_LINES,
-    INTAKE_PATIENTS,
-    INTAKE_PROVIDERS,
     MEMBERS,
     PROVIDERS,
     REJECTS,
-    SHORT_CLAIM_IDS,
     STAGED_CLAIMS,
     SUBMISSION_OUTCOMES,
+    Table,
 )
-from claimloom.sources.warehouse import Change, Warehouse, append, replace
-
-LAST_CLAIM_NUMBER = "last_claim_number"
-LAST_CYCLING_NUMBER = "last_cycling_claim_number"
+from claimloom.sources.warehouse import Change, Warehouse, append, replace, upsert
 
 _REJECTIONS = {
     ClaimStatus.NO_MEMBER: "Reject claims without a member",
@@ -50,90 +45,60 @@ def adjudicate(warehouse: Warehouse, submissions: DataFrame, run_time: datetime)
     """
     with JobRun(warehouse, "adjudicate", run_time) as run:
         new = run.unanswered(submissions, SUBMISSION_OUTCOMES, "submission_id")
-        staged = intake.stage_claims(new, run_time)
-        validated = validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS), "submission_id")
-        checked = materialize(validation.final_validation(validated).join(_claim_ids(run, new), "submission_id"))
+        staged = stage_claims(new, run_time).join(issue_claim_ids(run, new), "submission_id")
+        checked = checkpoint(validation.final_validation(_validated(warehouse, staged, "submission_id")))
 
         outcomes = promotion.submission_outcomes(checked.withColumn("clcl_cur_sts", promotion.adjudicated_status()))
         run.step("Take in and answer the submissions", append(SUBMISSION_OUTCOMES, outcomes))
-        run.tally(checked, _rejection_counts())
-        _load_core(run, checked, append(STAGED_CLAIMS, promotion.purge_staging(checked)))
+        _load_core(run, checked, append, _rejection_counts())
     return run.written(SUBMISSION_OUTCOMES)
 
 
-def take_in(warehouse: Warehouse, submissions: DataFrame, run_time: datetime) -> DataFrame:
-    """Add new submissions to staging, and record them as taken in in four flat tables. Returns the staged claims."""
-    with JobRun(warehouse, "take_in", run_time) as run:
-        new = run.unanswered(submissions, SUBMISSION_OUTCOMES, "submission_id")
-        numbered = intake.stage_claims(new, run_time).join(_claim_ids(run, new), "submission_id")
-        absent = numbered.join(warehouse.read(STAGED_CLAIMS).select("clcl_id"), "clcl_id", "left_anti")
-        staged = run.step_and_read("Number the claims and add them to staging", append(STAGED_CLAIMS, absent))
-
-        parts = {
-            "Record the headers with their totals": (INTAKE_HEADERS, staged),
-            "Record the lines": (INTAKE_LINES, intake.staged_lines(staged, "submission_id")),
-            "Record the provider entries": (INTAKE_PROVIDERS, intake.staged_provider_entries(staged)),
-            "Record the patients": (INTAKE_PATIENTS, staged),
-            "Answer the submissions": (SUBMISSION_OUTCOMES, promotion.submission_outcomes(staged)),
-        }
-        for description, (table, rows) in parts.items():
-            run.step(description, append(table, rows.select(*table.columns)))
-    return staged
-
-
-def issue_short_claim_ids(
-    warehouse: Warehouse, submissions: DataFrame, run_time: datetime, start_after: int = 0
-) -> DataFrame:
-    """Give new submissions ten-character ids from the cycling sequence. ``start_after`` counts for the first run."""
-    with JobRun(warehouse, "issue_short_claim_ids", run_time) as run:
-        last = warehouse.mark(LAST_CYCLING_NUMBER, start_after)
-        new = run.unanswered(submissions, SHORT_CLAIM_IDS, "submission_id")
-        ids, count = intake.assign_cycling_claim_ids(new, last)
-        run.marks[LAST_CYCLING_NUMBER] = (last + count - 1) % intake.CLAIM_NUMBER_CYCLE + 1 if count else last
-        run.step("Issue claim ids", append(SHORT_CLAIM_IDS, ids))
-    return run.written(SHORT_CLAIM_IDS)
+def clear_staging(warehouse: Warehouse, run_time: datetime) -> None:
+    """Finish every check on the staged claims and load core, without storing staging in between."""
+    with JobRun(warehouse, "clear_staging", run_time) as run:
+        validated = backfill_rejects(_validated(warehouse, warehouse.read(STAGED_CLAIMS)))
+        _load_core(run, checkpoint(validation.final_validation(validated)), replace, _rejection_counts())
 
 
 def match_members(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Match the patients of staged claims to members. Returns the claims that were checked."""
-    members = warehouse.read(MEMBERS)
-    return _check(warehouse, "match_members", run_time, lambda staged: validation.match_members(staged, members))
+    return _check(warehouse, run_time, validation.MEMBER, validation.match_members, MEMBERS)
 
 
 def match_providers(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Choose the provider of staged claims. Returns the claims that were checked."""
-    providers = warehouse.read(PROVIDERS)
-    return _check(warehouse, "match_providers", run_time, lambda staged: validation.match_providers(staged, providers))
+    return _check(warehouse, run_time, validation.PROVIDER, validation.match_providers, PROVIDERS)
 
 
 def check_service_dates(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Check the service dates of staged claims. Returns the claims that were checked."""
-    return _check(warehouse, "check_service_dates", run_time, validation.check_service_dates)
+    return _check(warehouse, run_time, validation.SERVICE_DATES, validation.check_service_dates)
 
 
 def check_tax_ids(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Check the tax ids of staged claims. Returns the claims that were checked."""
-    providers = warehouse.read(PROVIDERS)
-    return _check(warehouse, "check_tax_ids", run_time, lambda staged: validation.check_tax_ids(staged, providers))
+    return _check(warehouse, run_time, validation.TAX_ID, validation.check_tax_ids, PROVIDERS)
 
 
 def check_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """All four checks in one pass over staging. Returns the new rejects, with those owed to earlier rejections."""
+    """Run all four checks in one pass over staging. Returns the new rejects, with those owed to earlier rejections."""
     with JobRun(warehouse, "check_staging", run_time) as run:
-        staged = warehouse.read(STAGED_CLAIMS).withColumn("old_status", F.col("clcl_cur_sts"))
-        validated = validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS))
-        checked = run.store(replace(STAGED_CLAIMS, backfill_rejects(validated)))
-        run.tally(checked.filter(F.col("old_status") == ClaimStatus.SUBMITTED), _rejection_counts())
-        _file_rejects(run, checked)
+        checked = _validated(warehouse, warehouse.read(STAGED_CLAIMS).withColumn("unfiled", lacks_reject()))
+        changed = backfill_rejects(checked.filter("changed OR unfiled"))
+        stored = run.step_and_read("Store the matched and the rejected claims", upsert(STAGED_CLAIMS, changed))
+        run.tally(stored, _rejection_counts())
+        _file_rejects(run, stored)
     return run.written(REJECTS)
 
 
 def load_core(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Make the final check, move accepted claims into core and purge staging. Returns each claim's outcome."""
     with JobRun(warehouse, "load_core", run_time) as run:
-        claims_before = warehouse.read(CLAIMS)
         checked = backfill_rejects(validation.final_validation(warehouse.read(STAGED_CLAIMS)))
-        _load_core(run, checked, replace(STAGED_CLAIMS, promotion.purge_staging(checked)))
+        if warehouse.has_updates(STAGED_CLAIMS):
+            checked = checkpoint(checked)
+        claims_before = _load_core(run, checked, replace, {})
     return promotion.promotion_outcomes(checked, claims_before, run.written(CLAIM_LINES))
 
 
@@ -159,48 +124,54 @@ def resume_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return outcomes.withColumn("newly_rejected", F.col("was_submitted") & (F.col("outcome") == "rejected"))
 
 
-def _claim_ids(run: JobRun, submissions: DataFrame) -> DataFrame:
-    last = run.warehouse.mark(LAST_CLAIM_NUMBER, 0)
-    ids, count = intake.assign_claim_ids(submissions, run.run_time, last)
-    run.marks[LAST_CLAIM_NUMBER] = last + count
-    return ids
-
+def _validated(warehouse: Warehouse, staged: DataFrame, key: str = "clcl_id") -> DataFrame:
+    return validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS), key)
 
-def _check(warehouse: Warehouse, name: str, run_time: datetime, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    with JobRun(warehouse, name, run_time) as run:
-        staged = run.store(replace(STAGED_CLAIMS, check(warehouse.read(STAGED_CLAIMS))))
-        counts = {
-            "Select the claims that are ready for the check": F.count_if("checked"),
-            "Pass claims": F.count_if(F.col("checked") & ~F.col("failed")),
-            "Reject claim headers": F.count_if("failed"),
-            "Reject their lines": _entries("lines", F.col("failed")),
-        }
-        run.tally(staged, counts)
-        _file_rejects(run, staged)
-    return staged.filter("checked")
 
-
-def _load_core(run: JobRun, checked: DataFrame, staging_after: Change) -> None:
+def _check(
+    warehouse: Warehouse, run_time: datetime, check: validation.Check, apply: Callable[..., DataFrame], *masters: Table
+) -> DataFrame:
+    """Run one check as a job. A match changes every claim in its queue, any other check only those that fail."""
+    with JobRun(warehouse, apply.__name__, run_time) as run:
+        staged = warehouse.read(STAGED_CLAIMS)
+        run.tally(staged.filter(check.queue), {"Select the claims that are ready for the check": F.count("*")})
+        checked = apply(staged, *map(warehouse.read, masters))
+        if check.fills:
+            stored = run.step_and_read("Store the matches", replace(STAGED_CLAIMS, checked, where=check.queue))
+        else:
+            stored = run.store(upsert(STAGED_CLAIMS, checked.filter("failed")))
+        rejected = {_REJECTIONS[check.status]: F.count("*"), "Reject their lines": F.sum(line_count())}
+        run.tally(stored.filter("failed"), rejected)
+        _file_rejects(run, stored)
+    return stored if check.fills else checked
+
+
+def _load_core(
+    run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame], Change], earlier_steps: Mapping[str, Column]
+) -> DataFrame:
+    """Carry out the verdicts. ``keep`` stores what stays in staging. Returns the core claims it compared them with."""
     errored = {
-        "Error out incomplete claims": F.count_if("failed"),
-        "Error out the lines of errored claims": _entries("lines", F.col("clcl_cur_sts") == ClaimStatus.ERRORED),
+        "Error out incomplete claims": F.count_if("incomplete"),
+        "Error out the lines of errored claims": _sum_if(F.col("clcl_cur_sts") == ClaimStatus.ERRORED, line_count()),
     }
-    run.tally(checked, errored)
+    run.tally(checked, {**earlier_steps, **errored})
     _file_rejects(run, checked)
-    run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, run.warehouse.read(CLAIMS))))
+    claims = run.warehouse.read_for(CLAIMS, checked, "clcl_id")
+    run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, claims)))
     _add_lines(run, checked)
     handled = promotion.leaves_staging()
     purged = {
-        "Purge provider entries from staging": _entries("providers", handled),
+        "Purge provider entries from staging": _sum_if(handled, provider_count()),
         "Purge patients from staging": F.count_if(handled),
-        "Purge lines from staging": _entries("lines", handled),
+        "Purge lines from staging": _sum_if(handled, line_count()),
         "Purge headers from staging": F.count_if(handled),
     }
-    run.tally(checked, purged, staging_after)
+    run.tally(checked, purged, keep(STAGED_CLAIMS, promotion.purge_staging(checked)))
+    return claims
 
 
 def _add_lines(run: JobRun, checked: DataFrame) -> None:
-    lines = promotion.promote_lines(checked, run.warehouse.read(CLAIM_LINES))
+    lines = promotion.promote_lines(checked, run.warehouse.read_for(CLAIM_LINES, checked, "clcl_id"))
     run.step("Add lines to core", append(CLAIM_LINES, lines))
 
 
@@ -209,8 +180,9 @@ def _file_rejects(run: JobRun, checked: DataFrame) -> None:
 
 
 def _rejection_counts() -> dict[str, Column]:
-    return {step: F.count_if(F.col("clcl_cur_sts") == status) for status, step in _REJECTIONS.items()}
+    status = F.when(F.col("failed"), F.col("clcl_cur_sts"))
+    return {step: F.count_if(status == rejection) for rejection, step in _REJECTIONS.items()}
 
 
-def _entries(entries: str, where: Column) -> Column:
-    return F.sum(F.when(where, entry_count(entries)))
+def _sum_if(condition: Column, count: Column) -> Column:
+    return F.sum(F.when(condition, count))

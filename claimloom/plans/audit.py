@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import JobId, StepStatus
-from claimloom.functions.dates import moment
-from claimloom.operators.joins import absent_from
-from claimloom.sources.files import literal_rows
+from claimloom.operators.joins import lookup
 from claimloom.sources.tables import ERROR_LOG, STEP_LOG, Table
-from claimloom.sources.warehouse import Change, Mark, Warehouse, Written, append
+from claimloom.sources.warehouse import Change, Mark, Warehouse, Written
 
 LAST_RUN_ID = "last_run_id"
 
@@ -78,11 +76,12 @@ class JobRun:
         """The calls that no earlier run has answered in the table ``outcomes``."""
         if not self.warehouse.holds(outcomes):
             return calls
-        return absent_from(calls, self.warehouse.read(outcomes), call_id)
+        answered = self.warehouse.read_for(outcomes, calls, call_id).select(call_id)
+        return lookup(calls, answered, call_id, "left_anti")
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this run wrote to ``table``."""
-        return next(self.warehouse.read_back(files) for files in self._files() if files.change.table is table)
+        return next(self.warehouse.read_back(files) for files in self._files() if files.table is table)
 
     def __enter__(self) -> Self:
         return self
@@ -133,10 +132,9 @@ class JobRun:
             error.add_note(f"The failure could not be logged: {log_error}")
 
     def _write_log(self, log: Table, entries: list[dict]) -> Written:
-        time = moment(self.run_time)
+        time = self.run_time
         run = dict(run_id=self.run_id, job_id=self.job_id, job_name=self.job_name, step_dtm=time, err_dtm=time)
-        rows = literal_rows(self.warehouse.spark, log, [run | entry for entry in entries])
-        return self.warehouse.write(append(log, rows))
+        return self.warehouse.write_records(log, [run | entry for entry in entries])
 
 
 def finished_mark(job_name: str) -> str:

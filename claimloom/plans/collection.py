@@ -1,8 +1,6 @@
 """The daily jobs on open debts: collection, then write-off."""
 
-from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +8,11 @@ from pyspark.sql import functions as F
 from claimloom.codes import CaseEvent, JobId
 from claimloom.functions.dates import moment
 from claimloom.operators import collection, write_off
-from claimloom.operators.collection import Stage
+from claimloom.operators.collection import Period, Stage
 from claimloom.operators.joins import merge_rows
 from claimloom.plans.audit import JobRun
 from claimloom.rules import STANDARD_RULES, Rules
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import (
     CASE_EVENTS,
     CASES,
@@ -47,12 +45,13 @@ _LOGGED_EVENTS = {
 def collect_debts(
     warehouse: Warehouse, run_time: datetime, rules: Rules = STANDARD_RULES, stages: Stage = Stage.ALL
 ) -> DataFrame:
-    """One collection run, or only some of its ``stages``. Returns the cases it worked on, as ``work_cases`` does.
+    """Make one collection run, or only some of its ``stages``. Returns the cases it worked on, as ``work_cases`` does.
 
     Letters are delivered to the letter table. A second run at the same time changes no case and sends nothing.
     """
     with JobRun(warehouse, "collect_debts", run_time, JobId.COLLECTION) as run:
-        worked = run.step_and_read("Work the live cases", upsert(CASES, _worked(warehouse, [run_time], rules, stages)))
+        cases = _worked(warehouse, Period(run_time), rules, stages)
+        worked = run.step_and_read("Work the live cases", upsert(CASES, cases))
         _deliver(run, worked, stages)
     return worked
 
@@ -61,7 +60,8 @@ def write_off_debts(warehouse: Warehouse, run_time: datetime, rules: Rules = STA
     """Forgive the small leftovers of closed cases. Returns the write-off summary."""
     with JobRun(warehouse, "write_off_debts", run_time) as run:
         closed = _write_off(run, warehouse.read(CASES).withColumn("run_time", moment(run_time)), rules)
-        run.step("Empty the written-off cases", upsert(CASES, closed))
+        closed = run.step_and_read("Empty the written-off cases", upsert(CASES, closed))
+        run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
     return run.written(WRITE_OFF_SUMMARY).select(*WRITE_OFF_SUMMARY.columns)
 
 
@@ -74,23 +74,30 @@ def catch_up(
     pass over the tables. The stored tables, the letters and the summaries are the same as after daily runs.
     """
     finished = date.fromisoformat(warehouse.mark(LAST_COLLECTION_DAY, date.min.isoformat()))
-    period = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    for days in batched((day for day in period if day > finished), days_per_commit):
-        run_times = [datetime.combine(day, DAILY_RUN_AT) for day in days]
-        with JobRun(warehouse, "catch_up", run_times[-1], JobId.COLLECTION) as run:
-            worked = materialize(_worked(warehouse, run_times, rules, Stage.ALL))
-            _deliver(run, worked, Stage.ALL)
-
-            # No run stamps a closed case, so a worked case that is closed was closed at the time of its stamp.
-            changed = worked.select(*CASES.columns)
-            untouched = warehouse.read(CASES).withColumn("run_time", moment(run_times[0]))
-            cases = merge_rows(untouched, changed.withColumn("run_time", F.col("updt_dtm")), RECEIVABLE_KEY)
-            closed = _write_off(run, cases, rules).select(*CASES.columns)
-            run.step("Store the worked and written-off cases", upsert(CASES, merge_rows(changed, closed, RECEIVABLE_KEY)))
-            run.marks[LAST_COLLECTION_DAY] = days[-1].isoformat()
-
-
-def _worked(warehouse: Warehouse, run_times: Sequence[datetime], rules: Rules, stages: Stage) -> DataFrame:
+    day = max(first_day, finished + timedelta(days=1))
+    while day <= last_day:
+        period = Period(datetime.combine(day, DAILY_RUN_AT), min(days_per_commit, (last_day - day).days + 1))
+        _work_period(warehouse, period, rules)
+        day += timedelta(days=period.runs)
+
+
+def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
+    with JobRun(warehouse, "catch_up", period.last_run, JobId.COLLECTION) as run:
+        worked = checkpoint(_worked(warehouse, period, rules, Stage.ALL))
+        _deliver(run, worked, Stage.ALL)
+
+        # No run stamps a closed case, so a worked case that is closed was closed at the time of its stamp.
+        changed = worked.select(*CASES.columns)
+        ended_before = warehouse.read(CASES).filter(~collection.is_live()).withColumn("run_time", moment(period.first_run))
+        cases = ended_before.unionByName(changed.withColumn("run_time", F.col("updt_dtm")))
+        closed = checkpoint(_write_off(run, cases, rules))
+        run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
+        final = merge_rows(changed, closed.select(*CASES.columns), RECEIVABLE_KEY)
+        run.step("Store the worked and written-off cases", upsert(CASES, final))
+        run.marks[LAST_COLLECTION_DAY] = period.last_run.date().isoformat()
+
+
+def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -> DataFrame:
     """Join to the cases only what the chosen stages need, and run those stages."""
     cases, receivables = warehouse.read(CASES), warehouse.read(RECEIVABLES)
     worklist = collection.live_cases(cases, receivables)
@@ -100,14 +107,18 @@ def _worked(warehouse: Warehouse, run_times: Sequence[datetime], rules: Rules, s
     if Stage.TRANSITION in stages:
         worklist = collection.flag_holds(worklist, warehouse.read(LEDGER))
     if stages != Stage.TRANSITION:
-        worklist = collection.classify_providers(worklist, warehouse.read(CLAIMS), warehouse.read(PROVIDERS), rules)
-    return collection.work_cases(worklist, run_times, stages, rules)
+        worklist = checkpoint(worklist)
+        claims = warehouse.read_for(CLAIMS, worklist, "clcl_id")
+        worklist = collection.classify_providers(worklist, claims, warehouse.read(PROVIDERS), rules)
+    return collection.work_cases(worklist, period, stages, rules)
 
 
 def _deliver(run: JobRun, worked: DataFrame, stages: Stage) -> None:
-    logged = {step: events for stage in stages for step, events in _LOGGED_EVENTS[stage].items()}
-    run.tally(worked, {step: F.sum(collection.count_new_events(*events)) for step, events in logged.items()})
-    run.step("Add the events to the event feed", append(CASE_EVENTS, collection.new_events(worked)))
+    events = collection.new_events(worked)
+    logged = {step: kinds for stage in stages for step, kinds in _LOGGED_EVENTS[stage].items()}
+    counts = {step: F.count_if(F.col("status").isin(*kinds)) for step, kinds in logged.items()}
+    run.tally(events, counts)
+    run.step("Add the events to the event feed", append(CASE_EVENTS, events))
     if Stage.LETTER in stages:
         letters = collection.due_letters(worked, run.warehouse.read(PROVIDERS))
         run.step("Deliver the letters", append(LETTERS, letters.orderBy("run_time", "provider_type", *RECEIVABLE_KEY)))
@@ -120,6 +131,4 @@ def _write_off(run: JobRun, cases: DataFrame, rules: Rules) -> DataFrame:
     write_offs = run.step_and_read("Select the balances to write off", summary)
     run.step("Write off the receivables", upsert(RECEIVABLES, write_off.apply_write_offs(write_offs)))
     run.step("Add write-offs to the ledger", append(LEDGER, write_off.write_off_ledger_rows(write_offs)))
-    closed = write_off.close_written_off_cases(cases, write_offs)
-    run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
-    return closed
+    return write_off.close_written_off_cases(cases, write_offs)

@@ -17,6 +17,7 @@ from claimloom.sources.files import check_schema
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
+    EXACT_TIMES,
     LEDGER,
     LETTER,
     LETTERS,
@@ -31,11 +32,11 @@ _XML_OPTIONS = {
     "rootTag": "letters",
     "rowTag": "letter",
     "ignoreSurroundingSpaces": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
+    **EXACT_TIMES,
 }
 # Everything outside the character ranges that XML 1.0 allows.
-_NOT_IN_XML = r"[^\t\n\r\x20-퟿-�\x{10000}-\x{10FFFF}]"
+_NOT_IN_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 
 # The time that files a row under a month, and the amount that the control totals sum.
 ARCHIVED = {
@@ -47,7 +48,7 @@ ARCHIVED = {
 
 
 def letter_export(run_time: datetime) -> Table:
-    """The XML files of one collection run. ``Warehouse.folders`` tells the mail room where they are."""
+    """The XML files of one collection run. ``Warehouse.parts`` tells the mail room where they are."""
     return Table(f"letter_export_{run_time:%Y%m%d_%H%M%S}", LETTER, format="xml", options=_XML_OPTIONS)
 
 

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from claimloom.plans.adjudication import check_staging, load_core, take_in
+from claimloom.plans.adjudication import clear_staging
 from claimloom.plans.audit import has_finished
 from claimloom.plans.collection import collect_debts, write_off_debts
+from claimloom.plans.intake import take_in
 from claimloom.plans.payment import pay_claims
 from claimloom.plans.recovery import post_recoveries
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.files import read_tables
-from claimloom.sources.tables import PAYMENT_REQUESTS, RECOVERY_PAYMENTS, SUBMISSIONS
+from claimloom.sources.tables import PAYMENT_REQUESTS, RECOVERY_PAYMENTS, STAGED_CLAIMS, SUBMISSIONS
 from claimloom.sources.warehouse import Warehouse
 
 
@@ -23,9 +24,8 @@ def process_day(warehouse: Warehouse, input_folder: str, run_time: datetime, rul
         warehouse.spark, input_folder, SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS
     )
     jobs = [
-        (take_in, dict(submissions=submissions)),
-        (check_staging, {}),
-        (load_core, {}),
+        (take_in, dict(submissions=submissions, into=[STAGED_CLAIMS])),
+        (clear_staging, {}),
         (pay_claims, dict(requests=requests)),
         (post_recoveries, dict(payments=repayments)),
         (collect_debts, dict(rules=rules)),

@@ -1,72 +1,51 @@
-"""Upkeep of a warehouse: compacting tables, and rehearsing a restart."""
+"""Upkeep of a warehouse: moving in, compacting tables, and seeing how they stand."""
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.plans.adjudication import load_core
-from claimloom.plans.audit import LAST_RUN_ID, JobRun
-from claimloom.sources.tables import CLAIM_LINES, CLAIMS, ERROR_LOG, REJECTS, STAGED_CLAIMS, STEP_LOG, Table
-from claimloom.sources.warehouse import Change, Warehouse, Written, replace
+from claimloom.functions.identifiers import claim_number
+from claimloom.operators.rejects import rejects_on_file
+from claimloom.plans.audit import JobRun
+from claimloom.plans.intake import LAST_CLAIM_NUMBER
+from claimloom.sources.files import read_checked_table
+from claimloom.sources.tables import CLAIMS, REJECTS, STAGED_CLAIMS, STATE, Table
+from claimloom.sources.warehouse import Warehouse, append, replace
 
-_WATCHED = {
-    "staged_claims": STAGED_CLAIMS,
-    "core_claims": CLAIMS,
-    "core_lines": CLAIM_LINES,
-    "rejects": REJECTS,
-    "error_rows": ERROR_LOG,
-}
 
+def take_over(warehouse: Warehouse, folder: str, tables: Iterable[Table] = STATE) -> None:
+    """Start a warehouse from the tables that another system has exported to ``folder``, without copying them.
 
-def compact_tables(warehouse: Warehouse, tables: list[Table], run_time: datetime) -> None:
-    """Rewrite each table as one folder of evenly sized files, so that readers no longer have updates to merge."""
-    with JobRun(warehouse, "compact_tables", run_time) as run:
-        for table in tables:
-            run.step(f"Compact {table.name}", replace(table, warehouse.read(table).hint("rebalance")))
-
-
-class Outage(OSError):
-    """The failure that a rehearsal provokes."""
-
-
-class WarehouseWithOutage(Warehouse):
-    """A warehouse in which one table cannot be written. Steps run in order, so all earlier ones complete."""
-
-    parallel_steps = 1
-
-    def __init__(self, spark: SparkSession, root: str, unwritable: Table):
-        super().__init__(spark, root)
-        self._unwritable = unwritable
+    The reject table starts with the reasons that the staged claims have on file, and claim numbers go on after the
+    highest one in use.
+    """
+    tables = list(tables)
+    for table in tables:
+        read_checked_table(warehouse.spark, folder, table)
+    warehouse.adopt(folder, tables)
 
-    def write(self, change: Change) -> Written:
-        if change.table is self._unwritable:
-            raise Outage(f"{change.table.name} cannot be written")
-        return super().write(change)
+    staged = warehouse.read(STAGED_CLAIMS)
+    ids = staged.select("clcl_id").unionByName(warehouse.read(CLAIMS).select("clcl_id"))
+    highest = max(ids.agg(F.max(claim_number("clcl_id"))).first()[0] or 0, warehouse.mark(LAST_CLAIM_NUMBER, 0))
+    rejects = [warehouse.write(append(REJECTS, rejects_on_file(staged)))] if STAGED_CLAIMS in tables else []
+    warehouse.publish(rejects, {LAST_CLAIM_NUMBER: highest})
 
 
-def rehearse_core_load_restart(trial: Warehouse, run_time: datetime) -> DataFrame:
-    """Show on a trial warehouse that the core load survives an outage.
+def compact_tables(warehouse: Warehouse, tables: Iterable[Table], run_time: datetime) -> None:
+    """Rewrite each table as one folder, so that readers no longer have updates to merge.
 
-    The load runs three times: it fails between writing the headers and the lines, is restarted, and is run once more
-    for nothing. Returns each run's logged status and the row counts that a new reader finds after it.
+    A table with a key is laid out in its order, which lets later jobs skip the files that their batch does not touch.
     """
-    spark, root, snapshots = trial.spark, trial.root, []
-    try:
-        load_core(WarehouseWithOutage(spark, root, unwritable=CLAIM_LINES), run_time)
-    except Outage:
-        snapshots.append(Warehouse(spark, root))
-    for _ in ("restart", "rerun"):
-        load_core(Warehouse(spark, root), run_time)
-        snapshots.append(Warehouse(spark, root))
+    with JobRun(warehouse, "compact_tables", run_time) as run:
+        for table in tables:
+            rows = warehouse.read(table)
+            run.step(f"Compact {table.name}", replace(table, rows.sort(*table.key) if table.key else rows.hint("rebalance")))
+
 
-    seen = (
-        snapshot.read(table).select(F.lit(snapshot.mark(LAST_RUN_ID)).alias("run_id"), F.lit(name).alias("table"))
-        for snapshot in snapshots
-        for name, table in _WATCHED.items()
-    )
-    row_counts = (F.count_if(F.col("table") == name).alias(name) for name in _WATCHED)
-    counts = reduce(DataFrame.unionByName, seen).groupBy("run_id").agg(*row_counts)
-    statuses = snapshots[-1].read(STEP_LOG).select(F.col("run_id").cast("int"), "status").distinct()
-    return statuses.join(counts, "run_id")
+def row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
+    """One row, with the number of rows of each table under the name that ``tables`` gives it."""
+    rows = (warehouse.read(table).select(F.lit(name).alias("table")) for name, table in tables.items())
+    return reduce(DataFrame.unionByName, rows).agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))

@@ -27,16 +27,17 @@ def pay_claims(warehouse: Warehouse, requests: DataFrame, run_time: datetime) ->
     The line table, by far the largest, is read once, and only the rows of the paid claims are written back.
     """
     with JobRun(warehouse, "pay_claims", run_time) as run:
-        claims = warehouse.read(CLAIMS)
-        requests = run.unanswered(requests, PAYMENT_OUTCOMES, "request_id")
+        requests = payment.clean_requests(run.unanswered(requests, PAYMENT_OUTCOMES, "request_id"))
+        claims = warehouse.read_for(CLAIMS, requests, "clcl_id")
         orders = materialize(payment.screen_payments(requests, claims))
-        priced = checkpoint(payment.price_lines(warehouse.read(CLAIM_LINES), orders))
+        priced = checkpoint(payment.price_lines(warehouse.read_for(CLAIM_LINES, orders, "clcl_id"), orders))
 
         settled = run.step_and_read("Settle claim headers", upsert(CLAIMS, payment.settle_claims(orders, priced)))
         run.step("Price and settle their lines", upsert(CLAIM_LINES, payment.settle_lines(priced, settled)))
         run.step("Answer the requests", append(PAYMENT_OUTCOMES, payment.payment_outcomes(requests, claims, settled)))
 
-        opened = checkpoint(payment.create_receivables(settled, warehouse.read(RECEIVABLES), run_time))
-        run.step("Open receivables with their claim links", append(RECEIVABLES, opened.filter("NOT key_conflict")))
-        run.step("Set aside receivables with a key conflict", append(RECEIVABLE_CONFLICTS, opened.filter("key_conflict")))
-    return Payments(run.written(PAYMENT_OUTCOMES), run.written(CLAIM_LINES), opened)
+        debts = payment.create_receivables(settled, run_time)
+        debts = checkpoint(payment.flag_key_conflicts(debts, warehouse.read_for(RECEIVABLES, debts, "acpr_ref_id")))
+        run.step("Open receivables with their claim links", append(RECEIVABLES, debts.filter("NOT key_conflict")))
+        run.step("Set aside receivables whose key clashes", append(RECEIVABLE_CONFLICTS, debts.filter("key_conflict")))
+    return Payments(run.written(PAYMENT_OUTCOMES), run.written(CLAIM_LINES), debts)

@@ -11,6 +11,7 @@ from claimloom.functions.dates import moment
 from claimloom.operators import recovery
 from claimloom.operators.ordering import number_rows
 from claimloom.plans.audit import JobRun
+from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import ERROR_LOG, LEDGER, RECEIVABLES, RECOVERY_OUTCOMES, STEP_LOG
 from claimloom.sources.warehouse import Warehouse, append, upsert
 
@@ -29,9 +30,9 @@ def post_recoveries(
     price of a global sort.
     """
     with JobRun(warehouse, "post_recoveries", run_time) as run:
-        receivables = warehouse.read(RECEIVABLES)
-        new = run.unanswered(payments, RECOVERY_OUTCOMES, "payment_id")
-        decided = recovery.apply_recoveries(new, receivables, order)
+        validated = checkpoint(recovery.validate_recoveries(run.unanswered(payments, RECOVERY_OUTCOMES, "payment_id")))
+        receivables = warehouse.read_for(RECEIVABLES, validated, "clcl_id")
+        decided = recovery.apply_recoveries(validated, receivables, order)
         outcomes = run.step_and_read("Validate and answer the payments", append(RECOVERY_OUTCOMES, decided))
 
         run.step("Update receivable balances", upsert(RECEIVABLES, recovery.post_to_receivables(receivables, outcomes)))

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import entry_count
+from claimloom.operators.intake import line_count, provider_count
 from claimloom.operators.rejects import reject_reason
 from claimloom.plans import adjudication as jobs
-from claimloom.plans.maintenance import rehearse_core_load_restart
+from claimloom.plans.intake import issue_short_claim_ids, take_in
 from claimloom.queries import RUN_TIME, trial_warehouse
 from claimloom.reports import claims as reports
 from claimloom.sources.files import read_table, read_tables
@@ -32,13 +32,13 @@ LAST_ISSUED_NUMBER = 9_999_900
 
 def claim_intake(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take the submissions into an empty staging zone, and return each claim's header, patient and totals."""
-    staged = jobs.take_in(trial_warehouse(spark, data_dir), read_table(spark, data_dir, SUBMISSIONS), run_time)
+    staged = take_in(trial_warehouse(spark, data_dir), read_table(spark, data_dir, SUBMISSIONS), run_time)
     return staged.select(
         *("submission_id", "clcl_id", "clcl_cur_sts", "clcl_input_dt"),
         *("clcl_sub_type", "clcl_ntwk_ind", "clcl_pa_acct_no", *PATIENT),
         *("clcl_tot_chg", "clcl_low_svc_dt", "clcl_high_svc_dt"),
-        entry_count("lines").alias("line_count"),
-        entry_count("providers").alias("provider_count"),
+        line_count().alias("line_count"),
+        provider_count().alias("provider_count"),
     )
 
 
@@ -62,7 +62,7 @@ def claim_number_sequence(
 ) -> DataFrame:
     """Ten-character claim ids from the cycling sequence, with those flagged that it hands out twice."""
     submissions = read_table(spark, data_dir, SUBMISSIONS)
-    return jobs.issue_short_claim_ids(trial_warehouse(spark, data_dir), submissions, run_time, last_number)
+    return issue_short_claim_ids(trial_warehouse(spark, data_dir), submissions, run_time, last_number)
 
 
 def member_match(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -111,11 +111,6 @@ def staging_resume(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     )
 
 
-def stage_to_core_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Let the core load fail half way, restart it and rerun it; return the row counts that readers see each time."""
-    return rehearse_core_load_restart(trial_warehouse(spark, data_dir, STAGED_CLAIMS, CLAIMS, CLAIM_LINES), run_time)
-
-
 def claim_adjudication(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take the submissions through every check into an empty core, and return the outcome of each."""
     warehouse = trial_warehouse(spark, data_dir, MEMBERS, PROVIDERS)
@@ -139,7 +134,7 @@ def staging_backlog_report(spark: SparkSession, data_dir: str, run_time: datetim
 
 def _taken_in(spark: SparkSession, data_dir: str, run_time: datetime, table: Table) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
-    jobs.take_in(warehouse, read_table(spark, data_dir, SUBMISSIONS), run_time)
+    take_in(warehouse, read_table(spark, data_dir, SUBMISSIONS), run_time, into=[table])
     return warehouse.read(table)
 
 
@@ -152,7 +147,5 @@ def _verdicts(checked: DataFrame, *findings: str) -> DataFrame:
 
 
 def _validated(checked: DataFrame) -> DataFrame:
-    lines_marked = F.when(F.col("failed"), entry_count("lines")).otherwise(0)
-    return checked.select(
-        "clcl_id", "clcl_cur_sts", reject_reason().alias("rjct_reas"), lines_marked.alias("lines_marked"), "reject_added"
-    )
+    lines_marked = F.when(F.col("failed"), line_count()).otherwise(0).alias("lines_marked")
+    return checked.select("clcl_id", "clcl_cur_sts", reject_reason().alias("rjct_reas"), lines_marked, "reject_added")

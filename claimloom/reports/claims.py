@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.codes import CaseEvent, CaseStatus, ClaimStatus, Network, Role, SubType
-from claimloom.functions.columns import count_or_zero, entry_count
+from claimloom.functions.columns import count_or_zero
 from claimloom.functions.dates import day_of, days_between, moment, month_number, month_start, month_text
 from claimloom.functions.money import money, or_zero, percent_of, share, total
 from claimloom.functions.receivables import count_events, is_active
 from claimloom.functions.text import known_or_other, label, text_key
-from claimloom.operators.intake import stage_claims
+from claimloom.operators.intake import line_count, stage_claims
 from claimloom.operators.promotion import adjudicated_status
 from claimloom.operators.rejects import is_rejected
 from claimloom.operators.validation import final_validation, validate
@@ -42,7 +42,7 @@ def adjudication_status_summary(adjudicated: DataFrame) -> DataFrame:
     """The claims, lines and money that end in each status, and each status's share of the claims."""
     statuses = adjudicated.groupBy("clcl_cur_sts").agg(
         F.count("*").alias("claim_count"),
-        F.sum(entry_count("lines")).alias("line_count"),
+        F.sum(line_count()).alias("line_count"),
         total("clcl_tot_chg").alias("total_charge"),
     )
     # There are six statuses, so their rows fit in one list beside the grand total.
@@ -111,7 +111,7 @@ def claim_trace(
     """Where every claim stands, in one row. Each child table is reduced to its parent's key before it is joined."""
     header = ("clcl_cur_sts", "prpr_id", "clcl_tot_chg")
     in_core = claims.select("clcl_id", F.struct(*header).alias("core"))
-    in_staging = staged.select("clcl_id", F.struct(*header).alias("staging"), entry_count("lines").alias("staged_lines"))
+    in_staging = staged.select("clcl_id", F.struct(*header).alias("staging"), line_count().alias("staged_lines"))
     core_lines = claim_lines.groupBy("clcl_id").agg(F.count("*").alias("core_lines"))
     postings = ledger.groupBy(*_KEY).agg(F.count("*").alias("postings"), F.max("acrh_create_dt").alias("posted_at"))
     letters = cases.select(*_KEY, count_events("history", *CaseEvent.LETTERS).alias("letters"))

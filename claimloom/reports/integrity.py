@@ -9,7 +9,7 @@ from claimloom.functions.dates import day_of, days_between
 from claimloom.functions.money import money
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import running_totals
-from claimloom.sources.scratch import checkpoint
+from claimloom.sources.scratch import checkpoint, materialize
 from claimloom.sources.tables import LINE_KEY
 
 
@@ -22,13 +22,15 @@ def duplicate_service_lines(claims: DataFrame, claim_lines: DataFrame) -> DataFr
     """Services billed again on a later claim. Each line is compared with its service's first claim only."""
     service = ["meme_id", "prpr_id", "proc_cd", "cdml_from_dt", "cdml_to_dt", "cdml_chg_amt"]
     headers = claims.select("clcl_id", "meme_id", "prpr_id", "clcl_input_dt")
-    lines = claim_lines.filter(F.col("proc_cd") != "").drop("prpr_id")
-    billed = lookup(lines, headers, "clcl_id", "inner").dropna(subset=service)
+    lines = claim_lines.filter(F.col("proc_cd") != "").select(*LINE_KEY, *service[2:], "cdml_allow")
+    billed = lookup(lines, headers, "clcl_id", "inner").dropna(subset=service).withColumn("print", F.xxhash64(*service))
 
+    # Nearly every service is billed once. Counting fingerprints finds the others without shuffling any text.
+    repeated = materialize(billed.groupBy("print").count().filter("count > 1"))
+    suspects = checkpoint(lookup(billed, repeated, "print", "left_semi"))
     filing_order = F.struct(F.isnull("clcl_input_dt").alias("undated"), "clcl_input_dt", "clcl_id")
-    repeated = billed.groupBy(*service).agg(F.min(filing_order).alias("original"), F.count("*").alias("lines"))
     return (
-        lookup(billed, repeated.filter("lines > 1"), service, "inner")
+        lookup(suspects, suspects.groupBy(*service).agg(F.min(filing_order).alias("original")), service, "inner")
         .filter("clcl_id != original.clcl_id")
         .select(
             *LINE_KEY,

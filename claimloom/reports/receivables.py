@@ -22,7 +22,7 @@ from claimloom.functions.receivables import (
 )
 from claimloom.functions.text import label
 from claimloom.operators.joins import lookup
-from claimloom.operators.ordering import expand_copies, number_rows, running_totals
+from claimloom.operators.ordering import number_rows, running_totals, tell_copies_apart
 from claimloom.operators.write_off import provider_balances, write_off_candidates
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.tables import RECEIVABLE_KEY
@@ -56,12 +56,10 @@ def receivable_balance_listing(receivables: DataFrame) -> DataFrame:
 def write_off_history_listing(ledger: DataFrame, receivables: DataFrame) -> DataFrame:
     """Past small-balance write-offs with the provider who was relieved, newest first, numbered for paging."""
     columns = [*_KEY, "acrh_create_dt", "acrh_amt"]
-    postings = ledger.filter(F.col("acrh_mctr_rsn") == LedgerReason.SMALL_WRITE_OFF).groupBy(*columns).count()
-    order = [F.desc("acrh_create_dt"), *(F.asc_nulls_last(name) for name in (*_KEY, "acrh_amt"))]
-    placed = running_totals(postings, [], order, {"last_row_no": F.col("count")})
-    payees = receivables.select(*_KEY, F.col(_PAYEE).alias("prpr_id"))
-    listed = expand_copies(lookup(placed, payees, _KEY), "count", "copy")
-    return listed.select((F.col("last_row_no") - F.col("copy")).alias("row_no"), *columns, "prpr_id")
+    postings = ledger.filter(F.col("acrh_mctr_rsn") == LedgerReason.SMALL_WRITE_OFF).select(*columns)
+    listed = tell_copies_apart(lookup(postings, receivables.select(*_KEY, F.col(_PAYEE).alias("prpr_id")), _KEY), "copy")
+    order = [F.desc("acrh_create_dt"), *(F.asc_nulls_last(name) for name in (*_KEY, "acrh_amt", "copy"))]
+    return number_rows(listed, order, "row_no").rows.select("row_no", *columns, "prpr_id")
 
 
 def receivable_aging(receivables: DataFrame, as_of: datetime) -> DataFrame:
@@ -89,7 +87,9 @@ def receivable_aging(receivables: DataFrame, as_of: datetime) -> DataFrame:
 def receivable_roll_forward(receivables: DataFrame, ledger: DataFrame) -> DataFrame:
     """The book per type and month: opening balance, new debt, recoveries, write-offs and closing balance."""
     booked = receivables.filter(is_on_the_books()).dropna(subset="acpr_create_dt")
-    opened = booked.select("acpr_type", month_start("acpr_create_dt").alias("month"), F.col("acpr_orig_amt").alias("opened"))
+    opened = booked.select(
+        "acpr_type", month_start("acpr_create_dt").alias("month"), F.col("acpr_orig_amt").alias("opened")
+    )
     posted = ledger_totals(ledger.dropna(subset="acrh_create_dt"), month_start("acrh_create_dt").alias("month"))
     movements = ("opened", "recovered", "written_off")
     months = (
@@ -120,15 +120,9 @@ def provider_statement(receivables: DataFrame, ledger: DataFrame) -> DataFrame:
     credits = postings.select("prpr_id", "acrh_create_dt", kind, *_KEY, -or_zero("acrh_amt"))
 
     order = ["entry_dt", "entry_type", *_KEY, "amount"]
-    entries = debts.union(credits).toDF("prpr_id", *order).groupBy("prpr_id", *order).count()
-    copies, amount, copy = F.col("count"), F.col("amount"), F.col("copy")
-    summed = running_totals(entries, ["prpr_id"], order, {"last_no": copies, "last_balance": money(amount * copies)})
-    return expand_copies(summed, "count", "copy").select(
-        "prpr_id",
-        (F.col("last_no") - copy).alias("entry_no"),
-        *order,
-        money(F.col("last_balance") - money(amount * copy)).alias("balance"),
-    )
+    entries = tell_copies_apart(debts.union(credits).toDF("prpr_id", *order), "copy")
+    summed = running_totals(entries, ["prpr_id"], [*order, "copy"], {"entry_no": F.lit(1), "balance": F.col("amount")})
+    return summed.select("prpr_id", "entry_no", *order, money("balance").alias("balance"))
 
 
 def receivable_balances_as_of(

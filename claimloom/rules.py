@@ -1,7 +1,9 @@
 """The limits and calendars of debt collection. Pass a changed ``Rules`` to any job to try other terms."""
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import Self
 
 from claimloom.codes import ProviderClass
 
@@ -16,6 +18,10 @@ class LetterCalendar:
     stops_at: int
     small_balance_stops_at: int
 
+    def __post_init__(self):
+        if not self.first_letter_at <= self.small_balance_stops_at <= self.stops_at:
+            raise ValueError(f"{self.provider_type}: the first letter, the early stop and the stop must come in this order")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -36,5 +42,17 @@ class Rules:
         LetterCalendar(ProviderClass.VA, opens_at=2, first_letter_at=1, stops_at=5, small_balance_stops_at=5),
     )
 
+    def __post_init__(self):
+        if self.days_between_letters < 1:
+            raise ValueError("Letters must be at least one day apart")
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The standard rules, changed by the fields of a JSON object such as ``{"write_off_limit": 250}``."""
+        changes = json.loads(text, parse_float=Decimal)
+        if "calendars" in changes:
+            changes["calendars"] = [LetterCalendar(**calendar) for calendar in changes["calendars"]]
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()})
+
 
 STANDARD_RULES = Rules()

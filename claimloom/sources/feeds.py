@@ -106,7 +106,8 @@ def latest_rows(rows: DataFrame, key: str) -> DataFrame:
 
 def _split_lines(feed_lines: DataFrame) -> DataFrame:
     """Add ``fields``. Producing it through a generator keeps Spark from splitting the line anew for every test."""
-    fields = F.split(F.regexp_replace("raw_line", r"\r\z", ""), ",")
+    line = F.col("raw_line")
+    fields = F.split(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), ",")
     return feed_lines.filter(F.col("line_no") != _HEADER_LINE).withColumn("fields", F.explode(F.array(fields)))
 
 

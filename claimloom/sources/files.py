@@ -1,5 +1,6 @@
 """Reading tables from folders, and the few file operations that DataFrames do not offer."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
@@ -51,10 +52,10 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(table.schema).alias("row")).select("row.*").limit(0)
 
 
-def literal_rows(spark: SparkSession, table: Table, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """A handful of rows, such as log entries, built without starting a Python worker. Absent values are null."""
-    structs = [F.struct(*(F.lit(row.get(name)).alias(name) for name in table.columns)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*(row.cast(table.schema) for row in structs))))
+def json_lines(table: Table, records: Sequence[Mapping[str, Any]]) -> str:
+    """The records as Spark reads them from a JSON table. Absent values are null."""
+    rows = ({name: record.get(name) for name in table.columns} for record in records)
+    return "".join(json.dumps(row, default=lambda time: time.isoformat(timespec="microseconds")) + "\n" for row in rows)
 
 
 class FileSystem:
@@ -77,6 +78,13 @@ class FileSystem:
         system, located = self._locate(path)
         return system.makeQualified(located).toString()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        if not system.exists(located):
+            raise FileNotFoundError(path)
+        return system.getContentSummary(located).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob pattern."""
         system, located = self._locate(pattern)
@@ -91,14 +99,23 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.mkdirs(located)
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the path is taken."""
-        system, located = self._locate(path)
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        system, located = self._locate(draft)
+        stream = system.create(located, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(located) or not system.rename(draft, located):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a new name. Raises ``FileExistsError`` if that is taken."""
+        system, target = self._locate(new_path)
+        if system.exists(target) or not system.rename(self._path(path), target):
+            raise FileExistsError(new_path)

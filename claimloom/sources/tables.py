@@ -19,6 +19,9 @@ TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(19, 4)
 PERCENT = T.DecimalType(5, 2)
 
+# Text formats drop the microseconds of a time unless they are told otherwise.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 Columns = Mapping[str, T.DataType]
 
 
@@ -210,6 +213,7 @@ STAGED_CLAIMS = Table(
         providers=list_of(**PROVIDER_ENTRY),
         reject_reasons=T.ArrayType(TEXT),
     ),
+    key=("clcl_id",),
 )
 
 # Each claim as it was taken in, as four flat tables. Unlike staging, they are never purged.
@@ -315,18 +319,27 @@ WRITE_OFF = dict(
 WRITE_OFF_SUMMARY = Table("write_off_summary", dict(run_time=TIME, **WRITE_OFF))
 
 MEMBER_SKETCHES = Table(
-    "member_sketches", dict(prpr_id=TEXT, month=TEXT, claim_count=LONG, members=T.BinaryType()), key=("prpr_id", "month")
+    "member_sketches",
+    dict(prpr_id=TEXT, month=TEXT, claim_count=LONG, members=T.BinaryType()),
+    key=("prpr_id", "month"),
 )
 
 # Audit.
 
 _LOGGED_STEP = dict(run_id=LONG, job_id=TEXT, job_name=TEXT, step_id=INT)
 
-STEP_LOG = Table("step_log", dict(**_LOGGED_STEP, step_desc=TEXT, status=TEXT, step_dtm=TIME, rows_processed=LONG))
+STEP_LOG = Table(
+    "step_log",
+    dict(**_LOGGED_STEP, step_desc=TEXT, status=TEXT, step_dtm=TIME, rows_processed=LONG),
+    format="json",
+    options=EXACT_TIMES,
+)
 
 ERROR_LOG = Table(
     "error_log",
     dict(**_LOGGED_STEP, user_def_msg=TEXT, sys_def_msg=TEXT, err_dtm=TIME, error_code=INT, call_id=LONG),
+    format="json",
+    options=EXACT_TIMES,
 )
 
 INPUTS = (FEED_LINES, SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS)

@@ -9,19 +9,20 @@ is all that a failed job needs in place of a rollback. Nothing is ever overwritt
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum, auto
 from functools import reduce
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import merge_rows
-from claimloom.operators.rejects import rejects_on_file
-from claimloom.sources.files import FileSystem, check_schema, empty_table, read_table, table_path
-from claimloom.sources.tables import REJECTS, STAGED_CLAIMS, Table
+from claimloom.operators.joins import merge_rows, narrow_to
+from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, table_path
+from claimloom.sources.tables import Table
 
 Mark = int | str
 
@@ -39,6 +40,7 @@ class Change:
     table: Table
     mode: Mode
     rows: DataFrame
+    where: str | None = None
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -51,16 +53,27 @@ def upsert(table: Table, rows: DataFrame) -> Change:
     return Change(table, Mode.UPSERT, rows)
 
 
-def replace(table: Table, rows: DataFrame) -> Change:
-    return Change(table, Mode.REPLACE, rows)
+def replace(table: Table, rows: DataFrame, where: str | None = None) -> Change:
+    """Put rows in place of the whole table, or of the stored rows that meet the SQL condition ``where``."""
+    return Change(table, Mode.REPLACE, rows, where)
+
+
+class Part(NamedTuple):
+    """One folder of a table, and how its rows relate to those of the earlier ones."""
+
+    path: str
+    size: int
+    mode: Mode
+    where: str | None = None
 
 
 @dataclass(frozen=True)
 class Written:
     """A change whose files are complete but not yet published."""
 
-    change: Change
-    folder: str
+    table: Table
+    part: Part
+    schema: StructType
     row_count: int
 
 
@@ -73,12 +86,14 @@ class Warehouse:
 
     # How many of a job's independent steps are submitted to Spark at the same time.
     parallel_steps = 8
+    # A table of fewer bytes than this is joined faster than it is narrowed down.
+    narrow_from_size = 32 << 20
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
         self._files = FileSystem(spark)
-        self._state = {"version": 0, "adopted": {}, "tables": {}, "marks": {}}
+        self.root = self._files.absolute(root)
+        self._state = {"version": 0, "tables": {}, "marks": {}}
         self.refresh()
 
     def refresh(self) -> None:
@@ -89,63 +104,70 @@ class Warehouse:
 
     def adopt(self, folder: str, tables: Iterable[Table]) -> None:
         """Let empty tables start with the rows of ``<folder>/<name>.parquet``, which is neither copied nor changed."""
-        adopted = dict(self._state["adopted"])
+        adopted = {}
         for table in tables:
             if self.holds(table):
                 raise ValueError(f"{table.name} already has rows")
-            if not self._files.exists(table_path(folder, table)):
-                raise FileNotFoundError(table_path(folder, table))
-            adopted[table.name] = self._files.absolute(folder)
-        self._save(adopted=adopted)
+            path = self._files.absolute(table_path(folder, table))
+            adopted[table.name] = [Part(path, self._files.size(path), Mode.REPLACE)]
+        if adopted:
+            self._save(tables=self._state["tables"] | adopted)
 
     def mark(self, name: str, default: Mark | None = None) -> Mark | None:
         """A counter or bookmark that was published together with the rows it accounts for."""
         return self._state["marks"].get(name, default)
 
-    def folders(self, table: Table, *modes: Mode) -> list[str]:
-        """The published folders of a table, oldest first; all of them, or those written in the given modes."""
-        parts = self._state["tables"].get(table.name, [])
-        return [f"{self.root}/{folder}" for folder, mode in parts if not modes or mode in modes]
+    def parts(self, table: Table) -> list[Part]:
+        """The published folders of a table, oldest first."""
+        return [Part(*part) for part in self._state["tables"].get(table.name, [])]
 
     def holds(self, table: Table) -> bool:
-        """Whether anything has ever been stored in the table."""
-        return bool(self.folders(table)) or self._adopted_rows(table) is not None
+        return bool(self.parts(table))
+
+    def has_updates(self, table: Table) -> bool:
+        """Whether reading the table takes a join, because rows were upserted since it was last written whole."""
+        return any(part.mode == Mode.UPSERT for part in self.parts(table))
 
     def read(self, table: Table) -> DataFrame:
-        adopted = None if self.folders(table, Mode.REPLACE) else self._adopted_rows(table)
-        parts = [] if adopted is None else [adopted]
-        added = self.folders(table, Mode.APPEND, Mode.REPLACE)
-        if table.partition_by:
-            # Spark discovers partition folders under one root at a time.
-            parts += [self._load(table, table.schema, [folder]) for folder in added]
-        elif added:
-            parts.append(self._load(table, table.schema, added))
-        rows = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, table)
-        updates = self.folders(table, Mode.UPSERT)
-        return merge_rows(rows, self._latest_updates(table, updates), table.key) if updates else rows
+        return self._assemble(table, self.parts(table))
+
+    def read_for(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
+        """At least those rows of the table that a join with ``batch`` on the column ``key`` would find."""
+        parts = self.parts(table)
+        if sum(part.size for part in parts) < self.narrow_from_size:
+            return self._assemble(table, parts)
+        return self._assemble(table, parts, lambda rows: narrow_to(rows, batch, key))
 
     def write(self, change: Change) -> Written:
-        table, rows, version = change.table, change.rows, self._state["version"] + 1
+        table, rows, path = change.table, change.rows, self._new_folder(change.table)
         check_schema(rows, table)
         if change.mode is Mode.UPSERT:
-            rows = rows.withColumn("_version", F.lit(version).cast("long"))
-        folder = f"{table.name}/{version:010d}-{uuid4().hex}"
+            rows = rows.withColumn("_version", F.lit(self._state["version"] + 1).cast("long"))
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**table.options)
-        writer.save(f"{self.root}/{folder}", table.format, partitionBy=list(table.partition_by))
-        return Written(change, folder, observation.get["rows"])
+        writer.save(path, table.format, partitionBy=list(table.partition_by))
+        part = Part(path, self._files.size(path), change.mode, change.where)
+        return Written(table, part, change.rows.schema, observation.get["rows"])
+
+    def write_records(self, table: Table, records: Sequence[Mapping[str, Any]]) -> Written:
+        """Append a handful of rows to a JSON table. It takes no executor, so it works when the cluster does not."""
+        path, text = self._new_folder(table), json_lines(table, records)
+        self._files.create_text(f"{path}/records.json", text)
+        return Written(table, Part(path, len(text), Mode.APPEND), table.schema, len(records))
 
     def read_back(self, written: Written) -> DataFrame:
         """The written rows from their files, with all the columns they had."""
-        return self._load(written.change.table, written.change.rows.schema, [f"{self.root}/{written.folder}"])
+        return self._load(written.table, written.schema, [written.part])
 
     def publish(self, changes: Iterable[Written], marks: Mapping[str, Mark] | None = None) -> None:
         """Make the changes and marks visible, all at once."""
         tables = dict(self._state["tables"])
         for written in changes:
-            name, mode = written.change.table.name, written.change.mode
-            kept = [] if mode is Mode.REPLACE else tables.get(name, [])
-            tables[name] = [*kept, (written.folder, mode)]
+            name, part = written.table.name, written.part
+            if part.mode is Mode.REPLACE and part.where is None:
+                tables[name] = [part]
+            elif part.mode is Mode.REPLACE or written.row_count:
+                tables[name] = [*tables.get(name, []), part]
         self._save(tables=tables, marks={**self._state["marks"], **(marks or {})})
 
     def _save(self, **changed) -> None:
@@ -153,19 +175,30 @@ class Warehouse:
         self._files.create_text(f"{self.root}/_versions/{state['version']:010d}.json", json.dumps(state))
         self._state = state
 
-    def _load(self, table: Table, schema, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, table.format, schema, **table.options)
-
-    def _latest_updates(self, table: Table, folders: list[str]) -> DataFrame:
-        updates = self._load(table, table.schema.add("_version", "long"), folders)
-        if len(folders) > 1:
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/{self._state['version'] + 1:010d}-{uuid4().hex}"
+
+    def _assemble(self, table: Table, parts: list[Part], narrow=lambda rows: rows) -> DataFrame:
+        """The last replacement with what it left standing and what was appended since, overlaid with the updates."""
+        start = max((number for number, part in enumerate(parts) if part.mode == Mode.REPLACE), default=0)
+        rows = self._load(table, table.schema, [part for part in parts[start:] if part.mode != Mode.UPSERT])
+        if start:
+            rows = rows.unionByName(self._assemble(table, parts[:start]).filter(f"({parts[start].where}) IS NOT TRUE"))
+        updates = [part for part in parts[start:] if part.mode == Mode.UPSERT]
+        return merge_rows(narrow(rows), self._latest(table, updates), table.key) if updates else narrow(rows)
+
+    def _latest(self, table: Table, parts: list[Part]) -> DataFrame:
+        updates = self._load(table, table.schema.add("_version", "long"), parts)
+        if len(parts) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
             updates = updates.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
         return updates.select(*table.columns)
 
-    def _adopted_rows(self, table: Table) -> DataFrame | None:
-        if table.name in self._state["adopted"]:
-            return read_table(self.spark, self._state["adopted"][table.name], table)
-        if table is REJECTS and (staged := self._adopted_rows(STAGED_CLAIMS)) is not None:
-            return rejects_on_file(staged)
-        return None
+    def _load(self, table: Table, schema: StructType, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, table)
+        paths = [part.path for part in parts]
+        # Spark discovers partition folders under one root at a time.
+        scans = paths if table.partition_by else [paths]
+        loaded = (self.spark.read.load(scan, table.format, schema, **table.options) for scan in scans)
+        return reduce(DataFrame.unionByName, loaded)

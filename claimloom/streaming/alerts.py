@@ -12,6 +12,7 @@ from claimloom.operators.intake import total_charge
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import running_totals
 from claimloom.plans.audit import JobRun
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import (
     DATE,
     FLAG,
@@ -32,7 +33,7 @@ PAIRING_WINDOW = timedelta(days=3)
 
 _BILL = dict(first_name=TEXT, last_name=TEXT, birth_dt=DATE, total_charge=MONEY, first_service_dt=DATE)
 
-SEEN_BILLS = Table("seen_bills", dict(submission_id=LONG, received_on=DATE, **_BILL))
+SEEN_BILLS = Table("seen_bills", dict(submission_id=LONG, received_on=DATE, **_BILL, fingerprint=LONG))
 SEEN_REPAYMENTS = Table("seen_repayments", RECOVERY_PAYMENTS.pick("payment_id", "received_at", "clcl_id", "recov_amt"))
 SEEN_REQUESTS = Table("seen_requests", PAYMENT_REQUESTS.pick("request_id", "received_at", "clcl_id"))
 
@@ -49,13 +50,15 @@ REPAYMENT_PAIRS = Table(
 def stream_resubmission_alerts(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Add to ``RESUBMISSION_ALERTS`` whenever a bill arrives again under a new submission id, however long after."""
 
-    def apply(submissions: DataFrame, _: int) -> None:
+    def apply(bills: DataFrame, _: int) -> None:
         with JobRun(warehouse, "resubmission_alerts", pace.clock()) as run:
-            bills = _bills(run.unanswered(submissions, SEEN_BILLS, "submission_id"))
-            new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, bills))
-            run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, warehouse.read(SEEN_BILLS))))
+            unseen = run.unanswered(bills, SEEN_BILLS, "submission_id").distinct()
+            new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, unseen))
+            earlier = warehouse.read_for(SEEN_BILLS, new, "fingerprint")
+            run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, earlier)))
 
-    return for_each_batch(warehouse, "resubmissions", arrivals(warehouse, folder, SUBMISSIONS, pace), pace, apply)
+    submissions = arrivals(warehouse, folder, SUBMISSIONS, pace)
+    return for_each_batch(warehouse, "resubmissions", _bills(submissions), pace, apply)
 
 
 def stream_early_repayments(
@@ -74,8 +77,8 @@ def stream_early_repayments(
                 run.step(f"Add to {seen.name}", append(seen, new.distinct()))
             repayments, requests = run.written(SEEN_REPAYMENTS), run.written(SEEN_REQUESTS)
             # Every pair is found by the batch that brings the later of its two halves.
-            pairs = _pairs(repayments, requests.unionByName(warehouse.read(SEEN_REQUESTS)))
-            late_pairs = _pairs(warehouse.read(SEEN_REPAYMENTS), requests)
+            pairs = _pairs(repayments, requests.unionByName(warehouse.read_for(SEEN_REQUESTS, repayments, "clcl_id")))
+            late_pairs = _pairs(warehouse.read_for(SEEN_REPAYMENTS, requests, "clcl_id"), requests)
             run.step("Pair repayments with requests", append(REPAYMENT_PAIRS, pairs.unionByName(late_pairs)))
 
     both = arrivals(warehouse, repayment_folder, RECOVERY_PAYMENTS, pace).unionByName(
@@ -96,15 +99,14 @@ def _bills(submissions: DataFrame) -> DataFrame:
         total_charge().alias("total_charge"),
         F.array_min("lines.cdml_from_dt").alias("first_service_dt"),
     )
-    return bills.dropna().distinct()
+    return bills.dropna().withColumn("fingerprint", F.xxhash64(*_BILL))
 
 
 def _repeats(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The new bills that are not the first of their kind. A sender stuck in a loop may repeat one without end."""
-    bill = list(_BILL)
-    again = lookup(earlier, new.select(*bill).distinct(), bill, "left_semi").withColumn("is_earlier", F.lit(True))
-    repeated = (
-        new.unionByName(again, allowMissingColumns=True)
+    bill = ["fingerprint", *_BILL]
+    repeated = materialize(
+        new.unionByName(earlier.withColumn("is_earlier", F.lit(True)), allowMissingColumns=True)
         .groupBy(*bill)
         .agg(
             F.min("submission_id").alias("first_submission_id"),
@@ -112,10 +114,10 @@ def _repeats(new: DataFrame, earlier: DataFrame) -> DataFrame:
             F.count("is_earlier").alias("earlier"),
             F.count("*").alias("submissions"),
         )
-        .filter("submissions > 1")
+        .filter("submissions > greatest(earlier, 1)")
     )
     ranked = running_totals(lookup(new, repeated, bill, "inner"), bill, ["submission_id"], {"nth_new": F.lit(1)})
-    return ranked.filter("submission_id > first_submission_id").select(
+    return ranked.filter("submission_id != first_submission_id").select(
         "submission_id",
         "first_submission_id",
         (F.col("earlier") + F.col("nth_new") - 1).alias("repeat_no"),
@@ -131,7 +133,8 @@ def _pairs(repayments: DataFrame, requests: DataFrame) -> DataFrame:
         return F.floor(F.unix_date(day_of(time)) / PAIRING_WINDOW.days)
 
     requests = requests.withColumnRenamed("received_at", "requested_at")
-    nearby = requests.withColumn("period", F.explode(F.sequence(period("requested_at") - 1, period("requested_at") + 1)))
+    own_period = period("requested_at")
+    nearby = requests.withColumn("period", F.explode(F.sequence(own_period - 1, own_period + 1)))
     paid_at, requested_at = F.col("received_at"), F.col("requested_at")
     return (
         lookup(repayments.withColumn("period", period("received_at")), nearby, ["clcl_id", "period"], "inner")

@@ -31,8 +31,8 @@ CATCH_UP = Pace()
 
 
 def arrivals(warehouse: Warehouse, folder: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the table's declared schema."""
-    reader = warehouse.spark.readStream.schema(table.schema)
+    """The Parquet files that arrive in or below ``folder``, as a stream with the table's declared schema."""
+    reader = warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if pace.max_files_per_batch:
@@ -43,7 +43,10 @@ def arrivals(warehouse: Warehouse, folder: str, table: Table, pace: Pace) -> Dat
 def for_each_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, pace: Pace, apply: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
-    """Start the stream where it last stopped. After a crash Spark repeats a batch, so ``apply`` must tolerate that."""
+    """Start the stream where it last stopped. After a crash Spark repeats a batch, so ``apply`` must tolerate that.
+
+    Spark reads every column of ``stream`` whatever ``apply`` uses, so select the needed ones beforehand.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
 
     def on_newest_tables(batch: DataFrame, batch_id: int) -> None:

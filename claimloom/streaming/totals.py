@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.codes import Network
-from claimloom.functions.columns import entry_count
 from claimloom.functions.dates import hour_start, month_text
 from claimloom.functions.money import total
 from claimloom.functions.receivables import is_hold, is_recovery, is_write_off
 from claimloom.functions.text import cut, known_or_other, label
-from claimloom.operators.intake import total_charge
+from claimloom.operators.intake import line_count, total_charge
 from claimloom.operators.joins import lookup
 from claimloom.plans.audit import JobRun
 from claimloom.sources.tables import LEDGER, LONG, MONEY, RECEIVABLE_KEY, RECEIVABLES, SUBMISSIONS, TEXT, TIME, Table
@@ -37,16 +36,10 @@ LAST_LEDGER_BATCH = "last_ledger_totals_batch"
 def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``INTAKE_VOLUME``, the claims, lines and charges per hour and network, counting each submission once."""
 
-    def apply(submissions: DataFrame, _: int) -> None:
+    def apply(claims: DataFrame, _: int) -> None:
         with JobRun(warehouse, "intake_volume", pace.clock()) as run:
-            new = run.unanswered(submissions, COUNTED_SUBMISSIONS, "submission_id").select(
-                "submission_id",
-                hour_start("received_at").alias("hour_start"),
-                known_or_other(cut("clcl_ntwk_ind", 1), Network.ALL).alias("network"),
-                entry_count("lines").alias("lines"),
-                total_charge().alias("charge"),
-            )
-            counted = run.step_and_read("Note the new submissions", append(COUNTED_SUBMISSIONS, new.distinct()))
+            new = run.unanswered(claims, COUNTED_SUBMISSIONS, "submission_id").distinct()
+            counted = run.step_and_read("Note the new submissions", append(COUNTED_SUBMISSIONS, new))
             increments = counted.groupBy(*INTAKE_VOLUME.key).agg(
                 F.count("*").alias("claim_count"),
                 F.sum("lines").alias("line_count"),
@@ -54,7 +47,14 @@ def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
             )
             run.step("Update their hours", _increase(warehouse, INTAKE_VOLUME, increments))
 
-    return for_each_batch(warehouse, "intake_volume", arrivals(warehouse, folder, SUBMISSIONS, pace), pace, apply)
+    sizes = arrivals(warehouse, folder, SUBMISSIONS, pace).select(
+        "submission_id",
+        hour_start("received_at").alias("hour_start"),
+        known_or_other(cut("clcl_ntwk_ind", 1), Network.ALL).alias("network"),
+        line_count().alias("lines"),
+        total_charge().alias("charge"),
+    )
+    return for_each_batch(warehouse, "intake_volume", sizes, pace, apply)
 
 
 def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -67,7 +67,7 @@ def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
         if batch_id == warehouse.mark(LAST_LEDGER_BATCH):
             return
         with JobRun(warehouse, "ledger_totals", pace.clock()) as run:
-            payees = warehouse.read(RECEIVABLES).select(*RECEIVABLE_KEY, "acpr_payee_id")
+            payees = warehouse.read_for(RECEIVABLES, postings, "acpr_ref_id").select(*RECEIVABLE_KEY, "acpr_payee_id")
             increments = (
                 lookup(postings, payees, RECEIVABLE_KEY)
                 .groupBy(label("acpr_payee_id").alias("prpr_id"), label(month_text("acrh_create_dt")).alias("month"))
