@@ -25,6 +25,24 @@ REJECT_REASONS = {
 }
 
 
+# What the documented explanation codes on a priced line mean.
+EXPLANATIONS = {
+    "C04": "Missing medical modifier",
+    "C11": "Coding error",
+    "C15": "Missing or invalid authorization number",
+    "C16": "Error or lack of information",
+    "C18": "Duplicate claim or duplicate service",
+    "C22": "Coordination of benefits error",
+    "C27": "Insurance or coverage expired",
+    "C29": "Time limit expired",
+    "C45": "Excessive charges",
+    "C50": "Service is not medically necessary",
+    "C97": "Service already adjudicated",
+    "PR": "Patient responsibility",
+    "CR": "Correction and reversals",
+}
+
+
 class SubType:
     MEDICAL = "M"
     HOSPITAL = "H"

@@ -7,6 +7,10 @@ from claimloom.functions.columns import ColumnOrName, as_column
 
 # Stands for a missing value in a report column that must not be null.
 MISSING_LABEL = "none"
+# Stands for all the values that a report does not show on their own.
+OTHER_LABEL = "other"
+# Stands in a subtotal row for the dimension that it sums over.
+ALL_LABEL = "all"
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -40,4 +44,4 @@ def label(text: ColumnOrName) -> Column:
 
 def known_or_other(code: ColumnOrName, known: tuple[str, ...]) -> Column:
     code = as_column(code)
-    return F.when(code.isin(*known), code).otherwise("other")
+    return F.when(code.isin(*known), code).otherwise(OTHER_LABEL)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.sources.files import FileSystem, check_schema, read_table, table_path
 from claimloom.sources.tables import Table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class ModelFolder:
@@ -35,5 +35,5 @@ class ModelFolder:
 
     def report_quality(self, figures: dict[str, Any]) -> None:
         """Log how well the model does, and keep the figures beside it as ``quality.json``."""
-        log.info("Quality of the model in %s: %s", self.path, figures)
+        logger.info("Quality of the model in %s: %s", self.path, figures)
         self.save("quality", figures)

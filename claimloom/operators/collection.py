@@ -85,6 +85,12 @@ def eligible_receivables(receivables: DataFrame, cases: DataFrame, rules: Rules
     return uncased.select(*RECEIVABLE_KEY, "acpr_create_dt", "acpr_net_amt", *_receivable_facts())
 
 
+def live_and_eligible(cases: DataFrame, receivables: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The start of the worklist of a run that opens cases."""
+    uncased = eligible_receivables(receivables, cases, rules)
+    return live_cases(cases, receivables).unionByName(uncased, allowMissingColumns=True)
+
+
 def classify_providers(
     worklist: DataFrame, claims: DataFrame, providers: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

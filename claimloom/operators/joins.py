@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of the rows, and cheap when a batch meets years of history."""
+"""Joins that stay balanced when a key is hot, and cheap when a batch meets years of history."""
 
 from collections.abc import Sequence
 
@@ -19,9 +19,12 @@ def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: st
     finds them small.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    types, detail_types = dict(rows.dtypes), dict(details.dtypes)
+    if unlike := [name for name in keys if types[name] != detail_types[name]]:
+        raise TypeError(f"The keys {unlike} must have the same type on both sides, or their hashes differ")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(details.withColumn("_hash", key_hash), ["_hash", *keys], how)
-    return joined.drop("_hash")
+    return joined.select(*(types if how in ("left_semi", "left_anti") else types | detail_types))
 
 
 def merge_rows(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:

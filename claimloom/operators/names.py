@@ -57,9 +57,11 @@ def near_names(patients: DataFrame, members: DataFrame, crowded_above: int = CRO
 
 
 def _within_reach(pairs: DataFrame) -> DataFrame:
-    distance = F.levenshtein("first", "member_first") + F.levenshtein("last", "member_last")
-    measured = pairs.select(*PERSON, "member_first", "member_last", distance.alias("distance"))
-    return measured.filter(F.col("distance") <= MAX_SLIPS)
+    # An edit changes the length by at most one, which rules out most pairs before any distance is computed.
+    stretch = F.abs(F.length("first") - F.length("member_first")) + F.abs(F.length("last") - F.length("member_last"))
+    first, last = (F.levenshtein(name, f"member_{name}", MAX_SLIPS) for name in ("first", "last"))
+    near = pairs.filter((stretch <= MAX_SLIPS) & (last >= 0) & (first >= 0) & (first + last <= MAX_SLIPS))
+    return near.select(*PERSON, "member_first", "member_last", (first + last).alias("distance"))
 
 
 def _shortened(people: DataFrame, first: str, last: str) -> DataFrame:

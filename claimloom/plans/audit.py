@@ -1,5 +1,6 @@
 """One run of a job: its steps, their row counts, and the all-or-nothing publication of what they wrote."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from claimloom.sources.warehouse import Change, Mark, Warehouse, Written
 
 LAST_RUN_ID = "last_run_id"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Task:
@@ -114,6 +117,8 @@ class JobRun:
             self._log_failure(error)
             raise
         self.warehouse.publish(files, self.marks | {LAST_RUN_ID: self.run_id})
+        for description, count in steps:
+            logger.info("Run %d, %s: %s: %d rows", self.run_id, self.job_name, description, count)
 
     def _log_failure(self, error: Exception) -> None:
         self._pool.shutdown(cancel_futures=True)

@@ -100,10 +100,10 @@ def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
 def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -> DataFrame:
     """Join to the cases only what the chosen stages need, and run those stages."""
     cases, receivables = warehouse.read(CASES), warehouse.read(RECEIVABLES)
-    worklist = collection.live_cases(cases, receivables)
     if Stage.OPEN in stages:
-        uncased = collection.eligible_receivables(receivables, cases, rules)
-        worklist = worklist.unionByName(uncased, allowMissingColumns=True)
+        worklist = collection.live_and_eligible(cases, receivables, rules)
+    else:
+        worklist = collection.live_cases(cases, receivables)
     if Stage.TRANSITION in stages:
         worklist = collection.flag_holds(worklist, warehouse.read(LEDGER))
     if stages != Stage.TRANSITION:

@@ -7,25 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.codes import StepStatus
 from claimloom.functions.identifiers import claim_number
 from claimloom.operators.rejects import rejects_on_file
 from claimloom.plans.audit import JobRun
 from claimloom.plans.intake import LAST_CLAIM_NUMBER
 from claimloom.sources.files import read_checked_table
-from claimloom.sources.tables import CLAIMS, REJECTS, STAGED_CLAIMS, STATE, Table
+from claimloom.sources.tables import CLAIMS, REJECTS, STAGED_CLAIMS, STATE, STEP_LOG, Table
 from claimloom.sources.warehouse import Warehouse, append, replace
 
 
-def take_over(warehouse: Warehouse, folder: str, tables: Iterable[Table] = STATE) -> None:
-    """Start a warehouse from the tables that another system has exported to ``folder``, without copying them.
+def take_over(warehouse: Warehouse, export_folder: str, tables: Iterable[Table] = STATE) -> None:
+    """Start a warehouse from the tables that another system has exported, without copying them.
 
     The reject table starts with the reasons that the staged claims have on file, and claim numbers go on after the
     highest one in use.
     """
     tables = list(tables)
     for table in tables:
-        read_checked_table(warehouse.spark, folder, table)
-    warehouse.adopt(folder, tables)
+        read_checked_table(warehouse.spark, export_folder, table)
+    warehouse.adopt(export_folder, tables)
 
     staged = warehouse.read(STAGED_CLAIMS)
     ids = staged.select("clcl_id").unionByName(warehouse.read(CLAIMS).select("clcl_id"))
@@ -49,3 +50,18 @@ def row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
     """One row, with the number of rows of each table under the name that ``tables`` gives it."""
     rows = (warehouse.read(table).select(F.lit(name).alias("table")) for name, table in tables.items())
     return reduce(DataFrame.unionByName, rows).agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
+
+
+def show_table(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Show a table as it stands."""
+    return warehouse.read(table)
+
+
+def show_runs(warehouse: Warehouse) -> DataFrame:
+    """Show the logged runs, newest first, with the number of their completed and failed steps."""
+    status = F.col("status")
+    runs = warehouse.read(STEP_LOG).groupBy("run_id", "job_name", F.col("step_dtm").alias("run_time"))
+    return runs.agg(
+        F.count_if(status == StepStatus.COMPLETED).alias("completed_steps"),
+        F.count_if(status == StepStatus.ERROR).alias("failed_steps"),
+    ).sort(F.desc("run_id"))

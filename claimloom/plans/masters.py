@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.dates import moment
 from claimloom.operators import masters
 from claimloom.plans.audit import JobRun
 from claimloom.sources.feeds import FEEDS, PERSON, PROVIDER_FEEDS, Feed, bad_lines, good_rows
@@ -18,7 +19,7 @@ def stage_feeds(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime)
         _quarantine(run, feed_lines)
         for feed in FEEDS:
             run.step(f"Stage the {feed.name} feed", replace(feed.table, good_rows(feed_lines, feed)))
-    return run.written(QUARANTINE).select(*QUARANTINE.columns)
+    return run.written(QUARANTINE).drop("run_time")
 
 
 def load_members(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime) -> DataFrame:
@@ -60,7 +61,8 @@ def refresh_providers(warehouse: Warehouse, feed_lines: DataFrame, run_time: dat
 
 
 def _quarantine(run: JobRun, feed_lines: DataFrame, only: tuple[Feed, ...] | None = None) -> None:
-    run.step("Quarantine unreadable lines", upsert(QUARANTINE, bad_lines(feed_lines, only)))
+    unreadable = bad_lines(feed_lines, only).withColumn("run_time", moment(run.run_time))
+    run.step("Quarantine unreadable lines", upsert(QUARANTINE, unreadable))
 
 
 def _stage_persons(run: JobRun, feed_lines: DataFrame) -> DataFrame:

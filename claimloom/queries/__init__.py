@@ -1,26 +1,8 @@
-"""Every job and report as a function of a session and a folder of ``<name>.parquet`` tables.
+"""Every job and report as a function of a session and ``data_dir``: a folder of ``<name>.parquet`` tables, or a warehouse.
 
-These are trial runs. A job works on a warehouse of its own in the shared scratch folder that starts from those
-tables, so it does all its writing and logging while the folder itself is never changed.
+A report only reads. A job is run as a trial: it works on a warehouse of its own that starts from those tables, so it
+does all its writing and logging while ``data_dir`` is never changed.
 
 Beside each module, ``<module>_sql`` states the same results in plain SQL (DuckDB dialect), rule by rule and without
 regard to speed. The tests compare the two.
 """
-
-from datetime import datetime
-
-from pyspark.sql import SparkSession
-
-from claimloom.sources.scratch import scratch_folder
-from claimloom.sources.tables import Table
-from claimloom.sources.warehouse import Warehouse
-
-# The run time of a query that is not given one.
-RUN_TIME = datetime(2026, 10, 1, 6)
-
-
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse in the scratch folder that starts with these tables of ``data_dir`` and is otherwise empty."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.adopt(data_dir, tables)
-    return warehouse

@@ -9,9 +9,8 @@ from claimloom.operators.intake import line_count, provider_count
 from claimloom.operators.rejects import reject_reason
 from claimloom.plans import adjudication as jobs
 from claimloom.plans.intake import issue_short_claim_ids, take_in
-from claimloom.queries import RUN_TIME, trial_warehouse
-from claimloom.reports import claims as reports
-from claimloom.sources.files import read_table, read_tables
+from claimloom.queries.trial import RUN_TIME, trial_warehouse
+from claimloom.reports import adjudication as reports
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
@@ -25,6 +24,7 @@ from claimloom.sources.tables import (
     SUBMISSIONS,
     Table,
 )
+from claimloom.sources.warehouse import open_table, open_tables
 
 # Where the cycling sequence stands if a query is not told: a hundred numbers before it starts over.
 LAST_ISSUED_NUMBER = 9_999_900
@@ -32,7 +32,7 @@ LAST_ISSUED_NUMBER = 9_999_900
 
 def claim_intake(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take the submissions into an empty staging zone, and return each claim's header, patient and totals."""
-    staged = take_in(trial_warehouse(spark, data_dir), read_table(spark, data_dir, SUBMISSIONS), run_time)
+    staged = take_in(trial_warehouse(spark, data_dir), open_table(spark, data_dir, SUBMISSIONS), run_time)
     return staged.select(
         *("submission_id", "clcl_id", "clcl_cur_sts", "clcl_input_dt"),
         *("clcl_sub_type", "clcl_ntwk_ind", "clcl_pa_acct_no", *PATIENT),
@@ -61,7 +61,7 @@ def claim_number_sequence(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, last_number: int = LAST_ISSUED_NUMBER
 ) -> DataFrame:
     """Ten-character claim ids from the cycling sequence, with those flagged that it hands out twice."""
-    submissions = read_table(spark, data_dir, SUBMISSIONS)
+    submissions = open_table(spark, data_dir, SUBMISSIONS)
     return issue_short_claim_ids(trial_warehouse(spark, data_dir), submissions, run_time, last_number)
 
 
@@ -98,6 +98,16 @@ def stage_to_core(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     return outcomes.select("clcl_id", "outcome", "clcl_cur_sts", "lines_added", "reject_added")
 
 
+def staging_leftovers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load staging into core, and return the claims that stay behind, each with what has to be repaired."""
+    return reports.staging_leftovers(_after_core_load(spark, data_dir, run_time, STAGED_CLAIMS))
+
+
+def core_claim_promotion(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load staging into core, and return the whole table of core claims."""
+    return _after_core_load(spark, data_dir, run_time, CLAIMS)
+
+
 def core_line_promotion(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge the lines of accepted staged claims into core, and return the whole line table."""
     return jobs.load_core_lines(trial_warehouse(spark, data_dir, STAGED_CLAIMS, CLAIM_LINES), run_time)
@@ -111,10 +121,15 @@ def staging_resume(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     )
 
 
-def claim_adjudication(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Take the submissions through every check into an empty core, and return the outcome of each."""
-    warehouse = trial_warehouse(spark, data_dir, MEMBERS, PROVIDERS)
-    return jobs.adjudicate(warehouse, read_table(spark, data_dir, SUBMISSIONS), run_time)
+def claim_adjudication(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Take the submissions through every check into core, and return the outcome of each.
+
+    Core, rejects and staging start empty. With an ``output_dir`` they are kept there, and later calls add to them.
+    """
+    warehouse = trial_warehouse(spark, data_dir, MEMBERS, PROVIDERS, output_dir=output_dir)
+    return jobs.adjudicate(warehouse, open_table(spark, data_dir, SUBMISSIONS), run_time)
 
 
 def adjudication_status_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -129,17 +144,23 @@ def provider_reject_scorecard(spark: SparkSession, data_dir: str, run_time: date
 
 def staging_backlog_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How many claims, and how much money, wait in staging at each step, and for how long."""
-    return reports.staging_backlog(read_table(spark, data_dir, STAGED_CLAIMS), run_time)
+    return reports.staging_backlog(open_table(spark, data_dir, STAGED_CLAIMS), run_time)
 
 
 def _taken_in(spark: SparkSession, data_dir: str, run_time: datetime, table: Table) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
-    take_in(warehouse, read_table(spark, data_dir, SUBMISSIONS), run_time, into=[table])
+    take_in(warehouse, open_table(spark, data_dir, SUBMISSIONS), run_time, into=[table])
+    return warehouse.read(table)
+
+
+def _after_core_load(spark: SparkSession, data_dir: str, run_time: datetime, table: Table) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, STAGED_CLAIMS, CLAIMS, CLAIM_LINES)
+    jobs.load_core(warehouse, run_time)
     return warehouse.read(table)
 
 
 def _tried(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
-    return reports.trial_adjudication(*read_tables(spark, data_dir, SUBMISSIONS, MEMBERS, PROVIDERS), run_time)
+    return reports.trial_adjudication(*open_tables(spark, data_dir, SUBMISSIONS, MEMBERS, PROVIDERS), run_time)
 
 
 def _verdicts(checked: DataFrame, *findings: str) -> DataFrame:

@@ -170,6 +170,21 @@ SERVICE_DATE_VALIDATION = _date_check("staged_claims")
 TAX_ID_VALIDATION = _tax_check("staged_claims")
 STAGE_TO_CORE = _core_load("staged_claims")
 
+STAGING_LEFTOVERS = f"""
+SELECT clcl_id, loaded.clcl_cur_sts,
+    CASE WHEN loaded.clcl_cur_sts IS DISTINCT FROM '15' THEN 'unknown status' WHEN meme_id IS NULL THEN 'no member'
+        WHEN prpr_id IS NULL THEN 'no provider' WHEN clcl_low_svc_dt > clcl_high_svc_dt THEN 'service ends before it starts'
+        WHEN clcl_low_svc_dt <= clcl_high_svc_dt THEN 'ready to be resubmitted' ELSE 'no service dates' END AS problem,
+    coalesce(len(lines), 0)::INT AS line_count, clcl_tot_chg, clcl_input_dt
+FROM ({STAGE_TO_CORE}) loaded JOIN staged_claims USING (clcl_id) WHERE outcome = 'kept'"""
+
+CORE_CLAIM_PROMOTION = f"""
+SELECT * FROM claims
+UNION ALL BY NAME
+SELECT clcl_id, meme_ck, meme_id, clcl_sub_type, clcl_tot_chg, clcl_ntwk_ind, prpr_id, '01' AS clcl_cur_sts,
+    clcl_low_svc_dt, clcl_high_svc_dt, clcl_pa_acct_no, clcl_input_dt
+FROM ({accepted("staged_claims")}) ANTI JOIN claims USING (clcl_id)"""
+
 CORE_LINE_PROMOTION = f"""
 SELECT *, false AS added FROM claim_lines
 UNION ALL BY NAME SELECT *, true AS added FROM ({added_lines("staged_claims")})"""

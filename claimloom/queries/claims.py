@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.exports import store_member_sketches
-from claimloom.queries import RUN_TIME, trial_warehouse
+from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import claims as reports
 from claimloom.reports import integrity, sketches
-from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.tables import (
     CASES,
     CLAIM_LINES,
@@ -19,52 +18,53 @@ from claimloom.sources.tables import (
     RECEIVABLES,
     STAGED_CLAIMS,
 )
+from claimloom.sources.warehouse import open_table, open_tables
 
 
 def claim_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every claim stands: zone, status, lines, receivables, postings and letters in one row."""
-    tables = read_tables(spark, data_dir, CLAIMS, STAGED_CLAIMS, CLAIM_LINES, RECEIVABLES, LEDGER, CASES)
+    tables = open_tables(spark, data_dir, CLAIMS, STAGED_CLAIMS, CLAIM_LINES, RECEIVABLES, LEDGER, CASES)
     return reports.claim_trace(*tables)
 
 
 def disallowance_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disallowed money by explanation code and procedure, with the procedures ranked within each code."""
-    return reports.disallowance_by_code(read_table(spark, data_dir, CLAIM_LINES))
+    return reports.disallowance_by_code(open_table(spark, data_dir, CLAIM_LINES))
 
 
 def paid_claims_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged and payable money by input month, network and sub-type, with every subtotal."""
-    return reports.paid_claims_rollup(read_table(spark, data_dir, CLAIMS))
+    return reports.paid_claims_rollup(open_table(spark, data_dir, CLAIMS))
 
 
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each service month's claims and payable money build up until they are filed."""
-    return reports.claim_lag_triangle(read_table(spark, data_dir, CLAIMS))
+    return reports.claim_lag_triangle(open_table(spark, data_dir, CLAIMS))
 
 
 def provider_disallowance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of disallowed money over a trailing 30 days."""
-    return reports.provider_disallowance_trend(read_table(spark, data_dir, CLAIM_LINES))
+    return reports.provider_disallowance_trend(open_table(spark, data_dir, CLAIM_LINES))
 
 
 def duplicate_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services billed again on a later claim, and what was allowed on them."""
-    return integrity.duplicate_service_lines(*read_tables(spark, data_dir, CLAIMS, CLAIM_LINES))
+    return integrity.duplicate_service_lines(*open_tables(spark, data_dir, CLAIMS, CLAIM_LINES))
 
 
 def overlapping_hospital_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital claims that put one member with different providers on the same days."""
-    return integrity.overlapping_hospital_claims(read_table(spark, data_dir, CLAIMS))
+    return integrity.overlapping_hospital_claims(open_table(spark, data_dir, CLAIMS))
 
 
 def provider_eligibility_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims for services after the provider's term date, or while a warning was in effect."""
-    return integrity.provider_eligibility_exceptions(*read_tables(spark, data_dir, CLAIMS, PROVIDERS))
+    return integrity.provider_eligibility_exceptions(*open_tables(spark, data_dir, CLAIMS, PROVIDERS))
 
 
 def excessive_charge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines charged at more than four times the median of their procedure."""
-    return integrity.excessive_charge_lines(read_table(spark, data_dir, CLAIM_LINES))
+    return integrity.excessive_charge_lines(open_table(spark, data_dir, CLAIM_LINES))
 
 
 def approx_provider_member_reach(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -76,9 +76,9 @@ def approx_provider_member_reach(spark: SparkSession, data_dir: str, run_time: d
 
 def approx_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the high charges of every procedure."""
-    return sketches.charge_percentiles(read_table(spark, data_dir, CLAIM_LINES))
+    return sketches.charge_percentiles(open_table(spark, data_dir, CLAIM_LINES))
 
 
 def approx_frequent_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of diagnosis and procedure on at least one line in a thousand, with estimated counts."""
-    return sketches.frequent_code_pairs(read_table(spark, data_dir, CLAIM_LINES))
+    return sketches.frequent_code_pairs(open_table(spark, data_dir, CLAIM_LINES))

@@ -1,5 +1,6 @@
 """Open debts: collection cases, their letters, and write-offs."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,12 @@ from pyspark.sql import functions as F
 from claimloom.codes import CaseEvent, CaseStatus
 from claimloom.functions.columns import is_true
 from claimloom.functions.receivables import count_events, is_write_off
-from claimloom.operators.collection import Stage, count_new_events
+from claimloom.operators.collection import Period, Stage, count_new_events
 from claimloom.operators.write_off import provider_balances, write_off_candidates
 from claimloom.plans.collection import catch_up, collect_debts, write_off_debts
 from claimloom.plans.exports import export_letters
-from claimloom.queries import RUN_TIME, trial_warehouse
+from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import collection as reports
-from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.tables import (
     CASE_EVENTS,
     CASES,
@@ -28,6 +28,7 @@ from claimloom.sources.tables import (
     WRITE_OFF,
     WRITE_OFF_SUMMARY,
 )
+from claimloom.sources.warehouse import open_table, open_tables
 
 _KEY = list(RECEIVABLE_KEY)
 _CLASSING = (CASES, RECEIVABLES, CLAIMS, PROVIDERS)
@@ -65,7 +66,7 @@ def collection_case_transitions(spark: SparkSession, data_dir: str, run_time: da
 
 def collection_provider_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's class, VA, PAR or NON-PAR, which decides its letter calendar."""
-    return reports.provider_classes(*read_tables(spark, data_dir, *_CLASSING))
+    return reports.provider_classes(*open_tables(spark, data_dir, *_CLASSING))
 
 
 def collection_letters_due(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -108,9 +109,23 @@ def collection_daily_cycle(
     return reports.period_activity(*map(warehouse.read, (CASES, CASE_EVENTS, WRITE_OFF_SUMMARY)), first_day, last_day)
 
 
+def collection_letter_forecast(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = 10
+) -> DataFrame:
+    """The letters that the coming daily runs will send if nobody pays, by day, class and kind of letter."""
+    return reports.letter_forecast(*open_tables(spark, data_dir, *_CLASSING, LEDGER), Period(run_time, days))
+
+
+def write_off_limit_what_if(
+    spark: SparkSession, data_dir: str, limits: Sequence[int] = (50, 100, 250, 500, 1000)
+) -> DataFrame:
+    """How many providers would be relieved, and of how much, under other write-off limits."""
+    return reports.write_off_limit_what_if(*open_tables(spark, data_dir, RECEIVABLES, CASES), limits)
+
+
 def write_off_provider_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider still owes on closed cases, and whether that is under the write-off limit."""
-    return provider_balances(write_off_candidates(*read_tables(spark, data_dir, RECEIVABLES, CASES)))
+    return provider_balances(write_off_candidates(*open_tables(spark, data_dir, RECEIVABLES, CASES)))
 
 
 def write_off_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -144,19 +159,19 @@ def write_off_postings(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def case_activity_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cases, most recently changed first, each with its latest event and the letters sent so far."""
-    return reports.case_activity_listing(read_table(spark, data_dir, CASES))
+    return reports.case_activity_listing(open_table(spark, data_dir, CASES))
 
 
 def case_event_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of all cases as one list, newest event first."""
-    return reports.case_event_listing(read_table(spark, data_dir, CASES))
+    return reports.case_event_listing(open_table(spark, data_dir, CASES))
 
 
 def letter_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the first, second and later letters of a case bring in."""
-    return reports.letter_yield(*read_tables(spark, data_dir, CASES, LEDGER))
+    return reports.letter_yield(*open_tables(spark, data_dir, CASES, LEDGER))
 
 
 def case_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cases move from one event to the next, and how long each move takes."""
-    return reports.case_transition_times(read_table(spark, data_dir, CASES))
+    return reports.case_transition_times(open_table(spark, data_dir, CASES))

@@ -179,20 +179,37 @@ SELECT prpr_id, provider_type, letter_type,
 FROM (SELECT *, row_number() OVER (PARTITION BY {KEY}) AS copy FROM run_letters)
 GROUP BY prpr_id, provider_type, letter_type"""
 
-COLLECTION_DAILY_CYCLE = f"""
-WITH receivables_0 AS (SELECT * FROM receivables),
+_DAYS = range(1, 11)
+
+_TEN_DAYS = f"""
+receivables_0 AS (SELECT * FROM receivables),
 cases_0 AS (
     SELECT *, 0 AS letters, NULL::DATE AS opened_on, NULL::DATE AS stopped_on, NULL::DATE AS written_off_on,
         0 AS write_off_amt
     FROM collection_cases
-), {", ".join(_day_of_cycle(number) for number in range(1, 11))}
-SELECT * EXCLUDE (acpr_create_dt, updt_dtm) FROM cases_10"""
+), {", ".join(_day_of_cycle(number) for number in _DAYS)}"""
+
+COLLECTION_DAILY_CYCLE = f"WITH {_TEN_DAYS} SELECT * EXCLUDE (acpr_create_dt, updt_dtm) FROM cases_10"
+
+COLLECTION_LETTER_FORECAST = f"""
+WITH {_TEN_DAYS}
+SELECT last_ltr_dt::DATE AS run_date, provider_type, letter_type, sum(letters)::BIGINT AS letters, count(*) AS cases,
+    sum(acpr_net_amt)::DECIMAL(19, 4) AS amount_due
+FROM ({" UNION ALL ".join(f"SELECT * FROM run_{number} WHERE letters > 0" for number in _DAYS)})
+JOIN ({_classes("receivables")}) USING ({KEY}) GROUP BY 1, 2, 3"""
 
 WRITE_OFF_PROVIDER_BALANCES = f"""
 SELECT acpr_payee_id AS prpr_id, count(*) AS receivable_count, sum(acpr_net_amt)::DECIMAL(19, 4) AS provider_net_amt,
     provider_net_amt < 100 AS under_limit
 FROM ({_candidates(*_STORED)}) GROUP BY acpr_payee_id"""
 
+WRITE_OFF_LIMIT_WHAT_IF = f"""
+SELECT write_off_limit, count(*) AS provider_count, sum(receivable_count)::BIGINT AS receivable_count,
+    sum(provider_net_amt)::DECIMAL(19, 4) AS write_off_amt
+FROM ({WRITE_OFF_PROVIDER_BALANCES})
+JOIN (VALUES (50), (100), (250), (500), (1000)) limits(write_off_limit) ON provider_net_amt < write_off_limit
+GROUP BY write_off_limit"""
+
 WRITE_OFF_POSTINGS = f"""
 WITH forgiven AS ({WRITE_OFF_RUN})
 SELECT {KEY}, write_off_amt IS NOT NULL AS written_off, acpr_sts, r.acpr_net_amt, acpr_woff_amt,

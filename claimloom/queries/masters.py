@@ -6,63 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.masters import refresh_provider_master
 from claimloom.plans import masters as jobs
-from claimloom.queries import RUN_TIME, trial_warehouse
+from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import masters as reports
-from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.tables import FEED_LINES, MEMBERS, PROVIDER_DETAILS, PROVIDERS, RECEIVABLES, SUBMISSIONS
+from claimloom.sources.warehouse import open_table, open_tables
 
 
 def feed_line_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Stage all feeds as typed tables, and return the lines that could not be loaded, each with its problem."""
-    return jobs.stage_feeds(trial_warehouse(spark, data_dir), read_table(spark, data_dir, FEED_LINES), run_time)
+    return jobs.stage_feeds(trial_warehouse(spark, data_dir), open_table(spark, data_dir, FEED_LINES), run_time)
 
 
 def member_master_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the enrolment roster into a new member master, and return that."""
-    members = jobs.load_members(trial_warehouse(spark, data_dir), read_table(spark, data_dir, FEED_LINES), run_time)
+    members = jobs.load_members(trial_warehouse(spark, data_dir), open_table(spark, data_dir, FEED_LINES), run_time)
     return members.select("meme_id", *members.drop("meme_id").columns)
 
 
 def member_master_upsert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge the roster into the existing member master, and return that with the action taken on each row."""
     warehouse = trial_warehouse(spark, data_dir, MEMBERS)
-    return jobs.upsert_members(warehouse, read_table(spark, data_dir, FEED_LINES), run_time)
+    return jobs.upsert_members(warehouse, open_table(spark, data_dir, FEED_LINES), run_time)
 
 
 def provider_master_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a new provider master from the five extracts, and return it."""
     warehouse = trial_warehouse(spark, data_dir)
-    return jobs.load_providers(warehouse, read_table(spark, data_dir, FEED_LINES), run_time).select(*PROVIDER_DETAILS)
+    return jobs.load_providers(warehouse, open_table(spark, data_dir, FEED_LINES), run_time).select(*PROVIDER_DETAILS)
 
 
 def provider_master_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Replace the existing provider master with a full reload, and return what it then holds."""
     warehouse = trial_warehouse(spark, data_dir, PROVIDERS)
-    providers = jobs.refresh_providers(warehouse, read_table(spark, data_dir, FEED_LINES), run_time)
+    providers = jobs.refresh_providers(warehouse, open_table(spark, data_dir, FEED_LINES), run_time)
     return providers.select(*PROVIDER_DETAILS)
 
 
 def provider_id_crosswalk(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The provider ids that a reload would issue in place of today's, and the open money under each old id."""
-    feed_lines, providers, receivables = read_tables(spark, data_dir, FEED_LINES, PROVIDERS, RECEIVABLES)
+    feed_lines, providers, receivables = open_tables(spark, data_dir, FEED_LINES, PROVIDERS, RECEIVABLES)
     return reports.provider_id_crosswalk(providers, refresh_provider_master(feed_lines, run_time), receivables)
 
 
 def ambiguous_npis(spark: SparkSession, data_dir: str) -> DataFrame:
     """NPIs on several master rows, which can never match, and how many submitted claims name them."""
-    return reports.ambiguous_npis(*read_tables(spark, data_dir, PROVIDERS, SUBMISSIONS))
+    return reports.ambiguous_npis(*open_tables(spark, data_dir, PROVIDERS, SUBMISSIONS))
 
 
 def member_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest member for each submitted patient whose name is one or two slips off."""
-    return reports.member_match_suggestions(*read_tables(spark, data_dir, SUBMISSIONS, MEMBERS))
+    return reports.member_match_suggestions(*open_tables(spark, data_dir, SUBMISSIONS, MEMBERS))
 
 
 def member_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member id with the cluster of records that may be the same person."""
-    return reports.member_duplicate_clusters(read_table(spark, data_dir, MEMBERS))
+    return reports.member_duplicate_clusters(open_table(spark, data_dir, MEMBERS))
 
 
 def provider_affiliation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider with the group that shared NPIs and tax ids tie it to, and the debts of both."""
-    return reports.provider_affiliation_groups(*read_tables(spark, data_dir, PROVIDERS, RECEIVABLES))
+    return reports.provider_affiliation_groups(*open_tables(spark, data_dir, PROVIDERS, RECEIVABLES))

@@ -10,9 +10,9 @@ from claimloom.models.linkage import link_patients
 from claimloom.models.repayment import receivable_examples, repayment_likelihood
 from claimloom.models.segments import billing_segments
 from claimloom.models.store import ModelFolder
-from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import CLAIM_LINES, CLAIMS, MEMBERS, PROVIDERS, RECEIVABLES, SUBMISSIONS
+from claimloom.sources.warehouse import open_table, open_tables
 
 # The last two months before the run time are held out from training.
 HOLD_OUT_FROM = datetime(2026, 8, 1)
@@ -24,7 +24,7 @@ def denial_risk_model(
     spark: SparkSession, data_dir: str, train_before: datetime = HOLD_OUT_FROM, model_dir: str | None = None
 ) -> DataFrame:
     """The chance that each recent or unpaid claim ends zero-paid."""
-    return denial_risk(*read_tables(spark, data_dir, CLAIMS, CLAIM_LINES), train_before, _folder(spark, model_dir))
+    return denial_risk(*open_tables(spark, data_dir, CLAIMS, CLAIM_LINES), train_before, _folder(spark, model_dir))
 
 
 def recovery_likelihood_model(
@@ -35,7 +35,7 @@ def recovery_likelihood_model(
     model_dir: str | None = None,
 ) -> DataFrame:
     """The chance that each newer receivable is repaid in full."""
-    examples = receivable_examples(*read_tables(spark, data_dir, RECEIVABLES, CLAIMS, PROVIDERS), mature_before)
+    examples = receivable_examples(*open_tables(spark, data_dir, RECEIVABLES, CLAIMS, PROVIDERS), mature_before)
     return repayment_likelihood(examples, train_before, _folder(spark, model_dir))
 
 
@@ -43,17 +43,17 @@ def allowed_amount_model(
     spark: SparkSession, data_dir: str, train_before: datetime = HOLD_OUT_FROM, model_dir: str | None = None
 ) -> DataFrame:
     """The amount that is likely to be allowed on each recent or unpaid line."""
-    return allowed_amounts(read_table(spark, data_dir, CLAIM_LINES), train_before, _folder(spark, model_dir))
+    return allowed_amounts(open_table(spark, data_dir, CLAIM_LINES), train_before, _folder(spark, model_dir))
 
 
 def provider_billing_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every paid provider in one of five segments of similar billing behaviour."""
-    return billing_segments(read_table(spark, data_dir, CLAIMS), _folder(spark, model_dir))
+    return billing_segments(open_table(spark, data_dir, CLAIMS), _folder(spark, model_dir))
 
 
 def member_linkage_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """A probable member, with a confidence, for each submitted patient whom the exact match cannot place."""
-    return link_patients(*read_tables(spark, data_dir, SUBMISSIONS, MEMBERS), _folder(spark, model_dir))
+    return link_patients(*open_tables(spark, data_dir, SUBMISSIONS, MEMBERS), _folder(spark, model_dir))
 
 
 def _folder(spark: SparkSession, model_dir: str | None) -> ModelFolder:

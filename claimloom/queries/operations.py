@@ -11,11 +11,10 @@ from claimloom.plans.adjudication import load_core
 from claimloom.plans.collection import write_off_debts
 from claimloom.plans.exports import ARCHIVED, archive_control_totals, archive_tables
 from claimloom.plans.lifecycle import process_day
-from claimloom.queries import RUN_TIME, trial_warehouse
-from claimloom.queries.receivables import LAST_QUARTER_START
+from claimloom.queries.trial import LAST_QUARTER_START, RUN_TIME, trial_warehouse
 from claimloom.reports import quality
 from claimloom.reports.claims import claim_positions
-from claimloom.sources.files import read_checked_table, read_tables
+from claimloom.sources.files import read_checked_table
 from claimloom.sources.tables import (
     CASES,
     CLAIM_LINES,
@@ -29,13 +28,20 @@ from claimloom.sources.tables import (
     STATE,
     STEP_LOG,
 )
+from claimloom.sources.warehouse import open_tables
 
 
-def claim_lifecycle(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Run every job of a processing day, and return each core claim with its debts, cases and letters."""
-    warehouse = trial_warehouse(spark, data_dir, *STATE)
+def claim_lifecycle(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Run every job of a processing day, and return each core claim with its debts, cases and letters.
+
+    With an ``output_dir`` the tables are kept there, and a second call goes on with the first unfinished job.
+    """
+    warehouse = trial_warehouse(spark, data_dir, *STATE, output_dir=output_dir)
     process_day(warehouse, data_dir, run_time)
-    return claim_positions(*map(warehouse.read, (CLAIMS, RECEIVABLES, CASES, LETTERS)))
+    letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time))
+    return claim_positions(*map(warehouse.read, (CLAIMS, RECEIVABLES, CASES)), letters)
 
 
 def step_audit_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -65,20 +71,26 @@ def core_table_store(
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the key, not-null and width rules, which files do not enforce."""
     tables = (*quality.CONSTRAINTS, STAGED_CLAIMS)
-    return quality.constraint_violations(dict(zip(tables, read_tables(spark, data_dir, *tables))))
+    return quality.constraint_violations(dict(zip(tables, open_tables(spark, data_dir, *tables))))
+
+
+def core_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of the keys and field widths that the core tables, the ledger and the cases declare."""
+    tables = quality.CORE_CONSTRAINTS
+    return quality.check_tables(dict(zip(tables, open_tables(spark, data_dir, *tables))), tables)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that point to a claim, member, provider or receivable that does not exist."""
     tables = (CLAIM_LINES, CLAIMS, MEMBERS, PROVIDERS, RECEIVABLES, LEDGER, CASES)
-    return quality.orphan_records(dict(zip(tables, read_tables(spark, data_dir, *tables))))
+    return quality.orphan_records(dict(zip(tables, open_tables(spark, data_dir, *tables))))
 
 
 def claim_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core claims whose header disagrees with their lines."""
-    return quality.claim_total_reconciliation(*read_tables(spark, data_dir, CLAIMS, CLAIM_LINES))
+    return quality.claim_total_reconciliation(*open_tables(spark, data_dir, CLAIMS, CLAIM_LINES))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivables whose balances disagree with their ledger or with their original amount."""
-    return quality.ledger_reconciliation(*read_tables(spark, data_dir, RECEIVABLES, LEDGER))
+    return quality.ledger_reconciliation(*open_tables(spark, data_dir, RECEIVABLES, LEDGER))

@@ -109,6 +109,28 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
 )
 
 
+def _declared(table: str, key: str, is_unique: bool = True, **widths: int) -> list[str]:
+    columns, row_key = key.split(", "), f"concat_ws('/', {key})"
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    return [
+        *([_breaches(table, "/".join(columns), "repeated key", row_key, complete, at_least=2)] if is_unique else []),
+        *(_missing(table, column, row_key) for column in columns),
+        *(_breaches(table, name, "too long", row_key, f"length({name}) > {width}") for name, width in widths.items()),
+    ]
+
+
+CORE_CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
+    _declared("claims", "clcl_id", clcl_sub_type=1, clcl_ntwk_ind=1, clcl_cur_sts=2, clcl_pa_acct_no=7)
+    + _declared(
+        "claim_lines", "clcl_id, cdml_seq", cdml_sub_type=1, cdml_ntwk_ind=1, cdml_disallow_excd=7, diag_cd=7, proc_cd=7
+    )
+    + _declared("receivables", KEY, acpr_type=2, acpr_sub_type=1, acpr_sts=1, excd_id=3)
+    + _declared("receivable_ledger", KEY, is_unique=False, acrh_event_type=1, acrh_mctr_rsn=10)
+    + _declared("collection_cases", KEY, status=20)
+    + _declared("providers", "prpr_id", False, prpr_name=100, prpr_npi=20, mctn_id=20, prpr_add1=100, prpr_city=50)
+)
+
+
 def _orphans(child: str, pointer: str, parent: str, key: str) -> str:
     return f"""
     SELECT '{child}' AS child_table, '{parent}' AS parent_table, ({pointer})::TEXT AS missing_key, count(*) AS row_count

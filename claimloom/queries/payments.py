@@ -6,12 +6,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.payment import claim_links
+from claimloom.operators.payment import claim_links, clean_requests
 from claimloom.plans.payment import Payments, pay_claims
 from claimloom.plans.recovery import post_recoveries
-from claimloom.queries import RUN_TIME, trial_warehouse
+from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import claims as reports
-from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
@@ -23,6 +22,7 @@ from claimloom.sources.tables import (
     RECOVERY_PAYMENTS,
     Table,
 )
+from claimloom.sources.warehouse import open_table, open_tables
 
 
 def claim_payment(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -45,32 +45,45 @@ def receivable_creation(spark: SparkSession, data_dir: str, run_time: datetime =
 def receivable_claim_links(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Pay the requested claims, and return all links between claims and receivables, old and new."""
     warehouse = trial_warehouse(spark, data_dir, CLAIMS, CLAIM_LINES, RECEIVABLES)
-    pay_claims(warehouse, read_table(spark, data_dir, PAYMENT_REQUESTS), run_time)
+    pay_claims(warehouse, open_table(spark, data_dir, PAYMENT_REQUESTS), run_time)
     return claim_links(warehouse.read(RECEIVABLES))
 
 
+def requested_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, as they stand, of the claims that payment requests are waiting for."""
+    claim_lines, requests = open_tables(spark, data_dir, CLAIM_LINES, PAYMENT_REQUESTS)
+    return reports.claim_line_listing(claim_lines, clean_requests(requests))
+
+
 def deduction_what_if(spark: SparkSession, data_dir: str, percent: Decimal = Decimal(5)) -> DataFrame:
     """What a flat deduction would do to every unpaid claim."""
-    return reports.deduction_what_if(*read_tables(spark, data_dir, CLAIMS, CLAIM_LINES), percent)
+    return reports.deduction_what_if(*open_tables(spark, data_dir, CLAIMS, CLAIM_LINES), percent)
 
 
 def recovery_posting(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Post the repayments in the order of their receipt, and return a receipt or an error code for each."""
     warehouse = trial_warehouse(spark, data_dir, RECEIVABLES)
-    return post_recoveries(warehouse, read_table(spark, data_dir, RECOVERY_PAYMENTS), run_time)
+    return post_recoveries(warehouse, open_table(spark, data_dir, RECOVERY_PAYMENTS), run_time)
+
+
+def recovery_balances(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Post the repayments, and return all receivables with the balances and status that this leaves."""
+    warehouse = trial_warehouse(spark, data_dir, RECEIVABLES)
+    post_recoveries(warehouse, open_table(spark, data_dir, RECOVERY_PAYMENTS), run_time)
+    return warehouse.read(RECEIVABLES)
 
 
 def recovery_ledger(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Post the repayments, and return the ledger with one new row for each that was accepted."""
     warehouse = trial_warehouse(spark, data_dir, RECEIVABLES, LEDGER)
-    post_recoveries(warehouse, read_table(spark, data_dir, RECOVERY_PAYMENTS), run_time)
+    post_recoveries(warehouse, open_table(spark, data_dir, RECOVERY_PAYMENTS), run_time)
     return warehouse.read(LEDGER)
 
 
 def recovery_error_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Post the repayments, each as a run of its own, and return the error log with the refused ones."""
     warehouse = trial_warehouse(spark, data_dir, RECEIVABLES)
-    post_recoveries(warehouse, read_table(spark, data_dir, RECOVERY_PAYMENTS), run_time, run_per_payment=True)
+    post_recoveries(warehouse, open_table(spark, data_dir, RECOVERY_PAYMENTS), run_time, run_per_payment=True)
     return warehouse.read(ERROR_LOG).select(
         F.col("call_id").alias("payment_id"), "run_id", "job_id", "step_id", "error_code", "sys_def_msg", "err_dtm"
     )
@@ -78,4 +91,4 @@ def recovery_error_log(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def _paid(spark: SparkSession, data_dir: str, run_time: datetime, *more_tables: Table) -> Payments:
     warehouse = trial_warehouse(spark, data_dir, CLAIMS, CLAIM_LINES, *more_tables)
-    return pay_claims(warehouse, read_table(spark, data_dir, PAYMENT_REQUESTS), run_time)
+    return pay_claims(warehouse, open_table(spark, data_dir, PAYMENT_REQUESTS), run_time)

@@ -1,5 +1,6 @@
 """The payment and recovery queries in plain SQL."""
 
+from claimloom.codes import EXPLANATIONS
 from claimloom.queries.adjudication_sql import RUN_TIME
 
 KEY = "acpr_ref_id, acpr_type, acpr_sub_type"
@@ -126,6 +127,10 @@ SELECT clcl_id, {KEY}, acpr_payee_id AS prpr_id, clov_amt, acpr_create_dt AS clo
 FROM (SELECT * FROM receivables UNION ALL BY NAME SELECT * FROM new_receivables WHERE NOT key_conflict)
 WHERE clcl_id IS NOT NULL"""
 
+REQUESTED_CLAIM_LINES = f"""
+SELECT *, (MAP {EXPLANATIONS})[upper(trim(cdml_disallow_excd, ' '))] AS explanation
+FROM claim_lines WHERE clcl_id IN (SELECT upper(rtrim(clcl_id, ' ')) FROM payment_requests)"""
+
 DEDUCTION_WHAT_IF = """
 SELECT clcl_id, c.prpr_id, count(cdml_seq) AS line_count,
     coalesce(sum(round(cdml_chg_amt * 0.05, 4)), 0)::DECIMAL(19, 4) AS would_disallow,
@@ -142,6 +147,8 @@ SELECT payment_id, error_code, clcl_id, prpr_id, debt.acpr_ref_id, debt.acpr_ori
 FROM posted WHERE error_code IS NULL
 UNION ALL BY NAME SELECT payment_id, error_code FROM posted WHERE error_code IS NOT NULL"""
 
+RECOVERY_BALANCES = f"WITH RECURSIVE {recovery()} SELECT * EXCLUDE (accepted_payments) FROM recovered"
+
 RECOVERY_LEDGER = f"""
 WITH RECURSIVE {recovery()}
 SELECT * FROM receivable_ledger

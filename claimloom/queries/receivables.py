@@ -4,55 +4,52 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.queries import RUN_TIME
+from claimloom.queries.trial import LAST_QUARTER_START, RUN_TIME
 from claimloom.reports import receivables as reports
-from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.tables import CASES, LEDGER, PROVIDERS, RECEIVABLES
-
-# The start of the quarter that ended just before the run time.
-LAST_QUARTER_START = datetime(2026, 7, 1)
+from claimloom.sources.warehouse import open_table, open_tables
 
 
 def receivable_balance_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All receivables with their balances, newest first, numbered for paging."""
-    return reports.receivable_balance_listing(read_table(spark, data_dir, RECEIVABLES))
+    return reports.receivable_balance_listing(open_table(spark, data_dir, RECEIVABLES))
 
 
 def write_off_history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past small-balance write-offs, newest first, with the provider who was relieved."""
-    return reports.write_off_history_listing(*read_tables(spark, data_dir, LEDGER, RECEIVABLES))
+    return reports.write_off_history_listing(*open_tables(spark, data_dir, LEDGER, RECEIVABLES))
 
 
 def receivable_aging(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each provider's open balances in bands of age."""
-    return reports.receivable_aging(read_table(spark, data_dir, RECEIVABLES), run_time)
+    return reports.receivable_aging(open_table(spark, data_dir, RECEIVABLES), run_time)
 
 
 def receivable_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book month by month: opening balance, new debt, recoveries, write-offs and closing balance."""
-    return reports.receivable_roll_forward(*read_tables(spark, data_dir, RECEIVABLES, LEDGER))
+    return reports.receivable_roll_forward(*open_tables(spark, data_dir, RECEIVABLES, LEDGER))
 
 
 def provider_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's debts, repayments and write-offs in time order, with a running balance."""
-    return reports.provider_statement(*read_tables(spark, data_dir, RECEIVABLES, LEDGER))
+    return reports.provider_statement(*open_tables(spark, data_dir, RECEIVABLES, LEDGER))
 
 
 def receivable_balances_as_of(spark: SparkSession, data_dir: str, cut_off: datetime = LAST_QUARTER_START) -> DataFrame:
     """Each receivable's balance and collection state at a past moment, rebuilt from history."""
-    return reports.receivable_balances_as_of(*read_tables(spark, data_dir, RECEIVABLES, LEDGER, CASES), cut_off)
+    return reports.receivable_balances_as_of(*open_tables(spark, data_dir, RECEIVABLES, LEDGER, CASES), cut_off)
 
 
 def recovery_cohort_curve(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How much of each month's new debt is repaid within 3, 10, 30 and 90 days."""
-    return reports.recovery_cohort_curve(*read_tables(spark, data_dir, RECEIVABLES, LEDGER), run_time)
+    return reports.recovery_cohort_curve(*open_tables(spark, data_dir, RECEIVABLES, LEDGER), run_time)
 
 
 def top_debtors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten providers who owe the most in each state."""
-    return reports.top_debtors_by_state(*read_tables(spark, data_dir, RECEIVABLES, PROVIDERS))
+    return reports.top_debtors_by_state(*open_tables(spark, data_dir, RECEIVABLES, PROVIDERS))
 
 
 def stranded_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open balances that neither letters nor write-off will reach, with the reason."""
-    return reports.stranded_receivables(*read_tables(spark, data_dir, RECEIVABLES, CASES))
+    return reports.stranded_receivables(*open_tables(spark, data_dir, RECEIVABLES, CASES))

@@ -1,84 +1,31 @@
-"""Reports on claims: where they stand, how they fare in adjudication, and what is paid on them."""
+"""Reports on core claims: where they stand, and what is paid on them."""
 
-from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.codes import CaseEvent, CaseStatus, ClaimStatus, Network, Role, SubType
-from claimloom.functions.columns import count_or_zero
-from claimloom.functions.dates import day_of, days_between, moment, month_number, month_start, month_text
+from claimloom.codes import EXPLANATIONS, CaseEvent, CaseStatus, ClaimStatus, Network, SubType
+from claimloom.functions.columns import count_or_zero, translate_code
+from claimloom.functions.dates import day_of, month_number, month_start, month_text
 from claimloom.functions.money import money, or_zero, percent_of, share, total
 from claimloom.functions.receivables import count_events, is_active
-from claimloom.functions.text import known_or_other, label, text_key
-from claimloom.operators.intake import line_count, stage_claims
-from claimloom.operators.promotion import adjudicated_status
-from claimloom.operators.rejects import is_rejected
-from claimloom.operators.validation import final_validation, validate
+from claimloom.functions.text import ALL_LABEL, OTHER_LABEL, known_or_other, label, text_key
+from claimloom.operators.intake import line_count
+from claimloom.operators.joins import lookup
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.tables import RECEIVABLE_KEY
 
 TREND_DAYS = 30
 
 _KEY = list(RECEIVABLE_KEY)
-_SCORECARD_COLUMNS = {
-    "accepted": ClaimStatus.UNPAID,
-    "no_member": ClaimStatus.NO_MEMBER,
-    "no_provider": ClaimStatus.NO_PROVIDER,
-    "bad_dates": ClaimStatus.BAD_DATES,
-    "bad_tax_id": ClaimStatus.BAD_TAX_ID,
-    "errored": ClaimStatus.ERRORED,
-}
-
-
-def trial_adjudication(submissions: DataFrame, members: DataFrame, providers: DataFrame, as_of: datetime) -> DataFrame:
-    """Each submission with the status it would end in. No claim id is used up and nothing is stored."""
-    checked = final_validation(validate(stage_claims(submissions, as_of), members, providers, "submission_id"))
-    return checked.withColumn("clcl_cur_sts", adjudicated_status())
-
-
-def adjudication_status_summary(adjudicated: DataFrame) -> DataFrame:
-    """The claims, lines and money that end in each status, and each status's share of the claims."""
-    statuses = adjudicated.groupBy("clcl_cur_sts").agg(
-        F.count("*").alias("claim_count"),
-        F.sum(line_count()).alias("line_count"),
-        total("clcl_tot_chg").alias("total_charge"),
-    )
-    # There are six statuses, so their rows fit in one list beside the grand total.
-    together = statuses.agg(F.collect_list(F.struct("*")).alias("statuses"), F.sum("claim_count").alias("all_claims"))
-    rows = together.select(F.inline(F.sort_array("statuses")), "all_claims")
-    return rows.select(*statuses.columns, share("claim_count", "all_claims").alias("claim_share"))
-
-
-def provider_reject_scorecard(adjudicated: DataFrame) -> DataFrame:
-    """Per billing NPI, known to the master or not: how many claims reach core, and at which check the others fail."""
-    billing = F.filter("providers", lambda entry: F.rtrim(entry["clpr_type"]) == Role.BILLING)
-    return adjudicated.groupBy(label(text_key(F.get(billing, 0)["clpr_npi"])).alias("billing_npi")).agg(
-        F.count("*").alias("submitted"),
-        *(F.count_if(F.col("clcl_cur_sts") == status).alias(name) for name, status in _SCORECARD_COLUMNS.items()),
-        total("clcl_tot_chg", is_rejected()).alias("rejected_charge"),
-        share(F.count_if(is_rejected()), F.count("*")).alias("reject_rate"),
-    )
 
 
-def staging_backlog(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """The claims and money that wait in staging, by what they wait for and for how long."""
-    status, age = F.col("clcl_cur_sts"), days_between("clcl_input_dt", moment(as_of))
-    queue = (
-        F.when(is_rejected(), "rejected")
-        .when(status == ClaimStatus.ERRORED, "errored")
-        .when(~status.eqNullSafe(ClaimStatus.SUBMITTED), "unknown")
-        .when(F.isnull("meme_id"), "member match")
-        .when(F.isnull("prpr_id"), "provider match")
-        .otherwise("validation")
-    )
-    band = F.when(age <= 1, "0-1").when(age <= 7, "2-7").when(age <= 30, "8-30").when(age > 30, "31+")
-    return staged.groupBy(queue.alias("queue"), label(band).alias("age_band")).agg(
-        F.count("*").alias("claim_count"),
-        total("clcl_tot_chg").alias("total_charge"),
-        F.min("clcl_input_dt").alias("oldest_input_dt"),
-    )
+def claim_line_listing(claim_lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of the claims whose ``clcl_id`` is in ``wanted``, with the meaning of their explanation code."""
+    lines = lookup(claim_lines, wanted.select("clcl_id").distinct(), "clcl_id", "left_semi")
+    return lines.withColumn("explanation", translate_code(text_key("cdml_disallow_excd"), EXPLANATIONS))
 
 
 def deduction_what_if(
@@ -188,13 +135,12 @@ def disallowance_by_code(claim_lines: DataFrame) -> DataFrame:
 def paid_claims_rollup(claims: DataFrame) -> DataFrame:
     """Charged and payable money by input month, network and sub-type, with every subtotal."""
     dimensions = {
-        "month": F.coalesce(month_text("clcl_input_dt"), F.lit("other")),
+        "month": F.coalesce(month_text("clcl_input_dt"), F.lit(OTHER_LABEL)),
         "network": known_or_other("clcl_ntwk_ind", Network.ALL),
         "sub_type": known_or_other("clcl_sub_type", SubType.ALL),
     }
     status = F.col("clcl_cur_sts")
     paid = claims.filter(status.isin(*ClaimStatus.SETTLED)).withColumns(dimensions)
-    # Sums can be rolled up from the finest cells. Only the exact member counts need a row per member and subtotal.
     cells = paid.groupBy(*dimensions).agg(
         F.count("*").alias("claims"),
         F.count_if(status == ClaimStatus.ZERO_PAID).alias("zero_paid"),
@@ -207,12 +153,40 @@ def paid_claims_rollup(claims: DataFrame) -> DataFrame:
         total("charged").alias("charged"),
         total("payable").alias("payable"),
     )
-    members = paid.select(*dimensions, "meme_id").cube(*dimensions).agg(F.count_distinct("meme_id").alias("member_count"))
     names = list(dimensions)
-    rollup = sums.fillna("all", names).join(members.fillna("all", names), names)
+    rollup = sums.fillna(ALL_LABEL, names).join(_member_counts(paid), names, "left").fillna(0, "member_count")
     return rollup.select(*names, "claim_count", "zero_paid", "member_count", "charged", "payable")
 
 
+def _member_counts(paid: DataFrame) -> DataFrame:
+    """The exact number of members in every cell and subtotal of the rollup.
+
+    A cube would shuffle each claim once per subtotal. Instead a member gets one bit for each pair of network and
+    sub-type they have claims in, and a subtotal counts the members who have any of its bits.
+    """
+    networks, sub_types = (*Network.ALL, OTHER_LABEL), (*SubType.ALL, OTHER_LABEL)
+    bits = {pair: 1 << number for number, pair in enumerate(product(networks, sub_types))}
+
+    def subtotal(network: str, sub_type: str) -> Column:
+        covered = product(networks if network == ALL_LABEL else [network], sub_types if sub_type == ALL_LABEL else [sub_type])
+        fields = {"network": network, "sub_type": sub_type, "covered": sum(bits[pair] for pair in covered)}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    bit = translate_code(F.concat_ws("/", "network", "sub_type"), {"/".join(pair): bit for pair, bit in bits.items()})
+    monthly = paid.dropna(subset="meme_id").groupBy("meme_id", "month").agg(F.bit_or(bit).alias("bits"))
+    overall = monthly.groupBy("meme_id", F.lit(ALL_LABEL).alias("month")).agg(F.bit_or("bits").alias("bits"))
+    subtotals = [subtotal(*pair) for pair in product((*networks, ALL_LABEL), (*sub_types, ALL_LABEL))]
+    return (
+        monthly.unionByName(overall)
+        .groupBy("month", "bits")
+        .count()
+        .select("*", F.inline(F.array(*subtotals)))
+        .filter("bits & covered != 0")
+        .groupBy("month", "network", "sub_type")
+        .agg(F.sum("count").alias("member_count"))
+    )
+
+
 def claim_lag_triangle(claims: DataFrame) -> DataFrame:
     """How each service month's claims and payable money build up over the months until they are filed."""
     lag = F.greatest(month_number("clcl_input_dt") - month_number("clcl_low_svc_dt"), F.lit(0))

@@ -1,5 +1,6 @@
 """Reports on collection cases and their letters."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,17 @@ from claimloom.functions.dates import day_of, days_between
 from claimloom.functions.money import or_zero, share, total
 from claimloom.functions.receivables import count_events, in_time_order, is_recovery, latest_event
 from claimloom.functions.text import null_if_empty
-from claimloom.operators.collection import classify_providers, with_receivables
+from claimloom.operators.collection import (
+    Period,
+    classify_providers,
+    flag_holds,
+    live_and_eligible,
+    with_receivables,
+    work_cases,
+)
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import number_rows
+from claimloom.operators.write_off import provider_balances, write_off_candidates
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.tables import RECEIVABLE_KEY
 
@@ -88,6 +97,41 @@ def period_activity(
     )
 
 
+def letter_forecast(
+    cases: DataFrame,
+    receivables: DataFrame,
+    claims: DataFrame,
+    providers: DataFrame,
+    ledger: DataFrame,
+    period: Period,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """The letters that each run of the period will send if nobody pays, so that the mail room can plan."""
+    worklist = flag_holds(live_and_eligible(cases, receivables, rules), ledger)
+    worked = work_cases(classify_providers(worklist, claims, providers, rules), period, rules=rules)
+    letters = worked.select("provider_type", "master_rows", "acpr_net_amt", F.inline_outer("letters"))
+    return (
+        letters.dropna(subset="run_time")
+        .groupBy(day_of("run_time").alias("run_date"), "provider_type", "letter_type")
+        .agg(F.sum("master_rows").alias("letters"), F.count("*").alias("cases"), total("acpr_net_amt").alias("amount_due"))
+    )
+
+
+def write_off_limit_what_if(receivables: DataFrame, cases: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """What the next write-off run would forgive under each of the limits. One that forgives nothing has no row."""
+    balances = provider_balances(write_off_candidates(receivables, cases))
+    return (
+        balances.withColumn("write_off_limit", F.explode(F.lit(sorted(set(limits)))))
+        .filter("provider_net_amt < write_off_limit")
+        .groupBy("write_off_limit")
+        .agg(
+            F.count("*").alias("provider_count"),
+            F.sum("receivable_count").alias("receivable_count"),
+            total("provider_net_amt").alias("write_off_amt"),
+        )
+    )
+
+
 def letter_manifest(letters: DataFrame) -> DataFrame:
     """What the mail room checks a batch of letters against: counts and amounts per provider and kind of letter."""
     batch = ["prpr_id", "provider_type", "letter_type"]

@@ -17,6 +17,7 @@ from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
     LEDGER,
+    LINE_KEY,
     MEMBERS,
     PROVIDERS,
     RECEIVABLE_KEY,
@@ -29,19 +30,34 @@ from claimloom.sources.tables import (
 
 @dataclass(frozen=True)
 class Constraints:
-    """What a database would enforce on one table. Offending rows are identified by their ``row_key``."""
+    """What a database would enforce on one table. Offending rows are identified by the columns ``row_key``."""
 
-    row_key: str
-    unique: Sequence[str] = ()
+    row_key: Sequence[str]
+    # Each entry is the columns of one key.
+    unique: Sequence[Sequence[str]] = ()
     not_null: Sequence[str] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
 
+# What matching, intake and payment count on.
 CONSTRAINTS = {
-    MEMBERS: Constraints("meme_id", unique=["meme_ck", "meme_id"], not_null=["meme_ck"]),
-    PROVIDERS: Constraints("prpr_id", unique=["prpr_id"]),
-    CLAIMS: Constraints("clcl_id", not_null=["clcl_sub_type", "prpr_id", "clcl_cur_sts"]),
-    SUBMISSIONS: Constraints("submission_id", unique=["submission_id"], max_lengths=FIELD_WIDTHS),
+    MEMBERS: Constraints(["meme_id"], unique=[["meme_ck"], ["meme_id"]], not_null=["meme_ck"]),
+    PROVIDERS: Constraints(["prpr_id"], unique=[["prpr_id"]]),
+    CLAIMS: Constraints(["clcl_id"], not_null=["clcl_sub_type", "prpr_id", "clcl_cur_sts"]),
+    SUBMISSIONS: Constraints(["submission_id"], unique=[["submission_id"]], max_lengths=FIELD_WIDTHS),
+}
+
+# The declared keys and field widths of the stored tables. Ids are left out: they grow when their digits run out.
+CORE_CONSTRAINTS = {
+    table: Constraints(key, unique=[key] if table.key else [], not_null=key, max_lengths=widths)
+    for table, key, widths in [
+        (CLAIMS, CLAIMS.key, dict(clcl_sub_type=1, clcl_ntwk_ind=1, clcl_cur_sts=2, clcl_pa_acct_no=7)),
+        (CLAIM_LINES, LINE_KEY, dict(cdml_sub_type=1, cdml_ntwk_ind=1, cdml_disallow_excd=7, diag_cd=7, proc_cd=7)),
+        (RECEIVABLES, RECEIVABLE_KEY, dict(acpr_type=2, acpr_sub_type=1, acpr_sts=1, excd_id=3)),
+        (LEDGER, RECEIVABLE_KEY, dict(acrh_event_type=1, acrh_mctr_rsn=10)),
+        (CASES, RECEIVABLE_KEY, dict(status=20)),
+        (PROVIDERS, ["prpr_id"], dict(prpr_name=100, prpr_npi=20, mctn_id=20, prpr_add1=100, prpr_city=50)),
+    ]
 }
 
 # For each parent table and its key: the tables that point to it, and with which columns.
@@ -54,38 +70,46 @@ FOREIGN_KEYS = {
 
 
 def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
-    """The breaches in one table, found in a single scan, with the number of rows that commit each."""
+    """The breaches in one table, with the number of rows that commit each. Keys of several columns are joined by /."""
 
-    def finding(column: str, rule: str, row_key: Column) -> Column:
-        return F.struct(
-            F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), row_key.cast("string").alias("row_key")
-        )
+    def shown(key: Sequence[str]) -> Column:
+        return F.concat_ws("/", *key).alias("row_key")
+
+    def breach(column: str, rule: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
 
-    key, repeated = F.col(constraints.row_key), "repeated key"
-    findings = [
-        *(finding(name, repeated, F.col(name)) for name in constraints.unique),
-        *(finding(name, "null", F.when(F.isnull(name), key)) for name in constraints.not_null),
-        *(finding(name, "too long", F.when(F.length(name) > n, key)) for name, n in constraints.max_lengths.items()),
+    in_rows = [
+        *(F.when(F.isnull(name), breach(name, "null")) for name in constraints.not_null),
+        *(F.when(F.length(name) > most, breach(name, "too long")) for name, most in constraints.max_lengths.items()),
     ]
-    return (
-        rows.select(F.inline(F.array(*findings)))
-        .dropna(subset="row_key")
-        .groupBy("column_name", "rule", "row_key")
-        .agg(F.count("*").alias("row_count"))
-        .filter((F.col("rule") != repeated) | (F.col("row_count") > 1))
+    found = []
+    if in_rows:
+        offending = rows.filter(F.coalesce(*in_rows).isNotNull())
+        breaches = offending.select(F.explode(F.array(*in_rows)).alias("breach"), shown(constraints.row_key))
+        found.append(breaches.dropna().groupBy("breach", "row_key").count())
+    for key in constraints.unique:
+        repeated = rows.dropna(subset=list(key)).groupBy(*key).count().filter("count > 1")
+        found.append(repeated.select(breach("/".join(key), "repeated key").alias("breach"), shown(key), "count"))
+    return reduce(DataFrame.unionByName, found).select("breach.*", "row_key", F.col("count").alias("row_count"))
+
+
+def check_tables(tables: Mapping[Table, DataFrame], constraints: Mapping[Table, Constraints]) -> DataFrame:
+    """The breaches in all tables that have constraints, each with its ``table_name``."""
+    found = (
+        check_constraints(tables[table], rules).select(F.lit(table.name).alias("table_name"), "*")
+        for table, rules in constraints.items()
     )
+    return reduce(DataFrame.unionByName, found)
 
 
 def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The breaches of ``CONSTRAINTS``, and the staged claims whose id is already taken in core."""
-    found = {table: check_constraints(tables[table], constraints) for table, constraints in CONSTRAINTS.items()}
-    found[STAGED_CLAIMS] = (
+    taken = (
         tables[STAGED_CLAIMS]
         .join(tables[CLAIMS], "clcl_id", "left_semi")
-        .selectExpr("'clcl_id' AS column_name", "'key in core' AS rule", "clcl_id AS row_key", "1L AS row_count")
+        .select(F.lit(STAGED_CLAIMS.name), F.lit("clcl_id"), F.lit("key in core"), F.col("clcl_id"), F.lit(1))
     )
-    named = (rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in found.items())
-    return reduce(DataFrame.unionByName, named)
+    return check_tables(tables, CONSTRAINTS).union(taken)
 
 
 def orphan_records(tables: Mapping[Table, DataFrame]) -> DataFrame:

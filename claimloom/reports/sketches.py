@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_text
+from claimloom.functions.text import ALL_LABEL
 from claimloom.reports.integrity import priced_services
 
 # 2^14 registers estimate a count of distinct values with a standard error of 0.8 percent.
@@ -27,7 +28,7 @@ def monthly_member_sketches(claims: DataFrame) -> DataFrame:
 
 def provider_member_reach(sketches: DataFrame) -> DataFrame:
     """The estimated number of different members per provider and month, and under month ``all`` over all months."""
-    overall = sketches.groupBy("prpr_id", F.lit("all").alias("month")).agg(
+    overall = sketches.groupBy("prpr_id", F.lit(ALL_LABEL).alias("month")).agg(
         F.sum("claim_count").alias("claim_count"), F.hll_union_agg("members").alias("members")
     )
     estimate = F.least(F.hll_sketch_estimate("members"), "claim_count")

@@ -6,6 +6,8 @@ SETTINGS = {
     # Joins on hot providers, members and claims rely on adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a stream that runs for weeks fills the shared folder with the checkpoints of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import null_if_empty
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import number_rows
+from claimloom.sources.files import FileSystem, read_table, table_path
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import FEED_LINES, LONG, TEXT, Columns, Table
 
@@ -50,14 +51,21 @@ PROVIDER_FEEDS = (EMPLOYEE, CONTACT, ENTITY_ADDRESS, ADDRESS, STATE)
 FEEDS = (PERSON, *PROVIDER_FEEDS)
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: Feed, after_file_id: int = 0) -> DataFrame:
-    """Read the CSV files under ``path`` as feed lines, numbering the files by name from ``after_file_id + 1``.
+def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed lines in ``folder``: its table ``feed_lines`` if it has one, else the lines of its CSV files."""
+    if FileSystem(spark).exists(table_path(folder, FEED_LINES)):
+        return read_table(spark, folder, FEED_LINES)
+    return read_feed_files(spark, folder)
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the CSV files ``<folder>/<feed>/<file>`` as feed lines. Files are numbered from 1 in the order of their paths.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the sizes of the earlier blocks
     are added afterwards.
     """
     lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
             F.col("value").alias("raw_line"),
             "_metadata.file_path",
             "_metadata.file_block_start",
@@ -65,7 +73,7 @@ def read_feed_files(spark: SparkSession, path: str, feed: Feed, after_file_id: i
         )
     )
     block = ["file_path", "file_block_start"]
-    files = number_rows(lines.select("file_path").distinct(), ["file_path"], "file_id", after_file_id).rows
+    files = number_rows(lines.select("file_path").distinct(), ["file_path"], "file_id").rows
     lines_through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     blocks = (
         lines.groupBy(*block)
@@ -73,7 +81,7 @@ def read_feed_files(spark: SparkSession, path: str, feed: Feed, after_file_id: i
         .select(*block, (lines_through_block - F.col("last_place")).alias("shift"))
         .join(files, "file_path")
     )
-    numbered = {"line_no": F.col("place") + F.col("shift"), "feed": F.lit(feed.name)}
+    numbered = {"line_no": F.col("place") + F.col("shift"), "feed": F.element_at(F.split("file_path", "/"), -2)}
     return lookup(lines, blocks, block, "inner").withColumns(numbered).select(*FEED_LINES.columns)
 
 

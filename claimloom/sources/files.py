@@ -103,6 +103,10 @@ class FileSystem:
         system, located = self._locate(path)
         system.mkdirs(located)
 
+    def remove_folder(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.delete(located, True)
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the path is taken."""
         draft = f"{path}.{uuid4().hex}.draft"

@@ -1,17 +1,24 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from claimloom.sources.files import FileSystem
+
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+        if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="claimloom-"))
     return context.getCheckpointDir()
@@ -19,7 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_passing_folder.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder, and remove that folder when the block ends."""
+    folder = scratch_folder(spark, "passing")
+    outer = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(outer)
+        FileSystem(spark).remove_folder(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -117,7 +117,11 @@ PROVIDERS = Table(
     "providers", dict(**PROVIDER_DETAILS, warnings=list_of(wmds_seq_no=TEXT, prwm_eff_dt=TIME, prwm_term_dt=TIME))
 )
 
-QUARANTINE = Table("quarantined_feed_lines", dict(**FEED_LINES.columns, problem=TEXT), key=("file_id", "line_no"))
+QUARANTINE = Table(
+    "quarantined_feed_lines",
+    dict(**FEED_LINES.columns, problem=TEXT, run_time=TIME),
+    key=("run_time", "file_id", "line_no"),
+)
 
 # Core.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import merge_rows, narrow_to
-from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, table_path
+from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, read_table, table_path
 from claimloom.sources.tables import Table
 
 Mark = int | str
@@ -103,15 +103,17 @@ class Warehouse:
             self._state = json.loads(self._files.read_text(newest))
 
     def adopt(self, folder: str, tables: Iterable[Table]) -> None:
-        """Let empty tables start with the rows of ``<folder>/<name>.parquet``, which is neither copied nor changed."""
-        adopted = {}
+        """Let empty tables start with the rows that ``open_table`` finds in ``folder``. Nothing there is touched."""
+        source, adopted = Warehouse(self.spark, folder), {}
         for table in tables:
             if self.holds(table):
                 raise ValueError(f"{table.name} already has rows")
-            path = self._files.absolute(table_path(folder, table))
-            adopted[table.name] = [Part(path, self._files.size(path), Mode.REPLACE)]
+            path = table_path(source.root, table)
+            adopted[table.name] = source.parts(table) or [Part(path, self._files.size(path), Mode.REPLACE)]
         if adopted:
-            self._save(tables=self._state["tables"] | adopted)
+            # Later updates must bear higher versions than the adopted ones.
+            self._state["version"] = max(self._state["version"], source._state["version"])
+            self._save(tables=self._state["tables"] | adopted, marks=source._state["marks"] | self._state["marks"])
 
     def mark(self, name: str, default: Mark | None = None) -> Mark | None:
         """A counter or bookmark that was published together with the rows it accounts for."""
@@ -202,3 +204,13 @@ class Warehouse:
         scans = paths if table.partition_by else [paths]
         loaded = (self.spark.read.load(scan, table.format, schema, **table.options) for scan in scans)
         return reduce(DataFrame.unionByName, loaded)
+
+
+def open_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """The tables as of one version, if ``folder`` is a warehouse that holds them; else ``<folder>/<name>.parquet``."""
+    warehouse = Warehouse(spark, folder)
+    return [warehouse.read(table) if warehouse.holds(table) else read_table(spark, folder, table) for table in tables]
+
+
+def open_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return open_tables(spark, folder, table)[0]

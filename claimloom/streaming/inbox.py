@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.sources.scratch import passing_scratch
 from claimloom.sources.tables import Table
 from claimloom.sources.warehouse import Warehouse
 
@@ -51,7 +52,8 @@ def for_each_batch(
 
     def on_newest_tables(batch: DataFrame, batch_id: int) -> None:
         warehouse.refresh()
-        apply(batch, batch_id)
+        with passing_scratch(warehouse.spark):
+            apply(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(on_newest_tables).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
