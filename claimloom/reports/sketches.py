@@ -62,12 +62,15 @@ def frequent_code_pairs(claim_lines: DataFrame, min_share: float = 0.001) -> Dat
     coded = claim_lines.filter((F.col("diag_cd") != "") & (F.col("proc_cd") != ""))
     # The sketch counts texts. The length in front makes the pair separable whatever characters the codes hold.
     pair = F.concat(F.length("diag_cd").cast("string"), F.lit(":"), "diag_cd", "proc_cd")
-    partial = coded.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
-    merged = partial.agg(
-        F.call_function("approx_top_k_accumulate", pair, F.lit(tracked)).alias("sketch"), F.count("*").alias("lines")
-    ).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        F.sum("lines").alias("total_lines"),
+    sketch = F.call_function("approx_top_k_accumulate", pair, F.lit(tracked))
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    merged = (
+        coded.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Spark cannot combine no sketches at all. With a grouping key it does not try.
+        .groupBy(F.lit(ALL_LABEL))
+        .agg(combined.alias("sketch"), F.sum("lines").alias("total_lines"))
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / min_share)))
     length, codes = (F.get(F.split("item", ":", 2), part) for part in (0, 1))

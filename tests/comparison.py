@@ -1,13 +1,15 @@
-"""Comparing a DataFrame with what DuckDB computes from the same folder of tables."""
+"""Comparing rows in any order: with those of another run, or with what DuckDB computes from the same tables."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimloom.sources.tables import INPUTS, STATE
+from claimloom.sources.tables import INPUTS, STATE, Table
+from claimloom.sources.warehouse import Warehouse
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -27,10 +29,20 @@ def as_multiset(table: pa.Table) -> Counter:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    _assert_same_values(actual, expected)
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.dtypes == expected.dtypes
+    _assert_same_values(actual.toArrow(), expected.toArrow())
+
+
+def assert_same_tables(actual: Warehouse, expected: Warehouse, tables: Iterable[Table]) -> None:
+    for table in tables:
+        assert_same_frames(actual.read(table), expected.read(table))
+
+
+def _assert_same_values(actual: pa.Table, expected: pa.Table) -> None:
     found, wanted = as_multiset(actual), as_multiset(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"{len(extra)} unexpected: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
-
-
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_rows(rows.toArrow(), run_sql(sql, data_dir))
