@@ -11,13 +11,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.plans import adjudication, collection, exports, intake, lifecycle, maintenance, masters, payment, recovery
+from claimloom.plans import (
+    adjudication,
+    collection,
+    exports,
+    intake,
+    lifecycle,
+    maintenance,
+    masters,
+    payment,
+    recovery,
+)
 from claimloom.queries.catalog import QUERIES
 from claimloom.rules import Rules
 from claimloom.session import build_session
@@ -104,7 +115,7 @@ def zoneless_time(text: str) -> datetime:
 
 
 def _input(table: tables.Table) -> Option:
-    return Option("--input", f"folder with {table.name}.parquet", open=lambda spark, at: read_checked_table(spark, at, table))
+    return Option("--input", f"folder with {table.name}.parquet", open=partial(read_checked_table, table=table))
 
 
 OPTIONS = {

@@ -56,7 +56,7 @@ def link_patients(submissions: DataFrame, members: DataFrame, folder: ModelFolde
     folder.save("linkage", _learn(choices, _rates_among_strangers(patients, enrolled, member_count), member_count))
 
     weighed = _weigh(choices, folder.load("linkage"))
-    ranked = F.zip_with("odds", "choices", lambda odds, choice: F.struct(odds, -choice["meme_id"], choice.alias("choice")))
+    ranked = F.zip_with("odds", "choices", lambda odds, one: F.struct(odds, -one["meme_id"], one.alias("choice")))
     best = F.array_max(ranked)["choice"]
     verdicts = weighed.withColumn("best", best).select(
         "patient",
@@ -165,7 +165,8 @@ def _rates(combinations: list) -> Rates:
         for combination in combinations:
             if combination[name] != MISSING:
                 counts[combination[name]] += combination["count"]
-        rates[name] = {outcome: round(count / counts.total(), _DECIMALS) or 10**-_DECIMALS for outcome, count in counts.items()}
+        shares = {outcome: round(count / counts.total(), _DECIMALS) for outcome, count in counts.items()}
+        rates[name] = {outcome: max(share, 10**-_DECIMALS) for outcome, share in shares.items()}
     return rates
 
 
@@ -207,8 +208,8 @@ def _weigh(choices: DataFrame, model: dict) -> DataFrame:
 
 
 def _matches_exactly() -> Column:
-    """Whether the exact match finds a member: the only row with this name and date, or the only one with the initial."""
-    namesakes = F.filter("choices", lambda c: (c["first"] == "same") & (c["last"] == "same") & (c["birth_dt"] == "same"))
+    """Whether the exact match finds a member: the only row with this name and date, or with the initial too."""
+    namesakes = F.expr("filter(choices, one -> one.first = 'same' AND one.last = 'same' AND one.birth_dt = 'same')")
     with_initial = F.filter(namesakes, lambda choice: choice["initial"] == "same")
     return (_sum(namesakes["rows"]) == 1) | (_sum(with_initial["rows"]) == 1)
 

@@ -25,7 +25,11 @@ REPAYMENT_MODEL = RiskModel(
 
 
 def receivable_examples(
-    receivables: DataFrame, claims: DataFrame, providers: DataFrame, mature_before: datetime, rules: Rules = STANDARD_RULES
+    receivables: DataFrame,
+    claims: DataFrame,
+    providers: DataFrame,
+    mature_before: datetime,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The debts on the books, described as on their first day. Those newer than ``mature_before`` have no label yet."""
     amount = F.col("acpr_orig_amt")

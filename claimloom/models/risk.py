@@ -50,9 +50,11 @@ class RiskModel:
 
         values = F.create_map(*(part for name in self.categories for part in (F.lit(name), F.col(name))))
         excess = (F.col("label") - self._stratum_rate(rates)).cast("decimal(8,6)").alias("excess")
-        effects = examples.select(F.explode(values).alias("category", "value"), excess).dropna()
-        effects = effects.groupBy("category", "value")
-        folder.save_table(EFFECTS, effects.agg(F.count("*").alias("rows"), F.sum("excess").cast("double").alias("excess")))
+        outcomes = examples.select(F.explode(values).alias("category", "value"), excess).dropna()
+        effects = outcomes.groupBy("category", "value").agg(
+            F.count("*").alias("rows"), F.sum("excess").cast("double").alias("excess")
+        )
+        folder.save_table(EFFECTS, effects)
 
         intercept, weights = math.log(overall / (1 - overall)), {}
         if 0 < positives < rows:

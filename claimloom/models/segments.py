@@ -33,7 +33,8 @@ def billing_profiles(claims: DataFrame) -> DataFrame:
 
 def train_segments(profiles: DataFrame, segments: int, folder: ModelFolder) -> None:
     """Save the scaling of the features and the centres of the segments."""
-    count, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    means_and_spreads = (F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    count, *moments = profiles.agg(F.count("*"), *means_and_spreads).first()
     scaling = {name: [round(value or 0.0, _DECIMALS) for value in pair] for name, pair in zip(FEATURES, moments)}
     centres = [[0.0] * len(FEATURES)]
     if count:
@@ -65,4 +66,5 @@ def billing_segments(claims: DataFrame, folder: ModelFolder, segments: int = 5)
 
 
 def _scaled(scaling: dict[str, list[float]]) -> Column:
-    return F.array(*((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()))
+    axes = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items())
+    return F.array(*axes)

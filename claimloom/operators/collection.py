@@ -228,7 +228,9 @@ def count_new_events(*events: str) -> Column:
 def new_events(worked: DataFrame) -> DataFrame:
     """The events that were added to the histories of worked cases, numbered on from the stored ones."""
     added = worked.select(*RECEIVABLE_KEY, "old_status", "stored_events", F.posexplode(_new_entries()))
-    numbered = added.withColumns({"event_seq": F.expr("stored_events + pos + 1"), "new_case": F.isnull("old_status")})
+    # A stored case that gets its lost opening event back is not opened by it.
+    opens_case = F.isnull("old_status") & (F.col("pos") == 0)
+    numbered = added.withColumns({"event_seq": F.expr("stored_events + pos + 1"), "opens_case": opens_case})
     return numbered.select("*", "col.*").select(*CASE_EVENTS.columns)
 
 

@@ -28,7 +28,8 @@ def patient_names(submissions: DataFrame) -> DataFrame:
 
 def member_names(members: DataFrame) -> DataFrame:
     first, last, middle = (text_key(name) for name in ("first_name", "last_name", "mid_init"))
-    return members.select("meme_id", "birth_dt", first.alias("first"), last.alias("last"), cut(middle, 1).alias("initial"))
+    named = (first.alias("first"), last.alias("last"), cut(middle, 1).alias("initial"))
+    return members.select("meme_id", "birth_dt", *named)
 
 
 def near_names(patients: DataFrame, members: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:

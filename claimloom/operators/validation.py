@@ -100,10 +100,8 @@ def judge(found: DataFrame, *checks: Check) -> DataFrame:
         if check.fills:
             updates["_matched"] = F.col("_matched") | is_true(ready)
         claims = claims.withColumns(updates)
-    failed = F.isnotnull("_rejection")
-    judged = claims.withColumns(
-        {"clcl_cur_sts": F.coalesce("_rejection", "clcl_cur_sts"), "failed": failed, "changed": failed | F.col("_matched")}
-    )
+    failed, status = F.isnotnull("_rejection"), F.coalesce("_rejection", "clcl_cur_sts")
+    judged = claims.withColumns({"clcl_cur_sts": status, "failed": failed, "changed": failed | F.col("_matched")})
     findings = (f"found_{name}" for check in checks for name in check.fills)
     return reject_failed(judged.drop("_rejection", "_matched", *findings))
 

@@ -88,8 +88,8 @@ def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
 
         # No run stamps a closed case, so a worked case that is closed was closed at the time of its stamp.
         changed = worked.select(*CASES.columns)
-        ended_before = warehouse.read(CASES).filter(~collection.is_live()).withColumn("run_time", moment(period.first_run))
-        cases = ended_before.unionByName(changed.withColumn("run_time", F.col("updt_dtm")))
+        ended = warehouse.read(CASES).filter(~collection.is_live()).withColumn("run_time", moment(period.first_run))
+        cases = ended.unionByName(changed.withColumn("run_time", F.col("updt_dtm")))
         closed = checkpoint(_write_off(run, cases, rules))
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
         final = merge_rows(changed, closed.select(*CASES.columns), RECEIVABLE_KEY)

@@ -37,10 +37,11 @@ INTAKE_TABLES = {
 def take_in(
     warehouse: Warehouse, submissions: DataFrame, run_time: datetime, into: Collection[Table] = tuple(INTAKE_TABLES)
 ) -> DataFrame:
-    """Number the new submissions and write them to the tables ``into``. Returns the claims.
+    """Number new submissions and stage them. Returns the claims.
 
-    The checks work on ``STAGED_CLAIMS``; the four flat tables show the same claims to those who query them with plain
-    SQL. Submissions that an earlier run has answered are ignored, and so is a claim whose id is already staged.
+    The checks work on ``STAGED_CLAIMS``; four flat tables show the same claims to those who query them with plain SQL.
+    ``into`` chooses among the five. Submissions that an earlier run has answered are ignored. One whose new id is in
+    staging already is skipped and stays unanswered, so it gets another id when it is delivered again.
     """
     with JobRun(warehouse, "take_in", run_time) as run:
         new = run.unanswered(submissions, SUBMISSION_OUTCOMES, "submission_id")

@@ -43,7 +43,8 @@ def compact_tables(warehouse: Warehouse, tables: Iterable[Table], run_time: date
     with JobRun(warehouse, "compact_tables", run_time) as run:
         for table in tables:
             rows = warehouse.read(table)
-            run.step(f"Compact {table.name}", replace(table, rows.sort(*table.key) if table.key else rows.hint("rebalance")))
+            laid_out = rows.sort(*table.key) if table.key else rows.hint("rebalance")
+            run.step(f"Compact {table.name}", replace(table, laid_out))
 
 
 def row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:

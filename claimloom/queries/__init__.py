@@ -1,7 +1,7 @@
-"""Every job and report as a function of a session and ``data_dir``: a folder of ``<name>.parquet`` tables, or a warehouse.
+"""Every job and report as a function of a session and a ``data_dir``.
 
-A report only reads. A job is run as a trial: it works on a warehouse of its own that starts from those tables, so it
-does all its writing and logging while ``data_dir`` is never changed.
+That is a warehouse, or a folder of ``<name>.parquet`` tables, and it is never changed. A report only reads it. A job
+is run as a trial: it does all its writing and logging in a warehouse of its own that starts from those tables.
 
 Beside each module, ``<module>_sql`` states the same results in plain SQL (DuckDB dialect), rule by rule and without
 regard to speed. The tests compare the two.

@@ -144,7 +144,8 @@ def accepted(staged: str) -> str:
 def added_lines(staged: str) -> str:
     return f"""
     SELECT clcl_id, cdml_seq, clcl_sub_type AS cdml_sub_type, l.cdml_chg_amt, clcl_ntwk_ind AS cdml_ntwk_ind,
-        l.cdml_from_dt, l.cdml_to_dt, l.diag_cd, l.proc_cd, prpr_id, '01' AS cdml_cur_sts, clcl_input_dt AS cdml_input_dt
+        l.cdml_from_dt, l.cdml_to_dt, l.diag_cd, l.proc_cd, prpr_id, '01' AS cdml_cur_sts,
+            clcl_input_dt AS cdml_input_dt
     FROM (SELECT *, unnest(lines) AS l, generate_subscripts(lines, 1)::INT AS cdml_seq FROM ({accepted(staged)}))
     ANTI JOIN claim_lines USING (clcl_id, cdml_seq)"""
 
@@ -173,7 +174,8 @@ STAGE_TO_CORE = _core_load("staged_claims")
 STAGING_LEFTOVERS = f"""
 SELECT clcl_id, loaded.clcl_cur_sts,
     CASE WHEN loaded.clcl_cur_sts IS DISTINCT FROM '15' THEN 'unknown status' WHEN meme_id IS NULL THEN 'no member'
-        WHEN prpr_id IS NULL THEN 'no provider' WHEN clcl_low_svc_dt > clcl_high_svc_dt THEN 'service ends before it starts'
+        WHEN prpr_id IS NULL THEN 'no provider'
+        WHEN clcl_low_svc_dt > clcl_high_svc_dt THEN 'service ends before it starts'
         WHEN clcl_low_svc_dt <= clcl_high_svc_dt THEN 'ready to be resubmitted' ELSE 'no service dates' END AS problem,
     coalesce(len(lines), 0)::INT AS line_count, clcl_tot_chg, clcl_input_dt
 FROM ({STAGE_TO_CORE}) loaded JOIN staged_claims USING (clcl_id) WHERE outcome = 'kept'"""

@@ -37,7 +37,8 @@ FROM (
 
 PAID_CLAIMS_ROLLUP = f"""
 SELECT coalesce(m, 'all') AS month, coalesce(n, 'all') AS network, coalesce(t, 'all') AS sub_type,
-    count(*) AS claim_count, count(*) FILTER (clcl_cur_sts = '91') AS zero_paid, count(DISTINCT meme_id) AS member_count,
+    count(*) AS claim_count, count(*) FILTER (clcl_cur_sts = '91') AS zero_paid,
+        count(DISTINCT meme_id) AS member_count,
     {total("clcl_tot_chg")} AS charged, {total("clcl_tot_payable")} AS payable
 FROM (
     SELECT *, coalesce(strftime(clcl_input_dt, '%Y-%m'), 'other') AS m,

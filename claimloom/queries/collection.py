@@ -87,7 +87,7 @@ def collection_history_append(spark: SparkSession, data_dir: str, run_time: date
     """Run the daily collection batch, and return, in order, the events that it adds to each case."""
     warehouse = trial_warehouse(spark, data_dir, *_CLASSING, LEDGER)
     collect_debts(warehouse, run_time)
-    return warehouse.read(CASE_EVENTS).drop("new_case")
+    return warehouse.read(CASE_EVENTS).drop("opens_case")
 
 
 def collection_letter_export(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

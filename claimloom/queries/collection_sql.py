@@ -13,7 +13,8 @@ EVENTS = f"""
 def _classes(receivables: str) -> str:
     return f"""
     SELECT {KEY}, clcl_id, clcl_sub_type, acpr_payee_id AS prpr_id, CASE
-        WHEN acpr_payee_id IN (SELECT prpr_id FROM providers WHERE '8017' IN [w.wmds_seq_no FOR w IN warnings]) THEN 'VA'
+        WHEN acpr_payee_id IN (SELECT prpr_id FROM providers WHERE '8017' IN [w.wmds_seq_no FOR w IN warnings])
+            THEN 'VA'
         WHEN clcl_ntwk_ind IN ('I', 'P') THEN 'PAR' WHEN clcl_ntwk_ind = 'O' THEN 'NON-PAR' END AS provider_type
     FROM {receivables} JOIN claims USING (clcl_id)"""
 
@@ -59,9 +60,11 @@ SELECT {KEY}, acpr_create_dt, acpr_net_amt, clcl_id, clcl_sub_type,
 FROM ({_workable(cases, receivables, day)}) JOIN providers USING (prpr_id)
 WHERE acpr_net_amt >= 25 AND CASE
     WHEN last_ltr_dt IS NULL THEN CASE provider_type
-        WHEN 'PAR' THEN age BETWEEN 1 AND 9 WHEN 'NON-PAR' THEN age BETWEEN 2 AND 5 WHEN 'VA' THEN age BETWEEN 1 AND 4 END
+        WHEN 'PAR' THEN age BETWEEN 1 AND 9 WHEN 'NON-PAR' THEN age BETWEEN 2 AND 5
+        WHEN 'VA' THEN age BETWEEN 1 AND 4 END
     WHEN gap >= 2 THEN CASE provider_type
-        WHEN 'PAR' THEN age < 7 OR age < 10 AND acpr_net_amt >= 50 WHEN 'NON-PAR' THEN age < 6 WHEN 'VA' THEN age < 5 END
+        WHEN 'PAR' THEN age < 7 OR age < 10 AND acpr_net_amt >= 50 WHEN 'NON-PAR' THEN age < 6
+        WHEN 'VA' THEN age < 5 END
     END"""
 
 
@@ -70,7 +73,8 @@ def _stops(cases: str, receivables: str, day: str) -> str:
 SELECT {KEY}, provider_type, age AS age_days, acpr_net_amt, 'CLOSE' AS status
 FROM ({_workable(cases, receivables, day)})
 WHERE CASE provider_type
-    WHEN 'VA' THEN age >= 5 WHEN 'NON-PAR' THEN age >= 6 WHEN 'PAR' THEN age >= 10 OR age >= 7 AND acpr_net_amt < 50 END"""
+    WHEN 'VA' THEN age >= 5 WHEN 'NON-PAR' THEN age >= 6
+    WHEN 'PAR' THEN age >= 10 OR age >= 7 AND acpr_net_amt < 50 END"""
 
 
 def collection_run(name: str, cases: str, receivables: str, day: str = TODAY) -> str:
@@ -118,7 +122,8 @@ FROM ({_candidates(cases, receivables)}) QUALIFY provider_net_amt < 100"""
 def after_write_offs(receivables: str, forgiven: str) -> str:
     return f"""
     SELECT r.* REPLACE (
-        if(write_off_amt IS NULL, acpr_sts, 'I') AS acpr_sts, if(write_off_amt IS NULL, acpr_net_amt, 0) AS acpr_net_amt,
+        if(write_off_amt IS NULL, acpr_sts, 'I') AS acpr_sts,
+            if(write_off_amt IS NULL, acpr_net_amt, 0) AS acpr_net_amt,
         coalesce(current_woff_amt + write_off_amt, acpr_woff_amt)::DECIMAL(19, 4) AS acpr_woff_amt
     ) FROM {receivables} r LEFT JOIN {forgiven} USING ({KEY})"""
 

@@ -75,7 +75,8 @@ latest AS (
     SELECT * FROM good_lines QUALIFY row_number() OVER (PARTITION BY feed, id ORDER BY file_id DESC, line_no DESC) = 1
 ),
 practices AS (
-    SELECT DISTINCT id AS entity_id, try_cast(f[2] AS BIGINT) AS address_id FROM good_lines WHERE feed = 'entity_address'
+    SELECT DISTINCT id AS entity_id, try_cast(f[2] AS BIGINT) AS address_id
+    FROM good_lines WHERE feed = 'entity_address'
 )
 SELECT printf('P1026%05d', 100 + row_number() OVER (ORDER BY entity_id, address_id)) AS prpr_id,
     {name} AS prpr_name, employee.f[2] AS prpr_npi, {tax_id} AS mctn_id,

@@ -29,7 +29,8 @@ SELECT * FROM (
         if(paid.request_id IS NULL, c.clcl_tot_payable, paid.clcl_tot_payable) AS clcl_tot_payable,
         count(r.acpr_ref_id) AS receivable_count, {total("r.acpr_net_amt")} AS net_amt,
         {total("acpr_recov_amt")} AS recov_amt, {total("acpr_woff_amt")} AS woff_amt,
-        count(*) FILTER (status IN ('OPEN', 'HOLD', 'REOPEN')) AS live_cases, coalesce(sum(letters), 0)::BIGINT AS letters
+        count(*) FILTER (status IN ('OPEN', 'HOLD', 'REOPEN')) AS live_cases,
+            coalesce(sum(letters), 0)::BIGINT AS letters
     FROM core_claims c LEFT JOIN paid USING (clcl_id) LEFT JOIN (
         SELECT final.*, status, letters
         FROM ({after_write_offs("recovered", "forgiven")}) final LEFT JOIN run USING ({KEY})
@@ -134,7 +135,8 @@ CORE_CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
 def _orphans(child: str, pointer: str, parent: str, key: str) -> str:
     return f"""
     SELECT '{child}' AS child_table, '{parent}' AS parent_table, ({pointer})::TEXT AS missing_key, count(*) AS row_count
-    FROM {child} WHERE missing_key IS NOT NULL AND ({pointer}) NOT IN (SELECT {key} FROM {parent}) GROUP BY missing_key"""
+    FROM {child} WHERE missing_key IS NOT NULL AND ({pointer}) NOT IN (SELECT {key} FROM {parent})
+    GROUP BY missing_key"""
 
 
 _JOINED_KEY = "acpr_ref_id || '/' || acpr_type || '/' || acpr_sub_type"
@@ -154,7 +156,8 @@ ORPHAN_RECORDS = " UNION ALL ".join(
 CLAIM_TOTAL_RECONCILIATION = """
 SELECT clcl_id, clcl_tot_chg, sum(cdml_chg_amt)::DECIMAL(19, 4) AS line_charge,
     line_charge IS DISTINCT FROM clcl_tot_chg AS charge_differs,
-    min(cdml_from_dt) IS DISTINCT FROM clcl_low_svc_dt OR max(cdml_to_dt) IS DISTINCT FROM clcl_high_svc_dt AS dates_differ,
+    min(cdml_from_dt) IS DISTINCT FROM clcl_low_svc_dt
+        OR max(cdml_to_dt) IS DISTINCT FROM clcl_high_svc_dt AS dates_differ,
     (clcl_cur_sts IN ('02', '91')
         AND coalesce(clcl_tot_payable, 0) <> coalesce(clcl_tot_chg, 0) - coalesce(sum(cdml_disallow), 0)) IS TRUE
         AS payable_differs,

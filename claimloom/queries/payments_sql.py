@@ -56,7 +56,7 @@ new_receivables AS (
 
 
 def recovery(receivables: str = "receivables", order: str = "received_at, payment_id") -> str:
-    """Recursive table expressions that apply the payments one by one: ``posted`` payments, ``recovered`` receivables."""
+    """Table expressions that apply the payments one by one: ``posted`` payments and ``recovered`` receivables."""
     return f"""
 screened AS (
     SELECT *, CASE WHEN coalesce(clcl_id, '') = '' THEN 50001 WHEN coalesce(prpr_id, '') = '' THEN 50002
@@ -140,7 +140,8 @@ WHERE clcl_cur_sts = '01' GROUP BY clcl_id, c.prpr_id, clcl_tot_chg"""
 
 RECOVERY_POSTING = f"""
 WITH RECURSIVE {recovery()}
-SELECT payment_id, error_code, clcl_id, prpr_id, debt.acpr_ref_id, debt.acpr_orig_amt, recov_amt AS current_recovery_amt,
+SELECT payment_id, error_code, clcl_id, prpr_id, debt.acpr_ref_id, debt.acpr_orig_amt,
+    recov_amt AS current_recovery_amt,
     (coalesce(debt.acpr_recov_amt, 0) + recov_amt)::DECIMAL(19, 4) AS total_recovered_amt,
     (debt.acpr_net_amt - recov_amt)::DECIMAL(19, 4) AS remaining_net_amt,
     if(remaining_net_amt = 0, 'I', 'A') AS acpr_status

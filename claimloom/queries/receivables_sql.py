@@ -110,7 +110,8 @@ FROM debtors QUALIFY state_rank <= 10"""
 STRANDED_RECEIVABLES = f"""
 SELECT {KEY}, acpr_payee_id AS prpr_id, r.acpr_net_amt, CASE
     WHEN c.acpr_ref_id IS NULL THEN CASE
-        WHEN (acpr_type = 'MO' OR acpr_type = 'MR' AND excd_id IN ('THS', 'VXD', 'PHI')) IS NOT TRUE THEN 'not collectable'
+        WHEN (acpr_type = 'MO' OR acpr_type = 'MR' AND excd_id IN ('THS', 'VXD', 'PHI')) IS NOT TRUE
+            THEN 'not collectable'
         WHEN r.acpr_net_amt < 25 THEN 'below minimum' END
     WHEN status = 'CLOSE' THEN CASE
         WHEN acpr_payee_id IS NULL THEN 'no payee'

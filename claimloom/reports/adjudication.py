@@ -75,7 +75,7 @@ def staging_backlog(staged: DataFrame, as_of: datetime) -> DataFrame:
 
 def staging_leftovers(staged: DataFrame) -> DataFrame:
     """The claims that a core load has left in staging, each with the ``problem`` that somebody has to deal with."""
-    errored = F.col("clcl_cur_sts") == ClaimStatus.ERRORED
-    problem = F.when(errored, F.coalesce(missing_detail(), F.lit("ready to be resubmitted"))).otherwise("unknown status")
+    missing = F.coalesce(missing_detail(), F.lit("ready to be resubmitted"))
+    problem = F.when(F.col("clcl_cur_sts") == ClaimStatus.ERRORED, missing).otherwise("unknown status")
     described = staged.withColumns({"problem": problem, "line_count": line_count()})
     return described.select("clcl_id", "clcl_cur_sts", "problem", "line_count", "clcl_tot_chg", "clcl_input_dt")

@@ -168,7 +168,7 @@ def _member_counts(paid: DataFrame) -> DataFrame:
     bits = {pair: 1 << number for number, pair in enumerate(product(networks, sub_types))}
 
     def subtotal(network: str, sub_type: str) -> Column:
-        covered = product(networks if network == ALL_LABEL else [network], sub_types if sub_type == ALL_LABEL else [sub_type])
+        covered = (pair for pair in bits if network in (pair[0], ALL_LABEL) and sub_type in (pair[1], ALL_LABEL))
         fields = {"network": network, "sub_type": sub_type, "covered": sum(bits[pair] for pair in covered)}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 

@@ -68,14 +68,12 @@ def period_activity(
 ) -> DataFrame:
     """Every case as it stands, with what the runs of a period did to it."""
     day, event = day_of("updt_dtm"), F.col("status")
-    # A case that had only lost its opening event gets it back without being opened.
-    opened = (event == CaseEvent.OPEN) & F.col("new_case")
     activity = (
         case_events.filter(day.between(first_day, last_day))
         .groupBy(*_KEY)
         .agg(
             F.count_if(event.isin(*CaseEvent.LETTERS)).cast("int").alias("letters"),
-            F.min(F.when(opened, day)).alias("opened_on"),
+            F.min(F.when(F.col("opens_case"), day)).alias("opened_on"),
             F.min(F.when(event == CaseEvent.STOP_LETTERS, day)).alias("stopped_on"),
         )
     )
@@ -113,7 +111,11 @@ def letter_forecast(
     return (
         letters.dropna(subset="run_time")
         .groupBy(day_of("run_time").alias("run_date"), "provider_type", "letter_type")
-        .agg(F.sum("master_rows").alias("letters"), F.count("*").alias("cases"), total("acpr_net_amt").alias("amount_due"))
+        .agg(
+            F.sum("master_rows").alias("letters"),
+            F.count("*").alias("cases"),
+            total("acpr_net_amt").alias("amount_due"),
+        )
     )
 
 
@@ -155,8 +157,8 @@ def letter_yield(cases: DataFrame, ledger: DataFrame, response_time: timedelta =
 
     A case's letter times travel as one short list, so a repayment finds its letter without a range join.
     """
-    letters = F.filter("history", lambda entry: entry["status"].isin(*CaseEvent.LETTERS) & entry["updt_dtm"].isNotNull())
-    lettered = cases.select(*_KEY, F.sort_array(F.array_distinct(letters["updt_dtm"])).alias("sent"))
+    letters = F.filter("history", lambda entry: entry["status"].isin(*CaseEvent.LETTERS))
+    lettered = cases.select(*_KEY, F.sort_array(F.array_distinct(F.array_compact(letters["updt_dtm"]))).alias("sent"))
     sent = lettered.select("acpr_type", F.posexplode("sent").alias("position", "time"))
     sent = sent.groupBy("acpr_type", (F.col("position") + 1).alias("letter_no")).agg(F.count("*").alias("letters"))
 

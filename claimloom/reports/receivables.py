@@ -57,7 +57,8 @@ def write_off_history_listing(ledger: DataFrame, receivables: DataFrame) -> Data
     """Past small-balance write-offs with the provider who was relieved, newest first, numbered for paging."""
     columns = [*_KEY, "acrh_create_dt", "acrh_amt"]
     postings = ledger.filter(F.col("acrh_mctr_rsn") == LedgerReason.SMALL_WRITE_OFF).select(*columns)
-    listed = tell_copies_apart(lookup(postings, receivables.select(*_KEY, F.col(_PAYEE).alias("prpr_id")), _KEY), "copy")
+    payees = receivables.select(*_KEY, F.col(_PAYEE).alias("prpr_id"))
+    listed = tell_copies_apart(lookup(postings, payees, _KEY), "copy")
     order = [F.desc("acrh_create_dt"), *(F.asc_nulls_last(name) for name in (*_KEY, "acrh_amt", "copy"))]
     return number_rows(listed, order, "row_no").rows.select("row_no", *columns, "prpr_id")
 
@@ -163,7 +164,9 @@ def recovery_cohort_curve(
     repayments = lookup(ledger.filter(is_recovery()), debts, _KEY, "inner")
 
     # Both sides shrink to a few rows per day before they are repeated for every horizon.
-    opened = debts.groupBy("acpr_type", "created").agg(F.count("*").alias("debts"), F.sum("acpr_orig_amt").alias("owed"))
+    opened = debts.groupBy("acpr_type", "created").agg(
+        F.count("*").alias("debts"), F.sum("acpr_orig_amt").alias("owed")
+    )
     repaid = repayments.groupBy("acpr_type", "created", days_between("created", "acrh_create_dt").alias("after_days"))
     days = opened.unionByName(repaid.agg(F.sum("acrh_amt").alias("repaid")), allowMissingColumns=True)
     horizon = F.col("horizon_days")

@@ -20,7 +20,7 @@ class LetterCalendar:
 
     def __post_init__(self):
         if not self.first_letter_at <= self.small_balance_stops_at <= self.stops_at:
-            raise ValueError(f"{self.provider_type}: the first letter, the early stop and the stop must come in this order")
+            raise ValueError(f"{self.provider_type}: first letter, early stop and stop must come in this order")
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,7 @@ def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV files ``<folder>/<feed>/<file>`` as feed lines. Files are numbered from 1 in the order of their paths.
+    """Read the CSV files ``<folder>/<feed>/<file>`` as feed lines, numbering the files in the order of their paths.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the sizes of the earlier blocks
     are added afterwards.

@@ -309,7 +309,7 @@ LETTER = dict(
 LETTERS = Table("letters", dict(run_time=TIME, **LETTER))
 
 # Every event that a job adds to the history of a case, as a flat feed for those who follow the changes.
-CASE_EVENTS = Table("case_events", dict(**_RECEIVABLE_KEY, event_seq=INT, status=TEXT, updt_dtm=TIME, new_case=FLAG))
+CASE_EVENTS = Table("case_events", dict(**_RECEIVABLE_KEY, event_seq=INT, status=TEXT, updt_dtm=TIME, opens_case=FLAG))
 
 WRITE_OFF = dict(
     prpr_id=TEXT,

@@ -27,6 +27,10 @@ from claimloom.sources.tables import Table
 Mark = int | str
 
 
+class Overtaken(RuntimeError):
+    """Another job has published since this one read the tables, so what it worked out may no longer be right."""
+
+
 class Mode(StrEnum):
     APPEND = auto()
     UPSERT = auto()
@@ -80,8 +84,8 @@ class Written:
 class Warehouse:
     """The tables under ``root``, as of the newest version at the time of opening, plus this object's own changes.
 
-    A table that nothing has been stored in is empty. One job writes at a time; a writer that another has overtaken
-    fails when it publishes.
+    A table that nothing has been stored in is empty. Of two jobs that start from the same version only the first can
+    publish; the other fails with ``Overtaken`` and has to run again.
     """
 
     # How many of a job's independent steps are submitted to Spark at the same time.
@@ -98,6 +102,8 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move on to the newest published version."""
+        if self._state["version"] and not self._files.exists(self._version_file(self._state["version"] + 1)):
+            return
         newest = self._files.last_match(f"{self.root}/_versions/*.json")
         if newest:
             self._state = json.loads(self._files.read_text(newest))
@@ -111,8 +117,6 @@ class Warehouse:
             path = table_path(source.root, table)
             adopted[table.name] = source.parts(table) or [Part(path, self._files.size(path), Mode.REPLACE)]
         if adopted:
-            # Later updates must bear higher versions than the adopted ones.
-            self._state["version"] = max(self._state["version"], source._state["version"])
             self._save(tables=self._state["tables"] | adopted, marks=source._state["marks"] | self._state["marks"])
 
     def mark(self, name: str, default: Mark | None = None) -> Mark | None:
@@ -121,7 +125,8 @@ class Warehouse:
 
     def parts(self, table: Table) -> list[Part]:
         """The published folders of a table, oldest first."""
-        return [Part(*part) for part in self._state["tables"].get(table.name, [])]
+        listed = self._state["tables"].get(table.name, [])
+        return [Part(path if ":" in path else f"{self.root}/{path}", *details) for path, *details in listed]
 
     def holds(self, table: Table) -> bool:
         return bool(self.parts(table))
@@ -144,7 +149,7 @@ class Warehouse:
         table, rows, path = change.table, change.rows, self._new_folder(change.table)
         check_schema(rows, table)
         if change.mode is Mode.UPSERT:
-            rows = rows.withColumn("_version", F.lit(self._state["version"] + 1).cast("long"))
+            rows = rows.withColumn("_part", F.lit(len(self.parts(table))))
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**table.options)
         writer.save(path, table.format, partitionBy=list(table.partition_by))
@@ -165,7 +170,8 @@ class Warehouse:
         """Make the changes and marks visible, all at once."""
         tables = dict(self._state["tables"])
         for written in changes:
-            name, part = written.table.name, written.part
+            # Only adopted folders are listed with their full address, so that the warehouse can be moved or restored.
+            name, part = written.table.name, written.part._replace(path=written.part.path.removeprefix(f"{self.root}/"))
             if part.mode is Mode.REPLACE and part.where is None:
                 tables[name] = [part]
             elif part.mode is Mode.REPLACE or written.row_count:
@@ -174,9 +180,15 @@ class Warehouse:
 
     def _save(self, **changed) -> None:
         state = self._state | changed | {"version": self._state["version"] + 1}
-        self._files.create_text(f"{self.root}/_versions/{state['version']:010d}.json", json.dumps(state))
+        try:
+            self._files.create_text(self._version_file(state["version"]), json.dumps(state))
+        except FileExistsError as error:
+            raise Overtaken(f"Version {state['version']} of {self.root} was published by another job") from error
         self._state = state
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}.json"
+
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{self._state['version'] + 1:010d}-{uuid4().hex}"
 
@@ -190,9 +202,9 @@ class Warehouse:
         return merge_rows(narrow(rows), self._latest(table, updates), table.key) if updates else narrow(rows)
 
     def _latest(self, table: Table, parts: list[Part]) -> DataFrame:
-        updates = self._load(table, table.schema.add("_version", "long"), parts)
+        updates = self._load(table, table.schema.add("_part", "integer"), parts)
         if len(parts) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_part"))
             updates = updates.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
         return updates.select(*table.columns)
 

@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.sources.scratch import passing_scratch
 from claimloom.sources.tables import Table
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warehouse import Overtaken, Warehouse
+
+# How often a batch is worked out anew when other jobs on the same warehouse keep publishing first.
+_ATTEMPTS = 10
 
 
 @dataclass(frozen=True)
@@ -46,14 +49,21 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start the stream where it last stopped. After a crash Spark repeats a batch, so ``apply`` must tolerate that.
 
-    Spark reads every column of ``stream`` whatever ``apply`` uses, so select the needed ones beforehand.
+    Several streams can share the stored tables if each has a ``Warehouse`` object of its own. Spark reads every column
+    of ``stream`` whatever ``apply`` uses, so select the needed ones beforehand.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
 
     def on_newest_tables(batch: DataFrame, batch_id: int) -> None:
-        warehouse.refresh()
-        with passing_scratch(warehouse.spark):
-            apply(batch, batch_id)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            warehouse.refresh()
+            try:
+                with passing_scratch(warehouse.spark):
+                    apply(batch, batch_id)
+                return
+            except Overtaken:
+                if not attempts_left:
+                    raise
 
     writer = stream.writeStream.foreachBatch(on_newest_tables).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()

@@ -56,7 +56,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def member(meme_id: int, first_name="Ada", last_name="Quill", **more) -> dict:
-    return dict(meme_ck=meme_id + 1000, meme_id=meme_id, first_name=first_name, last_name=last_name, birth_dt=BORN) | more
+    ids = dict(meme_ck=meme_id + 1000, meme_id=meme_id)
+    return ids | dict(first_name=first_name, last_name=last_name, birth_dt=BORN) | more
 
 
 def provider(prpr_id="P1", npi="N1", tax_id="T1", **more) -> dict:
@@ -90,7 +91,8 @@ def claim_lines(clcl_id: str, *charges) -> list[dict]:
 
 def request(request_id: int, clcl_id: str, *deductions: tuple, excd_id="C45", **more) -> dict:
     entries = [dict(cdml_seq=number, deduction_pcntg=amount(percent)) for number, percent in deductions]
-    return dict(request_id=request_id, received_at=days_ago(1), clcl_id=clcl_id, excd_id=excd_id, deductions=entries) | more
+    call = dict(request_id=request_id, received_at=days_ago(1))
+    return call | dict(clcl_id=clcl_id, excd_id=excd_id, deductions=entries) | more
 
 
 def repayment(payment_id: int, paid, clcl_id="C1", prpr_id="P1", **more) -> dict:
@@ -110,7 +112,8 @@ def receivable(ref: str, net, age=0, **more) -> dict:
 
 def case(ref: str, status: str, net, age=0, **more) -> dict:
     opened = [dict(status="OPEN", updt_dtm=days_ago(age))]
-    return debt_key(ref) | dict(status=status, acpr_net_amt=amount(net), acpr_create_dt=days_ago(age), history=opened) | more
+    state = dict(status=status, acpr_net_amt=amount(net), acpr_create_dt=days_ago(age), history=opened)
+    return debt_key(ref) | state | more
 
 
 def posting(ref: str, kind: str, reason: str, paid=0, **more) -> dict:

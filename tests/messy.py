@@ -9,10 +9,12 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
+from claimloom.codes import REJECT_REASONS
 from claimloom.sources import tables
 from tests.builders import NOW, write_tables
 
-CLAIM_IDS = [f"{month}{number:07}" for month, count in (("26S", 150), ("25D", 40), ("26O", 10)) for number in range(count)]
+CLAIMS_PER_MONTH = {"26S": 150, "25D": 40, "26O": 10}
+CLAIM_IDS = [f"{month}{number:07}" for month, count in CLAIMS_PER_MONTH.items() for number in range(count)]
 DEBT_KEYS = [(f"ARI{number:07}", kind, sub_type) for number in range(110) for kind in ("MO", "MR") for sub_type in "MH"]
 FIRST_NAMES = ["Ann", "Anne", "Jan", "José", "Zoë"]
 LAST_NAMES = ["Lee", "Leo", "O'Hara", "Müller", "𠮷田"]
@@ -42,7 +44,8 @@ class Mess:
 
     def moment(self) -> datetime:
         age = self.pick([self.random.randint(-1, 11), self.random.randint(0, 11), self.random.randint(0, 200)])
-        return NOW - timedelta(days=age) + self.pick([timedelta(), timedelta(hours=-6), timedelta(hours=18, microseconds=-1)])
+        shift = self.pick([timedelta(), timedelta(hours=-6), timedelta(hours=18, microseconds=-1)])
+        return NOW - timedelta(days=age) + shift
 
     def time(self):
         return self.mostly(self.moment(), datetime(2026, 7, 1), datetime(2026, 3, 8, 2, 30))
@@ -124,10 +127,10 @@ class Mess:
         )
 
     def staged_claim(self, clcl_id: str) -> dict:
-        reasons = ["Service Span dates are not in same month and year", "Provider Tax ID is incorrect for submitted Claim"]
         unmatched = self.pick([(), ("prpr_id",), ("meme_id",), ("meme_ck", "meme_id", "prpr_id")])
         header = self.header(clcl_id, ["16"] * 20 + ["11", "12", "13", "14", "15"]) | dict.fromkeys(unmatched)
-        return header | self.bill() | dict(reject_reasons=self.pick([None, self.entries(lambda: self.pick(reasons), 2)]))
+        on_file = self.pick([None, self.entries(lambda: self.pick(list(REJECT_REASONS.values())), 3)])
+        return header | self.bill() | dict(reject_reasons=on_file)
 
     def claim_line(self, clcl_id: str, number: int) -> dict:
         days = [date(2026, 3, 1), date(2026, 3, 2)]
@@ -229,7 +232,9 @@ class Mess:
             tables.STAGED_CLAIMS: [self.staged_claim(clcl_id) for clcl_id in sample(CLAIM_IDS, 190)],
             tables.CLAIMS: [self.header(clcl_id, ["01", "01", "02", "91"]) for clcl_id in sample(CLAIM_IDS, 170)],
             tables.CLAIM_LINES: [
-                self.claim_line(clcl_id, number) for clcl_id in CLAIM_IDS for number in sample([1, 2, 3], self.pick([0, 1, 3]))
+                self.claim_line(clcl_id, number)
+                for clcl_id in CLAIM_IDS
+                for number in sample([1, 2, 3], self.pick([0, 1, 3]))
             ],
             tables.PAYMENT_REQUESTS: self.with_copies([self.request(number) for number in range(300)]),
             tables.RECEIVABLES: receivables,

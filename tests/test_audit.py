@@ -28,7 +28,7 @@ def test_every_step_is_logged_in_order_under_a_new_run_id(spark, warehouse):
         (1, "CLCL_PROCESSING", "fill", 2, "Sum nothing", "C", NOW, 0),
         (2, "CLCL_PROCESSING", "refill", 1, "Add none", "C", later, 0),
     ]
-    assert [tuple(run) for run in show_runs(warehouse).collect()] == [(2, "refill", later, 1, 0), (1, "fill", NOW, 2, 0)]
+    assert show_runs(warehouse).collect() == [(2, "refill", later, 1, 0), (1, "fill", NOW, 2, 0)]
     assert has_finished(warehouse, "fill", NOW) and not has_finished(warehouse, "fill", later)
 
 

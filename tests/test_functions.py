@@ -65,7 +65,8 @@ def test_ids_grow_instead_of_losing_digits(evaluate):
     assert evaluate(*claims) == ["26S0000063", "26S123456789"]
     assert evaluate(*map(receivable_id, claims)) == ["ARI0000063", "ARI123456789"]
     assert evaluate(*map(claim_number, claims), claim_number(F.lit("legacy-7"))) == [63, 123_456_789, None]
-    assert evaluate(provider_id("1026", F.lit(101)), provider_id("1026", F.lit(100_000))) == ["P102600101", "P1026100000"]
+    providers = [provider_id("1026", F.lit(number)) for number in (101, 100_000)]
+    assert evaluate(*providers) == ["P102600101", "P1026100000"]
 
 
 def test_placeholder_phones_are_well_formed_and_varied(spark):

@@ -62,7 +62,10 @@ def test_a_staged_claim_is_never_overwritten(spark, warehouse):
 
 
 def test_after_a_take_over_numbers_go_on_from_the_highest_in_use(spark, warehouse, tmp_path):
-    exported = {CLAIMS: [claim("26S0000041"), claim("legacy")], STAGED_CLAIMS: [claim("26O0000007", reject_reasons=["x"])]}
+    exported = {
+        CLAIMS: [claim("26S0000041"), claim("legacy")],
+        STAGED_CLAIMS: [claim("26O0000007", reject_reasons=["x"])],
+    }
     take_over(warehouse, write_tables(tmp_path, exported), exported)
     assert values(take_in(warehouse, submissions(spark, 1), NOW, into=[STAGED_CLAIMS]), "clcl_id") == ["26O0000042"]
     assert values(warehouse.read(REJECTS), "clcl_id", "rjct_reas") == [("26O0000007", "x")]

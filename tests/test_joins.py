@@ -30,7 +30,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_of_that_key(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS text")
+    ids = spark.range(90_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS text")
     latest = rows.groupBy("key").agg(F.max("text").alias("latest"))
 
     def splits(joined) -> bool:
@@ -43,7 +44,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_of_that_key(spark, confi
 
 
 def test_changed_rows_take_the_place_of_stored_ones(spark):
-    stored, changed = (spark.sql(f"VALUES {rows} AS t(id, text)") for rows in ("(1, 'a'), (2, 'b')", "(2, 'c'), (3, 'd')"))
+    stored = spark.sql("VALUES (1, 'a'), (2, 'b') AS stored(id, text)")
+    changed = spark.sql("VALUES (2, 'c'), (3, 'd') AS changed(id, text)")
     assert values(merge_rows(stored, changed, ["id"]), "id", "text") == [(1, "a"), (2, "c"), (3, "d")]
 
 

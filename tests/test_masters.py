@@ -119,8 +119,10 @@ def test_suggestions_equal_comparing_everyone_with_everyone(spark, crowded_above
         ]
         nearest, meme_id = min(distances)
         if nearest in (1, 2):
-            expected.append((patient["submission_id"], meme_id, nearest, len({d for d in distances if d[0] == nearest})))
+            tied = {other_id for distance, other_id in distances if distance == nearest}
+            expected.append((patient["submission_id"], meme_id, nearest, len(tied)))
 
-    found = member_match_suggestions(frame(spark, SUBMISSIONS, *patients), frame(spark, MEMBERS, *members), crowded_above)
+    submissions = frame(spark, SUBMISSIONS, *patients)
+    found = member_match_suggestions(submissions, frame(spark, MEMBERS, *members), crowded_above)
     assert len(expected) > 50
     assert values(found, *found.columns) == expected

@@ -1,6 +1,7 @@
 """Storing tables: what a reader sees after each kind of change, and when."""
 
 import os
+import shutil
 from random import Random
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from claimloom.plans.maintenance import compact_tables
 from claimloom.sources.files import FileSystem, SchemaMismatch, read_checked_table
 from claimloom.sources.scratch import materialize, passing_scratch, shared_folder
 from claimloom.sources.tables import LONG, TEXT, Table
-from claimloom.sources.warehouse import Warehouse, append, open_table, replace, upsert
+from claimloom.sources.warehouse import Overtaken, Warehouse, append, open_table, replace, upsert
 from tests.builders import NOW, frame, store, values, write_tables
 
 NOTES = Table("notes", dict(id=LONG, text=TEXT), key=("id",))
@@ -36,7 +37,7 @@ def test_any_sequence_of_changes_reads_like_a_dictionary(spark, warehouse):
         elif kind == "R":
             change, expected = replace(NOTES, notes(spark, texts)), {}
         else:
-            texts = {id_: random.choice(["red", "green"]) for id_, text in expected.items() if text == "red" and id_ % 3}
+            texts = {id_: random.choice(["red", "green"]) for id_ in expected if expected[id_] == "red" and id_ % 3}
             expected = {id_: text for id_, text in expected.items() if text != "red"}
             change = replace(NOTES, notes(spark, texts), where="text = 'red'")
         warehouse.publish([warehouse.write(change)])
@@ -68,7 +69,7 @@ def test_a_reader_keeps_its_version_while_others_publish(spark, warehouse):
 def test_an_overtaken_writer_fails(spark, warehouse):
     slower = Warehouse(spark, warehouse.root)
     store(warehouse, NOTES, dict(id=1, text="first"))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(Overtaken):
         store(slower, NOTES, dict(id=1, text="second"))
     assert contents(warehouse) == [(1, "first")]
 
@@ -102,6 +103,13 @@ def test_a_warehouse_can_start_from_another(spark, warehouse, tmp_path):
     assert values(open_table(spark, warehouse.root, NOTES), "text") == ["c"]
 
 
+def test_a_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    store(warehouse, NOTES, dict(id=1, text="a"))
+    restored = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "restored")))
+    assert contents(restored) == [(1, "a")]
+    assert all("/restored/" in file for file in restored.read(NOTES).inputFiles())
+
+
 def test_missing_and_mistyped_tables_are_refused(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         warehouse.adopt(str(tmp_path), [NOTES])
