@@ -15,6 +15,7 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,18 +35,18 @@ from claimloom.rules import Rules
 from claimloom.session import build_session
 from claimloom.sources import tables
 from claimloom.sources.feeds import read_feeds
-from claimloom.sources.files import read_checked_table
+from claimloom.sources.files import SchemaMismatch, read_checked_table
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import alerts, processing, totals
 from claimloom.streaming.inbox import Pace
 
+# The jobs that may create their warehouse. For all others a missing one is more likely a typing error.
+FIRST_JOBS = (maintenance.take_over, masters.stage_feeds, masters.load_members, masters.load_providers)
+
 JOBS = (
-    maintenance.take_over,
+    *FIRST_JOBS,
     lifecycle.process_day,
-    masters.stage_feeds,
-    masters.load_members,
     masters.upsert_members,
-    masters.load_providers,
     masters.refresh_providers,
     adjudication.adjudicate,
     intake.take_in,
@@ -134,10 +135,11 @@ OPTIONS = {
     "run_time": Option("--run-time", "the time that the run works as of, as in 2026-10-01T06:00", zoneless_time),
     "first_day": Option("--first-day", "first day of the period", date.fromisoformat),
     "last_day": Option("--last-day", "last day of the period", date.fromisoformat),
-    "cut_off": Option("--cut-off", "the past moment to report on", zoneless_time),
+    "cut_off": Option("--cut-off", "the end of the period that is closed", zoneless_time),
     "train_before": Option("--train-before", "learn from the rows before this time", zoneless_time),
     "mature_before": Option("--mature-before", "debts older than this have had time to be repaid", zoneless_time),
     "model_dir": Option("--model-dir", "new folder for the trained model and its quality figures"),
+    "output_dir": Option("--keep-in", "folder in which to keep the tables that the query writes"),
     "percent": Option("--percent", "the deduction to try", Decimal),
     "start_after": Option("--start-after", "the last number issued before the first run", int),
     "rules": Option("--rules", "JSON file with the collection rules that differ from the standard", rules_file),
@@ -161,8 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command. A stream is awaited; rows are written to ``--output``, or else the first ones are shown."""
-    given = {name: value for name, value in vars(arguments).items() if name in OPTIONS and value is not None}
-    values = {name: OPTIONS[name].open(spark, value) for name, value in given.items()}
+    values = _open_options(spark, arguments)
     result = arguments.function(spark, **values) if "data_dir" in values else arguments.function(**values)
     if isinstance(result, payment.Payments):
         result = result.outcomes
@@ -182,6 +183,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
+def _open_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Any]:
+    given = {name: value for name, value in vars(arguments).items() if name in OPTIONS and value is not None}
+    try:
+        values = {name: OPTIONS[name].open(spark, value) for name, value in given.items()}
+    except (AnalysisException, SchemaMismatch) as error:
+        raise SystemExit(f"claimloom: cannot read the input: {error}") from error
+    if "warehouse" in values and not values["warehouse"].version and arguments.function not in FIRST_JOBS:
+        raise SystemExit(f"claimloom: there is no warehouse in {arguments.warehouse}; start one with take-over")
+    return values
+
+
 def _add_command(commands, function: Callable) -> None:
     description, signature = inspect.getdoc(function).replace("``", ""), inspect.signature(function)
     summary = description.splitlines()[0].split(". ")[0].removesuffix(".") + "."
@@ -189,7 +201,8 @@ def _add_command(commands, function: Callable) -> None:
     command.set_defaults(function=function)
     for name, parameter in signature.parameters.items():
         if option := OPTIONS.get(name):
-            required = parameter.default is parameter.empty
+            # Dates and times must always be given, so that no report is run as of a default day by accident.
+            required = parameter.default is parameter.empty or isinstance(parameter.default, date)
             command.add_argument(option.flag, dest=name, type=option.parse, required=required, help=option.help)
     if signature.return_annotation in (DataFrame, payment.Payments):
         command.add_argument("--output", help="new folder to write all resulting rows to, as Parquet")

@@ -68,27 +68,22 @@ class Period:
         return days_past - days_between(time, moment(self.first_run))
 
 
-def live_cases(cases: DataFrame, receivables: DataFrame) -> DataFrame:
-    """The start of a worklist: the cases that are not over yet. Finished ones are never touched again."""
-    return with_receivables(cases.filter(is_live()), receivables)
-
-
 def with_receivables(cases: DataFrame, receivables: DataFrame) -> DataFrame:
-    """Add each case's payee, claim and, as ``receivable``, its current status and balance."""
+    """The start of a worklist: each case with its payee, claim and, as ``receivable``, current status and balance."""
     return cases.join(receivables.select(*RECEIVABLE_KEY, *_receivable_facts()), list(RECEIVABLE_KEY), "left")
 
 
-def eligible_receivables(receivables: DataFrame, cases: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Worklist rows, without a status, for the collectable debts that have no case. Their age is not tested yet."""
-    collectable = is_active() & is_collectable_kind(rules) & (F.col("acpr_net_amt") >= rules.collection_minimum)
-    uncased = receivables.filter(collectable).join(cases.select(*RECEIVABLE_KEY), list(RECEIVABLE_KEY), "left_anti")
-    return uncased.select(*RECEIVABLE_KEY, "acpr_create_dt", "acpr_net_amt", *_receivable_facts())
+def eligible_receivables(receivables: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The debts that are worth a case once they are old enough."""
+    large_enough = F.col("acpr_net_amt") >= rules.collection_minimum
+    return receivables.filter(is_active() & is_collectable_kind(rules) & large_enough)
 
 
-def live_and_eligible(cases: DataFrame, receivables: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The start of the worklist of a run that opens cases."""
-    uncased = eligible_receivables(receivables, cases, rules)
-    return live_cases(cases, receivables).unionByName(uncased, allowMissingColumns=True)
+def add_new_debts(worklist: DataFrame, eligible: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add a row without a status for each eligible receivable that has never had a case."""
+    uncased = eligible.join(cases.select(*RECEIVABLE_KEY), list(RECEIVABLE_KEY), "left_anti")
+    added = uncased.select(*RECEIVABLE_KEY, "acpr_create_dt", "acpr_net_amt", *_receivable_facts())
+    return worklist.unionByName(added, allowMissingColumns=True)
 
 
 def classify_providers(
@@ -235,6 +230,7 @@ def new_events(worked: DataFrame) -> DataFrame:
 
 
 def is_live() -> Column:
+    """The case is not over yet. Collection never touches the others again."""
     return F.col("status").isin(*CaseStatus.LIVE)
 
 

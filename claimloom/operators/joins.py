@@ -36,12 +36,15 @@ def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """All rows of ``history`` whose ``key`` occurs in ``batch``, and few others, found without shuffling the history.
 
     Ids are handed out in ascending order, so the range of the batch's ids lets Parquet skip most of the history. What
-    is read all the same is tested against a bitmap of their hashes. The bitmap has a fixed size: a batch of tens of
-    millions of ids fills it up and lets more rows through, but never loses one.
+    is read all the same is tested against a bitmap of their hashes. The bitmap has a fixed size, so it is left out
+    for a batch of so many ids that they would fill it up.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
+    low, high, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = history.filter(F.col(key).between(low, high))
+    if count > 64 * _BITMAP_WORDS:
+        return in_range
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return history.filter(F.col(key).between(low, high)).join(F.broadcast(bitmap), marked, "left_semi")
+    return in_range.join(F.broadcast(bitmap), marked, "left_semi")

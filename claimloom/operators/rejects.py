@@ -29,7 +29,7 @@ def reject_reason() -> Column:
     return translate_code("clcl_cur_sts", REJECT_REASONS)
 
 
-def reject_failed(judged: DataFrame) -> DataFrame:
+def reject_failed(decided: DataFrame) -> DataFrame:
     """Pass the rejecting status of the claims marked ``failed`` on to their lines, and file its reason.
 
     A failed match is filed every time. A failed date or tax-id check is not filed again if it is on file already.
@@ -38,7 +38,7 @@ def reject_failed(judged: DataFrame) -> DataFrame:
     unmatched = F.col("clcl_cur_sts").isin(ClaimStatus.NO_MEMBER, ClaimStatus.NO_PROVIDER)
     owed = failed & (unmatched | ~is_true(F.array_contains("reject_reasons", reason)))
     lines = F.when(failed, lines_in_status()).otherwise(F.col("lines"))
-    return judged.withColumns({"lines": lines} | _filing(judged, owed, reason))
+    return decided.withColumns({"lines": lines} | _filing(decided, owed, reason))
 
 
 def backfill_rejects(staged: DataFrame) -> DataFrame:

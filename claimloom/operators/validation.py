@@ -1,6 +1,6 @@
 """The checks that a staged claim must pass: member, provider, service dates, tax id and completeness.
 
-A check has two halves. The first adds findings to a claim, which is where the joins are. The second, ``judge``, turns
+A check has two halves. The first adds findings to a claim, which is where the joins are. Then ``apply_checks`` turns
 findings into ids and a status. It looks only at the claims in the check's queue, so repeating a check changes nothing.
 
 The masters have no keys, and one NPI may be on a large share of all claims. Each master is therefore first reduced
@@ -17,7 +17,7 @@ from claimloom.functions.columns import count_or_zero, is_true
 from claimloom.functions.dates import month_start
 from claimloom.functions.text import code_key, cut, text_key
 from claimloom.operators.intake import lines_in_status
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, narrow_to
 from claimloom.operators.rejects import reject_failed
 from claimloom.sources.scratch import materialize
 
@@ -58,12 +58,12 @@ def validate(staged: DataFrame, members: DataFrame, providers: DataFrame, key: s
     entries = _with_tax_verdict(entries.withColumn("prpr_id", F.coalesce("prpr_id", "found_prpr_id")), providers)
     findings = entries.groupBy(key, "found_prpr_id").agg(F.bool_or("bad_tax_id").alias("bad_tax_id"))
     found = _with_member(staged.withColumn("bad_dates", _has_bad_dates()).join(findings, key, "left"), members)
-    return judge(found, MEMBER, PROVIDER, SERVICE_DATES, TAX_ID)
+    return apply_checks(found, MEMBER, PROVIDER, SERVICE_DATES, TAX_ID)
 
 
 def match_members(staged: DataFrame, members: DataFrame) -> DataFrame:
     """The claims that were waiting for a member, each with its member or rejected, and its number of ``candidates``."""
-    return judge(_with_member(staged.filter(MEMBER.queue), members), MEMBER)
+    return apply_checks(_with_member(staged.filter(MEMBER.queue), members), MEMBER)
 
 
 def match_providers(staged: DataFrame, providers: DataFrame) -> DataFrame:
@@ -71,12 +71,12 @@ def match_providers(staged: DataFrame, providers: DataFrame) -> DataFrame:
     queue = staged.filter(PROVIDER.queue)
     entries = _with_hits(_provider_entries(queue, "clcl_id"), providers, "clcl_id")
     findings = entries.select("clcl_id", *_HITS, "found_prpr_id", "matched_role").distinct()
-    return judge(queue.join(findings, "clcl_id", "left").fillna(0, list(_HITS)), PROVIDER)
+    return apply_checks(queue.join(findings, "clcl_id", "left").fillna(0, list(_HITS)), PROVIDER)
 
 
 def check_service_dates(staged: DataFrame) -> DataFrame:
     """The matched claims. Those with a missing line date, or dates in more than one calendar month, are rejected."""
-    return judge(staged.filter(SERVICE_DATES.queue).withColumn("bad_dates", _has_bad_dates()), SERVICE_DATES)
+    return apply_checks(staged.filter(SERVICE_DATES.queue).withColumn("bad_dates", _has_bad_dates()), SERVICE_DATES)
 
 
 def check_tax_ids(staged: DataFrame, providers: DataFrame) -> DataFrame:
@@ -84,10 +84,10 @@ def check_tax_ids(staged: DataFrame, providers: DataFrame) -> DataFrame:
     queue = staged.filter(TAX_ID.queue)
     entries = _with_tax_verdict(_provider_entries(queue, "clcl_id"), providers)
     findings = materialize(entries.filter("bad_tax_id").select("clcl_id", "bad_tax_id").distinct())
-    return judge(queue.join(findings, "clcl_id", "left"), TAX_ID)
+    return apply_checks(queue.join(findings, "clcl_id", "left"), TAX_ID)
 
 
-def judge(found: DataFrame, *checks: Check) -> DataFrame:
+def apply_checks(found: DataFrame, *checks: Check) -> DataFrame:
     """Apply the checks in order to claims that carry their findings. The first one that fails decides the status.
 
     Adds ``failed`` on the rejected claims, and ``changed`` on those and on all that were given an id.
@@ -101,9 +101,9 @@ def judge(found: DataFrame, *checks: Check) -> DataFrame:
             updates["_matched"] = F.col("_matched") | is_true(ready)
         claims = claims.withColumns(updates)
     failed, status = F.isnotnull("_rejection"), F.coalesce("_rejection", "clcl_cur_sts")
-    judged = claims.withColumns({"clcl_cur_sts": status, "failed": failed, "changed": failed | F.col("_matched")})
+    decided = claims.withColumns({"clcl_cur_sts": status, "failed": failed, "changed": failed | F.col("_matched")})
     findings = (f"found_{name}" for check in checks for name in check.fills)
-    return reject_failed(judged.drop("_rejection", "_matched", *findings))
+    return reject_failed(decided.drop("_rejection", "_matched", *findings))
 
 
 def final_validation(staged: DataFrame) -> DataFrame:
@@ -125,6 +125,21 @@ def missing_detail() -> Column:
     )
 
 
+def members_named_on(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """At least the members that the claims can match, so that a small batch need not shuffle a large master."""
+
+    def person(prefix: str) -> Column:
+        return F.xxhash64(text_key(f"{prefix}first_name"), text_key(f"{prefix}last_name"), "birth_dt").alias("_person")
+
+    return narrow_to(members.select("*", person("")), claims.select(person("meme_")), "_person").drop("_person")
+
+
+def providers_named_on(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """At least the master rows of the NPIs on the claims."""
+    named = _provider_entries(claims, "clcl_id")
+    return narrow_to(providers.withColumn("npi", code_key("prpr_npi")), named, "npi").drop("npi")
+
+
 def _is_submitted() -> Column:
     return F.col("clcl_cur_sts").eqNullSafe(ClaimStatus.SUBMITTED)
 

@@ -125,7 +125,12 @@ def resume_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def _validated(warehouse: Warehouse, staged: DataFrame, key: str = "clcl_id") -> DataFrame:
-    return validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS), key)
+    members, providers = warehouse.read(MEMBERS), warehouse.read(PROVIDERS)
+    if warehouse.is_large(MEMBERS):
+        members = validation.members_named_on(staged, members)
+    if warehouse.is_large(PROVIDERS):
+        providers = validation.providers_named_on(staged, providers)
+    return validation.validate(staged, members, providers, key)
 
 
 def _check(

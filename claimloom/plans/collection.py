@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.codes import CaseEvent, JobId
 from claimloom.functions.dates import moment
+from claimloom.functions.receivables import is_owed
 from claimloom.operators import collection, write_off
 from claimloom.operators.collection import Period, Stage
 from claimloom.operators.joins import merge_rows
@@ -59,7 +60,7 @@ def collect_debts(
 def write_off_debts(warehouse: Warehouse, run_time: datetime, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Forgive the small leftovers of closed cases. Returns the write-off summary."""
     with JobRun(warehouse, "write_off_debts", run_time) as run:
-        closed = _write_off(run, warehouse.read(CASES).withColumn("run_time", moment(run_time)), rules)
+        closed = _write_off(run, _cases_with_debt(warehouse).withColumn("run_time", moment(run_time)), rules)
         closed = run.step_and_read("Empty the written-off cases", upsert(CASES, closed))
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
     return run.written(WRITE_OFF_SUMMARY).select(*WRITE_OFF_SUMMARY.columns)
@@ -88,8 +89,9 @@ def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
 
         # No run stamps a closed case, so a worked case that is closed was closed at the time of its stamp.
         changed = worked.select(*CASES.columns)
-        ended = warehouse.read(CASES).filter(~collection.is_live()).withColumn("run_time", moment(period.first_run))
-        cases = ended.unionByName(changed.withColumn("run_time", F.col("updt_dtm")))
+        ended = _cases_with_debt(warehouse).filter(~collection.is_live())
+        cases = changed.withColumn("run_time", F.col("updt_dtm"))
+        cases = cases.unionByName(ended.withColumn("run_time", moment(period.first_run)))
         closed = checkpoint(_write_off(run, cases, rules))
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
         final = merge_rows(changed, closed.select(*CASES.columns), RECEIVABLE_KEY)
@@ -99,15 +101,15 @@ def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
 
 def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -> DataFrame:
     """Join to the cases only what the chosen stages need, and run those stages."""
-    cases, receivables = warehouse.read(CASES), warehouse.read(RECEIVABLES)
+    live = warehouse.read(CASES).filter(collection.is_live())
+    worklist = collection.with_receivables(live, warehouse.read_for(RECEIVABLES, live, "acpr_ref_id"))
     if Stage.OPEN in stages:
-        worklist = collection.live_and_eligible(cases, receivables, rules)
-    else:
-        worklist = collection.live_cases(cases, receivables)
+        eligible = collection.eligible_receivables(warehouse.read(RECEIVABLES), rules)
+        worklist = collection.add_new_debts(worklist, eligible, warehouse.read_for(CASES, eligible, "acpr_ref_id"))
     if Stage.TRANSITION in stages:
         worklist = collection.flag_holds(worklist, warehouse.read(LEDGER))
     if stages != Stage.TRANSITION:
-        worklist = checkpoint(worklist)
+        worklist = checkpoint(worklist) if warehouse.is_large(CLAIMS) else worklist
         claims = warehouse.read_for(CLAIMS, worklist, "clcl_id")
         worklist = collection.classify_providers(worklist, claims, warehouse.read(PROVIDERS), rules)
     return collection.work_cases(worklist, period, stages, rules)
@@ -124,6 +126,11 @@ def _deliver(run: JobRun, worked: DataFrame, stages: Stage) -> None:
         run.step("Deliver the letters", append(LETTERS, letters.orderBy("run_time", "provider_type", *RECEIVABLE_KEY)))
 
 
+def _cases_with_debt(warehouse: Warehouse) -> DataFrame:
+    """At least the cases on which something is still owed."""
+    return warehouse.read_for(CASES, warehouse.read(RECEIVABLES).filter(is_owed()), "acpr_ref_id")
+
+
 def _write_off(run: JobRun, cases: DataFrame, rules: Rules) -> DataFrame:
     """Write off and post everything but the cases, which are returned for the caller to store."""
     selected = write_off.select_write_offs(run.warehouse.read(RECEIVABLES), cases, rules)

@@ -1,5 +1,6 @@
 """Jobs that hand stored data to others: letters to the mail room, summaries to analysts, tables to the archive."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
@@ -28,6 +29,8 @@ from claimloom.sources.tables import (
 )
 from claimloom.sources.warehouse import Warehouse, append, replace, upsert
 
+logger = logging.getLogger(__name__)
+
 _XML_OPTIONS = {
     "rootTag": "letters",
     "rowTag": "letter",
@@ -62,6 +65,7 @@ def export_letters(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         printable = {name: F.regexp_replace(name, _NOT_IN_XML, "") for name, kind in LETTER.items() if kind == TEXT}
         letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time)).withColumns(printable)
         run.step("Write the letters as XML", replace(export, letters.select(*LETTER)))
+    logger.info("The letters of %s are in %s", run_time, warehouse.parts(export)[0].path)
     return warehouse.read(export)
 
 

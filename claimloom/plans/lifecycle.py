@@ -9,7 +9,7 @@ from claimloom.plans.intake import take_in
 from claimloom.plans.payment import pay_claims
 from claimloom.plans.recovery import post_recoveries
 from claimloom.rules import STANDARD_RULES, Rules
-from claimloom.sources.files import read_tables
+from claimloom.sources.files import read_checked_table
 from claimloom.sources.tables import PAYMENT_REQUESTS, RECOVERY_PAYMENTS, STAGED_CLAIMS, SUBMISSIONS
 from claimloom.sources.warehouse import Warehouse
 
@@ -20,8 +20,9 @@ def process_day(warehouse: Warehouse, input_folder: str, run_time: datetime, rul
     Every job publishes on its own. After a stop, call this again with the same ``run_time``: it goes on with the
     first job that had not finished.
     """
-    submissions, requests, repayments = read_tables(
-        warehouse.spark, input_folder, SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS
+    submissions, requests, repayments = (
+        read_checked_table(warehouse.spark, input_folder, table)
+        for table in (SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS)
     )
     jobs = [
         (take_in, dict(submissions=submissions, into=[STAGED_CLAIMS])),

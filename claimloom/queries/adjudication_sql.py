@@ -93,24 +93,24 @@ FROM (
 )"""
 
 
-def _verdicts(status: str, judged: str) -> str:
+def _verdicts(status: str, decided: str) -> str:
     return f"""
 SELECT clcl_id, if(failed, '{status}', '16') AS clcl_cur_sts, {_reason("clcl_cur_sts")} AS rjct_reas,
     if(failed, coalesce(len(lines), 0), 0)::INT AS lines_marked,
     failed AND list_contains(reject_reasons, rjct_reas) IS NOT TRUE AS reject_added
-FROM ({judged})"""
+FROM ({decided})"""
 
 
 def _date_check(staged: str) -> str:
-    judged = f"""
+    decided = f"""
     SELECT clcl_id, lines, reject_reasons, flatten([[l.cdml_from_dt, l.cdml_to_dt] FOR l IN lines]) AS dates,
         (list_count(dates) < len(dates) OR list_unique([strftime(d, '%Y-%m') FOR d IN dates]) > 1) IS TRUE AS failed
     FROM {staged} WHERE clcl_cur_sts = '16' AND meme_ck IS NOT NULL AND meme_id IS NOT NULL AND prpr_id IS NOT NULL"""
-    return _verdicts("13", judged)
+    return _verdicts("13", decided)
 
 
 def _tax_check(staged: str) -> str:
-    judged = f"""
+    decided = f"""
     SELECT clcl_id, lines, reject_reasons, EXISTS (
         SELECT 1 FROM ({_npi_pairs(staged)}) pair
         WHERE pair.clcl_id = claim.clcl_id AND master_id = claim.prpr_id AND part IN ('85', '77')
@@ -118,7 +118,7 @@ def _tax_check(staged: str) -> str:
                 OR upper(trim(clpr_tax, ' ')) <> upper(trim(mctn_id, ' ')))
     ) AS failed
     FROM {staged} claim WHERE clcl_cur_sts = '16' AND meme_id IS NOT NULL AND prpr_id IS NOT NULL"""
-    return _verdicts("14", judged)
+    return _verdicts("14", decided)
 
 
 def _updated(staged: str, verdicts: str, *columns: str) -> str:

@@ -73,7 +73,7 @@ def collection_letters_due(spark: SparkSession, data_dir: str, run_time: datetim
     """Send the letters that are due on the cases as they stand, and return them with name and address."""
     warehouse = trial_warehouse(spark, data_dir, *_CLASSING)
     collect_debts(warehouse, run_time, stages=Stage.LETTER)
-    return warehouse.read(LETTERS).select(*LETTER)
+    return warehouse.read(LETTERS).select(*LETTER).sort("provider_type", *_KEY)
 
 
 def collection_stop_letters(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -130,7 +130,8 @@ def write_off_provider_balances(spark: SparkSession, data_dir: str) -> DataFrame
 
 def write_off_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the write-off batch, and return its summary."""
-    return write_off_debts(trial_warehouse(spark, data_dir, RECEIVABLES, CASES), run_time).select(*WRITE_OFF)
+    summary = write_off_debts(trial_warehouse(spark, data_dir, RECEIVABLES, CASES), run_time)
+    return summary.select(*WRITE_OFF).sort("prpr_id", *_KEY)
 
 
 def write_off_postings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -9,7 +9,7 @@ layouts(feed, width, id_fields) AS (
     VALUES ('person', 6, [1]), ('employee', 4, [1]), ('contact', 3, [1]),
            ('entity_address', 2, [1, 2]), ('address', 5, [1, 5]), ('state', 4, [1])
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT file_id, line_no, feed, raw_line, [nullif(part, '') FOR part IN parts] AS f,
         CASE
             WHEN width IS NULL THEN 'unknown feed'
@@ -20,7 +20,7 @@ judged_lines AS (
         END AS problem
     FROM split_lines LEFT JOIN layouts USING (feed)
 ),
-good_lines AS (SELECT *, try_cast(f[1] AS BIGINT) AS id FROM judged_lines WHERE problem IS NULL)"""
+good_lines AS (SELECT *, try_cast(f[1] AS BIGINT) AS id FROM checked_lines WHERE problem IS NULL)"""
 
 _PEOPLE = r"""
 dated AS (
@@ -41,7 +41,7 @@ people AS (
 
 FEED_LINE_QUARANTINE = f"""
 WITH {_FEED_LINES}
-SELECT file_id, line_no, feed, raw_line, problem FROM judged_lines WHERE problem IS NOT NULL"""
+SELECT file_id, line_no, feed, raw_line, problem FROM checked_lines WHERE problem IS NOT NULL"""
 
 MEMBER_MASTER_LOAD = f"""
 WITH {_FEED_LINES}, {_PEOPLE}

@@ -9,7 +9,7 @@ from claimloom.functions.columns import is_true
 from claimloom.functions.dates import moment
 from claimloom.plans.adjudication import load_core
 from claimloom.plans.collection import write_off_debts
-from claimloom.plans.exports import ARCHIVED, archive_control_totals, archive_tables
+from claimloom.plans.exports import ARCHIVED, archive_control_totals, archive_of, archive_tables
 from claimloom.plans.lifecycle import process_day
 from claimloom.queries.trial import LAST_QUARTER_START, RUN_TIME, trial_warehouse
 from claimloom.reports import quality
@@ -54,15 +54,21 @@ def step_audit_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 
 def core_table_store(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, closed_before: datetime = LAST_QUARTER_START
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    cut_off: datetime = LAST_QUARTER_START,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Archive the core tables by month, and return the control totals of what is read back.
 
-    The first run takes the ledger only up to ``closed_before``; a second one appends the rest.
+    The first run takes the ledger only up to ``cut_off``; a second one appends the rest.
     """
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data_dir, output_dir=output_dir)
+    if warehouse.holds(archive_of(LEDGER)):
+        raise FileExistsError(f"{warehouse.root} already has an archive")
     tables = {table: read_checked_table(spark, data_dir, table) for table in ARCHIVED}
-    ledger, closed = tables[LEDGER], is_true(F.col("acrh_create_dt") < moment(closed_before))
+    ledger, closed = tables[LEDGER], is_true(F.col("acrh_create_dt") < moment(cut_off))
     archive_tables(warehouse, tables | {LEDGER: ledger.filter(closed)}, run_time)
     archive_tables(warehouse, {LEDGER: ledger.filter(~closed)}, run_time)
     return archive_control_totals(warehouse)

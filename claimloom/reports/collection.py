@@ -14,9 +14,11 @@ from claimloom.functions.receivables import count_events, in_time_order, is_reco
 from claimloom.functions.text import null_if_empty
 from claimloom.operators.collection import (
     Period,
+    add_new_debts,
     classify_providers,
+    eligible_receivables,
     flag_holds,
-    live_and_eligible,
+    is_live,
     with_receivables,
     work_cases,
 )
@@ -105,7 +107,8 @@ def letter_forecast(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The letters that each run of the period will send if nobody pays, so that the mail room can plan."""
-    worklist = flag_holds(live_and_eligible(cases, receivables, rules), ledger)
+    worklist = with_receivables(cases.filter(is_live()), receivables)
+    worklist = flag_holds(add_new_debts(worklist, eligible_receivables(receivables, rules), cases), ledger)
     worked = work_cases(classify_providers(worklist, claims, providers, rules), period, rules=rules)
     letters = worked.select("provider_type", "master_rows", "acpr_net_amt", F.inline_outer("letters"))
     return (

@@ -218,5 +218,5 @@ def stranded_receivables(receivables: DataFrame, cases: DataFrame, rules: Rules
         .when(closed, F.when(~F.col("under_limit"), "over write-off limit"))
         .when(~is_true(F.col("status").isin(*CaseStatus.LIVE)), "dead case")
     )
-    judged = lookup(with_case, payees, "prpr_id").select(*_KEY, "prpr_id", "acpr_net_amt", reason.alias("reason"))
-    return judged.dropna(subset="reason")
+    decided = lookup(with_case, payees, "prpr_id").select(*_KEY, "prpr_id", "acpr_net_amt", reason.alias("reason"))
+    return decided.dropna(subset="reason")

@@ -90,8 +90,8 @@ class Warehouse:
 
     # How many of a job's independent steps are submitted to Spark at the same time.
     parallel_steps = 8
-    # A table of fewer bytes than this is joined faster than it is narrowed down.
-    narrow_from_size = 32 << 20
+    # A table of up to this many bytes is joined faster than it is narrowed down.
+    narrow_from_size = 128 << 20
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -100,9 +100,14 @@ class Warehouse:
         self._state = {"version": 0, "tables": {}, "marks": {}}
         self.refresh()
 
+    @property
+    def version(self) -> int:
+        """The number of the version that this object reads; 0 if nothing has been published yet."""
+        return self._state["version"]
+
     def refresh(self) -> None:
         """Move on to the newest published version."""
-        if self._state["version"] and not self._files.exists(self._version_file(self._state["version"] + 1)):
+        if self.version and not self._files.exists(self._version_file(self.version + 1)):
             return
         newest = self._files.last_match(f"{self.root}/_versions/*.json")
         if newest:
@@ -131,6 +136,9 @@ class Warehouse:
     def holds(self, table: Table) -> bool:
         return bool(self.parts(table))
 
+    def is_large(self, table: Table) -> bool:
+        return sum(part.size for part in self.parts(table)) > self.narrow_from_size
+
     def has_updates(self, table: Table) -> bool:
         """Whether reading the table takes a join, because rows were upserted since it was last written whole."""
         return any(part.mode == Mode.UPSERT for part in self.parts(table))
@@ -139,11 +147,13 @@ class Warehouse:
         return self._assemble(table, self.parts(table))
 
     def read_for(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
-        """At least those rows of the table that a join with ``batch`` on the column ``key`` would find."""
-        parts = self.parts(table)
-        if sum(part.size for part in parts) < self.narrow_from_size:
-            return self._assemble(table, parts)
-        return self._assemble(table, parts, lambda rows: narrow_to(rows, batch, key))
+        """At least those rows of the table that a join with ``batch`` on the column ``key`` would find.
+
+        For a large table this reads the keys of ``batch`` twice, so they should be cheap to get.
+        """
+        if not self.is_large(table):
+            return self.read(table)
+        return self._assemble(table, self.parts(table), lambda rows: narrow_to(rows, batch, key))
 
     def write(self, change: Change) -> Written:
         table, rows, path = change.table, change.rows, self._new_folder(change.table)
@@ -179,7 +189,7 @@ class Warehouse:
         self._save(tables=tables, marks={**self._state["marks"], **(marks or {})})
 
     def _save(self, **changed) -> None:
-        state = self._state | changed | {"version": self._state["version"] + 1}
+        state = self._state | changed | {"version": self.version + 1}
         try:
             self._files.create_text(self._version_file(state["version"]), json.dumps(state))
         except FileExistsError as error:
@@ -190,7 +200,7 @@ class Warehouse:
         return f"{self.root}/_versions/{version:010d}.json"
 
     def _new_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/{self._state['version'] + 1:010d}-{uuid4().hex}"
+        return f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex}"
 
     def _assemble(self, table: Table, parts: list[Part], narrow=lambda rows: rows) -> DataFrame:
         """The last replacement with what it left standing and what was appended since, overlaid with the updates."""

@@ -48,3 +48,11 @@ def test_mistakes_are_reported_before_spark_starts(capsys, words, complaint):
     with pytest.raises(SystemExit):
         build_parser().parse_args(words.split())
     assert complaint in capsys.readouterr().err
+
+
+def test_a_mistyped_folder_starts_no_job(command, tmp_path):
+    with pytest.raises(SystemExit, match="there is no warehouse"):
+        command(f"load-core --warehouse {tmp_path}/bokos --run-time 2026-10-01")
+    with pytest.raises(SystemExit, match="cannot read the input"):
+        command(f"load-members --warehouse {tmp_path}/books --input {tmp_path}/fedes --run-time 2026-10-01")
+    assert not list(tmp_path.iterdir())

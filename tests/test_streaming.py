@@ -1,6 +1,7 @@
 """The streams end with what one pass over all rows gives, through redeliveries, restarts and a repeated batch."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -8,14 +9,30 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimloom.plans.payment import pay_claims
 from claimloom.plans.recovery import post_recoveries
+from claimloom.queries.adjudication_sql import CLAIM_ADJUDICATION
 from claimloom.queries.trial import trial_warehouse
 from claimloom.sources import tables
+from claimloom.sources.files import read_table
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming import alerts, processing, results_sql, totals
+from claimloom.streaming import alerts, processing, totals
 from claimloom.streaming.inbox import Pace
-from tests.builders import NOW, frame, receivable, repayment, store, values, write_file
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import (
+    NOW,
+    days_ago,
+    frame,
+    line,
+    posting,
+    receivable,
+    repayment,
+    request,
+    store,
+    submission,
+    values,
+    write_file,
+)
+from tests.comparison import assert_same_frames, assert_same_rows, assert_same_tables, run_sql
 from tests.outages import crashing_after_publishing
 
 ONE_FILE_AT_A_TIME = Pace(max_files_per_batch=1, clock=lambda: NOW)
@@ -36,10 +53,10 @@ def deliveries(messy_dir):
 
 
 @pytest.fixture
-def follow(spark, messy_dir, tmp_path):
+def follow(warehouse, messy_dir, tmp_path):
     def run(stream, sources: dict, *stored: tables.Table):
         """The first batch is published but not acknowledged, so after the restart Spark hands it over again."""
-        warehouse = trial_warehouse(spark, messy_dir, *stored)
+        warehouse.adopt(messy_dir, stored)
         inboxes = [str(tmp_path / table.name) for table in sources]
 
         def deliver(number: int) -> None:
@@ -61,59 +78,92 @@ def follow(spark, messy_dir, tmp_path):
     return run
 
 
-@pytest.fixture
-def assert_equals(messy_dir):
-    def compare(rows, sql: str) -> None:
-        expected = run_sql(sql, messy_dir)
-        assert expected.num_rows > 0
-        assert_same_rows(rows.toArrow(), expected)
-
-    return compare
-
-
 def test_claims_are_adjudicated_once_each(follow, deliveries, messy_dir):
     warehouse = follow(processing.stream_claims, deliveries(tables.SUBMISSIONS), tables.MEMBERS, tables.PROVIDERS)
     outcomes = warehouse.read(tables.SUBMISSION_OUTCOMES).toArrow()
-    expected = run_sql(results_sql.ADJUDICATED_SUBMISSIONS, messy_dir)
+    expected = run_sql(CLAIM_ADJUDICATION, messy_dir)
     assert_same_rows(outcomes.drop("clcl_id"), expected.drop("clcl_id"))
     assert_same_rows(outcomes.select(["clcl_id"]), expected.select(["clcl_id"]))
     places = (tables.CLAIMS, tables.REJECTS, tables.STAGED_CLAIMS)
     assert sum(warehouse.read(table).count() for table in places) == outcomes.num_rows
 
 
-def test_no_claim_is_paid_twice(follow, deliveries, assert_equals):
-    requests = deliveries(tables.PAYMENT_REQUESTS, "request_id")
-    warehouse = follow(processing.stream_payments, requests, tables.CLAIMS, tables.CLAIM_LINES)
-    assert_equals(processing.payment_positions(warehouse), results_sql.PAYMENT_POSITIONS)
-    debts = warehouse.read(tables.RECEIVABLES).union(warehouse.read(tables.RECEIVABLE_CONFLICTS))
-    assert debts.count() == warehouse.read(tables.PAYMENT_OUTCOMES).dropna(subset="acpr_type").count()
+def test_no_claim_is_paid_twice(spark, follow, deliveries, messy_dir):
+    core = (tables.CLAIMS, tables.CLAIM_LINES)
+    streamed = follow(processing.stream_payments, deliveries(tables.PAYMENT_REQUESTS, "request_id"), *core)
+    at_once = trial_warehouse(spark, messy_dir, *core)
+    paid = pay_claims(at_once, read_table(spark, messy_dir, tables.PAYMENT_REQUESTS), NOW)
+    assert_same_tables(streamed, at_once, [*core, tables.PAYMENT_OUTCOMES])
+    debts = streamed.read(tables.RECEIVABLES).union(streamed.read(tables.RECEIVABLE_CONFLICTS))
+    assert_same_frames(debts, paid.receivables.select(*debts.columns))
 
 
-def test_repayments_are_posted_in_the_order_of_arrival(follow, deliveries, assert_equals):
-    payments = deliveries(tables.RECOVERY_PAYMENTS, "payment_id")
-    warehouse = follow(processing.stream_recoveries, payments, tables.RECEIVABLES, tables.LEDGER)
-    assert_equals(processing.recovery_positions(warehouse), results_sql.RECOVERY_POSITIONS)
+def test_repayments_are_posted_in_the_order_of_arrival(spark, follow, deliveries, messy_dir):
+    books = (tables.RECEIVABLES, tables.LEDGER)
+    streamed = follow(processing.stream_recoveries, deliveries(tables.RECOVERY_PAYMENTS, "payment_id"), *books)
+    at_once = trial_warehouse(spark, messy_dir, *books)
+    post_recoveries(at_once, read_table(spark, messy_dir, tables.RECOVERY_PAYMENTS), NOW, order=["payment_id"])
+    assert_same_tables(streamed, at_once, [*books, tables.RECOVERY_OUTCOMES])
 
 
-def test_intake_volume_counts_each_submission_once(follow, deliveries, assert_equals):
-    warehouse = follow(totals.stream_intake_volume, deliveries(tables.SUBMISSIONS))
-    assert_equals(warehouse.read(totals.INTAKE_VOLUME), results_sql.INTAKE_VOLUME)
+def test_intake_volume_counts_each_submission_once_however_late(follow):
+    def received(submission_id: int, minutes: int, **more) -> dict:
+        return submission(submission_id, received_at=NOW + timedelta(minutes=minutes), **more)
 
+    first = received(7, 59, lines=[line("10"), None, line("5")])
+    batches = [
+        [first, first, received(8, 60, clcl_ntwk_ind=None, lines=None)],
+        [received(1, 0, clcl_ntwk_ind="IN"), received(9, -600_000)],
+        [first],
+    ]
+    volume = follow(totals.stream_intake_volume, {tables.SUBMISSIONS: batches}).read(totals.INTAKE_VOLUME)
+    assert values(volume, *volume.columns) == [
+        (NOW - timedelta(hours=10_000), "I", 1, 1, 100),
+        (NOW, "I", 2, 4, 115),
+        (NOW + timedelta(hours=1), "other", 1, 0, 0),
+    ]
 
-def test_ledger_totals_count_equal_rows_but_not_a_repeated_batch(follow, deliveries, assert_equals):
-    warehouse = follow(totals.stream_ledger_totals, deliveries(tables.LEDGER, resent=0), tables.RECEIVABLES)
-    assert_equals(warehouse.read(totals.LEDGER_TOTALS), results_sql.LEDGER_TOTALS)
 
-
-def test_a_bill_is_recognised_across_batches(follow, deliveries, assert_equals):
-    warehouse = follow(alerts.stream_resubmission_alerts, deliveries(tables.SUBMISSIONS, "submission_id"))
-    assert_equals(warehouse.read(alerts.RESUBMISSION_ALERTS), results_sql.RESUBMISSION_ALERTS)
-
-
-def test_a_pair_is_found_whichever_half_comes_first(follow, deliveries, assert_equals):
-    both = deliveries(tables.RECOVERY_PAYMENTS) | deliveries(tables.PAYMENT_REQUESTS)
-    warehouse = follow(alerts.stream_early_repayments, both)
-    assert_equals(warehouse.read(alerts.REPAYMENT_PAIRS), results_sql.REPAYMENT_PAIRS)
+def test_ledger_totals_count_equal_rows_but_not_a_repeated_batch(follow, warehouse):
+    store(warehouse, tables.RECEIVABLES, receivable("R1", "100"))
+    recovered = posting("R1", "R", "RECOVERY", 10)
+    batches = [
+        [recovered, recovered, posting("R1", "W", "HOLD ")],
+        [posting("R1", "W", "SWOF", 7), posting("R9", "R", "RECOVERY", None, acrh_create_dt=None)],
+        [recovered],
+    ]
+    monthly = follow(totals.stream_ledger_totals, {tables.LEDGER: batches}).read(totals.LEDGER_TOTALS)
+    assert values(monthly, *monthly.columns) == [("P1", "2026-09", 5, 30, 7, 1), ("none", "none", 1, 0, 0, 0)]
+
+
+def test_a_bill_is_recognised_across_batches(follow):
+    first, nameless = submission(1, received_at=days_ago(400)), dict(meme_last_name=" ")
+    batches = [
+        [first, submission(2, lines=[line("99")]), submission(3, **nameless)],
+        [submission(4, meme_first_name=" ADA"), submission(5, lines=[line("60"), line("40")]), first],
+        [submission(6, **nameless), submission(7, received_at=days_ago(401))],
+    ]
+    raised = follow(alerts.stream_resubmission_alerts, {tables.SUBMISSIONS: batches}).read(alerts.RESUBMISSION_ALERTS)
+    assert values(raised, *raised.columns) == [(4, 1, 1, 100, 399), (5, 1, 2, 100, 399), (7, 1, 3, 100, -1)]
+
+
+def test_a_pair_is_found_whichever_half_comes_first(follow):
+    just_too_late = NOW + timedelta(hours=72, microseconds=1)
+    early, asked = repayment(1, 5, "c1 ", received_at=days_ago(3)), request(2, "C2", received_at=NOW)
+    both = {
+        tables.RECOVERY_PAYMENTS: [
+            [early, repayment(4, 5, "", received_at=NOW)],
+            [repayment(2, None, "C2", received_at=NOW), repayment(3, 5, "C2", received_at=just_too_late)],
+            [early, repayment(5, 5, "C3", received_at=NOW)],
+        ],
+        tables.PAYMENT_REQUESTS: [
+            [asked, request(4, " ", received_at=NOW)],
+            [asked],
+            [request(1, "C1", received_at=NOW), request(5, "C3")],
+        ],
+    }
+    pairs = follow(alerts.stream_early_repayments, both).read(alerts.REPAYMENT_PAIRS)
+    assert values(pairs, *pairs.columns) == [(1, 1, "C1", 5, True), (2, 2, "C2", None, False), (5, 5, "C3", 5, False)]
 
 
 def test_a_batch_that_another_job_overtakes_is_worked_out_again(spark, warehouse, tmp_path):
