@@ -31,6 +31,7 @@ from claimloom.plans import (
     recovery,
 )
 from claimloom.queries.catalog import QUERIES
+from claimloom.reports.views import create_views
 from claimloom.rules import Rules
 from claimloom.session import build_session
 from claimloom.sources import tables
@@ -73,7 +74,6 @@ JOBS = (
     alerts.stream_resubmission_alerts,
     alerts.stream_early_repayments,
     maintenance.compact_tables,
-    maintenance.show_table,
     maintenance.show_runs,
 )
 
@@ -143,16 +143,22 @@ OPTIONS = {
     "percent": Option("--percent", "the deduction to try", Decimal),
     "start_after": Option("--start-after", "the last number issued before the first run", int),
     "rules": Option("--rules", "JSON file with the collection rules that differ from the standard", rules_file),
-    "table": Option("--table", "name of a table", table_named),
+    "statement": Option("--statement", "a Spark SQL query"),
     "tables": Option("--tables", "table names, separated by commas", lambda text: [*map(table_named, text.split(","))]),
 }
 
 
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Query the tables as they stand with Spark SQL. ``SHOW VIEWS`` lists them."""
+    create_views(warehouse, TABLES.values())
+    return warehouse.spark.sql(statement)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("claimloom", description="Health-insurance claims processing on Spark.")
     parser.add_argument("--master", help="Spark master, as in 'local[8]'; leave it out under spark-submit")
     jobs = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in (*JOBS, sql):
         _add_command(jobs, job)
     query = jobs.add_parser("query", help="Run a report, train a model, or try a job without changing any table.")
     queries = query.add_subparsers(required=True, metavar="name")

@@ -153,7 +153,7 @@ def _rates_among_strangers(patients: DataFrame, enrolled: DataFrame, member_coun
         lot = F.pmod(F.xxhash64(record, "draw", F.lit(record)), F.lit(lots)).alias("lot")
         return draws.groupBy("draw", lot).agg(F.min_by(record, F.xxhash64("draw", record)).alias(record))
 
-    pairs = winners(patients, "patient").join(winners(enrolled, "member"), ["draw", "lot"])
+    pairs = winners(patients, "patient").join(winners(enrolled, "member").hint("merge"), ["draw", "lot"])
     return _rates(pairs.groupBy(*_comparisons()).count().collect())
 
 

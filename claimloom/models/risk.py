@@ -61,7 +61,7 @@ class RiskModel:
             described = self._with_features(examples, rates, folder, training=True)
             vectors = described.select("label", array_to_vector(F.array(*self._features)).alias("features"))
             fitted = LogisticRegression(regParam=2 / rows, maxIter=50).fit(vectors)
-            intercept, weights = fitted.intercept, dict(zip(self._features, fitted.coefficients.tolist()))
+            intercept, weights = fitted.intercept, dict(zip(self._features, fitted.coefficients.toArray().tolist()))
         weights = {name: round(weight, _DECIMALS) for name, weight in weights.items()}
         folder.save("model", {"rates": rates, "intercept": round(intercept, _DECIMALS), "weights": weights})
 

@@ -12,7 +12,7 @@ from claimloom.functions.identifiers import CLAIM_NUMBER_DIGITS, claim_id
 from claimloom.functions.money import money
 from claimloom.functions.text import cut
 from claimloom.operators.ordering import Numbered, number_rows
-from claimloom.sources.tables import INTAKE_PROVIDERS, SERVICE, STAGED_CLAIMS
+from claimloom.sources.tables import SERVICE, STAGED_CLAIMS
 
 # The number of characters that staging keeps of each submitted text.
 FIELD_WIDTHS = {
@@ -110,13 +110,12 @@ def staged_lines(staged: DataFrame, *header_columns: str) -> DataFrame:
     )
 
 
-def staged_provider_entries(staged: DataFrame) -> DataFrame:
-    """One row per provider named on each newly staged claim, repeats included."""
-    entries = staged.select("*", F.posexplode("providers").alias("position", "entry"))
-    return entries.select(
-        "submission_id",
-        (F.col("position") + 1).alias("entry_no"),
+def staged_provider_entries(staged: DataFrame, *header_columns: str) -> DataFrame:
+    """One row per provider named on each staged claim, numbered from 1, repeats included."""
+    return staged.select("*", F.posexplode("providers").alias("position", "entry")).select(
+        *header_columns,
         "clcl_id",
+        (F.col("position") + 1).alias("entry_no"),
         "entry.*",
         F.col("clcl_input_dt").alias("clpr_dt"),
-    ).select(*INTAKE_PROVIDERS.columns)
+    )

@@ -52,7 +52,8 @@ def near_names(patients: DataFrame, members: DataFrame, crowded_above: int = CRO
     pairs = _within_reach(lookup(few, born_like(few), "birth_dt", "inner"))
     if not crowded:
         return pairs
-    index = _shortened(born_like(many), "member_first", "member_last")
+    # The index is a hundred times the size of the names. Spark's estimate misses that, and must not broadcast it.
+    index = _shortened(born_like(many), "member_first", "member_last").hint("merge")
     found = lookup(_shortened(many, "first", "last"), index, ["birth_dt", "shortened"], "inner")
     return pairs.unionByName(_within_reach(found).distinct())
 
@@ -67,8 +68,8 @@ def _within_reach(pairs: DataFrame) -> DataFrame:
 
 def _shortened(people: DataFrame, first: str, last: str) -> DataFrame:
     """One row per way to delete up to two characters from the full name. A position past the end deletes nothing."""
-    rows = people.repartition("birth_dt", first, last).withColumns({"_name": F.concat(first, last), "_at": F.lit(1)})
+    rows = people.withColumns({"_name": F.concat(first, last), "_at": F.lit(1)})
     for _ in range(MAX_SLIPS):
-        rows = rows.withColumn("_at", F.explode(F.sequence("_at", F.length("_name") + 1)))
+        rows = rows.repartition(*rows.columns).withColumn("_at", F.explode(F.sequence("_at", F.length("_name") + 1)))
         rows = rows.withColumn("_name", F.overlay("_name", F.lit(""), "_at", 1))
     return rows.select(*people.columns, F.xxhash64("_name").alias("shortened"))

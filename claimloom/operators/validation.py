@@ -131,13 +131,14 @@ def members_named_on(claims: DataFrame, members: DataFrame) -> DataFrame:
     def person(prefix: str) -> Column:
         return F.xxhash64(text_key(f"{prefix}first_name"), text_key(f"{prefix}last_name"), "birth_dt").alias("_person")
 
-    return narrow_to(members.select("*", person("")), claims.select(person("meme_")), "_person").drop("_person")
+    patients = claims.select(person("meme_"))
+    return members.select("*", person("")).transform(narrow_to(patients, "_person")).drop("_person")
 
 
 def providers_named_on(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """At least the master rows of the NPIs on the claims."""
     named = _provider_entries(claims, "clcl_id")
-    return narrow_to(providers.withColumn("npi", code_key("prpr_npi")), named, "npi").drop("npi")
+    return providers.withColumn("npi", code_key("prpr_npi")).transform(narrow_to(named, "npi")).drop("npi")
 
 
 def _is_submitted() -> Column:

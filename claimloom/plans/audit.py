@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from datetime import datetime
-from typing import Self
+from typing import NamedTuple, Self
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -21,20 +21,23 @@ LAST_RUN_ID = "last_run_id"
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Task:
-    """Work submitted to Spark. It yields a row count per logged step, and the files it wrote, if any."""
+class _Done(NamedTuple):
+    # One for each step that the work stands for.
+    row_counts: list[int]
+    files: Written | None
 
-    descriptions: list[str]
-    result: Future[tuple[list[int], Written | None]]
+
+class _Work(NamedTuple):
+    steps: list[str]
+    future: Future[_Done]
 
 
 class JobRun:
     """Use as a context manager around the steps of a job.
 
     Steps run side by side, and see the tables as they were when the run began. On leaving the block their changes,
-    ``marks`` and one log row per step are published together. If anything fails, only an error step and an error row
-    are published, and the exception goes on to the caller.
+    ``marks`` and one log row per step are published together. If anything fails, the other steps are cancelled, only
+    an error step and an error row are published, and the exception goes on to the caller.
     """
 
     def __init__(self, warehouse: Warehouse, job_name: str, run_time: datetime, job_id: str = JobId.CLAIMS):
@@ -43,37 +46,38 @@ class JobRun:
         self.job_id = job_id
         self.run_time = run_time
         self.run_id = _last_run_id(warehouse) + 1
-        self.marks: dict[str, Mark] = {finished_mark(job_name): run_time.isoformat()}
-        self._tasks: list[_Task] = []
+        self.marks: dict[str, Mark] = {_finished_mark(job_name): run_time.isoformat()}
+        self._work: list[_Work] = []
         self._pool = ThreadPoolExecutor(warehouse.parallel_steps)
+        self._tag = f"{job_name}-{uuid4().hex}"
 
     def step(self, description: str, change: Change) -> None:
         """A step that writes rows and logs how many."""
 
-        def write():
-            written = self.warehouse.write(change)
-            return [written.row_count], written
+        def write() -> _Done:
+            files = self.warehouse.write(change)
+            return _Done([files.row_count], files)
 
         self._submit([description], write)
 
     def step_and_read(self, description: str, change: Change) -> DataFrame:
         """Like ``step``, but wait for the rows and return them from their files, for later steps to build on."""
         self.step(description, change)
-        return self.warehouse.read_back(self._tasks[-1].result.result()[1])
+        return self._read_latest()
 
     def tally(self, rows: DataFrame, counts: Mapping[str, Column], change: Change | None = None) -> None:
         """Steps whose row counts are aggregates over ``rows``, with the one write, if any, that carries them out."""
 
-        def count():
-            written = self.warehouse.write(change) if change else None
-            return [value or 0 for value in rows.agg(*counts.values()).first()], written
+        def count() -> _Done:
+            files = self.warehouse.write(change) if change else None
+            return _Done([value or 0 for value in rows.agg(*counts.values()).first()], files)
 
         self._submit(list(counts), count)
 
     def store(self, change: Change) -> DataFrame:
         """Write rows that carry out the steps tallied next, and return them from their files."""
-        self._submit([], lambda: ([], self.warehouse.write(change)))
-        return self.warehouse.read_back(self._tasks[-1].result.result()[1])
+        self._submit([], lambda: _Done([], self.warehouse.write(change)))
+        return self._read_latest()
 
     def unanswered(self, calls: DataFrame, outcomes: Table, call_id: str) -> DataFrame:
         """The calls that no earlier run has answered in the table ``outcomes``."""
@@ -84,71 +88,88 @@ class JobRun:
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this run wrote to ``table``."""
-        return next(self.warehouse.read_back(files) for files in self._files() if files.table is table)
+        return next(self.warehouse.read_back(files) for files in self._all_files() if files.table is table)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, kind, error, traceback) -> None:
+        if error is not None:
+            self._fail(error)
+            return
         try:
-            if error is None:
-                self._publish()
-            elif isinstance(error, Exception):
-                self._log_failure(error)
-        finally:
-            self._pool.shutdown(cancel_futures=True)
-
-    def _submit(self, descriptions: list[str], work: Callable) -> None:
-        in_callers_job_group = inheritable_thread_target(self.warehouse.spark)(work)
-        self._tasks.append(_Task(descriptions, self._pool.submit(in_callers_job_group)))
-
-    def _files(self) -> list[Written]:
-        return [files for task in self._tasks if (files := task.result.result()[1])]
-
-    def _publish(self) -> None:
-        try:
-            steps = [step for task in self._tasks for step in zip(task.descriptions, task.result.result()[0])]
-            log = [
-                dict(step_id=step_id, step_desc=description, status=StepStatus.COMPLETED, rows_processed=count)
-                for step_id, (description, count) in enumerate(steps, start=1)
-            ]
-            files = [*self._files(), self._write_log(STEP_LOG, log)]
-        except Exception as error:
-            self._log_failure(error)
+            files = self._all_files()
+        except BaseException as step_error:
+            self._fail(step_error)
             raise
-        self.warehouse.publish(files, self.marks | {LAST_RUN_ID: self.run_id})
+        self._pool.shutdown()
+        self._publish(files)
+
+    def _submit(self, steps: list[str], work: Callable[[], _Done]) -> None:
+        spark = self.warehouse.spark
+
+        @inheritable_thread_target(spark)
+        def labelled() -> _Done:
+            spark.sparkContext.addJobTag(self._tag)
+            spark.sparkContext.setJobDescription(": ".join([self.job_name, *steps[:1]]))
+            return work()
+
+        self._work.append(_Work(steps, self._pool.submit(labelled)))
+
+    def _read_latest(self) -> DataFrame:
+        return self.warehouse.read_back(self._work[-1].future.result().files)
+
+    def _all_files(self) -> list[Written]:
+        """Wait for all steps, but no longer than until one of them fails."""
+        for finished in as_completed(work.future for work in self._work):
+            finished.result()
+        return [files for work in self._work if (files := work.future.result().files)]
+
+    def _publish(self, files: list[Written]) -> None:
+        steps = [step for work in self._work for step in zip(work.steps, work.future.result().row_counts)]
+        log = [
+            dict(step_id=step_id, step_desc=description, status=StepStatus.COMPLETED, rows_processed=count)
+            for step_id, (description, count) in enumerate(steps, start=1)
+        ]
+        self.warehouse.publish([*files, self._write_log(STEP_LOG, log)], self.marks | {LAST_RUN_ID: self.run_id})
         for description, count in steps:
             logger.info("Run %d, %s: %s: %d rows", self.run_id, self.job_name, description, count)
 
-    def _log_failure(self, error: Exception) -> None:
-        self._pool.shutdown(cancel_futures=True)
-        step_id, description = 1, f"Work out the changes of {self.job_name}"
-        for task in self._tasks:
-            if not task.result.cancelled() and task.result.exception() is error:
-                description = next(iter(task.descriptions), description)
-                break
-            step_id += len(task.descriptions)
-        step = dict(step_id=step_id, step_desc=description, status=StepStatus.ERROR, rows_processed=0)
-        cause = dict(step_id=step_id, user_def_msg=description, sys_def_msg=f"{type(error).__name__}: {error}")
+    def _fail(self, error: BaseException) -> None:
+        self._pool.shutdown(wait=False, cancel_futures=True)
         try:
+            self.warehouse.spark.sparkContext.cancelJobsWithTag(self._tag)
+            self._pool.shutdown()
+            step_id, description = self._step_that_raised(error)
+            step = dict(step_id=step_id, step_desc=description, status=StepStatus.ERROR, rows_processed=0)
+            cause = dict(step_id=step_id, user_def_msg=description, sys_def_msg=f"{type(error).__name__}: {error}")
             logs = [self._write_log(STEP_LOG, [step]), self._write_log(ERROR_LOG, [cause])]
             self.warehouse.publish(logs, {LAST_RUN_ID: self.run_id})
         except Exception as log_error:
             error.add_note(f"The failure could not be logged: {log_error}")
 
+    def _step_that_raised(self, error: BaseException) -> tuple[int, str]:
+        """The number and description of the failed step. A failure between steps counts as the next one."""
+        step_id, between_steps = 1, f"Work out the changes of {self.job_name}"
+        for work in self._work:
+            if not work.future.cancelled() and work.future.exception() is error:
+                return step_id, next(iter(work.steps), between_steps)
+            step_id += len(work.steps)
+        return step_id, between_steps
+
     def _write_log(self, log: Table, entries: list[dict]) -> Written:
         time = self.run_time
         run = dict(run_id=self.run_id, job_id=self.job_id, job_name=self.job_name, step_dtm=time, err_dtm=time)
         return self.warehouse.write_records(log, [run | entry for entry in entries])
 
 
-def finished_mark(job_name: str) -> str:
-    """The mark that holds the run time of the job's last completed run."""
-    return f"finished:{job_name}"
+def has_finished(warehouse: Warehouse, job_name: str, run_time: datetime) -> bool:
+    """Whether the last completed run of the job had this run time."""
+    return warehouse.mark(_finished_mark(job_name)) == run_time.isoformat()
 
 
-def has_finished(warehouse: Warehouse, job_name: str, run_time: datetime) -> bool:
-    return warehouse.mark(finished_mark(job_name)) == run_time.isoformat()
+def _finished_mark(job_name: str) -> str:
+    return f"finished:{job_name}"
 
 
 def _last_run_id(warehouse: Warehouse) -> int:

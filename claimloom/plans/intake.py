@@ -29,7 +29,7 @@ INTAKE_TABLES = {
     STAGED_CLAIMS: ("Add the claims to staging", lambda claims: claims),
     INTAKE_HEADERS: ("Write the headers with their totals", lambda claims: claims),
     INTAKE_LINES: ("Write the numbered lines", lambda claims: intake.staged_lines(claims, "submission_id")),
-    INTAKE_PROVIDERS: ("Write the provider entries", intake.staged_provider_entries),
+    INTAKE_PROVIDERS: ("Write the providers", lambda claims: intake.staged_provider_entries(claims, "submission_id")),
     INTAKE_PATIENTS: ("Write the patients", lambda claims: claims),
 }
 

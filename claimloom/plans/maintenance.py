@@ -53,11 +53,6 @@ def row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows).agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
 
 
-def show_table(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Show a table as it stands."""
-    return warehouse.read(table)
-
-
 def show_runs(warehouse: Warehouse) -> DataFrame:
     """Show the logged runs, newest first, with the number of their completed and failed steps."""
     status = F.col("status")

@@ -6,10 +6,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.codes import CaseEvent, CaseStatus
-from claimloom.functions.columns import is_true
-from claimloom.functions.receivables import count_events, is_write_off
-from claimloom.operators.collection import Period, Stage, count_new_events
+from claimloom.functions.dates import days_between, moment
+from claimloom.operators.collection import Period, Stage
 from claimloom.operators.write_off import provider_balances, write_off_candidates
 from claimloom.plans.collection import catch_up, collect_debts, write_off_debts
 from claimloom.plans.exports import export_letters
@@ -37,16 +35,8 @@ _CLASSING = (CASES, RECEIVABLES, CLAIMS, PROVIDERS)
 def collection_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily collection batch, and return every case with what the run did to it."""
     warehouse = trial_warehouse(spark, data_dir, *_CLASSING, LEDGER)
-    finished = warehouse.read(CASES).filter(~is_true(F.col("status").isin(*CaseStatus.LIVE)))
-    done = {
-        "opened": F.isnull("old_status"),
-        "stopped": count_new_events(CaseEvent.STOP_LETTERS) > 0,
-        "letters": count_new_events(*CaseEvent.LETTERS),
-        "letter_type": F.get("letters.letter_type", 0),
-    }
-    cases = collect_debts(warehouse, run_time).withColumns(done).unionByName(finished, allowMissingColumns=True)
-    listed = cases.select(*_KEY, "status", "acpr_net_amt", *done, "last_ltr_dt", "updt_dtm")
-    return listed.fillna({"opened": False, "stopped": False, "letters": 0})
+    cases_before = warehouse.read(CASES)
+    return reports.run_activity(cases_before, collect_debts(warehouse, run_time))
 
 
 def collection_case_opening(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -79,7 +69,7 @@ def collection_letters_due(spark: SparkSession, data_dir: str, run_time: datetim
 def collection_stop_letters(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Close the cases that have passed the last day of their calendar, and return them."""
     worked = collect_debts(trial_warehouse(spark, data_dir, *_CLASSING), run_time, stages=Stage.STOP)
-    age = F.datediff(F.lit(run_time.date()), "acpr_create_dt").alias("age_days")
+    age = days_between("acpr_create_dt", moment(run_time)).alias("age_days")
     return worked.filter("status != old_status").select(*_KEY, "provider_type", age, "acpr_net_amt", "status")
 
 
@@ -137,25 +127,8 @@ def write_off_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def write_off_postings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the write-off batch, and return every receivable as the receivables, cases and ledger then show it."""
     warehouse = trial_warehouse(spark, data_dir, RECEIVABLES, CASES, LEDGER)
-    selected = write_off_debts(warehouse, run_time).select(*_KEY, F.lit(True).alias("written_off"))
-    postings = warehouse.read(LEDGER).filter(is_write_off()).groupBy(*_KEY).agg(F.count("*").alias("swof_rows"))
-    cases = warehouse.read(CASES).select(
-        *_KEY,
-        F.col("acpr_net_amt").alias("case_net_amt"),
-        F.col("updt_dtm").alias("case_updt_dtm"),
-        count_events("history", CaseEvent.WRITE_OFF).cast("long").alias("write_off_events"),
-    )
-    return (
-        warehouse.read(RECEIVABLES)
-        .join(selected, _KEY, "left")
-        .join(cases, _KEY, "left")
-        .join(postings, _KEY, "left")
-        .select(
-            *(*_KEY, "written_off", "acpr_sts", "acpr_net_amt", "acpr_woff_amt"),
-            *("case_net_amt", "case_updt_dtm", "swof_rows", "write_off_events"),
-        )
-        .fillna({"written_off": False, "swof_rows": 0, "write_off_events": 0})
-    )
+    summary = write_off_debts(warehouse, run_time)
+    return reports.write_off_positions(*map(warehouse.read, (RECEIVABLES, CASES, LEDGER)), summary)
 
 
 def case_activity_listing(spark: SparkSession, data_dir: str) -> DataFrame:

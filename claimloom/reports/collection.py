@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.codes import CaseEvent
-from claimloom.functions.columns import count_or_zero, entry_count
+from claimloom.functions.columns import count_or_zero, entry_count, is_true
 from claimloom.functions.dates import day_of, days_between
 from claimloom.functions.money import or_zero, share, total
-from claimloom.functions.receivables import count_events, in_time_order, is_recovery, latest_event
+from claimloom.functions.receivables import count_events, in_time_order, is_recovery, is_write_off, latest_event
 from claimloom.functions.text import null_if_empty
 from claimloom.operators.collection import (
     Period,
     add_new_debts,
     classify_providers,
+    count_new_events,
     eligible_receivables,
     flag_holds,
     is_live,
@@ -57,14 +58,50 @@ def case_activity_listing(cases: DataFrame) -> DataFrame:
     return number_rows(listed, [F.desc("updt_dtm"), *_KEY], "row_no").rows.select("row_no", *listed.columns)
 
 
+def case_history(cases: DataFrame) -> DataFrame:
+    """One row per event of each case, numbered from 1 in the order of writing."""
+    events = cases.select(*_KEY, F.posexplode("history").alias("position", "event"))
+    return events.select(*_KEY, (F.col("position") + 1).alias("event_seq"), "event.*")
+
+
 def case_event_listing(cases: DataFrame) -> DataFrame:
     """The events of all cases, newest first, numbered for paging."""
-    events = cases.select(*_KEY, F.posexplode("history").alias("position", "event"))
-    listed = events.select(*_KEY, (F.col("position") + 1).alias("event_seq"), "event.*")
+    listed = case_history(cases)
     order = [F.desc("updt_dtm"), *_KEY, F.desc("event_seq")]
     return number_rows(listed, order, "row_no").rows.select("row_no", *listed.columns)
 
 
+def run_activity(cases_before: DataFrame, worked: DataFrame) -> DataFrame:
+    """Every case after one collection run, with what that run did to it. ``worked`` are the cases it worked on."""
+    done = {
+        "opened": F.isnull("old_status"),
+        "stopped": count_new_events(CaseEvent.STOP_LETTERS) > 0,
+        "letters": count_new_events(*CaseEvent.LETTERS),
+        "letter_type": F.get("letters.letter_type", 0),
+    }
+    cases = worked.withColumns(done).unionByName(cases_before.filter(~is_true(is_live())), allowMissingColumns=True)
+    listed = cases.select(*_KEY, "status", "acpr_net_amt", *done, "last_ltr_dt", "updt_dtm")
+    return listed.fillna({"opened": False, "stopped": False, "letters": 0})
+
+
+def write_off_positions(receivables: DataFrame, cases: DataFrame, ledger: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every receivable with the traces of write-offs in its case and its ledger, and whether it is in ``summary``."""
+    postings = ledger.filter(is_write_off()).groupBy(*_KEY).agg(F.count("*").alias("swof_rows"))
+    in_cases = {
+        "case_net_amt": F.col("acpr_net_amt"),
+        "case_updt_dtm": F.col("updt_dtm"),
+        "write_off_events": count_events("history", CaseEvent.WRITE_OFF).cast("long"),
+    }
+    balances = ("acpr_sts", "acpr_net_amt", "acpr_woff_amt")
+    return (
+        receivables.join(summary.select(*_KEY, F.lit(True).alias("written_off")), _KEY, "left")
+        .join(cases.withColumns(in_cases).select(*_KEY, *in_cases), _KEY, "left")
+        .join(postings, _KEY, "left")
+        .select(*_KEY, "written_off", *balances, "case_net_amt", "case_updt_dtm", "swof_rows", "write_off_events")
+        .fillna({"written_off": False, "swof_rows": 0, "write_off_events": 0})
+    )
+
+
 def period_activity(
     cases: DataFrame, case_events: DataFrame, write_offs: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

@@ -9,7 +9,7 @@ is all that a failed job needs in place of a rollback. Nothing is ever overwritt
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum, auto
 from functools import reduce
@@ -22,9 +22,14 @@ from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import merge_rows, narrow_to
 from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, read_table, table_path
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import INPUTS, Table
 
 Mark = int | str
+Filter = Callable[[DataFrame], DataFrame]
+
+
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Overtaken(RuntimeError):
@@ -120,7 +125,7 @@ class Warehouse:
             if self.holds(table):
                 raise ValueError(f"{table.name} already has rows")
             path = table_path(source.root, table)
-            adopted[table.name] = source.parts(table) or [Part(path, self._files.size(path), Mode.REPLACE)]
+            adopted[table.name] = source.parts(table) if source.version else [self._whole(path)]
         if adopted:
             self._save(tables=self._state["tables"] | adopted, marks=source._state["marks"] | self._state["marks"])
 
@@ -153,7 +158,9 @@ class Warehouse:
         """
         if not self.is_large(table):
             return self.read(table)
-        return self._assemble(table, self.parts(table), lambda rows: narrow_to(rows, batch, key))
+        narrow = narrow_to(batch, key)
+        # An update can change any column but the table's key, and must then still hide the row that it replaces.
+        return self._assemble(table, self.parts(table), narrow, narrow if key in table.key else _all)
 
     def write(self, change: Change) -> Written:
         table, rows, path = change.table, change.rows, self._new_folder(change.table)
@@ -188,6 +195,9 @@ class Warehouse:
                 tables[name] = [*tables.get(name, []), part]
         self._save(tables=tables, marks={**self._state["marks"], **(marks or {})})
 
+    def _whole(self, path: str) -> Part:
+        return Part(path, self._files.size(path), Mode.REPLACE)
+
     def _save(self, **changed) -> None:
         state = self._state | changed | {"version": self.version + 1}
         try:
@@ -202,21 +212,20 @@ class Warehouse:
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex}"
 
-    def _assemble(self, table: Table, parts: list[Part], narrow=lambda rows: rows) -> DataFrame:
+    def _assemble(self, table: Table, parts: list[Part], keep: Filter = _all, keep_updates: Filter = _all) -> DataFrame:
         """The last replacement with what it left standing and what was appended since, overlaid with the updates."""
         start = max((number for number, part in enumerate(parts) if part.mode == Mode.REPLACE), default=0)
         rows = self._load(table, table.schema, [part for part in parts[start:] if part.mode != Mode.UPSERT])
         if start:
             rows = rows.unionByName(self._assemble(table, parts[:start]).filter(f"({parts[start].where}) IS NOT TRUE"))
-        updates = [part for part in parts[start:] if part.mode == Mode.UPSERT]
-        return merge_rows(narrow(rows), self._latest(table, updates), table.key) if updates else narrow(rows)
-
-    def _latest(self, table: Table, parts: list[Part]) -> DataFrame:
-        updates = self._load(table, table.schema.add("_part", "integer"), parts)
-        if len(parts) > 1:
+        upserts = [part for part in parts[start:] if part.mode == Mode.UPSERT]
+        if not upserts:
+            return keep(rows)
+        updates = keep_updates(self._load(table, table.schema.add("_part", "integer"), upserts))
+        if len(upserts) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_part"))
             updates = updates.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        return updates.select(*table.columns)
+        return merge_rows(keep(rows), updates.select(*table.columns), table.key)
 
     def _load(self, table: Table, schema: StructType, parts: list[Part]) -> DataFrame:
         if not parts:
@@ -229,9 +238,15 @@ class Warehouse:
 
 
 def open_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """The tables as of one version, if ``folder`` is a warehouse that holds them; else ``<folder>/<name>.parquet``."""
+    """The tables as of one version if ``folder`` is a warehouse, else the files ``<folder>/<name>.parquet``.
+
+    A warehouse stores no waiting input, so that is always looked for in files.
+    """
     warehouse = Warehouse(spark, folder)
-    return [warehouse.read(table) if warehouse.holds(table) else read_table(spark, folder, table) for table in tables]
+    return [
+        warehouse.read(table) if warehouse.version and table not in INPUTS else read_table(spark, folder, table)
+        for table in tables
+    ]
 
 
 def open_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

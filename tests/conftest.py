@@ -13,6 +13,7 @@ from tests.messy import write_messy_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny plans, none of them long enough for the optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

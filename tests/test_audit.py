@@ -1,6 +1,9 @@
 """Runs of jobs: their logs, and that a failure changes nothing."""
 
+import time
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -56,3 +59,15 @@ def test_a_failure_between_steps_is_logged_too_and_uses_up_its_run_id(spark, war
         run.step("Fill left", append(LEFT, spark.range(3)))
     assert values(warehouse.read(STEP_LOG), "run_id", "status") == [(1, "E"), (2, "C")]
     assert warehouse.read(LEFT).count() == 3
+
+
+def test_a_failure_does_not_wait_for_the_other_steps(spark, warehouse):
+    two_minutes = spark.range(12_000, numPartitions=1).filter("reflect('java.lang.Thread', 'sleep', 10L) IS NOT NULL")
+    started = time.monotonic()
+    with pytest.raises(KeyError):
+        with JobRun(warehouse, "fill", NOW) as run:
+            run.step("Fill left slowly", append(LEFT, two_minutes))
+            while not any(Path(urlparse(warehouse.root).path).rglob("part-*")) and time.monotonic() < started + 60:
+                time.sleep(0.05)
+            raise KeyError("lost")
+    assert time.monotonic() < started + 60

@@ -1,15 +1,18 @@
 """The command line, from the words typed to the tables changed."""
 
+import shlex
+
 import pytest
 
 from claimloom.cli import build_parser, run
 from claimloom.sources.tables import CASES, MEMBERS, PROVIDERS, RECEIVABLES, STATE, SUBMISSIONS
 from tests.builders import case, member, provider, receivable, submission, values, write_tables
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
 def command(spark):
-    return lambda words: run(spark, build_parser().parse_args(words.split()))
+    return lambda words: run(spark, build_parser().parse_args(shlex.split(words)))
 
 
 def test_jobs_change_the_warehouse_and_queries_report_on_it(spark, command, tmp_path, capsys):
@@ -40,7 +43,7 @@ def test_jobs_change_the_warehouse_and_queries_report_on_it(spark, command, tmp_
     [
         ("load-core --warehouse books", "--run-time"),
         ("load-core --warehouse books --run-time 2026-10-01T06:00Z", "without a zone"),
-        ("show-table --warehouse books --table claim", "no table 'claim'"),
+        ("compact-tables --warehouse books --tables claims,claim", "no table 'claim'"),
         ("collect-debts --warehouse books --run-time 2026-10-01 --rules absent.json", "absent.json"),
     ],
 )
@@ -50,6 +53,23 @@ def test_mistakes_are_reported_before_spark_starts(capsys, words, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_nested_children_can_be_queried_as_flat_tables(spark, command, messy_dir, tmp_path):
+    command(f"take-over --warehouse {tmp_path}/books --from {messy_dir}")
+    warnings = "SELECT prpr_id, unnest(warnings, recursive := true) FROM providers"
+    nested = {
+        "staged_lines": "SELECT unnest(lines) FROM staged_claims",
+        "staged_providers": "SELECT unnest(s.providers) FROM staged_claims s",
+        "staged_patients": "SELECT * FROM staged_claims",
+        "provider_warnings": f"SELECT DISTINCT * FROM ({warnings})",
+        "claim_links": "SELECT * FROM receivables WHERE clcl_id IS NOT NULL",
+        "case_history": "SELECT unnest(history) FROM collection_cases",
+    }
+    flat_counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in nested)
+    nested_counts = ", ".join(f"(SELECT count(*) FROM ({rows})) AS {view}" for view, rows in nested.items())
+    command(f"sql --warehouse {tmp_path}/books --statement 'SELECT {flat_counts}' --output {tmp_path}/counts")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts").toArrow(), run_sql(f"SELECT {nested_counts}", messy_dir))
+
+
 def test_a_mistyped_folder_starts_no_job(command, tmp_path):
     with pytest.raises(SystemExit, match="there is no warehouse"):
         command(f"load-core --warehouse {tmp_path}/bokos --run-time 2026-10-01")

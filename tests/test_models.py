@@ -19,7 +19,7 @@ from claimloom.queries import models
 from claimloom.queries.adjudication_sql import CLAIM_ADJUDICATION
 from claimloom.sources.files import read_table, read_tables
 from claimloom.sources.tables import CLAIM_LINES, CLAIMS, MEMBERS, PROVIDERS, RECEIVABLES, SUBMISSIONS
-from tests.builders import frame, member, submission
+from tests.builders import NOW, claim, claim_lines, days_ago, frame, member, receivable, submission, values
 from tests.comparison import assert_same_frames, assert_same_rows, run_sql
 
 
@@ -132,6 +132,49 @@ def test_billing_segments_are_tight_and_repeatable(spark, request, tables, secon
     assert_same_frames(billing_segments(read_table(spark, data_dir, CLAIMS).repartition(5), second_folder), segmented)
 
 
+def test_denial_risk_learns_which_provider_is_denied_and_scores_rows_it_knows_nothing_about(spark, folder):
+    def filed(number: int, denied: bool, prpr_id: str) -> dict:
+        return claim(f"C{number}", prpr_id=prpr_id, clcl_cur_sts="91" if denied else "02", clcl_input_dt=days_ago(9))
+
+    history = [filed(n, n % 10 > 0, "BAD") for n in range(100)] + [filed(n, n % 10 == 0, "P1") for n in range(100, 200)]
+    blank = dict(clcl_id="blank", clcl_cur_sts="01")
+    new = [claim("bad", prpr_id="BAD"), claim("good"), claim("negative", "-5", prpr_id="NEW"), blank]
+    scored = denial_risk(frame(spark, CLAIMS, *history, *new), frame(spark, CLAIM_LINES), NOW, folder)
+    risk = dict(values(scored, "clcl_id", "denial_probability"))
+    assert len(risk) == 4 and risk["good"] < 0.2 < risk["negative"] < 0.8 < risk["bad"] and 0 < risk["blank"] < 1
+
+
+def test_repayment_likelihood_falls_back_on_the_overall_rate_when_nothing_was_ever_repaid(spark, folder):
+    debts = [receivable(f"R{number}", "50", age=9, acpr_recov_amt=None) for number in range(9)]
+    debts += [receivable("new", "50", acpr_payee_id=None, acpr_sts=None), receivable("void", "50", acpr_sts="V")]
+    no_claims, no_providers = frame(spark, CLAIMS), frame(spark, PROVIDERS)
+    examples = receivable_examples(frame(spark, RECEIVABLES, *debts), no_claims, no_providers, NOW)
+    scored = values(repayment_likelihood(examples, NOW, folder), "acpr_ref_id", "label", "repay_probability")
+    assert scored == [("new", None, pytest.approx(0.05, abs=0.001))]
+
+
+def test_a_line_gets_the_median_rate_of_its_procedure_or_else_of_its_network(spark, folder):
+    def billed(clcl_id: str, proc_cd: str | None, allowed: int | None = None, network: str | None = "I") -> dict:
+        (service,) = claim_lines(clcl_id, "200")
+        priced = dict(cdml_allow=allowed, cdml_cur_sts="01" if allowed is None else "02", cdml_input_dt=days_ago(9))
+        return service | priced | dict(proc_cd=proc_cd, cdml_ntwk_ind=network)
+
+    paid = [("A", 100), ("A", 100), ("A", -30), ("B", 180), ("B", 180), ("B", 900), ("B", 180), ("A", 20, "O")]
+    unpaid = [billed("known", "A"), billed("no codes", None, network=None), billed("rare", "A", network="O")]
+    lines = frame(spark, CLAIM_LINES, *(billed(f"C{number}", *line) for number, line in enumerate(paid)), *unpaid)
+    predicted = values(allowed_amounts(lines, NOW, folder), "clcl_id", "predicted_allow")
+    assert predicted == [("known", 100), ("no codes", 180), ("rare", 20)]
+
+
+def test_providers_who_bill_alike_share_a_segment(spark, folder):
+    habits = [dict(charge=10), dict(charge=10**6), dict(clcl_ntwk_ind="O"), dict(clcl_cur_sts="91")]
+    claims = [claim(f"C{n}", **dict(prpr_id=f"P{n:02}", clcl_cur_sts="02") | habits[n % 4]) for n in range(40)]
+    ignored = [claim("free", "0", clcl_cur_sts="02"), claim("nobody's", prpr_id=None, clcl_cur_sts="02")]
+    found = values(billing_segments(frame(spark, CLAIMS, *claims, *ignored), folder), "prpr_id", "segment")
+    segments = [segment for _, segment in found]
+    assert len(set(segments)) == 4 and segments == segments[:4] * 10
+
+
 def test_linkage_finds_garbled_members_and_doubts_strangers(spark, folder):
     # The people are made up, and their details are garbled on purpose.
     random = Random(21)

@@ -60,7 +60,7 @@ def test_a_summary_leaves_unneeded_columns_on_disk(spark, sample_dir, plan_of):
 
 def test_lines_are_narrowed_before_they_are_shuffled(read, plan_of):
     orders = payment.screen_payments(payment.clean_requests(read(tables.PAYMENT_REQUESTS)), read(tables.CLAIMS))
-    plan = plan_of(payment.price_lines(narrow_to(read(tables.CLAIM_LINES), orders, "clcl_id"), orders))
+    plan = plan_of(payment.price_lines(read(tables.CLAIM_LINES).transform(narrow_to(orders, "clcl_id")), orders))
     (scan,) = scans(plan, tables.CLAIM_LINES)
     assert "GreaterThanOrEqual(clcl_id," in scan
     since_last_shuffle = plan[: plan.index(scan)].rsplit("Exchange hashpartitioning", 1)[1]

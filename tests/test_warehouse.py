@@ -80,6 +80,8 @@ def test_reading_for_a_batch_sees_the_updates(spark, warehouse):
     warehouse.publish([warehouse.write(upsert(NOTES, notes(spark, {7: "new"})))])
     found = warehouse.read_for(NOTES, notes(spark, {7: None, 50: None}), "id")
     assert values(found, "id", "text") == [(7, "new"), (50, "old")]
+    by_text = warehouse.read_for(NOTES, notes(spark, {0: "old"}), "text")
+    assert values(by_text.filter("text = 'old'"), "id") == [*range(7), *range(8, 100)]
 
 
 def test_adopted_files_are_never_touched(spark, warehouse, tmp_path):
