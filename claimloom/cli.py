@@ -138,7 +138,7 @@ OPTIONS = {
     "cut_off": Option("--cut-off", "the end of the period that is closed", zoneless_time),
     "train_before": Option("--train-before", "learn from the rows before this time", zoneless_time),
     "mature_before": Option("--mature-before", "debts older than this have had time to be repaid", zoneless_time),
-    "model_dir": Option("--model-dir", "new folder for the trained model and its quality figures"),
+    "model_dir": Option("--model-dir", "folder of the model; it is trained only if it is not there yet"),
     "output_dir": Option("--keep-in", "folder in which to keep the tables that the query writes"),
     "percent": Option("--percent", "the deduction to try", Decimal),
     "start_after": Option("--start-after", "the last number issued before the first run", int),

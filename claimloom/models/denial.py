@@ -50,7 +50,7 @@ def denial_risk(claims: DataFrame, claim_lines: DataFrame, train_before: datetim
     """Train on the paid claims input before ``train_before``, and score all others from the saved model."""
     examples = checkpoint(claim_examples(claims, claim_lines))
     learned = is_true(F.isnotnull("label") & (F.col("clcl_input_dt") < moment(train_before)))
-    DENIAL_MODEL.train(examples.filter(learned), folder)
+    folder.train_once(lambda: DENIAL_MODEL.train(examples.filter(learned), folder))
     scored = DENIAL_MODEL.score(examples.filter(~learned), folder)
     scored = checkpoint(scored.select("clcl_id", "label", "probability", "stratum_rate"))
     folder.report_quality(ranking_quality(scored))

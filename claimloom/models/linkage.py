@@ -53,8 +53,12 @@ def link_patients(submissions: DataFrame, members: DataFrame, folder: ModelFolde
         count_or_zero(F.sum("members")),
     )
     choices = checkpoint(_choices(patients, enrolled))
-    folder.save("linkage", _learn(choices, _rates_among_strangers(patients, enrolled, member_count), member_count))
 
+    def train() -> None:
+        strangers = _rates_among_strangers(patients, enrolled, member_count)
+        folder.save("linkage", _learn(choices, strangers, member_count))
+
+    folder.train_once(train)
     weighed = _weigh(choices, folder.load("linkage"))
     ranked = F.zip_with("odds", "choices", lambda odds, one: F.struct(odds, -one["meme_id"], one.alias("choice")))
     best = F.array_max(ranked)["choice"]

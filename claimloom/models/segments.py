@@ -61,7 +61,7 @@ def assign_segments(profiles: DataFrame, folder: ModelFolder) -> DataFrame:
 def billing_segments(claims: DataFrame, folder: ModelFolder, segments: int = 5) -> DataFrame:
     """Each provider with its features and its segment."""
     profiles = checkpoint(billing_profiles(claims))
-    train_segments(profiles, segments, folder)
+    folder.train_once(lambda: train_segments(profiles, segments, folder))
     return assign_segments(profiles, folder)
 
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,21 @@ logger = logging.getLogger(__name__)
 
 
 class ModelFolder:
-    """The folder of one trained model. Nothing in it is overwritten, so every training needs a new one."""
+    """The folder of one model. A model is trained only if it is not there yet, so retraining takes a new folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark)
 
+    def train_once(self, train: Callable[[], None]) -> None:
+        """Call ``train``, which saves the model here, unless an earlier training has completed."""
+        if self._files.exists(f"{self.path}/_TRAINED"):
+            logger.info("Using the model in %s", self.path)
+            return
+        train()
+        self._files.create_text(f"{self.path}/_TRAINED", "")
+
     def save(self, name: str, values: Any) -> None:
         self._files.create_text(f"{self.path}/{name}.json", json.dumps(values, indent=2))
 
@@ -34,6 +43,7 @@ class ModelFolder:
         return read_table(self.spark, self.path, table)
 
     def report_quality(self, figures: dict[str, Any]) -> None:
-        """Log how well the model does, and keep the figures beside it as ``quality.json``."""
+        """Log how well the model does. The first figures, those of its training, are kept as ``quality.json``."""
         logger.info("Quality of the model in %s: %s", self.path, figures)
-        self.save("quality", figures)
+        if not self._files.exists(f"{self.path}/quality.json"):
+            self.save("quality", figures)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.codes import REJECT_REASONS, ClaimStatus
 from claimloom.functions.columns import entry_count, is_true, translate_code
 from claimloom.functions.dates import moment
-from claimloom.operators.intake import lines_in_status
+from claimloom.operators.intake import line_count, lines_in_status
 from claimloom.sources.tables import REJECTS, TIME
 
 
@@ -37,8 +37,11 @@ def reject_failed(decided: DataFrame) -> DataFrame:
     failed, reason = F.col("failed"), reject_reason()
     unmatched = F.col("clcl_cur_sts").isin(ClaimStatus.NO_MEMBER, ClaimStatus.NO_PROVIDER)
     owed = failed & (unmatched | ~is_true(F.array_contains("reject_reasons", reason)))
-    lines = F.when(failed, lines_in_status()).otherwise(F.col("lines"))
-    return decided.withColumns({"lines": lines} | _filing(decided, owed, reason))
+    marked = {
+        "lines": F.when(failed, lines_in_status()).otherwise(F.col("lines")),
+        "lines_marked": F.when(failed, line_count()).otherwise(0),
+    }
+    return decided.withColumns(marked | _filing(decided, owed, reason))
 
 
 def backfill_rejects(staged: DataFrame) -> DataFrame:

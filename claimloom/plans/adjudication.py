@@ -5,7 +5,7 @@ pass. The other jobs do one part each and store staging in between, for operator
 a check before the next one runs.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +46,12 @@ def adjudicate(warehouse: Warehouse, submissions: DataFrame, run_time: datetime)
     with JobRun(warehouse, "adjudicate", run_time) as run:
         new = run.unanswered(submissions, SUBMISSION_OUTCOMES, "submission_id")
         staged = stage_claims(new, run_time).join(issue_claim_ids(run, new), "submission_id")
-        checked = checkpoint(validation.final_validation(_validated(warehouse, staged, "submission_id")))
+        checked = checkpoint(_finally_checked(_validated(warehouse, staged, "submission_id")))
 
         outcomes = promotion.submission_outcomes(checked.withColumn("clcl_cur_sts", promotion.adjudicated_status()))
         run.step("Take in and answer the submissions", append(SUBMISSION_OUTCOMES, outcomes))
-        _load_core(run, checked, append, _rejection_counts())
+        run.tally(checked, _rejection_counts())
+        _load_core(run, checked, keep=append)
     return run.written(SUBMISSION_OUTCOMES)
 
 
@@ -58,7 +59,9 @@ def clear_staging(warehouse: Warehouse, run_time: datetime) -> None:
     """Finish every check on the staged claims and load core, without storing staging in between."""
     with JobRun(warehouse, "clear_staging", run_time) as run:
         validated = backfill_rejects(_validated(warehouse, warehouse.read(STAGED_CLAIMS)))
-        _load_core(run, checkpoint(validation.final_validation(validated)), replace, _rejection_counts())
+        checked = checkpoint(_finally_checked(validated))
+        run.tally(checked, _rejection_counts())
+        _load_core(run, checked, keep=replace)
 
 
 def match_members(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -95,10 +98,11 @@ def check_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 def load_core(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Make the final check, move accepted claims into core and purge staging. Returns each claim's outcome."""
     with JobRun(warehouse, "load_core", run_time) as run:
-        checked = backfill_rejects(validation.final_validation(warehouse.read(STAGED_CLAIMS)))
+        checked = backfill_rejects(_finally_checked(warehouse.read(STAGED_CLAIMS)))
         if warehouse.has_updates(STAGED_CLAIMS):
             checked = checkpoint(checked)
-        claims_before = _load_core(run, checked, replace, {})
+        claims_before = warehouse.read_for(CLAIMS, checked, "clcl_id")
+        _load_core(run, checked, keep=replace)
     return promotion.promotion_outcomes(checked, claims_before, run.written(CLAIM_LINES))
 
 
@@ -106,7 +110,7 @@ def load_core_lines(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Only add the missing lines of accepted claims to core. Returns the whole line table, marked ``added`` or not."""
     with JobRun(warehouse, "load_core_lines", run_time) as run:
         lines_before = warehouse.read(CLAIM_LINES)
-        _add_lines(run, validation.final_validation(warehouse.read(STAGED_CLAIMS)))
+        _add_lines(run, _finally_checked(warehouse.read(STAGED_CLAIMS)))
     added = run.written(CLAIM_LINES).withColumn("added", F.lit(True))
     return lines_before.withColumn("added", F.lit(False)).unionByName(added)
 
@@ -133,6 +137,12 @@ def _validated(warehouse: Warehouse, staged: DataFrame, key: str = "clcl_id") ->
     return validation.validate(staged, members, providers, key)
 
 
+def _finally_checked(staged: DataFrame) -> DataFrame:
+    """The children are counted before the check restates them, so that logging the counts need not read them."""
+    counted = staged.withColumns({"line_count": line_count(), "provider_count": provider_count()})
+    return validation.final_validation(counted)
+
+
 def _check(
     warehouse: Warehouse, run_time: datetime, check: validation.Check, apply: Callable[..., DataFrame], *masters: Table
 ) -> DataFrame:
@@ -145,34 +155,31 @@ def _check(
             stored = run.step_and_read("Store the matches", replace(STAGED_CLAIMS, checked, where=check.queue))
         else:
             stored = run.store(upsert(STAGED_CLAIMS, checked.filter("failed")))
-        rejected = {_REJECTIONS[check.status]: F.count("*"), "Reject their lines": F.sum(line_count())}
+        rejected = {_REJECTIONS[check.status]: F.count("*"), "Reject their lines": F.sum("lines_marked")}
         run.tally(stored.filter("failed"), rejected)
         _file_rejects(run, stored)
     return stored if check.fills else checked
 
 
-def _load_core(
-    run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame], Change], earlier_steps: Mapping[str, Column]
-) -> DataFrame:
-    """Carry out the verdicts. ``keep`` stores what stays in staging. Returns the core claims it compared them with."""
+def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame], Change]) -> None:
+    """Carry out the verdicts. ``keep`` says how the claims that stay behind are put into staging."""
     errored = {
         "Error out incomplete claims": F.count_if("incomplete"),
-        "Error out the lines of errored claims": _sum_if(F.col("clcl_cur_sts") == ClaimStatus.ERRORED, line_count()),
+        "Error out the lines of errored claims": _sum_if(F.col("clcl_cur_sts") == ClaimStatus.ERRORED, "line_count"),
     }
-    run.tally(checked, {**earlier_steps, **errored})
+    run.tally(checked, errored)
     _file_rejects(run, checked)
     claims = run.warehouse.read_for(CLAIMS, checked, "clcl_id")
     run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, claims)))
     _add_lines(run, checked)
     handled = promotion.leaves_staging()
     purged = {
-        "Purge provider entries from staging": _sum_if(handled, provider_count()),
+        "Purge provider entries from staging": _sum_if(handled, "provider_count"),
         "Purge patients from staging": F.count_if(handled),
-        "Purge lines from staging": _sum_if(handled, line_count()),
+        "Purge lines from staging": _sum_if(handled, "line_count"),
         "Purge headers from staging": F.count_if(handled),
     }
     run.tally(checked, purged, keep(STAGED_CLAIMS, promotion.purge_staging(checked)))
-    return claims
 
 
 def _add_lines(run: JobRun, checked: DataFrame) -> None:
@@ -189,5 +196,5 @@ def _rejection_counts() -> dict[str, Column]:
     return {step: F.count_if(status == rejection) for rejection, step in _REJECTIONS.items()}
 
 
-def _sum_if(condition: Column, count: Column) -> Column:
-    return F.sum(F.when(condition, count))
+def _sum_if(condition: Column, count: str) -> Column:
+    return F.sum(F.when(condition, F.col(count)))

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.operators.intake import line_count, provider_count
 from claimloom.operators.rejects import reject_reason
@@ -168,5 +167,4 @@ def _verdicts(checked: DataFrame, *findings: str) -> DataFrame:
 
 
 def _validated(checked: DataFrame) -> DataFrame:
-    lines_marked = F.when(F.col("failed"), line_count()).otherwise(0).alias("lines_marked")
-    return checked.select("clcl_id", "clcl_cur_sts", reject_reason().alias("rjct_reas"), lines_marked, "reject_added")
+    return checked.select("clcl_id", "clcl_cur_sts", reject_reason().alias("rjct_reas"), "lines_marked", "reject_added")

@@ -1,4 +1,8 @@
-"""Training and applying the models. Each is saved, with its quality, to ``model_dir`` or else to a scratch folder."""
+"""Training and applying the models.
+
+Each is saved, with its quality, to ``model_dir`` or else to a scratch folder. A model that is already in ``model_dir``
+is applied as it is, so one can train now and then and score every day.
+"""
 
 from datetime import datetime
 

@@ -25,16 +25,19 @@ _SCORECARD_COLUMNS = {
 
 
 def trial_adjudication(submissions: DataFrame, members: DataFrame, providers: DataFrame, as_of: datetime) -> DataFrame:
-    """Each submission with the status it would end in. No claim id is used up and nothing is stored."""
-    checked = final_validation(validate(stage_claims(submissions, as_of), members, providers, "submission_id"))
-    return checked.withColumn("clcl_cur_sts", adjudicated_status())
+    """Each submission's size, first billing NPI and the status it would end in. Nothing is stored or used up."""
+    billing = F.filter("providers", lambda entry: F.rtrim(entry["clpr_type"]) == Role.BILLING)
+    facts = {"line_count": line_count(), "billing_npi": label(text_key(F.get(billing, 0)["clpr_npi"]))}
+    staged = stage_claims(submissions, as_of).withColumns(facts)
+    checked = final_validation(validate(staged, members, providers, "submission_id"))
+    return checked.select("submission_id", "clcl_tot_chg", *facts, adjudicated_status().alias("clcl_cur_sts"))
 
 
 def adjudication_status_summary(adjudicated: DataFrame) -> DataFrame:
     """The claims, lines and money that end in each status, and each status's share of the claims."""
     statuses = adjudicated.groupBy("clcl_cur_sts").agg(
         F.count("*").alias("claim_count"),
-        F.sum(line_count()).alias("line_count"),
+        F.sum("line_count").alias("line_count"),
         total("clcl_tot_chg").alias("total_charge"),
     )
     # There are six statuses, so their rows fit in one list beside the grand total.
@@ -45,8 +48,7 @@ def adjudication_status_summary(adjudicated: DataFrame) -> DataFrame:
 
 def provider_reject_scorecard(adjudicated: DataFrame) -> DataFrame:
     """Per billing NPI, known to the master or not: how many claims reach core, and at which check the others fail."""
-    billing = F.filter("providers", lambda entry: F.rtrim(entry["clpr_type"]) == Role.BILLING)
-    return adjudicated.groupBy(label(text_key(F.get(billing, 0)["clpr_npi"])).alias("billing_npi")).agg(
+    return adjudicated.groupBy("billing_npi").agg(
         F.count("*").alias("submitted"),
         *(F.count_if(F.col("clcl_cur_sts") == status).alias(name) for name, status in _SCORECARD_COLUMNS.items()),
         total("clcl_tot_chg", is_rejected()).alias("rejected_charge"),

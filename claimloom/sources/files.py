@@ -1,7 +1,8 @@
 """Reading tables from folders, and the few file operations that DataFrames do not offer."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -103,9 +104,15 @@ class FileSystem:
         system, located = self._locate(path)
         system.mkdirs(located)
 
-    def remove_folder(self, path: str) -> None:
-        system, located = self._locate(path)
-        system.delete(located, True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under ``parent`` that is removed, with what was put into it, when the block ends."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        system, located = self._locate(folder)
+        try:
+            yield folder
+        finally:
+            system.delete(located, True)
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the path is taken."""

@@ -32,13 +32,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def passing_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch tables of a block in a new folder, and remove that folder when the block ends."""
-    folder = scratch_folder(spark, "passing")
-    outer = _passing_folder.set(folder)
-    try:
-        yield
-    finally:
-        _passing_folder.reset(outer)
-        FileSystem(spark).remove_folder(folder)
+    with FileSystem(spark).temporary_folder(shared_folder(spark)) as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -163,6 +163,7 @@ class Warehouse:
         return self._assemble(table, self.parts(table), narrow, narrow if key in table.key else _all)
 
     def write(self, change: Change) -> Written:
+        """Write the rows to a new folder. Nobody sees them before ``publish``."""
         table, rows, path = change.table, change.rows, self._new_folder(change.table)
         check_schema(rows, table)
         if change.mode is Mode.UPSERT:

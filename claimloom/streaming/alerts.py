@@ -52,7 +52,7 @@ def stream_resubmission_alerts(warehouse: Warehouse, folder: str, pace: Pace = C
 
     def apply(bills: DataFrame, _: int) -> None:
         with JobRun(warehouse, "resubmission_alerts", pace.clock()) as run:
-            unseen = run.unanswered(bills, SEEN_BILLS, "submission_id").distinct()
+            unseen = run.unanswered(bills.distinct(), SEEN_BILLS, "submission_id")
             new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, unseen))
             earlier = warehouse.read_for(SEEN_BILLS, new, "fingerprint")
             run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, earlier)))
@@ -73,8 +73,8 @@ def stream_early_repayments(
         calls = batch.withColumn("clcl_id", null_if_empty(code_key("clcl_id"))).dropna(subset="clcl_id")
         with JobRun(warehouse, "early_repayments", pace.clock()) as run:
             for seen, call_id in ((SEEN_REPAYMENTS, "payment_id"), (SEEN_REQUESTS, "request_id")):
-                new = run.unanswered(calls.dropna(subset=call_id).select(*seen.columns), seen, call_id)
-                run.step(f"Add to {seen.name}", append(seen, new.distinct()))
+                arrived = calls.dropna(subset=call_id).select(*seen.columns).distinct()
+                run.step(f"Add to {seen.name}", append(seen, run.unanswered(arrived, seen, call_id)))
             repayments, requests = run.written(SEEN_REPAYMENTS), run.written(SEEN_REQUESTS)
             # Every pair is found by the batch that brings the later of its two halves.
             pairs = _pairs(repayments, requests.unionByName(warehouse.read_for(SEEN_REQUESTS, repayments, "clcl_id")))

@@ -38,7 +38,7 @@ def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
 
     def apply(claims: DataFrame, _: int) -> None:
         with JobRun(warehouse, "intake_volume", pace.clock()) as run:
-            new = run.unanswered(claims, COUNTED_SUBMISSIONS, "submission_id").distinct()
+            new = run.unanswered(claims.distinct(), COUNTED_SUBMISSIONS, "submission_id")
             counted = run.step_and_read("Note the new submissions", append(COUNTED_SUBMISSIONS, new))
             increments = counted.groupBy(*INTAKE_VOLUME.key).agg(
                 F.count("*").alias("claim_count"),

@@ -165,6 +165,9 @@ def test_a_line_gets_the_median_rate_of_its_procedure_or_else_of_its_network(spa
     predicted = values(allowed_amounts(lines, NOW, folder), "clcl_id", "predicted_allow")
     assert predicted == [("known", 100), ("no codes", 180), ("rare", 20)]
 
+    from_the_saved_model = allowed_amounts(frame(spark, CLAIM_LINES, *unpaid), NOW, folder)
+    assert values(from_the_saved_model, "clcl_id", "predicted_allow") == predicted
+
 
 def test_providers_who_bill_alike_share_a_segment(spark, folder):
     habits = [dict(charge=10), dict(charge=10**6), dict(clcl_ntwk_ind="O"), dict(clcl_cur_sts="91")]
