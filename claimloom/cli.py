@@ -37,7 +37,7 @@ from claimloom.session import build_session
 from claimloom.sources import tables
 from claimloom.sources.feeds import read_feeds
 from claimloom.sources.files import SchemaMismatch, read_checked_table
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warehouse import Overtaken, Warehouse
 from claimloom.streaming import alerts, processing, totals
 from claimloom.streaming.inbox import Pace
 
@@ -169,8 +169,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command. A stream is awaited; rows are written to ``--output``, or else the first ones are shown."""
-    values = _open_options(spark, arguments)
-    result = arguments.function(spark, **values) if "data_dir" in values else arguments.function(**values)
+    try:
+        values = _open_options(spark, arguments)
+        result = arguments.function(spark, **values) if "data_dir" in values else arguments.function(**values)
+    except (AnalysisException, FileExistsError, FileNotFoundError, Overtaken, SchemaMismatch) as error:
+        raise SystemExit(f"claimloom: {error}") from error
     if isinstance(result, payment.Payments):
         result = result.outcomes
     if isinstance(result, StreamingQuery):
@@ -191,12 +194,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _open_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Any]:
     given = {name: value for name, value in vars(arguments).items() if name in OPTIONS and value is not None}
-    try:
-        values = {name: OPTIONS[name].open(spark, value) for name, value in given.items()}
-    except (AnalysisException, SchemaMismatch) as error:
-        raise SystemExit(f"claimloom: cannot read the input: {error}") from error
+    values = {name: OPTIONS[name].open(spark, value) for name, value in given.items()}
     if "warehouse" in values and not values["warehouse"].version and arguments.function not in FIRST_JOBS:
-        raise SystemExit(f"claimloom: there is no warehouse in {arguments.warehouse}; start one with take-over")
+        raise FileNotFoundError(f"there is no warehouse in {arguments.warehouse}; start one with take-over")
     return values
 
 

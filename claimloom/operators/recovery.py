@@ -10,7 +10,7 @@ are accepted, refused, accepted. No running sum gives that. Two exact methods th
   to the point where its balance has at least halved, which can happen only some sixty times per receivable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -58,24 +58,10 @@ def apply_recoveries(
     """The outcome of each validated payment when they are applied in ``order``: an error, or the balances it left."""
     pending = validated.filter(is_accepted()).select(*RECOVERY_PAYMENTS.columns)
     debts = receivables.filter(is_active()).select("clcl_id", F.col("acpr_payee_id").alias("prpr_id"), *_DEBT)
-    debts = _owed_by(debts, pending)
-
-    decided = []
-    while True:
-        folded, full_accounts = checkpoint_measuring(
-            _fold_first_payments(pending, debts, order, fold_length), F.count_if(F.col("turn") == fold_length - 1)
-        )
-        decided.append(folded.select(*_DECIDED))
-        if not full_accounts:
-            break
-        pending, debts = _left_after(decided[-1], pending, debts)
-        decided.append(checkpoint(_decide_until_halved(pending, debts, order)))
-        pending, debts = _left_after(decided[-1], pending, debts)
-
+    decided = (part.select(*_DECIDED) for part in _decide(pending, _owed_by(debts, pending), order, fold_length))
     outcomes = _outcomes(reduce(DataFrame.unionByName, decided))
-    return outcomes.unionByName(validated.filter(~is_accepted()), allowMissingColumns=True).select(
-        *RECOVERY_OUTCOMES.columns
-    )
+    malformed = validated.filter(~is_accepted())
+    return outcomes.unionByName(malformed, allowMissingColumns=True).select(*RECOVERY_OUTCOMES.columns)
 
 
 def post_to_receivables(receivables: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -144,6 +130,27 @@ def _after_paying(amount: Column) -> dict[str, Column]:
     }
 
 
+def _decide(pending: DataFrame, debts: DataFrame, order: Sequence[str], fold_length: int) -> Iterator[DataFrame]:
+    """Let the two methods take turns until no payment is pending, and yield the payments that each turn decides."""
+    while True:
+        folded, full_accounts = checkpoint_measuring(
+            _fold_first_payments(pending, debts, order, fold_length), F.count_if(F.col("turn") == fold_length - 1)
+        )
+        yield folded
+        if not full_accounts:
+            return
+        pending = checkpoint(pending.join(folded.select("payment_id"), "payment_id", "left_anti"))
+        debts = _still_owed(debts, folded, pending)
+
+        guessed, doubtful = checkpoint_measuring(_guess_until_halved(pending, debts, order), F.count_if("doubtful"))
+        certain = guessed.filter("NOT doubtful")
+        yield certain
+        if not doubtful:
+            return
+        pending = guessed.filter("doubtful").select(*RECOVERY_PAYMENTS.columns)
+        debts = _still_owed(debts, certain, pending)
+
+
 def _owed_by(debts: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(debts, payments.select(*_ACCOUNT).distinct(), _ACCOUNT, "left_semi")
 
@@ -186,8 +193,8 @@ def _fold_first_payments(pending: DataFrame, debts: DataFrame, order: Sequence[s
     )
 
 
-def _decide_until_halved(pending: DataFrame, debts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Decide each account's payments up to one that leaves at most half of its current balance.
+def _guess_until_halved(pending: DataFrame, debts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Decide each account's payments up to one that leaves at most half of its balance. The rest are ``doubtful``.
 
     Call a payment small if it is at most half the balance. Guess that all small ones are accepted and all others
     refused; a running sum then gives what is owed at every payment. The guess holds up to the first payment that
@@ -203,18 +210,17 @@ def _decide_until_halved(pending: DataFrame, debts: DataFrame, order: Sequence[s
     place = F.struct(*order)
     turning = F.when(small, amount >= owed).otherwise(amount <= owed)
     turns = guesses.filter(turning).groupBy(*_ACCOUNT).agg(F.min(place).alias("_turn"))
-    certain = lookup(guesses, turns, _ACCOUNT).filter(F.isnull("_turn") | (place <= F.col("_turn")))
-    return certain.withColumn("owed", money(owed)).select(*_DECIDED)
+    verdicts = {"owed": money(owed), "doubtful": is_true(place > F.col("_turn"))}
+    return lookup(guesses, turns, _ACCOUNT).withColumns(verdicts).select(*_DECIDED, "doubtful")
 
 
-def _left_after(decided: DataFrame, pending: DataFrame, debts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The payments that are still undecided, and what their accounts still owe."""
-    pending = checkpoint(pending.join(decided.select("payment_id"), "payment_id", "left_anti"))
-    paid = decided.filter(_fits()).select("debt.*", "recov_amt")
-    paid = paid.groupBy(*RECEIVABLE_KEY).agg(total("recov_amt").alias("_paid"))
+def _still_owed(debts: DataFrame, decided: DataFrame, pending: DataFrame) -> DataFrame:
+    """What the accounts that have ``pending`` payments owe after the ``decided`` ones."""
+    accepted = decided.filter(_fits()).select("debt.*", "recov_amt")
+    paid = accepted.groupBy(*RECEIVABLE_KEY).agg(total("recov_amt").alias("_paid"))
     debts = _owed_by(debts, pending).join(paid, list(RECEIVABLE_KEY), "left")
     unsettled = debts.filter(~is_true(F.col("_paid") == F.col("acpr_net_amt")))
-    return pending, checkpoint(unsettled.withColumns(_after_paying(or_zero("_paid"))).drop("_paid"))
+    return checkpoint(unsettled.withColumns(_after_paying(or_zero("_paid"))).drop("_paid"))
 
 
 def _outcomes(decided: DataFrame) -> DataFrame:

@@ -14,25 +14,25 @@ from claimloom.plans.audit import JobRun
 from claimloom.plans.intake import LAST_CLAIM_NUMBER
 from claimloom.sources.files import read_checked_table
 from claimloom.sources.tables import CLAIMS, REJECTS, STAGED_CLAIMS, STATE, STEP_LOG, Table
-from claimloom.sources.warehouse import Warehouse, append, replace
+from claimloom.sources.warehouse import Warehouse, replace
 
 
 def take_over(warehouse: Warehouse, export_folder: str, tables: Iterable[Table] = STATE) -> None:
     """Start a warehouse from the tables that another system has exported, without copying them.
 
     The reject table starts with the reasons that the staged claims have on file, and claim numbers go on after the
-    highest one in use.
+    highest one in use. Staged and core claims must be among the tables.
     """
-    tables = list(tables)
-    for table in tables:
-        read_checked_table(warehouse.spark, export_folder, table)
-    warehouse.adopt(export_folder, tables)
-
-    staged = warehouse.read(STAGED_CLAIMS)
-    ids = staged.select("clcl_id").unionByName(warehouse.read(CLAIMS).select("clcl_id"))
-    highest = max(ids.agg(F.max(claim_number("clcl_id"))).first()[0] or 0, warehouse.mark(LAST_CLAIM_NUMBER, 0))
-    rejects = [warehouse.write(append(REJECTS, rejects_on_file(staged)))] if STAGED_CLAIMS in tables else []
-    warehouse.publish(rejects, {LAST_CLAIM_NUMBER: highest})
+    exported = {table: read_checked_table(warehouse.spark, export_folder, table) for table in tables}
+    if taken := [table.name for table in exported if warehouse.holds(table)]:
+        raise FileExistsError(f"{warehouse.root} already has {', '.join(taken)}")
+
+    ids = exported[STAGED_CLAIMS].select("clcl_id").union(exported[CLAIMS].select("clcl_id"))
+    highest = ids.agg(F.max(claim_number("clcl_id"))).first()[0] or 0
+    rejects = warehouse.write(replace(REJECTS, rejects_on_file(exported[STAGED_CLAIMS])))
+    warehouse.publish([rejects], {LAST_CLAIM_NUMBER: highest})
+    # This comes last, so that a take-over that is interrupted can be repeated.
+    warehouse.adopt(export_folder, exported)
 
 
 def compact_tables(warehouse: Warehouse, tables: Iterable[Table], run_time: datetime) -> None:

@@ -52,7 +52,10 @@ def load_providers(warehouse: Warehouse, feed_lines: DataFrame, run_time: dateti
 
 
 def refresh_providers(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime) -> DataFrame:
-    """Replace the provider master with a full reload, which issues new ids. Returns the master."""
+    """Replace the provider master with a full reload. Returns the master.
+
+    The reload issues new ids and starts without warnings. The id crosswalk shows beforehand what that would change.
+    """
     with JobRun(warehouse, "refresh_providers", run_time) as run:
         _quarantine(run, feed_lines, PROVIDER_FEEDS)
         reloaded = masters.refresh_provider_master(feed_lines, run_time)

@@ -83,7 +83,7 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         system, located = self._locate(path)
         if not system.exists(located):
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"{path} does not exist")
         return system.getContentSummary(located).getLength()
 
     def last_match(self, pattern: str) -> str | None:
@@ -129,4 +129,4 @@ class FileSystem:
         """Give a file or folder a new name. Raises ``FileExistsError`` if that is taken."""
         system, target = self._locate(new_path)
         if system.exists(target) or not system.rename(self._path(path), target):
-            raise FileExistsError(new_path)
+            raise FileExistsError(f"{new_path} already exists")

@@ -73,6 +73,6 @@ def test_nested_children_can_be_queried_as_flat_tables(spark, command, messy_dir
 def test_a_mistyped_folder_starts_no_job(command, tmp_path):
     with pytest.raises(SystemExit, match="there is no warehouse"):
         command(f"load-core --warehouse {tmp_path}/bokos --run-time 2026-10-01")
-    with pytest.raises(SystemExit, match="cannot read the input"):
+    with pytest.raises(SystemExit, match="fedes"):
         command(f"load-members --warehouse {tmp_path}/books --input {tmp_path}/fedes --run-time 2026-10-01")
     assert not list(tmp_path.iterdir())

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from claimloom.operators.intake import assign_cycling_claim_ids
 from claimloom.plans.intake import LAST_CYCLING_NUMBER, issue_short_claim_ids, take_in
 from claimloom.plans.maintenance import take_over
@@ -69,6 +71,8 @@ def test_after_a_take_over_numbers_go_on_from_the_highest_in_use(spark, warehous
     take_over(warehouse, write_tables(tmp_path, exported), exported)
     assert values(take_in(warehouse, submissions(spark, 1), NOW, into=[STAGED_CLAIMS]), "clcl_id") == ["26O0000042"]
     assert values(warehouse.read(REJECTS), "clcl_id", "rjct_reas") == [("26O0000007", "x")]
+    with pytest.raises(FileExistsError, match="already has claims, staged_claims"):
+        take_over(warehouse, str(tmp_path), exported)
 
 
 def test_the_cycling_sequence_flags_an_id_that_comes_round_in_the_same_month(spark):
