@@ -30,8 +30,9 @@ MISSING = "missing"
 _RECORD = list(OUTCOMES)
 _MAX_PASSES = 20
 _TOLERANCE = 0.001
-_RANDOM_DRAWS = 8
-_MAX_PAIRS_PER_DRAW = 1_000_000
+# About this many random pairs are enough to measure how often strangers agree by chance.
+_RANDOM_PAIRS = 300_000
+_MAX_DRAWS = 8
 _DECIMALS = 8
 
 Rates = dict[str, dict[str, float]]
@@ -76,7 +77,7 @@ def link_patients(submissions: DataFrame, members: DataFrame, folder: ModelFolde
 
 def _choices(patients: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Per patient, the members who come into question, as one list entry per combination of outcomes."""
-    names = _candidate_names(patients.select("patient.*"), enrolled.select("member.*"))
+    names = _candidate_names(patients.select("patient.*"), enrolled.select("member.*", "rows"))
     pairs = lookup(names, patients.withColumn("asked", _person(F.col("patient"))), "asked", "inner")
     pairs = lookup(pairs, enrolled.withColumn("found", _person(F.col("member"))), "found", "inner")
     alike = pairs.groupBy("patient", "submissions", *_comparisons()).agg(
@@ -89,10 +90,16 @@ def _choices(patients: DataFrame, enrolled: DataFrame) -> DataFrame:
 def _candidate_names(patients: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of a patient's and a member's name and birth date, ``asked`` and ``found``, that one mistake explains.
 
-    Misspellings come from the search for near names. Every other mistake is undone on one side and the result looked
-    up exactly, so the number of pairs is linear in the number of people, however common a name or date is.
+    Most patients equal exactly one member and need no explanation. For the others, misspellings come from the search
+    for near names. Every other mistake is undone on one side and the result looked up exactly, so the number of pairs
+    is linear in the number of people, however common a name or date is.
     """
-    asked = patients.select(F.struct(*PERSON).alias("asked")).distinct()
+    everyone = patients.select(*PERSON).distinct()
+    unique = members.groupBy(*PERSON).agg(F.sum("rows").alias("rows")).filter("rows = 1")
+    looked_up = checkpoint(lookup(everyone, unique, PERSON).select(F.struct(*PERSON).alias("asked"), "rows"))
+    exact = looked_up.filter("rows IS NOT NULL").select("asked", F.col("asked").alias("found"))
+
+    asked = looked_up.filter("rows IS NULL").select("asked")
     found = members.select(F.struct(*PERSON).alias("found")).distinct()
     patient, member = F.col("asked"), F.col("found")
 
@@ -107,11 +114,11 @@ def _candidate_names(patients: DataFrame, members: DataFrame) -> DataFrame:
     ]
     corrected = lookup(asked.withColumn("found", F.explode(F.array(*corrections))), found, "found", "left_semi")
     incomplete = lookup(found.withColumn("asked", F.explode(F.array(*with_a_gap(member)))), asked, "asked", "left_semi")
-    misspelt = near_names(patients, members).select(
+    misspelt = near_names(asked.select("asked.*"), members).select(
         F.struct(*PERSON).alias("asked"),
         F.struct("birth_dt", F.col("member_first").alias("first"), F.col("member_last").alias("last")).alias("found"),
     )
-    return corrected.unionByName(incomplete).unionByName(misspelt).distinct()
+    return corrected.unionByName(incomplete).unionByName(misspelt).distinct().unionByName(exact)
 
 
 def _person(record: Column, **changed: Column) -> Column:
@@ -150,10 +157,11 @@ def _comparisons() -> list[Column]:
 
 def _rates_among_strangers(patients: DataFrame, enrolled: DataFrame, member_count: int) -> Rates:
     """Draw lots by hash, pair the one patient and the one member who win each lot, and count the outcomes."""
-    lots = min(max(member_count, 1), _MAX_PAIRS_PER_DRAW)
+    lots = min(max(member_count, 1), _RANDOM_PAIRS)
+    draw_count = min(_RANDOM_PAIRS // lots, _MAX_DRAWS)
 
     def winners(people: DataFrame, record: str) -> DataFrame:
-        draws = people.select(record, F.explode(F.sequence(F.lit(1), F.lit(_RANDOM_DRAWS))).alias("draw"))
+        draws = people.select(record, F.explode(F.sequence(F.lit(1), F.lit(draw_count))).alias("draw"))
         lot = F.pmod(F.xxhash64(record, "draw", F.lit(record)), F.lit(lots)).alias("lot")
         return draws.groupBy("draw", lot).agg(F.min_by(record, F.xxhash64("draw", record)).alias(record))
 

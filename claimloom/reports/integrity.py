@@ -146,17 +146,32 @@ def _standings(providers: DataFrame) -> DataFrame:
 
 
 def median_charges(claim_lines: DataFrame) -> DataFrame:
-    """Per procedure, its number of lines and their exact lower median, read off a distributed histogram."""
-    histogram = priced_services(claim_lines).groupBy("proc_cd", "cdml_chg_amt").count()
-    counted = running_totals(histogram, ["proc_cd"], ["cdml_chg_amt"], {"up_to_here": F.col("count")})
-    sizes = priced_services(claim_lines).groupBy("proc_cd").agg(F.count("*").alias("peer_lines"))
-    upper_half = lookup(counted, sizes, "proc_cd", "inner").filter("2 * up_to_here >= peer_lines")
+    """Per procedure, its number of lines and their exact lower median.
+
+    A histogram of price bands, each about one percent wide, shows which band holds the median. Only the charges in
+    that band have to be put in order.
+    """
+    band = ["proc_cd", "band"]
+    lines = priced_services(claim_lines).withColumn("band", F.floor(F.log("cdml_chg_amt") * 100))
+    # There are fewer than five thousand bands between the smallest and the largest amount of money.
+    procedure = Window.partitionBy("proc_cd")
+    below = F.sum("count").over(procedure.orderBy("band")) - F.col("count")
+    middles = materialize(
+        lines.groupBy(*band)
+        .count()
+        .withColumns({"peer_lines": F.sum("count").over(procedure), "below": below})
+        .filter("2 * below < peer_lines AND 2 * (below + count) >= peer_lines")
+        .drop("count")
+    )
+    prices = lookup(lines, middles, band, "inner").groupBy("proc_cd", "peer_lines", "below", "cdml_chg_amt").count()
+    counted = running_totals(prices, ["proc_cd"], ["cdml_chg_amt"], {"in_band": F.col("count")})
+    upper_half = counted.filter("2 * (below + in_band) >= peer_lines")
     return upper_half.groupBy("proc_cd", "peer_lines").agg(F.min("cdml_chg_amt").alias("median_charge"))
 
 
 def excessive_charge_lines(claim_lines: DataFrame, factor: int = 4, min_peers: int = 10) -> DataFrame:
     """Lines charged more than ``factor`` times the median of their procedure, where enough lines back that median."""
-    usual = median_charges(claim_lines).filter(F.col("peer_lines") >= min_peers)
+    usual = materialize(median_charges(claim_lines).filter(F.col("peer_lines") >= min_peers))
     charge, median = F.col("cdml_chg_amt"), F.col("median_charge")
     return (
         lookup(priced_services(claim_lines), usual, "proc_cd", "inner")

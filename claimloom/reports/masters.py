@@ -10,6 +10,7 @@ from claimloom.operators.components import connected_ids
 from claimloom.operators.joins import lookup
 from claimloom.operators.names import CROWDED_ABOVE, PERSON, member_names, near_names, patient_names
 from claimloom.reports.receivables import active_net_by_payee
+from claimloom.sources.scratch import checkpoint
 
 
 def provider_id_crosswalk(old: DataFrame, new: DataFrame, receivables: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def member_match_suggestions(
 ) -> DataFrame:
     """For patients whose name matches nobody, the nearest members with their birth date, up to two edits away."""
     enrolled = member_names(members).select("meme_id", *PERSON).dropna().distinct()
-    unmatched = lookup(patient_names(submissions), enrolled.select(*PERSON).distinct(), PERSON, "left_anti")
+    patients = patient_names(submissions).dropna(subset=PERSON)
+    unmatched = checkpoint(lookup(patients, enrolled.select(*PERSON).distinct(), PERSON, "left_anti"))
 
     # Namesakes are counted in advance. Only members on file under several names must stay apart, to count once each.
     aliased = enrolled.groupBy("meme_id").agg((F.count("*") > 1).alias("aliased")).filter("aliased")
