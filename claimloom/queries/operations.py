@@ -81,7 +81,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches of the keys and field widths that the core tables, the ledger and the cases declare."""
+    """Breaches of the keys and field widths that the stored tables declare."""
     tables = quality.CORE_CONSTRAINTS
     return quality.check_tables(dict(zip(tables, open_tables(spark, data_dir, *tables))), tables)
 

@@ -47,17 +47,23 @@ CONSTRAINTS = {
     SUBMISSIONS: Constraints(["submission_id"], unique=[["submission_id"]], max_lengths=FIELD_WIDTHS),
 }
 
-# The declared keys and field widths of the stored tables. Ids are left out: they grow when their digits run out.
+
+def _keyed(key: Sequence[str], *, unique: bool = True, **widths: int) -> Constraints:
+    return Constraints(key, unique=[key] if unique else [], not_null=key, max_lengths=widths)
+
+
+# The declared keys and field widths of the stored tables. Ids have no width: they grow when their digits run out.
+_ADDRESS_WIDTHS = dict(prpr_add1=100, prpr_add2=100, prpr_city=50, prpr_state=10, prpr_cntry=10)
 CORE_CONSTRAINTS = {
-    table: Constraints(key, unique=[key] if table.key else [], not_null=key, max_lengths=widths)
-    for table, key, widths in [
-        (CLAIMS, CLAIMS.key, dict(clcl_sub_type=1, clcl_ntwk_ind=1, clcl_cur_sts=2, clcl_pa_acct_no=7)),
-        (CLAIM_LINES, LINE_KEY, dict(cdml_sub_type=1, cdml_ntwk_ind=1, cdml_disallow_excd=7, diag_cd=7, proc_cd=7)),
-        (RECEIVABLES, RECEIVABLE_KEY, dict(acpr_type=2, acpr_sub_type=1, acpr_sts=1, excd_id=3)),
-        (LEDGER, RECEIVABLE_KEY, dict(acrh_event_type=1, acrh_mctr_rsn=10)),
-        (CASES, RECEIVABLE_KEY, dict(status=20)),
-        (PROVIDERS, ["prpr_id"], dict(prpr_name=100, prpr_npi=20, mctn_id=20, prpr_add1=100, prpr_city=50)),
-    ]
+    CLAIMS: _keyed(CLAIMS.key, clcl_sub_type=1, clcl_ntwk_ind=1, clcl_cur_sts=2, clcl_pa_acct_no=7),
+    CLAIM_LINES: _keyed(
+        LINE_KEY, cdml_sub_type=1, cdml_ntwk_ind=1, cdml_disallow_excd=7, diag_cd=7, proc_cd=7, cdml_cur_sts=2
+    ),
+    RECEIVABLES: _keyed(RECEIVABLE_KEY, acpr_type=2, acpr_sub_type=1, acpr_sts=1, excd_id=3),
+    LEDGER: _keyed(RECEIVABLE_KEY, unique=False, acrh_event_type=1, acrh_mctr_rsn=10),
+    CASES: _keyed(RECEIVABLE_KEY, status=20),
+    PROVIDERS: _keyed(["prpr_id"], unique=False, prpr_name=100, prpr_npi=20, mctn_id=20, **_ADDRESS_WIDTHS),
+    MEMBERS: _keyed(["meme_id"], unique=False, first_name=50, last_name=50, mid_init=10, meme_phone=20),
 }
 
 # For each parent table and its key: the tables that point to it, and with which columns.
