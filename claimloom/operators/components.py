@@ -19,7 +19,12 @@ def connected_ids(ties: DataFrame) -> DataFrame:
     """
     shared = ties.groupBy("tie").agg(F.min("id").alias("low"), F.max("id").alias("top")).filter("low < top")
     links = lookup(ties, shared, "tie", "inner").filter("id > low").select(F.col("id").alias("high"), "low")
-    links = checkpoint(links.distinct())
+    return connected_links(links)
+
+
+def connected_links(links: DataFrame) -> DataFrame:
+    """The same for rows of (``high``, ``low``), each of which links an id to a lower one."""
+    links = checkpoint(links.select("high", "low").distinct())
     while not _are_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
     return links.toDF("id", "root")

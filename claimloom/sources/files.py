@@ -115,12 +115,15 @@ class FileSystem:
             system.delete(located, True)
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the path is taken."""
         draft = f"{path}.{uuid4().hex}.draft"
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

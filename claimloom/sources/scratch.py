@@ -62,3 +62,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and take one aggregate over the written table."""
+    saved = materialize(rows)
+    return saved, saved.agg(measure).first()[0]
