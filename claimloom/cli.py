@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -30,6 +31,7 @@ from claimloom.plans import (
     payment,
     recovery,
 )
+from claimloom.plans.audit import logged_if_failing
 from claimloom.queries.catalog import QUERIES
 from claimloom.reports.views import create_views
 from claimloom.rules import Rules
@@ -120,7 +122,7 @@ def _input(table: tables.Table) -> Option:
 
 
 OPTIONS = {
-    "warehouse": Option("--warehouse", "folder of the stored tables", open=Warehouse),
+    "warehouse": Option("--warehouse", "folder of the stored tables"),
     "data_dir": Option("--data", "a warehouse, or a folder of <name>.parquet tables; it is only read"),
     "export_folder": Option("--from", "folder of the exported <name>.parquet tables"),
     "input_folder": Option("--input", "folder with the day's submissions, payment requests and repayments"),
@@ -135,6 +137,7 @@ OPTIONS = {
     "run_time": Option("--run-time", "the time that the run works as of, as in 2026-10-01T06:00", zoneless_time),
     "first_day": Option("--first-day", "first day of the period", date.fromisoformat),
     "last_day": Option("--last-day", "last day of the period", date.fromisoformat),
+    "days_per_commit": Option("--days-per-commit", "how many days are worked out and stored at a time", int),
     "cut_off": Option("--cut-off", "the end of the period that is closed", zoneless_time),
     "train_before": Option("--train-before", "learn from the rows before this time", zoneless_time),
     "mature_before": Option("--mature-before", "debts older than this have had time to be repaid", zoneless_time),
@@ -194,10 +197,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _open_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Any]:
     given = {name: value for name, value in vars(arguments).items() if name in OPTIONS and value is not None}
-    values = {name: OPTIONS[name].open(spark, value) for name, value in given.items()}
-    if "warehouse" in values and not values["warehouse"].version and arguments.function not in FIRST_JOBS:
-        raise FileNotFoundError(f"there is no warehouse in {arguments.warehouse}; start one with take-over")
-    return values
+    values, failures = {}, nullcontext()
+    if "warehouse" in given:
+        warehouse = values["warehouse"] = Warehouse(spark, given.pop("warehouse"))
+        if not warehouse.version and arguments.function not in FIRST_JOBS:
+            raise FileNotFoundError(f"there is no warehouse in {arguments.warehouse}; start one with take-over")
+        if warehouse.version and "run_time" in given:
+            failures = logged_if_failing(warehouse, arguments.function.__name__, given["run_time"])
+    with failures:
+        return values | {name: OPTIONS[name].open(spark, value) for name, value in given.items()}
 
 
 def _add_command(commands, function: Callable) -> None:

@@ -28,7 +28,7 @@ from claimloom.functions.receivables import (
 )
 from claimloom.operators.joins import lookup
 from claimloom.rules import STANDARD_RULES, Rules
-from claimloom.sources.tables import CASE_EVENTS, LETTERS, MAILING_COLUMNS, RECEIVABLE_KEY
+from claimloom.sources.tables import CASE_EVENTS, CLOSED, LETTERS, MAILING_COLUMNS, OPEN, RECEIVABLE_KEY
 
 _STATUS_AFTER = {
     CaseEvent.VOID: CaseStatus.VOID,
@@ -234,6 +234,12 @@ def is_live() -> Column:
     return F.col("status").isin(*CaseStatus.LIVE)
 
 
+def case_state() -> Column:
+    """The partition of a case on a worklist. An ended case stays open while its debt may yet be written off."""
+    may_be_owed = F.isnull("receivable") | (F.col("receivable.acpr_sts") == ReceivableStatus.ACTIVE)
+    return F.when(is_live() | may_be_owed, OPEN).otherwise(CLOSED)
+
+
 def _is_workable() -> Column:
     return F.col("status").isin(*CaseStatus.WORKABLE)
 

@@ -1,13 +1,10 @@
-"""Joins that stay balanced when a key is hot, and cheap when a batch meets years of history."""
+"""Joins that stay balanced when a key is hot."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap of a batch's keys has at most this many 64-bit words, which bounds its broadcast at about 30 MB.
-_BITMAP_WORDS = 1 << 20
-
 
 def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``details``, which hold few rows per key. Null matches nothing.
@@ -30,21 +27,3 @@ def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: st
 def merge_rows(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changed``, plus the ``stored`` rows whose key is not among them."""
     return changed.unionByName(stored.join(changed.select(*key), list(key), "left_anti"))
-
-
-def narrow_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A transform that keeps all rows whose ``key`` occurs in ``batch``, and few others, without shuffling them.
-
-    Ids are handed out in ascending order, so the range of the batch's ids lets Parquet skip most of a long history.
-    What is read all the same is tested against a bitmap of their hashes. The bitmap has a fixed size, so it is left
-    out for a batch of so many ids that they would fill it up.
-    """
-    low, high, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
-    in_range = F.col(key).between(low, high)
-    if count > 64 * _BITMAP_WORDS:
-        return lambda history: history.filter(in_range)
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return lambda history: history.filter(in_range).join(F.broadcast(bitmap), marked, "left_semi")

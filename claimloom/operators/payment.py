@@ -96,19 +96,23 @@ def create_receivables(settled: DataFrame, run_time: datetime) -> DataFrame:
         no_money().alias("acpr_woff_amt"),
         "excd_id",
         F.col("clcl_tot_payable").alias("clov_amt"),
+        "request_id",
     )
 
 
-def flag_key_conflicts(opened: DataFrame, receivables: DataFrame) -> DataFrame:
+def flag_key_conflicts(opened: DataFrame, receivables: DataFrame, first_request_wins: bool = False) -> DataFrame:
     """Mark with ``key_conflict`` the new receivables whose key is incomplete, already stored, or on another new one.
 
-    A receivable id leaves out the year and month of its claim, so two claims can produce the same key.
+    A receivable id leaves out the year and month of its claim, so two claims can produce the same key. With
+    ``first_request_wins`` the earliest of them takes it, as it would if the requests came one at a time.
     """
     stored = receivables.select(*RECEIVABLE_KEY, F.lit(True).alias("_stored"))
     # Claim ids are unique, so a key has at most one new row per year and month.
-    rivals = F.count("*").over(Window.partitionBy(*RECEIVABLE_KEY))
-    conflict = F.isnull("acpr_sub_type") | is_true("_stored") | (rivals > 1)
-    return opened.join(stored, list(RECEIVABLE_KEY), "left").select(*opened.columns, conflict.alias("key_conflict"))
+    rivals = Window.partitionBy(*RECEIVABLE_KEY)
+    contenders = F.count("*").over(rivals.orderBy("request_id") if first_request_wins else rivals)
+    conflict = F.isnull("acpr_sub_type") | is_true("_stored") | (contenders > 1)
+    flagged = opened.join(stored, list(RECEIVABLE_KEY), "left").select(*opened.columns, conflict.alias("key_conflict"))
+    return flagged.drop("request_id")
 
 
 def claim_links(receivables: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from claimloom.sources.tables import (
     SUBMISSION_OUTCOMES,
     Table,
 )
-from claimloom.sources.warehouse import Change, Warehouse, append, replace, upsert
+from claimloom.sources.warehouse import Change, Warehouse, append, replace
 
 _REJECTIONS = {
     ClaimStatus.NO_MEMBER: "Reject claims without a member",
@@ -62,6 +62,7 @@ def clear_staging(warehouse: Warehouse, run_time: datetime) -> None:
         checked = checkpoint(_finally_checked(validated))
         run.tally(checked, _rejection_counts())
         _load_core(run, checked, keep=replace)
+        _update_answers(run, checked)
 
 
 def match_members(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -88,8 +89,8 @@ def check_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Run all four checks in one pass over staging. Returns the new rejects, with those owed to earlier rejections."""
     with JobRun(warehouse, "check_staging", run_time) as run:
         checked = _validated(warehouse, warehouse.read(STAGED_CLAIMS).withColumn("unfiled", lacks_reject()))
-        changed = backfill_rejects(checked.filter("changed OR unfiled"))
-        stored = run.step_and_read("Store the matched and the rejected claims", upsert(STAGED_CLAIMS, changed))
+        stored = run.store(replace(STAGED_CLAIMS, backfill_rejects(checked)))
+        run.tally(stored, {"Store the matched and the rejected claims": F.count_if(F.expr("changed OR unfiled"))})
         run.tally(stored, _rejection_counts())
         _file_rejects(run, stored)
     return run.written(REJECTS)
@@ -99,10 +100,9 @@ def load_core(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Make the final check, move accepted claims into core and purge staging. Returns each claim's outcome."""
     with JobRun(warehouse, "load_core", run_time) as run:
         checked = backfill_rejects(_finally_checked(warehouse.read(STAGED_CLAIMS)))
-        if warehouse.has_updates(STAGED_CLAIMS):
-            checked = checkpoint(checked)
-        claims_before = warehouse.read_for(CLAIMS, checked, "clcl_id")
+        claims_before = warehouse.read(CLAIMS)
         _load_core(run, checked, keep=replace)
+        _update_answers(run, checked)
     return promotion.promotion_outcomes(checked, claims_before, run.written(CLAIM_LINES))
 
 
@@ -129,12 +129,7 @@ def resume_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def _validated(warehouse: Warehouse, staged: DataFrame, key: str = "clcl_id") -> DataFrame:
-    members, providers = warehouse.read(MEMBERS), warehouse.read(PROVIDERS)
-    if warehouse.is_large(MEMBERS):
-        members = validation.members_named_on(staged, members)
-    if warehouse.is_large(PROVIDERS):
-        providers = validation.providers_named_on(staged, providers)
-    return validation.validate(staged, members, providers, key)
+    return validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS), key)
 
 
 def _finally_checked(staged: DataFrame) -> DataFrame:
@@ -146,19 +141,19 @@ def _finally_checked(staged: DataFrame) -> DataFrame:
 def _check(
     warehouse: Warehouse, run_time: datetime, check: validation.Check, apply: Callable[..., DataFrame], *masters: Table
 ) -> DataFrame:
-    """Run one check as a job. A match changes every claim in its queue, any other check only those that fail."""
+    """Run one check as a job, and return the claims that were in its queue."""
     with JobRun(warehouse, apply.__name__, run_time) as run:
         staged = warehouse.read(STAGED_CLAIMS)
-        run.tally(staged.filter(check.queue), {"Select the claims that are ready for the check": F.count("*")})
         checked = apply(staged, *map(warehouse.read, masters))
-        if check.fills:
-            stored = run.step_and_read("Store the matches", replace(STAGED_CLAIMS, checked, where=check.queue))
-        else:
-            stored = run.store(upsert(STAGED_CLAIMS, checked.filter("failed")))
-        rejected = {_REJECTIONS[check.status]: F.count("*"), "Reject their lines": F.sum("lines_marked")}
-        run.tally(stored.filter("failed"), rejected)
+        stored = run.store(replace(STAGED_CLAIMS, checked, staged.filter(f"({check.queue}) IS NOT TRUE")))
+        counts = {
+            "Check the claims that are ready for it": F.count("*"),
+            _REJECTIONS[check.status]: F.count_if("failed"),
+            "Reject their lines": F.sum("lines_marked"),
+        }
+        run.tally(stored, counts)
         _file_rejects(run, stored)
-    return stored if check.fills else checked
+    return stored
 
 
 def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame], Change]) -> None:
@@ -169,8 +164,7 @@ def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame
     }
     run.tally(checked, errored)
     _file_rejects(run, checked)
-    claims = run.warehouse.read_for(CLAIMS, checked, "clcl_id")
-    run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, claims)))
+    run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, run.warehouse.read(CLAIMS))))
     _add_lines(run, checked)
     handled = promotion.leaves_staging()
     purged = {
@@ -182,8 +176,17 @@ def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame
     run.tally(checked, purged, keep(STAGED_CLAIMS, promotion.purge_staging(checked)))
 
 
+def _update_answers(run: JobRun, checked: DataFrame) -> None:
+    """Tell the senders whose claims were waiting in staging what has become of them."""
+    if run.warehouse.holds(SUBMISSION_OUTCOMES):
+        waiting = run.warehouse.read_open(SUBMISSION_OUTCOMES).select("submission_id", "clcl_id")
+        decided = checked.join(waiting, "clcl_id").withColumn("clcl_cur_sts", promotion.adjudicated_status())
+        answers = run.warehouse.update(SUBMISSION_OUTCOMES, promotion.submission_outcomes(decided), keys=checked)
+        run.step("Update the answers to the submissions", answers)
+
+
 def _add_lines(run: JobRun, checked: DataFrame) -> None:
-    lines = promotion.promote_lines(checked, run.warehouse.read_for(CLAIM_LINES, checked, "clcl_id"))
+    lines = promotion.promote_lines(checked, run.warehouse.read(CLAIM_LINES))
     run.step("Add lines to core", append(CLAIM_LINES, lines))
 
 

@@ -1,9 +1,11 @@
 """One run of a job: its steps, their row counts, and the all-or-nothing publication of what they wrote."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -21,15 +23,9 @@ LAST_RUN_ID = "last_run_id"
 logger = logging.getLogger(__name__)
 
 
-class _Done(NamedTuple):
-    # One for each step that the work stands for.
-    row_counts: list[int]
-    files: Written | None
-
-
 class _Work(NamedTuple):
     steps: list[str]
-    future: Future[_Done]
+    write: Future[Written] | None
 
 
 class JobRun:
@@ -48,17 +44,13 @@ class JobRun:
         self.run_id = _last_run_id(warehouse) + 1
         self.marks: dict[str, Mark] = {_finished_mark(job_name): run_time.isoformat()}
         self._work: list[_Work] = []
+        self._tallies: dict[DataFrame, dict[str, Column]] = {}
         self._pool = ThreadPoolExecutor(warehouse.parallel_steps)
         self._tag = f"{job_name}-{uuid4().hex}"
 
     def step(self, description: str, change: Change) -> None:
         """A step that writes rows and logs how many."""
-
-        def write() -> _Done:
-            files = self.warehouse.write(change)
-            return _Done([files.row_count], files)
-
-        self._submit([description], write)
+        self._add([description], change)
 
     def step_and_read(self, description: str, change: Change) -> DataFrame:
         """Like ``step``, but wait for the rows and return them from their files, for later steps to build on."""
@@ -66,24 +58,30 @@ class JobRun:
         return self._read_latest()
 
     def tally(self, rows: DataFrame, counts: Mapping[str, Column], change: Change | None = None) -> None:
-        """Steps whose row counts are aggregates over ``rows``, with the one write, if any, that carries them out."""
+        """Steps whose row counts are aggregates over ``rows``, with the one write, if any, that carries them out.
 
-        def count() -> _Done:
-            files = self.warehouse.write(change) if change else None
-            return _Done([value or 0 for value in rows.agg(*counts.values()).first()], files)
-
-        self._submit(list(counts), count)
+        All tallies of one DataFrame are taken in a single pass at the end of the run.
+        """
+        self._tallies.setdefault(rows, {}).update(counts)
+        self._add(list(counts), change)
 
     def store(self, change: Change) -> DataFrame:
         """Write rows that carry out the steps tallied next, and return them from their files."""
-        self._submit([], lambda: _Done([], self.warehouse.write(change)))
+        self._add([], change)
         return self._read_latest()
 
-    def unanswered(self, calls: DataFrame, outcomes: Table, call_id: str) -> DataFrame:
-        """The calls that no earlier run has answered in the table ``outcomes``."""
+    def unanswered(
+        self, calls: DataFrame, outcomes: Table, call_id: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The calls that no earlier run has answered in the table ``outcomes``, or in these partitions of it.
+
+        Call ids ascend, so their range lets Parquet skip the older answers.
+        """
         if not self.warehouse.holds(outcomes):
             return calls
-        answered = self.warehouse.read_for(outcomes, calls, call_id).select(call_id)
+        answered = self.warehouse.read_partitions(outcomes, partitions).select(call_id)
+        if partitions is None:
+            answered = answered.filter(F.col(call_id).between(*calls.agg(F.min(call_id), F.max(call_id)).first()))
         return lookup(calls, answered, call_id, "left_anti")
 
     def written(self, table: Table) -> DataFrame:
@@ -98,35 +96,44 @@ class JobRun:
             self._fail(error)
             return
         try:
-            files = self._all_files()
-        except BaseException as step_error:
-            self._fail(step_error)
+            tallies = [self._submit("Count", partial(_count, *tally)) for tally in self._tallies.items()]
+            self._publish(self._all_files(), {step: n for tally in tallies for step, n in tally.result().items()})
+        except BaseException as late_error:
+            self._fail(late_error)
             raise
         self._pool.shutdown()
-        self._publish(files)
 
-    def _submit(self, steps: list[str], work: Callable[[], _Done]) -> None:
+    def _add(self, steps: list[str], change: Change | None) -> None:
+        write = change and self._submit(f"Write {change.table.name}", partial(self.warehouse.write, change))
+        self._work.append(_Work(steps, write))
+
+    def _submit(self, description: str, work: Callable) -> Future:
         spark = self.warehouse.spark
 
         @inheritable_thread_target(spark)
-        def labelled() -> _Done:
+        def labelled():
             spark.sparkContext.addJobTag(self._tag)
-            spark.sparkContext.setJobDescription(": ".join([self.job_name, *steps[:1]]))
+            spark.sparkContext.setJobDescription(f"{self.job_name}: {description}")
             return work()
 
-        self._work.append(_Work(steps, self._pool.submit(labelled)))
+        return self._pool.submit(labelled)
 
     def _read_latest(self) -> DataFrame:
-        return self.warehouse.read_back(self._work[-1].future.result().files)
+        return self.warehouse.read_back(self._work[-1].write.result())
 
     def _all_files(self) -> list[Written]:
-        """Wait for all steps, but no longer than until one of them fails."""
-        for finished in as_completed(work.future for work in self._work):
+        """Wait for all writes, but no longer than until one of them fails."""
+        writes = [work.write for work in self._work if work.write]
+        for finished in as_completed(writes):
             finished.result()
-        return [files for work in self._work if (files := work.future.result().files)]
+        return [write.result() for write in writes]
 
-    def _publish(self, files: list[Written]) -> None:
-        steps = [step for work in self._work for step in zip(work.steps, work.future.result().row_counts)]
+    def _publish(self, files: list[Written], tallied: Mapping[str, int]) -> None:
+        steps = [
+            (step, tallied[step] if step in tallied else work.write.result().row_count)
+            for work in self._work
+            for step in work.steps
+        ]
         log = [
             dict(step_id=step_id, step_desc=description, status=StepStatus.COMPLETED, rows_processed=count)
             for step_id, (description, count) in enumerate(steps, start=1)
@@ -140,6 +147,9 @@ class JobRun:
         try:
             self.warehouse.spark.sparkContext.cancelJobsWithTag(self._tag)
             self._pool.shutdown()
+            # Another job may have published meanwhile, and used this run's id.
+            self.warehouse.refresh()
+            self.run_id = _last_run_id(self.warehouse) + 1
             step_id, description = self._step_that_raised(error)
             step = dict(step_id=step_id, step_desc=description, status=StepStatus.ERROR, rows_processed=0)
             cause = dict(step_id=step_id, user_def_msg=description, sys_def_msg=f"{type(error).__name__}: {error}")
@@ -150,9 +160,9 @@ class JobRun:
 
     def _step_that_raised(self, error: BaseException) -> tuple[int, str]:
         """The number and description of the failed step. A failure between steps counts as the next one."""
-        step_id, between_steps = 1, f"Work out the changes of {self.job_name}"
+        step_id, between_steps = 1, f"Work out and publish the changes of {self.job_name}"
         for work in self._work:
-            if not work.future.cancelled() and work.future.exception() is error:
+            if work.write and not work.write.cancelled() and work.write.exception() is error:
                 return step_id, next(iter(work.steps), between_steps)
             step_id += len(work.steps)
         return step_id, between_steps
@@ -163,9 +173,28 @@ class JobRun:
         return self.warehouse.write_records(log, [run | entry for entry in entries])
 
 
+@contextmanager
+def logged_if_failing(warehouse: Warehouse, job_name: str, run_time: datetime) -> Iterator[None]:
+    """For what comes before a job's runs, such as opening its input: only a failure counts as a run."""
+    try:
+        yield
+    except Exception:
+        with JobRun(warehouse, job_name, run_time):
+            raise
+
+
+def _count(rows: DataFrame, counts: Mapping[str, Column]) -> dict[str, int]:
+    return {step: count or 0 for step, count in zip(counts, rows.agg(*counts.values()).first())}
+
+
 def has_finished(warehouse: Warehouse, job_name: str, run_time: datetime) -> bool:
     """Whether the last completed run of the job had this run time."""
-    return warehouse.mark(_finished_mark(job_name)) == run_time.isoformat()
+    return last_finished(warehouse, job_name) == run_time
+
+
+def last_finished(warehouse: Warehouse, job_name: str) -> datetime | None:
+    run_time = warehouse.mark(_finished_mark(job_name))
+    return run_time and datetime.fromisoformat(run_time)
 
 
 def _finished_mark(job_name: str) -> str:

@@ -6,28 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import CaseEvent, JobId
+from claimloom.functions.columns import is_true
 from claimloom.functions.dates import moment
-from claimloom.functions.receivables import is_owed
 from claimloom.operators import collection, write_off
 from claimloom.operators.collection import Period, Stage
 from claimloom.operators.joins import merge_rows
-from claimloom.plans.audit import JobRun
+from claimloom.plans.audit import JobRun, last_finished
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import (
     CASE_EVENTS,
     CASES,
     CLAIMS,
+    CLOSED,
     LEDGER,
     LETTERS,
+    OPEN,
     PROVIDERS,
     RECEIVABLE_KEY,
     RECEIVABLES,
+    ROW_STATE,
     WRITE_OFF_SUMMARY,
 )
-from claimloom.sources.warehouse import Warehouse, append, upsert
+from claimloom.sources.warehouse import Warehouse, append, rewrite
 
+# The last day on which both collection and write-off have finished, and the time of the last run of either.
 LAST_COLLECTION_DAY = "last_collection_day"
+LAST_CASE_RUN = "last_case_run"
 DAILY_RUN_AT = time(6)
 
 _LOGGED_EVENTS = {
@@ -48,11 +53,13 @@ def collect_debts(
 ) -> DataFrame:
     """Make one collection run, or only some of its ``stages``. Returns the cases it worked on, as ``work_cases`` does.
 
-    Letters are delivered to the letter table. A second run at the same time changes no case and sends nothing.
+    Letters are delivered to the letter table. A second run at the same time changes no case and sends nothing, and
+    one at an earlier time is refused.
     """
     with JobRun(warehouse, "collect_debts", run_time, JobId.COLLECTION) as run:
+        _move_on(run, run_time)
         cases = _worked(warehouse, Period(run_time), rules, stages)
-        worked = run.step_and_read("Work the live cases", upsert(CASES, cases))
+        worked = run.step_and_read("Work the live cases", rewrite(CASES, [OPEN], cases, _ended_cases(warehouse)))
         _deliver(run, worked, stages)
     return worked
 
@@ -60,9 +67,12 @@ def collect_debts(
 def write_off_debts(warehouse: Warehouse, run_time: datetime, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Forgive the small leftovers of closed cases. Returns the write-off summary."""
     with JobRun(warehouse, "write_off_debts", run_time) as run:
-        closed = _write_off(run, _cases_with_debt(warehouse).withColumn("run_time", moment(run_time)), rules)
-        closed = run.step_and_read("Empty the written-off cases", upsert(CASES, closed))
+        _move_on(run, run_time)
+        closed, write_offs = _write_off(run, warehouse.read_open(CASES).withColumn("run_time", moment(run_time)), rules)
+        run.step("Empty the written-off cases", warehouse.update(CASES, closed, keys=write_offs))
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
+        if (collected := last_finished(warehouse, "collect_debts")) and collected.date() == run_time.date():
+            run.marks[LAST_COLLECTION_DAY] = run_time.date().isoformat()
     return run.written(WRITE_OFF_SUMMARY).select(*WRITE_OFF_SUMMARY.columns)
 
 
@@ -72,8 +82,11 @@ def catch_up(
     """Run collection and then write-off for each day of a period, starting with the first day not yet finished.
 
     Nothing else changes the books between these runs, so ``days_per_commit`` days at a time are worked out in a single
-    pass over the tables. The stored tables, the letters and the summaries are the same as after daily runs.
+    pass over the tables. The stored tables, the letters and the summaries are the same as after daily runs. A day
+    that the daily jobs have finished counts as finished here too.
     """
+    if days_per_commit < 1:
+        raise ValueError("days_per_commit must be at least 1")
     finished = date.fromisoformat(warehouse.mark(LAST_COLLECTION_DAY, date.min.isoformat()))
     day = max(first_day, finished + timedelta(days=1))
     while day <= last_day:
@@ -84,35 +97,41 @@ def catch_up(
 
 def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
     with JobRun(warehouse, "catch_up", period.last_run, JobId.COLLECTION) as run:
+        _move_on(run, period.first_run)
         worked = checkpoint(_worked(warehouse, period, rules, Stage.ALL))
         _deliver(run, worked, Stage.ALL)
 
         # No run stamps a closed case, so a worked case that is closed was closed at the time of its stamp.
-        changed = worked.select(*CASES.columns)
-        ended = _cases_with_debt(warehouse).filter(~collection.is_live())
+        changed, ended = worked.select(*CASES.columns, ROW_STATE), _ended_cases(warehouse)
         cases = changed.withColumn("run_time", F.col("updt_dtm"))
         cases = cases.unionByName(ended.withColumn("run_time", moment(period.first_run)))
-        closed = checkpoint(_write_off(run, cases, rules))
+        closed = checkpoint(_write_off(run, cases, rules)[0])
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
-        final = merge_rows(changed, closed.select(*CASES.columns), RECEIVABLE_KEY)
-        run.step("Store the worked and written-off cases", upsert(CASES, final))
+        final = merge_rows(changed, closed.select(*changed.columns), RECEIVABLE_KEY)
+        run.step("Store the worked and written-off cases", warehouse.update(CASES, final))
         run.marks[LAST_COLLECTION_DAY] = period.last_run.date().isoformat()
 
 
+def _move_on(run: JobRun, first_run: datetime) -> None:
+    """Refuse a run that would take the cases back in time."""
+    last = run.warehouse.mark(LAST_CASE_RUN)
+    if last and first_run < datetime.fromisoformat(last):
+        raise ValueError(f"The cases have been worked as of {last}, so they cannot be worked as of {first_run}")
+    run.marks[LAST_CASE_RUN] = run.run_time.isoformat()
+
+
 def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -> DataFrame:
     """Join to the cases only what the chosen stages need, and run those stages."""
-    live = warehouse.read(CASES).filter(collection.is_live())
-    worklist = collection.with_receivables(live, warehouse.read_for(RECEIVABLES, live, "acpr_ref_id"))
+    live = warehouse.read_open(CASES).filter(collection.is_live())
+    worklist = collection.with_receivables(live, warehouse.read(RECEIVABLES))
     if Stage.OPEN in stages:
-        eligible = collection.eligible_receivables(warehouse.read(RECEIVABLES), rules)
-        worklist = collection.add_new_debts(worklist, eligible, warehouse.read_for(CASES, eligible, "acpr_ref_id"))
+        eligible = collection.eligible_receivables(warehouse.read_open(RECEIVABLES), rules)
+        worklist = collection.add_new_debts(worklist, eligible, warehouse.read(CASES))
     if Stage.TRANSITION in stages:
         worklist = collection.flag_holds(worklist, warehouse.read(LEDGER))
     if stages != Stage.TRANSITION:
-        worklist = checkpoint(worklist) if warehouse.is_large(CLAIMS) else worklist
-        claims = warehouse.read_for(CLAIMS, worklist, "clcl_id")
-        worklist = collection.classify_providers(worklist, claims, warehouse.read(PROVIDERS), rules)
-    return collection.work_cases(worklist, period, stages, rules)
+        worklist = collection.classify_providers(worklist, warehouse.read(CLAIMS), warehouse.read(PROVIDERS), rules)
+    return collection.work_cases(worklist, period, stages, rules).withColumn(ROW_STATE, collection.case_state())
 
 
 def _deliver(run: JobRun, worked: DataFrame, stages: Stage) -> None:
@@ -126,16 +145,17 @@ def _deliver(run: JobRun, worked: DataFrame, stages: Stage) -> None:
         run.step("Deliver the letters", append(LETTERS, letters.orderBy("run_time", "provider_type", *RECEIVABLE_KEY)))
 
 
-def _cases_with_debt(warehouse: Warehouse) -> DataFrame:
-    """At least the cases on which something is still owed."""
-    return warehouse.read_for(CASES, warehouse.read(RECEIVABLES).filter(is_owed()), "acpr_ref_id")
+def _ended_cases(warehouse: Warehouse) -> DataFrame:
+    """The rows of the open partition that collection no longer works on."""
+    return warehouse.read_partitions(CASES, [OPEN]).filter(~is_true(collection.is_live()))
 
 
-def _write_off(run: JobRun, cases: DataFrame, rules: Rules) -> DataFrame:
-    """Write off and post everything but the cases, which are returned for the caller to store."""
-    selected = write_off.select_write_offs(run.warehouse.read(RECEIVABLES), cases, rules)
+def _write_off(run: JobRun, cases: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Write off and post everything but the cases. Returns those, for the caller to store, and the write-offs."""
+    warehouse = run.warehouse
+    selected = write_off.select_write_offs(warehouse.read_open(RECEIVABLES), cases, rules)
     summary = append(WRITE_OFF_SUMMARY, selected.orderBy("run_time", "prpr_id", *RECEIVABLE_KEY))
     write_offs = run.step_and_read("Select the balances to write off", summary)
-    run.step("Write off the receivables", upsert(RECEIVABLES, write_off.apply_write_offs(write_offs)))
+    run.step("Write off the receivables", warehouse.update(RECEIVABLES, write_off.apply_write_offs(write_offs)))
     run.step("Add write-offs to the ledger", append(LEDGER, write_off.write_off_ledger_rows(write_offs)))
-    return write_off.close_written_off_cases(cases, write_offs)
+    return write_off.close_written_off_cases(cases, write_offs).withColumn(ROW_STATE, F.lit(CLOSED)), write_offs

@@ -14,8 +14,9 @@ from claimloom.functions.money import total
 from claimloom.functions.text import label
 from claimloom.plans.audit import JobRun
 from claimloom.reports.sketches import monthly_member_sketches
-from claimloom.sources.files import check_schema
+from claimloom.sources.files import FileSystem, check_schema
 from claimloom.sources.tables import (
+    BY_OWN_MONTH,
     CLAIM_LINES,
     CLAIMS,
     EXACT_TIMES,
@@ -26,8 +27,9 @@ from claimloom.sources.tables import (
     RECEIVABLES,
     TEXT,
     Table,
+    struct_of,
 )
-from claimloom.sources.warehouse import Warehouse, append, replace, upsert
+from claimloom.sources.warehouse import Warehouse, append, partitions_of, replace, rewrite
 
 logger = logging.getLogger(__name__)
 
@@ -50,34 +52,43 @@ ARCHIVED = {
 }
 
 
-def letter_export(run_time: datetime) -> Table:
-    """The XML files of one collection run. ``Warehouse.parts`` tells the mail room where they are."""
-    return Table(f"letter_export_{run_time:%Y%m%d_%H%M%S}", LETTER, format="xml", options=_XML_OPTIONS)
+def letter_folder(warehouse: Warehouse, run_time: datetime) -> str:
+    """Where the mail room finds the XML files of one collection run."""
+    return f"{warehouse.root}/letter_export_{run_time:%Y%m%d_%H%M%S}"
 
 
 def export_letters(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Write the letters of the run at ``run_time`` as XML, in place of any earlier export of that run.
+    """Write the letters of the run at ``run_time`` as XML, so that its folder holds each of them once.
 
-    Returns the records as they are read back from the files.
+    Exporting a run again writes only the letters that the folder lacks, so it neither repeats a letter nor takes a
+    file away from under the mail room. Returns the records as they are read back from the files.
     """
-    export = letter_export(run_time)
+    folder = letter_folder(warehouse, run_time)
+
+    def exported() -> DataFrame:
+        return warehouse.spark.read.load(folder, "xml", struct_of(LETTER), **_XML_OPTIONS)
+
     with JobRun(warehouse, "export_letters", run_time, JobId.COLLECTION) as run:
         printable = {name: F.regexp_replace(name, _NOT_IN_XML, "") for name, kind in LETTER.items() if kind == TEXT}
         letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time)).withColumns(printable)
-        run.step("Write the letters as XML", replace(export, letters.select(*LETTER)))
-    logger.info("The letters of %s are in %s", run_time, warehouse.parts(export)[0].path)
-    return warehouse.read(export)
+        FileSystem(warehouse.spark).create_folder(folder)
+        letters.select(*LETTER).exceptAll(exported()).write.options(**_XML_OPTIONS).save(folder, "xml", "append")
+        run.tally(letters, {"Write the letters as XML": F.count("*")})
+    logger.info("The letters of %s are in %s", run_time, folder)
+    return exported()
 
 
 def store_member_sketches(warehouse: Warehouse, claims: DataFrame, run_time: datetime) -> None:
     """Summarise whom each provider served in the months that ``claims`` cover in full. Other months are kept."""
     with JobRun(warehouse, "store_member_sketches", run_time) as run:
-        run.step("Store the monthly member sketches", upsert(MEMBER_SKETCHES, monthly_member_sketches(claims)))
+        sketches = monthly_member_sketches(claims)
+        months = partitions_of(MEMBER_SKETCHES, sketches)
+        run.step("Store the monthly member sketches", rewrite(MEMBER_SKETCHES, months, sketches))
 
 
 def archive_of(table: Table) -> Table:
     """A core table's archive, with one folder per ``month``, so that a filter on the month reads only that folder."""
-    return Table(f"archive_{table.name}", {**table.columns, "month": TEXT}, partition_by=("month",))
+    return Table(f"archive_{table.name}", {**table.columns, "month": TEXT}, partition=BY_OWN_MONTH)
 
 
 def archive_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame], run_time: datetime) -> None:

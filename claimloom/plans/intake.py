@@ -59,7 +59,7 @@ def issue_claim_ids(run: JobRun, submissions: DataFrame) -> DataFrame:
     last = warehouse.mark(LAST_CLAIM_NUMBER, 0)
     ids, count = intake.assign_claim_ids(submissions, run.run_time, last)
     run.marks[LAST_CLAIM_NUMBER] = last + count
-    return ids.join(warehouse.read_for(STAGED_CLAIMS, ids, "clcl_id").select("clcl_id"), "clcl_id", "left_anti")
+    return ids.join(warehouse.read(STAGED_CLAIMS).select("clcl_id"), "clcl_id", "left_anti")
 
 
 def issue_short_claim_ids(
@@ -71,7 +71,7 @@ def issue_short_claim_ids(
         new = run.unanswered(submissions, SHORT_CLAIM_IDS, "submission_id")
         ids, count = intake.assign_cycling_claim_ids(new, last)
         if warehouse.holds(SHORT_CLAIM_IDS):
-            ids = intake.flag_reused_ids(ids, warehouse.read_for(SHORT_CLAIM_IDS, ids, "clcl_id"))
+            ids = intake.flag_reused_ids(ids, warehouse.read(SHORT_CLAIM_IDS))
         run.marks[LAST_CYCLING_NUMBER] = (last + count - 1) % intake.CLAIM_NUMBER_CYCLE + 1 if count else last
         run.step("Issue claim ids", append(SHORT_CLAIM_IDS, ids))
     return run.written(SHORT_CLAIM_IDS)

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from claimloom.plans.adjudication import clear_staging
-from claimloom.plans.audit import has_finished
+from claimloom.plans.audit import has_finished, logged_if_failing
 from claimloom.plans.collection import collect_debts, write_off_debts
 from claimloom.plans.intake import take_in
 from claimloom.plans.payment import pay_claims
@@ -20,10 +20,11 @@ def process_day(warehouse: Warehouse, input_folder: str, run_time: datetime, rul
     Every job publishes on its own. After a stop, call this again with the same ``run_time``: it goes on with the
     first job that had not finished.
     """
-    submissions, requests, repayments = (
-        read_checked_table(warehouse.spark, input_folder, table)
-        for table in (SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS)
-    )
+    with logged_if_failing(warehouse, "process_day", run_time):
+        submissions, requests, repayments = (
+            read_checked_table(warehouse.spark, input_folder, table)
+            for table in (SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS)
+        )
     jobs = [
         (take_in, dict(submissions=submissions, into=[STAGED_CLAIMS])),
         (clear_staging, {}),

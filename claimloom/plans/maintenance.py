@@ -9,16 +9,30 @@ from pyspark.sql import functions as F
 
 from claimloom.codes import StepStatus
 from claimloom.functions.identifiers import claim_number
+from claimloom.operators.collection import case_state, with_receivables
+from claimloom.operators.joins import lookup
 from claimloom.operators.rejects import rejects_on_file
 from claimloom.plans.audit import JobRun
 from claimloom.plans.intake import LAST_CLAIM_NUMBER
 from claimloom.sources.files import read_checked_table
-from claimloom.sources.tables import CLAIMS, REJECTS, STAGED_CLAIMS, STATE, STEP_LOG, Table
+from claimloom.sources.tables import (
+    CASES,
+    CLAIM_LINES,
+    CLAIMS,
+    OPEN,
+    RECEIVABLES,
+    REJECTS,
+    ROW_STATE,
+    STAGED_CLAIMS,
+    STATE,
+    STEP_LOG,
+    Table,
+)
 from claimloom.sources.warehouse import Warehouse, replace
 
 
 def take_over(warehouse: Warehouse, export_folder: str, tables: Iterable[Table] = STATE) -> None:
-    """Start a warehouse from the tables that another system has exported, without copying them.
+    """Start a warehouse from the tables that another system has exported, sorting their rows into open and closed.
 
     The reject table starts with the reasons that the staged claims have on file, and claim numbers go on after the
     highest one in use. Staged and core claims must be among the tables.
@@ -29,21 +43,31 @@ def take_over(warehouse: Warehouse, export_folder: str, tables: Iterable[Table]
 
     ids = exported[STAGED_CLAIMS].select("clcl_id").union(exported[CLAIMS].select("clcl_id"))
     highest = ids.agg(F.max(claim_number("clcl_id"))).first()[0] or 0
-    rejects = warehouse.write(replace(REJECTS, rejects_on_file(exported[STAGED_CLAIMS])))
-    warehouse.publish([rejects], {LAST_CLAIM_NUMBER: highest})
-    # This comes last, so that a take-over that is interrupted can be repeated.
-    warehouse.adopt(export_folder, exported)
+    placed = {table: _with_state(table, exported) for table in exported}
+    placed[REJECTS] = rejects_on_file(exported[STAGED_CLAIMS])
+    warehouse.publish([warehouse.write(replace(*content)) for content in placed.items()], {LAST_CLAIM_NUMBER: highest})
+
+
+def _with_state(table: Table, exported: Mapping[Table, DataFrame]) -> DataFrame:
+    """Lines and cases take their state from their parent, as their own status may be stale. Orphans stay open."""
+    rows = exported[table]
+    if table is CLAIM_LINES:
+        headers = exported[CLAIMS].select("clcl_id", F.expr(CLAIMS.partition.rule).alias(ROW_STATE))
+        return lookup(rows, headers, "clcl_id").fillna(OPEN, ROW_STATE)
+    if table is CASES and RECEIVABLES in exported:
+        return with_receivables(rows, exported[RECEIVABLES]).select(*CASES.columns, case_state().alias(ROW_STATE))
+    return rows
 
 
 def compact_tables(warehouse: Warehouse, tables: Iterable[Table], run_time: datetime) -> None:
-    """Rewrite each table as one folder, so that readers no longer have updates to merge.
+    """Rewrite each table as one batch, in place of the many small files that streams leave.
 
-    A table with a key is laid out in its order, which lets later jobs skip the files that their batch does not touch.
+    A table with a key is laid out in its order, which lets a search for an id skip most of its files.
     """
     with JobRun(warehouse, "compact_tables", run_time) as run:
         for table in tables:
-            rows = warehouse.read(table)
-            laid_out = rows.sort(*table.key) if table.key else rows.hint("rebalance")
+            rows = warehouse.read_partitions(table)
+            laid_out = rows.sort(*table.partition_columns, *table.key) if table.key else rows.hint("rebalance")
             run.step(f"Compact {table.name}", replace(table, laid_out))
 
 

@@ -10,7 +10,7 @@ from claimloom.operators import masters
 from claimloom.plans.audit import JobRun
 from claimloom.sources.feeds import FEEDS, PERSON, PROVIDER_FEEDS, Feed, bad_lines, good_rows
 from claimloom.sources.tables import MEMBERS, PROVIDERS, QUARANTINE
-from claimloom.sources.warehouse import Warehouse, replace, upsert
+from claimloom.sources.warehouse import Warehouse, replace, rewrite
 
 
 def stage_feeds(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime) -> DataFrame:
@@ -65,7 +65,9 @@ def refresh_providers(warehouse: Warehouse, feed_lines: DataFrame, run_time: dat
 
 def _quarantine(run: JobRun, feed_lines: DataFrame, only: tuple[Feed, ...] | None = None) -> None:
     unreadable = bad_lines(feed_lines, only).withColumn("run_time", moment(run.run_time))
-    run.step("Quarantine unreadable lines", upsert(QUARANTINE, unreadable))
+    month, key = [f"{run.run_time:%Y-%m}"], list(QUARANTINE.key)
+    others = run.warehouse.read_partitions(QUARANTINE, month).join(unreadable.select(*key), key, "left_anti")
+    run.step("Quarantine unreadable lines", rewrite(QUARANTINE, month, unreadable, others))
 
 
 def _stage_persons(run: JobRun, feed_lines: DataFrame) -> DataFrame:

@@ -4,12 +4,23 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.operators import payment
+from claimloom.operators.joins import lookup
 from claimloom.plans.audit import JobRun
 from claimloom.sources.scratch import checkpoint, materialize
-from claimloom.sources.tables import CLAIM_LINES, CLAIMS, PAYMENT_OUTCOMES, RECEIVABLE_CONFLICTS, RECEIVABLES
-from claimloom.sources.warehouse import Warehouse, append, upsert
+from claimloom.sources.tables import (
+    CLAIM_LINES,
+    CLAIMS,
+    CLOSED,
+    OPEN,
+    PAYMENT_OUTCOMES,
+    RECEIVABLE_CONFLICTS,
+    RECEIVABLES,
+    ROW_STATE,
+)
+from claimloom.sources.warehouse import Warehouse, append, rewrite
 
 
 class Payments(NamedTuple):
@@ -21,23 +32,42 @@ class Payments(NamedTuple):
     receivables: DataFrame
 
 
-def pay_claims(warehouse: Warehouse, requests: DataFrame, run_time: datetime) -> Payments:
+def pay_claims(
+    warehouse: Warehouse, requests: DataFrame, run_time: datetime, first_request_wins: bool = False
+) -> Payments:
     """Pay each unpaid claim by its earliest request. Requests that an earlier run has answered are ignored.
 
-    The line table, by far the largest, is read once, and only the rows of the paid claims are written back.
+    Of the line table, by far the largest, only the open partition is read and written: the lines of unpaid claims.
+    New receivables that share a key are all set aside, or with ``first_request_wins`` all but the earliest.
     """
     with JobRun(warehouse, "pay_claims", run_time) as run:
-        requests = payment.clean_requests(run.unanswered(requests, PAYMENT_OUTCOMES, "request_id"))
-        claims = warehouse.read_for(CLAIMS, requests, "clcl_id")
-        orders = materialize(payment.screen_payments(requests, claims))
-        priced = checkpoint(payment.price_lines(warehouse.read_for(CLAIM_LINES, orders, "clcl_id"), orders))
+        settled = settle_requests(run, requests)
+        debts = open_receivables(run, settled, first_request_wins)
+        run.step("Open receivables with their claim links", append(RECEIVABLES, debts.filter("NOT key_conflict")))
+    return Payments(run.written(PAYMENT_OUTCOMES), run.written(CLAIM_LINES).drop(ROW_STATE), debts)
 
-        settled = run.step_and_read("Settle claim headers", upsert(CLAIMS, payment.settle_claims(orders, priced)))
-        run.step("Price and settle their lines", upsert(CLAIM_LINES, payment.settle_lines(priced, settled)))
-        run.step("Answer the requests", append(PAYMENT_OUTCOMES, payment.payment_outcomes(requests, claims, settled)))
 
-        debts = payment.create_receivables(settled, run_time)
-        debts = checkpoint(payment.flag_key_conflicts(debts, warehouse.read_for(RECEIVABLES, debts, "acpr_ref_id")))
-        run.step("Open receivables with their claim links", append(RECEIVABLES, debts.filter("NOT key_conflict")))
-        run.step("Set aside receivables whose key clashes", append(RECEIVABLE_CONFLICTS, debts.filter("key_conflict")))
-    return Payments(run.written(PAYMENT_OUTCOMES), run.written(CLAIM_LINES), debts)
+def settle_requests(run: JobRun, requests: DataFrame) -> DataFrame:
+    """Price and settle the requested claims, answer the requests, and return the paid headers."""
+    warehouse = run.warehouse
+    requests = payment.clean_requests(run.unanswered(requests, PAYMENT_OUTCOMES, "request_id"))
+    orders = materialize(payment.screen_payments(requests, warehouse.read_open(CLAIMS)))
+    lines = warehouse.read_open(CLAIM_LINES)
+    priced = checkpoint(payment.price_lines(lines, orders))
+    settled = materialize(payment.settle_claims(orders, priced))
+
+    run.step("Settle claim headers", warehouse.update(CLAIMS, settled))
+    paid = payment.settle_lines(priced, settled).withColumn(ROW_STATE, F.lit(CLOSED))
+    unpaid = lookup(lines, orders.select("clcl_id"), "clcl_id", "left_anti")
+    run.step("Price and settle their lines", rewrite(CLAIM_LINES, [OPEN], paid, unpaid))
+    outcomes = payment.payment_outcomes(requests, warehouse.read(CLAIMS), settled)
+    run.step("Answer the requests", append(PAYMENT_OUTCOMES, outcomes))
+    return settled
+
+
+def open_receivables(run: JobRun, settled: DataFrame, first_request_wins: bool = False) -> DataFrame:
+    """The new receivables. Those with a ``key_conflict`` are set aside; the caller books the others."""
+    debts = payment.create_receivables(settled, run.run_time)
+    debts = checkpoint(payment.flag_key_conflicts(debts, run.warehouse.read(RECEIVABLES), first_request_wins))
+    run.step("Set aside receivables whose key clashes", append(RECEIVABLE_CONFLICTS, debts.filter("key_conflict")))
+    return debts

@@ -13,7 +13,7 @@ from claimloom.operators.ordering import number_rows
 from claimloom.plans.audit import JobRun
 from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import ERROR_LOG, LEDGER, RECEIVABLES, RECOVERY_OUTCOMES, STEP_LOG
-from claimloom.sources.warehouse import Warehouse, append, upsert
+from claimloom.sources.warehouse import Warehouse, append
 
 
 def post_recoveries(
@@ -31,11 +31,12 @@ def post_recoveries(
     """
     with JobRun(warehouse, "post_recoveries", run_time) as run:
         validated = checkpoint(recovery.validate_recoveries(run.unanswered(payments, RECOVERY_OUTCOMES, "payment_id")))
-        receivables = warehouse.read_for(RECEIVABLES, validated, "clcl_id")
+        receivables = warehouse.read_open(RECEIVABLES)
         decided = recovery.apply_recoveries(validated, receivables, order)
         outcomes = run.step_and_read("Validate and answer the payments", append(RECOVERY_OUTCOMES, decided))
 
-        run.step("Update receivable balances", upsert(RECEIVABLES, recovery.post_to_receivables(receivables, outcomes)))
+        posted, accepted = recovery.post_to_receivables(receivables, outcomes), outcomes.filter(recovery.is_accepted())
+        run.step("Update receivable balances", warehouse.update(RECEIVABLES, posted, keys=accepted))
         run.step("Add recoveries to the ledger", append(LEDGER, recovery.recovery_ledger_rows(outcomes, run_time)))
 
         calls = outcomes.filter(recovery.is_well_formed()).select(*order, "error_code")

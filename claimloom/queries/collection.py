@@ -92,10 +92,15 @@ def collection_daily_cycle(
     data_dir: str,
     first_day: date = RUN_TIME.date(),
     last_day: date = RUN_TIME.date() + timedelta(days=9),
+    days_per_commit: int = 10,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Catch up on the collection and write-off batches of a period, and return every case with what they did."""
-    warehouse = trial_warehouse(spark, data_dir, *_CLASSING, LEDGER)
-    catch_up(warehouse, first_day, last_day)
+    """Catch up on the collection and write-off batches of a period, and return every case with what they did.
+
+    With an ``output_dir`` the tables are kept there, and a second call goes on with the first unfinished day.
+    """
+    warehouse = trial_warehouse(spark, data_dir, *_CLASSING, LEDGER, output_dir=output_dir)
+    catch_up(warehouse, first_day, last_day, days_per_commit)
     return reports.period_activity(*map(warehouse.read, (CASES, CASE_EVENTS, WRITE_OFF_SUMMARY)), first_day, last_day)
 
 

@@ -79,12 +79,10 @@ class FileSystem:
         system, located = self._locate(path)
         return system.makeQualified(located).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
+    def claim(self, path: str) -> bool:
+        """Create an empty file, unless the path is taken. Returns whether it was free."""
         system, located = self._locate(path)
-        if not system.exists(located):
-            raise FileNotFoundError(f"{path} does not exist")
-        return system.getContentSummary(located).getLength()
+        return system.createNewFile(located)
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob pattern."""

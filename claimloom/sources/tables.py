@@ -7,9 +7,12 @@ case then need no join, and a parent and its children cannot get out of step.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
+from claimloom.codes import ClaimStatus, ReceivableStatus
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -33,13 +36,35 @@ def list_of(**columns: T.DataType) -> T.ArrayType:
     return T.ArrayType(struct_of(columns))
 
 
+class Partition(NamedTuple):
+    column: str
+    # The SQL expression that names the partition of rows which do not have that column.
+    rule: str
+
+
+# The column and the names of the two partitions by state. A closed row never changes again.
+ROW_STATE, OPEN, CLOSED = "state", "open", "closed"
+
+
+def by_state(is_open: str = "true") -> Partition:
+    """Without a condition on the row itself, a row is open until a job that knows its parent closes it."""
+    return Partition(ROW_STATE, f"if({is_open}, '{OPEN}', '{CLOSED}')")
+
+
+def by_month(time: str) -> Partition:
+    return Partition("month", f"coalesce(date_format(date({time}), 'yyyy-MM'), 'none')")
+
+
+BY_OWN_MONTH = Partition("month", "month")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     name: str
     columns: Columns
     # The columns that identify a row. Only tables whose rows are updated need them.
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition: Partition | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -47,6 +72,10 @@ class Table:
     def schema(self) -> T.StructType:
         return struct_of(self.columns)
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition.column] if self.partition else []
+
     def pick(self, *names: str) -> dict[str, T.DataType]:
         return {name: self.columns[name] for name in names}
 
@@ -121,6 +150,7 @@ QUARANTINE = Table(
     "quarantined_feed_lines",
     dict(**FEED_LINES.columns, problem=TEXT, run_time=TIME),
     key=("run_time", "file_id", "line_no"),
+    partition=by_month("run_time"),
 )
 
 # Core.
@@ -143,6 +173,7 @@ CLAIMS = Table(
         clcl_input_dt=TIME,
     ),
     key=("clcl_id",),
+    partition=by_state(f"clcl_cur_sts = '{ClaimStatus.UNPAID}' OR clcl_cur_sts IS NULL"),
 )
 
 CLAIM_LINES = Table(
@@ -165,6 +196,7 @@ CLAIM_LINES = Table(
         cdml_input_dt=TIME,
     ),
     key=LINE_KEY,
+    partition=by_state(),
 )
 
 RECEIVABLES = Table(
@@ -183,6 +215,7 @@ RECEIVABLES = Table(
         clov_amt=MONEY,
     ),
     key=RECEIVABLE_KEY,
+    partition=by_state(f"acpr_sts = '{ReceivableStatus.ACTIVE}'"),
 )
 
 LEDGER = Table(
@@ -202,6 +235,7 @@ CASES = Table(
         history=list_of(status=TEXT, updt_dtm=TIME),
     ),
     key=RECEIVABLE_KEY,
+    partition=by_state(),
 )
 
 # Staging.
@@ -261,6 +295,8 @@ SUBMISSION_OUTCOMES = Table(
         **CLAIMS.pick("clcl_id", "clcl_cur_sts", "meme_ck", "meme_id", "prpr_id", "clcl_tot_chg"),
         rjct_reas=TEXT,
     ),
+    key=("clcl_id",),
+    partition=by_state(f"clcl_cur_sts IN ('{ClaimStatus.SUBMITTED}', '{ClaimStatus.ERRORED}')"),
 )
 
 SHORT_CLAIM_IDS = Table("short_claim_ids", dict(submission_id=LONG, seq_no=INT, clcl_id=TEXT, reused=FLAG))
@@ -326,6 +362,7 @@ MEMBER_SKETCHES = Table(
     "member_sketches",
     dict(prpr_id=TEXT, month=TEXT, claim_count=LONG, members=T.BinaryType()),
     key=("prpr_id", "month"),
+    partition=BY_OWN_MONTH,
 )
 
 # Audit.

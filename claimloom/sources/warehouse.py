@@ -1,102 +1,96 @@
-"""The stored tables, and the way a job changes several of them at once.
+"""The stored tables: partitioned Parquet, and one pointer that switches them together.
 
-Parquet files cannot be updated, so a job writes what it changes into new folders and then publishes one small
-version file that lists the folders each table now consists of. Until that file exists nobody sees the change, which
-is all that a failed job needs in place of a rollback. Nothing is ever overwritten or removed.
+Each write goes to a new numbered batch folder of its table. A job then publishes one small pointer file that says
+which batches count. Until that file exists nobody sees the change, which is all that a failed job needs in place of a
+rollback. Nothing is ever overwritten or removed, and reading a table is a plain scan.
 
     <root>/_versions/0000000007.json
-    <root>/claims/0000000007-<random>/part-*.parquet
+    <root>/claims/batch=3/state=open/part-*.parquet
+
+Rows are changed by writing their partition anew. The large tables are therefore partitioned by state: the open
+partition holds the few rows that a job may still change, and the closed one is only ever added to.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from enum import StrEnum, auto
 from functools import reduce
+from itertools import count
 from typing import Any, NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import merge_rows, narrow_to
+from claimloom.functions.columns import translate_code
 from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, read_table, table_path
-from claimloom.sources.tables import INPUTS, Table
+from claimloom.sources.tables import INPUTS, OPEN, TEXT, Table
 
 Mark = int | str
-Filter = Callable[[DataFrame], DataFrame]
-
-
-def _all(rows: DataFrame) -> DataFrame:
-    return rows
 
 
 class Overtaken(RuntimeError):
     """Another job has published since this one read the tables, so what it worked out may no longer be right."""
 
 
-class Mode(StrEnum):
-    APPEND = auto()
-    UPSERT = auto()
-    REPLACE = auto()
-
-
 @dataclass(frozen=True)
 class Change:
     """Rows for a table. Columns beyond the declared ones are written along, for the job's own later steps."""
 
     table: Table
-    mode: Mode
     rows: DataFrame
-    where: str | None = None
+    # Stored rows that are written again only because their table or partition is replaced.
+    unchanged: DataFrame | None = None
+    replaces_table: bool = False
+    replaces_partitions: Collection[str] = ()
 
 
 def append(table: Table, rows: DataFrame) -> Change:
     """Add rows. If the table has a key, theirs must be new."""
-    return Change(table, Mode.APPEND, rows)
+    return Change(table, rows)
 
 
-def upsert(table: Table, rows: DataFrame) -> Change:
-    """Add rows in place of the stored ones with the same key. Only these rows are written, not the table."""
-    return Change(table, Mode.UPSERT, rows)
+def replace(table: Table, rows: DataFrame, unchanged: DataFrame | None = None) -> Change:
+    """Put rows in place of the whole table."""
+    return Change(table, rows, unchanged, replaces_table=True)
 
 
-def replace(table: Table, rows: DataFrame, where: str | None = None) -> Change:
-    """Put rows in place of the whole table, or of the stored rows that meet the SQL condition ``where``."""
-    return Change(table, Mode.REPLACE, rows, where)
-
-
-class Part(NamedTuple):
-    """One folder of a table, and how its rows relate to those of the earlier ones."""
-
-    path: str
-    size: int
-    mode: Mode
-    where: str | None = None
+def rewrite(table: Table, partitions: Collection[str], rows: DataFrame, unchanged: DataFrame | None = None) -> Change:
+    """Put rows in place of some partitions. Rows that belong to another partition are added to that."""
+    return Change(table, rows, unchanged, replaces_partitions=partitions)
 
 
 @dataclass(frozen=True)
 class Written:
-    """A change whose files are complete but not yet published."""
+    """A batch whose files are complete but not yet published."""
 
     table: Table
-    part: Part
-    schema: StructType
+    batch: int
     row_count: int
+    change: Change | None = None
+
+
+class _Batches(NamedTuple):
+    """The batches under ``folder`` that count. An exported table has none: it is the folder itself, and all open."""
+
+    folder: str
+    first: int = 0
+    last: int = 0
+    # The batches of runs that failed.
+    abandoned: Sequence[int] = ()
+    # For each partition that has been replaced, the first batch in which it counts.
+    since: Mapping[str, int] = {}
 
 
 class Warehouse:
     """The tables under ``root``, as of the newest version at the time of opening, plus this object's own changes.
 
-    A table that nothing has been stored in is empty. Of two jobs that start from the same version only the first can
-    publish; the other fails with ``Overtaken`` and has to run again.
+    A table that nothing has been stored in is empty. Run one job at a time: of two that start from the same version
+    only the first can publish, and the other fails with ``Overtaken``.
     """
 
     # How many of a job's independent steps are submitted to Spark at the same time.
     parallel_steps = 8
-    # A table of up to this many bytes is joined faster than it is narrowed down.
-    narrow_from_size = 128 << 20
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -124,8 +118,12 @@ class Warehouse:
         for table in tables:
             if self.holds(table):
                 raise ValueError(f"{table.name} already has rows")
-            path = table_path(source.root, table)
-            adopted[table.name] = source.parts(table) if source.version else [self._whole(path)]
+            if source.version:
+                adopted[table.name] = [part._replace(folder=source._address(part)) for part in source._batches(table)]
+            elif self._files.exists(path := table_path(source.root, table)):
+                adopted[table.name] = [_Batches(path)]
+            else:
+                raise FileNotFoundError(f"{path} does not exist")
         if adopted:
             self._save(tables=self._state["tables"] | adopted, marks=source._state["marks"] | self._state["marks"])
 
@@ -133,71 +131,67 @@ class Warehouse:
         """A counter or bookmark that was published together with the rows it accounts for."""
         return self._state["marks"].get(name, default)
 
-    def parts(self, table: Table) -> list[Part]:
-        """The published folders of a table, oldest first."""
-        listed = self._state["tables"].get(table.name, [])
-        return [Part(path if ":" in path else f"{self.root}/{path}", *details) for path, *details in listed]
-
     def holds(self, table: Table) -> bool:
-        return bool(self.parts(table))
-
-    def is_large(self, table: Table) -> bool:
-        return sum(part.size for part in self.parts(table)) > self.narrow_from_size
-
-    def has_updates(self, table: Table) -> bool:
-        """Whether reading the table takes a join, because rows were upserted since it was last written whole."""
-        return any(part.mode == Mode.UPSERT for part in self.parts(table))
+        """Whether the table has ever been written or adopted."""
+        return bool(self._batches(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self._assemble(table, self.parts(table))
+        return self.read_partitions(table).select(*table.columns)
+
+    def read_open(self, table: Table) -> DataFrame:
+        """At least the rows that a job may still change."""
+        return self.read_partitions(table, [OPEN]).select(*table.columns)
 
-    def read_for(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
-        """At least those rows of the table that a join with ``batch`` on the column ``key`` would find.
+    def read_partitions(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions, with the column that names the partition."""
+        scans = [self._scan(table, batches, partitions) for batches in self._batches(table)]
+        return reduce(DataFrame.union, scans) if scans else _placed(table, empty_table(self.spark, table))
 
-        For a large table this reads the keys of ``batch`` twice, so they should be cheap to get.
-        """
-        if not self.is_large(table):
-            return self.read(table)
-        narrow = narrow_to(batch, key)
-        # An update can change any column but the table's key, and must then still hide the row that it replaces.
-        return self._assemble(table, self.parts(table), narrow, narrow if key in table.key else _all)
+    def update(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> Change:
+        """The change that puts ``rows`` in place of open rows with the same key. ``keys`` may list those more cheaply."""
+        keys = (rows if keys is None else keys).select(*table.key)
+        return rewrite(table, [OPEN], rows, self.read_partitions(table, [OPEN]).join(keys, list(table.key), "left_anti"))
 
     def write(self, change: Change) -> Written:
-        """Write the rows to a new folder. Nobody sees them before ``publish``."""
-        table, rows, path = change.table, change.rows, self._new_folder(change.table)
-        check_schema(rows, table)
-        if change.mode is Mode.UPSERT:
-            rows = rows.withColumn("_part", F.lit(len(self.parts(table))))
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**table.options)
-        writer.save(path, table.format, partitionBy=list(table.partition_by))
-        part = Part(path, self._files.size(path), change.mode, change.where)
-        return Written(table, part, change.rows.schema, observation.get["rows"])
+        """Write the rows to a new batch folder. Nobody sees them before ``publish``."""
+        table = change.table
+        check_schema(change.rows, table)
+        rows = _placed(table, change.rows).withColumn("_changed", F.lit(True))
+        if change.unchanged is not None:
+            rows = rows.unionByName(_placed(table, change.unchanged), allowMissingColumns=True)
+        batch, observation = self._reserve_batch(table), Observation()
+        writer = rows.observe(observation, F.count("_changed").alias("rows")).write.options(**table.options)
+        writer.save(self._batch_folder(table, batch), table.format, "append", table.partition_columns)
+        return Written(table, batch, observation.get["rows"], change)
 
     def write_records(self, table: Table, records: Sequence[Mapping[str, Any]]) -> Written:
         """Append a handful of rows to a JSON table. It takes no executor, so it works when the cluster does not."""
-        path, text = self._new_folder(table), json_lines(table, records)
-        self._files.create_text(f"{path}/records.json", text)
-        return Written(table, Part(path, len(text), Mode.APPEND), table.schema, len(records))
+        batch = self._reserve_batch(table)
+        self._files.create_text(f"{self._batch_folder(table, batch)}/records.json", json_lines(table, records))
+        return Written(table, batch, len(records))
 
     def read_back(self, written: Written) -> DataFrame:
-        """The written rows from their files, with all the columns they had."""
-        return self._load(written.table, written.schema, [written.part])
+        """The changed rows from their files, with all the columns they had."""
+        schema = written.change.rows.schema
+        stored = StructType([*schema]).add("_changed", "boolean")
+        rows = self._load(written.table, stored, self._batch_folder(written.table, written.batch))
+        return rows.filter("_changed").select(*schema.names)
 
     def publish(self, changes: Iterable[Written], marks: Mapping[str, Mark] | None = None) -> None:
         """Make the changes and marks visible, all at once."""
-        tables = dict(self._state["tables"])
-        for written in changes:
-            # Only adopted folders are listed with their full address, so that the warehouse can be moved or restored.
-            name, part = written.table.name, written.part._replace(path=written.part.path.removeprefix(f"{self.root}/"))
-            if part.mode is Mode.REPLACE and part.where is None:
-                tables[name] = [part]
-            elif part.mode is Mode.REPLACE or written.row_count:
-                tables[name] = [*tables.get(name, []), part]
-        self._save(tables=tables, marks={**self._state["marks"], **(marks or {})})
-
-    def _whole(self, path: str) -> Part:
-        return Part(path, self._files.size(path), Mode.REPLACE)
+        tables = {}
+        for written in sorted(changes, key=lambda written: written.batch):
+            name = written.table.name
+            tables[name] = _after(tables.get(name, self._batches(written.table)), written)
+        self._save(tables=self._state["tables"] | tables, marks={**self._state["marks"], **(marks or {})})
+
+    def _batches(self, table: Table) -> list[_Batches]:
+        """What was adopted, if anything, and then the table's own batches."""
+        return [_Batches(*fields) for fields in self._state["tables"].get(table.name, [])]
+
+    def _address(self, batches: _Batches) -> str:
+        """Only adopted folders are listed with their full address, so that a warehouse can be moved or restored."""
+        return batches.folder if ":" in batches.folder else f"{self.root}/{batches.folder}"
 
     def _save(self, **changed) -> None:
         state = self._state | changed | {"version": self.version + 1}
@@ -210,32 +204,59 @@ class Warehouse:
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex}"
-
-    def _assemble(self, table: Table, parts: list[Part], keep: Filter = _all, keep_updates: Filter = _all) -> DataFrame:
-        """The last replacement with what it left standing and what was appended since, overlaid with the updates."""
-        start = max((number for number, part in enumerate(parts) if part.mode == Mode.REPLACE), default=0)
-        rows = self._load(table, table.schema, [part for part in parts[start:] if part.mode != Mode.UPSERT])
-        if start:
-            rows = rows.unionByName(self._assemble(table, parts[:start]).filter(f"({parts[start].where}) IS NOT TRUE"))
-        upserts = [part for part in parts[start:] if part.mode == Mode.UPSERT]
-        if not upserts:
-            return keep(rows)
-        updates = keep_updates(self._load(table, table.schema.add("_part", "integer"), upserts))
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_part"))
-            updates = updates.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        return merge_rows(keep(rows), updates.select(*table.columns), table.key)
-
-    def _load(self, table: Table, schema: StructType, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, table)
-        paths = [part.path for part in parts]
-        # Spark discovers partition folders under one root at a time.
-        scans = paths if table.partition_by else [paths]
-        loaded = (self.spark.read.load(scan, table.format, schema, **table.options) for scan in scans)
-        return reduce(DataFrame.unionByName, loaded)
+    def _batch_folder(self, table: Table, batch: int) -> str:
+        return f"{self.root}/{table.name}/batch={batch}"
+
+    def _reserve_batch(self, table: Table) -> int:
+        last = max((batches.last for batches in self._batches(table)), default=0)
+        return next(n for n in count(last + 1) if self._files.claim(f"{self._batch_folder(table, n)}/_RESERVED"))
+
+    def _scan(self, table: Table, batches: _Batches, partitions: Collection[str] | None) -> DataFrame:
+        folder, columns = self._address(batches), [*dict.fromkeys([*table.columns, *table.partition_columns])]
+        if batches.last:
+            first = max(batches.first, min((batches.since.get(name, 0) for name in partitions or ()), default=0))
+            numbers = set(range(min(first, batches.last), batches.last + 1)).difference(batches.abandoned)
+            paths = [f"{folder}/batch={number}" for number in sorted(numbers)]
+            rows = self._load(table, table.schema.add("batch", "integer"), paths, basePath=folder)
+        else:
+            rows = self._load(table, table.schema, folder)
+            rows = rows.withColumn(table.partition.column, F.lit(OPEN)) if table.partition else rows
+        if batches.since:
+            rows = rows.filter(F.col("batch") >= F.nvl(translate_code(table.partition.column, batches.since), F.lit(0)))
+        if partitions is not None:
+            rows = rows.filter(F.col(table.partition.column).isin(*partitions))
+        return rows.select(*columns)
+
+    def _load(self, table: Table, schema: StructType, paths: str | list[str], **options: str) -> DataFrame:
+        if table.partition and table.partition.column not in schema.names:
+            schema = schema.add(table.partition.column, TEXT)
+        return self.spark.read.load(paths, table.format, schema, **table.options, **options)
+
+
+def _placed(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with the name of their partition, unless they bring it along."""
+    if table.partition is None or table.partition.column in rows.columns:
+        return rows
+    return rows.withColumn(table.partition.column, F.expr(table.partition.rule))
+
+
+def _after(listed: list[_Batches], written: Written) -> list[_Batches]:
+    """A table's entry in the pointer once it has one more batch."""
+    name, batch, change = written.table.name, written.batch, written.change
+    if change and change.replaces_table:
+        listed = []
+    if listed and listed[-1].folder == name:
+        own = listed[-1]
+        listed = [*listed[:-1], own._replace(last=batch, abandoned=[*own.abandoned, *range(own.last + 1, batch)])]
+    else:
+        listed = [*listed, _Batches(name, batch, batch)]
+    replaced = dict.fromkeys(change.replaces_partitions if change else (), batch)
+    return [part._replace(since=part.since | replaced) for part in listed if part.last or OPEN not in replaced]
+
+
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The partitions of the table into which the rows fall. They are states or months, and so are few."""
+    return [row[0] for row in _placed(table, rows).select(table.partition.column).distinct().collect()]
 
 
 def open_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

@@ -24,8 +24,9 @@ from claimloom.sources.tables import (
     SUBMISSIONS,
     TEXT,
     Table,
+    by_month,
 )
-from claimloom.sources.warehouse import Warehouse, append
+from claimloom.sources.warehouse import Warehouse, append, partitions_of
 from claimloom.streaming.inbox import CATCH_UP, Pace, arrivals, for_each_batch
 
 # A repayment and a payment request belong together if they were received at most this far apart.
@@ -33,9 +34,20 @@ PAIRING_WINDOW = timedelta(days=3)
 
 _BILL = dict(first_name=TEXT, last_name=TEXT, birth_dt=DATE, total_charge=MONEY, first_service_dt=DATE)
 
-SEEN_BILLS = Table("seen_bills", dict(submission_id=LONG, received_on=DATE, **_BILL, fingerprint=LONG))
-SEEN_REPAYMENTS = Table("seen_repayments", RECOVERY_PAYMENTS.pick("payment_id", "received_at", "clcl_id", "recov_amt"))
-SEEN_REQUESTS = Table("seen_requests", PAYMENT_REQUESTS.pick("request_id", "received_at", "clcl_id"))
+# What has been seen is kept by month, and a batch looks only into the months in which it can find anything.
+SEEN_BILLS = Table(
+    "seen_bills",
+    dict(submission_id=LONG, received_on=DATE, **_BILL, fingerprint=LONG),
+    partition=by_month("first_service_dt"),
+)
+SEEN_REPAYMENTS = Table(
+    "seen_repayments",
+    RECOVERY_PAYMENTS.pick("payment_id", "received_at", "clcl_id", "recov_amt"),
+    partition=by_month("received_at"),
+)
+SEEN_REQUESTS = Table(
+    "seen_requests", PAYMENT_REQUESTS.pick("request_id", "received_at", "clcl_id"), partition=by_month("received_at")
+)
 
 RESUBMISSION_ALERTS = Table(
     "resubmission_alerts",
@@ -50,11 +62,12 @@ REPAYMENT_PAIRS = Table(
 def stream_resubmission_alerts(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Add to ``RESUBMISSION_ALERTS`` whenever a bill arrives again under a new submission id, however long after."""
 
-    def apply(bills: DataFrame, _: int) -> None:
+    def apply(bills: DataFrame, _: str) -> None:
         with JobRun(warehouse, "resubmission_alerts", pace.clock()) as run:
-            unseen = run.unanswered(bills.distinct(), SEEN_BILLS, "submission_id")
+            months = partitions_of(SEEN_BILLS, bills)
+            unseen = run.unanswered(bills.distinct(), SEEN_BILLS, "submission_id", months)
             new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, unseen))
-            earlier = warehouse.read_for(SEEN_BILLS, new, "fingerprint")
+            earlier = warehouse.read_partitions(SEEN_BILLS, months)
             run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, earlier)))
 
     submissions = arrivals(warehouse, folder, SUBMISSIONS, pace)
@@ -69,16 +82,19 @@ def stream_early_repayments(
     Money that comes before its request finds no receivable yet and is refused; these pairs tell it from a mistake.
     """
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         calls = batch.withColumn("clcl_id", null_if_empty(code_key("clcl_id"))).dropna(subset="clcl_id")
         with JobRun(warehouse, "early_repayments", pace.clock()) as run:
+            reach = F.array(F.col("received_at") - PAIRING_WINDOW, F.col("received_at") + PAIRING_WINDOW)
+            months = partitions_of(SEEN_REQUESTS, calls.select(F.explode(reach).alias("received_at")))
             for seen, call_id in ((SEEN_REPAYMENTS, "payment_id"), (SEEN_REQUESTS, "request_id")):
                 arrived = calls.dropna(subset=call_id).select(*seen.columns).distinct()
-                run.step(f"Add to {seen.name}", append(seen, run.unanswered(arrived, seen, call_id)))
+                run.step(f"Add to {seen.name}", append(seen, run.unanswered(arrived, seen, call_id, months)))
             repayments, requests = run.written(SEEN_REPAYMENTS), run.written(SEEN_REQUESTS)
             # Every pair is found by the batch that brings the later of its two halves.
-            pairs = _pairs(repayments, requests.unionByName(warehouse.read_for(SEEN_REQUESTS, repayments, "clcl_id")))
-            late_pairs = _pairs(warehouse.read_for(SEEN_REPAYMENTS, requests, "clcl_id"), requests)
+            earlier_requests = warehouse.read_partitions(SEEN_REQUESTS, months).select(*requests.columns)
+            pairs = _pairs(repayments, requests.union(earlier_requests))
+            late_pairs = _pairs(warehouse.read_partitions(SEEN_REPAYMENTS, months), requests)
             run.step("Pair repayments with requests", append(REPAYMENT_PAIRS, pairs.unionByName(late_pairs)))
 
     both = arrivals(warehouse, repayment_folder, RECOVERY_PAYMENTS, pace).unionByName(

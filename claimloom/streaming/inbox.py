@@ -5,6 +5,7 @@ is therefore kept in warehouse tables, not in Spark's state store. It is publish
 no executor memory, and is joined with adaptive execution, which stateful streaming operators have to do without.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,12 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.sources.files import FileSystem
 from claimloom.sources.scratch import passing_scratch
 from claimloom.sources.tables import Table
-from claimloom.sources.warehouse import Overtaken, Warehouse
-
-# How often a batch is worked out anew when other jobs on the same warehouse keep publishing first.
-_ATTEMPTS = 10
+from claimloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -45,25 +44,22 @@ def arrivals(warehouse: Warehouse, folder: str, table: Table, pace: Pace) -> Dat
 
 
 def for_each_batch(
-    warehouse: Warehouse, name: str, stream: DataFrame, pace: Pace, apply: Callable[[DataFrame, int], object]
+    warehouse: Warehouse, name: str, stream: DataFrame, pace: Pace, apply: Callable[[DataFrame, str], object]
 ) -> StreamingQuery:
     """Start the stream where it last stopped. After a crash Spark repeats a batch, so ``apply`` must tolerate that.
 
-    Several streams can share the stored tables if each has a ``Warehouse`` object of its own. Spark reads every column
-    of ``stream`` whatever ``apply`` uses, so select the needed ones beforehand.
+    ``apply`` is given the rows and a name that no other batch of this or any other stream has. Spark reads every column
+    of ``stream`` whatever ``apply`` uses, so select the needed ones beforehand. If another job publishes during a
+    batch, the stream stops with ``Overtaken``, and takes that batch up again when it is restarted.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    progress = f"{warehouse.root}/_streams/{name}"
 
     def on_newest_tables(batch: DataFrame, batch_id: int) -> None:
-        for attempts_left in reversed(range(_ATTEMPTS)):
-            warehouse.refresh()
-            try:
-                with passing_scratch(warehouse.spark):
-                    apply(batch, batch_id)
-                return
-            except Overtaken:
-                if not attempts_left:
-                    raise
+        stream_id = json.loads(FileSystem(warehouse.spark).read_text(f"{progress}/metadata"))["id"]
+        warehouse.refresh()
+        with passing_scratch(warehouse.spark):
+            apply(batch, f"{stream_id}/{batch_id}")
 
     writer = stream.writeStream.foreachBatch(on_newest_tables).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", progress).start()

@@ -30,7 +30,7 @@ from claimloom.streaming.inbox import CATCH_UP, Pace, arrivals, for_each_batch
 def stream_claims(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Adjudicate the submissions that arrive in ``folder``. Claim numbers run on across batches and restarts."""
 
-    def apply(submissions: DataFrame, _: int) -> None:
+    def apply(submissions: DataFrame, _: str) -> None:
         adjudicate(warehouse, submissions, pace.clock())
 
     return for_each_batch(warehouse, "claims", arrivals(warehouse, folder, SUBMISSIONS, pace), pace, apply)
@@ -39,8 +39,8 @@ def stream_claims(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> S
 def stream_payments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Pay claims as the requests arrive in ``folder``."""
 
-    def apply(requests: DataFrame, _: int) -> None:
-        pay_claims(warehouse, requests, pace.clock())
+    def apply(requests: DataFrame, _: str) -> None:
+        pay_claims(warehouse, requests, pace.clock(), first_request_wins=True)
 
     return for_each_batch(warehouse, "payments", arrivals(warehouse, folder, PAYMENT_REQUESTS, pace), pace, apply)
 
@@ -48,7 +48,7 @@ def stream_payments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) ->
 def stream_recoveries(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Post repayments in the order in which they arrive in ``folder``, whatever time they say they were received."""
 
-    def apply(payments: DataFrame, _: int) -> None:
+    def apply(payments: DataFrame, _: str) -> None:
         post_recoveries(warehouse, payments, pace.clock(), recovery.BY_ARRIVAL)
 
     return for_each_batch(warehouse, "recoveries", arrivals(warehouse, folder, RECOVERY_PAYMENTS, pace), pace, apply)

@@ -1,4 +1,4 @@
-"""Totals that are kept current as rows arrive. A batch is summed first, and only the totals it changes are written."""
+"""Totals that are kept current as rows arrive. A batch is summed first, and only its months are written again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +12,38 @@ from claimloom.functions.text import cut, known_or_other, label
 from claimloom.operators.intake import line_count, total_charge
 from claimloom.operators.joins import lookup
 from claimloom.plans.audit import JobRun
-from claimloom.sources.tables import LEDGER, LONG, MONEY, RECEIVABLE_KEY, RECEIVABLES, SUBMISSIONS, TEXT, TIME, Table
-from claimloom.sources.warehouse import Change, Warehouse, append, upsert
+from claimloom.sources.tables import (
+    BY_OWN_MONTH,
+    LEDGER,
+    LONG,
+    MONEY,
+    RECEIVABLE_KEY,
+    RECEIVABLES,
+    SUBMISSIONS,
+    TEXT,
+    TIME,
+    Table,
+    by_month,
+)
+from claimloom.sources.warehouse import Change, Warehouse, append, partitions_of, rewrite
 from claimloom.streaming.inbox import CATCH_UP, Pace, arrivals, for_each_batch
 
-COUNTED_SUBMISSIONS = Table("counted_submissions", dict(submission_id=LONG))
+COUNTED_SUBMISSIONS = Table(
+    "counted_submissions", dict(submission_id=LONG, hour_start=TIME), partition=by_month("hour_start")
+)
 
 INTAKE_VOLUME = Table(
     "intake_volume",
     dict(hour_start=TIME, network=TEXT, claim_count=LONG, line_count=LONG, total_charge=MONEY),
     key=("hour_start", "network"),
+    partition=by_month("hour_start"),
 )
 
 LEDGER_TOTALS = Table(
     "ledger_totals",
     dict(prpr_id=TEXT, month=TEXT, postings=LONG, recovered=MONEY, written_off=MONEY, holds=LONG),
     key=("prpr_id", "month"),
+    partition=BY_OWN_MONTH,
 )
 
 LAST_LEDGER_BATCH = "last_ledger_totals_batch"
@@ -36,16 +52,17 @@ LAST_LEDGER_BATCH = "last_ledger_totals_batch"
 def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``INTAKE_VOLUME``, the claims, lines and charges per hour and network, counting each submission once."""
 
-    def apply(claims: DataFrame, _: int) -> None:
+    def apply(claims: DataFrame, _: str) -> None:
         with JobRun(warehouse, "intake_volume", pace.clock()) as run:
-            new = run.unanswered(claims.distinct(), COUNTED_SUBMISSIONS, "submission_id")
+            months = partitions_of(INTAKE_VOLUME, claims)
+            new = run.unanswered(claims.distinct(), COUNTED_SUBMISSIONS, "submission_id", months)
             counted = run.step_and_read("Note the new submissions", append(COUNTED_SUBMISSIONS, new))
             increments = counted.groupBy(*INTAKE_VOLUME.key).agg(
                 F.count("*").alias("claim_count"),
                 F.sum("lines").alias("line_count"),
                 total("charge").alias("total_charge"),
             )
-            run.step("Update their hours", _increase(warehouse, INTAKE_VOLUME, increments))
+            run.step("Update their hours", _increase(warehouse, INTAKE_VOLUME, months, increments))
 
     sizes = arrivals(warehouse, folder, SUBMISSIONS, pace).select(
         "submission_id",
@@ -60,17 +77,18 @@ def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
 def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``LEDGER_TOTALS``, each provider's monthly postings.
 
-    Ledger rows have no id and equal ones all count, so a repeated batch is recognised by its number.
+    Ledger rows have no id and equal ones all count, so a repeated batch is recognised by its stream and number.
     """
 
-    def apply(postings: DataFrame, batch_id: int) -> None:
-        if batch_id == warehouse.mark(LAST_LEDGER_BATCH):
+    def apply(postings: DataFrame, batch_name: str) -> None:
+        if batch_name == warehouse.mark(LAST_LEDGER_BATCH):
             return
         with JobRun(warehouse, "ledger_totals", pace.clock()) as run:
-            payees = warehouse.read_for(RECEIVABLES, postings, "acpr_ref_id").select(*RECEIVABLE_KEY, "acpr_payee_id")
+            postings = postings.withColumn("month", label(month_text("acrh_create_dt")))
+            months = partitions_of(LEDGER_TOTALS, postings)
             increments = (
-                lookup(postings, payees, RECEIVABLE_KEY)
-                .groupBy(label("acpr_payee_id").alias("prpr_id"), label(month_text("acrh_create_dt")).alias("month"))
+                lookup(postings, warehouse.read(RECEIVABLES).select(*RECEIVABLE_KEY, "acpr_payee_id"), RECEIVABLE_KEY)
+                .groupBy(label("acpr_payee_id").alias("prpr_id"), "month")
                 .agg(
                     F.count("*").alias("postings"),
                     total("acrh_amt", is_recovery()).alias("recovered"),
@@ -78,15 +96,14 @@ def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
                     F.count_if(is_hold()).alias("holds"),
                 )
             )
-            run.step("Update the monthly totals", _increase(warehouse, LEDGER_TOTALS, increments))
-            run.marks[LAST_LEDGER_BATCH] = batch_id
+            run.step("Update the monthly totals", _increase(warehouse, LEDGER_TOTALS, months, increments))
+            run.marks[LAST_LEDGER_BATCH] = batch_name
 
     return for_each_batch(warehouse, "ledger_totals", arrivals(warehouse, folder, LEDGER, pace), pace, apply)
 
 
-def _increase(warehouse: Warehouse, totals: Table, increments: DataFrame) -> Change:
-    """The change that adds ``increments`` to the stored totals with the same key."""
-    figures = {name: kind for name, kind in totals.columns.items() if name not in totals.key}
-    stored = warehouse.read(totals).select(*totals.key, F.struct(*figures).alias("stored"))
-    sums = {name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(kind) for name, kind in figures.items()}
-    return upsert(totals, increments.join(stored, list(totals.key), "left").withColumns(sums).drop("stored"))
+def _increase(warehouse: Warehouse, totals: Table, months: list[str], increments: DataFrame) -> Change:
+    """The change that adds ``increments``, which lie in these months, to the stored totals with the same key."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in totals.columns.items() if name not in totals.key)
+    stored = warehouse.read_partitions(totals, months).select(*totals.columns)
+    return rewrite(totals, months, increments.unionByName(stored).groupBy(*totals.key).agg(*sums))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.plans.audit import JobRun, has_finished
 from claimloom.plans.maintenance import show_runs
 from claimloom.sources.tables import ERROR_LOG, LONG, STEP_LOG, Table
-from claimloom.sources.warehouse import Warehouse, append
+from claimloom.sources.warehouse import Overtaken, Warehouse, append
 from tests.builders import NOW, values
 
 LEFT, RIGHT = Table("left", dict(id=LONG)), Table("right", dict(id=LONG))
@@ -71,3 +71,13 @@ def test_a_failure_does_not_wait_for_the_other_steps(spark, warehouse):
                 time.sleep(0.05)
             raise KeyError("lost")
     assert time.monotonic() < started + 60
+
+
+def test_a_run_that_cannot_publish_is_logged_under_a_fresh_run_id(spark, warehouse):
+    with pytest.raises(Overtaken):
+        with JobRun(warehouse, "slow", NOW) as run:
+            run.step("Fill left", append(LEFT, spark.range(3)))
+            with JobRun(Warehouse(spark, warehouse.root), "quick", NOW) as rival:
+                rival.step("Fill right", append(RIGHT, spark.range(1)))
+    assert values(warehouse.read(STEP_LOG), "run_id", "job_name", "status") == [(1, "quick", "C"), (2, "slow", "E")]
+    assert values(warehouse.read(ERROR_LOG), "run_id") == [2] and not warehouse.holds(LEFT)

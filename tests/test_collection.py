@@ -166,3 +166,15 @@ def test_rules_are_read_from_json_and_checked():
         Rules(days_between_letters=0)
     with pytest.raises(ValueError, match="in this order"):
         LetterCalendar("PAR", opens_at=1, first_letter_at=8, stops_at=10, small_balance_stops_at=7)
+
+
+def test_no_run_takes_a_case_back_in_time(books):
+    warehouse, later = books([receivable("R1", "90", age=2)]), NOW + timedelta(days=2)
+    collect_debts(warehouse, later)
+    for earlier in (lambda: collect_debts(warehouse, NOW), lambda: catch_up(warehouse, TODAY, TODAY)):
+        with pytest.raises(ValueError, match="have been worked as of"):
+            earlier()
+    write_off_debts(warehouse, later)
+    finished = warehouse.version
+    catch_up(warehouse, TODAY, later.date())
+    assert warehouse.version == finished and values(warehouse.read(CASES), "updt_dtm") == [later]

@@ -5,7 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 from xml.etree import ElementTree
 
-from claimloom.plans.exports import archive_of, archive_tables, export_letters, letter_export
+from claimloom.plans.exports import archive_of, archive_tables, export_letters, letter_folder
 from claimloom.sources.tables import CLAIMS, LEDGER, LETTER, LETTERS
 from tests.builders import NOW, claim, days_ago, debt_key, frame, posting, store, values
 from tests.comparison import assert_same_frames
@@ -28,8 +28,7 @@ def test_an_export_holds_one_run_once_and_is_well_formed(warehouse):
     store(warehouse, LETTERS, *(dict(run_time=run_time, prpr_name=name) for run_time, name in names.items()))
     for _ in range(2):
         export_letters(warehouse, NOW)
-    (part,) = warehouse.parts(letter_export(NOW))
-    files = Path(urlparse(part.path).path).glob("*.xml")
+    files = Path(urlparse(letter_folder(warehouse, NOW)).path).rglob("*.xml")
     assert [name.text for file in files for name in ElementTree.parse(file).iter("prpr_name")] == ["Bell & Co"]
 
 

@@ -1,9 +1,9 @@
-"""The joins for hot keys and for small batches."""
+"""The joins for hot keys."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup, merge_rows, narrow_to
+from claimloom.operators.joins import lookup, merge_rows
 from tests.builders import values
 
 
@@ -47,22 +47,3 @@ def test_changed_rows_take_the_place_of_stored_ones(spark):
     stored = spark.sql("VALUES (1, 'a'), (2, 'b') AS stored(id, text)")
     changed = spark.sql("VALUES (2, 'c'), (3, 'd') AS changed(id, text)")
     assert values(merge_rows(stored, changed, ["id"]), "id", "text") == [(1, "a"), (2, "c"), (3, "d")]
-
-
-def test_narrowing_keeps_every_match_and_hardly_anything_else(spark):
-    history = spark.range(200_000).select(F.format_string("26S%07d", F.col("id") % 100_000).alias("clcl_id"))
-    wanted = spark.range(0, 100_000, 50).select(F.format_string("26S%07d", "id").alias("clcl_id"))
-    batch = wanted.union(spark.sql("VALUES (NULL), ('unknown')"))
-    narrowed = history.transform(narrow_to(batch, "clcl_id"))
-    assert narrowed.join(wanted, "clcl_id").count() == 4000
-    assert narrowed.count() < 4040
-
-
-def test_narrowing_to_an_empty_batch_leaves_nothing(spark):
-    assert spark.range(10).transform(narrow_to(spark.range(0), "id")).isEmpty()
-
-
-def test_a_batch_too_large_for_the_bitmap_narrows_by_its_range_alone(spark, monkeypatch):
-    monkeypatch.setattr("claimloom.operators.joins._BITMAP_WORDS", 1)
-    narrowed = spark.range(1000).transform(narrow_to(spark.range(100, 301, 2), "id"))
-    assert values(narrowed, "id") == list(range(100, 301))

@@ -1,15 +1,26 @@
-"""A whole processing day, on the paths that only large tables take."""
+"""A whole processing day."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.plans.intake import LAST_CLAIM_NUMBER
 from claimloom.plans.lifecycle import process_day
+from claimloom.plans.maintenance import take_over
+from claimloom.queries.adjudication_sql import CLAIM_ADJUDICATION
 from claimloom.queries.operations import claim_lifecycle
 from claimloom.queries.operations_sql import CLAIM_LIFECYCLE
-from claimloom.queries.trial import trial_warehouse
 from claimloom.reports.quality import ledger_reconciliation
-from claimloom.sources.tables import LEDGER, LETTERS, RECEIVABLE_KEY, RECEIVABLES, STATE, STEP_LOG
+from claimloom.sources.tables import (
+    ERROR_LOG,
+    LEDGER,
+    LETTERS,
+    RECEIVABLE_KEY,
+    RECEIVABLES,
+    STEP_LOG,
+    SUBMISSION_OUTCOMES,
+)
 from claimloom.sources.warehouse import Warehouse
 from tests.builders import NOW, values
 from tests.comparison import assert_same_frames, assert_same_rows, run_sql
@@ -21,9 +32,10 @@ def gaps_in_the_books(warehouse: Warehouse, strays: DataFrame) -> DataFrame:
     return found.select(*RECEIVABLE_KEY, "recovered_gap", "written_off_gap", "balance_gap")
 
 
-def test_a_stopped_day_goes_on_with_the_first_unfinished_job(spark, messy_dir, tmp_path, monkeypatch, many_tasks):
-    monkeypatch.setattr(Warehouse, "narrow_from_size", 0)
-    morning = trial_warehouse(spark, messy_dir, *STATE, output_dir=str(tmp_path))
+def test_a_stopped_day_goes_on_with_the_first_unfinished_job(spark, messy_dir, tmp_path, many_tasks):
+    morning = Warehouse(spark, str(tmp_path))
+    take_over(morning, messy_dir)
+    morning.publish([], {LAST_CLAIM_NUMBER: 0})
     with pytest.raises(Outage):
         process_day(unable_to_write(morning, LETTERS), messy_dir, NOW)
 
@@ -45,3 +57,13 @@ def test_a_stopped_day_goes_on_with_the_first_unfinished_job(spark, messy_dir, t
     # not the day's doing, even where it has opened one under their key.
     strays = morning.read(LEDGER).join(morning.read(RECEIVABLES), list(RECEIVABLE_KEY), "left_anti")
     assert_same_frames(gaps_in_the_books(evening, strays), gaps_in_the_books(morning, strays))
+
+    taken_in = f"SELECT * FROM ({CLAIM_ADJUDICATION}) ANTI JOIN staged_claims USING (clcl_id)"
+    assert_same_rows(evening.read(SUBMISSION_OUTCOMES).toArrow(), run_sql(taken_in, messy_dir))
+
+
+def test_a_missing_input_is_logged(warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="submissions"):
+        process_day(warehouse, str(tmp_path), NOW)
+    assert values(warehouse.read(STEP_LOG), "run_id", "job_name", "status") == [(1, "process_day", "E")]
+    assert values(warehouse.read(ERROR_LOG), "run_id") == [1]

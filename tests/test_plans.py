@@ -8,11 +8,12 @@ import pytest
 
 from claimloom.operators import collection, payment, validation
 from claimloom.operators.intake import stage_claims
-from claimloom.operators.joins import narrow_to
+from claimloom.plans.maintenance import take_over
 from claimloom.queries.adjudication import adjudication_status_summary
 from claimloom.queries.receivables import top_debtors_by_state
 from claimloom.sources import tables
 from claimloom.sources.files import read_table
+from claimloom.sources.warehouse import rewrite
 from tests.builders import NOW
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -58,13 +59,24 @@ def test_a_summary_leaves_unneeded_columns_on_disk(spark, sample_dir, plan_of):
     assert not re.search("clcl_pa_acct_no|meme_phone|prpr_add1", plan)
 
 
-def test_lines_are_narrowed_before_they_are_shuffled(read, plan_of):
+def test_payment_reads_only_the_open_partition_of_the_lines(warehouse, sample_dir, read, plan_of):
+    take_over(warehouse, sample_dir, [tables.STAGED_CLAIMS, tables.CLAIMS, tables.CLAIM_LINES])
     orders = payment.screen_payments(payment.clean_requests(read(tables.PAYMENT_REQUESTS)), read(tables.CLAIMS))
-    plan = plan_of(payment.price_lines(read(tables.CLAIM_LINES).transform(narrow_to(orders, "clcl_id")), orders))
-    (scan,) = scans(plan, tables.CLAIM_LINES)
-    assert "GreaterThanOrEqual(clcl_id," in scan
-    since_last_shuffle = plan[: plan.index(scan)].rsplit("Exchange hashpartitioning", 1)[1]
-    assert re.search("BroadcastHashJoin .* LeftSemi", since_last_shuffle)
+    unpaid, everything = warehouse.read_open(tables.CLAIM_LINES), read(tables.CLAIM_LINES)
+    assert re.search(r"claim_lines.*PartitionFilters: \[[^]]*state#\d+ = open", plan_of(unpaid))
+    assert unpaid.count() < everything.count() / 3
+    assert payment.price_lines(unpaid, orders).count() == payment.price_lines(everything, orders).count()
+
+
+def test_after_fifty_batches_a_read_is_one_scan_and_the_pointer_has_not_grown(spark, warehouse, tmp_path, plan_of):
+    table = tables.Table("numbers", dict(id=tables.LONG), partition=tables.by_state("id % 2 = 1"))
+    for batch in range(50):
+        warehouse.publish([warehouse.write(rewrite(table, [tables.OPEN], spark.range(2 * batch, 2 * batch + 2, 1, 1)))])
+    plan = plan_of(warehouse.read(table))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Window|Join", plan)
+    assert sorted(row.id for row in warehouse.read(table).collect()) == [*range(0, 100, 2), 99]
+    pointers = sorted((tmp_path / "warehouse" / "_versions").glob("*.json"))
+    assert pointers[49].stat().st_size == pointers[9].stat().st_size
 
 
 def test_a_month_of_collection_takes_no_more_shuffles_than_its_worklist(read, plan_of):

@@ -20,6 +20,8 @@ from claimloom.streaming import alerts, processing, totals
 from claimloom.streaming.inbox import Pace
 from tests.builders import (
     NOW,
+    claim,
+    claim_lines,
     days_ago,
     frame,
     line,
@@ -92,8 +94,8 @@ def test_no_claim_is_paid_twice(spark, follow, deliveries, messy_dir):
     core = (tables.CLAIMS, tables.CLAIM_LINES)
     streamed = follow(processing.stream_payments, deliveries(tables.PAYMENT_REQUESTS, "request_id"), *core)
     at_once = trial_warehouse(spark, messy_dir, *core)
-    paid = pay_claims(at_once, read_table(spark, messy_dir, tables.PAYMENT_REQUESTS), NOW)
-    assert_same_tables(streamed, at_once, [*core, tables.PAYMENT_OUTCOMES])
+    paid = pay_claims(at_once, read_table(spark, messy_dir, tables.PAYMENT_REQUESTS), NOW, first_request_wins=True)
+    assert_same_tables(streamed, at_once, [*core, tables.PAYMENT_OUTCOMES, tables.RECEIVABLES])
     debts = streamed.read(tables.RECEIVABLES).union(streamed.read(tables.RECEIVABLE_CONFLICTS))
     assert_same_frames(debts, paid.receivables.select(*debts.columns))
 
@@ -166,7 +168,7 @@ def test_a_pair_is_found_whichever_half_comes_first(follow):
     assert values(pairs, *pairs.columns) == [(1, 1, "C1", 5, True), (2, 2, "C2", None, False), (5, 5, "C3", 5, False)]
 
 
-def test_a_batch_that_another_job_overtakes_is_worked_out_again(spark, warehouse, tmp_path):
+def test_a_batch_that_another_job_overtakes_is_worked_out_again_on_restart(spark, warehouse, tmp_path):
     store(warehouse, tables.RECEIVABLES, receivable("R1", "100"))
     write_file(tmp_path / "inbox" / "1.parquet", tables.RECOVERY_PAYMENTS, [repayment(1, 70), repayment(2, 10)])
     rival_payments = [frame(spark, tables.RECOVERY_PAYMENTS, repayment(9, 60))]
@@ -177,6 +179,32 @@ def test_a_batch_that_another_job_overtakes_is_worked_out_again(spark, warehouse
         return NOW
 
     pace = Pace(clock=clock_during_which_a_rival_posts)
+    with pytest.raises(StreamingQueryException, match="published by another job"):
+        processing.stream_recoveries(warehouse, str(tmp_path / "inbox"), pace).awaitTermination()
     processing.stream_recoveries(warehouse, str(tmp_path / "inbox"), pace).awaitTermination()
     outcomes = values(warehouse.read(tables.RECOVERY_OUTCOMES), "payment_id", "error_code", "remaining_net_amt")
     assert outcomes == [(1, 50006, None), (2, None, 30), (9, None, 40)]
+
+
+@pytest.mark.parametrize("files", [[[1, 2]], [[1], [2]]], ids=["one batch", "two batches"])
+def test_the_first_request_takes_a_contested_receivable_key(warehouse, tmp_path, files):
+    ids = {1: "26S0000001", 2: "26A0000001"}
+    store(warehouse, tables.CLAIMS, *map(claim, ids.values()))
+    store(warehouse, tables.CLAIM_LINES, *(row for clcl_id in ids.values() for row in claim_lines(clcl_id, "100")))
+    for number, requests in enumerate(files):
+        rows = [request(request_id, ids[request_id], (1, "10")) for request_id in requests]
+        write_file(tmp_path / "inbox" / f"{number}.parquet", tables.PAYMENT_REQUESTS, rows)
+        processing.stream_payments(warehouse, str(tmp_path / "inbox"), ONE_FILE_AT_A_TIME).awaitTermination()
+    assert values(warehouse.read(tables.RECEIVABLES), "clcl_id") == [ids[1]]
+    assert values(warehouse.read(tables.RECEIVABLE_CONFLICTS), "clcl_id") == [ids[2]]
+
+
+def test_a_warehouse_that_starts_from_another_counts_its_own_first_ledger_batch(spark, warehouse, tmp_path):
+    def post(books: Warehouse, inbox: str, paid: int) -> None:
+        write_file(tmp_path / inbox / "1.parquet", tables.LEDGER, [posting("R1", "R", "RECOVERY", paid)])
+        totals.stream_ledger_totals(books, str(tmp_path / inbox), ONE_FILE_AT_A_TIME).awaitTermination()
+
+    post(warehouse, "first", 5)
+    successor = trial_warehouse(spark, warehouse.root, totals.LEDGER_TOTALS)
+    post(successor, "second", 7)
+    assert values(successor.read(totals.LEDGER_TOTALS), "recovered") == [12]

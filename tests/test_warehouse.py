@@ -10,11 +10,11 @@ import pytest
 from claimloom.plans.maintenance import compact_tables
 from claimloom.sources.files import FileSystem, SchemaMismatch, read_checked_table
 from claimloom.sources.scratch import materialize, passing_scratch, shared_folder
-from claimloom.sources.tables import LONG, TEXT, Table
-from claimloom.sources.warehouse import Overtaken, Warehouse, append, open_table, replace, upsert
+from claimloom.sources.tables import LONG, TEXT, Table, by_state
+from claimloom.sources.warehouse import Overtaken, Warehouse, append, open_table, replace
 from tests.builders import NOW, frame, store, values, write_tables
 
-NOTES = Table("notes", dict(id=LONG, text=TEXT), key=("id",))
+NOTES = Table("notes", dict(id=LONG, text=TEXT), key=("id",), partition=by_state("text IS DISTINCT FROM 'done'"))
 
 
 def notes(spark, texts: dict):
@@ -27,25 +27,25 @@ def contents(warehouse: Warehouse) -> list:
 
 def test_any_sequence_of_changes_reads_like_a_dictionary(spark, warehouse):
     random, expected = Random(3), {}
-    for step, kind in enumerate("AUURUAWUAUWWU"):
-        texts = {id_: random.choice(["red", "blue", None]) for id_ in random.sample(range(12), 5)}
+    for step, kind in enumerate("AUURUAFUAUFFU"):
+        ids = [id_ for id_ in random.sample(range(30), 12) if expected.get(id_) != "done"]
+        texts = {id_: random.choice(["red", "blue", "done", None]) for id_ in ids}
         if kind == "A":
             texts = {100 * step + id_: text for id_, text in texts.items()}
             change = append(NOTES, notes(spark, texts))
-        elif kind == "U":
-            change = upsert(NOTES, notes(spark, texts))
         elif kind == "R":
             change, expected = replace(NOTES, notes(spark, texts)), {}
         else:
-            texts = {id_: random.choice(["red", "green"]) for id_ in expected if expected[id_] == "red" and id_ % 3}
-            expected = {id_: text for id_, text in expected.items() if text != "red"}
-            change = replace(NOTES, notes(spark, texts), where="text = 'red'")
+            change = warehouse.update(NOTES, notes(spark, texts))
+        if kind == "F":
+            warehouse.write(change)
+            continue
         warehouse.publish([warehouse.write(change)])
         expected |= texts
         assert contents(warehouse) == sorted(expected.items())
 
     compact_tables(warehouse, [NOTES], NOW)
-    assert len(warehouse.parts(NOTES)) == 1
+    assert all("/batch=14/" in file for file in warehouse.read(NOTES).inputFiles())
     assert contents(warehouse) == sorted(expected.items())
 
 
@@ -74,20 +74,21 @@ def test_an_overtaken_writer_fails(spark, warehouse):
     assert contents(warehouse) == [(1, "first")]
 
 
-def test_reading_for_a_batch_sees_the_updates(spark, warehouse):
-    warehouse.narrow_from_size = 0
-    store(warehouse, NOTES, *(dict(id=id_, text="old") for id_ in range(100)))
-    warehouse.publish([warehouse.write(upsert(NOTES, notes(spark, {7: "new"})))])
-    found = warehouse.read_for(NOTES, notes(spark, {7: None, 50: None}), "id")
-    assert values(found, "id", "text") == [(7, "new"), (50, "old")]
-    by_text = warehouse.read_for(NOTES, notes(spark, {0: "old"}), "text")
-    assert values(by_text.filter("text = 'old'"), "id") == [*range(7), *range(8, 100)]
+def test_an_update_moves_finished_rows_out_of_the_open_partition(spark, warehouse):
+    store(warehouse, NOTES, *(dict(id=id_, text=text) for id_, text in enumerate(["done", "old", "old", "old"])))
+    written = warehouse.write(warehouse.update(NOTES, notes(spark, {1: "new", 2: "done"})))
+    warehouse.publish([written])
+    assert written.row_count == 2 and values(warehouse.read_back(written), "id") == [1, 2]
+    assert values(warehouse.read_open(NOTES), "id", "text") == [(1, "new"), (3, "old")]
+    warehouse.publish([warehouse.write(warehouse.update(NOTES, notes(spark, {1: "done", 3: "done"})))])
+    warehouse.publish([warehouse.write(warehouse.update(NOTES, notes(spark, {})))])
+    assert warehouse.read_open(NOTES).isEmpty() and contents(warehouse) == [(id_, "done") for id_ in range(4)]
 
 
 def test_adopted_files_are_never_touched(spark, warehouse, tmp_path):
     export = write_tables(tmp_path / "export", {NOTES: [dict(id=1, text="a"), dict(id=2, text="b")]})
     warehouse.adopt(export, [NOTES])
-    warehouse.publish([warehouse.write(upsert(NOTES, notes(spark, {2: "c"})))])
+    warehouse.publish([warehouse.write(warehouse.update(NOTES, notes(spark, {2: "c"})))])
     assert contents(warehouse) == [(1, "a"), (2, "c")]
     assert os.listdir(export) == ["notes.parquet"]
     assert values(open_table(spark, export, NOTES), "text") == ["a", "b"]
@@ -97,10 +98,10 @@ def test_adopted_files_are_never_touched(spark, warehouse, tmp_path):
 
 def test_a_warehouse_can_start_from_another(spark, warehouse, tmp_path):
     for text in "abc":
-        warehouse.publish([warehouse.write(upsert(NOTES, notes(spark, {1: text})))], {"last_id": 1})
+        warehouse.publish([warehouse.write(warehouse.update(NOTES, notes(spark, {1: text})))], {"last_id": 1})
     trial = Warehouse(spark, str(tmp_path / "trial"))
     trial.adopt(warehouse.root, [NOTES])
-    trial.publish([trial.write(upsert(NOTES, notes(spark, {1: "tried"})))])
+    trial.publish([trial.write(trial.update(NOTES, notes(spark, {1: "tried"})))])
     assert (contents(trial), trial.mark("last_id")) == ([(1, "tried")], 1)
     assert values(open_table(spark, warehouse.root, NOTES), "text") == ["c"]
 
