@@ -28,6 +28,7 @@ from claimloom.plans import (
     lifecycle,
     maintenance,
     masters,
+    orders,
     payment,
     recovery,
 )
@@ -51,6 +52,8 @@ JOBS = (
     lifecycle.process_day,
     masters.upsert_members,
     masters.refresh_providers,
+    masters.migrate_provider_ids,
+    masters.record_warnings,
     adjudication.adjudicate,
     intake.take_in,
     intake.issue_short_claim_ids,
@@ -63,7 +66,9 @@ JOBS = (
     adjudication.clear_staging,
     adjudication.resume_staging,
     payment.pay_claims,
+    payment.pay_and_offset,
     recovery.post_recoveries,
+    orders.post_orders,
     collection.collect_debts,
     collection.write_off_debts,
     collection.catch_up,
@@ -130,6 +135,8 @@ OPTIONS = {
     "submissions": _input(tables.SUBMISSIONS),
     "requests": _input(tables.PAYMENT_REQUESTS),
     "payments": _input(tables.RECOVERY_PAYMENTS),
+    "orders": _input(tables.ORDERS),
+    "notices": _input(tables.WARNING_NOTICES),
     "folder": Option("--inbox", "folder in which the Parquet files arrive"),
     "repayment_folder": Option("--repayment-inbox", "folder in which repayments arrive"),
     "request_folder": Option("--request-inbox", "folder in which payment requests arrive"),
@@ -144,6 +151,7 @@ OPTIONS = {
     "model_dir": Option("--model-dir", "folder of the model; it is trained only if it is not there yet"),
     "output_dir": Option("--keep-in", "folder in which to keep the tables that the query writes"),
     "percent": Option("--percent", "the deduction to try", Decimal),
+    "claim_ids": Option("--claim-ids", "only these claims, separated by commas", partial(str.split, sep=",")),
     "start_after": Option("--start-after", "the last number issued before the first run", int),
     "rules": Option("--rules", "JSON file with the collection rules that differ from the standard", rules_file),
     "statement": Option("--statement", "a Spark SQL query"),

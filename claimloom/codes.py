@@ -86,12 +86,24 @@ class ReceivableStatus:
 class LedgerType:
     RECOVERY = "R"
     WRITE_OFF = "W"
+    REVERSAL = "X"
 
 
 class LedgerReason:
     RECOVERY = "RECOVERY"
     SMALL_WRITE_OFF = "SWOF"
     HOLD = "HOLD"
+    HOLD_ENDED = "HOLD ENDED"
+
+
+class OrderAction:
+    """What a clerk can order for the receivables of a claim."""
+
+    HOLD = "HOLD"
+    RELEASE = "RELEASE"
+    VOID = "VOID"
+
+    ALL = (HOLD, RELEASE, VOID)
 
 
 class CaseStatus:

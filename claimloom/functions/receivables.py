@@ -42,6 +42,10 @@ def is_hold() -> Column:
     return (F.col("acrh_event_type") == LedgerType.WRITE_OFF) & (F.trim("acrh_mctr_rsn") == LedgerReason.HOLD)
 
 
+def ends_hold() -> Column:
+    return (F.col("acrh_event_type") == LedgerType.REVERSAL) & (F.col("acrh_mctr_rsn") == LedgerReason.HOLD_ENDED)
+
+
 def count_events(history: ColumnOrName, *events: str) -> Column:
     return entry_count(F.filter(as_column(history)["status"], lambda status: status.isin(*events)))
 

@@ -30,12 +30,14 @@ def receivable_examples(
     providers: DataFrame,
     mature_before: datetime,
     rules: Rules = STANDARD_RULES,
+    warnings: DataFrame | None = None,
 ) -> DataFrame:
     """The debts on the books, described as on their first day. Those newer than ``mature_before`` have no label yet."""
     amount = F.col("acpr_orig_amt")
     debts = receivables.filter(is_on_the_books() & (amount > 0)).dropna(subset="acpr_create_dt")
     repaid = (or_zero("acpr_recov_amt") >= amount).cast("int")
-    return classify_providers(debts.withColumnRenamed("acpr_payee_id", "prpr_id"), claims, providers, rules).select(
+    debts = debts.withColumnRenamed("acpr_payee_id", "prpr_id")
+    return classify_providers(debts, claims, providers, rules, warnings).select(
         *RECEIVABLE_KEY,
         "acpr_create_dt",
         F.when(F.col("acpr_create_dt") < moment(mature_before), repaid).alias("label"),

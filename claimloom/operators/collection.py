@@ -20,6 +20,7 @@ from claimloom.functions.receivables import (
     add_event,
     add_events,
     count_events,
+    ends_hold,
     has_event,
     history_entry,
     is_active,
@@ -29,6 +30,10 @@ from claimloom.functions.receivables import (
 from claimloom.operators.joins import lookup
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.tables import CASE_EVENTS, CLOSED, LETTERS, MAILING_COLUMNS, OPEN, RECEIVABLE_KEY
+from claimloom.sources.warnings import nested_warnings
+
+# A hold covers the receivables of both types under its id and sub-type.
+HOLD_SCOPE = ["acpr_ref_id", "acpr_sub_type"]
 
 _STATUS_AFTER = {
     CaseEvent.VOID: CaseStatus.VOID,
@@ -87,11 +92,23 @@ def add_new_debts(worklist: DataFrame, eligible: DataFrame, cases: DataFrame) ->
 
 
 def classify_providers(
-    worklist: DataFrame, claims: DataFrame, providers: DataFrame, rules: Rules = STANDARD_RULES
+    worklist: DataFrame,
+    claims: DataFrame,
+    providers: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    warnings: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``provider_type``, and the number of ``master_rows`` of the payee. Without its claim a debt has no class."""
-    is_va = F.bool_or(F.array_contains("warnings.wmds_seq_no", rules.va_warning))
-    payees = providers.groupBy("prpr_id").agg(is_va.alias("_va"), F.count("*").alias("master_rows"))
+    """Add ``provider_type``, and the number of ``master_rows`` of the payee. Without its claim a debt has no class.
+
+    ``warnings`` are by default those nested in ``providers``.
+    """
+    warnings = nested_warnings(providers) if warnings is None else warnings
+    veterans = warnings.filter(F.col("wmds_seq_no") == rules.va_warning).select("prpr_id", F.lit(True).alias("_va"))
+    payees = (
+        veterans.union(providers.select("prpr_id", F.lit(False)))
+        .groupBy("prpr_id")
+        .agg(F.bool_or("_va").alias("_va"), F.count_if(~F.col("_va")).alias("master_rows"))
+    )
     origins = claims.select("clcl_id", "clcl_sub_type", "clcl_ntwk_ind", F.lit(True).alias("has_claim"))
     network = F.col("clcl_ntwk_ind")
     provider_type = (
@@ -104,11 +121,15 @@ def classify_providers(
     return classed.drop("_va")
 
 
+def standing_holds(ledger: DataFrame) -> DataFrame:
+    """The number of ``holds`` that have not been reversed, where there are any. Times play no part; they may be null."""
+    postings = ledger.filter(is_hold() | ends_hold()).groupBy(*HOLD_SCOPE)
+    return postings.agg(F.sum(F.when(ends_hold(), -1).otherwise(1)).alias("holds")).filter("holds > 0")
+
+
 def flag_holds(worklist: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``held``. A hold covers the receivables of both types under its id and sub-type."""
-    scope = ["acpr_ref_id", "acpr_sub_type"]
-    holds = ledger.filter(is_hold()).select(*scope, F.lit(True).alias("held")).distinct()
-    return lookup(worklist, holds, scope).withColumn("held", is_true("held"))
+    """Add ``held``."""
+    return lookup(worklist, standing_holds(ledger), HOLD_SCOPE).withColumn("held", F.isnotnull("holds")).drop("holds")
 
 
 def work_cases(

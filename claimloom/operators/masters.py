@@ -11,7 +11,7 @@ from claimloom.functions.text import cut
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import number_rows
 from claimloom.sources import feeds
-from claimloom.sources.tables import MEMBERS, PROVIDERS
+from claimloom.sources.tables import MEMBERS, PROVIDERS, WARNINGS
 
 # Ids start just above these numbers.
 MEMBER_ID_BASE = 50_000
@@ -63,6 +63,38 @@ def refresh_provider_master(feed_lines: DataFrame, run_time: datetime) -> DataFr
     return _provider_rows(feed_lines, stamp, name, tax_id)
 
 
+def merge_warnings(stored: DataFrame, notices: DataFrame) -> DataFrame:
+    """One warning per provider and code, with the number of ``stored_entries`` and ``notices`` that it stands for.
+
+    It has the times of the one that begins last, and of those the one that ends last; an open end is the latest.
+    """
+    entries = stored.withColumn("new", F.lit(False)).unionByName(notices.withColumn("new", F.lit(True)))
+    latest = F.max(F.struct("prwm_eff_dt", F.isnull("prwm_term_dt"), "prwm_term_dt"))
+    return (
+        entries.dropna(subset=list(WARNINGS.key))
+        .groupBy(*WARNINGS.key)
+        .agg(
+            *(latest[name].alias(name) for name in ("prwm_eff_dt", "prwm_term_dt")),
+            F.count_if(~F.col("new")).alias("stored_entries"),
+            F.count_if("new").alias("notices"),
+        )
+    )
+
+
+def provider_id_moves(crosswalk: DataFrame) -> DataFrame:
+    """The old ids for which the mapped rows of a crosswalk give exactly one new id, and a different one."""
+    mapped = crosswalk.filter(F.col("change") == "mapped").groupBy("old_prpr_id")
+    sole = F.when(F.min("new_prpr_id") == F.max("new_prpr_id"), F.min("new_prpr_id"))
+    return mapped.agg(sole.alias("new_prpr_id")).filter("new_prpr_id != old_prpr_id")
+
+
+def move_provider_ids(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """The rows with the new ids in ``column``, marked as ``moved`` or not."""
+    found = lookup(rows, moves.select(F.col("old_prpr_id").alias(column), "new_prpr_id"), column)
+    moved = {column: F.coalesce("new_prpr_id", column), "moved": F.isnotnull("new_prpr_id")}
+    return found.withColumns(moved).drop("new_prpr_id")
+
+
 def _as_members(persons: DataFrame) -> DataFrame:
     return persons.select(
         "file_id",

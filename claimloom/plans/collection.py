@@ -29,6 +29,7 @@ from claimloom.sources.tables import (
     WRITE_OFF_SUMMARY,
 )
 from claimloom.sources.warehouse import Warehouse, append, rewrite
+from claimloom.sources.warnings import warnings_on_file
 
 # The last day on which both collection and write-off have finished, and the time of the last run of either.
 LAST_COLLECTION_DAY = "last_collection_day"
@@ -130,7 +131,8 @@ def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -
     if Stage.TRANSITION in stages:
         worklist = collection.flag_holds(worklist, warehouse.read(LEDGER))
     if stages != Stage.TRANSITION:
-        worklist = collection.classify_providers(worklist, warehouse.read(CLAIMS), warehouse.read(PROVIDERS), rules)
+        claims, providers = warehouse.read(CLAIMS), warehouse.read(PROVIDERS)
+        worklist = collection.classify_providers(worklist, claims, providers, rules, warnings_on_file(warehouse))
     return collection.work_cases(worklist, period, stages, rules).withColumn(ROW_STATE, collection.case_state())
 
 

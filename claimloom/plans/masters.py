@@ -7,10 +7,24 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import moment
 from claimloom.operators import masters
+from claimloom.operators.payment import claim_links
 from claimloom.plans.audit import JobRun
+from claimloom.reports.masters import PROVIDER_ID_USES, provider_id_crosswalk, provider_id_totals
+from claimloom.reports.quality import CLAIM_LINKS, key_breaches
 from claimloom.sources.feeds import FEEDS, PERSON, PROVIDER_FEEDS, Feed, bad_lines, good_rows
-from claimloom.sources.tables import MEMBERS, PROVIDERS, QUARANTINE
-from claimloom.sources.warehouse import Warehouse, replace, rewrite
+from claimloom.sources.files import empty_table
+from claimloom.sources.tables import (
+    KEY_BREACHES,
+    MEMBERS,
+    PROVIDER_ID_MOVES,
+    PROVIDERS,
+    QUARANTINE,
+    RECEIVABLES,
+    WARNINGS,
+    Table,
+)
+from claimloom.sources.warehouse import Warehouse, append, replace, rewrite
+from claimloom.sources.warnings import warnings_on_file
 
 
 def stage_feeds(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime) -> DataFrame:
@@ -54,15 +68,64 @@ def load_providers(warehouse: Warehouse, feed_lines: DataFrame, run_time: dateti
 def refresh_providers(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime) -> DataFrame:
     """Replace the provider master with a full reload. Returns the master.
 
-    The reload issues new ids and starts without warnings. The id crosswalk shows beforehand what that would change.
+    The reload issues new ids, while warnings, claims and debts stay under the old ones. The id crosswalk shows
+    beforehand what that would change, and ``migrate_provider_ids`` takes them along.
     """
     with JobRun(warehouse, "refresh_providers", run_time) as run:
-        _quarantine(run, feed_lines, PROVIDER_FEEDS)
-        reloaded = masters.refresh_provider_master(feed_lines, run_time)
-        run.step("Replace the provider master", replace(PROVIDERS, reloaded))
+        if not warehouse.holds(WARNINGS):
+            run.step("Move the warnings into their own table", replace(WARNINGS, _one_warning_per_key(warehouse)))
+        _reload_providers(run, feed_lines)
     return warehouse.read(PROVIDERS)
 
 
+def migrate_provider_ids(warehouse: Warehouse, feed_lines: DataFrame, run_time: datetime) -> DataFrame:
+    """Reload the provider master, and move claims, lines, debts and warnings to the new ids. Returns control totals.
+
+    An id moves if its NPIs lead to exactly one new provider. Running this again with the same feeds moves nothing.
+    """
+    with JobRun(warehouse, "migrate_provider_ids", run_time) as run:
+        reloaded = _reload_providers(run, feed_lines)
+        crosswalk = provider_id_crosswalk(warehouse.read(PROVIDERS), reloaded, warehouse.read_open(RECEIVABLES))
+        moves = masters.provider_id_moves(crosswalk).withColumn("run_time", moment(run_time))
+        moves = run.step_and_read("Store the map from old to new ids", append(PROVIDER_ID_MOVES, moves))
+        for table, (column, _) in PROVIDER_ID_USES.items():
+            rows = _one_warning_per_key(warehouse) if table is WARNINGS else warehouse.read_partitions(table)
+            run.step(f"Rewrite {table.name}", replace(table, masters.move_provider_ids(rows, column, moves)))
+        stored = {table: run.written(table) for table in PROVIDER_ID_USES}
+        _report_keys(run, {CLAIM_LINKS: claim_links(stored[RECEIVABLES]), WARNINGS: stored[WARNINGS]})
+    return provider_id_totals(stored, reloaded)
+
+
+def record_warnings(warehouse: Warehouse, notices: DataFrame, run_time: datetime) -> DataFrame:
+    """Merge notices into the warnings about providers, of which there is one per provider and code. Returns them all.
+
+    Rows without a provider or code are set aside. They and all repeated keys are reported in ``key_breaches``.
+    """
+    with JobRun(warehouse, "record_warnings", run_time) as run:
+        stored, notices = warnings_on_file(warehouse), notices.select(*WARNINGS.columns)
+        incomplete = notices.filter("prpr_id IS NULL OR wmds_seq_no IS NULL")
+        _report_keys(run, {WARNINGS: stored.unionByName(incomplete)})
+        return run.step_and_read("Store the warnings", replace(WARNINGS, masters.merge_warnings(stored, notices)))
+
+
+def _reload_providers(run: JobRun, feed_lines: DataFrame) -> DataFrame:
+    _quarantine(run, feed_lines, PROVIDER_FEEDS)
+    reloaded = masters.refresh_provider_master(feed_lines, run.run_time)
+    return run.step_and_read("Replace the provider master", replace(PROVIDERS, reloaded))
+
+
+def _one_warning_per_key(warehouse: Warehouse) -> DataFrame:
+    stored = warnings_on_file(warehouse)
+    if warehouse.holds(WARNINGS):
+        return stored
+    return masters.merge_warnings(stored, empty_table(warehouse.spark, WARNINGS)).select(*WARNINGS.columns)
+
+
+def _report_keys(run: JobRun, tables: dict[Table, DataFrame]) -> None:
+    breaches = key_breaches(tables).withColumn("run_time", moment(run.run_time))
+    run.step("Report incomplete and repeated keys", append(KEY_BREACHES, breaches))
+
+
 def _quarantine(run: JobRun, feed_lines: DataFrame, only: tuple[Feed, ...] | None = None) -> None:
     unreadable = bad_lines(feed_lines, only).withColumn("run_time", moment(run.run_time))
     month, key = [f"{run.run_time:%Y-%m}"], list(QUARANTINE.key)

@@ -6,14 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators import payment
+from claimloom.operators import payment, recovery
 from claimloom.operators.joins import lookup
+from claimloom.operators.offsets import match_offsets
 from claimloom.plans.audit import JobRun
 from claimloom.sources.scratch import checkpoint, materialize
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
     CLOSED,
+    LEDGER,
+    OFFSETS,
     OPEN,
     PAYMENT_OUTCOMES,
     RECEIVABLE_CONFLICTS,
@@ -47,6 +50,21 @@ def pay_claims(
     return Payments(run.written(PAYMENT_OUTCOMES), run.written(CLAIM_LINES).drop(ROW_STATE), debts)
 
 
+def pay_and_offset(warehouse: Warehouse, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Pay claims, but withhold from each provider what it already owes, oldest debt first. Returns the offsets."""
+    with JobRun(warehouse, "pay_and_offset", run_time) as run:
+        settled, receivables = settle_requests(run, requests), warehouse.read_open(RECEIVABLES)
+        opened = open_receivables(run, settled).filter("NOT key_conflict").select(*RECEIVABLES.columns)
+        offsets = match_offsets(settled, receivables, warehouse.read(LEDGER))
+        offsets = run.step_and_read("Set payments off against debts", append(OFFSETS, offsets))
+
+        repayments = offsets.withColumns({"recov_amt": F.col("offset_amt"), "error_code": F.lit(None)})
+        posted = recovery.post_to_receivables(receivables, repayments).unionByName(opened)
+        run.step("Pay down and open receivables", warehouse.update(RECEIVABLES, posted, keys=offsets))
+        run.step("Add the offsets to the ledger", append(LEDGER, recovery.recovery_ledger_rows(repayments, run_time)))
+    return offsets
+
+
 def settle_requests(run: JobRun, requests: DataFrame) -> DataFrame:
     """Price and settle the requested claims, answer the requests, and return the paid headers."""
     warehouse = run.warehouse

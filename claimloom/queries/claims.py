@@ -19,6 +19,7 @@ from claimloom.sources.tables import (
     STAGED_CLAIMS,
 )
 from claimloom.sources.warehouse import open_table, open_tables
+from claimloom.sources.warnings import open_warnings
 
 
 def claim_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def overlapping_hospital_claims(spark: SparkSession, data_dir: str) -> DataFrame
 
 def provider_eligibility_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims for services after the provider's term date, or while a warning was in effect."""
-    return integrity.provider_eligibility_exceptions(*open_tables(spark, data_dir, CLAIMS, PROVIDERS))
+    claims, providers = open_tables(spark, data_dir, CLAIMS, PROVIDERS)
+    return integrity.provider_eligibility_exceptions(claims, providers, open_warnings(spark, data_dir))
 
 
 def excessive_charge_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from claimloom.sources.tables import (
     WRITE_OFF_SUMMARY,
 )
 from claimloom.sources.warehouse import open_table, open_tables
+from claimloom.sources.warnings import open_warnings
 
 _KEY = list(RECEIVABLE_KEY)
 _CLASSING = (CASES, RECEIVABLES, CLAIMS, PROVIDERS)
@@ -56,7 +57,7 @@ def collection_case_transitions(spark: SparkSession, data_dir: str, run_time: da
 
 def collection_provider_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's class, VA, PAR or NON-PAR, which decides its letter calendar."""
-    return reports.provider_classes(*open_tables(spark, data_dir, *_CLASSING))
+    return reports.provider_classes(*open_tables(spark, data_dir, *_CLASSING), warnings=open_warnings(spark, data_dir))
 
 
 def collection_letters_due(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -108,7 +109,8 @@ def collection_letter_forecast(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = 10
 ) -> DataFrame:
     """The letters that the coming daily runs will send if nobody pays, by day, class and kind of letter."""
-    return reports.letter_forecast(*open_tables(spark, data_dir, *_CLASSING, LEDGER), Period(run_time, days))
+    tables = open_tables(spark, data_dir, *_CLASSING, LEDGER)
+    return reports.letter_forecast(*tables, Period(run_time, days), warnings=open_warnings(spark, data_dir))
 
 
 def write_off_limit_what_if(

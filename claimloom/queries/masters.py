@@ -8,7 +8,17 @@ from claimloom.operators.masters import refresh_provider_master
 from claimloom.plans import masters as jobs
 from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import masters as reports
-from claimloom.sources.tables import FEED_LINES, MEMBERS, PROVIDER_DETAILS, PROVIDERS, RECEIVABLES, SUBMISSIONS
+from claimloom.sources.tables import (
+    CLAIM_LINES,
+    CLAIMS,
+    FEED_LINES,
+    MEMBERS,
+    PROVIDER_DETAILS,
+    PROVIDERS,
+    RECEIVABLES,
+    STAGED_CLAIMS,
+    SUBMISSIONS,
+)
 from claimloom.sources.warehouse import open_table, open_tables
 
 
@@ -48,6 +58,12 @@ def provider_id_crosswalk(spark: SparkSession, data_dir: str, run_time: datetime
     return reports.provider_id_crosswalk(providers, refresh_provider_master(feed_lines, run_time), receivables)
 
 
+def provider_id_migration(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Reload the provider master and move all tables to its ids; return rows and money per table and provider."""
+    warehouse = trial_warehouse(spark, data_dir, PROVIDERS, CLAIMS, CLAIM_LINES, STAGED_CLAIMS, RECEIVABLES)
+    return jobs.migrate_provider_ids(warehouse, open_table(spark, data_dir, FEED_LINES), run_time)
+
+
 def ambiguous_npis(spark: SparkSession, data_dir: str) -> DataFrame:
     """NPIs on several master rows, which can never match, and how many submitted claims name them."""
     return reports.ambiguous_npis(*open_tables(spark, data_dir, PROVIDERS, SUBMISSIONS))

@@ -113,6 +113,26 @@ SELECT npi AS prpr_npi, count(old_id) AS old_ids, count(new_id) AS new_ids,
         ::DECIMAL(19, 4) AS active_net
 FROM ids WHERE npi <> '' GROUP BY npi"""
 
+PROVIDER_ID_MIGRATION = f"""
+SELECT table_name, coalesce(new_id, old_prpr_id, 'none') AS prpr_id, count(*) AS row_count,
+    count(*) FILTER (new_id <> old_prpr_id) AS moved_rows, coalesce(sum(figure), 0)::DECIMAL(19, 4) AS amount,
+    bool_or(master_id IS NOT NULL) AS in_master
+FROM (
+    SELECT 'claims', prpr_id, clcl_tot_chg FROM claims
+    UNION ALL SELECT 'claim_lines', prpr_id, cdml_chg_amt FROM claim_lines
+    UNION ALL SELECT 'staged_claims', prpr_id, clcl_tot_chg FROM staged_claims
+    UNION ALL SELECT 'receivables', acpr_payee_id, acpr_net_amt FROM receivables
+    UNION ALL SELECT 'warnings', prpr_id, NULL FROM (
+        SELECT DISTINCT prpr_id, unnest([w.wmds_seq_no FOR w IN warnings]) AS code FROM providers
+    ) WHERE code IS NOT NULL
+) AS uses (table_name, old_prpr_id, figure)
+LEFT JOIN (
+    SELECT old_prpr_id, min(new_prpr_id) AS new_id FROM ({PROVIDER_ID_CROSSWALK})
+    WHERE change = 'mapped' GROUP BY old_prpr_id HAVING count(DISTINCT new_prpr_id) = 1
+) USING (old_prpr_id)
+LEFT JOIN (SELECT prpr_id AS master_id FROM ({PROVIDER_MASTER_REFRESH})) ON master_id = coalesce(new_id, old_prpr_id)
+GROUP BY ALL"""
+
 AMBIGUOUS_NPIS = """
 WITH shared AS (
     SELECT upper(rtrim(prpr_npi, ' ')) AS npi, count(*) AS master_rows,

@@ -17,6 +17,7 @@ from claimloom.models.store import ModelFolder
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import CLAIM_LINES, CLAIMS, MEMBERS, PROVIDERS, RECEIVABLES, SUBMISSIONS
 from claimloom.sources.warehouse import open_table, open_tables
+from claimloom.sources.warnings import open_warnings
 
 # The last two months before the run time are held out from training.
 HOLD_OUT_FROM = datetime(2026, 8, 1)
@@ -39,7 +40,8 @@ def recovery_likelihood_model(
     model_dir: str | None = None,
 ) -> DataFrame:
     """The chance that each newer receivable is repaid in full."""
-    examples = receivable_examples(*open_tables(spark, data_dir, RECEIVABLES, CLAIMS, PROVIDERS), mature_before)
+    tables = open_tables(spark, data_dir, RECEIVABLES, CLAIMS, PROVIDERS)
+    examples = receivable_examples(*tables, mature_before, warnings=open_warnings(spark, data_dir))
     return repayment_likelihood(examples, train_before, _folder(spark, model_dir))
 
 

@@ -29,6 +29,7 @@ from claimloom.sources.tables import (
     STEP_LOG,
 )
 from claimloom.sources.warehouse import open_tables
+from claimloom.sources.warnings import open_warnings
 
 
 def claim_lifecycle(
@@ -82,8 +83,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the keys and field widths that the stored tables declare."""
-    tables = quality.CORE_CONSTRAINTS
-    return quality.check_tables(dict(zip(tables, open_tables(spark, data_dir, *tables))), tables)
+    tables = dict(zip(quality.CORE_CONSTRAINTS, open_tables(spark, data_dir, *quality.CORE_CONSTRAINTS)))
+    return quality.core_constraint_violations(tables, open_warnings(spark, data_dir))
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,12 @@ def _declared(table: str, key: str, is_unique: bool = True, **widths: int) -> li
 
 _ADDRESS = dict(prpr_add1=100, prpr_add2=100, prpr_city=50, prpr_state=10, prpr_cntry=10)
 
-CORE_CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
+_CHILDREN = """
+WITH claim_links AS (SELECT * FROM receivables WHERE clcl_id IS NOT NULL),
+warnings AS (SELECT prpr_id, unnest(warnings, recursive := true) FROM providers)
+"""
+
+CORE_CONSTRAINT_VIOLATIONS = _CHILDREN + " UNION ALL ".join(
     _declared("claims", "clcl_id", clcl_sub_type=1, clcl_ntwk_ind=1, clcl_cur_sts=2, clcl_pa_acct_no=7)
     + _declared(
         "claim_lines", "clcl_id, cdml_seq", cdml_sub_type=1, cdml_ntwk_ind=1, cdml_disallow_excd=7, diag_cd=7, proc_cd=7
@@ -133,6 +138,8 @@ CORE_CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     + _declared("collection_cases", KEY, status=20)
     + _declared("providers", "prpr_id", False, prpr_name=100, prpr_npi=20, mctn_id=20, **_ADDRESS)
     + _declared("members", "meme_id", False, first_name=50, last_name=50, mid_init=10, meme_phone=20)
+    + _declared("claim_links", "clcl_id, acpr_ref_id")
+    + _declared("warnings", "prpr_id, wmds_seq_no")
 )
 
 

@@ -1,5 +1,6 @@
 """Money: paying claims, and posting what providers pay back."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.payment import claim_links, clean_requests
-from claimloom.plans.payment import Payments, pay_claims
+from claimloom.plans.payment import Payments, pay_and_offset, pay_claims
 from claimloom.plans.recovery import post_recoveries
 from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import claims as reports
@@ -55,9 +56,18 @@ def requested_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.claim_line_listing(claim_lines, clean_requests(requests))
 
 
-def deduction_what_if(spark: SparkSession, data_dir: str, percent: Decimal = Decimal(5)) -> DataFrame:
-    """What a flat deduction would do to every unpaid claim."""
-    return reports.deduction_what_if(*open_tables(spark, data_dir, CLAIMS, CLAIM_LINES), percent)
+def deduction_what_if(
+    spark: SparkSession, data_dir: str, percent: Decimal = Decimal(5), claim_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """What a flat deduction would do to every unpaid claim, or to those with the given ids."""
+    claims, lines = open_tables(spark, data_dir, CLAIMS, CLAIM_LINES, only_open=True)
+    return reports.deduction_what_if(claims, lines, percent, claim_ids)
+
+
+def receivable_offset_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Pay the requested claims less what their providers owe, and return which claim paid down which receivable."""
+    warehouse = trial_warehouse(spark, data_dir, CLAIMS, CLAIM_LINES, RECEIVABLES, LEDGER)
+    return pay_and_offset(warehouse, open_table(spark, data_dir, PAYMENT_REQUESTS), run_time)
 
 
 def recovery_posting(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -138,6 +138,26 @@ SELECT clcl_id, c.prpr_id, count(cdml_seq) AS line_count,
 FROM claims c LEFT JOIN claim_lines USING (clcl_id)
 WHERE clcl_cur_sts = '01' GROUP BY clcl_id, c.prpr_id, clcl_tot_chg"""
 
+RECEIVABLE_OFFSET_RUN = f"""
+WITH credits AS (
+    SELECT clcl_id, prpr_id, p.clcl_tot_payable AS credit,
+        sum(p.clcl_tot_payable) OVER (PARTITION BY prpr_id ORDER BY request_id) AS paid_to
+    FROM ({CLAIM_PAYMENT}) p JOIN claims USING (clcl_id) WHERE outcome = 'paid' AND p.clcl_tot_payable > 0
+),
+debts AS (
+    SELECT {KEY}, acpr_payee_id AS prpr_id, acpr_net_amt AS debt,
+        sum(acpr_net_amt) OVER (PARTITION BY acpr_payee_id ORDER BY acpr_create_dt NULLS LAST, {KEY}) AS owed_to
+    FROM receivables ANTI JOIN (
+        SELECT * FROM receivable_ledger WHERE acrh_event_type = 'W' AND trim(acrh_mctr_rsn, ' ') = 'HOLD'
+    ) USING (acpr_ref_id, acpr_sub_type)
+    WHERE acpr_sts = 'A' AND acpr_net_amt > 0
+)
+SELECT clcl_id, {KEY}, prpr_id,
+    (least(paid_to, owed_to) - greatest(paid_to - credit, owed_to - debt))::DECIMAL(19, 4) AS offset_amt,
+    greatest(paid_to - owed_to, 0)::DECIMAL(19, 4) AS remaining_payable_amt,
+    greatest(owed_to - paid_to, 0)::DECIMAL(19, 4) AS remaining_net_amt, if(owed_to <= paid_to, 'I', 'A') AS acpr_sts
+FROM credits JOIN debts USING (prpr_id) WHERE paid_to - credit < owed_to AND owed_to - debt < paid_to"""
+
 RECOVERY_POSTING = f"""
 WITH RECURSIVE {recovery()}
 SELECT payment_id, error_code, clcl_id, prpr_id, debt.acpr_ref_id, debt.acpr_orig_amt,

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from claimloom.sources.scratch import scratch_folder
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import PROVIDERS, WARNINGS, Table
 from claimloom.sources.warehouse import Warehouse
 
 # The run time of a query that is not given one.
@@ -20,5 +20,7 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table, output_d
     It lies in the shared scratch folder, or in ``output_dir``. There it is kept, and a later call goes on with it.
     """
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
+    if PROVIDERS in tables and Warehouse(spark, data_dir).holds(WARNINGS):
+        tables += (WARNINGS,)
     warehouse.adopt(data_dir, [table for table in tables if not warehouse.holds(table)])
     return warehouse

@@ -1,5 +1,6 @@
 """Reports on core claims: where they stand, and what is paid on them."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from itertools import product
 
@@ -29,14 +30,22 @@ def claim_line_listing(claim_lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def deduction_what_if(
-    claims: DataFrame, claim_lines: DataFrame, percent: Decimal, rules: Rules = STANDARD_RULES
+    claims: DataFrame,
+    claim_lines: DataFrame,
+    percent: Decimal,
+    claim_ids: Sequence[str] | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """What a flat deduction on every line would do to each unpaid claim."""
-    losses = claim_lines.groupBy("clcl_id").agg(
-        F.count("*").alias("lines"), total(percent_of("cdml_chg_amt", F.lit(percent))).alias("loss")
+    """What a flat deduction on every line would do to each unpaid claim, or to those among ``claim_ids``."""
+    unpaid = claims.filter(F.col("clcl_cur_sts") == ClaimStatus.UNPAID)
+    if claim_ids is not None:
+        unpaid = unpaid.filter(F.col("clcl_id").isin(*claim_ids))
+    losses = (
+        lookup(claim_lines, unpaid.select("clcl_id"), "clcl_id", "left_semi")
+        .groupBy("clcl_id")
+        .agg(F.count("*").alias("lines"), total(percent_of("cdml_chg_amt", F.lit(percent))).alias("loss"))
     )
     loss = or_zero("loss")
-    unpaid = claims.filter(F.col("clcl_cur_sts") == ClaimStatus.UNPAID)
     return unpaid.join(losses, "clcl_id", "left").select(
         "clcl_id",
         "prpr_id",

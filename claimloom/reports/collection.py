@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.codes import CaseEvent
+from claimloom.codes import CaseEvent, ProviderClass
 from claimloom.functions.columns import count_or_zero, entry_count, is_true
 from claimloom.functions.dates import day_of, days_between
 from claimloom.functions.money import or_zero, share, total
@@ -25,9 +25,10 @@ from claimloom.operators.collection import (
 )
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import number_rows
+from claimloom.operators.orders import ACCEPTED, REFUSED
 from claimloom.operators.write_off import provider_balances, write_off_candidates
 from claimloom.rules import STANDARD_RULES, Rules
-from claimloom.sources.tables import RECEIVABLE_KEY
+from claimloom.sources.tables import RECEIVABLE_KEY, WARNINGS
 
 # A repayment is credited to a letter sent at most this long before it.
 RESPONSE_TIME = timedelta(hours=168)
@@ -36,11 +37,35 @@ _KEY = list(RECEIVABLE_KEY)
 
 
 def provider_classes(
-    cases: DataFrame, receivables: DataFrame, claims: DataFrame, providers: DataFrame, rules: Rules = STANDARD_RULES
+    cases: DataFrame,
+    receivables: DataFrame,
+    claims: DataFrame,
+    providers: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    warnings: DataFrame | None = None,
 ) -> DataFrame:
     """The class of every case, live or not, whose receivable and claim are on file."""
-    classed = classify_providers(with_receivables(cases, receivables), claims, providers, rules).filter("has_claim")
-    return classed.select(*_KEY, "clcl_id", "prpr_id", "provider_type", (F.col("master_rows") > 0).alias("in_master"))
+    classed = classify_providers(with_receivables(cases, receivables), claims, providers, rules, warnings)
+    in_master = (F.col("master_rows") > 0).alias("in_master")
+    return classed.filter("has_claim").select(*_KEY, "clcl_id", "prpr_id", "provider_type", in_master)
+
+
+def with_va_cases(warnings: DataFrame, classes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add to each warning the number of cases that it puts in class VA."""
+    cases = classes.filter(F.col("provider_type") == ProviderClass.VA).withColumn("wmds_seq_no", F.lit(rules.va_warning))
+    counts = cases.groupBy(*WARNINGS.key).agg(F.count("*").alias("va_cases"))
+    return warnings.join(counts, list(WARNINGS.key), "left").fillna(0, "va_cases")
+
+
+def order_positions(receivables: DataFrame, ledger: DataFrame, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every receivable with its status, whether it is held, the orders it took and refused, and its case's status."""
+    counts = {f"{outcome}_orders": F.count_if(F.col("outcome") == outcome) for outcome in (ACCEPTED, REFUSED)}
+    return (
+        flag_holds(receivables.select(*_KEY, "acpr_sts"), ledger)
+        .join(outcomes.groupBy(*_KEY).agg(*(count.alias(name) for name, count in counts.items())), _KEY, "left")
+        .join(cases.select(*_KEY, F.col("status").alias("case_status")), _KEY, "left")
+        .fillna(0, list(counts))
+    )
 
 
 def case_activity_listing(cases: DataFrame) -> DataFrame:
@@ -142,11 +167,12 @@ def letter_forecast(
     ledger: DataFrame,
     period: Period,
     rules: Rules = STANDARD_RULES,
+    warnings: DataFrame | None = None,
 ) -> DataFrame:
     """The letters that each run of the period will send if nobody pays, so that the mail room can plan."""
     worklist = with_receivables(cases.filter(is_live()), receivables)
     worklist = flag_holds(add_new_debts(worklist, eligible_receivables(receivables, rules), cases), ledger)
-    worked = work_cases(classify_providers(worklist, claims, providers, rules), period, rules=rules)
+    worked = work_cases(classify_providers(worklist, claims, providers, rules, warnings), period, rules=rules)
     letters = worked.select("provider_type", "master_rows", "acpr_net_amt", F.inline_outer("letters"))
     return (
         letters.dropna(subset="run_time")

@@ -109,13 +109,13 @@ def _shortlists(presence: DataFrame, day: list[str]) -> DataFrame:
     return leaders.groupBy(*day).agg(F.collect_list(F.struct("high", "prpr_id", "first_id")).alias("shortlist"))
 
 
-def provider_eligibility_exceptions(claims: DataFrame, providers: DataFrame) -> DataFrame:
+def provider_eligibility_exceptions(claims: DataFrame, providers: DataFrame, warnings: DataFrame) -> DataFrame:
     """Claims for services given after the provider's term date, or while a warning about it was in effect."""
     low, high = F.col("clcl_low_svc_dt"), F.col("clcl_high_svc_dt")
     in_effect = F.filter("warnings", lambda warning: (warning["first_day"] <= high) & (warning["last_day"] >= low))
     warned = F.array_size("codes") > 0
     return (
-        lookup(claims.filter(low.isNotNull() & high.isNotNull()), _standings(providers), "prpr_id", "inner")
+        lookup(claims.filter(low.isNotNull() & high.isNotNull()), _standings(providers, warnings), "prpr_id", "inner")
         .withColumns(
             {"after_term": is_true(high > F.col("term_dt")), "codes": F.sort_array(F.array_distinct(in_effect["code"]))}
         )
@@ -125,7 +125,7 @@ def provider_eligibility_exceptions(claims: DataFrame, providers: DataFrame) ->
     )
 
 
-def _standings(providers: DataFrame) -> DataFrame:
+def _standings(providers: DataFrame, warnings: DataFrame) -> DataFrame:
     """One row per provider, with its latest term date and its ``warnings``. A missing bound of a warning is open.
 
     A warning that lies within another with the same code adds nothing. Leaving those out keeps the list short even for
@@ -135,14 +135,14 @@ def _standings(providers: DataFrame) -> DataFrame:
     last_day = F.coalesce(day_of("prwm_term_dt"), F.expr("DATE '9999-12-31'"))
     earlier = Window.partitionBy("prpr_id", "code").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
     needed = F.isnotnull("code") & ~is_true(F.col("last_day") <= F.max("last_day").over(earlier))
-    return (
-        providers.select("prpr_id", "prpr_term_dt", F.inline_outer("warnings"))
-        .groupBy("prpr_id", F.col("wmds_seq_no").alias("code"), first_day.alias("first_day"))
-        .agg(F.max(last_day).alias("last_day"), F.max("prpr_term_dt").alias("term_dt"))
+    lists = (
+        warnings.groupBy("prpr_id", F.col("wmds_seq_no").alias("code"), first_day.alias("first_day"))
+        .agg(F.max(last_day).alias("last_day"))
         .withColumn("warning", F.when(needed, F.struct("code", "first_day", "last_day")))
         .groupBy("prpr_id")
-        .agg(F.max("term_dt").alias("term_dt"), F.collect_list("warning").alias("warnings"))
+        .agg(F.collect_list("warning").alias("warnings"))
     )
+    return providers.groupBy("prpr_id").agg(F.max("prpr_term_dt").alias("term_dt")).join(lists, "prpr_id", "left")
 
 
 def median_charges(claim_lines: DataFrame) -> DataFrame:

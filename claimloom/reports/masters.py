@@ -1,16 +1,29 @@
 """Reports for those who look after the member and provider masters."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import Role
-from claimloom.functions.money import or_zero, total
-from claimloom.functions.text import code_key, null_if_empty, text_key
+from claimloom.functions.money import no_money, or_zero, total
+from claimloom.functions.text import code_key, label, null_if_empty, text_key
 from claimloom.operators.components import connected_ids
 from claimloom.operators.joins import lookup
 from claimloom.operators.names import CROWDED_ABOVE, PERSON, member_names, near_names, patient_names
 from claimloom.reports.receivables import active_net_by_payee
 from claimloom.sources.scratch import checkpoint
+from claimloom.sources.tables import CLAIM_LINES, CLAIMS, RECEIVABLES, STAGED_CLAIMS, WARNINGS, Table
+
+# The tables that refer to a provider: the column that holds its id, and the amount that is filed under it.
+PROVIDER_ID_USES = {
+    CLAIMS: ("prpr_id", "clcl_tot_chg"),
+    CLAIM_LINES: ("prpr_id", "cdml_chg_amt"),
+    STAGED_CLAIMS: ("prpr_id", "clcl_tot_chg"),
+    RECEIVABLES: ("acpr_payee_id", "acpr_net_amt"),
+    WARNINGS: ("prpr_id", None),
+}
 
 
 def provider_id_crosswalk(old: DataFrame, new: DataFrame, receivables: DataFrame) -> DataFrame:
@@ -39,6 +52,26 @@ def provider_id_crosswalk(old: DataFrame, new: DataFrame, receivables: DataFrame
     )
 
 
+def provider_id_totals(tables: Mapping[Table, DataFrame], providers: DataFrame) -> DataFrame:
+    """Per table and provider id, the rows, those marked ``moved`` and the money: the control totals of a migration."""
+    entries = (
+        tables[table].select(
+            F.lit(table.name).alias("table_name"),
+            label(column).alias("prpr_id"),
+            "moved",
+            (F.col(amount) if amount else no_money()).alias("amount"),
+        )
+        for table, (column, amount) in PROVIDER_ID_USES.items()
+    )
+    totals = (
+        reduce(DataFrame.union, entries)
+        .groupBy("table_name", "prpr_id")
+        .agg(F.count("*").alias("row_count"), F.count_if("moved").alias("moved_rows"), total("amount").alias("amount"))
+    )
+    known = providers.select("prpr_id", F.lit(True).alias("in_master")).distinct()
+    return lookup(totals, known, "prpr_id").fillna(False, "in_master")
+
+
 def ambiguous_npis(providers: DataFrame, submissions: DataFrame) -> DataFrame:
     """NPIs that several master rows share, and that can therefore never match, with the claims that name them."""
     rows = providers.groupBy(_npi("prpr_npi"), "prpr_id", text_key("mctn_id").alias("tax_id")).count()

@@ -11,6 +11,7 @@ from claimloom.codes import ClaimStatus
 from claimloom.functions.columns import is_true
 from claimloom.functions.money import money, or_zero
 from claimloom.operators.intake import FIELD_WIDTHS
+from claimloom.operators.payment import claim_links
 from claimloom.reports.receivables import ledger_totals
 from claimloom.sources.tables import (
     CASES,
@@ -24,6 +25,7 @@ from claimloom.sources.tables import (
     RECEIVABLES,
     STAGED_CLAIMS,
     SUBMISSIONS,
+    WARNINGS,
     Table,
 )
 
@@ -66,6 +68,8 @@ CORE_CONSTRAINTS = {
     MEMBERS: _keyed(["meme_id"], unique=False, first_name=50, last_name=50, mid_init=10, meme_phone=20),
 }
 
+CLAIM_LINKS = Table("claim_links", RECEIVABLES.pick("clcl_id", "acpr_ref_id"), key=("clcl_id", "acpr_ref_id"))
+
 # For each parent table and its key: the tables that point to it, and with which columns.
 FOREIGN_KEYS = {
     (CLAIMS, ("clcl_id",)): {CLAIM_LINES: ("clcl_id",), RECEIVABLES: ("clcl_id",)},
@@ -108,6 +112,17 @@ def check_tables(tables: Mapping[Table, DataFrame], constraints: Mapping[Table,
     return reduce(DataFrame.unionByName, found)
 
 
+def key_breaches(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The incomplete and the repeated keys in these tables."""
+    return check_tables(tables, {table: _keyed(table.key) for table in tables})
+
+
+def core_constraint_violations(tables: Mapping[Table, DataFrame], warnings: DataFrame) -> DataFrame:
+    """The breaches of ``CORE_CONSTRAINTS``, and of the keys of the claim links and the provider warnings."""
+    children = {CLAIM_LINKS: claim_links(tables[RECEIVABLES]), WARNINGS: warnings}
+    return check_tables(tables, CORE_CONSTRAINTS).unionByName(key_breaches(children))
+
+
 def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The breaches of ``CONSTRAINTS``, and the staged claims whose id is already taken in core."""
     taken = (

@@ -2,20 +2,18 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import functions as F
-
 from claimloom.operators.intake import staged_lines, staged_provider_entries
 from claimloom.operators.payment import claim_links
 from claimloom.reports.collection import case_history
-from claimloom.sources.tables import CASES, PATIENT, PROVIDERS, RECEIVABLES, STAGED_CLAIMS, Table
+from claimloom.sources.tables import CASES, PATIENT, RECEIVABLES, STAGED_CLAIMS, Table
 from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warnings import warnings_on_file
 
 # Each flat view: its parent table, and how its rows follow from the parent's.
 FLAT_VIEWS = {
     "staged_lines": (STAGED_CLAIMS, staged_lines),
     "staged_providers": (STAGED_CLAIMS, staged_provider_entries),
     "staged_patients": (STAGED_CLAIMS, lambda staged: staged.select("clcl_id", *PATIENT)),
-    "provider_warnings": (PROVIDERS, lambda providers: providers.select("prpr_id", F.inline("warnings")).distinct()),
     "claim_links": (RECEIVABLES, claim_links),
     "case_history": (CASES, case_history),
 }
@@ -29,3 +27,4 @@ def create_views(warehouse: Warehouse, tables: Iterable[Table]) -> None:
         for name, (parent, flatten) in FLAT_VIEWS.items():
             if parent is table:
                 flatten(rows).createOrReplaceTempView(name)
+    warnings_on_file(warehouse).distinct().createOrReplaceTempView("provider_warnings")

@@ -122,6 +122,12 @@ RECOVERY_PAYMENTS = Table(
     "recovery_payments", dict(payment_id=LONG, received_at=TIME, clcl_id=TEXT, prpr_id=TEXT, recov_amt=MONEY)
 )
 
+ORDERS = Table("orders", dict(order_id=LONG, clcl_id=TEXT, action=TEXT))
+
+_WARNING = dict(wmds_seq_no=TEXT, prwm_eff_dt=TIME, prwm_term_dt=TIME)
+
+WARNING_NOTICES = Table("warning_notices", dict(prpr_id=TEXT, **_WARNING))
+
 # Master data.
 
 MEMBERS = Table(
@@ -142,9 +148,11 @@ PROVIDER_DETAILS = dict(
     prpr_term_dt=DATE,
 )
 
-PROVIDERS = Table(
-    "providers", dict(**PROVIDER_DETAILS, warnings=list_of(wmds_seq_no=TEXT, prwm_eff_dt=TIME, prwm_term_dt=TIME))
-)
+PROVIDERS = Table("providers", dict(**PROVIDER_DETAILS, warnings=list_of(**_WARNING)))
+
+WARNINGS = Table("warnings", WARNING_NOTICES.columns, key=("prpr_id", "wmds_seq_no"))
+
+PROVIDER_ID_MOVES = Table("provider_id_moves", dict(run_time=TIME, old_prpr_id=TEXT, new_prpr_id=TEXT))
 
 QUARANTINE = Table(
     "quarantined_feed_lines",
@@ -328,8 +336,27 @@ RECOVERY_OUTCOMES = Table(
     ),
 )
 
+ORDER_OUTCOMES = Table("order_outcomes", dict(**ORDERS.columns, **_RECEIVABLE_KEY, outcome=TEXT))
+
 # What the jobs hand to people.
 
+KEY_BREACHES = Table(
+    "key_breaches", dict(run_time=TIME, table_name=TEXT, column_name=TEXT, rule=TEXT, row_key=TEXT, row_count=LONG)
+)
+
+OFFSETS = Table(
+    "offsets",
+    dict(
+        clcl_id=TEXT,
+        **_RECEIVABLE_KEY,
+        prpr_id=TEXT,
+        offset_amt=MONEY,
+        remaining_payable_amt=MONEY,
+        remaining_net_amt=MONEY,
+        acpr_sts=TEXT,
+    ),
+)
+
 RECEIVABLE_CONFLICTS = Table("receivable_conflicts", RECEIVABLES.columns)
 
 LETTER = dict(

@@ -259,14 +259,16 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return [row[0] for row in _placed(table, rows).select(table.partition.column).distinct().collect()]
 
 
-def open_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+def open_tables(spark: SparkSession, folder: str, *tables: Table, only_open: bool = False) -> list[DataFrame]:
     """The tables as of one version if ``folder`` is a warehouse, else the files ``<folder>/<name>.parquet``.
 
-    A warehouse stores no waiting input, so that is always looked for in files.
+    A warehouse stores no waiting input, so that is always looked for in files. With ``only_open``, closed rows may be
+    left out.
     """
     warehouse = Warehouse(spark, folder)
+    read = warehouse.read_open if only_open else warehouse.read
     return [
-        warehouse.read(table) if warehouse.version and table not in INPUTS else read_table(spark, folder, table)
+        read(table) if warehouse.version and table not in INPUTS else read_table(spark, folder, table)
         for table in tables
     ]
 
