@@ -101,7 +101,7 @@ def collection_daily_cycle(
     With an ``output_dir`` the tables are kept there, and a second call goes on with the first unfinished day.
     """
     warehouse = trial_warehouse(spark, data_dir, *_CLASSING, LEDGER, output_dir=output_dir)
-    catch_up(warehouse, first_day, last_day, days_per_commit)
+    catch_up(warehouse, first_day, last_day, days_per_commit=days_per_commit)
     return reports.period_activity(*map(warehouse.read, (CASES, CASE_EVENTS, WRITE_OFF_SUMMARY)), first_day, last_day)
 
 
