@@ -107,11 +107,11 @@ def with_near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_dist
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of each group, unchanged: that of its first document, and only one even if that row is repeated."""
-    leaders = _groups(docs, shingle_words, max_distance).filter("leads").select(*KEY, "leads")
-    copy = unused_name()
-    copies = Window.partitionBy(*document_key().values()).orderBy(F.to_json(F.struct("*").dropFields("text")))
-    single = docs.withColumn(copy, F.row_number().over(copies)).filter(F.col(copy) == 1).drop(copy)
-    return attach(single, document_key(), leaders, lambda leader: {}, "inner")
+    key, copy = unused_name(), unused_name()
+    leaders = _groups(docs, shingle_words, max_distance).filter("leads").select(F.struct(*KEY).alias(key))
+    copies = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
+    keyed = docs.withColumn(key, F.struct(*named(document_key()))).withColumn(copy, F.row_number().over(copies))
+    return keyed.filter(F.col(copy) == 1).join(leaders, key, "left_semi").drop(key, copy)
 
 
 @stored
