@@ -72,7 +72,10 @@ def export_letters(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         printable = {name: F.regexp_replace(name, _NOT_IN_XML, "") for name, kind in LETTER.items() if kind == TEXT}
         letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time)).withColumns(printable)
         FileSystem(warehouse.spark).create_folder(folder)
-        letters.select(*LETTER).exceptAll(exported()).write.options(**_XML_OPTIONS).save(folder, "xml", "append")
+        missing = letters.select(*LETTER).exceptAll(exported())
+        # Writing no rows would leave an empty file, which is not well-formed.
+        if not missing.isEmpty():
+            missing.write.options(**_XML_OPTIONS).save(folder, "xml", "append")
         run.tally(letters, {"Write the letters as XML": F.count("*")})
     logger.info("The letters of %s are in %s", run_time, folder)
     return exported()
