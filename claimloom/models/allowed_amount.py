@@ -76,7 +76,7 @@ def allowed_amounts(claim_lines: DataFrame, train_before: datetime, folder: Mode
     lines = claim_lines.filter((F.col("cdml_chg_amt") > 0) & status.isin(ClaimStatus.UNPAID, ClaimStatus.PAID))
     lines = lines.withColumn("actual_allow", F.when(status == ClaimStatus.PAID, F.col("cdml_allow")))
     learned = is_true(F.isnotnull("actual_allow") & (F.col("cdml_input_dt") < moment(train_before)))
-    folder.train_once(lambda: train_schedule(lines.filter(learned), folder))
+    folder.train_once(lambda: train_schedule(lines.filter(learned), folder), train_before=train_before)
 
     predicted = predict_allowed(lines.filter(~learned), folder)
     errors = predicted.agg(

@@ -20,38 +20,39 @@ FILING_LIMITS = (30, 60, 90, 180)
 
 DENIAL_MODEL = RiskModel(
     stratum="network",
-    categories=("prpr_id", "proc_cd", "diag_cd"),
+    categories=("prpr_id",),
     measurements=("hospital", "no_charge", "log_charge", *(f"filed_after_{days}" for days in FILING_LIMITS)),
+    detail_categories=("proc_cd", "diag_cd"),
+    key="clcl_id",
 )
 
 
-def claim_examples(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
-    """The claims in core, described only by what is known when they arrive. The first line names the main service."""
-    main_service = claim_lines.filter(F.col("cdml_seq") == 1).select("clcl_id", "proc_cd", "diag_cd")
+def claim_examples(claims: DataFrame) -> DataFrame:
+    """The claims in core, described only by what is known when they arrive."""
     charge, delay = or_zero("clcl_tot_chg"), days_between("clcl_high_svc_dt", "clcl_input_dt")
-    return (
-        claims.filter(F.col("clcl_cur_sts").isin(ClaimStatus.UNPAID, *LABELS))
-        .join(main_service, "clcl_id", "left")
-        .select(
-            "clcl_id",
-            "clcl_input_dt",
-            translate_code("clcl_cur_sts", LABELS).alias("label"),
-            known_or_other("clcl_ntwk_ind", Network.ALL).alias("network"),
-            *DENIAL_MODEL.categories,
-            (F.col("clcl_sub_type") == SubType.HOSPITAL).alias("hospital"),
-            (charge == 0).alias("no_charge"),
-            F.log1p(F.abs(charge)).alias("log_charge"),
-            *((delay > days).alias(f"filed_after_{days}") for days in FILING_LIMITS),
-        )
+    return claims.filter(F.col("clcl_cur_sts").isin(ClaimStatus.UNPAID, *LABELS)).select(
+        "clcl_id",
+        "clcl_input_dt",
+        translate_code("clcl_cur_sts", LABELS).alias("label"),
+        known_or_other("clcl_ntwk_ind", Network.ALL).alias("network"),
+        *DENIAL_MODEL.categories,
+        (F.col("clcl_sub_type") == SubType.HOSPITAL).alias("hospital"),
+        (charge == 0).alias("no_charge"),
+        F.log1p(F.abs(charge)).alias("log_charge"),
+        *((delay > days).alias(f"filed_after_{days}") for days in FILING_LIMITS),
     )
 
 
 def denial_risk(claims: DataFrame, claim_lines: DataFrame, train_before: datetime, folder: ModelFolder) -> DataFrame:
-    """Train on the paid claims input before ``train_before``, and score all others from the saved model."""
-    examples = checkpoint(claim_examples(claims, claim_lines))
+    """Train on the paid claims input before ``train_before``, and score all others from the saved model.
+
+    The procedures and diagnoses of all lines count.
+    """
+    examples = checkpoint(claim_examples(claims))
     learned = is_true(F.isnotnull("label") & (F.col("clcl_input_dt") < moment(train_before)))
-    folder.train_once(lambda: DENIAL_MODEL.train(examples.filter(learned), folder))
-    scored = DENIAL_MODEL.score(examples.filter(~learned), folder)
+    history = examples.filter(learned)
+    folder.train_once(lambda: DENIAL_MODEL.train(history, folder, claim_lines), train_before=train_before)
+    scored = DENIAL_MODEL.score(examples.filter(~learned), folder, claim_lines)
     scored = checkpoint(scored.select("clcl_id", "label", "probability", "stratum_rate"))
     folder.report_quality(ranking_quality(scored))
     return scored.select("clcl_id", "label", F.col("probability").alias("denial_probability"))

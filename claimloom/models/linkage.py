@@ -6,6 +6,7 @@ it is between two records of one person. The latter, the rates of garbling, are
 expectation-maximisation over all submissions. A patient is at most one member, so namesakes share the confidence.
 """
 
+import logging
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,11 @@ from claimloom.functions.columns import count_or_zero
 from claimloom.models.store import ModelFolder
 from claimloom.operators.joins import lookup
 from claimloom.operators.names import MAX_SLIPS, PERSON, member_names, near_names, patient_names
+from claimloom.operators.ordering import number_rows
 from claimloom.sources.scratch import checkpoint, checkpoint_measuring
 
+logger = logging.getLogger(__name__)
+
 # The outcomes of comparing each field. Where either side lacks the field the outcome is MISSING, which says nothing.
 _NAME_OUTCOMES = ("same", "one edit", "two edits", "extra words", "different")
 OUTCOMES = {
@@ -28,11 +32,10 @@ OUTCOMES = {
 MISSING = "missing"
 
 _RECORD = list(OUTCOMES)
-_MAX_PASSES = 20
+_MAX_PASSES = 100
 _TOLERANCE = 0.001
-# About this many random pairs are enough to measure how often strangers agree by chance.
-_RANDOM_PAIRS = 300_000
-_MAX_DRAWS = 8
+# Every patient is compared with this many members drawn by lot, to measure how often strangers agree by chance.
+_STRANGERS_PER_PATIENT = 8
 _DECIMALS = 8
 
 Rates = dict[str, dict[str, float]]
@@ -56,7 +59,7 @@ def link_patients(submissions: DataFrame, members: DataFrame, folder: ModelFolde
     choices = checkpoint(_choices(patients, enrolled))
 
     def train() -> None:
-        strangers = _rates_among_strangers(patients, enrolled, member_count)
+        strangers = _rates_among_strangers(patients, enrolled)
         folder.save("linkage", _learn(choices, strangers, member_count))
 
     folder.train_once(train)
@@ -155,17 +158,11 @@ def _comparisons() -> list[Column]:
     return compared
 
 
-def _rates_among_strangers(patients: DataFrame, enrolled: DataFrame, member_count: int) -> Rates:
-    """Draw lots by hash, pair the one patient and the one member who win each lot, and count the outcomes."""
-    lots = min(max(member_count, 1), _RANDOM_PAIRS)
-    draw_count = min(_RANDOM_PAIRS // lots, _MAX_DRAWS)
-
-    def winners(people: DataFrame, record: str) -> DataFrame:
-        draws = people.select(record, F.explode(F.sequence(F.lit(1), F.lit(draw_count))).alias("draw"))
-        lot = F.pmod(F.xxhash64(record, "draw", F.lit(record)), F.lit(lots)).alias("lot")
-        return draws.groupBy("draw", lot).agg(F.min_by(record, F.xxhash64("draw", record)).alias(record))
-
-    pairs = winners(patients, "patient").join(winners(enrolled, "member").hint("merge"), ["draw", "lot"])
+def _rates_among_strangers(patients: DataFrame, enrolled: DataFrame) -> Rates:
+    """Number all members, let every patient draw some of the numbers by hash, and count the outcomes."""
+    numbered, count = number_rows(enrolled.select("member"), ["member"], "lot", after=-1)
+    draws = patients.select("patient", F.explode(F.sequence(F.lit(1), F.lit(_STRANGERS_PER_PATIENT))).alias("draw"))
+    pairs = draws.withColumn("lot", F.pmod(F.xxhash64("patient", "draw"), F.lit(max(count, 1)))).join(numbered, "lot")
     return _rates(pairs.groupBy(*_comparisons()).count().collect())
 
 
@@ -193,14 +190,15 @@ def _learn(choices: DataFrame, strangers: Rates, member_count: int) -> dict:
     anonymous = F.transform("choices", lambda choice: choice.dropFields("meme_id", "rows")).alias("choices")
     situations = checkpoint(choices.groupBy(anonymous).agg(F.sum("submissions").alias("submissions")))
     expected = F.col("submissions") * F.col("choices.members") * F.col("odds") / F.col("all_odds")
-    for _ in range(_MAX_PASSES):
+    for passes in range(1, _MAX_PASSES + 1):
         weighed = _weigh(situations, model).select("submissions", "all_odds", F.inline(F.arrays_zip("choices", "odds")))
         combinations = weighed.groupBy(*(f"choices.{name}" for name in OUTCOMES)).agg(F.sum(expected).alias("count"))
         before, model["garbling"] = model["garbling"], _rates(combinations.collect())
         moves = (abs(rate - before[name][key]) for name in OUTCOMES for key, rate in model["garbling"][name].items())
         if max(moves) < _TOLERANCE:
-            break
-    return model
+            return model | {"passes": passes, "converged": True}
+    logger.warning("The rates of garbling still move after %d passes", _MAX_PASSES)
+    return model | {"passes": _MAX_PASSES, "converged": False}
 
 
 def _weigh(choices: DataFrame, model: dict) -> DataFrame:

@@ -55,7 +55,7 @@ def repayment_likelihood(examples: DataFrame, train_before: datetime, folder: Mo
     """Train on the ``receivable_examples`` created before ``train_before``, and score the rest from the saved model."""
     examples = checkpoint(examples)
     learned = F.isnotnull("label") & (F.col("acpr_create_dt") < moment(train_before))
-    folder.train_once(lambda: REPAYMENT_MODEL.train(examples.filter(learned), folder))
+    folder.train_once(lambda: REPAYMENT_MODEL.train(examples.filter(learned), folder), train_before=train_before)
     scored = REPAYMENT_MODEL.score(examples.filter(~learned), folder)
     scored = checkpoint(scored.select(*RECEIVABLE_KEY, "label", "probability", "stratum_rate"))
     folder.report_quality(ranking_quality(scored))

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 from claimloom.functions.columns import translate_code
 from claimloom.models.store import ModelFolder
 from claimloom.operators.joins import lookup
+from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import LONG, TEXT, Table
 
 EFFECTS = Table("effects", dict(category=TEXT, value=TEXT, rows=LONG, excess=DoubleType()))
@@ -40,17 +41,21 @@ class RiskModel:
     categories: Sequence[str]
     # Numeric or boolean columns; null counts as 0.
     measurements: Sequence[str]
+    # Text columns of the ``details``, a table with any number of rows per example, and the column that joins the two.
+    detail_categories: Sequence[str] = ()
+    key: str | None = None
 
-    def train(self, examples: DataFrame, folder: ModelFolder) -> None:
-        """Learn from labelled examples and save the model. The examples are read three times, so materialize them."""
+    def train(self, examples: DataFrame, folder: ModelFolder, details: DataFrame | None = None) -> None:
+        """Learn from labelled examples and save the model. The examples are read several times, so materialize them."""
         strata = examples.groupBy(self.stratum).agg(F.count("*"), F.sum("label")).collect()
         rows, positives = (sum(stratum[figure] for stratum in strata) for figure in (1, 2))
         overall = (positives + 0.5) / (rows + 1)
         rates = {"overall": overall, "strata": {name: hits / count for name, count, hits in sorted(strata)}}
 
-        values = F.create_map(*(part for name in self.categories for part in (F.lit(name), F.col(name))))
-        excess = (F.col("label") - self._stratum_rate(rates)).cast("decimal(8,6)").alias("excess")
-        outcomes = examples.select(F.explode(values).alias("category", "value"), excess).dropna()
+        labelled = examples.withColumn("excess", (F.col("label") - self._stratum_rate(rates)).cast("decimal(8,6)"))
+        outcomes = _by_category(labelled, self.categories, "excess")
+        if self.detail_categories:
+            outcomes = outcomes.unionByName(self._detail_values(labelled, details, "excess").drop(self.key))
         effects = outcomes.groupBy("category", "value").agg(
             F.count("*").alias("rows"), F.sum("excess").cast("double").alias("excess")
         )
@@ -58,31 +63,49 @@ class RiskModel:
 
         intercept, weights = math.log(overall / (1 - overall)), {}
         if 0 < positives < rows:
-            described = self._with_features(examples, rates, folder, training=True)
+            described = checkpoint(self._with_features(examples, details, rates, folder, training=True))
             vectors = described.select("label", array_to_vector(F.array(*self._features)).alias("features"))
             fitted = LogisticRegression(regParam=2 / rows, maxIter=50).fit(vectors)
             intercept, weights = fitted.intercept, dict(zip(self._features, fitted.coefficients.toArray().tolist()))
         weights = {name: round(weight, _DECIMALS) for name, weight in weights.items()}
         folder.save("model", {"rates": rates, "intercept": round(intercept, _DECIMALS), "weights": weights})
 
-    def score(self, examples: DataFrame, folder: ModelFolder) -> DataFrame:
+    def score(self, examples: DataFrame, folder: ModelFolder, details: DataFrame | None = None) -> DataFrame:
         """Add the ``probability`` that the saved model gives each example. ``label`` plays no part in it."""
         model = folder.load("model")
         log_odds = sum((F.col(name) * weight for name, weight in model["weights"].items()), F.lit(model["intercept"]))
-        described = self._with_features(examples, model["rates"], folder, training=False)
+        described = self._with_features(examples, details, model["rates"], folder, training=False)
         return described.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     @property
     def _features(self) -> list[str]:
-        return ["stratum_rate", *self.measurements, *(f"{name}_effect" for name in self.categories)]
+        effects = (f"{name}_effect" for name in self.categories)
+        return ["stratum_rate", *self.measurements, *effects, *self._detail_effects]
+
+    @property
+    def _detail_effects(self) -> dict[str, Column]:
+        """An example has the highest and the mean effect of its details. As decimals they add up in any order."""
+        effect = F.col("effect").cast("decimal(8,6)")
+        return {
+            f"{name}_{summary.__name__}": summary(F.when(F.col("category") == name, effect)).cast("double")
+            for name in self.detail_categories
+            for summary in (F.max, F.avg)
+        }
+
+    def _detail_values(self, examples: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
+        """Each value that the details of an example have, once, with these columns of the example."""
+        values = _by_category(details, self.detail_categories, self.key).distinct()
+        return lookup(values, examples.select(self.key, *columns), self.key, "inner")
 
     def _stratum_rate(self, rates: dict) -> Column:
         overall = F.lit(rates["overall"])
         return F.coalesce(translate_code(self.stratum, rates["strata"]), overall) if rates["strata"] else overall
 
-    def _with_features(self, examples: DataFrame, rates: dict, folder: ModelFolder, training: bool) -> DataFrame:
+    def _with_features(
+        self, examples: DataFrame, details: DataFrame | None, rates: dict, folder: ModelFolder, training: bool
+    ) -> DataFrame:
         measured = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.measurements}
-        rows = examples.withColumns({**measured, "stratum_rate": self._stratum_rate(rates)})
+        rows = measured_rows = examples.withColumns({**measured, "stratum_rate": self._stratum_rate(rates)})
         excess, count = F.col("excess"), F.col("rows")
         if training:
             # A training row must not see its own outcome in its effects, as no scored row can.
@@ -92,7 +115,20 @@ class RiskModel:
         for name in self.categories:
             own = effects.filter(F.col("category") == name).select(F.col("value").alias(name), "rows", "excess")
             rows = lookup(rows, own, name).withColumn(f"{name}_effect", effect).drop("rows", "excess")
-        return rows
+        if not self.detail_categories:
+            return rows
+        summaries = (
+            lookup(self._detail_values(measured_rows, details, "label", "stratum_rate"), effects, ["category", "value"])
+            .withColumn("effect", effect)
+            .groupBy(self.key)
+            .agg(*(summary.alias(name) for name, summary in self._detail_effects.items()))
+        )
+        return rows.join(summaries, self.key, "left").fillna(0.0, list(self._detail_effects))
+
+
+def _by_category(rows: DataFrame, categories: Sequence[str], kept: str) -> DataFrame:
+    values = F.create_map(*(part for name in categories for part in (F.lit(name), F.col(name))))
+    return rows.select(F.explode(values).alias("category", "value"), kept).dropna()
 
 
 def ranking_quality(scored: DataFrame) -> dict:

@@ -13,8 +13,8 @@ from claimloom.sources.scratch import checkpoint
 FEATURES = ("log_claims", "log_mean_charge", "zero_paid_share", "out_of_network_share")
 
 _SEED = 7
-_PROVIDERS_PER_TASK = 500_000
-_MIN_TASKS = 4
+# K-means draws its starting points per task, so for reruns to agree the providers are always dealt to this many.
+_TASKS = 8
 # Learned numbers are rounded, because their last digits depend on the order in which tasks finish.
 _DECIMALS = 8
 
@@ -38,8 +38,7 @@ def train_segments(profiles: DataFrame, segments: int, folder: ModelFolder) -> N
     scaling = {name: [round(value or 0.0, _DECIMALS) for value in pair] for name, pair in zip(FEATURES, moments)}
     centres = [[0.0] * len(FEATURES)]
     if count:
-        # The starting points are drawn per task, so the layout must follow from the data alone for reruns to agree.
-        laid_out = profiles.repartition(max(_MIN_TASKS, count // _PROVIDERS_PER_TASK), "prpr_id")
+        laid_out = profiles.repartition(_TASKS, "prpr_id")
         points = laid_out.sortWithinPartitions("prpr_id").select(array_to_vector(_scaled(scaling)).alias("features"))
         fitted = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01).fit(points)
         centres = sorted(centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters())
@@ -61,7 +60,7 @@ def assign_segments(profiles: DataFrame, folder: ModelFolder) -> DataFrame:
 def billing_segments(claims: DataFrame, folder: ModelFolder, segments: int = 5) -> DataFrame:
     """Each provider with its features and its segment."""
     profiles = checkpoint(billing_profiles(claims))
-    folder.train_once(lambda: train_segments(profiles, segments, folder))
+    folder.train_once(lambda: train_segments(profiles, segments, folder), segments=segments)
     return assign_segments(profiles, folder)
 
 

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,30 +21,49 @@ class ModelFolder:
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark)
+        self._pointer = f"{path}/_TRAINED"
+        self._attempt: str | None = None
 
-    def train_once(self, train: Callable[[], None]) -> None:
-        """Call ``train``, which saves the model here, unless an earlier training has completed."""
-        if self._files.exists(f"{self.path}/_TRAINED"):
+    def train_once(self, train: Callable[[], None], **parameters: object) -> None:
+        """Call ``train``, which saves the model here, unless a training with these parameters has completed.
+
+        Each attempt has a subfolder of its own, so one that stops half way does not block the next. Raises
+        ``FileExistsError`` if the folder holds a model that was trained with other parameters.
+        """
+        wanted = {name: str(value) for name, value in parameters.items()}
+        if self._files.exists(self._pointer):
+            if (found := self._training()["parameters"]) != wanted:
+                raise FileExistsError(f"The model in {self.path} was trained with {found}, not {wanted}")
             logger.info("Using the model in %s", self.path)
             return
-        train()
-        self._files.create_text(f"{self.path}/_TRAINED", "")
+        self._attempt = f"attempt-{uuid4().hex}"
+        try:
+            train()
+            self._files.create_text(self._pointer, json.dumps({"attempt": self._attempt, "parameters": wanted}))
+        finally:
+            self._attempt = None
 
     def save(self, name: str, values: Any) -> None:
-        self._files.create_text(f"{self.path}/{name}.json", json.dumps(values, indent=2))
+        self._files.create_text(f"{self._folder()}/{name}.json", json.dumps(values, indent=2))
 
     def load(self, name: str) -> Any:
-        return json.loads(self._files.read_text(f"{self.path}/{name}.json"))
+        return json.loads(self._files.read_text(f"{self._folder()}/{name}.json"))
 
     def save_table(self, table: Table, rows: DataFrame) -> None:
         check_schema(rows, table)
-        rows.select(*table.columns).write.parquet(table_path(self.path, table))
+        rows.select(*table.columns).write.parquet(table_path(self._folder(), table))
 
     def load_table(self, table: Table) -> DataFrame:
-        return read_table(self.spark, self.path, table)
+        return read_table(self.spark, self._folder(), table)
 
     def report_quality(self, figures: dict[str, Any]) -> None:
         """Log how well the model does. The first figures, those of its training, are kept as ``quality.json``."""
         logger.info("Quality of the model in %s: %s", self.path, figures)
-        if not self._files.exists(f"{self.path}/quality.json"):
+        if not self._files.exists(f"{self._folder()}/quality.json"):
             self.save("quality", figures)
+
+    def _training(self) -> dict:
+        return json.loads(self._files.read_text(self._pointer))
+
+    def _folder(self) -> str:
+        return f"{self.path}/{self._attempt or self._training()['attempt']}"

@@ -207,8 +207,38 @@ def test_linkage_finds_garbled_members_and_doubts_strangers(spark, folder):
     confident = [link for link in links if link.confidence > 0.5]
     assert len(confident) >= 195 and all(link.meme_id == link.submission_id for link in confident)
     assert folder.load("linkage")["garbling"]["birth_dt"]["one day off"] == pytest.approx(40 / 1460, rel=0.1)
+    assert folder.load("linkage")["converged"]
 
 
 def test_linkage_covers_exactly_the_submissions_that_the_member_match_rejects(spark, messy_dir):
     rejected = run_sql(f"SELECT submission_id FROM ({CLAIM_ADJUDICATION}) WHERE clcl_cur_sts = '11'", messy_dir)
     assert_same_rows(models.member_linkage_model(spark, messy_dir).select("submission_id").toArrow(), rejected)
+
+
+def test_a_risky_code_on_a_later_line_raises_the_denial_risk(spark, folder):
+    def billed(clcl_id: str, last_procedure: str) -> list[dict]:
+        *others, last = claim_lines(clcl_id, "30", "30", "40")
+        return [*others, last | dict(proc_cd=last_procedure)]
+
+    procedures = {f"C{number}": "RISKY" if number % 2 else "X2" for number in range(200)}
+    statuses = ("91" if (number % 2 == 1) != (number < 20) else "02" for number in range(200))
+    history = [claim(id_, clcl_cur_sts=status, clcl_input_dt=days_ago(9)) for id_, status in zip(procedures, statuses)]
+    lines = [row for entry in (procedures | {"risky": "RISKY", "plain": "X2"}).items() for row in billed(*entry)]
+    claims = frame(spark, CLAIMS, *history, claim("risky"), claim("plain"))
+    scored = denial_risk(claims, frame(spark, CLAIM_LINES, *lines), NOW, folder)
+    risk = dict(values(scored, "clcl_id", "denial_probability"))
+    assert risk["plain"] < 0.2 and risk["risky"] > 0.8
+
+
+def test_a_stopped_training_is_repeated_and_other_parameters_are_refused(spark, folder):
+    def stop_half_way() -> None:
+        folder.save("model", "half")
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        folder.train_once(stop_half_way, train_before=NOW)
+    folder.train_once(lambda: folder.save("model", "whole"), train_before=NOW)
+    folder.train_once(stop_half_way, train_before=NOW)
+    assert ModelFolder(spark, folder.path).load("model") == "whole"
+    with pytest.raises(FileExistsError, match="was trained with"):
+        folder.train_once(stop_half_way, train_before=days_ago(1))
