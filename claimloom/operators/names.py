@@ -1,20 +1,16 @@
 """Finding the members whose name is a slip or two away from a patient's, without comparing everyone to everyone."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import cut, text_key
 from claimloom.operators.intake import FIELD_WIDTHS
 from claimloom.operators.joins import lookup
-from claimloom.sources.scratch import checkpoint_measuring
 
 PERSON = ["birth_dt", "first", "last"]
 MAX_SLIPS = 2
-# A birth date with more different names than this is searched through an index instead of name by name.
-CROWDED_ABOVE = 200
-
-# Upper-casing turns a character into at most three, so no longer name is within reach of a patient's.
-_LONGEST_REACHABLE = 3 * (FIELD_WIDTHS["meme_first_name"] + FIELD_WIDTHS["meme_last_name"]) + MAX_SLIPS
 
 
 def patient_names(submissions: DataFrame) -> DataFrame:
@@ -32,30 +28,25 @@ def member_names(members: DataFrame) -> DataFrame:
     return members.select("meme_id", "birth_dt", *named)
 
 
-def near_names(patients: DataFrame, members: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def near_names(patients: DataFrame, members: DataFrame) -> DataFrame:
     """Every pair of a patient's and a member's name with one birth date and at most two edits between them.
 
     Returns the patient's ``PERSON`` columns, ``member_first``, ``member_last`` and the ``distance``, which is the edit
-    distance of the first names plus that of the last names. No pair is missed: on crowded birth dates the search
-    relies on the fact that two such names become equal when at most two characters are deleted from each.
+    distance of the first names plus that of the last names. A member's full name is cut into three segments, of which
+    two edits must leave one intact, so no pair is missed (the pass join of Li, Deng, Wang and Feng, 2011).
     """
-    wanted = patients.select(*PERSON).dropna().distinct()
-    known = members.select(*PERSON).dropna().filter(F.length(F.concat("first", "last")) <= _LONGEST_REACHABLE)
-    known = known.distinct().toDF("birth_dt", "member_first", "member_last")
-    dates = known.groupBy("birth_dt").agg((F.count("*") > crowded_above).alias("crowded"))
-    wanted, crowded = checkpoint_measuring(lookup(wanted, dates, "birth_dt", "inner"), F.count_if("crowded"))
-
-    def born_like(people: DataFrame) -> DataFrame:
-        return lookup(known, people.select("birth_dt").distinct(), "birth_dt", "left_semi")
-
-    few, many = wanted.filter("NOT crowded"), wanted.filter("crowded")
-    pairs = _within_reach(lookup(few, born_like(few), "birth_dt", "inner"))
-    if not crowded:
-        return pairs
-    # The index is a hundred times the size of the names. Spark's estimate misses that, and must not broadcast it.
-    index = _shortened(born_like(many), "member_first", "member_last").hint("merge")
-    found = lookup(_shortened(many, "first", "last"), index, ["birth_dt", "shortened"], "inner")
-    return pairs.unionByName(_within_reach(found).distinct())
+    known = members.select(*PERSON).dropna().distinct().toDF("birth_dt", "member_first", "member_last")
+    index = _segments(known, "member_first", "member_last", [(0, number, 0) for number in range(MAX_SLIPS + 1)])
+    # Some intact segment has no more edits before it, nor after it, than there are segments on that side.
+    reach = range(-MAX_SLIPS, MAX_SLIPS + 1)
+    places = [
+        (growth, number, shift)
+        for growth, number, shift in product(reach, range(MAX_SLIPS + 1), reach)
+        if abs(shift) <= number and abs(growth - shift) <= MAX_SLIPS - number
+    ]
+    probes = _segments(patients.select(*PERSON).dropna().distinct(), "first", "last", places)
+    # Both sides are larger than Spark estimates from the names, so neither may be broadcast.
+    return _within_reach(lookup(probes, index.hint("merge"), ["birth_dt", "segment"], "inner")).distinct()
 
 
 def _within_reach(pairs: DataFrame) -> DataFrame:
@@ -66,10 +57,15 @@ def _within_reach(pairs: DataFrame) -> DataFrame:
     return near.select(*PERSON, "member_first", "member_last", (first + last).alias("distance"))
 
 
-def _shortened(people: DataFrame, first: str, last: str) -> DataFrame:
-    """One row per way to delete up to two characters from the full name. A position past the end deletes nothing."""
-    rows = people.withColumns({"_name": F.concat(first, last), "_at": F.lit(1)})
-    for _ in range(MAX_SLIPS):
-        rows = rows.repartition(*rows.columns).withColumn("_at", F.explode(F.sequence("_at", F.length("_name") + 1)))
-        rows = rows.withColumn("_name", F.overlay("_name", F.lit(""), "_at", 1))
-    return rows.select(*people.columns, F.xxhash64("_name").alias("shortened"))
+def _segments(people: DataFrame, first: str, last: str, places: list[tuple[int, int, int]]) -> DataFrame:
+    """For each place, a hash of segment ``number`` of a name that has grown and had that segment shifted so much."""
+    name, number = F.concat(first, F.lit(" "), last), F.col("number")
+    length = F.length(name) - F.col("growth")
+
+    def boundary(segments: Column) -> Column:
+        return F.floor(segments * length / (MAX_SLIPS + 1)).cast("int")
+
+    text = F.substring(name, boundary(number) + F.col("shift") + 1, boundary(number + 1) - boundary(number))
+    listed = F.expr(f"array({', '.join(map(str, places))})")
+    placed = people.select("*", F.inline(listed).alias("growth", "number", "shift"))
+    return placed.select(*people.columns, F.xxhash64(length, number, text).alias("segment"))

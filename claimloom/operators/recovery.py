@@ -25,7 +25,7 @@ from claimloom.functions.receivables import is_active
 from claimloom.functions.text import code_key, null_if_empty
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import running_totals
-from claimloom.sources.scratch import checkpoint, checkpoint_measuring
+from claimloom.sources.scratch import checkpoint, checkpoint_measuring, materialize
 from claimloom.sources.tables import RECEIVABLE_KEY, RECOVERY_OUTCOMES, RECOVERY_PAYMENTS
 
 BY_TIME_RECEIVED = ("received_at", "payment_id")
@@ -139,6 +139,9 @@ def _decide(pending: DataFrame, debts: DataFrame, order: Sequence[str], fold_len
         yield folded
         if not full_accounts:
             return
+        # The few long accounts are set apart first, so that no later step shuffles the payments of the others.
+        long_accounts = materialize(folded.filter(F.col("turn") == fold_length - 1).select(*_ACCOUNT))
+        pending, debts, folded = (lookup(rows, long_accounts, _ACCOUNT, "left_semi") for rows in (pending, debts, folded))
         pending = checkpoint(pending.join(folded.select("payment_id"), "payment_id", "left_anti"))
         debts = _still_owed(debts, folded, pending)
 

@@ -9,6 +9,7 @@ from claimloom.functions.dates import day_of, days_between
 from claimloom.functions.money import money
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import running_totals
+from claimloom.operators.overlaps import overlapping_stays
 from claimloom.sources.scratch import checkpoint, materialize
 from claimloom.sources.tables import LINE_KEY
 
@@ -44,69 +45,10 @@ def duplicate_service_lines(claims: DataFrame, claim_lines: DataFrame) -> DataFr
 
 
 def overlapping_hospital_claims(claims: DataFrame) -> DataFrame:
-    """Hospital claims that put one member with different providers on the same days.
-
-    No pair of claims is ever formed. Two stays overlap from the day on which the later one begins, so it is enough to
-    look at a member's admission days: to count who is in on each, and to keep a shortlist of who stays how long.
-    """
-    stay = ["meme_id", "prpr_id", "low", "high"]
-    admitted = (
-        claims.filter(F.col("clcl_sub_type") == SubType.HOSPITAL)
-        .withColumnsRenamed({"clcl_low_svc_dt": "low", "clcl_high_svc_dt": "high"})
-        .select("clcl_id", *stay)
-        .dropna()
-        .filter("low <= high")
-    )
-    # The set of admission days is bounded by the calendar. A member with a single provider can have no overlap.
-    members = (
-        admitted.groupBy("meme_id")
-        .agg(F.collect_set("low").alias("admissions"), (F.min("prpr_id") != F.max("prpr_id")).alias("moves"))
-        .filter("moves")
-    )
-    stays = admitted.groupBy(*stay).agg(F.count("*").alias("claims"), F.min("clcl_id").alias("first_id"))
-    covered = F.filter("admissions", lambda day: day.between(F.col("low"), F.col("high")))
-    presence = checkpoint(
-        lookup(stays, members, "meme_id", "inner").select(*stays.columns, F.explode(covered).alias("day"))
-    )
-
-    day = ["meme_id", "day"]
-    described = lookup(presence, _census(presence, day, "all").join(_shortlists(presence, day), day), day, "inner")
-    described = lookup(described, _census(presence, [*day, "prpr_id"], "own"), [*day, "prpr_id"], "inner")
-
-    def ranked(other: Column) -> Column:
-        shared = F.datediff(F.least("high", other["high"]), "day") + 1
-        rank = F.struct((-shared).alias("fewer_days"), other["first_id"].alias("clcl_id"))
-        return F.when(other["prpr_id"] != F.col("prpr_id"), rank)
-
-    # On its own first day a stay meets everyone who is in; on later days only those who arrive.
-    met = F.when(F.col("day") == F.col("low"), F.expr("all_in - own_in")).otherwise(F.expr("all_new - own_new"))
-    overlaps = (
-        described.filter(met > 0)
-        .groupBy(*stay)
-        .agg(F.sum(met).alias("overlapping_claims"), F.min(F.array_min(F.transform("shortlist", ranked))).alias("best"))
-    )
-    return lookup(admitted, overlaps, stay, "inner").select(
-        "clcl_id",
-        "meme_id",
-        "prpr_id",
-        "overlapping_claims",
-        (-F.col("best.fewer_days")).alias("most_shared_days"),
-        F.col("best.clcl_id").alias("other_clcl_id"),
-    )
-
-
-def _census(presence: DataFrame, per: list[str], name: str) -> DataFrame:
-    """The claims that cover a day, and those that begin on it."""
-    beginning = F.when(F.col("day") == F.col("low"), F.col("claims")).otherwise(0)
-    return presence.groupBy(*per).agg(F.sum("claims").alias(f"{name}_in"), F.sum(beginning).alias(f"{name}_new"))
-
-
-def _shortlists(presence: DataFrame, day: list[str]) -> DataFrame:
-    """Per day and date of discharge, the lowest claim ids of two different providers: one is never the asker's own."""
-    lowest = presence.groupBy(*day, "high", "prpr_id").agg(F.min("first_id").alias("first_id"))
-    place = F.row_number().over(Window.partitionBy(*day, "high").orderBy("first_id"))
-    leaders = lowest.withColumn("place", place).filter("place <= 2")
-    return leaders.groupBy(*day).agg(F.collect_list(F.struct("high", "prpr_id", "first_id")).alias("shortlist"))
+    """Hospital claims that put one member with different providers on the same days."""
+    days = (F.unix_date("clcl_low_svc_dt").alias("low"), F.unix_date("clcl_high_svc_dt").alias("high"))
+    stays = claims.filter(F.col("clcl_sub_type") == SubType.HOSPITAL).select("clcl_id", "meme_id", "prpr_id", *days)
+    return overlapping_stays(stays.dropna().filter("low <= high"))
 
 
 def provider_eligibility_exceptions(claims: DataFrame, providers: DataFrame, warnings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from claimloom.functions.money import no_money, or_zero, total
 from claimloom.functions.text import code_key, label, null_if_empty, text_key
 from claimloom.operators.components import connected_ids
 from claimloom.operators.joins import lookup
-from claimloom.operators.names import CROWDED_ABOVE, PERSON, member_names, near_names, patient_names
+from claimloom.operators.names import PERSON, member_names, near_names, patient_names
 from claimloom.reports.receivables import active_net_by_payee
 from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import CLAIM_LINES, CLAIMS, RECEIVABLES, STAGED_CLAIMS, WARNINGS, Table
@@ -97,9 +97,7 @@ def ambiguous_npis(providers: DataFrame, submissions: DataFrame) -> DataFrame:
     return shared.join(claims, "prpr_npi", "left").fillna(0, list(roles))
 
 
-def member_match_suggestions(
-    submissions: DataFrame, members: DataFrame, crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
+def member_match_suggestions(submissions: DataFrame, members: DataFrame) -> DataFrame:
     """For patients whose name matches nobody, the nearest members with their birth date, up to two edits away."""
     enrolled = member_names(members).select("meme_id", *PERSON).dropna().distinct()
     patients = patient_names(submissions).dropna(subset=PERSON)
@@ -113,7 +111,7 @@ def member_match_suggestions(
         .agg(F.min("meme_id").alias("meme_id"), F.count("*").alias("members"))
         .withColumnsRenamed({"first": "member_first", "last": "member_last"})
     )
-    near = near_names(unmatched, enrolled, crowded_above)
+    near = near_names(unmatched, enrolled)
     nearest = (
         lookup(near, namesakes, ["birth_dt", "member_first", "member_last"], "inner")
         .select(*PERSON, "distance", "meme_id", "members")

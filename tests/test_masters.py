@@ -6,7 +6,6 @@ from random import Random
 
 import pytest
 
-from claimloom.operators.names import CROWDED_ABOVE
 from claimloom.plans.masters import load_members, load_providers, refresh_providers, stage_feeds, upsert_members
 from claimloom.reports.masters import member_match_suggestions
 from claimloom.sources.feeds import PERSON, read_feed_files
@@ -102,12 +101,12 @@ def edits(a: str, b: str) -> int:
     return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-@pytest.mark.parametrize("crowded_above", [0, CROWDED_ABOVE], ids=["through the index", "name by name"])
-def test_suggestions_equal_comparing_everyone_with_everyone(spark, crowded_above):
+@pytest.mark.parametrize(("letters", "longest"), [("AÉN𠮷", 4), ("AB", 9)], ids=["short names", "long names"])
+def test_suggestions_equal_comparing_everyone_with_everyone(spark, letters, longest):
     random = Random(8)
 
     def name() -> str:
-        return "".join(random.choices("AÉN𠮷", k=random.randint(1, 4)))
+        return "".join(random.choices(letters, k=random.randint(1, longest)))
 
     members = [member(random.randrange(120), name(), name()) for _ in range(150)]
     patients = [submission(number, meme_first_name=name(), meme_last_name=name()) for number in range(150)]
@@ -123,6 +122,6 @@ def test_suggestions_equal_comparing_everyone_with_everyone(spark, crowded_above
             expected.append((patient["submission_id"], meme_id, nearest, len(tied)))
 
     submissions = frame(spark, SUBMISSIONS, *patients)
-    found = member_match_suggestions(submissions, frame(spark, MEMBERS, *members), crowded_above)
+    found = member_match_suggestions(submissions, frame(spark, MEMBERS, *members))
     assert len(expected) > 50
     assert values(found, *found.columns) == expected
