@@ -9,7 +9,6 @@ group is ever gathered in a task, and the estimates are a table, so there may be
 import math
 import string
 from collections import Counter
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +79,6 @@ def apply_quality_rules(
     support: float = 0.75,
     confidence: float = 0.9999,
     min_peers: int = 50,
-    max_steps: int = 30,
 ) -> DataFrame:
     """Judge rows that have ``lang``, ``source`` and ``STATISTICS``. They are read twice, so store them first.
 
@@ -90,14 +88,13 @@ def apply_quality_rules(
     and are nobody's peers. A repeated row counts each time, and null is a language or source like any other.
 
     Peers are the rows of the same language and source. If those are fewer than ``min_peers``, they are the rows of
-    the language, and then all rows. In a table smaller than that, the base rules alone decide. Raises
-    ``RuntimeError`` if an estimate still improves after ``max_steps``.
+    the language, and then all rows. In a table smaller than that, the base rules alone decide.
     """
     failed = F.expr(f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     point = F.when(~failed, F.expr(f"array({', '.join(_FEATURES)})"))
     circles = [_peers("lang", "source"), _peers("lang"), _peers()]
     points = rows.filter(~failed).select(F.array(*circles).alias("circles"), point.alias("point"))
-    estimates = _robust_estimates(points, support, min_peers, max_steps)
+    estimates = _robust_estimates(points, support, min_peers)
 
     name = unused_name()
 
@@ -126,20 +123,20 @@ def _squared_distance(point: Column, center: Column, whitening: Column) -> Colum
 
 
 @stored
-def _robust_estimates(points: DataFrame, support: float, min_peers: int, max_steps: int) -> DataFrame:
-    """For each circle of peers, the estimate with the lowest determinant that either start leads to."""
+def _robust_estimates(points: DataFrame, support: float, min_peers: int) -> DataFrame:
+    """For each circle of peers, the estimate with the lowest determinant that either start leads to.
+
+    An estimate goes on only while its determinant falls, and the floors bound that from below, so the steps end.
+    """
     ship_library(points.sparkSession)
     points = materialize(points).select(F.explode("circles").alias("peers"), "point")
-    estimates = materialize(_starts(points, min_peers))
-    for _ in range(max_steps):
+    estimates, moving = materialize_measuring(_starts(points, min_peers), F.count("*"))
+    while moving:
         improved = _concentrate(points, estimates.filter("NOT settled"), support)
-        estimates, moving = materialize_measuring(
-            improved.unionByName(estimates.filter("settled")), F.count_if(~F.col("settled"))
-        )
-        if not moving:
-            best = F.min(F.struct("log_det", "start", "center", "whitening")).alias("best")
-            return estimates.groupBy("peers").agg(best).select("peers", "best.center", "best.whitening")
-    raise RuntimeError(f"{moving} estimates still improve after {max_steps} steps")
+        estimates = improved.unionByName(estimates.filter("settled"))
+        estimates, moving = materialize_measuring(estimates, F.count_if(~F.col("settled")))
+    best = F.min(F.struct("log_det", "start", "center", "whitening")).alias("best")
+    return estimates.groupBy("peers").agg(best).select("peers", "best.center", "best.whitening")
 
 
 def _starts(points: DataFrame, min_peers: int) -> DataFrame:
@@ -167,8 +164,8 @@ def _concentrate(points: DataFrame, estimates: DataFrame, support: float) -> Dat
     )
     # The core of a normal distribution is narrower than the whole by this factor.
     consistency = support / chi_square_share(chi_square_quantile(support, _SIZE), _SIZE + 2)
-    estimate = partial(_estimate_from_core, support=support, consistency=consistency)
-    return shells.groupBy("peers", "start").applyInArrow(lambda group: estimate(group), _ESTIMATE)
+    groups = shells.groupBy("peers", "start")
+    return groups.applyInArrow(lambda group: _estimate_from_core(group, support, consistency), _ESTIMATE)
 
 
 def _estimate_from_core(shells: pa.Table, support: float, consistency: float) -> pa.Table:

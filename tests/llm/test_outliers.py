@@ -24,7 +24,8 @@ def plain_statistics(text):
 
 def test_statistics_and_base_rules_of_odd_rows(spark):
     half = prose(3, 15)
-    rows = [(1, prose(1, 49)), (2, prose(2, 50)), (3, f"{half} {prose(4, 30)} {half}"), (4, f"{half} {prose(4, 29)} {half}")]
+    rows = [(1, prose(1, 49)), (2, prose(2, 50))]
+    rows += [(3, f"{half} {prose(4, 30)} {half}"), (4, f"{half} {prose(4, 29)} {half}")]
     rows = with_odd_rows([*rows, (5, "a <b>\na <b>\n \n \na <b> \nA a a a a"), (6, prose(6, 200_000))])
     found = apply_quality_rules(with_text_statistics(documents(spark, rows))).collect()
     assert_rows_pass_through(found, rows)
@@ -49,8 +50,9 @@ def test_outliers_are_judged_among_their_own_peers_and_cannot_mask_each_other(sp
 def test_the_estimate_is_that_of_plain_concentration_steps(spark):
     chance = np.random.default_rng(1)
     points = np.vstack([chance.normal(size=(1600, 5)) @ chance.normal(size=(5, 5)), chance.normal(12, 1, (400, 5))])
-    table = spark.createDataFrame([(["all"], point) for point in points.tolist()], "circles array<string>, point array<double>")
-    estimate = outliers._robust_estimates(table, 0.75, 50, 30).first()
+    rows = [(["all"], point) for point in points.tolist()]
+    table = spark.createDataFrame(rows, "circles array<string>, point array<double>")
+    estimate = outliers._robust_estimates(table, 0.75, 50).first()
 
     core = points[:1600]
     for _ in range(30):
