@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import CaseEvent, CaseStatus, Network, ProviderClass, ReceivableStatus
-from claimloom.functions.columns import count_or_zero, entry_count, is_true, translate_code
+from claimloom.functions.columns import count_or_zero, entry_count, translate_code
 from claimloom.functions.dates import days_between, moment
 from claimloom.functions.money import or_zero
 from claimloom.functions.receivables import (
@@ -122,7 +122,7 @@ def classify_providers(
 
 
 def standing_holds(ledger: DataFrame) -> DataFrame:
-    """The number of ``holds`` that have not been reversed, where there are any. Times play no part; they may be null."""
+    """The number of ``holds`` that have not been reversed, where there are any. Their times play no part."""
     postings = ledger.filter(is_hold() | ends_hold()).groupBy(*HOLD_SCOPE)
     return postings.agg(F.sum(F.when(ends_hold(), -1).otherwise(1)).alias("holds")).filter("holds > 0")
 

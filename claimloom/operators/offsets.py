@@ -42,7 +42,8 @@ def match_offsets(settled: DataFrame, receivables: DataFrame, ledger: DataFrame)
     overlaps = counted.selectExpr(
         "prpr_id", "end", "credits - ends_credit + 1 AS credit_no", "debts - ends_debt + 1 AS debt_no"
     )
-    paired = lookup(lookup(overlaps, credits, ["prpr_id", "credit_no"], "inner"), debts, ["prpr_id", "debt_no"], "inner")
+    paired = lookup(overlaps, credits, ["prpr_id", "credit_no"], "inner")
+    paired = lookup(paired, debts, ["prpr_id", "debt_no"], "inner")
     status = F.when(F.expr("end = debt_end"), ReceivableStatus.INACTIVE).otherwise(ReceivableStatus.ACTIVE)
     return paired.select(
         "clcl_id",

@@ -140,8 +140,8 @@ def _decide(pending: DataFrame, debts: DataFrame, order: Sequence[str], fold_len
         if not full_accounts:
             return
         # The few long accounts are set apart first, so that no later step shuffles the payments of the others.
-        long_accounts = materialize(folded.filter(F.col("turn") == fold_length - 1).select(*_ACCOUNT))
-        pending, debts, folded = (lookup(rows, long_accounts, _ACCOUNT, "left_semi") for rows in (pending, debts, folded))
+        long = materialize(folded.filter(F.col("turn") == fold_length - 1).select(*_ACCOUNT))
+        pending, debts, folded = (lookup(rows, long, _ACCOUNT, "left_semi") for rows in (pending, debts, folded))
         pending = checkpoint(pending.join(folded.select("payment_id"), "payment_id", "left_anti"))
         debts = _still_owed(debts, folded, pending)
 

@@ -52,8 +52,8 @@ def provider_classes(
 
 def with_va_cases(warnings: DataFrame, classes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add to each warning the number of cases that it puts in class VA."""
-    cases = classes.filter(F.col("provider_type") == ProviderClass.VA).withColumn("wmds_seq_no", F.lit(rules.va_warning))
-    counts = cases.groupBy(*WARNINGS.key).agg(F.count("*").alias("va_cases"))
+    cases = classes.filter(F.col("provider_type") == ProviderClass.VA)
+    counts = cases.groupBy("prpr_id", F.lit(rules.va_warning).alias("wmds_seq_no")).agg(F.count("*").alias("va_cases"))
     return warnings.join(counts, list(WARNINGS.key), "left").fillna(0, "va_cases")
 
 

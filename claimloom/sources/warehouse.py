@@ -148,9 +148,10 @@ class Warehouse:
         return reduce(DataFrame.union, scans) if scans else _placed(table, empty_table(self.spark, table))
 
     def update(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> Change:
-        """The change that puts ``rows`` in place of open rows with the same key. ``keys`` may list those more cheaply."""
+        """The change that puts ``rows`` in place of open rows with their key. ``keys`` may list those more cheaply."""
         keys = (rows if keys is None else keys).select(*table.key)
-        return rewrite(table, [OPEN], rows, self.read_partitions(table, [OPEN]).join(keys, list(table.key), "left_anti"))
+        unchanged = self.read_partitions(table, [OPEN]).join(keys, list(table.key), "left_anti")
+        return rewrite(table, [OPEN], rows, unchanged)
 
     def write(self, change: Change) -> Written:
         """Write the rows to a new batch folder. Nobody sees them before ``publish``."""

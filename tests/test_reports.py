@@ -371,13 +371,13 @@ def test_the_forecast_follows_the_letter_calendar(report):
 
 
 def test_submissions_are_summed_by_status_and_by_billing_npi(report):
-    unknown = submission(3, providers=[entry("77"), entry("85 ", " n9")], meme_last_name="Nobody", lines=[line("7")] * 2)
+    unknown = submission(3, providers=[entry("77"), entry("85 ", " n9")], meme_last_name="Ng", lines=[line("7")] * 2)
     submissions = [submission(1), submission(1), submission(2, lines=None), unknown, submission(4, providers=[])]
     tables = dict(submissions=submissions, members=[member(1)], providers=[provider()])
     statuses = report("adjudication_status_summary", "clcl_cur_sts line_count total_charge claim_share", **tables)
     assert statuses == [("01", 1, 100, 0.25), ("11", 2, 14, 0.25), ("12", 1, 100, 0.25), ("15", 0, 0, 0.25)]
-    scorecard = report("provider_reject_scorecard", "billing_npi accepted errored rejected_charge reject_rate", **tables)
-    assert scorecard == [("N1", 1, 1, 0, 0), ("N9", 0, 0, 14, 1), ("none", 0, 0, 100, 1)]
+    by_npi = report("provider_reject_scorecard", "billing_npi accepted errored rejected_charge reject_rate", **tables)
+    assert by_npi == [("N1", 1, 1, 0, 0), ("N9", 0, 0, 14, 1), ("none", 0, 0, 100, 1)]
 
 
 def test_both_sides_of_every_backlog_band(report):
