@@ -25,7 +25,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that resemble an earlier one, and bring ``n_chars`` of the changed texts up to date."""
-    cleaned = remove_similar_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    textless = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_similar_lines(docs.select("doc_id", "text", textless))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
