@@ -3,11 +3,13 @@
 Shuffling a suffix for each byte would multiply the corpus a hundredfold, so suffixes travel in stretches. Each window
 of ``min_bytes`` bytes picks an anchor by its content alone: the third of it with the lowest hash (winnowing, after
 Schleimer, Wilkerson and Aiken, 2003). A stretch is a run of windows that pick the same place. Equal windows have equal
-anchors, so a stretch whose anchor is unique holds no repeat and need not be sorted. The others take two sorts:
+anchors, so a stretch whose anchor is unique holds no repeat and need not be sorted. The others take three sorts:
 
 1. The first suffix of each stretch is sorted to the depth of the whole stretch. If those bytes occur earlier, so do
    all its windows, and it cannot be the first occurrence of any.
-2. Where different stretches still share an anchor, which is near the ends of repeats, every suffix is sorted.
+2. Near the ends of repeats, different stretches still share an anchor. They are cut into shorter ones with longer
+   anchors, and those are treated in the same way.
+3. Of what is undecided even then, every suffix is sorted.
 
 Hashes only choose what is sorted. What is removed is decided by comparing bytes.
 """
@@ -35,9 +37,10 @@ from claimloom.llm.spans import bytes_between, merge_spans, or_no_spans, text_wi
 from claimloom.llm.suffix_sort import later_occurrences, sort_suffixes
 from claimloom.llm.words import MULTIPLIER, eight_bytes, hash_spans
 from claimloom.operators.joins import lookup
-from claimloom.sources.scratch import materialize, materialize_measuring
+from claimloom.sources.scratch import materialize
 
-_SPAN = [*KEY, "start", "end"]
+# The anchor is known by its hash, and begins ``lead`` bytes after the start.
+_STRETCH = "start int, end int, lead int, anchor long"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 100_000) -> DataFrame:
@@ -63,34 +66,24 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 100
 @stored
 def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
     candidates = _candidate_stretches(texts, min_bytes)
-    stretches = _sorted_stretches(texts, candidates, bucket_rows)
-
-    windows = F.col("end") - F.col("start") - min_bytes + 1
-    undecided, count = materialize_measuring(_sharing_anchors(stretches.filter("NOT repeated")), F.sum(windows))
-    suffixes = undecided.withColumn("skip", F.explode(F.sequence(F.lit(0), windows - 1))).select(
-        *KEY,
-        F.expr("start + skip").alias("start"),
-        bytes_between(F.col("leading"), F.col("skip"), F.col("skip") + min_bytes).alias("leading"),
-    )
-    suffixes = sort_suffixes(suffixes, count or 0, bucket_rows).filter("repeated OR at_boundary")
-    suffixes = materialize(suffixes.withColumn("leading", F.when(F.col("at_boundary"), F.col("leading"))))
+    stretches = _sorted(_stretch_bytes(texts, candidates), bucket_rows)
+    shorter = _sorted(_sharing_anchors(_subdivided(_undecided(stretches), min_bytes)), bucket_rows)
+    suffixes = _sorted(_all_suffixes(_undecided(shorter), min_bytes), bucket_rows)
 
-    spans = (
-        candidates.select(*KEY, F.inline("echoes"))
-        .union(later_occurrences(stretches).select(*_SPAN))
-        .union(later_occurrences(suffixes).withColumn("end", F.col("start") + min_bytes).select(*_SPAN))
-    )
+    spans = candidates.select(*KEY, F.inline("echoes"))
+    for ordered in (stretches, shorter, suffixes):
+        spans = spans.union(later_occurrences(ordered).select(*KEY, "start", "end"))
     return spans.groupBy(*KEY).agg(merge_spans(F.collect_list("start"), F.collect_list("end")).alias("spans"))
 
 
 @stored
 def _candidate_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per document, the ``stretches`` that have to be sorted and the ``echoes``, spans that repeat its own stretches."""
-    schema = "stretches array<struct<start int, end int, anchor long>>, echoes array<struct<start int, end int>>"
+    """Per document, the ``stretches`` to be sorted and the ``echoes``, spans that repeat stretches of its own."""
+    schema = f"stretches array<struct<{_STRETCH}>>, echoes array<struct<start int, end int>>"
     cut = materialize(with_text_results(texts, schema, lambda: partial(_cut_texts, min_bytes)).drop("text"))
     shared = _sharing_anchors(cut.select(*KEY, F.inline("stretches")))
     return (
-        shared.select(*KEY, F.struct("start", "end", "anchor").alias("stretch"))
+        shared.select(*KEY, F.struct("start", "end", "lead", "anchor").alias("stretch"))
         .unionByName(cut.select(*KEY, F.explode("echoes").alias("echo")), allowMissingColumns=True)
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("stretch")).alias("stretches"), F.collect_set("echo").alias("echoes"))
@@ -103,13 +96,38 @@ def _sharing_anchors(stretches: DataFrame) -> DataFrame:
 
 
 @stored
-def _sorted_stretches(texts: DataFrame, candidates: DataFrame, bucket_rows: int) -> DataFrame:
-    stretches = _stretch_bytes(texts, candidates)
-    ordered = sort_suffixes(stretches, stretches.count(), bucket_rows)
-    return ordered.withColumn("leading", F.when(~F.col("repeated"), F.col("leading")))
+def _undecided(stretches: DataFrame) -> DataFrame:
+    return _sharing_anchors(stretches.filter("NOT repeated"))
 
 
 @stored
+def _sorted(suffixes: DataFrame, bucket_rows: int) -> DataFrame:
+    ordered = sort_suffixes(materialize(suffixes), bucket_rows)
+    return ordered.withColumn("leading", F.when(~F.col("repeated"), F.col("leading")))
+
+
+def _subdivided(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut at fixed distances from the anchor. The new anchor is what all windows at such distances have in common."""
+    windows = max(1, min_bytes // 12)
+    numbers = F.expr(f"sequence((start + lead - end + {min_bytes}) div {windows}, lead div {windows})")
+    last = F.expr(f"int(lead - {windows} * number)")
+    first = last - windows + 1
+    common = F.xxhash64("number", bytes_between(F.col("leading"), last, first + min_bytes)).alias("anchor")
+    part = _part(F.greatest(first, F.lit(0)), F.least(last + min_bytes, F.length("leading")))
+    return stretches.withColumn("number", F.explode(numbers)).select(*part, common)
+
+
+def _all_suffixes(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    skips = F.explode(F.sequence(F.lit(0), F.length("leading") - min_bytes))
+    return stretches.withColumn("skip", skips).select(*_part(F.col("skip"), F.col("skip") + min_bytes))
+
+
+def _part(start: Column, end: Column) -> list[Column]:
+    """The columns of the part of a stretch between these offsets."""
+    origin, leading = F.col("start"), bytes_between(F.col("leading"), start, end)
+    return [*map(F.col, KEY), *named({"start": origin + start, "end": origin + end, "leading": leading})]
+
+
 def _stretch_bytes(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     def filled(data: Column) -> Column:
         return F.transform("stretches", lambda at: at.withField("leading", bytes_between(data, at["start"], at["end"])))
@@ -118,11 +136,12 @@ def _stretch_bytes(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _cut_texts(min_bytes: int, texts: list[bytes]) -> list[pa.Array]:
-    """The stretches of each text. Those it has had before are merged into echoes, or a periodic text would have many."""
+    """The stretches of each text. Those it has had before, of which periodic texts have many, become echoes."""
     data = b"".join(texts)
     origins = np.cumsum([0, *map(len, texts)])
     slabs = range(0, len(data) - min_bytes + 1, CHUNK_BYTES // 16)
-    owners, starts, ends, anchors = np.concatenate([_cut_slab(data, origins, slabs, at, min_bytes) for at in slabs], 1)
+    cuts = [_cut_slab(data, origins, offset, slabs.step, min_bytes) for offset in slabs]
+    owners, starts, ends, leads, anchors = np.concatenate(cuts, axis=1)
 
     echo, seen = np.zeros(len(starts), bool), set()
     _, kinds, counts = np.unique(anchors + owners, return_inverse=True, return_counts=True)
@@ -134,14 +153,14 @@ def _cut_texts(min_bytes: int, texts: list[bytes]) -> list[pa.Array]:
     first, beyond = np.flatnonzero(np.diff(echo, prepend=False, append=False)).reshape(-1, 2).T
 
     starts, ends = starts - origins[owners], ends - origins[owners]
-    stretches = pa.StructArray.from_arrays([starts[~echo], ends[~echo], anchors[~echo]], ["start", "end", "anchor"])
+    stretches = pa.StructArray.from_arrays([starts, ends, leads, anchors], ["start", "end", "lead", "anchor"])
     echoes = pa.StructArray.from_arrays([starts[first], ends[beyond - 1]], ["start", "end"])
-    return [as_lists(owners[~echo], stretches, len(texts)), as_lists(owners[first], echoes, len(texts))]
+    return [as_lists(owners[~echo], stretches.filter(~echo), len(texts)), as_lists(owners[first], echoes, len(texts))]
 
 
-def _cut_slab(data: bytes, origins: np.ndarray, slabs: range, offset: int, min_bytes: int) -> list[np.ndarray]:
-    """The text, start, end and anchor hash of the stretches among the windows of one slab of ``data``."""
-    slab = data[offset : offset + slabs.step + min_bytes - 1]
+def _cut_slab(data: bytes, origins: np.ndarray, offset: int, windows: int, min_bytes: int) -> list[np.ndarray]:
+    """The text and the fields of each stretch among some of the windows of ``data``, few enough to stay in cache."""
+    slab = data[offset : offset + windows + min_bytes - 1]
     anchor_bytes = max(1, min_bytes // 3)
     picks = _anchor_places(slab, min_bytes, anchor_bytes)
 
@@ -154,7 +173,7 @@ def _cut_slab(data: bytes, origins: np.ndarray, slabs: range, offset: int, min_b
     owners = np.searchsorted(origins, starts, side="right") - 1
     anchors = hash_spans(slab, places, places + anchor_bytes).view(np.int64)
     inside = ends <= origins[owners + 1]
-    return [owners[inside], starts[inside], ends[inside], anchors[inside]]
+    return [field[inside] for field in (owners, starts, ends, places - bounds[:-1], anchors)]
 
 
 def _anchor_places(data: bytes, min_bytes: int, anchor_bytes: int) -> np.ndarray:

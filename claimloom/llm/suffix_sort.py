@@ -24,14 +24,16 @@ _GOES_ON = 8
 _HIGH_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * min(count, _DIGIT_BYTES)) for count in range(9)], np.uint64)
 
 
-def sort_suffixes(suffixes: DataFrame, count: int, bucket_rows: int) -> DataFrame:
-    """Sort ``count`` rows that have distinct ``POSITION`` columns and ``leading``, the bytes to compare.
+def sort_suffixes(suffixes: DataFrame, bucket_rows: int) -> DataFrame:
+    """Sort stored rows that have distinct ``POSITION`` columns and ``leading``, the bytes to compare.
 
     Adds ``repeated``, if an earlier row of the bucket has the same bytes, and ``at_boundary``, for the earliest rows
     with the bucket's lowest and highest bytes. Store the result and pass it to ``later_occurrences``.
     """
     ship_library(suffixes.sparkSession)
-    buckets = suffixes.repartitionByRange(max(1, math.ceil(count / bucket_rows)), "leading", *POSITION)
+    # Strings order like their bytes, and Spark compares them with the splitters without copying them.
+    leading = F.col("leading").cast("string")
+    buckets = suffixes.repartitionByRange(max(1, math.ceil(suffixes.count() / bucket_rows)), leading, *POSITION)
     columns = ", ".join(f"`{name}` {kind}" for name, kind in suffixes.dtypes)
     return buckets.mapInArrow(_sort_bucket, f"{columns}, repeated boolean, at_boundary boolean")
 

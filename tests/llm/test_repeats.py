@@ -47,19 +47,20 @@ def assert_equals_brute_force(spark, rows, length, bucket_rows):
 
 def test_odd_rows_and_repeats_just_around_the_least_length(spark):
     passage = prose(1, 200)
-    rows = [(5, passage), (6, f"<{passage[7:106]}>"), (7, f"<{passage[207:307]}>{passage[400:501]}"), (2, passage[900:])]
-    rows += [(8, "a" * 100), (9, "b" * 101), (10, "é" * 100_000), (11, f"è{'é' * 60}"), (12, prose(2, 30_000) * 2)]
+    rows = [(5, passage), (6, f"<{passage[7:106]}>"), (7, f"<{passage[207:307]}>{passage[400:501]}")]
+    rows += [(2, passage[900:]), (8, "a" * 100), (9, "b" * 101)]
+    rows += [(10, "é" * 100_000), (11, f"è{'é' * 60}"), (12, prose(2, 30_000) * 2)]
     assert_equals_brute_force(spark, with_odd_rows(rows), 100, 100_000)
 
 
-@pytest.mark.parametrize("length", [1, 11])
+@pytest.mark.parametrize("length", [1, 25])
 def test_frequent_strings_that_span_many_buckets(spark, length):
     chance = random.Random(length)
 
     def noise():
         return "".join(chance.choices("ab", k=chance.randrange(12)))
 
-    rows = [(number, noise() + "the same old passage" * (number % 2) + noise()) for number in range(150)]
+    rows = [(number, noise() + "the very same old passage" * (number % 2) + noise()) for number in range(150)]
     assert_equals_brute_force(spark, rows, length, 100)
 
 
