@@ -31,7 +31,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         length = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
-    return cleaned.select(F.inline(F.array(row)))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
