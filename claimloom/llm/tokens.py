@@ -1,40 +1,36 @@
-"""Exact token counts of texts and of all their prefixes, for a byte-pair encoding (BPE) with word ends.
+"""Exact token counts of texts and of all their prefixes, for a byte-pair encoding with word ends.
 
-The count of a prefix cannot be read off the encoding of the whole: half a word is often more tokens than all of it.
-But a sequence of tokens is an encoding exactly if each two neighbours would stay apart on their own. So a prefix ends
-in the one token that may follow the last token of the shorter prefix before it, and has one token more than that.
-This recurrence gives all counts in one pass. Once they are stored, budgets and truncation are array look-ups.
+One pass of the recurrence in ``bpe`` gives the count at every prefix. Once those are stored, questions of budget and
+truncation are array look-ups in Spark, and nothing is encoded again.
 """
 
 import json
 import os
-from array import array
+import sys
+import unicodedata
 from collections.abc import Callable
-from itertools import accumulate, pairwise
-from math import inf
+from dataclasses import dataclass
+from functools import cache, cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimloom.llm.bpe import PrefixRecurrence
 from claimloom.llm.documents import with_text_results
 from claimloom.sources.files import FileSystem
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# A task remembers the results for this many words, and as many pairs of tokens.
-_MEMO_ENTRIES = 250_000
-_MEMO_KEY_LENGTH = 64
-# Byte-level vocabularies write a printable byte as itself, and the others as the characters from U+0100 on.
-_UNPRINTABLE = [*range(33), *range(127, 161), 173]
-_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
-# The normalisation of these Latin characters is plain lower-casing, one for one.
-_PLAIN = regex.compile(r"[!-~\xa1-\u012f\u0131-\u024f]*")
-_SPACE = regex.compile(r"\p{White_Space}")
-_GRAPHEME = regex.compile(r"\X")
-_NO_STEP = array("i", [0]).tobytes()
+# How the tokenizer must prepare a text: the pieces are contractions, runs of letters, single digits and other runs.
+_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The kinds of characters. An irregular one may be normalised or split differently depending on its neighbours.
+_UNSEEN, _SPACE, _LETTER, _DIGIT, _OTHER, _IRREGULAR = range(6)
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -47,14 +43,14 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Da
     ``tokenizer_path`` names a ``tokenizers`` file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``. It must be
     a lower-casing byte-level BPE with word ends, or ``ValueError`` is raised.
     """
-    definition = _broadcast_tokenizer(docs, tokenizer_path)
-    return with_text_results(docs, "prefix_tokens array<int>", lambda: PrefixCounter(definition.value).prefix_counts)
+    shared = _broadcast_tokenizer(docs, tokenizer_path)
+    return with_text_results(docs, "prefix_tokens array<int>", lambda: shared.value.counter.prefix_counts)
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add only ``n_tokens``, the count of the whole text, which takes less time and space."""
-    definition = _broadcast_tokenizer(docs, tokenizer_path)
-    return with_text_results(docs, "n_tokens long", lambda: TotalCounter(definition.value).totals)
+    """Add only ``n_tokens``, the count of the whole text."""
+    shared = _broadcast_tokenizer(docs, tokenizer_path)
+    return with_text_results(docs, "n_tokens long", lambda: shared.value.counter.totals)
 
 
 def total_tokens(prefix_tokens: Column) -> Column:
@@ -77,156 +73,110 @@ def truncate(counted: DataFrame, budget: int) -> DataFrame:
     )
 
 
-def _broadcast_tokenizer(docs: DataFrame, path: str | None):
+@dataclass
+class _TokenizerFile:
+    definition: str
+
+    @cached_property
+    def counter(self) -> "PrefixCounter":
+        """A Python worker keeps a broadcast from task to task, and with it what this counter has worked out."""
+        return PrefixCounter(self.definition)
+
+
+def _broadcast_tokenizer(docs: DataFrame, path: str | None) -> Broadcast:
     path = path or f"file://{os.path.abspath(os.path.join(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER))}"
     definition = FileSystem(docs.sparkSession).read_text(path)
     parts = json.loads(definition)
-    steps = [step["type"] for name in ("normalizer", "pre_tokenizer") for step in _sequence(parts[name])]
-    if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or not parts["model"].get("end_of_word_suffix"):
+    steps = [*_sequence(parts["normalizer"]), *_sequence(parts["pre_tokenizer"])]
+    prepared_as_expected = [step["type"] for step in steps] == _STEPS and steps[3]["pattern"] == {"Regex": _PIECES}
+    if not prepared_as_expected or not parts["model"].get("end_of_word_suffix"):
         raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
-    return docs.sparkSession.sparkContext.broadcast(definition)
+    return docs.sparkSession.sparkContext.broadcast(_TokenizerFile(definition))
 
 
 def _sequence(stage: dict | None) -> list[dict]:
     return stage.get("normalizers") or stage.get("pretokenizers") or [stage] if stage else []
 
 
-class _Memo(dict):
-    """The results of a function for recent short arguments."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
-
+class PrefixCounter:
+    """Cuts texts into the pieces that are encoded apart, and adds up the steps of the recurrence within them.
 
-class _Splitter:
-    """Cuts a text into the pieces that are encoded apart. No piece reaches over white space or a special string."""
+    Most characters are normalised and classed on their own, for a whole chunk at once. A word with an irregular one
+    is normalised and split by the tokenizer library. Nothing reaches over white space, so the two ways mix freely.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        self._model = parts["model"]
-        self._piece = regex.compile(_sequence(parts["pre_tokenizer"])[0]["pattern"]["Regex"])
+        tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+        self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._recurrence = PrefixRecurrence(parts["model"])
         specials = sorted((token["content"] for token in parts["added_tokens"]), key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-
-    @staticmethod
-    def _symbols(piece: str) -> str:
-        return piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-
-
-class TotalCounter(_Splitter):
-    """Counts the tokens of whole texts, encoding each distinct word once."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._counts = _Memo(self._count)
-
-    def totals(self, texts: list[bytes]) -> list[list[int]]:
-        return [[sum(map(self._counts.__getitem__, text.split())) for text in texts]]
-
-    def _count(self, encoded: bytes) -> int:
-        word = encoded.decode(errors="replace")
-        if not _PLAIN.fullmatch(word) or self._special.search(word):
-            return len(self._tokenizer.encode(word, add_special_tokens=False))
-        pieces = self._piece.findall(word.lower())
-        if pieces == [word]:
-            return len(self._tokenizer.model.tokenize(self._symbols(word)))
-        return sum(self._counts[piece.encode()] for piece in pieces)
-
-
-class PrefixCounter(_Splitter):
-    """Counts the tokens of all prefixes. "Steps" are what each character adds to the count, as packed integers."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._word_end = self._model["end_of_word_suffix"]
-        merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in self._model.pop("merges")]
-        self._merge_ranks = {pair: rank for rank, pair in enumerate(merges)}
-        symbols = [token for token in self._model.pop("vocab") if len(token.removesuffix(self._word_end)) == 1]
-        self._origins = dict.fromkeys(["", *symbols], (-1, "", ""))
-        for rank, (left, right) in enumerate(merges):
-            if left in self._origins and self._stay_apart(left, right, rank):
-                self._origins[left + right] = rank, left, right
-        self._steps = _Memo(self._word_steps)
-        self._endings = _Memo(self._may_follow)
+        self._kinds, self._normal = np.zeros(sys.maxunicode + 1, np.uint8), np.zeros(sys.maxunicode + 1, "<u4")
+        self._kinds[[ord(opening[0]) for opening in ("'", *specials)]] = _IRREGULAR
 
     def prefix_counts(self, texts: list[bytes]) -> list[pa.Array]:
-        counts = [np.frombuffer(self._text_steps(text), np.int32).cumsum(dtype=np.int32) for text in texts]
-        return [pa.ListArray.from_arrays(list(accumulate(map(len, counts), initial=0)), np.concatenate(counts))]
-
-    def _text_steps(self, text: bytes) -> bytes:
-        steps = [_NO_STEP]
-        for number, part in enumerate(self._special.split(text.decode(errors="replace"))):
+        steps, bounds = self._text_steps(texts)
+        counts = steps.cumsum(dtype=np.int32)
+        return [pa.ListArray.from_arrays(bounds, counts - np.repeat(counts[bounds[:-1]], np.diff(bounds)))]
+
+    def totals(self, texts: list[bytes]) -> list[np.ndarray]:
+        steps, bounds = self._text_steps(texts)
+        return [np.add.reduceat(steps, bounds[:-1])]
+
+    def _text_steps(self, texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
+        """What each character adds to the count, and where each text begins. A space stands for its empty prefix."""
+        padded = [f" {text.decode(errors='replace')}" for text in texts]
+        joined = "".join([*padded, " "])
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
+        for point in np.unique(points[self._kinds.take(points) == _UNSEEN]).tolist():
+            self._classify(point)
+        kinds = self._kinds.take(points)
+
+        cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)) + 1
+        pieces = np.flatnonzero((kinds[cuts] != _SPACE) & (kinds[cuts] != _IRREGULAR))
+        normal = self._normal.take(points).tobytes().decode("utf-32-le")
+        steps = self._piece_steps(normal, cuts[pieces], cuts[pieces + 1])
+        if len(irregular := np.flatnonzero(kinds == _IRREGULAR)):
+            spaces = np.flatnonzero(kinds == _SPACE)
+            words, word_steps = np.unique(np.searchsorted(spaces, irregular)), cache(self._word_steps)
+            for start, end in zip((spaces[words - 1] + 1).tolist(), spaces[words].tolist()):
+                steps[start:end] = word_steps(joined[start:end])
+        return steps[:-1], list(accumulate(map(len, padded), initial=0))
+
+    def _classify(self, point: int) -> None:
+        """Ask the library, whose version of Unicode may not be Python's, how it treats a character."""
+        normal, category = self._normalize(chr(point)), unicodedata.category(chr(point))
+        joins_its_neighbour = category[0] == "M" or category == "Cn" or 0x1100 <= point <= 0x11FF
+        if joins_its_neighbour or len(normal) != 1:
+            self._kinds[point] = _IRREGULAR
+            return
+        after_letter, doubled = len(self._split("a" + normal)), len(self._split(normal * 2))
+        self._kinds[point] = {0: _SPACE, 1: _LETTER if after_letter == 1 else _OTHER, 2: _DIGIT}[doubled]
+        self._normal[point] = ord(normal)
+
+    def _piece_steps(self, normal: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Run the recurrence on the bytes of the pieces of a normalised text, and sum its steps up by character."""
+        data = np.frombuffer(normal.encode() + b" ", np.uint8)
+        offsets = np.flatnonzero(data >> 6 != 2)
+        counts = np.zeros(len(data) + 1, np.int32)
+        self._recurrence.steps(data, offsets[starts], offsets[ends]).cumsum(dtype=np.int32, out=counts[1:])
+        return np.diff(counts.take(offsets))
+
+    def _word_steps(self, word: str) -> np.ndarray:
+        units, tokens = [], []
+        for number, part in enumerate(self._special.split(word)):
             if number % 2:
-                steps.append(_unit_steps(part, 1))
-            else:
-                steps.append(_NO_STEP.join(map(self._steps.__getitem__, part.replace("\n", " ").split(" "))))
-        return b"".join(steps)
-
-    def _word_steps(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
-            pieces = self._piece.findall(word.lower())
-            return self._piece_steps(word) if pieces == [word] else b"".join(map(self._steps.__getitem__, pieces))
-        if _SPACE.search(word):
-            return _NO_STEP.join(map(self._steps.__getitem__, _SPACE.split(word)))
-
-        normalize = self._tokenizer.normalizer.normalize_str
-        normal = normalize(word)
-        steps = np.zeros(len(normal) + 1, np.int32)
-        for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-            steps[start + 1 : end + 1] = np.frombuffer(self._piece_steps(normal[start:end]), np.int32)
-        units = _units(word, normalize)
-        counts = steps.cumsum()[list(accumulate((len(normalize(unit)) for unit in units), initial=0))]
-        return b"".join(map(_unit_steps, units, np.diff(counts).tolist()))
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """The recurrence. A prefix is encoded in two ways: as the start of a longer piece, and with a word end."""
-        symbols, endings = self._symbols(piece), self._endings
-        last_tokens, open_counts, closed_counts = [""], [0], [0]
-        for end in range(1, len(symbols) + 1):
-            start, missing = end, 2
-            while missing:
-                start -= 1
-                token = symbols[start:end]
-                goes_on, closes = endings[last_tokens[start], token]
-                if goes_on:
-                    last_tokens.append(token)
-                    open_counts.append(open_counts[start] + 1)
-                    missing -= 1
-                if closes:
-                    closed_counts.append(open_counts[start] + 1)
-                    missing -= 1
-        if len(symbols) > len(piece):
-            closed_counts = [closed_counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
-        return array("i", [after - before for before, after in pairwise(closed_counts)]).tobytes()
-
-    def _may_follow(self, pair: tuple[str, str]) -> tuple[bool, bool]:
-        left, right = pair
-        return self._stay_apart(left, right), self._stay_apart(left, right + self._word_end)
-
-    def _stay_apart(self, left: str, right: str, until: float = inf) -> bool:
-        """Whether both tokens form side by side: undo their merges, latest first, and look for one across the gap."""
-        if right not in self._origins:
-            return False
-        while self._merge_ranks.get((left, right), inf) >= until:
-            (left_rank, _, left_tail), (right_rank, right_head, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                until, left = left_rank, left_tail
-            elif right_rank >= 0:
-                # Of two places for the same merge, the left one comes first.
-                until, right = right_rank + 1, right_head
-            else:
-                return True
-        return False
+                units.append(part)
+                tokens.append(1)
+            elif part:
+                normal, own_units = self._normalize(part), _units(part, self._normalize)
+                steps = self._piece_steps(normal, *np.array([span for _, span in self._split(normal)]).T)
+                starts = accumulate((len(self._normalize(unit)) for unit in own_units[:-1]), initial=0)
+                units += own_units
+                tokens += np.add.reduceat(steps, list(starts)).tolist()
+        steps = np.zeros(len(word), np.int32)
+        steps[list(accumulate(map(len, units[:-1]), initial=0))] = tokens
+        return steps
 
 
 def _units(word: str, normalize: Callable[[str], str]) -> list[str]:
@@ -235,8 +185,4 @@ def _units(word: str, normalize: Callable[[str], str]) -> list[str]:
     def split(whole: str, parts: list[str]) -> list[str]:
         return parts if "".join(map(normalize, parts)) == normalize(whole) else [whole]
 
-    return [unit for grapheme in split(word, _GRAPHEME.findall(word)) for unit in split(grapheme, list(grapheme))]
-
-
-def _unit_steps(unit: str, tokens: int) -> bytes:
-    return array("i", [tokens]).tobytes() + _NO_STEP * (len(unit) - 1)
+    return [unit for grapheme in split(word, regex.findall(r"\X", word)) for unit in split(grapheme, list(grapheme))]

@@ -7,15 +7,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from claimloom.llm import queries
-from claimloom.llm.tokens import (
-    DEFAULT_TOKENIZER,
-    PrefixCounter,
-    TotalCounter,
-    truncate,
-    with_prefix_counts,
-    with_token_counts,
-)
+from claimloom.llm import bpe, queries
+from claimloom.llm.tokens import DEFAULT_TOKENIZER, PrefixCounter, truncate, with_prefix_counts, with_token_counts
 from tests.llm.corpus import assert_rows_pass_through, documents, prose, sample_rows, with_odd_rows
 
 FRAGMENTS = [*"aaeinrst'.!<|> \n\t7é漢İΣß \u0085\u001c­\U0001f600", "'re", "'LL", "tion", "The", "</w>", "aaaa"]
@@ -39,7 +32,7 @@ def prefixes(tokenizer):
 
 @pytest.fixture(scope="module")
 def total(tokenizer):
-    counter = TotalCounter(tokenizer.to_str())
+    counter = PrefixCounter(tokenizer.to_str())
     return lambda text: counter.totals([text.encode()])[0][0]
 
 
@@ -59,9 +52,15 @@ def test_any_text_is_exact_wherever_a_budget_can_cut_it(prefixes, total, count,
     assert all(counts[end] == count(text[:end]) for end in range(len(text)) if counts[end + 1] != counts[end])
 
 
+def test_counts_stay_exact_when_the_table_of_moves_is_started_anew(prefixes, count, monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_STATES", 40)
+    text = prose(7, 150)
+    assert prefixes(text) == [count(text[:end]) for end in range(len(text) + 1)]
+
+
 def test_counts_and_truncation_of_odd_rows(spark, count):
-    rows = [(1, "An unbelievable story"), (2, "a<|endoftext|>b <|ENDOFTEXT|>"), (3, prose(1, 30_000)), (4, "ab" * 50_000)]
-    rows = with_odd_rows(rows)
+    rows = [(1, "An unbelievable story"), (2, "a<|endoftext|>b <|ENDOFTEXT|>")]
+    rows = with_odd_rows([*rows, (3, prose(1, 30_000)), (4, "ab" * 50_000)])
     counted = with_token_counts(with_prefix_counts(documents(spark, rows)))
     found = counted.collect()
     assert_rows_pass_through(found, rows)
