@@ -104,7 +104,7 @@ def apply_quality_rules(
 
     rows = rows.withColumns({"base_failed": failed, "distance": F.lit(None).cast("double"), name: point})
     for circle in circles:
-        rows = attach(rows, {"peers": circle}, estimates, narrowest)
+        rows = attach(rows, {"peers": F.when(~F.col("base_failed"), circle)}, estimates, narrowest)
     usual = F.coalesce(F.col("distance") <= math.sqrt(chi_square_quantile(confidence, _SIZE)), F.lit(True))
     return rows.withColumn("kept", ~F.col("base_failed") & usual).drop(name)
 

@@ -4,16 +4,15 @@ import hashlib
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from claimloom.llm import decontamination, queries
 from claimloom.llm.decontamination import cut_benchmark_passages, drop_contaminated, with_contamination
-from tests.llm.corpus import as_table, assert_rows_pass_through, documents, prose, sample_rows, with_odd_rows
+from tests.llm.corpus import ITEMS, as_table, assert_rows_pass_through, documents, prose, sample_rows, with_odd_rows
 
-ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LONG, EXACT = prose(1, 20), prose(2, 13)
-BENCHMARK = [(10, LONG), (9, f"{LONG}!"), (9, LONG), (2, EXACT), (3, "Été, TWO-words"), (4, "..."), (5, None), (None, "x")]
+BENCHMARK = [(10, LONG), (9, f"{LONG}!"), (9, LONG), (2, EXACT)]
+BENCHMARK += [(3, "Été, TWO-words"), (4, "..."), (5, None), (None, "x")]
 ROWS = with_odd_rows(
     [
         (1, f"Intro: {LONG.upper().replace(' ', ', ')}. End"),

@@ -1,11 +1,13 @@
 """The corpus pipeline from end to end: each stage's decisions take effect, and clean documents come through."""
 
+import textwrap
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import as_table, prose
+from tests.llm.corpus import ITEMS, as_table, prose
 
 
 def write_tables(folder, rows, items):
@@ -14,14 +16,14 @@ def write_tables(folder, rows, items):
     for name in ("score", "removed_lines", "fingerprint", "contaminated", "n_tokens", "row"):
         docs = docs.append_column(name, pa.repeat(name, len(docs)))
     pq.write_table(docs, folder / "documents.parquet")
-    pq.write_table(as_table(items, pa.schema({"item_id": pa.int64(), "text": pa.string()})), folder / "benchmark.parquet")
+    pq.write_table(as_table(items, ITEMS), folder / "benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     footer, leaked, wrapped = prose(100, 12), prose(101, 30), prose(102, 400)
     rows = [(number, f"{prose(number, 80)}\n{footer}", "aa", "web") for number in range(8)]
-    rows += [(10, "12345 !!!"), (11, None), (12, wrapped), (13, wrapped.replace(" ", "\n", 200)), rows[3]]
+    rows += [(10, "12345 !!!"), (11, None), (12, wrapped), (13, textwrap.fill(wrapped)), rows[3]]
     rows += [(14, f"{prose(14, 50)} {leaked}"), (None, prose(15, 60))]
     data_dir = write_tables(tmp_path, rows, [(1, leaked)])
     plan = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))

@@ -64,7 +64,8 @@ def test_groups_of_odd_rows(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = prose(1, 30), prose(2, 30), prose(3, 30)
-    rows = [(2, a, "fr"), (2, a, "de"), (2, a.upper()), (7, a), (None, a), (3, b, "fr"), (3, b, "de"), (None, c), (None, c)]
+    rows = [(2, a, "fr"), (2, a, "de"), (2, a.upper()), (7, a), (None, a)]
+    rows += [(3, b, "fr"), (3, b, "de"), (None, c), (None, c)]
     kept = drop_near_duplicates(documents(spark, [*rows, (8, None), (9, "")])).collect()
     assert_rows_pass_through(kept, [(2,), (3,), (None,), (8,)])
     assert [row.lang for row in kept if row.doc_id == 3] == ["de"]
