@@ -14,6 +14,7 @@ from claimloom.llm.jobs import ship_library
 
 # The columns that identify and order documents. See ``document_key``.
 KEY = ["doc", "variant"]
+_NO_ID = 2**63 - 1
 # Texts reach Python code in chunks of about this size, so that the arrays made from them stay small.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 16
@@ -32,11 +33,15 @@ def text_bytes() -> Column:
 def document_key() -> dict[str, Column]:
     """Two numbers that are never null, and that tell documents apart even where ids are repeated or missing."""
     return {
-        "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
+        "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)),
         "variant": F.xxhash64(text_or_empty(), F.isnull("doc_id")),
     }
 
 
+def document_id(doc: Column) -> Column:
+    return F.nullif(doc, F.lit(_NO_ID))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

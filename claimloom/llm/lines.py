@@ -3,13 +3,13 @@
 Lines with equal sets of words are folded into one. The sets are ordered by the rarity of their words, the filters of
 ``set_join`` propose candidates, and Jaccard similarity is verified on the words themselves.
 
-One earlier match is enough to remove a line, so a large group of near copies is not expanded into all its pairs. A first
-pass tries only a few candidates per line, within slices of the longer posting lists. The lines that it leaves
+One earlier match is enough to remove a line, so a large group of near copies is not expanded into all its pairs. A
+first pass tries only a few candidates per line, within slices of the longer posting lists. The lines that it leaves
 undecided are then compared with all their candidates, in tiles of bounded size. The result is exact, short of
 collisions of 64-bit hashes.
 """
 
-import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -24,6 +24,7 @@ from claimloom.llm.documents import (
     KEY,
     as_lists,
     attach,
+    document_id,
     document_key,
     let,
     named,
@@ -40,6 +41,8 @@ from claimloom.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PLACE = [*KEY, "number"]
+# The table of word counts is shuffled and summed in pages of this many slots.
+_PAGE_SLOTS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -88,16 +91,26 @@ def remove_similar_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFr
 
 @stored
 def similar_line_pairs(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFrame:
-    """The whole join: every match between two different sets of words, each set named by the first line that has it.
+    """The whole join, without expanding copies into all their pairs.
 
-    Returns ``doc_id`` and ``line_number``, ``earlier_doc_id`` and ``earlier_line_number``, and ``similarity``.
+    The first line with a set of words stands for that set. Each later line with the set is paired with it, at
+    similarity 1, and so are the first lines of any two sets that match. Returns ``doc_id`` and ``line_number``,
+    ``earlier_doc_id`` and ``earlier_line_number``, and ``similarity``.
     """
-    sets = _distinct_sets(docs, join)
-    ids = docs.select(*named(document_key()), "doc_id").distinct()
-    places = sets.join(ids, KEY).select("line", "doc_id", F.col("number").alias("line_number"))
-    pairs = lookup(_matches(docs, sets, join, every_pair=True), places, "line")
-    return lookup(pairs, places.toDF("partner", "earlier_doc_id", "earlier_line_number"), "partner").select(
-        "doc_id", "line_number", "earlier_doc_id", "earlier_line_number", "similarity"
+    described = _described_lines(docs, join)
+    sets = _distinct_sets(described)
+    firsts = sets.select("digest", "line", F.struct(*_PLACE).alias("place"))
+    earlier = firsts.toDF("digest", "partner", "earlier")
+    near = _matches(docs, sets, join, every_pair=True)
+    near = lookup(lookup(near, firsts.drop("digest"), "line"), earlier, "partner")
+    copies = lookup(described.select("digest", F.struct(*_PLACE).alias("place")).distinct(), earlier, "digest")
+    copies = copies.filter("place != earlier").withColumn("similarity", F.lit(1.0))
+    return near.unionByName(copies, allowMissingColumns=True).select(
+        document_id(F.col("place.doc")).alias("doc_id"),
+        F.col("place.number").alias("line_number"),
+        document_id(F.col("earlier.doc")).alias("earlier_doc_id"),
+        F.col("earlier.number").alias("earlier_line_number"),
+        "similarity",
     )
 
 
@@ -106,40 +119,44 @@ def _split_lines() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    keyed = docs.select(*named(document_key()), "text")
-    return keyed.select(*KEY, F.posexplode(_split_lines()).alias("number", "text"))
+    """The key is bound first, or Spark would hash the whole text again for each of its lines."""
+
+    def numbered(key: Column) -> Column:
+        return F.transform(_split_lines(), lambda line, number: F.struct(*(key[name] for name in KEY), number, line))
+
+    return docs.select(F.inline(let(F.struct(*named(document_key())), numbered))).toDF(*_PLACE, "text")
 
 
 @stored
 def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
-    sets = _distinct_sets(docs, join)
+    sets = _distinct_sets(_described_lines(docs, join))
     matched = _matches(docs, sets, join, every_pair=False).select("line").distinct()
     return sets.join(matched, "line", "left_anti").groupBy(*KEY).agg(F.collect_list("number").alias("numbers"))
 
 
-@stored
-def _distinct_sets(docs: DataFrame, join: LineJoin) -> DataFrame:
-    """Each set of words with its first place, and a number ``line`` that ascends with that place."""
+def _described_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, join.count_bits))
     schema = "digest long, size int, skipped int, prefix array<int>, sketch binary"
     described = with_text_results(_lines(docs), schema, lambda: partial(_describe, join, frequencies.value))
-    firsts = (
-        described.filter("size > 0")
-        .groupBy("digest", "size", "skipped", "prefix", "sketch")
-        .agg(F.min(F.struct(*_PLACE)).alias("place"))
-        .select("place.*", "size", "skipped", "prefix", "sketch")
-    )
-    return firsts.orderBy(*_PLACE).withColumn("line", F.monotonically_increasing_id())
+    return described.filter("size > 0").drop("text")
+
+
+@stored
+def _distinct_sets(described: DataFrame) -> DataFrame:
+    """Each set of words with its first place, and a number ``line`` that ascends with that place."""
+    description = described.drop(*_PLACE).columns
+    firsts = described.groupBy(*description).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return firsts.select("first.*", *description).orderBy(*_PLACE).withColumn("line", F.monotonically_increasing_id())
 
 
 def _frequency_classes(docs: DataFrame, count_bits: int) -> np.ndarray:
     """For each hash slot, how often its words occur in the corpus, on a logarithmic scale. 0 means at most once."""
     ship_library(docs.sparkSession)
-    counts = docs.select(text_bytes()).mapInArrow(partial(_count_words, count_bits), "slot int, count long")
-    grade = F.least(F.ceil(4 * F.log2(F.sum("count"))), F.lit(127)).cast("byte")
-    graded = counts.groupBy("slot").agg(grade.alias("grade")).filter("grade > 0").toArrow()
+    pages = docs.select(text_bytes()).mapInArrow(partial(_count_words, count_bits), "page long, counts binary")
+    graded = pages.repartition("page").mapInArrow(_grade_pages, "page long, grades binary")
     classes = np.zeros(1 << count_bits, np.uint8)
-    classes[graded["slot"].to_numpy()] = graded["grade"].to_numpy()
+    for page, grades in graded.collect():
+        classes[page : page + _PAGE_SLOTS] = np.frombuffer(grades, np.uint8)
     return classes
 
 
@@ -148,12 +165,22 @@ def _slots(hashes: np.ndarray, count_bits: int) -> np.ndarray:
 
 
 def _count_words(count_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << count_bits, np.int64)
+    counts = np.zeros(1 << count_bits, np.float32)
     for batch in batches:
         for texts in text_chunks(batch[0]):
-            np.add.at(counts, _slots(split_words(texts, BETWEEN_SPACES).hashes(), count_bits), 1)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": used.astype(np.int32), "count": counts[used]})
+            np.add.at(counts, _slots(split_words(texts, BETWEEN_SPACES).hashes(), count_bits), np.float32(1))
+    pages = range(0, len(counts), _PAGE_SLOTS)
+    yield pa.record_batch({"page": pages, "counts": [counts[page : page + _PAGE_SLOTS].tobytes() for page in pages]})
+
+
+def _grade_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(np.float64)
+    for batch in batches:
+        for page, counts in zip(batch["page"].to_pylist(), batch["counts"]):
+            totals[page] += np.frombuffer(counts.as_buffer(), np.float32)
+    for page, counts in totals.items():
+        grades = np.ceil(4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
+        yield pa.record_batch({"page": [page], "grades": [grades.tobytes()]})
 
 
 def _describe(join: LineJoin, frequencies: np.ndarray, lines: list[bytes]) -> tuple:
@@ -180,7 +207,8 @@ def _matches(docs: DataFrame, sets: DataFrame, join: LineJoin, every_pair: bool)
     postings = (
         sets.select("*", F.posexplode("prefix").alias("place", "token"))
         .select("token", "line", "size", F.expr("skipped + place").alias("position"), "sketch")
-        .orderBy("token", "line")
+        .repartitionByRange("token", "line")
+        .sortWithinPartitions("token")
     )
     search = partial(first_candidates, join.fraction, join.quota, join.slice_rows)
     tried = materialize(postings.mapInArrow(search, f"{POSTING}, partners array<long>, open boolean, carried boolean"))
@@ -213,9 +241,12 @@ def _tiles(probes: DataFrame, index: DataFrame, slice_rows: int) -> DataFrame:
 def _words(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct ``words`` of each wanted ``line``, joined by spaces."""
     places = sets.join(wanted.toDF("line").distinct(), "line", "left_semi").select(*_PLACE, "line")
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_join(F.array_distinct(F.regexp_extract_all(lower, F.lit(_WORD), 0)), " ")
-    return lookup(_lines(docs), places, _PLACE, "inner").dropDuplicates(["line"]).select("line", words.alias("words"))
+    lines = lookup(_lines(docs), places, _PLACE, "inner").select("line", "text").distinct()
+    return with_text_results(lines, "words string", lambda: _distinct_words).drop("text")
+
+
+def _distinct_words(lines: list[bytes]) -> list[list[str]]:
+    return [[b" ".join(dict.fromkeys(line.lower().split())).decode(errors="backslashreplace") for line in lines]]
 
 
 def _verify(candidates: DataFrame, words: DataFrame, join: LineJoin) -> DataFrame:

@@ -35,15 +35,15 @@ def sketches(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Ar
     """
     words = np.minimum(2 ** np.ceil(np.log2(np.maximum(sizes / 48, 1))), _MAX_SKETCH_WORDS).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(8 * words)])
-    flips = np.bincount(8 * offsets[owners] + (hashes.view(np.int64) & 64 * words[owners] - 1), minlength=8 * offsets[-1])
-    content = np.packbits(flips.astype(np.uint8) & 1)
+    bits = 8 * offsets[owners] + (hashes.view(np.int64) & 64 * words[owners] - 1)
+    content = np.packbits(np.bincount(bits, minlength=8 * offsets[-1]).astype(np.uint8) & 1)
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
 def first_candidates(
     threshold: Fraction, quota: int, slice_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Give each of the postings, which are sorted by token and line, its first ``quota`` earlier ``partners``.
+    """Give each of the postings, which are sorted by token, its first ``quota`` earlier ``partners``.
 
     A long list is searched in slices of ``slice_rows``. A posting is ``open`` if it may have more partners, and
     ``carried`` if an open posting may need it. Postings with nothing to report are left out.
@@ -51,13 +51,16 @@ def first_candidates(
     for block in _blocks(batches):
         tokens = block["token"].to_numpy()
         lists = np.cumsum(np.concatenate([[0], tokens[1:] != tokens[:-1]]))
+        block = block.take(np.lexsort([block["line"].to_numpy(), lists]))
         places = places_in_groups(np.bincount(lists))
-        found = [_earliest(pairs, quota + 1) for pairs in _candidates(block, np.cumsum(places % slice_rows == 0), threshold)]
-        pairs = _earliest(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), quota + 1)
-
-        # The first list of a block may have begun in another, and the last may go on.
-        unsure = (np.bincount(pairs[0], minlength=len(block)) > quota) | (places >= slice_rows) | (lists == 0)
-        carried = (np.bincount(lists, unsure) > 0)[lists] | (lists == lists[-1])
+        steps = _candidates(block, np.cumsum(places % slice_rows == 0), threshold)
+        found = [np.zeros((2, 0), np.int64), *(_earliest(pairs, quota + 1) for pairs in steps)]
+        pairs = _earliest(np.concatenate(found, axis=1), quota + 1)
+
+        # The first and the last list of a block may have more postings in other blocks.
+        cut = (places >= slice_rows) | (lists == 0) | (lists == lists[-1])
+        unsure = cut | (np.bincount(pairs[0], minlength=len(block)) > quota)
+        carried = (np.bincount(lists, unsure) > 0)[lists]
         later, earlier = _earliest(pairs, quota)
         block = block.append_column("partners", as_lists(later, block["line"].take(earlier), len(block)))
         block = block.append_column("open", pa.array(unsure)).append_column("carried", pa.array(carried))

@@ -66,7 +66,8 @@ def assert_equals_brute_force(spark, rows, join):
 
 def test_odd_rows(spark):
     long = prose(1, 40_000)
-    rows = [(1, "a b c d\n\n \nA  b\tc d d\r\n"), (2, "É\né\na b c"), (3, "a b c d e\na b c d e f"), (4, long), (5, f"{long} x")]
+    rows = [(1, "a b c d\n\n \nA  b\tc d d\r\n"), (2, "É\né\na b c"), (3, "a b c d e\na b c d e f")]
+    rows += [(4, long), (5, f"{long} x")]
     assert_equals_brute_force(spark, with_odd_rows([*rows, (6, "same\n" * 70_000)]), LineJoin())
 
 
@@ -76,13 +77,16 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, many_task
 
 
 def test_the_whole_join_equals_brute_force(spark):
-    rows, firsts = edited_documents(2), {}
+    rows, firsts, copies = edited_documents(2), {}, []
     for doc_id, text in rows:
         for number, line in enumerate(text.split("\n")):
+            if line and word_set(line) in firsts:
+                copies.append((doc_id, number, *firsts[word_set(line)], 1))
             firsts.setdefault(word_set(line), (doc_id, number))
-    expected = [(*firsts[b], *firsts[a], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2) if similar(a, b, 0.8)]
+    matches = [(a, b) for a, b in combinations(firsts, 2) if similar(a, b, 0.8)]
+    expected = [(*firsts[b], *firsts[a], len(a & b) / len(a | b)) for a, b in matches]
     found = similar_line_pairs(documents(spark, rows), LineJoin(slice_rows=20)).collect()
-    assert len(expected) > 500 and sorted(found) == sorted(expected)
+    assert len(expected) > 500 and sorted(found) == sorted(expected + copies)
 
 
 def test_a_group_of_near_copies_is_not_expanded_into_all_pairs():
