@@ -19,11 +19,11 @@ LABELS = {ClaimStatus.ZERO_PAID: 1, ClaimStatus.PAID: 0}
 FILING_LIMITS = (30, 60, 90, 180)
 
 DENIAL_MODEL = RiskModel(
+    key=("clcl_id",),
     stratum="network",
     categories=("prpr_id",),
     measurements=("hospital", "no_charge", "log_charge", *(f"filed_after_{days}" for days in FILING_LIMITS)),
     detail_categories=("proc_cd", "diag_cd"),
-    key="clcl_id",
 )
 
 

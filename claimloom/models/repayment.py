@@ -18,6 +18,7 @@ from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import RECEIVABLE_KEY
 
 REPAYMENT_MODEL = RiskModel(
+    key=RECEIVABLE_KEY,
     stratum="kind",
     categories=("prpr_id",),
     measurements=("log_amount", "hospital", "out_of_network", "va", "gets_letters"),

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from claimloom.functions.columns import translate_code
 from claimloom.models.store import ModelFolder
@@ -21,7 +21,9 @@ from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import LONG, TEXT, Table
 
-EFFECTS = Table("effects", dict(category=TEXT, value=TEXT, rows=LONG, excess=DoubleType()))
+# The rows of each value and their summed excess: first without each fold in turn, and last over all folds.
+EFFECTS = Table("effects", dict(category=TEXT, value=TEXT, rows=ArrayType(LONG), excess=ArrayType(DoubleType())))
+_FOLDS = 5
 
 # An effect is computed as if its provider or code had this many further, perfectly ordinary rows.
 _SHRINKAGE = 20
@@ -35,15 +37,16 @@ _SCORE_STEPS = 10_000
 class RiskModel:
     """Names the columns of the examples. Their outcome is in ``label``: 1, 0, or null where it is not known yet."""
 
+    # The columns that identify an example.
+    key: Sequence[str]
     # A text column with a handful of values that is never null. Its rates are the yardstick for the model.
     stratum: str
     # Text columns with any number of values.
     categories: Sequence[str]
     # Numeric or boolean columns; null counts as 0.
     measurements: Sequence[str]
-    # Text columns of the ``details``, a table with any number of rows per example, and the column that joins the two.
+    # Text columns of the ``details``, a table with any number of rows per key.
     detail_categories: Sequence[str] = ()
-    key: str | None = None
 
     def train(self, examples: DataFrame, folder: ModelFolder, details: DataFrame | None = None) -> None:
         """Learn from labelled examples and save the model. The examples are read several times, so materialize them."""
@@ -53,11 +56,13 @@ class RiskModel:
         rates = {"overall": overall, "strata": {name: hits / count for name, count, hits in sorted(strata)}}
 
         labelled = examples.withColumn("excess", (F.col("label") - self._stratum_rate(rates)).cast("decimal(8,6)"))
-        outcomes = _by_category(labelled, self.categories, "excess")
+        outcomes = _by_category(labelled, self.categories, *self.key, "excess")
         if self.detail_categories:
-            outcomes = outcomes.unionByName(self._detail_values(labelled, details, "excess").drop(self.key))
+            outcomes = outcomes.unionByName(self._detail_values(labelled, details, "excess"))
+        others = [F.when(self._fold != fold, F.col("excess")) for fold in range(_FOLDS + 1)]
         effects = outcomes.groupBy("category", "value").agg(
-            F.count("*").alias("rows"), F.sum("excess").cast("double").alias("excess")
+            F.array(*map(F.count, others)).alias("rows"),
+            F.array(*map(F.sum, others)).cast("array<double>").alias("excess"),
         )
         folder.save_table(EFFECTS, effects)
 
@@ -77,6 +82,10 @@ class RiskModel:
         described = self._with_features(examples, details, model["rates"], folder, training=False)
         return described.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
+    @property
+    def _fold(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(_FOLDS))
+
     @property
     def _features(self) -> list[str]:
         effects = (f"{name}_effect" for name in self.categories)
@@ -94,8 +103,8 @@ class RiskModel:
 
     def _detail_values(self, examples: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
         """Each value that the details of an example have, once, with these columns of the example."""
-        values = _by_category(details, self.detail_categories, self.key).distinct()
-        return lookup(values, examples.select(self.key, *columns), self.key, "inner")
+        values = _by_category(details, self.detail_categories, *self.key).distinct()
+        return lookup(values, examples.select(*self.key, *columns), self.key, "inner")
 
     def _stratum_rate(self, rates: dict) -> Column:
         overall = F.lit(rates["overall"])
@@ -105,12 +114,11 @@ class RiskModel:
         self, examples: DataFrame, details: DataFrame | None, rates: dict, folder: ModelFolder, training: bool
     ) -> DataFrame:
         measured = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.measurements}
-        rows = measured_rows = examples.withColumns({**measured, "stratum_rate": self._stratum_rate(rates)})
-        excess, count = F.col("excess"), F.col("rows")
-        if training:
-            # A training row must not see its own outcome in its effects, as no scored row can.
-            excess, count = excess - (F.col("label") - F.col("stratum_rate")), count - 1
-        effect = F.coalesce(F.round(excess / (count + _SHRINKAGE), 6), F.lit(0.0))
+        rows = examples.withColumns({**measured, "stratum_rate": self._stratum_rate(rates)})
+        # A training row must not see its own outcome in its effects, as no scored row can. Leaving out only that row
+        # would give its outcome away too, so its whole fold is left out.
+        fold = self._fold if training else _FOLDS
+        effect = F.coalesce(F.round(F.col("excess")[fold] / (F.col("rows")[fold] + _SHRINKAGE), 6), F.lit(0.0))
         effects = folder.load_table(EFFECTS)
         for name in self.categories:
             own = effects.filter(F.col("category") == name).select(F.col("value").alias(name), "rows", "excess")
@@ -118,17 +126,17 @@ class RiskModel:
         if not self.detail_categories:
             return rows
         summaries = (
-            lookup(self._detail_values(measured_rows, details, "label", "stratum_rate"), effects, ["category", "value"])
+            lookup(self._detail_values(examples, details), effects, ["category", "value"])
             .withColumn("effect", effect)
-            .groupBy(self.key)
+            .groupBy(*self.key)
             .agg(*(summary.alias(name) for name, summary in self._detail_effects.items()))
         )
-        return rows.join(summaries, self.key, "left").fillna(0.0, list(self._detail_effects))
+        return rows.join(summaries, list(self.key), "left").fillna(0.0, list(self._detail_effects))
 
 
-def _by_category(rows: DataFrame, categories: Sequence[str], kept: str) -> DataFrame:
+def _by_category(rows: DataFrame, categories: Sequence[str], *kept: str) -> DataFrame:
     values = F.create_map(*(part for name in categories for part in (F.lit(name), F.col(name))))
-    return rows.select(F.explode(values).alias("category", "value"), kept).dropna()
+    return rows.select(F.explode(values).alias("category", "value"), *kept).dropna(subset="value")
 
 
 def ranking_quality(scored: DataFrame) -> dict:
