@@ -3,11 +3,14 @@
 import hashlib
 import re
 
+import duckdb
 import numpy as np
 import pytest
 
 from claimloom.llm import decontamination, queries
 from claimloom.llm.decontamination import cut_benchmark_passages, drop_contaminated, with_contamination
+from claimloom.llm.queries_sql import BENCHMARK_CONTAMINATION
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ITEMS, as_table, assert_rows_pass_through, documents, prose, sample_rows, with_odd_rows
 
 LONG, EXACT = prose(1, 20), prose(2, 13)
@@ -90,5 +93,10 @@ def test_the_query_on_the_sample(spark, sample_dir):
         n_words, n_hit, ids, contaminated = overlap(text)
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         expected.append((doc_id, n_words, n_hit, len(ids), digest, contaminated))
-    assert sorted(queries.benchmark_contamination(spark, sample_dir).collect()) == sorted(expected)
-    assert any(row[-1] for row in expected)
+    found = queries.benchmark_contamination(spark, sample_dir)
+    assert sorted(found.collect()) == sorted(expected) and any(row[-1] for row in expected)
+
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        assert_same_rows(found.toArrow(), connection.sql(BENCHMARK_CONTAMINATION).to_arrow_table())
