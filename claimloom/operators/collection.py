@@ -27,7 +27,7 @@ from claimloom.functions.receivables import (
     is_collectable_kind,
     is_hold,
 )
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, named_by
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.tables import CASE_EVENTS, CLOSED, LETTERS, MAILING_COLUMNS, OPEN, RECEIVABLE_KEY
 from claimloom.sources.warnings import nested_warnings
@@ -75,7 +75,8 @@ class Period:
 
 def with_receivables(cases: DataFrame, receivables: DataFrame) -> DataFrame:
     """The start of a worklist: each case with its payee, claim and, as ``receivable``, current status and balance."""
-    return cases.join(receivables.select(*RECEIVABLE_KEY, *_receivable_facts()), list(RECEIVABLE_KEY), "left")
+    facts = named_by(receivables, cases, RECEIVABLE_KEY).select(*RECEIVABLE_KEY, *_receivable_facts())
+    return cases.join(facts, list(RECEIVABLE_KEY), "left")
 
 
 def eligible_receivables(receivables: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -86,7 +87,7 @@ def eligible_receivables(receivables: DataFrame, rules: Rules = STANDARD_RULES)
 
 def add_new_debts(worklist: DataFrame, eligible: DataFrame, cases: DataFrame) -> DataFrame:
     """Add a row without a status for each eligible receivable that has never had a case."""
-    uncased = eligible.join(cases.select(*RECEIVABLE_KEY), list(RECEIVABLE_KEY), "left_anti")
+    uncased = eligible.join(named_by(cases, eligible, RECEIVABLE_KEY), list(RECEIVABLE_KEY), "left_anti")
     added = uncased.select(*RECEIVABLE_KEY, "acpr_create_dt", "acpr_net_amt", *_receivable_facts())
     return worklist.unionByName(added, allowMissingColumns=True)
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a key is hot."""
+"""Joins that stay balanced when a key is hot, and cheap when a batch meets years of history."""
 
 from collections.abc import Sequence
 
@@ -27,3 +27,12 @@ def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: st
 def merge_rows(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changed``, plus the ``stored`` rows whose key is not among them."""
     return changed.unionByName(stored.join(changed.select(*key), list(key), "left_anti"))
+
+
+def named_by(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose key occurs in ``batch``.
+
+    In an anti or outer join Spark cannot broadcast the batch, and would shuffle all of history. In this semi join it
+    can, if it finds the batch small; otherwise the join that follows reuses the shuffle.
+    """
+    return history.join(batch.select(*key), list(key), "left_semi")

@@ -11,7 +11,7 @@ from claimloom.functions.dates import moment
 from claimloom.functions.identifiers import receivable_id
 from claimloom.functions.money import money, no_money, or_zero, percent_of, total
 from claimloom.functions.text import code_key, cut
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, named_by
 from claimloom.sources.tables import PAYMENT_OUTCOMES, RECEIVABLE_KEY
 
 EXPLANATION_CODE_WIDTH = 3
@@ -106,7 +106,7 @@ def flag_key_conflicts(opened: DataFrame, receivables: DataFrame, first_request_
     A receivable id leaves out the year and month of its claim, so two claims can produce the same key. With
     ``first_request_wins`` the earliest of them takes it, as it would if the requests came one at a time.
     """
-    stored = receivables.select(*RECEIVABLE_KEY, F.lit(True).alias("_stored"))
+    stored = named_by(receivables, opened, RECEIVABLE_KEY).select(*RECEIVABLE_KEY, F.lit(True).alias("_stored"))
     # Claim ids are unique, so a key has at most one new row per year and month.
     rivals = Window.partitionBy(*RECEIVABLE_KEY)
     contenders = F.count("*").over(rivals.orderBy("request_id") if first_request_wins else rivals)
@@ -130,6 +130,7 @@ def payment_outcomes(requests: DataFrame, claims: DataFrame, settled: DataFrame)
     """The answer to each request: paid, with the amounts; refused, as its claim is paid already; or unknown claim."""
     calls = requests.select("request_id", "clcl_id").distinct()
     calls = calls.join(settled.drop("clcl_id"), "request_id", "left")
-    calls = lookup(calls, claims.select("clcl_id", F.lit(True).alias("_known")), "clcl_id")
+    known = named_by(claims, requests, ["clcl_id"]).select("clcl_id", F.lit(True).alias("_known"))
+    calls = lookup(calls, known, "clcl_id")
     outcome = F.when(F.isnotnull("clcl_cur_sts"), PAID).when(F.col("_known"), REFUSED).otherwise(UNKNOWN_CLAIM)
     return calls.withColumn("outcome", outcome).select(*PAYMENT_OUTCOMES.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.codes import ClaimStatus
 from claimloom.functions.columns import count_or_zero
 from claimloom.operators.intake import staged_lines
+from claimloom.operators.joins import named_by
 from claimloom.operators.rejects import is_rejected, reject_reason
 from claimloom.sources.tables import CLAIM_LINES, CLAIMS, LINE_KEY, STAGED_CLAIMS, SUBMISSION_OUTCOMES, Table
 
@@ -26,14 +27,16 @@ def adjudicated_status() -> Column:
 
 def promote_claims(checked: DataFrame, claims: DataFrame) -> DataFrame:
     """The core headers of the accepted claims that ``claims`` lacks."""
-    absent = checked.filter(is_accepted()).join(claims.select("clcl_id"), "clcl_id", "left_anti")
+    accepted = checked.filter(is_accepted())
+    absent = accepted.join(named_by(claims.select("clcl_id"), accepted, CLAIMS.key), "clcl_id", "left_anti")
     return _as_unpaid(absent, CLAIMS, "clcl_cur_sts")
 
 
 def promote_lines(checked: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """The core lines of the accepted claims that ``claim_lines`` lacks, whether or not their header is in core."""
-    lines = staged_lines(checked.filter(is_accepted()))
-    absent = lines.join(claim_lines.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    accepted = checked.filter(is_accepted())
+    present = named_by(claim_lines.select(*LINE_KEY), accepted, CLAIMS.key)
+    absent = staged_lines(accepted).join(present, list(LINE_KEY), "left_anti")
     return _as_unpaid(absent, CLAIM_LINES, "cdml_cur_sts")
 
 
@@ -44,7 +47,7 @@ def purge_staging(checked: DataFrame) -> DataFrame:
 
 def promotion_outcomes(checked: DataFrame, claims: DataFrame, added_lines: DataFrame) -> DataFrame:
     """Each checked claim with its ``outcome``, final status and ``lines_added``. ``claims`` is core before the load."""
-    core = claims.select("clcl_id", F.struct("clcl_cur_sts").alias("_core"))
+    core = named_by(claims, checked, CLAIMS.key).select("clcl_id", F.struct("clcl_cur_sts").alias("_core"))
     line_counts = added_lines.groupBy("clcl_id").agg(F.count("*").cast("int").alias("lines_added"))
     known = is_accepted() & F.isnotnull("_core")
     outcome = F.when(known, "already in core").when(is_accepted(), "promoted").when(is_rejected(), "rejected")

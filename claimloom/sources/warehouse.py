@@ -162,6 +162,8 @@ class Warehouse:
             rows = rows.unionByName(_placed(table, change.unchanged), allowMissingColumns=True)
         batch, observation = self._reserve_batch(table), Observation()
         writer = rows.observe(observation, F.count("_changed").alias("rows")).write.options(**table.options)
+        # The pointer says that a batch is complete, so it needs no marker file.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.save(self._batch_folder(table, batch), table.format, "append", table.partition_columns)
         return Written(table, batch, observation.get["rows"], change)
 
