@@ -17,6 +17,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from claimloom.llm.documents import (
     with_text_results,
 )
 from claimloom.llm.jobs import ship_library, stored
-from claimloom.llm.set_join import POSTING, all_candidates, first_candidates, sketches, times_up
+from claimloom.llm.set_join import BUNDLE, TRIED, all_candidates, bundle_postings, first_candidates, sketches, times_up
 from claimloom.llm.words import BETWEEN_SPACES, places_in_groups, scramble, split_words
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
@@ -43,6 +45,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _PLACE = [*KEY, "number"]
 # The table of word counts is shuffled and summed in pages of this many slots.
 _PAGE_SLOTS = 1 << 14
+_BUCKET_POSTINGS = 30_000
+# A word that occurs in more slices than this is scattered over several buckets.
+_BUCKET_SLICES = 64
+_DESCRIPTION = {"digest": "long", "size": "int", "skipped": "int", "prefix": "array<int>", "sketch": "binary"}
 
 
 @dataclass(frozen=True)
@@ -97,11 +103,12 @@ def similar_line_pairs(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFram
     similarity 1, and so are the first lines of any two sets that match. Returns ``doc_id`` and ``line_number``,
     ``earlier_doc_id`` and ``earlier_line_number``, and ``similarity``.
     """
-    described = _described_lines(docs, join)
+    frequencies = _frequency_classes(docs, join.count_bits)
+    described = _described_lines(docs, frequencies, join)
     sets = _distinct_sets(described)
     firsts = sets.select("digest", "line", F.struct(*_PLACE).alias("place"))
     earlier = firsts.toDF("digest", "partner", "earlier")
-    near = _matches(docs, sets, join, every_pair=True)
+    near = _matches(docs, sets, frequencies, join, every_pair=True)
     near = lookup(lookup(near, firsts.drop("digest"), "line"), earlier, "partner")
     copies = lookup(described.select("digest", F.struct(*_PLACE).alias("place")).distinct(), earlier, "digest")
     copies = copies.filter("place != earlier").withColumn("similarity", F.lit(1.0))
@@ -119,37 +126,33 @@ def _split_lines() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The key is bound first, or Spark would hash the whole text again for each of its lines."""
-
-    def numbered(key: Column) -> Column:
-        return F.transform(_split_lines(), lambda line, number: F.struct(*(key[name] for name in KEY), number, line))
-
-    return docs.select(F.inline(let(F.struct(*named(document_key())), numbered))).toDF(*_PLACE, "text")
+    """The key comes out of a generator of its own, or Spark would hash the whole text again for each of its lines."""
+    keyed = docs.select(F.inline(F.array(F.struct(*named(document_key())))), "text")
+    return keyed.select(*KEY, F.posexplode(_split_lines()).alias("number", "text"))
 
 
 @stored
 def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
-    sets = _distinct_sets(_described_lines(docs, join))
-    matched = _matches(docs, sets, join, every_pair=False).select("line").distinct()
+    frequencies = _frequency_classes(docs, join.count_bits)
+    sets = _distinct_sets(_described_lines(docs, frequencies, join))
+    matched = _matches(docs, sets, frequencies, join, every_pair=False).select("line").distinct()
     return sets.join(matched, "line", "left_anti").groupBy(*KEY).agg(F.collect_list("number").alias("numbers"))
 
 
-def _described_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
-    frequencies = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, join.count_bits))
-    schema = "digest long, size int, skipped int, prefix array<int>, sketch binary"
-    described = with_text_results(_lines(docs), schema, lambda: partial(_describe, join, frequencies.value))
-    return described.filter("size > 0").drop("text")
+def _described_lines(docs: DataFrame, frequencies: Broadcast, join: LineJoin) -> DataFrame:
+    schema = ", ".join(["doc long, variant long, number int", *map(" ".join, _DESCRIPTION.items())])
+    texts = docs.select(*named(document_key()), text_bytes().alias("text"))
+    return texts.mapInArrow(partial(_describe_texts, join, frequencies), schema).filter("size > 0")
 
 
 @stored
 def _distinct_sets(described: DataFrame) -> DataFrame:
     """Each set of words with its first place, and a number ``line`` that ascends with that place."""
-    description = described.drop(*_PLACE).columns
-    firsts = described.groupBy(*description).agg(F.min(F.struct(*_PLACE)).alias("first"))
-    return firsts.select("first.*", *description).orderBy(*_PLACE).withColumn("line", F.monotonically_increasing_id())
+    firsts = described.groupBy(*_DESCRIPTION).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return firsts.select("first.*", *_DESCRIPTION).orderBy(*_PLACE).withColumn("line", F.monotonically_increasing_id())
 
 
-def _frequency_classes(docs: DataFrame, count_bits: int) -> np.ndarray:
+def _frequency_classes(docs: DataFrame, count_bits: int) -> Broadcast:
     """For each hash slot, how often its words occur in the corpus, on a logarithmic scale. 0 means at most once."""
     ship_library(docs.sparkSession)
     pages = docs.select(text_bytes()).mapInArrow(partial(_count_words, count_bits), "page long, counts binary")
@@ -157,7 +160,7 @@ def _frequency_classes(docs: DataFrame, count_bits: int) -> np.ndarray:
     classes = np.zeros(1 << count_bits, np.uint8)
     for page, grades in graded.collect():
         classes[page : page + _PAGE_SLOTS] = np.frombuffer(grades, np.uint8)
-    return classes
+    return docs.sparkSession.sparkContext.broadcast(classes)
 
 
 def _slots(hashes: np.ndarray, count_bits: int) -> np.ndarray:
@@ -183,6 +186,17 @@ def _grade_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page": [page], "grades": [grades.tobytes()]})
 
 
+def _describe_texts(join: LineJoin, frequencies: Broadcast, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in docs:
+        lines = pc.split_pattern(batch["text"], "\n")
+        numbers = pa.array(places_in_groups(lines.value_lengths().to_numpy()), pa.int32())
+        places = batch.select(KEY).take(lines.value_parent_indices()).append_column("number", numbers)
+        for chunk in text_chunks(lines.flatten()):
+            columns = [*places[: len(chunk)].columns, *_describe(join, frequencies.value, chunk)]
+            yield pa.record_batch(columns, [*_PLACE, *_DESCRIPTION])
+            places = places[len(chunk) :]
+
+
 def _describe(join: LineJoin, frequencies: np.ndarray, lines: list[bytes]) -> tuple:
     """What the join needs of each line's set. Words that occur only once lead the prefix and are ``skipped``."""
     words = split_words(lines, BETWEEN_SPACES)
@@ -198,34 +212,41 @@ def _describe(join: LineJoin, frequencies: np.ndarray, lines: list[bytes]) -> tu
     np.add.at(digests, owners, scramble(hashes))
     posted = (places_in_groups(sizes) <= (sizes - times_up(sizes, join.fraction))[owners]) & (rarity > 0)
     prefixes = as_lists(owners[posted], (hashes[posted] >> 32).astype(np.int32), len(lines))
-    skipped = np.bincount(owners[rarity == 0], minlength=len(lines))
-    return digests.view(np.int64), sizes, skipped, prefixes, sketches(owners, hashes, sizes)
+    skipped = np.bincount(owners[rarity == 0], minlength=len(lines)).astype(np.int32)
+    sketched = sketches(owners, hashes, sizes).cast(pa.binary())
+    return digests.view(np.int64), sizes.astype(np.int32), skipped, prefixes, sketched
+
 
+def _bucket_parts(join: LineJoin, frequencies: Broadcast, tokens: np.ndarray) -> np.ndarray:
+    """A token is the upper half of its word's hash, and has no more postings than that word has occurrences."""
+    parts = np.ceil(2 ** (np.arange(256) / 4) / (_BUCKET_SLICES * join.slice_rows)).astype(np.int64)
+    return parts[frequencies.value[_slots(tokens.astype(np.uint64) << 32, join.count_bits)]]
 
-def _matches(docs: DataFrame, sets: DataFrame, join: LineJoin, every_pair: bool) -> DataFrame:
+
+def _matches(docs: DataFrame, sets: DataFrame, frequencies: Broadcast, join: LineJoin, every_pair: bool) -> DataFrame:
     """Verified rows of ``line``, earlier ``partner`` and ``similarity``: at least one for each line that has any."""
-    postings = (
-        sets.select("*", F.posexplode("prefix").alias("place", "token"))
-        .select("token", "line", "size", F.expr("skipped + place").alias("position"), "sketch")
-        .repartitionByRange("token", "line")
-        .sortWithinPartitions("token")
+    buckets = (sets.agg(F.sum(F.size("prefix"))).first()[0] or 0) // _BUCKET_POSTINGS + 1
+    deal = partial(bundle_postings, buckets, partial(_bucket_parts, join, frequencies))
+    tried = materialize(
+        sets.drop("digest", *_PLACE)
+        .mapInArrow(deal, BUNDLE)
+        .groupBy("bucket")
+        .applyInArrow(lambda bundles: first_candidates(bundles, join.fraction, join.quota, join.slice_rows), TRIED)
     )
-    search = partial(first_candidates, join.fraction, join.quota, join.slice_rows)
-    tried = materialize(postings.mapInArrow(search, f"{POSTING}, partners array<long>, open boolean, carried boolean"))
-    words = materialize(_words(docs, sets, tried.select(F.explode(F.array_append("partners", F.col("line"))))))
-    matches = materialize(_verify(tried.select("line", F.explode("partners").alias("partner")), words, join))
+    texts = materialize(_line_texts(docs, sets, tried.select(F.explode(F.array_append("partners", F.col("line"))))))
+    matches = materialize(_verify(tried.select("line", F.explode("partners").alias("partner")), texts, join))
 
     undecided = tried.filter("open")
     if not every_pair:
         undecided = undecided.join(matches.select("line"), "line", "left_anti")
     tiles = _tiles(undecided, tried.filter("carried"), join.slice_rows).repartition("tile").sortWithinPartitions("tile")
     candidates = tiles.mapInArrow(partial(all_candidates, join.fraction), "line long, partner long")
-    return matches.union(_verify(candidates, words, join)).distinct()
+    return matches.union(_verify(candidates, texts, join)).distinct()
 
 
 def _tiles(probes: DataFrame, index: DataFrame, slice_rows: int) -> DataFrame:
     """Cut both sides of each token into slices, and copy the postings so that every two slices meet in one tile."""
-    postings = probes.unionByName(index.withColumn("open", F.lit(False))).drop("partners", "carried")
+    postings = probes.unionByName(index.withColumn("open", F.lit(False))).drop("scattered", "partners", "carried")
     slices = postings.groupBy("token").agg(
         F.ceil(F.count_if("open") / slice_rows).alias("probe_slices"),
         F.ceil(F.count_if(~F.col("open")) / slice_rows).alias("index_slices"),
@@ -238,25 +259,21 @@ def _tiles(probes: DataFrame, index: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def _words(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct ``words`` of each wanted ``line``, joined by spaces."""
+def _line_texts(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     places = sets.join(wanted.toDF("line").distinct(), "line", "left_semi").select(*_PLACE, "line")
-    lines = lookup(_lines(docs), places, _PLACE, "inner").select("line", "text").distinct()
-    return with_text_results(lines, "words string", lambda: _distinct_words).drop("text")
-
-
-def _distinct_words(lines: list[bytes]) -> list[list[str]]:
-    return [[b" ".join(dict.fromkeys(line.lower().split())).decode(errors="backslashreplace") for line in lines]]
+    return lookup(_lines(docs), places, _PLACE, "inner").select("line", "text").distinct()
 
 
-def _verify(candidates: DataFrame, words: DataFrame, join: LineJoin) -> DataFrame:
-    pairs = lookup(lookup(candidates.distinct(), words, "line"), words.toDF("partner", "partner_words"), "partner")
-    ours, theirs = F.split("words", " "), F.split("partner_words", " ")
+def _verify(candidates: DataFrame, texts: DataFrame, join: LineJoin) -> DataFrame:
+    pairs = lookup(lookup(candidates.distinct(), texts, "line"), texts.toDF("partner", "partner_text"), "partner")
+    both = pairs.select("line", "partner", F.concat_ws("\n", "text", "partner_text").alias("text"))
+    return (
+        with_text_results(both, "shared long, either long", lambda: _overlaps)
+        .filter(F.col("shared") * join.fraction.denominator >= F.col("either") * join.fraction.numerator)
+        .selectExpr("line", "partner", "shared / either AS similarity")
+    )
 
-    def similarity(shared: Column) -> Column:
-        either = F.size(ours) + F.size(theirs) - shared
-        return F.when(shared * join.fraction.denominator >= either * join.fraction.numerator, shared / either)
 
-    # A generator instead of a filter, which Spark would have work the similarity out a second time.
-    passing = F.array_compact(F.array(let(F.size(F.array_intersect(ours, theirs)).cast("long"), similarity)))
-    return pairs.select("line", "partner", F.explode(passing).alias("similarity"))
+def _overlaps(pairs: list[bytes]) -> Iterator[tuple[int, ...]]:
+    sets = ([set(line.split()) for line in pair.lower().split(b"\n")] for pair in pairs)
+    return zip(*((len(ours & theirs), len(ours | theirs)) for ours, theirs in sets))

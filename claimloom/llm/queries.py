@@ -121,10 +121,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that resemble an earlier one, and the numbers of those lines, comma-joined."""
-    docs = _texts(spark, data_dir).withColumn("n_lines", F.regexp_count(text_or_empty(), F.lit("\n")) + 1)
-    return remove_similar_lines(docs).select(
+    line_ends = _n_bytes() - F.octet_length(F.replace(text_or_empty(), F.lit("\n")))
+    return remove_similar_lines(_texts(spark, data_dir).withColumn("n_lines", line_ends + 1)).select(
         "doc_id",
-        F.col("n_lines").cast("long"),
+        "n_lines",
         F.size("removed_lines").cast("long").alias("n_removed"),
         F.array_join(F.col("removed_lines").cast("array<string>"), ",").alias("removed_lines"),
         "text",

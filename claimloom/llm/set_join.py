@@ -6,7 +6,7 @@ length, if enough tokens are left in both from that position on, and if their sk
 these filters can lose a similar pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -14,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 
 from claimloom.llm.documents import as_lists
-from claimloom.llm.words import places_in_groups
+from claimloom.llm.words import places_in_groups, scramble
 
-POSTING = "token int, line long, size int, position int, sketch binary"
-_BLOCK_ROWS = 100_000
+_FIELDS = {"token": "int", "line": "long", "size": "int", "position": "int", "sketch": "binary", "scattered": "boolean"}
+# Postings are shuffled as one row of lists per block of sets and bucket, which costs far less than a row each.
+BUNDLE = "bucket long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
+TRIED = ", ".join([*map(" ".join, _FIELDS.items()), "partners array<long>", "open boolean", "carried boolean"])
+_BLOCK_ROWS = 50_000
 _STEP_PAIRS = 50_000
 _MAX_SKETCH_WORDS = 64
 
@@ -40,31 +43,48 @@ def sketches(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Ar
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
-def first_candidates(
-    threshold: Fraction, quota: int, slice_rows: int, batches: Iterator[pa.RecordBatch]
+def bundle_postings(
+    buckets: int, parts_of: Callable[[np.ndarray], np.ndarray], sets: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Give each of the postings, which are sorted by token, its first ``quota`` earlier ``partners``.
+    """Deal the postings of the sets to buckets by token. A token is ``scattered`` over ``parts_of`` it buckets."""
+    for block in _blocks(sets):
+        tokens, counts = block["prefix"].flatten().to_numpy(), block["prefix"].value_lengths().to_numpy()
+        owners, parts = np.repeat(np.arange(len(block)), counts), parts_of(tokens)
+        salts = scramble(block["line"].to_numpy().view(np.uint64)).view(np.int64)[owners] % parts
+        homes = (tokens + salts) % buckets
+        order = np.argsort(homes)
+        used, sizes = np.unique(homes, return_counts=True)
+        postings = block.select(["line", "size", "skipped", "sketch"]).take(owners[order])
+        positions = postings["skipped"].to_numpy() + places_in_groups(counts)[order].astype(np.int32)
+        fields = [tokens[order], postings["line"], postings["size"], positions, postings["sketch"], parts[order] > 1]
+        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in fields]
+        yield pa.record_batch([used, *lists], ["bucket", *_FIELDS])
+
+
+def first_candidates(bundles: pa.Table, threshold: Fraction, quota: int, slice_rows: int) -> pa.Table:
+    """Give each posting of a bucket its first ``quota`` earlier ``partners``.
 
     A long list is searched in slices of ``slice_rows``. A posting is ``open`` if it may have more partners, and
     ``carried`` if an open posting may need it. Postings with nothing to report are left out.
     """
-    for block in _blocks(batches):
-        tokens = block["token"].to_numpy()
-        lists = np.cumsum(np.concatenate([[0], tokens[1:] != tokens[:-1]]))
-        block = block.take(np.lexsort([block["line"].to_numpy(), lists]))
-        places = places_in_groups(np.bincount(lists))
-        steps = _candidates(block, np.cumsum(places % slice_rows == 0), threshold)
-        found = [np.zeros((2, 0), np.int64), *(_earliest(pairs, quota + 1) for pairs in steps)]
-        pairs = _earliest(np.concatenate(found, axis=1), quota + 1)
-
-        # The first and the last list of a block may have more postings in other blocks.
-        cut = (places >= slice_rows) | (lists == 0) | (lists == lists[-1])
-        unsure = cut | (np.bincount(pairs[0], minlength=len(block)) > quota)
-        carried = (np.bincount(lists, unsure) > 0)[lists]
-        later, earlier = _earliest(pairs, quota)
-        block = block.append_column("partners", as_lists(later, block["line"].take(earlier), len(block)))
-        block = block.append_column("open", pa.array(unsure)).append_column("carried", pa.array(carried))
-        yield block.filter(carried | (np.bincount(later, minlength=len(block)) > 0))
+    block = pa.record_batch({name: bundles[name].combine_chunks().flatten() for name in _FIELDS})
+    by_line = np.argsort(block["line"].to_numpy())
+    ordered = np.sort(block["token"].to_numpy()[by_line].astype(np.int64) << 32 | np.arange(len(block)))
+    block, tokens = block.take(by_line[ordered & 0xFFFFFFFF]), ordered >> 32
+    lists = np.cumsum(np.concatenate([[0], tokens[1:] != tokens[:-1]]))
+    places = places_in_groups(np.bincount(lists))
+    steps = _candidates(block, np.cumsum(places % slice_rows == 0), threshold)
+    found = [np.zeros((2, 0), np.int64), *(_earliest(pairs, quota + 1) for pairs in steps)]
+    pairs = _earliest(np.concatenate(found, axis=1), quota + 1)
+
+    cut = (places >= slice_rows) | block["scattered"].to_numpy(zero_copy_only=False)
+    unsure = cut | (np.bincount(pairs[0], minlength=len(block)) > quota)
+    carried = (np.bincount(lists, unsure) > 0)[lists]
+    later, earlier = _earliest(pairs, quota)
+    block = block.append_column("partners", as_lists(later, block["line"].take(earlier), len(block)))
+    block = block.append_column("open", pa.array(unsure)).append_column("carried", pa.array(carried))
+    return pa.table(block.filter(carried | (np.bincount(later, minlength=len(block)) > 0)))
 
 
 def all_candidates(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

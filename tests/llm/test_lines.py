@@ -25,7 +25,7 @@ def word_set(line):
 
 
 def similar(a, b, threshold):
-    return bool(a and b) and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
+    return bool(a and b) and Fraction(len(a & b), len(a) + len(b) - len(a & b)) >= Fraction(str(threshold))
 
 
 def plain_removal(ordered, threshold):
@@ -90,9 +90,10 @@ def test_the_whole_join_equals_brute_force(spark):
 
 
 def test_a_group_of_near_copies_is_not_expanded_into_all_pairs():
-    postings = [{"token": 1, "line": line, "size": 20, "position": 0, "sketch": bytes(8)} for line in range(3000)]
-    (tried,) = set_join.first_candidates(Fraction(4, 5), 2, 1000, [pa.RecordBatch.from_pylist(postings)])
-    assert len(tried["partners"].flatten()) <= 2 * len(postings)
+    alike = {"token": 1, "size": 20, "position": 0, "sketch": bytes(8), "scattered": False}
+    bundle = pa.table({"line": [list(range(3000))]} | {name: [[value] * 3000] for name, value in alike.items()})
+    tried = set_join.first_candidates(bundle, Fraction(4, 5), 2, 1000)
+    assert sum(map(len, tried["partners"].to_pylist())) <= 2 * 3000
     assert tried["open"].to_pylist()[-1] and all(tried["carried"].to_pylist())
 
 
