@@ -45,6 +45,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _PLACE = [*KEY, "number"]
 # The table of word counts is shuffled and summed in pages of this many slots.
 _PAGE_SLOTS = 1 << 14
+# Splitting copies the texts, so it takes only this many at a time.
+_SPLIT_DOCUMENTS = 1000
 _BUCKET_POSTINGS = 30_000
 # A word that occurs in more slices than this is scattered over several buckets.
 _BUCKET_SLICES = 64
@@ -187,7 +189,7 @@ def _grade_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe_texts(join: LineJoin, frequencies: Broadcast, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in docs:
+    for batch in (part for whole in docs for part in pa.table(whole).to_batches(_SPLIT_DOCUMENTS)):
         lines = pc.split_pattern(batch["text"], "\n")
         numbers = pa.array(places_in_groups(lines.value_lengths().to_numpy()), pa.int32())
         places = batch.select(KEY).take(lines.value_parent_indices()).append_column("number", numbers)

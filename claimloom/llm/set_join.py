@@ -20,7 +20,7 @@ _FIELDS = {"token": "int", "line": "long", "size": "int", "position": "int", "sk
 # Postings are shuffled as one row of lists per block of sets and bucket, which costs far less than a row each.
 BUNDLE = "bucket long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
 TRIED = ", ".join([*map(" ".join, _FIELDS.items()), "partners array<long>", "open boolean", "carried boolean"])
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = 20_000
 _STEP_PAIRS = 50_000
 _MAX_SKETCH_WORDS = 64
 
