@@ -94,8 +94,11 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broad
     scans = [_scan(texts, part, lengths) for part in _parts(wanted.select("hash").distinct(), max_broadcast)]
 
     hits = reduce(DataFrame.union, scans).select(*KEY, F.inline("windows"))
-    verified = lookup(hits, wanted.select("words", "item_id"), "words", "inner")
-    found = verified.select(*KEY, F.struct(*_PLACE).alias("place"), "item_id")
+    # Places and items are looked up apart: many items may share a window that a document has many times.
+    verified = lookup(hits, wanted.select("words").distinct(), "words", "left_semi")
+    sources = lookup(hits.select(*KEY, "words").distinct(), wanted.select("words", "item_id"), "words", "inner")
+    places = verified.select(*KEY, F.struct(*_PLACE).alias("place"))
+    found = places.unionByName(sources.drop("words"), allowMissingColumns=True)
     first, length, start, end = (F.col("places")[name] for name in _PLACE)
     return (
         found.unionByName(scans[0].select(*KEY, "n_words"), allowMissingColumns=True)

@@ -73,6 +73,12 @@ def test_a_hash_that_hits_by_chance_is_not_believed(spark, benchmark, monkeypatc
     assert with_contamination(documents(spark, [(1, "some other words")]), benchmark).first().n_hit == 0
 
 
+def test_a_window_of_very_many_items_that_occurs_very_often(spark):
+    items = spark.createDataFrame(as_table([(number, EXACT) for number in range(20_000)], ITEMS))
+    row = with_contamination(documents(spark, [(1, f"{EXACT} 0 " * 20_000)]), items).first()
+    assert (row.n_words, row.n_hit, row.item_ids) == (14 * 20_000, 13 * 20_000, list(range(20_000)))
+
+
 def test_documents_or_passages_are_removed(spark, benchmark):
     rows = [(1, f"Café: {LONG}. End"), (2, f"{prose(4, 248)} {EXACT}"), (3, None), (3, None)]
     assert_rows_pass_through(drop_contaminated(documents(spark, rows), benchmark).collect(), rows[1:])
