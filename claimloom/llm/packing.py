@@ -11,14 +11,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.llm.documents import KEY, document_id, document_key, named
 from claimloom.llm.jobs import ship_library
+from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import number_rows, tell_copies_apart
+from claimloom.sources.scratch import materialize
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
-_PLAN = "doc_id long, first_token long, n_tokens long, sequence_id long, capacity long, position long"
+SHARD_PIECES = 20_000
+_PLACE = ["sequence_id", "capacity", "position"]
 
 
 def training_cost(capacity: int) -> float:
@@ -30,7 +34,7 @@ def pack_documents(
     docs: DataFrame,
     capacities: Sequence[int] = CAPACITIES,
     cost: Callable[[int], float] = training_cost,
-    shard_pieces: int = 20_000,
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Plan sequences for rows of ``doc_id`` and ``n_tokens``. Other columns are ignored.
 
@@ -39,21 +43,70 @@ def pack_documents(
     it is repeated or has no id. A row with no tokens, or a null count, gives a piece of length 0 in no sequence. Ties
     are broken by id, so the plan does not depend on how the input is partitioned.
     """
+    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
+    return _plan(docs.select(F.col("doc_id").cast("long").alias("doc_id"), total), capacities, cost, shard_pieces)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    pad_id: int,
+    capacities: Sequence[int] = CAPACITIES,
+    cost: Callable[[int], float] = training_cost,
+    shard_pieces: int = SHARD_PIECES,
+) -> DataFrame:
+    """Pack rows of ``doc_id`` and ``token_ids`` into the sequences themselves. Other columns are ignored.
+
+    Returns one row per ``sequence_id``: its ``token_ids``, filled up to ``capacity`` with ``pad_id``, and its
+    ``pieces`` in order, each with ``position``, ``doc_id``, ``first_token`` and ``n_tokens`` as in ``pack_documents``.
+    A repeated row is packed each time, and so is a row without an id. A null or empty list is in no sequence.
+    """
+    key = document_key() | {"variant": F.xxhash64("token_ids")}
+    sized = docs.select(*named(key), "token_ids", F.size("token_ids").cast("long").alias("total"))
+    encoded = materialize(sized.filter("total > 0"))
+    plan = _plan(encoded.drop("token_ids"), capacities, cost, shard_pieces)
+
+    def cut(first: Column) -> Column:
+        tokens = F.slice("token_ids", first.cast("int") + 1, max(capacities))
+        return F.struct(first.alias("first_token"), tokens.alias("tokens"))
+
+    contents = encoded.dropDuplicates(KEY).select(*KEY, F.inline(F.transform(_first_tokens(max(capacities)), cut)))
+    piece = F.struct("position", document_id(F.col("doc")).alias("doc_id"), "first_token", "n_tokens", "tokens")
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(capacity - load)"))
+    return (
+        lookup(plan, contents, [*KEY, "first_token"], "inner")
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("load"))
+        .select(
+            "sequence_id",
+            "capacity",
+            F.concat(F.flatten("pieces.tokens"), padding).alias("token_ids"),
+            F.transform("pieces", lambda placed: placed.dropFields("tokens")).alias("pieces"),
+        )
+    )
+
+
+def _first_tokens(longest: int) -> Column:
+    return F.expr(f"sequence(0L, greatest(total - 1, 0), {longest}L)")
+
+
+def _plan(lengths: DataFrame, capacities: Sequence[int], cost: Callable[[int], float], shard_pieces: int) -> DataFrame:
+    """Cut and place rows of ``total`` tokens. Their other columns, all longs, name the document and break ties."""
     if not capacities or min(capacities) < 1:
         raise ValueError("Packing needs at least one capacity, and all must be positive")
-    ship_library(docs.sparkSession)
+    ship_library(lengths.sparkSession)
     costs, longest = {capacity: cost(capacity) for capacity in sorted(capacities)}, max(capacities)
-    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
-    lengths = tell_copies_apart(docs.select(F.col("doc_id").cast("long").alias("doc_id"), total), "copy")
     pieces = (
-        lengths.withColumn("first_token", F.explode(F.expr(f"sequence(0L, greatest(total - 1, 0), {longest}L)")))
+        tell_copies_apart(lengths, "copy")
+        .withColumn("first_token", F.explode(_first_tokens(longest)))
         .withColumn("n_tokens", F.least(F.expr("total - first_token"), F.lit(longest)))
         .drop("total")
     )
-    pieces, count = number_rows(pieces, [F.desc("n_tokens"), "doc_id", "first_token", "copy"], "rank", after=-1)
+    order = [F.desc("n_tokens"), *lengths.drop("total").columns, "first_token", "copy"]
+    pieces, count = number_rows(pieces, order, "rank", after=-1)
     shards = max(1, math.ceil(count / shard_pieces))
     dealt = pieces.drop("copy").repartitionById(shards, (F.col("rank") % shards).cast("int"))
-    return dealt.mapInArrow(partial(_pack_shard, costs, shards), _PLAN)
+    schema = ", ".join(f"{name} long" for name in [*dealt.drop("rank").columns, *_PLACE])
+    return dealt.mapInArrow(partial(_pack_shard, costs, shards), schema)
 
 
 def _pack_shard(costs: dict[int, float], shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +118,8 @@ def _pack_shard(costs: dict[int, float], shards: int, batches: Iterator[pa.Recor
     empty, placed = lengths == 0, np.zeros((len(lengths), 3), np.int64)
     placed[~empty] = np.reshape(best_fit(lengths[~empty].tolist(), costs), (-1, 3))
     placed[:, 0] = placed[:, 0] * shards + pieces["rank"][0].as_py() % shards
-    plan = pieces.select(["doc_id", "first_token", "n_tokens"])
-    for name, values in zip(["sequence_id", "capacity", "position"], placed.T):
+    plan = pieces.drop_columns("rank")
+    for name, values in zip(_PLACE, placed.T):
         plan = plan.append_column(name, pa.array(values, mask=empty))
     yield plan
 

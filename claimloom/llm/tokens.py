@@ -53,6 +53,12 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     return with_text_results(docs, "n_tokens long", lambda: shared.value.counter.totals)
 
 
+def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Add ``token_ids``, the tokens that ``with_token_counts`` counts. A null or empty text has an empty list."""
+    shared = _broadcast_tokenizer(docs, tokenizer_path)
+    return with_text_results(docs, "token_ids array<int>", lambda: shared.value.token_ids)
+
+
 def total_tokens(prefix_tokens: Column) -> Column:
     return F.element_at(prefix_tokens, -1).cast("long")
 
@@ -82,6 +88,16 @@ class _TokenizerFile:
         """A Python worker keeps a broadcast from task to task, and with it what this counter has worked out."""
         return PrefixCounter(self.definition)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def token_ids(self, texts: list[bytes]) -> list[list[list[int]]]:
+        return [[self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]]
+
 
 def _broadcast_tokenizer(docs: DataFrame, path: str | None) -> Broadcast:
     path = path or f"file://{os.path.abspath(os.path.join(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER))}"

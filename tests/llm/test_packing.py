@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from claimloom.llm import queries
-from claimloom.llm.packing import CAPACITIES, best_fit, pack_documents
+from claimloom.llm.packing import CAPACITIES, best_fit, pack_documents, pack_sequences
 
 
 def assert_sequences_are_sound(plan, capacities):
@@ -48,8 +48,27 @@ def test_every_token_of_odd_rows_is_placed_once_whatever_the_partitioning(spark)
     assert Counter(pack_documents(docs.repartition(5), (16, 32, 64), shard_pieces=200).collect()) == Counter(plan)
 
 
+def test_the_sequences_give_back_the_tokens_of_odd_rows(spark, many_tasks):
+    chance = random.Random(2)
+    rows = [(number, chance.choices(range(1000), k=chance.randrange(90)), "x") for number in range(200)]
+    rows += [(7, [1, 2, 3], "x")] * 100 + [(7, [3, 2, 1], "x"), (None, [4, 5], "x"), (None, [5, 4], "x")]
+    rows += [(500, None, None), (501, [], "x"), (502, list(range(64)), "x"), (503, list(range(6401)), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, token_ids array<int>, total string")
+    found = Counter()
+    for sequence in pack_sequences(docs, -1, (16, 32, 64), shard_pieces=200).collect():
+        load = 0
+        for position, doc_id, first_token, n_tokens in sequence.pieces:
+            assert position == load
+            load += n_tokens
+            found[doc_id, first_token, *sequence.token_ids[position:load]] += 1
+        assert len(sequence.token_ids) == sequence.capacity and set(sequence.token_ids[load:]) <= {-1}
+    pieces = ((doc_id, at, *ids[at : at + 64]) for doc_id, ids, _ in rows for at in range(0, len(ids or []), 64))
+    assert found == Counter(pieces)
+
+
 def test_an_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, n_tokens long")).collect() == []
+    assert pack_sequences(spark.createDataFrame([], "doc_id long, token_ids array<int>"), 0).collect() == []
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

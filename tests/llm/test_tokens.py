@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from claimloom.llm import bpe, queries
-from claimloom.llm.tokens import DEFAULT_TOKENIZER, PrefixCounter, truncate, with_prefix_counts, with_token_counts
+from claimloom.llm.tokens import (
+    DEFAULT_TOKENIZER,
+    PrefixCounter,
+    truncate,
+    with_prefix_counts,
+    with_token_counts,
+    with_token_ids,
+)
 from tests.llm.corpus import assert_rows_pass_through, documents, prose, sample_rows, with_odd_rows
 
 FRAGMENTS = [*"aaeinrst'.!<|> \n\t7é漢İΣß \u0085\u001c­\U0001f600", "'re", "'LL", "tion", "The", "</w>", "aaaa"]
@@ -71,6 +78,13 @@ def test_counts_and_truncation_of_odd_rows(spark, count):
     assert {(1, "An unbelievable "), (2, "a<|endoftext|>"), (9000, None)} <= {(row.doc_id, row.text) for row in cut}
 
 
+def test_token_ids_of_odd_rows_are_those_of_the_library(spark, tokenizer):
+    rows = with_odd_rows([(1, "An unbelievable story"), (2, "a<|endoftext|>b"), (3, prose(1, 30_000))])
+    found = with_token_ids(documents(spark, rows)).collect()
+    assert_rows_pass_through(found, rows)
+    assert all(row.token_ids == tokenizer.encode(row.text or "", add_special_tokens=False).ids for row in found)
+
+
 def test_an_empty_table(spark):
     assert with_prefix_counts(documents(spark, [])).collect() == []
 
