@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns that they were given. Nulls, repeated rows and empty tables are treated as ``claimloom.llm`` says.
 """
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from claimloom.llm.packing import pack_documents
 from claimloom.llm.queries import read_corpus_table
 from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.tokens import with_token_counts
+from claimloom.session import build_session
+from claimloom.sources.files import FileSystem
 from claimloom.sources.scratch import materialize, scratch_folder
 
 
@@ -58,15 +63,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Take ``documents`` through all stages and return the packing plan.
 
     Each stage is written to ``<output_dir>/<name>``, by default in the shared scratch folder, and read from there by
     the next. The plan refers to the texts in ``decontamination``.
+
+    A stage's folder gets its name only when it is complete. After a stop, ``resume`` goes on with the first stage that
+    has none; the tables must not have changed meanwhile. Without it, such a folder raises ``FileExistsError``.
     """
-    output_dir = output_dir or scratch_folder(spark, "corpus")
+    files, output_dir = FileSystem(spark), output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = f"{output_dir}/{name}"
+        if not files.exists(folder):
+            draft = f"{output_dir}/draft-{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename(draft, folder)
+            # What an earlier run left of the later stages was not made from this result.
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{folder} holds the result of an earlier run")
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run has finished")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.data, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()
