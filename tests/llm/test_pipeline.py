@@ -5,6 +5,8 @@ import textwrap
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ITEMS, as_table, prose
@@ -40,5 +42,27 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert [row.doc_id for row in plan.orderBy("doc_id").collect()] == [row.doc_id for row in final]
 
 
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    def shout(spark, docs, data_dir):
+        return docs.withColumn("text", F.concat("text", F.lit("!")))
+
+    def fail(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("outage")).cast("string"))
+
+    data_dir, output_dir = write_tables(tmp_path, [(1, "a")], []), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shout), ("second", fail)])
+    with pytest.raises(Exception, match="outage"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", shout)])
+    with pytest.raises(FileExistsError, match="first"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert [row.text for row in corpus_pipeline.run(spark, data_dir, output_dir, resume=True).collect()] == ["a!!"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("between", shout), ("second", shout)])
+    with pytest.raises(FileExistsError, match="second"):
+        corpus_pipeline.run(spark, data_dir, output_dir, resume=True)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
