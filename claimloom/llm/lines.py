@@ -33,15 +33,15 @@ from claimloom.llm.documents import (
     text_bytes,
     text_chunks,
     text_or_empty,
+    unused_name,
     with_text_results,
 )
 from claimloom.llm.jobs import ship_library, stored
 from claimloom.llm.set_join import BUNDLE, TRIED, all_candidates, bundle_postings, first_candidates, sketches, times_up
-from claimloom.llm.words import BETWEEN_SPACES, places_in_groups, scramble, split_words
+from claimloom.llm.words import BETWEEN_SPACES, WHITE_SPACE, places_in_groups, scramble, split_words
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _PLACE = [*KEY, "number"]
 # The table of word counts is shuffled and summed in pages of this many slots.
 _PAGE_SLOTS = 1 << 14
@@ -81,20 +81,22 @@ def remove_similar_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFr
 
     Lines end at ``\\n``. Their words are what ASCII white space separates, with A-Z in lower case. The earlier line may
     be in the same document, and may itself be removed. Lines without a word always stay, a null text stays null, and a
-    document that loses all its lines stays with an empty text.
+    document that loses all its lines stays with an empty text. ``n_lines`` counts the lines that the text had before.
     """
-
-    def removed(found: Column) -> dict[str, Column]:
-        worded = F.transform(_split_lines(), lambda line, number: F.when(line.rlike(_WORD), number))
-        originals = F.coalesce(found["numbers"], F.array().cast("array<int>"))
-        return {"removed_lines": F.array_except(F.array_compact(worded), originals)}
-
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
-    text = F.when(F.size("removed_lines") > 0, let(_split_lines(), remaining)).otherwise(F.col("text"))
-    return attach(docs, document_key(), _original_lines(docs, join), removed).withColumn("text", text)
+    name, originals = unused_name(), unused_name()
+    lines = F.col(name)
+    worded = F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(WHITE_SPACE.decode())) != "", number))
+    removed = F.array_except(F.array_compact(worded), F.coalesce(originals, F.array().cast("array<int>")))
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    remaining = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    text = F.when(F.size("removed_lines") > 0, remaining).otherwise(F.col("text"))
+    return (
+        attach(docs, document_key(), _original_lines(docs, join), lambda found: {originals: found["numbers"]})
+        .withColumn(name, _split_lines())
+        .withColumn("removed_lines", removed)
+        .withColumns({"text": text, "n_lines": F.size(lines).cast("long")})
+        .drop(name, originals)
+    )
 
 
 @stored
@@ -127,12 +129,6 @@ def _split_lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The key comes out of a generator of its own, or Spark would hash the whole text again for each of its lines."""
-    keyed = docs.select(F.inline(F.array(F.struct(*named(document_key())))), "text")
-    return keyed.select(*KEY, F.posexplode(_split_lines()).alias("number", "text"))
-
-
 @stored
 def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
     frequencies = _frequency_classes(docs, join.count_bits)
@@ -262,8 +258,15 @@ def _tiles(probes: DataFrame, index: DataFrame, slice_rows: int) -> DataFrame:
 
 
 def _line_texts(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted lines. Only the documents that have one are split."""
     places = sets.join(wanted.toDF("line").distinct(), "line", "left_semi").select(*_PLACE, "line")
-    return lookup(_lines(docs), places, _PLACE, "inner").select("line", "text").distinct()
+    places = materialize(places.groupBy(*KEY).agg(F.collect_list(F.struct("line", "number")).alias("places")))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("places", lambda at: at.withField("text", lines[at["number"]]))
+
+    texts = lookup(docs.select(*named(document_key()), "text"), places, KEY, "inner")
+    return texts.select(F.inline_outer(let(_split_lines(), picked))).select("line", "text").distinct()
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, join: LineJoin) -> DataFrame:

@@ -121,8 +121,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that resemble an earlier one, and the numbers of those lines, comma-joined."""
-    line_ends = _n_bytes() - F.octet_length(F.replace(text_or_empty(), F.lit("\n")))
-    return remove_similar_lines(_texts(spark, data_dir).withColumn("n_lines", line_ends + 1)).select(
+    return remove_similar_lines(_texts(spark, data_dir)).select(
         "doc_id",
         "n_lines",
         F.size("removed_lines").cast("long").alias("n_removed"),
