@@ -1,5 +1,6 @@
 """Finding and hashing the words of a chunk of texts with array operations."""
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -7,6 +8,8 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
+# A longer text is worked on in pieces of about this size, so that the arrays made from it stay small.
+SLAB_BYTES = 1 << 20
 # 2**64 divided by the golden ratio: the usual odd multiplier for spreading bits.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Up to this many bytes, all spans are hashed side by side. Longer ones are rare, and are hashed one by one.
@@ -54,6 +57,25 @@ def split_words(texts: list[bytes], kinds: bytes, lower: bool = True) -> Words:
     return Words(data.lower() if lower else data, starts, ends, owners, origins[:-1])
 
 
+def slabs(text: bytes, size: int = SLAB_BYTES, before: bytes = WHITE_SPACE) -> Iterator[bytes]:
+    """The text in pieces of about ``size`` bytes. It is cut only in front of one of the bytes ``before``."""
+    border, start = re.compile(b"[%s]" % re.escape(before)), 0
+    while cut := border.search(text, start + size):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def word_hashes(texts: list[bytes], kinds: bytes) -> list[np.ndarray]:
+    """For each text the hashes of its words, with A-Z in lower case."""
+    words = split_words([text if len(text) <= SLAB_BYTES else b"" for text in texts], kinds)
+    hashes = np.split(words.hashes(), np.cumsum(words.counts())[:-1])
+    for at, text in enumerate(texts):
+        if len(text) > SLAB_BYTES:
+            hashes[at] = np.concatenate([split_words([slab], kinds).hashes() for slab in slabs(text)])
+    return hashes
+
+
 def eight_bytes(data: bytes, order: str = "<") -> np.ndarray:
     """The number that the eight bytes at each offset make, with zeros beyond the end."""
     return np.ndarray(len(data) + 1, f"{order}u8", data + bytes(8), strides=(1,))
@@ -127,3 +149,10 @@ def ngram_features(symbols: np.ndarray, owners: np.ndarray, longest: int) -> lis
 def places_in_groups(sizes: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... anew for each of a series of groups with these sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def first_copies(ordered: np.ndarray, copies: int = 1) -> np.ndarray:
+    """Which entries of a sorted array are among the first ``copies`` of their value."""
+    first = np.ones(len(ordered), bool)
+    first[copies:] = ordered[copies:] != ordered[:-copies]
+    return first

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,12 @@ def sample_rows(sample_dir: str, table: str = "documents") -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()]
 
 
+def corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql).to_arrow_table()
+
+
 def in_document_order(docs: DataFrame) -> list[tuple]:
     """Each distinct (id, text) once, earliest first."""
     return list(dict.fromkeys(map(tuple, docs.orderBy(*document_key().values()).select("doc_id", "text").collect())))
