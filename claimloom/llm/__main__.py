@@ -15,10 +15,13 @@ OPERATORS = (
     queries.secret_findings,
     queries.benchmark_contamination,
     queries.simhash_groups,
+    queries.jaccard_groups,
     queries.deduplicated_lines,
     queries.repeated_passages,
     queries.token_counts,
     queries.packed_sequences,
+    queries.collocations,
+    queries.repaired_conversations,
 )
 
 

@@ -1,15 +1,18 @@
 """Each operator with its production settings, as a function of a session and a folder of tables.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source), and where they are needed ``benchmark.parquet``
-(item_id, text) and ``labels.parquet`` (doc_id, quality). Every query but the packing plan has one row per document.
+(item_id, text), ``labels.parquet`` (doc_id, quality) and ``conversations.parquet`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.classifier import train_quality_model, with_quality_scores
+from claimloom.llm.collocations import mine_collocations
+from claimloom.llm.conversations import repair_conversations, repaired_turns
 from claimloom.llm.decontamination import with_contamination
 from claimloom.llm.documents import is_held_out, text_or_empty
+from claimloom.llm.jaccard import with_jaccard_groups
 from claimloom.llm.language import train_language_model, with_languages
 from claimloom.llm.lines import remove_similar_lines
 from claimloom.llm.outliers import apply_quality_rules, with_text_statistics
@@ -140,3 +143,19 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of each document go in training sequences of 512 to 8,192 tokens; one row per piece."""
     return pack_documents(materialize(with_token_counts(_texts(spark, data_dir)).drop("text")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make their roles alternate."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and the lowest id that similarities of 0.85 or more lead to."""
+    groups = with_jaccard_groups(_texts(spark, data_dir), shingle_words=4, min_percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_corpus_table(spark, data_dir))
