@@ -1,7 +1,7 @@
 """One run of a job: its steps, their row counts, and the all-or-nothing publication of what they wrote."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from datetime import datetime
@@ -11,10 +11,10 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.codes import JobId, StepStatus
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, named_by
+from claimloom.sources.ranges import Reach
 from claimloom.sources.tables import ERROR_LOG, STEP_LOG, Table
 from claimloom.sources.warehouse import Change, Mark, Warehouse, Written
 
@@ -31,13 +31,13 @@ class _Work(NamedTuple):
 class JobRun:
     """Use as a context manager around the steps of a job.
 
-    Steps run side by side, and see the tables as they were when the run began. On leaving the block their changes,
-    ``marks`` and one log row per step are published together. If anything fails, the other steps are cancelled, only
-    an error step and an error row are published, and the exception goes on to the caller.
+    Steps run side by side, and see the tables as they were when the run began or at its last ``advance``. On leaving
+    the block their changes, ``marks`` and one log row per step are published together. If anything fails, the other
+    steps are cancelled, only an error step and an error row are published, and the exception goes on to the caller.
     """
 
     def __init__(self, warehouse: Warehouse, job_name: str, run_time: datetime, job_id: str = JobId.CLAIMS):
-        self.warehouse = warehouse
+        self.warehouse = self._published = warehouse
         self.job_name = job_name
         self.job_id = job_id
         self.run_time = run_time
@@ -70,19 +70,22 @@ class JobRun:
         self._add([], change)
         return self._read_latest()
 
+    def record(self, description: str, table: Table, records: Sequence[dict]) -> None:
+        """A step that adds a handful of rows to a JSON table. A log gets the particulars of this run filled in."""
+        self._work.append(_Work([description], self._submit(description, partial(self._write_log, table, records))))
+
+    def advance(self) -> None:
+        """Wait for the steps so far, and let ``warehouse`` show their changes to the later ones, but to nobody else."""
+        self.warehouse = self._published.preview(self._all_files())
+
     def unanswered(
         self, calls: DataFrame, outcomes: Table, call_id: str, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """The calls that no earlier run has answered in the table ``outcomes``, or in these partitions of it.
-
-        Call ids ascend, so their range lets Parquet skip the older answers.
-        """
+        """The calls that no earlier run has answered in the table ``outcomes``, or in these partitions of it."""
         if not self.warehouse.holds(outcomes):
             return calls
-        answered = self.warehouse.read_partitions(outcomes, partitions).select(call_id)
-        if partitions is None:
-            answered = answered.filter(F.col(call_id).between(*calls.agg(F.min(call_id), F.max(call_id)).first()))
-        return lookup(calls, answered, call_id, "left_anti")
+        answered = self.warehouse.read_partitions(outcomes, partitions, Reach(calls, call_id)).select(call_id)
+        return lookup(calls, named_by(answered, calls, [call_id]), call_id, "left_anti")
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this run wrote to ``table``."""
@@ -138,7 +141,7 @@ class JobRun:
             dict(step_id=step_id, step_desc=description, status=StepStatus.COMPLETED, rows_processed=count)
             for step_id, (description, count) in enumerate(steps, start=1)
         ]
-        self.warehouse.publish([*files, self._write_log(STEP_LOG, log)], self.marks | {LAST_RUN_ID: self.run_id})
+        self._published.publish([*files, self._write_log(STEP_LOG, log)], self.marks | {LAST_RUN_ID: self.run_id})
         for description, count in steps:
             logger.info("Run %d, %s: %s: %d rows", self.run_id, self.job_name, description, count)
 
@@ -148,6 +151,7 @@ class JobRun:
             self.warehouse.spark.sparkContext.cancelJobsWithTag(self._tag)
             self._pool.shutdown()
             # Another job may have published meanwhile, and used this run's id.
+            self.warehouse = self._published
             self.warehouse.refresh()
             self.run_id = _last_run_id(self.warehouse) + 1
             step_id, description = self._step_that_raised(error)
@@ -167,7 +171,7 @@ class JobRun:
             step_id += len(work.steps)
         return step_id, between_steps
 
-    def _write_log(self, log: Table, entries: list[dict]) -> Written:
+    def _write_log(self, log: Table, entries: Sequence[dict]) -> Written:
         time = self.run_time
         run = dict(run_id=self.run_id, job_id=self.job_id, job_name=self.job_name, step_dtm=time, err_dtm=time)
         return self.warehouse.write_records(log, [run | entry for entry in entries])
@@ -205,5 +209,5 @@ def _last_run_id(warehouse: Warehouse) -> int:
     """The highest logged run id. The log itself is only scanned if it was adopted from elsewhere."""
     last = warehouse.mark(LAST_RUN_ID)
     if last is None and warehouse.holds(STEP_LOG):
-        last = warehouse.read(STEP_LOG).agg(F.max("run_id")).first()[0]
+        last = warehouse.read(STEP_LOG).agg({"run_id": "max"}).first()[0]
     return last or 0

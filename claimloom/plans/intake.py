@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from claimloom.operators import intake
 from claimloom.operators.promotion import submission_outcomes
 from claimloom.plans.audit import JobRun
+from claimloom.sources.ranges import Reach
 from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import (
     INTAKE_HEADERS,
@@ -59,7 +60,7 @@ def issue_claim_ids(run: JobRun, submissions: DataFrame) -> DataFrame:
     last = warehouse.mark(LAST_CLAIM_NUMBER, 0)
     ids, count = intake.assign_claim_ids(submissions, run.run_time, last)
     run.marks[LAST_CLAIM_NUMBER] = last + count
-    return ids.join(warehouse.read(STAGED_CLAIMS).select("clcl_id"), "clcl_id", "left_anti")
+    return ids.join(warehouse.read(STAGED_CLAIMS, Reach(ids, "clcl_id")).select("clcl_id"), "clcl_id", "left_anti")
 
 
 def issue_short_claim_ids(

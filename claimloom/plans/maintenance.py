@@ -1,9 +1,11 @@
 """Upkeep of a warehouse: moving in, compacting tables, and seeing how they stand."""
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from claimloom.operators.rejects import rejects_on_file
 from claimloom.plans.audit import JobRun
 from claimloom.plans.intake import LAST_CLAIM_NUMBER
 from claimloom.sources.files import read_checked_table
+from claimloom.sources.links import own_links
+from claimloom.sources.ranges import fitting_range_size
 from claimloom.sources.tables import (
     CASES,
     CLAIM_LINES,
     CLAIMS,
+    LINKS,
     OPEN,
     RECEIVABLES,
     REJECTS,
@@ -28,24 +33,39 @@ from claimloom.sources.tables import (
     STEP_LOG,
     Table,
 )
-from claimloom.sources.warehouse import Warehouse, replace
+from claimloom.sources.warehouse import Warehouse, in_partitions, replace
 
 
-def take_over(warehouse: Warehouse, export_folder: str, tables: Iterable[Table] = STATE) -> None:
+def take_over(
+    warehouse: Warehouse,
+    export_folder: str,
+    tables: Iterable[Table] = STATE,
+    start_after: int | None = None,
+    numbers_per_range: int | None = None,
+) -> None:
     """Start a warehouse from the tables that another system has exported, sorting their rows into open and closed.
 
-    The reject table starts with the reasons that the staged claims have on file, and claim numbers go on after the
-    highest one in use. Staged and core claims must be among the tables.
+    The reject table starts with the reasons that the staged claims have on file, and the link table with the claims
+    that the receivables name. Claim numbers go on after ``start_after``, by default the highest one in use. The size
+    of the ranges is fixed for good; by default it fits the number of claims. Those must be among the tables.
     """
     exported = {table: read_checked_table(warehouse.spark, export_folder, table) for table in tables}
     if taken := [table.name for table in exported if warehouse.holds(table)]:
         raise FileExistsError(f"{warehouse.root} already has {', '.join(taken)}")
 
-    ids = exported[STAGED_CLAIMS].select("clcl_id").union(exported[CLAIMS].select("clcl_id"))
-    highest = ids.agg(F.max(claim_number("clcl_id"))).first()[0] or 0
-    placed = {table: _with_state(table, exported) for table in exported}
-    placed[REJECTS] = rejects_on_file(exported[STAGED_CLAIMS])
-    warehouse.publish([warehouse.write(replace(*content)) for content in placed.items()], {LAST_CLAIM_NUMBER: highest})
+    placed, ids = {table: _with_state(table, exported) for table in exported}, exported[CLAIMS].select("clcl_id")
+    if STAGED_CLAIMS in exported:
+        ids = ids.union(exported[STAGED_CLAIMS].select("clcl_id"))
+        placed[REJECTS] = rejects_on_file(exported[STAGED_CLAIMS])
+    if RECEIVABLES in exported:
+        placed[LINKS] = own_links(exported[RECEIVABLES])
+    claim_count, highest = ids.agg(F.count("*"), F.max(claim_number("clcl_id"))).first()
+    warehouse.resize_ranges(numbers_per_range or fitting_range_size(claim_count))
+    changes = [replace(table, _laid_out(table, rows)) for table, rows in placed.items()]
+    with ThreadPoolExecutor(warehouse.parallel_steps) as pool:
+        writes = [pool.submit(inheritable_thread_target(warehouse.spark)(warehouse.write), one) for one in changes]
+    last_number = (highest or 0) if start_after is None else start_after
+    warehouse.publish([write.result() for write in writes], {LAST_CLAIM_NUMBER: last_number})
 
 
 def _with_state(table: Table, exported: Mapping[Table, DataFrame]) -> DataFrame:
@@ -60,15 +80,17 @@ def _with_state(table: Table, exported: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def compact_tables(warehouse: Warehouse, tables: Iterable[Table], run_time: datetime) -> None:
-    """Rewrite each table as one batch, in place of the many small files that streams leave.
-
-    A table with a key is laid out in its order, which lets a search for an id skip most of its files.
-    """
+    """Rewrite each table as one batch, in place of the many small files that streams leave."""
     with JobRun(warehouse, "compact_tables", run_time) as run:
         for table in tables:
-            rows = warehouse.read_partitions(table)
-            laid_out = rows.sort(*table.partition_columns, *table.key) if table.key else rows.hint("rebalance")
-            run.step(f"Compact {table.name}", replace(table, laid_out))
+            run.step(f"Compact {table.name}", replace(table, _laid_out(table, warehouse.read_partitions(table))))
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """In few files of even size per partition. The warehouse does this itself for the tables that have ranges."""
+    if table.ranged_by:
+        return rows
+    return in_partitions(table, rows).hint("rebalance", *table.partition_columns)
 
 
 def row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:

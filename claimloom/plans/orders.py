@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import JobId
+from claimloom.functions.text import code_key
 from claimloom.operators import orders as rules
 from claimloom.plans.audit import JobRun
-from claimloom.sources.tables import LEDGER, ORDER_OUTCOMES, RECEIVABLES
+from claimloom.sources.links import references_of
+from claimloom.sources.ranges import Reach
+from claimloom.sources.tables import HOLDS, LEDGER, ORDER_OUTCOMES, RECEIVABLES
 from claimloom.sources.warehouse import Warehouse, append
 
 
@@ -19,14 +22,16 @@ def post_orders(warehouse: Warehouse, orders: DataFrame, run_time: datetime) ->
     earlier run has answered, are ignored.
     """
     with JobRun(warehouse, "post_orders", run_time, JobId.COLLECTION) as run:
-        decided = rules.decide_orders(run.unanswered(orders, ORDER_OUTCOMES, "order_id"), warehouse.read(RECEIVABLES))
+        orders = run.unanswered(orders, ORDER_OUTCOMES, "order_id")
+        addressed = references_of(warehouse, Reach(orders.withColumn("clcl_id", code_key("clcl_id")), "clcl_id"))
+        decided = rules.decide_orders(orders, warehouse.read(RECEIVABLES, addressed))
         outcomes = run.step_and_read("Answer the orders", append(ORDER_OUTCOMES, decided))
         turned_down = {"Refuse orders": rules.REFUSED, "Report orders that address nothing": rules.NO_RECEIVABLE}
         run.tally(outcomes, {step: F.count_if(F.col("outcome") == outcome) for step, outcome in turned_down.items()})
 
-        voided = rules.void_receivables(warehouse.read_open(RECEIVABLES), outcomes)
+        voided = rules.void_receivables(warehouse.read_open(RECEIVABLES, addressed), outcomes)
         run.step("Void receivables", warehouse.update(RECEIVABLES, voided))
         run.step("Add holds to the ledger", append(LEDGER, rules.hold_ledger_rows(outcomes, run_time)))
-        reversals = rules.release_ledger_rows(outcomes, warehouse.read(LEDGER), run_time)
+        reversals = rules.release_ledger_rows(outcomes, warehouse.read_partitions(LEDGER, [HOLDS]), run_time)
         run.step("Reverse the released holds", append(LEDGER, reversals))
     return outcomes

@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators import payment, recovery
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import named_by
 from claimloom.operators.offsets import match_offsets
 from claimloom.plans.audit import JobRun
+from claimloom.sources.links import own_links
+from claimloom.sources.ranges import Reach
 from claimloom.sources.scratch import checkpoint, materialize
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
     CLOSED,
+    HOLDS,
     LEDGER,
+    LINKS,
     OFFSETS,
-    OPEN,
     PAYMENT_OUTCOMES,
     RECEIVABLE_CONFLICTS,
     RECEIVABLES,
     ROW_STATE,
 )
-from claimloom.sources.warehouse import Warehouse, append, rewrite
+from claimloom.sources.warehouse import Warehouse, append
 
 
 class Payments(NamedTuple):
@@ -40,7 +43,7 @@ def pay_claims(
 ) -> Payments:
     """Pay each unpaid claim by its earliest request. Requests that an earlier run has answered are ignored.
 
-    Of the line table, by far the largest, only the open partition is read and written: the lines of unpaid claims.
+    Only the ranges of the requested claims are read, and of those only the unpaid claims and lines are written again.
     New receivables that share a key are all set aside, or with ``first_request_wins`` all but the earliest.
     """
     with JobRun(warehouse, "pay_claims", run_time) as run:
@@ -55,7 +58,7 @@ def pay_and_offset(warehouse: Warehouse, requests: DataFrame, run_time: datetime
     with JobRun(warehouse, "pay_and_offset", run_time) as run:
         settled, receivables = settle_requests(run, requests), warehouse.read_open(RECEIVABLES)
         opened = open_receivables(run, settled).filter("NOT key_conflict").select(*RECEIVABLES.columns)
-        offsets = match_offsets(settled, receivables, warehouse.read(LEDGER))
+        offsets = match_offsets(settled, receivables, warehouse.read_partitions(LEDGER, [HOLDS]))
         offsets = run.step_and_read("Set payments off against debts", append(OFFSETS, offsets))
 
         repayments = offsets.withColumns({"recov_amt": F.col("offset_amt"), "error_code": F.lit(None)})
@@ -69,23 +72,27 @@ def settle_requests(run: JobRun, requests: DataFrame) -> DataFrame:
     """Price and settle the requested claims, answer the requests, and return the paid headers."""
     warehouse = run.warehouse
     requests = payment.clean_requests(run.unanswered(requests, PAYMENT_OUTCOMES, "request_id"))
-    orders = materialize(payment.screen_payments(requests, warehouse.read_open(CLAIMS)))
-    lines = warehouse.read_open(CLAIM_LINES)
-    priced = checkpoint(payment.price_lines(lines, orders))
+    requested = Reach(requests, "clcl_id")
+    orders = materialize(payment.screen_payments(requests, warehouse.read_open(CLAIMS, requested)))
+    priced = checkpoint(payment.price_lines(warehouse.read_open(CLAIM_LINES, requested), orders))
     settled = materialize(payment.settle_claims(orders, priced))
 
     run.step("Settle claim headers", warehouse.update(CLAIMS, settled))
     paid = payment.settle_lines(priced, settled).withColumn(ROW_STATE, F.lit(CLOSED))
-    unpaid = lookup(lines, orders.select("clcl_id"), "clcl_id", "left_anti")
-    run.step("Price and settle their lines", rewrite(CLAIM_LINES, [OPEN], paid, unpaid))
-    outcomes = payment.payment_outcomes(requests, warehouse.read(CLAIMS), settled)
+    run.step("Price and settle their lines", warehouse.update(CLAIM_LINES, paid, keys=orders, by=CLAIMS.key))
+    outcomes = payment.payment_outcomes(requests, warehouse.read(CLAIMS, requested), settled)
     run.step("Answer the requests", append(PAYMENT_OUTCOMES, outcomes))
     return settled
 
 
 def open_receivables(run: JobRun, settled: DataFrame, first_request_wins: bool = False) -> DataFrame:
     """The new receivables. Those with a ``key_conflict`` are set aside; the caller books the others."""
-    debts = payment.create_receivables(settled, run.run_time)
-    debts = checkpoint(payment.flag_key_conflicts(debts, run.warehouse.read(RECEIVABLES), first_request_wins))
+    warehouse, debts = run.warehouse, payment.create_receivables(settled, run.run_time)
+    stored = warehouse.read(RECEIVABLES, Reach(debts, "acpr_ref_id"))
+    debts = checkpoint(payment.flag_key_conflicts(debts, stored, first_request_wins))
     run.step("Set aside receivables whose key clashes", append(RECEIVABLE_CONFLICTS, debts.filter("key_conflict")))
+    if warehouse.holds(LINKS):
+        on_file = named_by(warehouse.read(LINKS, Reach(debts, "clcl_id")), settled, ["clcl_id"])
+        links = own_links(debts.filter("NOT key_conflict")).join(on_file, list(LINKS.key), "left_anti")
+        run.step("Add the new links to the link table", append(LINKS, links))
     return debts

@@ -5,22 +5,28 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from claimloom.sources.scratch import scratch_folder
-from claimloom.sources.tables import PROVIDERS, WARNINGS, Table
+from claimloom.sources.tables import LINKS, PROVIDERS, RECEIVABLES, WARNINGS, Table
 from claimloom.sources.warehouse import Warehouse
 
 # The run time of a query that is not given one.
 RUN_TIME = datetime(2026, 10, 1, 6)
 # The start of the quarter that ended just before that.
 LAST_QUARTER_START = datetime(2026, 7, 1)
+# The tables that go wherever another goes.
+_COMPANIONS = {PROVIDERS: WARNINGS, RECEIVABLES: LINKS}
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table, output_dir: str | None = None) -> Warehouse:
     """A warehouse that starts with these tables of ``data_dir`` and is otherwise empty.
 
     It lies in the shared scratch folder, or in ``output_dir``. There it is kept, and a later call goes on with it.
+    One that is thrown away after a run over whole exported tables has no use for ranges, and is not given any.
     """
-    warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
-    if PROVIDERS in tables and Warehouse(spark, data_dir).holds(WARNINGS):
-        tables += (WARNINGS,)
+    if output_dir:
+        warehouse = Warehouse(spark, output_dir)
+    else:
+        warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), numbers_per_range=None)
+    source = Warehouse(spark, data_dir)
+    tables += tuple(child for parent, child in _COMPANIONS.items() if parent in tables and source.holds(child))
     warehouse.adopt(data_dir, [table for table in tables if not warehouse.holds(table)])
     return warehouse

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a stream generates more classes than the default cache of 100 holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream compiles its code anew, and asks the driver for each class name.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

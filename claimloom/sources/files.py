@@ -1,6 +1,7 @@
 """Reading tables from folders, and the few file operations that DataFrames do not offer."""
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -16,6 +17,11 @@ class SchemaMismatch(ValueError):
     """Rows do not have the columns and types that their table declares."""
 
 
+def literal_path(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
@@ -65,6 +71,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
+        self._java = spark._jvm
         self._read_all = spark._jvm.org.apache.commons.io.IOUtils.toByteArray
 
     def _locate(self, path: str):
@@ -90,6 +97,14 @@ class FileSystem:
         matches = system.globStatus(located)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def matches_below(self, folder: str, pattern: str) -> list[str]:
+        """What matches a glob pattern in a folder, in order and without the folder's own address."""
+        system, located = self._locate(f"{literal_path(folder)}/{pattern}")
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(located))
+        # As one text, "{first,second}", they reach Python in one call instead of several for each.
+        listed = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.absolute(folder)}/")[1:])
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import types as T
 
-from claimloom.codes import ClaimStatus, ReceivableStatus
+from claimloom.codes import ClaimStatus, LedgerReason, ReceivableStatus
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -57,6 +57,14 @@ def by_month(time: str) -> Partition:
 
 BY_OWN_MONTH = Partition("month", "month")
 
+# The two kinds of ledger rows, and the two kinds of links between claims and receivables.
+HOLDS, MONEY_POSTINGS = "holds", "money"
+OWN, SHARED = "own", "shared"
+
+
+def by_kind(condition: str, kind: str, other_kind: str) -> Partition:
+    return Partition("kind", f"if({condition}, '{kind}', '{other_kind}')")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -65,6 +73,9 @@ class Table:
     # The columns that identify a row. Only tables whose rows are updated need them.
     key: tuple[str, ...] = ()
     partition: Partition | None = None
+    subpartition: Partition | None = None
+    # The id by which rows are looked up. The last level of folders divides the table into ranges of it.
+    ranged_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -72,9 +83,13 @@ class Table:
     def schema(self) -> T.StructType:
         return struct_of(self.columns)
 
+    @property
+    def partitions(self) -> list[Partition]:
+        return [level for level in (self.partition, self.subpartition) if level]
+
     @property
     def partition_columns(self) -> list[str]:
-        return [self.partition.column] if self.partition else []
+        return [level.column for level in self.partitions]
 
     def pick(self, *names: str) -> dict[str, T.DataType]:
         return {name: self.columns[name] for name in names}
@@ -124,6 +139,17 @@ RECOVERY_PAYMENTS = Table(
 
 ORDERS = Table("orders", dict(order_id=LONG, clcl_id=TEXT, action=TEXT))
 
+NEW_LINKS = Table("links", dict(clcl_id=TEXT, acpr_ref_id=TEXT))
+
+# What a clerk may correct on the header of a staged claim. A null leaves a value as it is.
+CORRECTABLE_HEADER = dict(**PATIENT, meme_ck=LONG, meme_id=LONG, prpr_id=TEXT)
+
+CORRECTIONS = Table(
+    "corrections", dict(correction_id=LONG, clcl_id=TEXT, **CORRECTABLE_HEADER, cdml_seq=INT, **SERVICE)
+)
+
+RELEASES = Table("releases", dict(clcl_id=TEXT))
+
 _WARNING = dict(wmds_seq_no=TEXT, prwm_eff_dt=TIME, prwm_term_dt=TIME)
 
 WARNING_NOTICES = Table("warning_notices", dict(prpr_id=TEXT, **_WARNING))
@@ -182,6 +208,7 @@ CLAIMS = Table(
     ),
     key=("clcl_id",),
     partition=by_state(f"clcl_cur_sts = '{ClaimStatus.UNPAID}' OR clcl_cur_sts IS NULL"),
+    ranged_by="clcl_id",
 )
 
 CLAIM_LINES = Table(
@@ -205,6 +232,7 @@ CLAIM_LINES = Table(
     ),
     key=LINE_KEY,
     partition=by_state(),
+    ranged_by="clcl_id",
 )
 
 RECEIVABLES = Table(
@@ -224,11 +252,24 @@ RECEIVABLES = Table(
     ),
     key=RECEIVABLE_KEY,
     partition=by_state(f"acpr_sts = '{ReceivableStatus.ACTIVE}'"),
+    ranged_by="acpr_ref_id",
+)
+
+LINKS = Table(
+    "receivable_links",
+    dict(**NEW_LINKS.columns, shared=FLAG),
+    key=tuple(NEW_LINKS.columns),
+    partition=by_kind("shared", SHARED, OWN),
+    ranged_by="clcl_id",
 )
 
 LEDGER = Table(
     "receivable_ledger",
     dict(**_RECEIVABLE_KEY, acrh_create_dt=TIME, acrh_event_type=TEXT, acrh_amt=MONEY, acrh_mctr_rsn=TEXT),
+    partition=by_kind(
+        f"trim(acrh_mctr_rsn) IN ('{LedgerReason.HOLD}', '{LedgerReason.HOLD_ENDED}')", HOLDS, MONEY_POSTINGS
+    ),
+    subpartition=by_month("acrh_create_dt"),
 )
 
 CASES = Table(
@@ -244,6 +285,7 @@ CASES = Table(
     ),
     key=RECEIVABLE_KEY,
     partition=by_state(),
+    ranged_by="acpr_ref_id",
 )
 
 # Staging.
@@ -260,6 +302,8 @@ STAGED_CLAIMS = Table(
         reject_reasons=T.ArrayType(TEXT),
     ),
     key=("clcl_id",),
+    partition=by_state(),
+    ranged_by="clcl_id",
 )
 
 # Each claim as it was taken in, as four flat tables. Unlike staging, they are never purged.
@@ -292,6 +336,7 @@ REJECTS = Table(
         backfilled=FLAG,
         updt_dtm=TIME,
     ),
+    partition=by_month("updt_dtm"),
 )
 
 # The answer given to each call. A call whose id is on file here is never processed again.
@@ -305,6 +350,7 @@ SUBMISSION_OUTCOMES = Table(
     ),
     key=("clcl_id",),
     partition=by_state(f"clcl_cur_sts IN ('{ClaimStatus.SUBMITTED}', '{ClaimStatus.ERRORED}')"),
+    ranged_by="submission_id",
 )
 
 SHORT_CLAIM_IDS = Table("short_claim_ids", dict(submission_id=LONG, seq_no=INT, clcl_id=TEXT, reused=FLAG))
@@ -321,6 +367,7 @@ PAYMENT_OUTCOMES = Table(
         acpr_type=TEXT,
         clcl_cur_sts=TEXT,
     ),
+    ranged_by="request_id",
 )
 
 RECOVERY_OUTCOMES = Table(
@@ -334,9 +381,12 @@ RECOVERY_OUTCOMES = Table(
         remaining_net_amt=MONEY,
         acpr_status=TEXT,
     ),
+    ranged_by="payment_id",
 )
 
-ORDER_OUTCOMES = Table("order_outcomes", dict(**ORDERS.columns, **_RECEIVABLE_KEY, outcome=TEXT))
+ORDER_OUTCOMES = Table("order_outcomes", dict(**ORDERS.columns, **_RECEIVABLE_KEY, outcome=TEXT), ranged_by="order_id")
+
+CORRECTION_OUTCOMES = Table("correction_outcomes", dict(**CORRECTIONS.columns, outcome=TEXT), ranged_by="correction_id")
 
 # What the jobs hand to people.
 
@@ -372,7 +422,11 @@ LETTER = dict(
 LETTERS = Table("letters", dict(run_time=TIME, **LETTER))
 
 # Every event that a job adds to the history of a case, as a flat feed for those who follow the changes.
-CASE_EVENTS = Table("case_events", dict(**_RECEIVABLE_KEY, event_seq=INT, status=TEXT, updt_dtm=TIME, opens_case=FLAG))
+CASE_EVENTS = Table(
+    "case_events",
+    dict(**_RECEIVABLE_KEY, event_seq=INT, status=TEXT, updt_dtm=TIME, opens_case=FLAG),
+    partition=by_month("updt_dtm"),
+)
 
 WRITE_OFF = dict(
     prpr_id=TEXT,
@@ -410,5 +464,13 @@ ERROR_LOG = Table(
     options=EXACT_TIMES,
 )
 
+# The arrived files that streams have passed over. They stay where they are.
+UNREADABLE_FILES = Table(
+    "unreadable_files",
+    dict(path=TEXT, table_name=TEXT, problem=TEXT, run_time=TIME),
+    format="json",
+    options=EXACT_TIMES,
+)
+
 INPUTS = (FEED_LINES, SUBMISSIONS, PAYMENT_REQUESTS, RECOVERY_PAYMENTS)
 STATE = (MEMBERS, PROVIDERS, STAGED_CLAIMS, CLAIMS, CLAIM_LINES, RECEIVABLES, LEDGER, CASES)

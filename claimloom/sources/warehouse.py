@@ -1,30 +1,35 @@
 """The stored tables: partitioned Parquet, and one pointer that switches them together.
 
 Each write goes to a new numbered batch folder of its table. A job then publishes one small pointer file that says
-which batches count. Until that file exists nobody sees the change, which is all that a failed job needs in place of a
+which folders count. Until that file exists nobody sees the change, which is all that a failed job needs in place of a
 rollback. Nothing is ever overwritten or removed, and reading a table is a plain scan.
 
     <root>/_versions/0000000007.json
-    <root>/claims/batch=3/state=open/part-*.parquet
+    <root>/claims/batch=3/state=open/id_range=41/part-*.parquet
 
-Rows are changed by writing their partition anew. The large tables are therefore partitioned by state: the open
-partition holds the few rows that a job may still change, and the closed one is only ever added to.
+Rows are changed by writing their folders anew. The large tables are therefore partitioned by state and by ranges of
+their id. The open partition holds the few rows that a job may still change, and the closed one is only ever added to.
+A batch reads only the ranges that it names, and rewrites only the open ranges in which it changes a row. Within a
+range the files are sorted by id and carry Bloom filters, so looking a few ids up skips nearly all their row groups.
 """
 
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
-from typing import Any, NamedTuple
+from itertools import count, groupby
+from operator import attrgetter
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.functions.columns import translate_code
 from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, read_table, table_path
-from claimloom.sources.tables import INPUTS, OPEN, TEXT, Table
+from claimloom.sources.folders import EXPORTED, UNDIVIDED, Folder, shorten, spell_out
+from claimloom.sources.ranges import NUMBERS_PER_RANGE, RANGE, Extent, Reach, range_of
+from claimloom.sources.tables import CLOSED, INPUTS, OPEN, ROW_STATE, TEXT, Table
 
 Mark = int | str
 
@@ -43,6 +48,8 @@ class Change:
     unchanged: DataFrame | None = None
     replaces_table: bool = False
     replaces_partitions: Collection[str] = ()
+    # The ranges of those partitions that are replaced; None for all.
+    replaces_ranges: Collection[int] | None = None
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -67,36 +74,30 @@ class Written:
     table: Table
     batch: int
     row_count: int
+    folders: Sequence[Folder]
     change: Change | None = None
 
 
-class _Batches(NamedTuple):
-    """The batches under ``folder`` that count. An exported table has none: it is the folder itself, and all open."""
-
-    folder: str
-    first: int = 0
-    last: int = 0
-    # The batches of runs that failed.
-    abandoned: Sequence[int] = ()
-    # For each partition that has been replaced, the first batch in which it counts.
-    since: Mapping[str, int] = {}
-
-
 class Warehouse:
     """The tables under ``root``, as of the newest version at the time of opening, plus this object's own changes.
 
     A table that nothing has been stored in is empty. Run one job at a time: of two that start from the same version
     only the first can publish, and the other fails with ``Overtaken``.
+
+    ``numbers_per_range`` counts only for a new warehouse. None suits one that a single bulk run writes and throws
+    away: its tables are neither divided into ranges nor sorted.
     """
 
     # How many of a job's independent steps are submitted to Spark at the same time.
     parallel_steps = 8
+    # The least that has to be read of a range to find one id in it.
+    rows_per_row_group = 50_000
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, numbers_per_range: int | None = NUMBERS_PER_RANGE):
         self.spark = spark
         self._files = FileSystem(spark)
         self.root = self._files.absolute(root)
-        self._state = {"version": 0, "tables": {}, "marks": {}}
+        self._state = {"version": 0, "numbers_per_range": numbers_per_range, "tables": {}, "batches": {}, "marks": {}}
         self.refresh()
 
     @property
@@ -104,6 +105,17 @@ class Warehouse:
         """The number of the version that this object reads; 0 if nothing has been published yet."""
         return self._state["version"]
 
+    @property
+    def numbers_per_range(self) -> int | None:
+        return self._state["numbers_per_range"]
+
+    def resize_ranges(self, numbers_per_range: int | None) -> None:
+        """Choose another size for the ranges. It is published with the next change, and fixed once a range has rows."""
+        folders = (folder for entries in self._state["tables"].values() for folder in spell_out(entries))
+        if numbers_per_range != self.numbers_per_range and any(folder.id_range != UNDIVIDED for folder in folders):
+            raise ValueError(f"{self.root} is already divided into ranges of {self.numbers_per_range}")
+        self._state = self._state | {"numbers_per_range": numbers_per_range}
+
     def refresh(self) -> None:
         """Move on to the newest published version."""
         if self.version and not self._files.exists(self._version_file(self.version + 1)):
@@ -119,13 +131,17 @@ class Warehouse:
             if self.holds(table):
                 raise ValueError(f"{table.name} already has rows")
             if source.version:
-                adopted[table.name] = [part._replace(folder=source._address(part)) for part in source._batches(table)]
+                self.resize_ranges(source.numbers_per_range)
+                folders = [part._replace(source=source._address(part.source)) for part in source._folders(table)]
             elif self._files.exists(path := table_path(source.root, table)):
-                adopted[table.name] = [_Batches(path)]
+                folders = [Folder(path, f"{ROW_STATE}={OPEN}" if ROW_STATE in table.partition_columns else "")]
             else:
                 raise FileNotFoundError(f"{path} does not exist")
+            if folders:
+                adopted[table.name] = shorten(folders)
         if adopted:
-            self._save(tables=self._state["tables"] | adopted, marks=source._state["marks"] | self._state["marks"])
+            marks = source._state["marks"] | self._state["marks"]
+            self._save(self._state | {"tables": self._state["tables"] | adopted, "marks": marks})
 
     def mark(self, name: str, default: Mark | None = None) -> Mark | None:
         """A counter or bookmark that was published together with the rows it accounts for."""
@@ -133,45 +149,84 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written or adopted."""
-        return bool(self._batches(table))
-
-    def read(self, table: Table) -> DataFrame:
-        return self.read_partitions(table).select(*table.columns)
-
-    def read_open(self, table: Table) -> DataFrame:
-        """At least the rows that a job may still change."""
-        return self.read_partitions(table, [OPEN]).select(*table.columns)
-
-    def read_partitions(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some or all partitions, with the column that names the partition."""
-        scans = [self._scan(table, batches, partitions) for batches in self._batches(table)]
-        return reduce(DataFrame.union, scans) if scans else _placed(table, empty_table(self.spark, table))
-
-    def update(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> Change:
-        """The change that puts ``rows`` in place of open rows with their key. ``keys`` may list those more cheaply."""
-        keys = (rows if keys is None else keys).select(*table.key)
-        unchanged = self.read_partitions(table, [OPEN]).join(keys, list(table.key), "left_anti")
-        return rewrite(table, [OPEN], rows, unchanged)
+        return table.name in self._state["tables"]
+
+    def has_rows(self, table: Table, partition: str) -> bool:
+        return bool(self._folders(table, [partition]))
+
+    def read(self, table: Table, within: Reach | None = None) -> DataFrame:
+        """All rows, or at least those whose id is ``within`` reach."""
+        return self.read_partitions(table, None, within).select(*table.columns)
+
+    def read_open(self, table: Table, within: Reach | None = None) -> DataFrame:
+        """The same, but closed rows may be left out."""
+        return self.read_partitions(table, [OPEN], within).select(*table.columns)
+
+    def read_for(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least the rows that have a key of ``wanted``. History is searched only for the keys that are not open."""
+        opened, key = self.read_open(table), list(table.key)
+        if not self.has_rows(table, CLOSED):
+            return opened
+        missing = Reach(wanted.select(*key).join(opened.select(*key), key, "left_anti"), table.ranged_by)
+        return opened.union(self.read_partitions(table, [CLOSED], missing).select(*table.columns))
+
+    def read_partitions(
+        self, table: Table, partitions: Collection[str] | None = None, within: Reach | None = None
+    ) -> DataFrame:
+        """The rows of some or all partitions, with the columns that name the partition."""
+        extent = self._extent(table, partitions, within)
+        rows = self._scan(table, partitions, extent and extent.ranges)
+        return rows.filter(extent.admits(table.ranged_by)) if extent else rows
+
+    def update(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        by: Sequence[str] | None = None,
+        partitions: Collection[str] = (OPEN,),
+    ) -> Change:
+        """The change that puts ``rows`` in place of the open rows with their key, or with their columns ``by``.
+
+        ``keys`` may list those values more cheaply than ``rows`` do.
+        """
+        keys, by = rows if keys is None else keys, list(by or table.key)
+        extent = self._extent(table, partitions, Reach(keys if table.ranged_by in by else rows, table.ranged_by))
+        ranges = extent and extent.ranges
+        unchanged = self._scan(table, partitions, ranges).join(keys.select(*by), by, "left_anti")
+        return Change(table, rows, unchanged, replaces_partitions=partitions, replaces_ranges=ranges)
 
     def write(self, change: Change) -> Written:
         """Write the rows to a new batch folder. Nobody sees them before ``publish``."""
-        table = change.table
+        table, observation = change.table, Observation()
         check_schema(change.rows, table)
-        rows = _placed(table, change.rows).withColumn("_changed", F.lit(True))
+        rows = in_partitions(table, change.rows).withColumn("_changed", F.lit(True))
         if change.unchanged is not None:
-            rows = rows.unionByName(_placed(table, change.unchanged), allowMissingColumns=True)
-        batch, observation = self._reserve_batch(table), Observation()
-        writer = rows.observe(observation, F.count("_changed").alias("rows")).write.options(**table.options)
+            rows = rows.unionByName(in_partitions(table, change.unchanged), allowMissingColumns=True)
         # The pointer says that a batch is complete, so it needs no marker file.
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.save(self._batch_folder(table, batch), table.format, "append", table.partition_columns)
-        return Written(table, batch, observation.get["rows"], change)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, **table.options}
+        levels, changed = table.partition_columns, F.count("_changed").alias("rows")
+        if table.ranged_by and self.numbers_per_range:
+            levels, options = [*levels, RANGE], options | self._searchable_by(table.ranged_by)
+            # Rebalancing gives each range few files, and splits one that is too large for a task.
+            ranged = rows.withColumn(RANGE, range_of(rows, table.ranged_by, self.numbers_per_range))
+            rows = ranged.hint("rebalance", *levels).observe(observation, changed)
+            rows = rows.sortWithinPartitions(*levels, table.ranged_by)
+        else:
+            rows = rows.observe(observation, changed)
+        batch = self._reserve_batch(table)
+        path = self._batch_folder(table, batch)
+        rows.write.options(**options).save(path, table.format, "append", levels)
+        made = self._files.matches_below(path, "/".join(f"{level}=*" for level in levels)) if levels else [""]
+        folders = [Folder.written_as(table.name, batch, folder) for folder in made]
+        row_count = observation.get["rows"]
+        return Written(table, batch, row_count, folders if row_count or change.unchanged is not None else [], change)
 
     def write_records(self, table: Table, records: Sequence[Mapping[str, Any]]) -> Written:
         """Append a handful of rows to a JSON table. It takes no executor, so it works when the cluster does not."""
         batch = self._reserve_batch(table)
         self._files.create_text(f"{self._batch_folder(table, batch)}/records.json", json_lines(table, records))
-        return Written(table, batch, len(records))
+        return Written(table, batch, len(records), [Folder(table.name, batch=batch)])
 
     def read_back(self, written: Written) -> DataFrame:
         """The changed rows from their files, with all the columns they had."""
@@ -180,24 +235,47 @@ class Warehouse:
         rows = self._load(written.table, stored, self._batch_folder(written.table, written.batch))
         return rows.filter("_changed").select(*schema.names)
 
+    def preview(self, changes: Iterable[Written]) -> Self:
+        """The warehouse as it will read once the changes are published."""
+        future = copy(self)
+        for written in sorted(changes, key=attrgetter("batch")):
+            name, change = written.table.name, written.change
+            kept = [folder for folder in future._folders(written.table) if not (change and _replaces(change, folder))]
+            future._state = future._state | {
+                "tables": future._state["tables"] | {name: shorten([*kept, *written.folders])},
+                "batches": future._state["batches"] | {name: written.batch},
+            }
+        return future
+
     def publish(self, changes: Iterable[Written], marks: Mapping[str, Mark] | None = None) -> None:
         """Make the changes and marks visible, all at once."""
-        tables = {}
-        for written in sorted(changes, key=lambda written: written.batch):
-            name = written.table.name
-            tables[name] = _after(tables.get(name, self._batches(written.table)), written)
-        self._save(tables=self._state["tables"] | tables, marks={**self._state["marks"], **(marks or {})})
-
-    def _batches(self, table: Table) -> list[_Batches]:
-        """What was adopted, if anything, and then the table's own batches."""
-        return [_Batches(*fields) for fields in self._state["tables"].get(table.name, [])]
-
-    def _address(self, batches: _Batches) -> str:
-        """Only adopted folders are listed with their full address, so that a warehouse can be moved or restored."""
-        return batches.folder if ":" in batches.folder else f"{self.root}/{batches.folder}"
-
-    def _save(self, **changed) -> None:
-        state = self._state | changed | {"version": self.version + 1}
+        self._save(self.preview(changes)._state | {"marks": {**self._state["marks"], **(marks or {})}})
+
+    def _folders(
+        self, table: Table, partitions: Collection[str] | None = None, ranges: Collection[int] | None = None
+    ) -> list[Folder]:
+        listed = spell_out(self._state["tables"].get(table.name, []))
+        return [folder for folder in listed if folder.lies_in(partitions, ranges)]
+
+    def _extent(self, table: Table, partitions: Collection[str] | None, reach: Reach | None) -> Extent | None:
+        """What is within reach; None if it makes no difference."""
+        if reach and any(folder.id_range != UNDIVIDED for folder in self._folders(table, partitions)):
+            return reach.extent(self.numbers_per_range)
+        return None
+
+    def _searchable_by(self, column: str) -> dict[str, Any]:
+        return {
+            "parquet.block.row.count.limit": self.rows_per_row_group,
+            f"parquet.bloom.filter.enabled#{column}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.max.bytes": 1 << 16,
+        }
+
+    def _address(self, source: str) -> str:
+        return source if ":" in source else f"{self.root}/{source}"
+
+    def _save(self, state: dict) -> None:
+        state = state | {"version": self.version + 1}
         try:
             self._files.create_text(self._version_file(state["version"]), json.dumps(state))
         except FileExistsError as error:
@@ -211,55 +289,44 @@ class Warehouse:
         return f"{self.root}/{table.name}/batch={batch}"
 
     def _reserve_batch(self, table: Table) -> int:
-        last = max((batches.last for batches in self._batches(table)), default=0)
+        last = self._state["batches"].get(table.name, 0)
         return next(n for n in count(last + 1) if self._files.claim(f"{self._batch_folder(table, n)}/_RESERVED"))
 
-    def _scan(self, table: Table, batches: _Batches, partitions: Collection[str] | None) -> DataFrame:
-        folder, columns = self._address(batches), [*dict.fromkeys([*table.columns, *table.partition_columns])]
-        if batches.last:
-            first = max(batches.first, min((batches.since.get(name, 0) for name in partitions or ()), default=0))
-            numbers = set(range(min(first, batches.last), batches.last + 1)).difference(batches.abandoned)
-            paths = [f"{folder}/batch={number}" for number in sorted(numbers)]
-            rows = self._load(table, table.schema.add("batch", "integer"), paths, basePath=folder)
-        else:
-            rows = self._load(table, table.schema, folder)
-            rows = rows.withColumn(table.partition.column, F.lit(OPEN)) if table.partition else rows
-        if batches.since:
-            rows = rows.filter(F.col("batch") >= F.nvl(translate_code(table.partition.column, batches.since), F.lit(0)))
-        if partitions is not None:
-            rows = rows.filter(F.col(table.partition.column).isin(*partitions))
-        return rows.select(*columns)
+    def _scan(self, table: Table, partitions: Collection[str] | None, ranges: Collection[int] | None) -> DataFrame:
+        """Only the folders that count and are wanted are named to Spark, so it does not even list the others."""
+        scans = []
+        for source, group in groupby(self._folders(table, partitions, ranges), attrgetter("source")):
+            base, folders = self._address(source), list(group)
+            if folders[0].batch != EXPORTED:
+                rows = self._load(table, table.schema, [f"{base}/{folder.path}" for folder in folders], basePath=base)
+            else:
+                rows = self.spark.read.load(base, table.format, table.schema, **table.options)
+                rows = in_partitions(table, rows.withColumn(ROW_STATE, F.lit(OPEN)))
+            scans.append(rows.select(*dict.fromkeys([*table.columns, *table.partition_columns])))
+        rows = reduce(DataFrame.union, scans) if scans else in_partitions(table, empty_table(self.spark, table))
+        return rows if partitions is None else rows.filter(F.col(table.partition.column).isin(*partitions))
 
     def _load(self, table: Table, schema: StructType, paths: str | list[str], **options: str) -> DataFrame:
-        if table.partition and table.partition.column not in schema.names:
-            schema = schema.add(table.partition.column, TEXT)
+        for column in table.partition_columns:
+            if column not in schema.names:
+                schema = schema.add(column, TEXT)
         return self.spark.read.load(paths, table.format, schema, **table.options, **options)
 
 
-def _placed(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows with the name of their partition, unless they bring it along."""
-    if table.partition is None or table.partition.column in rows.columns:
-        return rows
-    return rows.withColumn(table.partition.column, F.expr(table.partition.rule))
+def in_partitions(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with the names of their partition, unless they bring those along."""
+    lacking = {level.column: F.expr(level.rule) for level in table.partitions if level.column not in rows.columns}
+    return rows.withColumns(lacking) if lacking else rows
 
 
-def _after(listed: list[_Batches], written: Written) -> list[_Batches]:
-    """A table's entry in the pointer once it has one more batch."""
-    name, batch, change = written.table.name, written.batch, written.change
-    if change and change.replaces_table:
-        listed = []
-    if listed and listed[-1].folder == name:
-        own = listed[-1]
-        listed = [*listed[:-1], own._replace(last=batch, abandoned=[*own.abandoned, *range(own.last + 1, batch)])]
-    else:
-        listed = [*listed, _Batches(name, batch, batch)]
-    replaced = dict.fromkeys(change.replaces_partitions if change else (), batch)
-    return [part._replace(since=part.since | replaced) for part in listed if part.last or OPEN not in replaced]
+def _replaces(change: Change, folder: Folder) -> bool:
+    in_part = folder.partition != "" and folder.lies_in(change.replaces_partitions, change.replaces_ranges)
+    return change.replaces_table or in_part
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     """The partitions of the table into which the rows fall. They are states or months, and so are few."""
-    return [row[0] for row in _placed(table, rows).select(table.partition.column).distinct().collect()]
+    return [row[0] for row in in_partitions(table, rows).select(table.partition.column).distinct().collect()]
 
 
 def open_tables(spark: SparkSession, folder: str, *tables: Table, only_open: bool = False) -> list[DataFrame]:
