@@ -1,20 +1,14 @@
 """Recovery: post providers' repayments to what they owe.
 
 A repayment names an account, that is a claim and a provider, and goes to the account's first active receivable. It
-is taken whole or refused whole, so its fate depends on every earlier one: against 1000, the payments 300, 800, 400
-are accepted, refused, accepted. No running sum gives that. Two exact methods therefore take turns:
-
-* The fold plays through the first ``FOLD_LENGTH`` payments of every account, one by one. For all ordinary accounts
-  this is the end of it.
-* An account with more payments is never gathered in one task. A distributed running sum decides all its payments up
-  to the point where its balance has at least halved, which can happen only some sixty times per receivable.
+is taken whole or refused whole. Which receivable each one meets, and what is owed on it by then, is worked out in
+``accounts``, or in ``shared_debts`` where several claims are linked with one receivable.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import LOGGED_RECOVERY_ERRORS, LedgerReason, LedgerType, ReceivableStatus, RecoveryError
@@ -23,20 +17,13 @@ from claimloom.functions.dates import moment
 from claimloom.functions.money import money, or_zero, total
 from claimloom.functions.receivables import is_active
 from claimloom.functions.text import code_key, null_if_empty
+from claimloom.operators.accounts import ACCOUNT, DEBT, FOLD_LENGTH, after_paying, fits, play_accounts
 from claimloom.operators.joins import lookup
-from claimloom.operators.ordering import running_totals
-from claimloom.sources.scratch import checkpoint, checkpoint_measuring, materialize
+from claimloom.operators.shared_debts import play_shared_accounts
 from claimloom.sources.tables import RECEIVABLE_KEY, RECOVERY_OUTCOMES, RECOVERY_PAYMENTS
 
 BY_TIME_RECEIVED = ("received_at", "payment_id")
 BY_ARRIVAL = ("payment_id",)
-# Up to this rank, Spark cuts each group short before the shuffle as well as after it.
-FOLD_LENGTH = 1000
-
-_ACCOUNT = ["clcl_id", "prpr_id"]
-_DEBT = [*RECEIVABLE_KEY, "acpr_orig_amt", "acpr_net_amt", "acpr_recov_amt"]
-# A decided payment carries the receivable that it met, if any, and what was owed on it at that moment.
-_DECIDED = [*RECOVERY_PAYMENTS.columns, "debt", "owed"]
 
 
 def is_accepted() -> Column:
@@ -45,7 +32,7 @@ def is_accepted() -> Column:
 
 def validate_recoveries(payments: DataFrame) -> DataFrame:
     """Each payment once, with clean ids, and an ``error_code`` if it is malformed."""
-    cleaned = payments.distinct().withColumns({name: null_if_empty(code_key(name)) for name in _ACCOUNT})
+    cleaned = payments.distinct().withColumns({name: null_if_empty(code_key(name)) for name in ACCOUNT})
     return cleaned.withColumn("error_code", _input_error())
 
 
@@ -54,12 +41,19 @@ def apply_recoveries(
     receivables: DataFrame,
     order: Sequence[str] = BY_TIME_RECEIVED,
     fold_length: int = FOLD_LENGTH,
+    links: DataFrame | None = None,
 ) -> DataFrame:
-    """The outcome of each validated payment when they are applied in ``order``: an error, or the balances it left."""
+    """The outcome of each validated payment when they are applied in ``order``: an error, or the balances it left.
+
+    A receivable can be repaid under its own claim, and under every claim that ``links`` tie to its reference.
+    """
     pending = validated.filter(is_accepted()).select(*RECOVERY_PAYMENTS.columns)
-    debts = receivables.filter(is_active()).select("clcl_id", F.col("acpr_payee_id").alias("prpr_id"), *_DEBT)
-    decided = (part.select(*_DECIDED) for part in _decide(pending, _owed_by(debts, pending), order, fold_length))
-    outcomes = _outcomes(reduce(DataFrame.unionByName, decided))
+    debts = receivables.filter(is_active()).select("clcl_id", F.col("acpr_payee_id").alias("prpr_id"), *DEBT)
+    if links is None:
+        outcomes = _outcomes(play_accounts(pending, debts, order, fold_length))
+    else:
+        linked = lookup(links, debts.drop("clcl_id"), "acpr_ref_id", "inner").unionByName(debts).distinct()
+        outcomes = _outcomes(play_shared_accounts(pending, linked, order, fold_length))
     malformed = validated.filter(~is_accepted())
     return outcomes.unionByName(malformed, allowMissingColumns=True).select(*RECOVERY_OUTCOMES.columns)
 
@@ -67,7 +61,7 @@ def apply_recoveries(
 def post_to_receivables(receivables: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The receivables that accepted payments change, with their new balances and status."""
     paid = outcomes.filter(is_accepted()).groupBy(*RECEIVABLE_KEY).agg(total("recov_amt").alias("_paid"))
-    posted = receivables.join(paid, list(RECEIVABLE_KEY)).withColumns(_after_paying(F.col("_paid")))
+    posted = receivables.join(paid, list(RECEIVABLE_KEY)).withColumns(after_paying(F.col("_paid")))
     return posted.withColumn("acpr_sts", _status_at(F.col("acpr_net_amt"))).drop("_paid")
 
 
@@ -86,7 +80,7 @@ def recovery_receipts(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(
         "payment_id",
         "error_code",
-        *(F.when(is_accepted(), F.col(name)).alias(name) for name in (*_ACCOUNT, "acpr_ref_id", "acpr_orig_amt")),
+        *(F.when(is_accepted(), F.col(name)).alias(name) for name in (*ACCOUNT, "acpr_ref_id", "acpr_orig_amt")),
         F.when(is_accepted(), F.col("recov_amt")).alias("current_recovery_amt"),
         "total_recovered_amt",
         "remaining_net_amt",
@@ -115,124 +109,17 @@ def _input_error() -> Column:
     )
 
 
-def _fits() -> Column:
-    return is_true(F.col("recov_amt") <= F.col("owed"))
-
-
 def _status_at(net: Column) -> Column:
     return F.when(net == 0, ReceivableStatus.INACTIVE).when(net > 0, ReceivableStatus.ACTIVE)
 
 
-def _after_paying(amount: Column) -> dict[str, Column]:
-    return {
-        "acpr_net_amt": money(F.col("acpr_net_amt") - amount),
-        "acpr_recov_amt": money(or_zero("acpr_recov_amt") + amount),
-    }
-
-
-def _decide(pending: DataFrame, debts: DataFrame, order: Sequence[str], fold_length: int) -> Iterator[DataFrame]:
-    """Let the two methods take turns until no payment is pending, and yield the payments that each turn decides."""
-    while True:
-        folded, full_accounts = checkpoint_measuring(
-            _fold_first_payments(pending, debts, order, fold_length), F.count_if(F.col("turn") == fold_length - 1)
-        )
-        yield folded
-        if not full_accounts:
-            return
-        # The few long accounts are set apart first, so that no later step shuffles the payments of the others.
-        long = materialize(folded.filter(F.col("turn") == fold_length - 1).select(*_ACCOUNT))
-        pending, debts, folded = (lookup(rows, long, _ACCOUNT, "left_semi") for rows in (pending, debts, folded))
-        pending = checkpoint(pending.join(folded.select("payment_id"), "payment_id", "left_anti"))
-        debts = _still_owed(debts, folded, pending)
-
-        guessed, doubtful = checkpoint_measuring(_guess_until_halved(pending, debts, order), F.count_if("doubtful"))
-        certain = guessed.filter("NOT doubtful")
-        yield certain
-        if not doubtful:
-            return
-        pending = guessed.filter("doubtful").select(*RECOVERY_PAYMENTS.columns)
-        debts = _still_owed(debts, certain, pending)
-
-
-def _owed_by(debts: DataFrame, payments: DataFrame) -> DataFrame:
-    return lookup(debts, payments.select(*_ACCOUNT).distinct(), _ACCOUNT, "left_semi")
-
-
-def _first_per_account(rows: DataFrame, order: Sequence[str], length: int, name: str) -> DataFrame:
-    """Per account, its first ``length`` rows as a sorted list."""
-    rank = F.row_number().over(Window.partitionBy(*_ACCOUNT).orderBy(*order))
-    entry = F.struct(*order, *(column for column in rows.columns if column not in (*order, *_ACCOUNT)))
-    first = rows.withColumn("_rank", rank).filter(F.col("_rank") <= length)
-    return first.groupBy(*_ACCOUNT).agg(F.sort_array(F.collect_list(entry)).alias(name))
-
-
-def _fold_first_payments(pending: DataFrame, debts: DataFrame, order: Sequence[str], length: int) -> DataFrame:
-    """Decide the first ``length`` payments of every account. They can reach at most as many of its receivables."""
-    accounts = _first_per_account(pending, order, length, "payments").join(
-        _first_per_account(debts, RECEIVABLE_KEY, length, "debts"), _ACCOUNT, "left"
-    )
-
-    def facing(debt_no: Column, owed: Column | None = None) -> Column:
-        owed = F.get("debts", debt_no)["acpr_net_amt"] if owed is None else money(owed)
-        return F.struct(debt_no.alias("debt_no"), owed.alias("owed"))
-
-    def pay(states: Column, amount: Column) -> Column:
-        state = F.element_at(states, -1)
-        debt_no, owed = state["debt_no"], state["owed"]
-        after = F.when(amount == owed, facing(debt_no + 1)).when(amount < owed, facing(debt_no, owed - amount))
-        return F.concat(states, F.array(after.otherwise(state)))
-
-    return (
-        accounts.withColumn("states", F.aggregate("payments.recov_amt", F.array(facing(F.lit(0))), pay))
-        .select(*_ACCOUNT, "debts", F.posexplode(F.arrays_zip("payments", "states")).alias("turn", "step"))
-        .filter(F.isnotnull("step.payments"))
-        .select(
-            *_ACCOUNT,
-            "turn",
-            "step.payments.*",
-            F.get("debts", F.col("step.states.debt_no")).alias("debt"),
-            "step.states.owed",
-        )
-    )
-
-
-def _guess_until_halved(pending: DataFrame, debts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Decide each account's payments up to one that leaves at most half of its balance. The rest are ``doubtful``.
-
-    Call a payment small if it is at most half the balance. Guess that all small ones are accepted and all others
-    refused; a running sum then gives what is owed at every payment. The guess holds up to the first payment that
-    contradicts it or settles the debt. That is a large one that fits, or a small one that no longer does.
-    """
-    current = debts.groupBy(*_ACCOUNT).agg(F.min(F.struct(*_DEBT)).alias("debt"))
-    amount, balance, owed = F.col("recov_amt"), F.col("debt.acpr_net_amt"), F.col("owed")
-    small = is_true(amount * 2 <= balance)
-    guessed = F.when(small, amount).otherwise(0)
-    summed = running_totals(lookup(pending, current, _ACCOUNT), _ACCOUNT, order, {"_paid": guessed})
-    guesses = checkpoint(summed.withColumn("owed", balance - F.col("_paid") + guessed))
-
-    place = F.struct(*order)
-    turning = F.when(small, amount >= owed).otherwise(amount <= owed)
-    turns = guesses.filter(turning).groupBy(*_ACCOUNT).agg(F.min(place).alias("_turn"))
-    verdicts = {"owed": money(owed), "doubtful": is_true(place > F.col("_turn"))}
-    return lookup(guesses, turns, _ACCOUNT).withColumns(verdicts).select(*_DECIDED, "doubtful")
-
-
-def _still_owed(debts: DataFrame, decided: DataFrame, pending: DataFrame) -> DataFrame:
-    """What the accounts that have ``pending`` payments owe after the ``decided`` ones."""
-    accepted = decided.filter(_fits()).select("debt.*", "recov_amt")
-    paid = accepted.groupBy(*RECEIVABLE_KEY).agg(total("recov_amt").alias("_paid"))
-    debts = _owed_by(debts, pending).join(paid, list(RECEIVABLE_KEY), "left")
-    unsettled = debts.filter(~is_true(F.col("_paid") == F.col("acpr_net_amt")))
-    return checkpoint(unsettled.withColumns(_after_paying(or_zero("_paid"))).drop("_paid"))
-
-
 def _outcomes(decided: DataFrame) -> DataFrame:
     error = (
         F.when(F.isnull("debt"), RecoveryError.NO_RECEIVABLE)
         .when(~is_true(F.col("owed") > 0), RecoveryError.NOTHING_OWED)
-        .when(~_fits(), RecoveryError.OVERPAYMENT)
+        .when(~fits(), RecoveryError.OVERPAYMENT)
     )
-    remaining = F.when(_fits(), money(F.col("owed") - F.col("recov_amt")))
+    remaining = F.when(fits(), money(F.col("owed") - F.col("recov_amt")))
     recovered = or_zero("debt.acpr_recov_amt") + F.col("debt.acpr_net_amt") - remaining
     return decided.select(
         *RECOVERY_PAYMENTS.columns,

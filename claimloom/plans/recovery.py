@@ -11,6 +11,8 @@ from claimloom.functions.dates import moment
 from claimloom.operators import recovery
 from claimloom.operators.ordering import number_rows
 from claimloom.plans.audit import JobRun
+from claimloom.sources.links import references_of, shared_links
+from claimloom.sources.ranges import Reach
 from claimloom.sources.scratch import checkpoint
 from claimloom.sources.tables import ERROR_LOG, LEDGER, RECEIVABLES, RECOVERY_OUTCOMES, STEP_LOG
 from claimloom.sources.warehouse import Warehouse, append
@@ -30,23 +32,33 @@ def post_recoveries(
     price of a global sort.
     """
     with JobRun(warehouse, "post_recoveries", run_time) as run:
-        validated = checkpoint(recovery.validate_recoveries(run.unanswered(payments, RECOVERY_OUTCOMES, "payment_id")))
-        receivables = warehouse.read_open(RECEIVABLES)
-        decided = recovery.apply_recoveries(validated, receivables, order)
-        outcomes = run.step_and_read("Validate and answer the payments", append(RECOVERY_OUTCOMES, decided))
+        outcomes = book_repayments(run, payments, order, run_per_payment)
+    return recovery.recovery_receipts(outcomes)
 
-        posted, accepted = recovery.post_to_receivables(receivables, outcomes), outcomes.filter(recovery.is_accepted())
-        run.step("Update receivable balances", warehouse.update(RECEIVABLES, posted, keys=accepted))
-        run.step("Add recoveries to the ledger", append(LEDGER, recovery.recovery_ledger_rows(outcomes, run_time)))
 
-        calls = outcomes.filter(recovery.is_well_formed()).select(*order, "error_code")
-        if run_per_payment:
-            calls, count = number_rows(calls, order, "run_id", after=run.run_id - 1)
-            run.run_id += count
-        else:
-            calls = calls.withColumn("run_id", F.lit(run.run_id).cast("long"))
-        _log_refusals(run, recovery.logged_refusals(calls))
-    return recovery.recovery_receipts(outcomes)
+def book_repayments(
+    run: JobRun, payments: DataFrame, order: Sequence[str] = recovery.BY_TIME_RECEIVED, run_per_payment: bool = False
+) -> DataFrame:
+    """The steps of ``post_recoveries``. Returns the outcomes."""
+    warehouse = run.warehouse
+    validated = checkpoint(recovery.validate_recoveries(run.unanswered(payments, RECOVERY_OUTCOMES, "payment_id")))
+    claims = Reach(validated, "clcl_id")
+    receivables = warehouse.read_open(RECEIVABLES, references_of(warehouse, claims))
+    decided = recovery.apply_recoveries(validated, receivables, order, links=shared_links(warehouse, claims))
+    outcomes = run.step_and_read("Validate and answer the payments", append(RECOVERY_OUTCOMES, decided))
+
+    posted, accepted = recovery.post_to_receivables(receivables, outcomes), outcomes.filter(recovery.is_accepted())
+    run.step("Update receivable balances", warehouse.update(RECEIVABLES, posted, keys=accepted))
+    run.step("Add recoveries to the ledger", append(LEDGER, recovery.recovery_ledger_rows(outcomes, run.run_time)))
+
+    calls = outcomes.filter(recovery.is_well_formed()).select(*order, "error_code")
+    if run_per_payment:
+        calls, count = number_rows(calls, order, "run_id", after=run.run_id - 1)
+        run.run_id += count
+    else:
+        calls = calls.withColumn("run_id", F.lit(run.run_id).cast("long"))
+    _log_refusals(run, recovery.logged_refusals(calls))
+    return outcomes
 
 
 def _log_refusals(run: JobRun, refusals: DataFrame) -> None:

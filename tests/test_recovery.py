@@ -1,10 +1,13 @@
 """Posting repayments, against applying them one at a time."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from claimloom.operators.recovery import FOLD_LENGTH, apply_recoveries, validate_recoveries
+from claimloom.operators import accounts
+from claimloom.operators.accounts import FOLD_LENGTH
+from claimloom.operators.recovery import apply_recoveries, validate_recoveries
 from claimloom.plans.recovery import post_recoveries
 from claimloom.sources.tables import ERROR_LOG, LEDGER, RECEIVABLES, RECOVERY_PAYMENTS, STEP_LOG
 from claimloom.sources.warehouse import Warehouse
@@ -60,6 +63,19 @@ def test_a_hot_account_that_is_paid_off_in_thousands_of_steps(spark, many_tasks)
     assert_posts_like_one_by_one(spark, payments, [receivable("R1", "14000"), receivable("R2", "2500")], FOLD_LENGTH)
 
 
+def test_thousands_of_debts_that_are_settled_exactly_take_a_single_turn(spark, many_tasks):
+    random, debts, amounts = Random(13), [], []
+    for number in range(5000):
+        parts = [random.randint(1, 9) for _ in range(random.randint(1, 2))]
+        debts.append(receivable(f"R{number:04}", sum(parts)))
+        amounts += parts + [500] * (number % 50 == 0)
+    debts += [receivable("S1", "0"), receivable("S2", "7")]
+    payments = [repayment(number, paid) for number, paid in enumerate([*amounts, 7, 7])]
+    with patch.object(accounts, "_fold_first_payments", wraps=accounts._fold_first_payments) as fold:
+        assert_posts_like_one_by_one(spark, payments, debts, FOLD_LENGTH)
+    assert fold.call_count == 1
+
+
 def test_a_refusal_changes_nothing_and_later_payments_still_count(spark, warehouse):
     store(warehouse, RECEIVABLES, receivable("R1", "1000"), receivable("R2", "800", clcl_id="C2", acpr_recov_amt=200))
     calls = [repayment(number, paid) for number, paid in enumerate([300, 800, 400, 300, 1, 0])]
