@@ -3,17 +3,22 @@
 Everything that a run needs to know about a case is joined to it once, in a worklist. After that the stages only
 update columns of the case's own row. While the books stand still a case just follows its calendar, so each stage
 works out in which of a period's daily runs it acts, and catching up ten days costs no more than a single run.
+
+A debt that several claims share may belong to several classes. Its row holds only the number of links per class, so
+the calendar is worked out once per case, and the links are joined again only to address the letters.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import CaseEvent, CaseStatus, Network, ProviderClass, ReceivableStatus
-from claimloom.functions.columns import count_or_zero, entry_count, translate_code
+from claimloom.functions.columns import ColumnOrName, count_or_zero, entry_count, translate_code
 from claimloom.functions.dates import days_between, moment
 from claimloom.functions.money import or_zero
 from claimloom.functions.receivables import (
@@ -35,6 +40,8 @@ from claimloom.sources.warnings import nested_warnings
 # A hold covers the receivables of both types under its id and sub-type.
 HOLD_SCOPE = ["acpr_ref_id", "acpr_sub_type"]
 
+_NETWORKS = {ProviderClass.PAR: Network.IN, ProviderClass.NON_PAR: (Network.OUT,)}
+
 _STATUS_AFTER = {
     CaseEvent.VOID: CaseStatus.VOID,
     CaseEvent.CLOSE: CaseStatus.CLOSE,
@@ -79,9 +86,9 @@ def with_receivables(cases: DataFrame, receivables: DataFrame) -> DataFrame:
     return cases.join(facts, list(RECEIVABLE_KEY), "left")
 
 
-def eligible_receivables(receivables: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The debts that are worth a case once they are old enough."""
-    large_enough = F.col("acpr_net_amt") >= rules.collection_minimum
+def eligible_receivables(receivables: DataFrame, rules: Rules = STANDARD_RULES, shared: bool = False) -> DataFrame:
+    """The debts that are worth a case once they are old enough. If debts are ``shared``, a small one may be too."""
+    large_enough = (F.col("acpr_net_amt") >= rules.collection_minimum) | ((F.col("acpr_net_amt") > 0) & shared)
     return receivables.filter(is_active() & is_collectable_kind(rules) & large_enough)
 
 
@@ -92,16 +99,30 @@ def add_new_debts(worklist: DataFrame, eligible: DataFrame, cases: DataFrame) ->
     return worklist.unionByName(added, allowMissingColumns=True)
 
 
+def claims_of(debts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each debt with its own claim, and with every claim that ``links`` tie to its reference."""
+    own = debts.select(*RECEIVABLE_KEY, "clcl_id")
+    return lookup(links, own.drop("clcl_id"), "acpr_ref_id", "inner").unionByName(own).distinct()
+
+
+def in_core(debt_claims: DataFrame, claims: DataFrame) -> DataFrame:
+    """The rows of ``claims_of`` whose claim exists, with its sub-type and network."""
+    return lookup(debt_claims, _origins(claims, debt_claims), "clcl_id", "inner")
+
+
 def classify_providers(
     worklist: DataFrame,
     claims: DataFrame,
     providers: DataFrame,
     rules: Rules = STANDARD_RULES,
     warnings: DataFrame | None = None,
+    linked: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``provider_type``, and the number of ``master_rows`` of the payee. Without its claim a debt has no class.
 
-    ``warnings`` are by default those nested in ``providers``.
+    ``warnings`` are by default those nested in ``providers``. Where debts are shared, ``linked`` is the result of
+    ``in_core``, and the highest network among a debt's claims gives its ``provider_type``. In either case
+    ``linked_claims`` counts those claims, and ``class_links`` maps each of their classes to its share of them.
     """
     warnings = nested_warnings(providers) if warnings is None else warnings
     veterans = warnings.filter(F.col("wmds_seq_no") == rules.va_warning).select("prpr_id", F.lit(True).alias("_va"))
@@ -110,16 +131,26 @@ def classify_providers(
         .groupBy("prpr_id")
         .agg(F.bool_or("_va").alias("_va"), F.count_if(~F.col("_va")).alias("master_rows"))
     )
-    origins = claims.select("clcl_id", "clcl_sub_type", "clcl_ntwk_ind", F.lit(True).alias("has_claim"))
-    network = F.col("clcl_ntwk_ind")
-    provider_type = (
-        F.when(F.col("has_claim") & F.col("_va"), ProviderClass.VA)
-        .when(network.isin(*Network.IN), ProviderClass.PAR)
-        .when(network == Network.OUT, ProviderClass.NON_PAR)
-    )
-    described = lookup(lookup(worklist, origins, "clcl_id"), payees, "prpr_id")
-    classed = described.withColumns({"provider_type": provider_type, "master_rows": count_or_zero("master_rows")})
-    return classed.drop("_va")
+    provider_type = F.col("provider_type")
+    class_links = F.when(provider_type.isNotNull(), F.create_map(provider_type, "linked_claims"))
+    if linked is None:
+        described = lookup(worklist, _origins(claims, worklist).withColumn("linked_claims", F.lit(1)), "clcl_id")
+    else:
+        counts = (part for name in _NETWORKS for part in (F.lit(name), F.count_if(_class_by_network() == name)))
+        per_debt = linked.groupBy(*RECEIVABLE_KEY).agg(
+            F.count("*").alias("linked_claims"),
+            F.max("clcl_ntwk_ind").alias("clcl_ntwk_ind"),
+            F.map_filter(F.create_map(*counts), lambda _, links: links > 0).alias("class_links"),
+        )
+        described = worklist.join(per_debt, list(RECEIVABLE_KEY), "left")
+        class_links = F.when(F.col("_va"), class_links).otherwise(F.col("class_links"))
+    has_claim = F.isnotnull("linked_claims")
+    classes = {
+        "has_claim": has_claim,
+        "provider_type": F.when(has_claim & F.col("_va"), ProviderClass.VA).otherwise(_class_by_network()),
+        "master_rows": count_or_zero("master_rows"),
+    }
+    return lookup(described, payees, "prpr_id").withColumns(classes).withColumn("class_links", class_links).drop("_va")
 
 
 def standing_holds(ledger: DataFrame) -> DataFrame:
@@ -161,11 +192,13 @@ def work_cases(
 def open_cases(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
     """Open each debt in the ``first_run`` that finds it old enough, and drop those that stay too young.
 
-    Every open case gets its opening event, also a stored one that has lost it.
+    A debt counts towards the minimum once for each of its claims. Every open case gets its opening event, also a
+    stored one that has lost it.
     """
     new, first_run = F.isnull("status"), F.col("first_run")
-    opening = _not_before_first_run(period.run_when("acpr_create_dt", _calendar("opens_at", rules)))
-    cases = _update(cases, new, first_run=opening).filter(first_run < period.runs)
+    opening = _not_before_first_run(period.run_when("acpr_create_dt", _calendar("opens_at", rules, "provider_type")))
+    large_enough = F.col("acpr_net_amt") * F.col("linked_claims") >= rules.collection_minimum
+    cases = _update(cases, new, first_run=F.when(large_enough, opening)).filter(first_run < period.runs)
     cases = _update(cases, new, status=F.lit(CaseStatus.OPEN), updt_dtm=period.time_of(first_run))
     lacks_event = (F.col("status") == CaseStatus.OPEN) & ~has_event("history", CaseEvent.OPEN)
     return _update(cases, lacks_event, history=add_event("history", F.lit(CaseEvent.OPEN), period.time_of(first_run)))
@@ -188,35 +221,47 @@ def move_cases(cases: DataFrame, period: Period) -> DataFrame:
 
 
 def record_letters(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
-    """Add the ``letters`` that fall due, and note each in the history once per address of the payee.
+    """Add the ``letters`` that fall due, and note each in the history once per link and address of the payee.
 
     A first letter may go out until the latest day on which its class stops. Reminders follow at fixed intervals for
-    as long as the case is not overdue.
+    as long as their class is not overdue, and end with the run that stops the case. ``due_links`` are the
+    ``class_links`` that a letter goes out for.
     """
     reachable = _is_workable() & (F.col("acpr_net_amt") >= rules.collection_minimum) & (F.col("master_rows") > 0)
     unlettered, interval = F.isnull("last_ltr_dt"), rules.days_between_letters
-    initial_due = period.run_when("acpr_create_dt", _calendar("first_letter_at", rules))
+    first_letter_at, stops_at = (partial(_calendar, day, rules) for day in ("first_letter_at", "stops_at"))
+    initial_due = period.run_when("acpr_create_dt", _earliest(first_letter_at))
     due = F.when(unlettered, initial_due).otherwise(period.run_when("last_ltr_dt", interval))
-    cases = cases.withColumns({"_next": _not_before_first_run(due), "_overdue": _overdue_run(period, rules)})
-
-    next_run, overdue = F.col("_next"), F.col("_overdue")
-    too_late = F.when(unlettered, period.run_when("acpr_create_dt", _calendar("stops_at", rules))).otherwise(overdue)
-    last_run = F.greatest(next_run, F.least(overdue, F.lit(period.runs)) - 1)
+    final = F.least(_stopping_run(period, rules), F.lit(period.runs - 1))
+    cases = cases.withColumns({"_next": _not_before_first_run(due), "_last": final})
+    next_run, last_run = F.col("_next"), F.col("_last")
 
     def letter(run: Column) -> Column:
-        kind = F.when(unlettered & (run == next_run), CaseEvent.INITIAL_LETTER).otherwise(CaseEvent.FOLLOW_UP_LETTER)
+        initial, age = unlettered & (run == next_run), run - period.run_when("acpr_create_dt", 0)
+
+        def is_due(provider_type: Column, _: Column) -> Column:
+            in_time = (age >= first_letter_at(provider_type)) & (age < stops_at(provider_type))
+            return F.when(initial, in_time).otherwise(age < _overdue_at(rules, provider_type))
+
         previous = F.when(run == next_run, F.col("last_ltr_dt")).otherwise(period.time_of(run - interval))
-        return F.struct(period.time_of(run).alias("run_time"), kind.alias("letter_type"), previous.alias("last_ltr_dt"))
+        return F.struct(
+            period.time_of(run).alias("run_time"),
+            F.when(initial, CaseEvent.INITIAL_LETTER).otherwise(CaseEvent.FOLLOW_UP_LETTER).alias("letter_type"),
+            previous.alias("last_ltr_dt"),
+            F.map_filter("class_links", is_due).alias("due_links"),
+        )
 
     def events(sent: Column) -> Column:
-        return F.array_repeat(history_entry(sent["letter_type"], sent["run_time"]), F.col("master_rows").cast("int"))
+        links = F.aggregate(F.map_values(sent["due_links"]), F.lit(0).cast("long"), lambda total, more: total + more)
+        copies = (links * F.col("master_rows")).cast("int")
+        return F.array_repeat(history_entry(sent["letter_type"], sent["run_time"]), copies)
 
-    sends = reachable & (next_run < too_late) & (next_run < period.runs)
-    letters = F.when(sends, F.transform(F.sequence(next_run, last_run, F.lit(interval)), letter))
+    planned = F.transform(F.sequence(next_run, last_run, F.lit(interval)), letter)
+    letters = F.when(reachable & (next_run <= last_run), F.filter(planned, lambda sent: F.size(sent["due_links"]) > 0))
     latest = F.array_max("letters.run_time")
     return _update(
-        cases.withColumn("letters", letters).drop("_next", "_overdue"),
-        F.isnotnull("letters"),
+        cases.withColumn("letters", letters).drop("_next", "_last"),
+        F.size("letters") > 0,
         history=add_events("history", F.flatten(F.transform("letters", events))),
         last_ltr_dt=latest,
         updt_dtm=latest,
@@ -224,15 +269,19 @@ def record_letters(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
 
 
 def stop_letters(cases: DataFrame, period: Period, rules: Rules) -> DataFrame:
-    """Close the cases that reach the end of their calendar, lettered or not."""
-    run = _not_before_first_run(_overdue_run(period, rules))
+    """Close the cases that reach the end of the calendar of any of their classes, lettered or not."""
+    cases, run = cases.withColumn("_stop", _stopping_run(period, rules)), F.col("_stop")
     event = F.when(_is_workable() & (run < period.runs), CaseEvent.STOP_LETTERS)
-    return _change_status(cases, event, period.time_of(run))
+    return _change_status(cases, event, period.time_of(run)).drop("_stop")
 
 
-def due_letters(worked: DataFrame, providers: DataFrame) -> DataFrame:
-    """The letters of worked cases, one for every master row of the payee, with its name and address."""
+def due_letters(worked: DataFrame, providers: DataFrame, linked: DataFrame | None = None) -> DataFrame:
+    """The letters of worked cases, one for every claim and master row of the payee, with its name and address."""
     letters = worked.drop("last_ltr_dt").select("*", F.inline("letters"))
+    if linked is not None:
+        per_claim = lookup(linked, letters.drop("clcl_id", "clcl_ntwk_ind"), RECEIVABLE_KEY, "inner")
+        own_class = F.when(F.col("provider_type") == ProviderClass.VA, ProviderClass.VA).otherwise(_class_by_network())
+        letters = per_claim.withColumn("provider_type", own_class).filter("map_contains_key(due_links, provider_type)")
     addressed = lookup(letters, providers.select("prpr_id", *MAILING_COLUMNS), "prpr_id", "inner")
     return addressed.select(*LETTERS.columns)
 
@@ -275,15 +324,31 @@ def _receivable_facts() -> list[Column]:
     return [F.col("acpr_payee_id").alias("prpr_id"), F.col("clcl_id"), current.alias("receivable")]
 
 
-def _calendar(day: str, rules: Rules) -> Column:
-    """One of the days of the case's ``LetterCalendar``; null if the case has no class."""
-    return translate_code("provider_type", {entry.provider_type: getattr(entry, day) for entry in rules.calendars})
+def _origins(claims: DataFrame, debts: DataFrame) -> DataFrame:
+    return named_by(claims, debts, ["clcl_id"]).select("clcl_id", "clcl_sub_type", "clcl_ntwk_ind")
+
+
+def _class_by_network() -> Column:
+    return translate_code("clcl_ntwk_ind", {code: name for name, codes in _NETWORKS.items() for code in codes})
+
+
+def _calendar(day: str, rules: Rules, provider_type: ColumnOrName) -> Column:
+    """One of the days of a class's ``LetterCalendar``; null without a class."""
+    return translate_code(provider_type, {entry.provider_type: getattr(entry, day) for entry in rules.calendars})
+
+
+def _earliest(day_of: Callable[[Column], Column]) -> Column:
+    """The earliest such day among the classes of the case."""
+    return F.array_min(F.transform(F.map_keys("class_links"), lambda provider_type: day_of(provider_type)))
+
+
+def _overdue_at(rules: Rules, provider_type: Column) -> Column:
+    early, late = (_calendar(day, rules, provider_type) for day in ("small_balance_stops_at", "stops_at"))
+    return F.when(F.col("acpr_net_amt") < rules.small_balance, early).otherwise(late)
 
 
-def _overdue_run(period: Period, rules: Rules) -> Column:
-    small = F.col("acpr_net_amt") < rules.small_balance
-    stops_at = F.when(small, _calendar("small_balance_stops_at", rules)).otherwise(_calendar("stops_at", rules))
-    return period.run_when("acpr_create_dt", stops_at)
+def _stopping_run(period: Period, rules: Rules) -> Column:
+    return _not_before_first_run(period.run_when("acpr_create_dt", _earliest(partial(_overdue_at, rules))))
 
 
 def _not_before_first_run(run: Column) -> Column:

@@ -1,6 +1,7 @@
 """The daily jobs on open debts: collection, then write-off."""
 
 from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from claimloom.operators.collection import Period, Stage
 from claimloom.operators.joins import merge_rows
 from claimloom.plans.audit import JobRun, last_finished
 from claimloom.rules import STANDARD_RULES, Rules
-from claimloom.sources.scratch import checkpoint
+from claimloom.sources.links import shared_links
+from claimloom.sources.ranges import Reach
+from claimloom.sources.scratch import checkpoint, materialize
 from claimloom.sources.tables import (
     CASE_EVENTS,
     CASES,
     CLAIMS,
     CLOSED,
+    HOLDS,
     LEDGER,
     LETTERS,
     OPEN,
@@ -49,6 +53,15 @@ _LOGGED_EVENTS = {
 }
 
 
+class _Work(NamedTuple):
+    # The live and the new cases, as ``work_cases`` leaves them.
+    cases: DataFrame
+    # The other cases of the open partition. They leave it once their debt is no longer owed.
+    ended: DataFrame
+    # The claims of each case, if any debts are shared.
+    linked: DataFrame | None
+
+
 def collect_debts(
     warehouse: Warehouse, run_time: datetime, rules: Rules = STANDARD_RULES, stages: Stage = Stage.ALL
 ) -> DataFrame:
@@ -58,10 +71,15 @@ def collect_debts(
     one at an earlier time is refused.
     """
     with JobRun(warehouse, "collect_debts", run_time, JobId.COLLECTION) as run:
-        _move_on(run, run_time)
-        cases = _worked(warehouse, Period(run_time), rules, stages)
-        worked = run.step_and_read("Work the live cases", rewrite(CASES, [OPEN], cases, _ended_cases(warehouse)))
-        _deliver(run, worked, stages)
+        return work_live_cases(run, rules, stages)
+
+
+def work_live_cases(run: JobRun, rules: Rules, stages: Stage = Stage.ALL) -> DataFrame:
+    """The steps of ``collect_debts``."""
+    _move_on(run, run.run_time)
+    work = _worked(run.warehouse, Period(run.run_time), rules, stages)
+    worked = run.step_and_read("Work the live cases", rewrite(CASES, [OPEN], work.cases, work.ended))
+    _deliver(run, worked, work.linked, stages)
     return worked
 
 
@@ -99,17 +117,19 @@ def catch_up(
 def _work_period(warehouse: Warehouse, period: Period, rules: Rules) -> None:
     with JobRun(warehouse, "catch_up", period.last_run, JobId.COLLECTION) as run:
         _move_on(run, period.first_run)
-        worked = checkpoint(_worked(warehouse, period, rules, Stage.ALL))
-        _deliver(run, worked, Stage.ALL)
+        work = _worked(warehouse, period, rules, Stage.ALL)
+        worked = checkpoint(work.cases)
+        _deliver(run, worked, work.linked, Stage.ALL)
 
         # No run stamps a closed case, so a worked case that is closed was closed at the time of its stamp.
-        changed, ended = worked.select(*CASES.columns, ROW_STATE), _ended_cases(warehouse)
+        changed, ended = worked.select(*CASES.columns, ROW_STATE), work.ended
         cases = changed.withColumn("run_time", F.col("updt_dtm"))
         cases = cases.unionByName(ended.withColumn("run_time", moment(period.first_run)))
         closed = checkpoint(_write_off(run, cases, rules)[0])
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
         final = merge_rows(changed, closed.select(*changed.columns), RECEIVABLE_KEY)
-        run.step("Store the worked and written-off cases", warehouse.update(CASES, final))
+        untouched = ended.join(closed, list(RECEIVABLE_KEY), "left_anti")
+        run.step("Store the worked and written-off cases", rewrite(CASES, [OPEN], final, untouched))
         run.marks[LAST_COLLECTION_DAY] = period.last_run.date().isoformat()
 
 
@@ -121,37 +141,42 @@ def _move_on(run: JobRun, first_run: datetime) -> None:
     run.marks[LAST_CASE_RUN] = run.run_time.isoformat()
 
 
-def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -> DataFrame:
+def _worked(warehouse: Warehouse, period: Period, rules: Rules, stages: Stage) -> _Work:
     """Join to the cases only what the chosen stages need, and run those stages."""
-    live = warehouse.read_open(CASES).filter(collection.is_live())
-    worklist = collection.with_receivables(live, warehouse.read(RECEIVABLES))
+    stored, links, linked = warehouse.read_open(CASES), shared_links(warehouse), None
+    marked = stored.withColumn("ended", ~is_true(collection.is_live()))
+    listed = collection.with_receivables(marked, warehouse.read_for(RECEIVABLES, stored))
     if Stage.OPEN in stages:
-        eligible = collection.eligible_receivables(warehouse.read_open(RECEIVABLES), rules)
-        worklist = collection.add_new_debts(worklist, eligible, warehouse.read(CASES))
-    if Stage.TRANSITION in stages:
-        worklist = collection.flag_holds(worklist, warehouse.read(LEDGER))
+        eligible = collection.eligible_receivables(warehouse.read_open(RECEIVABLES), rules, shared=links is not None)
+        listed = collection.add_new_debts(listed, eligible, warehouse.read_for(CASES, eligible))
+    # Once Spark knows that the list is short, it looks its claims up without shuffling them.
+    listed = materialize(listed)
+    worklist = listed.filter("ended IS NOT TRUE").drop("ended")
     if stages != Stage.TRANSITION:
-        claims, providers = warehouse.read(CLAIMS), warehouse.read(PROVIDERS)
-        worklist = collection.classify_providers(worklist, claims, providers, rules, warnings_on_file(warehouse))
-    return collection.work_cases(worklist, period, stages, rules).withColumn(ROW_STATE, collection.case_state())
+        debts = listed.filter("ended IS NOT TRUE AND receivable IS NOT NULL")
+        debt_claims = debts if links is None else materialize(collection.claims_of(debts, links))
+        claims, providers = warehouse.read(CLAIMS, Reach(debt_claims, "clcl_id")), warehouse.read(PROVIDERS)
+        linked = None if links is None else materialize(collection.in_core(debt_claims, claims))
+        warnings = warnings_on_file(warehouse)
+        worklist = collection.classify_providers(worklist, claims, providers, rules, warnings, linked)
+    if Stage.TRANSITION in stages:
+        worklist = collection.flag_holds(worklist, warehouse.read_partitions(LEDGER, [HOLDS]))
+    worked = collection.work_cases(worklist, period, stages, rules).withColumn(ROW_STATE, collection.case_state())
+    ended = listed.filter("ended").select(*CASES.columns, collection.case_state().alias(ROW_STATE))
+    return _Work(worked, ended, linked)
 
 
-def _deliver(run: JobRun, worked: DataFrame, stages: Stage) -> None:
+def _deliver(run: JobRun, worked: DataFrame, linked: DataFrame | None, stages: Stage) -> None:
     events = collection.new_events(worked)
     logged = {step: kinds for stage in stages for step, kinds in _LOGGED_EVENTS[stage].items()}
     counts = {step: F.count_if(F.col("status").isin(*kinds)) for step, kinds in logged.items()}
     run.tally(events, counts)
     run.step("Add the events to the event feed", append(CASE_EVENTS, events))
     if Stage.LETTER in stages:
-        letters = collection.due_letters(worked, run.warehouse.read(PROVIDERS))
+        letters = collection.due_letters(worked, run.warehouse.read(PROVIDERS), linked)
         run.step("Deliver the letters", append(LETTERS, letters.orderBy("run_time", "provider_type", *RECEIVABLE_KEY)))
 
 
-def _ended_cases(warehouse: Warehouse) -> DataFrame:
-    """The rows of the open partition that collection no longer works on."""
-    return warehouse.read_partitions(CASES, [OPEN]).filter(~is_true(collection.is_live()))
-
-
 def _write_off(run: JobRun, cases: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """Write off and post everything but the cases. Returns those, for the caller to store, and the write-offs."""
     warehouse = run.warehouse

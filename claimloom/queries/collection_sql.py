@@ -28,7 +28,7 @@ WHERE acpr_sts = 'A' AND (acpr_type = 'MO' OR acpr_type = 'MR' AND excd_id IN ('
     AND {day} - acpr_create_dt::DATE >= if(provider_type = 'PAR', 1, 2)"""
 
 
-def _transitions(cases: str, receivables: str) -> str:
+def transitions(cases: str, receivables: str) -> str:
     return f"""
 SELECT {KEY}, old_status, CASE WHEN event = 'HOLD REMOVED' THEN 'REOPEN' ELSE coalesce(event, old_status) END AS status,
     event, net AS acpr_net_amt
@@ -52,7 +52,7 @@ def _workable(cases: str, receivables: str, day: str) -> str:
     JOIN ({_classes(receivables)}) USING ({KEY}) WHERE status IN ('OPEN', 'REOPEN')"""
 
 
-def _letters(cases: str, receivables: str, day: str) -> str:
+def letters(cases: str, receivables: str, day: str) -> str:
     return f"""
 SELECT {KEY}, acpr_create_dt, acpr_net_amt, clcl_id, clcl_sub_type,
     prpr_id, prpr_name, prpr_add1, prpr_add2, prpr_city, prpr_state, prpr_cntry,
@@ -68,7 +68,7 @@ WHERE acpr_net_amt >= 25 AND CASE
     END"""
 
 
-def _stops(cases: str, receivables: str, day: str) -> str:
+def stops(cases: str, receivables: str, day: str) -> str:
     return f"""
 SELECT {KEY}, provider_type, age AS age_days, acpr_net_amt, 'CLOSE' AS status
 FROM ({_workable(cases, receivables, day)})
@@ -92,14 +92,14 @@ def collection_run(name: str, cases: str, receivables: str, day: str = TODAY) ->
         coalesce(t.status, c.status) AS status, if(t.status IS NULL, c.acpr_net_amt, t.acpr_net_amt) AS acpr_net_amt,
         if(event IS NOT NULL OR t.status IS NOT NULL AND r.acpr_ref_id IS NOT NULL, {run_time}, updt_dtm) AS updt_dtm
     ), event
-    FROM {name}_opened c LEFT JOIN ({_transitions(f"{name}_opened", receivables)}) t USING ({KEY})
+    FROM {name}_opened c LEFT JOIN ({transitions(f"{name}_opened", receivables)}) t USING ({KEY})
     LEFT JOIN {receivables} r USING ({KEY})
 ),
-{name}_letters AS MATERIALIZED ({_letters(f"{name}_moved", receivables, day)}),
+{name}_letters AS MATERIALIZED ({letters(f"{name}_moved", receivables, day)}),
 {name} AS MATERIALIZED (
     SELECT c.* REPLACE (coalesce(s.status, c.status) AS status, if(sent > 0, {run_time}, last_ltr_dt) AS last_ltr_dt),
         s.status IS NOT NULL AS stopped, coalesce(sent, 0)::INT AS letters, letter_type
-    FROM {name}_moved c LEFT JOIN ({_stops(f"{name}_moved", receivables, day)}) s USING ({KEY})
+    FROM {name}_moved c LEFT JOIN ({stops(f"{name}_moved", receivables, day)}) s USING ({KEY})
     LEFT JOIN (SELECT {KEY}, letter_type, count(*) AS sent FROM {name}_letters GROUP BY ALL) USING ({KEY})
 )"""
 
@@ -148,9 +148,9 @@ cases_{number} AS MATERIALIZED (
 _STORED = ("collection_cases", "receivables")
 
 COLLECTION_CASE_OPENING = _opening(*_STORED, TODAY)
-COLLECTION_CASE_TRANSITIONS = _transitions(*_STORED)
-COLLECTION_LETTERS_DUE = _letters(*_STORED, TODAY)
-COLLECTION_STOP_LETTERS = _stops(*_STORED, TODAY)
+COLLECTION_CASE_TRANSITIONS = transitions(*_STORED)
+COLLECTION_LETTERS_DUE = letters(*_STORED, TODAY)
+COLLECTION_STOP_LETTERS = stops(*_STORED, TODAY)
 WRITE_OFF_RUN = write_offs(*_STORED)
 
 COLLECTION_PROVIDER_CLASSES = f"""

@@ -15,10 +15,12 @@ from claimloom.functions.text import null_if_empty
 from claimloom.operators.collection import (
     Period,
     add_new_debts,
+    claims_of,
     classify_providers,
     count_new_events,
     eligible_receivables,
     flag_holds,
+    in_core,
     is_live,
     with_receivables,
     work_cases,
@@ -26,6 +28,7 @@ from claimloom.operators.collection import (
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordering import number_rows
 from claimloom.operators.orders import ACCEPTED, REFUSED
+from claimloom.operators.recovery import is_accepted
 from claimloom.operators.write_off import provider_balances, write_off_candidates
 from claimloom.rules import STANDARD_RULES, Rules
 from claimloom.sources.tables import RECEIVABLE_KEY, WARNINGS
@@ -109,6 +112,25 @@ def run_activity(cases_before: DataFrame, worked: DataFrame) -> DataFrame:
     return listed.fillna({"opened": False, "stopped": False, "letters": 0})
 
 
+def shared_debt_positions(
+    receivables: DataFrame, claims: DataFrame, cases: DataFrame, links: DataFrame, posted: DataFrame, worked: DataFrame
+) -> DataFrame:
+    """Every receivable after a recovery and a collection run, with its claims in core and what those runs did."""
+    shares = in_core(claims_of(receivables, links), claims).groupBy(*_KEY).agg(F.count("*").alias("linked_claims"))
+    repaid = posted.filter(is_accepted()).groupBy(*_KEY).agg(F.count("*").alias("accepted_payments"))
+    letters = count_new_events(*CaseEvent.LETTERS).cast("long").alias("letters")
+    return (
+        receivables.join(shares, _KEY, "left")
+        .select(*_KEY, "linked_claims", "acpr_sts", "acpr_net_amt")
+        .join(repaid, _KEY, "left")
+        .join(worked.select(*_KEY, letters, F.isnull("old_status").alias("is_new")), _KEY, "left")
+        .join(cases.select(*_KEY, F.col("status").alias("case_status")), _KEY, "left")
+        .fillna(0, ["linked_claims", "accepted_payments", "letters"])
+        .withColumn("opened", is_true("is_new"))
+        .drop("is_new")
+    )
+
+
 def write_off_positions(receivables: DataFrame, cases: DataFrame, ledger: DataFrame, summary: DataFrame) -> DataFrame:
     """Every receivable with the traces of write-offs in its case and its ledger, and whether it is in ``summary``."""
     postings = ledger.filter(is_write_off()).groupBy(*_KEY).agg(F.count("*").alias("swof_rows"))
@@ -168,17 +190,20 @@ def letter_forecast(
     period: Period,
     rules: Rules = STANDARD_RULES,
     warnings: DataFrame | None = None,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """The letters that each run of the period will send if nobody pays, so that the mail room can plan."""
     worklist = with_receivables(cases.filter(is_live()), receivables)
-    worklist = flag_holds(add_new_debts(worklist, eligible_receivables(receivables, rules), cases), ledger)
-    worked = work_cases(classify_providers(worklist, claims, providers, rules, warnings), period, rules=rules)
-    letters = worked.select("provider_type", "master_rows", "acpr_net_amt", F.inline_outer("letters"))
+    worklist = add_new_debts(worklist, eligible_receivables(receivables, rules, shared=links is not None), cases)
+    linked = None if links is None else in_core(claims_of(worklist.dropna(subset="receivable"), links), claims)
+    classed = classify_providers(worklist, claims, providers, rules, warnings, linked)
+    worked = work_cases(flag_holds(classed, ledger), period, rules=rules)
+    letters = worked.select("master_rows", "acpr_net_amt", F.inline_outer("letters"))
     return (
-        letters.dropna(subset="run_time")
+        letters.select("*", F.explode("due_links").alias("provider_type", "links"))
         .groupBy(day_of("run_time").alias("run_date"), "provider_type", "letter_type")
         .agg(
-            F.sum("master_rows").alias("letters"),
+            F.sum(F.col("master_rows") * F.col("links")).alias("letters"),
             F.count("*").alias("cases"),
             total("acpr_net_amt").alias("amount_due"),
         )
