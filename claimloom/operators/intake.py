@@ -36,9 +36,7 @@ def stage_claims(submissions: DataFrame, run_time: datetime) -> DataFrame:
         "birth_dt",
         F.lit(ClaimStatus.SUBMITTED).alias("clcl_cur_sts"),
         moment(run_time).alias("clcl_input_dt"),
-        total_charge().alias("clcl_tot_chg"),
-        F.array_min("lines.cdml_from_dt").alias("clcl_low_svc_dt"),
-        F.array_max("lines.cdml_to_dt").alias("clcl_high_svc_dt"),
+        *(total.alias(name) for name, total in header_totals().items()),
         "lines",
         "providers",
     )
@@ -74,6 +72,15 @@ def flag_reused_ids(ids: DataFrame, issued: DataFrame) -> DataFrame:
     return ids.join(taken, "clcl_id", "left").withColumn("reused", F.coalesce("_taken", "reused")).select(*ids.columns)
 
 
+def header_totals() -> dict[str, Column]:
+    """What the header of a claim says about its ``lines``."""
+    return {
+        "clcl_tot_chg": total_charge(),
+        "clcl_low_svc_dt": F.array_min("lines.cdml_from_dt"),
+        "clcl_high_svc_dt": F.array_max("lines.cdml_to_dt"),
+    }
+
+
 def total_charge() -> Column:
     """The summed charge of a row's ``lines``, ignoring nulls; null if there is no charge at all."""
     return F.aggregate(

@@ -17,7 +17,7 @@ from claimloom.functions.columns import count_or_zero, is_true
 from claimloom.functions.dates import month_start
 from claimloom.functions.text import code_key, cut, text_key
 from claimloom.operators.intake import lines_in_status
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, named_by
 from claimloom.operators.rejects import reject_failed
 from claimloom.sources.scratch import materialize
 
@@ -61,6 +61,13 @@ def validate(staged: DataFrame, members: DataFrame, providers: DataFrame, key: s
     return apply_checks(found, MEMBER, PROVIDER, SERVICE_DATES, TAX_ID)
 
 
+def masters_named_by(claims: DataFrame, members: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The master rows that the checks of these claims can meet: those with one of their birth dates or NPIs."""
+    npis = claims.select(F.explode("providers.clpr_npi").alias("_npi"))
+    named_providers = providers.join(npis, code_key("prpr_npi") == code_key("_npi"), "left_semi")
+    return named_by(members, claims, ["birth_dt"]), named_providers
+
+
 def match_members(staged: DataFrame, members: DataFrame) -> DataFrame:
     """The claims that were waiting for a member, each with its member or rejected, and its number of ``candidates``."""
     return apply_checks(_with_member(staged.filter(MEMBER.queue), members), MEMBER)

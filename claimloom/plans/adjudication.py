@@ -2,7 +2,7 @@
 
 ``adjudicate`` does it all for new submissions, and ``clear_staging`` for the claims that wait in staging, each in one
 pass. The other jobs do one part each and store staging in between, for operators who want to look at the result of
-a check before the next one runs.
+a check before the next one runs. ``repair_staging`` gives the claims that were left behind another chance.
 """
 
 from collections.abc import Callable
@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import ClaimStatus
-from claimloom.operators import promotion, validation
+from claimloom.operators import promotion, repair, validation
 from claimloom.operators.intake import line_count, provider_count, stage_claims
 from claimloom.operators.rejects import backfill_rejects, lacks_reject, new_rejects
 from claimloom.plans.audit import JobRun
-from claimloom.plans.intake import issue_claim_ids
-from claimloom.sources.scratch import checkpoint
+from claimloom.plans.intake import LAST_CLAIM_NUMBER, issue_claim_ids
+from claimloom.sources.ranges import Reach
+from claimloom.sources.scratch import checkpoint, materialize
 from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
+    CORRECTION_OUTCOMES,
     MEMBERS,
     PROVIDERS,
     REJECTS,
@@ -30,6 +32,9 @@ from claimloom.sources.tables import (
 )
 from claimloom.sources.warehouse import Change, Warehouse, append, replace
 
+# For a batch of up to this many claims, it pays to pick their few rows out of the masters before indexing those.
+_SMALL_BATCH = 1000
+
 _REJECTIONS = {
     ClaimStatus.NO_MEMBER: "Reject claims without a member",
     ClaimStatus.NO_PROVIDER: "Reject claims without a provider",
@@ -46,7 +51,10 @@ def adjudicate(warehouse: Warehouse, submissions: DataFrame, run_time: datetime)
     with JobRun(warehouse, "adjudicate", run_time) as run:
         new = run.unanswered(submissions, SUBMISSION_OUTCOMES, "submission_id")
         staged = stage_claims(new, run_time).join(issue_claim_ids(run, new), "submission_id")
-        checked = checkpoint(_finally_checked(_validated(warehouse, staged, "submission_id")))
+        masters = warehouse.read(MEMBERS), warehouse.read(PROVIDERS)
+        if run.marks[LAST_CLAIM_NUMBER] - warehouse.mark(LAST_CLAIM_NUMBER, 0) <= _SMALL_BATCH:
+            masters = validation.masters_named_by(submissions, *masters)
+        checked = checkpoint(_finally_checked(validation.validate(staged, *masters, "submission_id")))
 
         outcomes = promotion.submission_outcomes(checked.withColumn("clcl_cur_sts", promotion.adjudicated_status()))
         run.step("Take in and answer the submissions", append(SUBMISSION_OUTCOMES, outcomes))
@@ -100,8 +108,7 @@ def load_core(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Make the final check, move accepted claims into core and purge staging. Returns each claim's outcome."""
     with JobRun(warehouse, "load_core", run_time) as run:
         checked = backfill_rejects(_finally_checked(warehouse.read(STAGED_CLAIMS)))
-        claims_before = warehouse.read(CLAIMS)
-        _load_core(run, checked, keep=replace)
+        claims_before = _load_core(run, checked, keep=replace)
         _update_answers(run, checked)
     return promotion.promotion_outcomes(checked, claims_before, run.written(CLAIM_LINES))
 
@@ -110,7 +117,7 @@ def load_core_lines(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Only add the missing lines of accepted claims to core. Returns the whole line table, marked ``added`` or not."""
     with JobRun(warehouse, "load_core_lines", run_time) as run:
         lines_before = warehouse.read(CLAIM_LINES)
-        _add_lines(run, _finally_checked(warehouse.read(STAGED_CLAIMS)))
+        _add_lines(run, _finally_checked(warehouse.read(STAGED_CLAIMS)), lines_before)
     added = run.written(CLAIM_LINES).withColumn("added", F.lit(True))
     return lines_before.withColumn("added", F.lit(False)).unionByName(added)
 
@@ -128,8 +135,37 @@ def resume_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return outcomes.withColumn("newly_rejected", F.col("was_submitted") & (F.col("outcome") == "rejected"))
 
 
-def _validated(warehouse: Warehouse, staged: DataFrame, key: str = "clcl_id") -> DataFrame:
-    return validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS), key)
+def repair_staging(warehouse: Warehouse, corrections: DataFrame, releases: DataFrame, run_time: datetime) -> DataFrame:
+    """Apply clerks' corrections to the claims that the core load has left behind, and finish the released ones.
+
+    A released claim is totalled anew and goes through all checks into core, to the rejects or back into the queue.
+    A corrected claim that is not released stays as corrected. Every correction is answered once, in
+    ``correction_outcomes``. Returns the released claims as ``load_core`` does, with their ``corrected_lines``.
+    """
+    with JobRun(warehouse, "repair_staging", run_time) as run:
+        corrections = repair.clean_corrections(run.unanswered(corrections, CORRECTION_OUTCOMES, "correction_id"))
+        named = materialize(repair.named_claims(corrections, releases))
+        staged = warehouse.read(STAGED_CLAIMS, Reach(named, "clcl_id"))
+        queued = materialize(staged.filter(repair.is_queued()).join(named, "clcl_id"))
+        screened = append(CORRECTION_OUTCOMES, repair.screen_corrections(corrections, queued))
+        answers = run.step_and_read("Answer the corrections", screened)
+        run.tally(answers, {"Report corrections that address nothing": F.count_if(~repair.is_applied())})
+        strays = named.join(queued, "clcl_id", "left_anti")
+        run.tally(strays, {"Pass over releases of claims that are not queued": F.count_if("released")})
+
+        corrected = checkpoint(repair.apply_corrections(queued, answers))
+        run.tally(corrected, {"Correct lines": F.sum("corrected_lines"), "Release claims": F.count_if("released")})
+        released = repair.release_claims(corrected.filter("released"))
+        checked = checkpoint(_finally_checked(backfill_rejects(_validated(warehouse, released))))
+        run.tally(checked, _rejection_counts())
+        waiting = corrected.filter("NOT released").select(*STAGED_CLAIMS.columns)
+        before = _load_core(run, checked, lambda table, kept: warehouse.update(table, kept.union(waiting), queued))
+        _update_answers(run, checked)
+    return promotion.promotion_outcomes(checked, before, run.written(CLAIM_LINES))
+
+
+def _validated(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    return validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS))
 
 
 def _finally_checked(staged: DataFrame) -> DataFrame:
@@ -156,16 +192,21 @@ def _check(
     return stored
 
 
-def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame], Change]) -> None:
-    """Carry out the verdicts. ``keep`` says how the claims that stay behind are put into staging."""
+def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame], Change]) -> DataFrame:
+    """Carry out the verdicts. ``keep`` says how the claims that stay behind are put into staging.
+
+    Returns the headers that core had before, at least those with the id of an accepted claim.
+    """
+    accepted = Reach(checked.filter(promotion.is_accepted()), "clcl_id")
+    claims, lines = (run.warehouse.read(table, accepted) for table in (CLAIMS, CLAIM_LINES))
     errored = {
         "Error out incomplete claims": F.count_if("incomplete"),
         "Error out the lines of errored claims": _sum_if(F.col("clcl_cur_sts") == ClaimStatus.ERRORED, "line_count"),
     }
     run.tally(checked, errored)
     _file_rejects(run, checked)
-    run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, run.warehouse.read(CLAIMS))))
-    _add_lines(run, checked)
+    run.step("Add headers to core", append(CLAIMS, promotion.promote_claims(checked, claims)))
+    _add_lines(run, checked, lines)
     handled = promotion.leaves_staging()
     purged = {
         "Purge provider entries from staging": _sum_if(handled, "provider_count"),
@@ -174,6 +215,7 @@ def _load_core(run: JobRun, checked: DataFrame, keep: Callable[[Table, DataFrame
         "Purge headers from staging": F.count_if(handled),
     }
     run.tally(checked, purged, keep(STAGED_CLAIMS, promotion.purge_staging(checked)))
+    return claims
 
 
 def _update_answers(run: JobRun, checked: DataFrame) -> None:
@@ -185,9 +227,8 @@ def _update_answers(run: JobRun, checked: DataFrame) -> None:
         run.step("Update the answers to the submissions", answers)
 
 
-def _add_lines(run: JobRun, checked: DataFrame) -> None:
-    lines = promotion.promote_lines(checked, run.warehouse.read(CLAIM_LINES))
-    run.step("Add lines to core", append(CLAIM_LINES, lines))
+def _add_lines(run: JobRun, checked: DataFrame, stored: DataFrame) -> None:
+    run.step("Add lines to core", append(CLAIM_LINES, promotion.promote_lines(checked, stored)))
 
 
 def _file_rejects(run: JobRun, checked: DataFrame) -> None:
