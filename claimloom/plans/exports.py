@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,33 +53,35 @@ ARCHIVED = {
 }
 
 
-def letter_folder(warehouse: Warehouse, run_time: datetime) -> str:
-    """Where the mail room finds the XML files of one collection run."""
-    return f"{warehouse.root}/letter_export_{run_time:%Y%m%d_%H%M%S}"
+def letter_folder(warehouse: Warehouse, run_time: datetime) -> str | None:
+    """Where the mail room finds the XML files of one collection run; None if they have not been exported."""
+    latest = warehouse.mark(_export_name(run_time))
+    return latest and f"{warehouse.root}/{_export_name(run_time)}/{latest}"
 
 
 def export_letters(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Write the letters of the run at ``run_time`` as XML, so that its folder holds each of them once.
+    """Write the letters of the run at ``run_time`` as XML, in place of any earlier export of that run.
 
-    Exporting a run again writes only the letters that the folder lacks, so it neither repeats a letter nor takes a
-    file away from under the mail room. Returns the records as they are read back from the files.
+    Each export gets a new folder, and ``letter_folder`` moves to it only once it is complete. So the mail room never
+    sees half an export or loses a file that it is reading. Returns the records as they are read back from the files.
     """
-    folder = letter_folder(warehouse, run_time)
-
-    def exported() -> DataFrame:
-        return warehouse.spark.read.load(folder, "xml", struct_of(LETTER), **_XML_OPTIONS)
-
     with JobRun(warehouse, "export_letters", run_time, JobId.COLLECTION) as run:
+        edition = run.marks[_export_name(run_time)] = f"run-{run.run_id}-{uuid4().hex[:8]}"
+        folder = f"{warehouse.root}/{_export_name(run_time)}/{edition}"
         printable = {name: F.regexp_replace(name, _NOT_IN_XML, "") for name, kind in LETTER.items() if kind == TEXT}
         letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time)).withColumns(printable)
         FileSystem(warehouse.spark).create_folder(folder)
-        missing = letters.select(*LETTER).exceptAll(exported())
         # Writing no rows would leave an empty file, which is not well-formed.
-        if not missing.isEmpty():
-            missing.write.options(**_XML_OPTIONS).save(folder, "xml", "append")
+        if not letters.isEmpty():
+            ordered = letters.select(*LETTER).sort("provider_type", *RECEIVABLES.key)
+            ordered.write.options(**_XML_OPTIONS).save(folder, "xml", "append")
         run.tally(letters, {"Write the letters as XML": F.count("*")})
     logger.info("The letters of %s are in %s", run_time, folder)
-    return exported()
+    return warehouse.spark.read.load(folder, "xml", struct_of(LETTER), **_XML_OPTIONS)
+
+
+def _export_name(run_time: datetime) -> str:
+    return f"letter_export_{run_time:%Y%m%d_%H%M%S}"
 
 
 def store_member_sketches(warehouse: Warehouse, claims: DataFrame, run_time: datetime) -> None:

@@ -32,6 +32,16 @@ def test_an_export_holds_one_run_once_and_is_well_formed(warehouse):
     assert [name.text for file in files for name in ElementTree.parse(file).iter("prpr_name")] == ["Bell & Co"]
 
 
+def test_a_second_export_replaces_the_first(warehouse):
+    assert letter_folder(warehouse, NOW) is None
+    for name in ("Misspelt", "Corrected"):
+        store(warehouse, LETTERS, dict(run_time=NOW, prpr_name=name))
+        exported = export_letters(warehouse, NOW)
+    files = Path(urlparse(letter_folder(warehouse, NOW)).path).rglob("*.xml")
+    assert [name.text for file in files for name in ElementTree.parse(file).iter("prpr_name")] == ["Corrected"]
+    assert values(exported, "prpr_name") == ["Corrected"]
+
+
 def test_the_archive_replaces_current_state_and_adds_to_the_ledger(spark, warehouse):
     for number, month in enumerate([datetime(2026, 1, 31), None]):
         claims = frame(spark, CLAIMS, claim(f"C{number}", clcl_input_dt=month))
