@@ -26,6 +26,7 @@ from claimloom.plans import (
     exports,
     intake,
     lifecycle,
+    links,
     maintenance,
     masters,
     orders,
@@ -41,7 +42,7 @@ from claimloom.sources import tables
 from claimloom.sources.feeds import read_feeds
 from claimloom.sources.files import SchemaMismatch, read_checked_table
 from claimloom.sources.warehouse import Overtaken, Warehouse
-from claimloom.streaming import alerts, processing, totals
+from claimloom.streaming import alerts, calls, processing, totals
 from claimloom.streaming.inbox import Pace
 
 # The jobs that may create their warehouse. For all others a missing one is more likely a typing error.
@@ -65,14 +66,20 @@ JOBS = (
     adjudication.load_core,
     adjudication.clear_staging,
     adjudication.resume_staging,
+    adjudication.repair_staging,
     payment.pay_claims,
     payment.pay_and_offset,
     recovery.post_recoveries,
     orders.post_orders,
+    links.record_links,
+    links.recover_and_collect,
     collection.collect_debts,
     collection.write_off_debts,
     collection.catch_up,
     exports.export_letters,
+    calls.stream_calls,
+    calls.retry_unreadable_files,
+    calls.call_answers,
     processing.stream_claims,
     processing.stream_payments,
     processing.stream_recoveries,
@@ -86,7 +93,7 @@ JOBS = (
 
 TABLES = {
     value.name: value
-    for module in (tables, totals, alerts)
+    for module in (tables, totals, alerts, calls)
     for value in vars(module).values()
     if isinstance(value, tables.Table)
 }
@@ -122,8 +129,8 @@ def zoneless_time(text: str) -> datetime:
     return time
 
 
-def _input(table: tables.Table) -> Option:
-    return Option("--input", f"folder with {table.name}.parquet", open=partial(read_checked_table, table=table))
+def _input(table: tables.Table, flag: str = "--input") -> Option:
+    return Option(flag, f"folder with {table.name}.parquet", open=partial(read_checked_table, table=table))
 
 
 OPTIONS = {
@@ -136,6 +143,9 @@ OPTIONS = {
     "requests": _input(tables.PAYMENT_REQUESTS),
     "payments": _input(tables.RECOVERY_PAYMENTS),
     "orders": _input(tables.ORDERS),
+    "links": _input(tables.NEW_LINKS, "--links"),
+    "corrections": _input(tables.CORRECTIONS, "--corrections"),
+    "releases": _input(tables.RELEASES, "--releases"),
     "notices": _input(tables.WARNING_NOTICES),
     "folder": Option("--inbox", "folder in which the Parquet files arrive"),
     "repayment_folder": Option("--repayment-inbox", "folder in which repayments arrive"),
@@ -153,6 +163,7 @@ OPTIONS = {
     "percent": Option("--percent", "the deduction to try", Decimal),
     "claim_ids": Option("--claim-ids", "only these claims, separated by commas", partial(str.split, sep=",")),
     "start_after": Option("--start-after", "the last number issued before the first run", int),
+    "numbers_per_range": Option("--numbers-per-range", "how many consecutive ids are stored together", int),
     "rules": Option("--rules", "JSON file with the collection rules that differ from the standard", rules_file),
     "statement": Option("--statement", "a Spark SQL query"),
     "tables": Option("--tables", "table names, separated by commas", lambda text: [*map(table_named, text.split(","))]),

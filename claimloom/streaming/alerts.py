@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.dates import day_of
 from claimloom.functions.text import code_key, null_if_empty, text_key
 from claimloom.operators.intake import total_charge
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, named_by
 from claimloom.operators.ordering import running_totals
 from claimloom.plans.audit import JobRun
 from claimloom.sources.scratch import materialize
@@ -27,7 +27,7 @@ from claimloom.sources.tables import (
     by_month,
 )
 from claimloom.sources.warehouse import Warehouse, append, partitions_of
-from claimloom.streaming.inbox import CATCH_UP, Pace, arrivals, for_each_batch
+from claimloom.streaming.inbox import CATCH_UP, Pace, for_each_batch
 
 # A repayment and a payment request belong together if they were received at most this far apart.
 PAIRING_WINDOW = timedelta(days=3)
@@ -62,16 +62,16 @@ REPAYMENT_PAIRS = Table(
 def stream_resubmission_alerts(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Add to ``RESUBMISSION_ALERTS`` whenever a bill arrives again under a new submission id, however long after."""
 
-    def apply(bills: DataFrame, _: str) -> None:
+    def apply(submissions: DataFrame, _: str) -> None:
+        bills = _bills(submissions)
         with JobRun(warehouse, "resubmission_alerts", pace.clock()) as run:
             months = partitions_of(SEEN_BILLS, bills)
             unseen = run.unanswered(bills.distinct(), SEEN_BILLS, "submission_id", months)
             new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, unseen))
-            earlier = warehouse.read_partitions(SEEN_BILLS, months)
+            earlier = named_by(warehouse.read_partitions(SEEN_BILLS, months), new, ["fingerprint"])
             run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, earlier)))
 
-    submissions = arrivals(warehouse, folder, SUBMISSIONS, pace)
-    return for_each_batch(warehouse, "resubmissions", _bills(submissions), pace, apply)
+    return for_each_batch(warehouse, "resubmissions", {SUBMISSIONS: folder}, pace, apply)
 
 
 def stream_early_repayments(
@@ -82,7 +82,8 @@ def stream_early_repayments(
     Money that comes before its request finds no receivable yet and is refused; these pairs tell it from a mistake.
     """
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(payments: DataFrame, orders: DataFrame, _: str) -> None:
+        batch = payments.unionByName(orders.select(*SEEN_REQUESTS.columns), allowMissingColumns=True)
         calls = batch.withColumn("clcl_id", null_if_empty(code_key("clcl_id"))).dropna(subset="clcl_id")
         with JobRun(warehouse, "early_repayments", pace.clock()) as run:
             reach = F.array(F.col("received_at") - PAIRING_WINDOW, F.col("received_at") + PAIRING_WINDOW)
@@ -97,10 +98,7 @@ def stream_early_repayments(
             late_pairs = _pairs(warehouse.read_partitions(SEEN_REPAYMENTS, months), requests)
             run.step("Pair repayments with requests", append(REPAYMENT_PAIRS, pairs.unionByName(late_pairs)))
 
-    both = arrivals(warehouse, repayment_folder, RECOVERY_PAYMENTS, pace).unionByName(
-        arrivals(warehouse, request_folder, PAYMENT_REQUESTS, pace).select(*SEEN_REQUESTS.columns),
-        allowMissingColumns=True,
-    )
+    both = {RECOVERY_PAYMENTS: repayment_folder, PAYMENT_REQUESTS: request_folder}
     return for_each_batch(warehouse, "early_repayments", both, pace, apply)
 
 

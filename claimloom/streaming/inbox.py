@@ -6,17 +6,22 @@ no executor memory, and is joined with adaptive execution, which stateful stream
 """
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.sources.files import FileSystem
+from claimloom.sources.files import FileSystem, empty_table
 from claimloom.sources.scratch import passing_scratch
 from claimloom.sources.tables import Table
 from claimloom.sources.warehouse import Warehouse
+from claimloom.streaming.arrivals import open_arrivals, set_aside
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -25,41 +30,68 @@ class Pace:
 
     # How often to look for new files, as in "1 minute". Without it, the stream stops once it has caught up.
     every: str | None = None
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = 10_000
     # Gives the run time that a batch stamps on its rows.
     clock: Callable[[], datetime] = datetime.now
 
+    def catching_up(self) -> Self:
+        return replace(self, every=None)
+
+    def seconds_between_looks(self, spark: SparkSession) -> float:
+        return spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(self.every).intervalMs() / 1000
+
 
 CATCH_UP = Pace()
 
 
-def arrivals(warehouse: Warehouse, folder: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in or below ``folder``, as a stream with the table's declared schema."""
-    reader = warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    # By default Spark skips a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if pace.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
-    return reader.parquet(folder)
+def progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
 
 
-def for_each_batch(
-    warehouse: Warehouse, name: str, stream: DataFrame, pace: Pace, apply: Callable[[DataFrame, str], object]
+def follow_files(
+    warehouse: Warehouse, name: str, folders: Sequence[str], pace: Pace, apply: Callable[[list[str], str], object]
 ) -> StreamingQuery:
     """Start the stream where it last stopped. After a crash Spark repeats a batch, so ``apply`` must tolerate that.
 
-    ``apply`` is given the rows and a name that no other batch of this or any other stream has. Spark reads every column
-    of ``stream`` whatever ``apply`` uses, so select the needed ones beforehand. If another job publishes during a
-    batch, the stream stops with ``Overtaken``, and takes that batch up again when it is restarted.
+    ``apply`` is given the paths of files that have arrived in or below the folders, and a name that no other batch of
+    this or any other stream has. The stream itself opens no file, so none can stop it. If another job publishes
+    during a batch, the stream stops with ``Overtaken``, and takes that batch up again when it is restarted.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    progress = f"{warehouse.root}/_streams/{name}"
+    progress = progress_folder(warehouse, name)
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": pace.max_files_per_batch}
+    listings = (warehouse.spark.readStream.load(folder, "binaryFile", _FILE_LISTING, **options) for folder in folders)
 
     def on_newest_tables(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(FileSystem(warehouse.spark).read_text(f"{progress}/metadata"))["id"]
         warehouse.refresh()
         with passing_scratch(warehouse.spark):
-            apply(batch, f"{stream_id}/{batch_id}")
+            apply(sorted(file.path for file in batch.collect()), f"{stream_id}/{batch_id}")
+
+    writer = reduce(DataFrame.union, listings).select("path").writeStream.foreachBatch(on_newest_tables)
+    return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+
+
+def for_each_batch(
+    warehouse: Warehouse, name: str, inboxes: Mapping[Table, str], pace: Pace, apply: Callable[..., object]
+) -> StreamingQuery:
+    """Follow one folder of Parquet files per table, as ``follow_files`` does. Unreadable files are set aside.
+
+    ``apply`` is given the new rows of each table, and then the name of the batch. Those rows are read straight from
+    their files, so Spark knows when they are few enough to be broadcast against a stored table.
+    """
+    spark = warehouse.spark
+    folders = {f"{FileSystem(spark).absolute(folder)}/": table for table, folder in inboxes.items()}
+
+    def table_of(path: str) -> Table | None:
+        return next((table for folder, table in folders.items() if len(folders) == 1 or path.startswith(folder)), None)
+
+    def on_readable_files(paths: list[str], batch_name: str) -> None:
+        rows, unreadable = open_arrivals(spark, {path: table_of(path) for path in paths})
+        if unreadable:
+            set_aside(warehouse, unreadable, batch_name, pace.clock())
+        if rows:
+            apply(*(rows[table] if table in rows else empty_table(spark, table) for table in inboxes), batch_name)
 
-    writer = stream.writeStream.foreachBatch(on_newest_tables).trigger(**trigger)
-    return writer.option("checkpointLocation", progress).start()
+    return follow_files(warehouse, name, list(inboxes.values()), pace, on_readable_files)

@@ -1,4 +1,4 @@
-"""Adjudication, payment and recovery as continuous jobs.
+"""Adjudication, payment and recovery as continuous jobs, each on its own. ``calls`` serves all three together.
 
 Each batch goes through the ordinary job. That job skips calls it has answered before, which covers senders who
 deliver a call twice just as it covers a batch that is repeated after a crash.
@@ -24,7 +24,7 @@ from claimloom.sources.tables import (
     SUBMISSIONS,
 )
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.inbox import CATCH_UP, Pace, arrivals, for_each_batch
+from claimloom.streaming.inbox import CATCH_UP, Pace, for_each_batch
 
 
 def stream_claims(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -33,7 +33,7 @@ def stream_claims(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> S
     def apply(submissions: DataFrame, _: str) -> None:
         adjudicate(warehouse, submissions, pace.clock())
 
-    return for_each_batch(warehouse, "claims", arrivals(warehouse, folder, SUBMISSIONS, pace), pace, apply)
+    return for_each_batch(warehouse, "claims", {SUBMISSIONS: folder}, pace, apply)
 
 
 def stream_payments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -42,7 +42,7 @@ def stream_payments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) ->
     def apply(requests: DataFrame, _: str) -> None:
         pay_claims(warehouse, requests, pace.clock(), first_request_wins=True)
 
-    return for_each_batch(warehouse, "payments", arrivals(warehouse, folder, PAYMENT_REQUESTS, pace), pace, apply)
+    return for_each_batch(warehouse, "payments", {PAYMENT_REQUESTS: folder}, pace, apply)
 
 
 def stream_recoveries(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -51,7 +51,7 @@ def stream_recoveries(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP)
     def apply(payments: DataFrame, _: str) -> None:
         post_recoveries(warehouse, payments, pace.clock(), recovery.BY_ARRIVAL)
 
-    return for_each_batch(warehouse, "recoveries", arrivals(warehouse, folder, RECOVERY_PAYMENTS, pace), pace, apply)
+    return for_each_batch(warehouse, "recoveries", {RECOVERY_PAYMENTS: folder}, pace, apply)
 
 
 def payment_positions(warehouse: Warehouse) -> DataFrame:

@@ -10,8 +10,9 @@ from claimloom.functions.money import total
 from claimloom.functions.receivables import is_hold, is_recovery, is_write_off
 from claimloom.functions.text import cut, known_or_other, label
 from claimloom.operators.intake import line_count, total_charge
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, named_by
 from claimloom.plans.audit import JobRun
+from claimloom.sources.ranges import Reach
 from claimloom.sources.tables import (
     BY_OWN_MONTH,
     LEDGER,
@@ -26,7 +27,7 @@ from claimloom.sources.tables import (
     by_month,
 )
 from claimloom.sources.warehouse import Change, Warehouse, append, partitions_of, rewrite
-from claimloom.streaming.inbox import CATCH_UP, Pace, arrivals, for_each_batch
+from claimloom.streaming.inbox import CATCH_UP, Pace, for_each_batch
 
 COUNTED_SUBMISSIONS = Table(
     "counted_submissions", dict(submission_id=LONG, hour_start=TIME), partition=by_month("hour_start")
@@ -52,7 +53,14 @@ LAST_LEDGER_BATCH = "last_ledger_totals_batch"
 def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``INTAKE_VOLUME``, the claims, lines and charges per hour and network, counting each submission once."""
 
-    def apply(claims: DataFrame, _: str) -> None:
+    def apply(submissions: DataFrame, _: str) -> None:
+        claims = submissions.select(
+            "submission_id",
+            hour_start("received_at").alias("hour_start"),
+            known_or_other(cut("clcl_ntwk_ind", 1), Network.ALL).alias("network"),
+            line_count().alias("lines"),
+            total_charge().alias("charge"),
+        )
         with JobRun(warehouse, "intake_volume", pace.clock()) as run:
             months = partitions_of(INTAKE_VOLUME, claims)
             new = run.unanswered(claims.distinct(), COUNTED_SUBMISSIONS, "submission_id", months)
@@ -64,14 +72,7 @@ def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
             )
             run.step("Update their hours", _increase(warehouse, INTAKE_VOLUME, months, increments))
 
-    sizes = arrivals(warehouse, folder, SUBMISSIONS, pace).select(
-        "submission_id",
-        hour_start("received_at").alias("hour_start"),
-        known_or_other(cut("clcl_ntwk_ind", 1), Network.ALL).alias("network"),
-        line_count().alias("lines"),
-        total_charge().alias("charge"),
-    )
-    return for_each_batch(warehouse, "intake_volume", sizes, pace, apply)
+    return for_each_batch(warehouse, "intake_volume", {SUBMISSIONS: folder}, pace, apply)
 
 
 def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -86,8 +87,9 @@ def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
         with JobRun(warehouse, "ledger_totals", pace.clock()) as run:
             postings = postings.withColumn("month", label(month_text("acrh_create_dt")))
             months = partitions_of(LEDGER_TOTALS, postings)
+            debts = named_by(warehouse.read(RECEIVABLES, Reach(postings, "acpr_ref_id")), postings, RECEIVABLE_KEY)
             increments = (
-                lookup(postings, warehouse.read(RECEIVABLES).select(*RECEIVABLE_KEY, "acpr_payee_id"), RECEIVABLE_KEY)
+                lookup(postings, debts.select(*RECEIVABLE_KEY, "acpr_payee_id"), RECEIVABLE_KEY)
                 .groupBy(label("acpr_payee_id").alias("prpr_id"), "month")
                 .agg(
                     F.count("*").alias("postings"),
@@ -99,7 +101,7 @@ def stream_ledger_totals(warehouse: Warehouse, folder: str, pace: Pace = CATCH_U
             run.step("Update the monthly totals", _increase(warehouse, LEDGER_TOTALS, months, increments))
             run.marks[LAST_LEDGER_BATCH] = batch_name
 
-    return for_each_batch(warehouse, "ledger_totals", arrivals(warehouse, folder, LEDGER, pace), pace, apply)
+    return for_each_batch(warehouse, "ledger_totals", {LEDGER: folder}, pace, apply)
 
 
 def _increase(warehouse: Warehouse, totals: Table, months: list[str], increments: DataFrame) -> Change:
