@@ -4,19 +4,23 @@ What is usual for a group is its minimum covariance determinant (MCD) estimate:
 concentrated part of its documents, which junk cannot pull towards itself. It is found by the concentration steps of
 Rousseeuw and Van Driessen (1999), from two fixed starts. Each step is one partial aggregation over all rows, so no
 group is ever gathered in a task, and the estimates are a table, so there may be any number of groups.
+
+A few documents say little about what is usual. Every group's estimate is therefore drawn towards that of its language,
+and that towards the one of the corpus, by a weight that fades smoothly as the group grows.
 """
 
 import math
 import string
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from claimloom.llm.documents import attach, unused_name, with_text_results
 from claimloom.llm.jobs import ship_library, stored
+from claimloom.llm.words import BETWEEN_SPACES, WHITE_SPACE, first_copies, shingle_hashes, slabs, word_hashes
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize, materialize_measuring
 
@@ -40,7 +44,8 @@ _PAIRS = list(zip(*np.tril_indices(_SIZE)))
 _SHELLS = 100
 # An estimate is settled once a step lowers the logarithm of its determinant by less than this.
 _TOLERANCE = 0.005
-_ESTIMATE = "peers string, start int, center array<double>, whitening array<double>, log_det double, settled boolean"
+_SHAPE = "center array<double>, whitening array<double>"
+_ESTIMATE = f"peers string, start int, {_SHAPE}, size double, log_det double, settled boolean"
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -48,37 +53,46 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points in words, ``n_symbols`` the ``SYMBOLS`` and ``n_capitals`` A-Z. ``n_lines``
     counts lines with a word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words
-    within runs of three that the text has more than once.
+    within runs of three that the text has more than once. Lines and runs are compared by 64-bit hashes.
     """
     schema = ", ".join(f"{name} long" for name in STATISTICS)
-    return with_text_results(docs, schema, lambda: lambda texts: zip(*map(_statistics, texts)))
+    return with_text_results(docs, schema, lambda: _chunk_statistics)
+
+
+def _chunk_statistics(texts: list[bytes]) -> zip:
+    return zip(*map(_statistics, texts, word_hashes(texts, BETWEEN_SPACES, lower=False)))
 
 
-def _statistics(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    joined = b"".join(words)
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    repeats = [at for at, window in enumerate(windows) if counts[window] > 1] if len(counts) < len(windows) else []
+def _statistics(text: bytes, words: np.ndarray) -> tuple[int, ...]:
+    lines = (line for slab in slabs(text, before=b"\n") for line in slab.split(b"\n") if line.strip())
+    line_hashes = np.sort(np.fromiter(map(xxh64_intdigest, lines), np.uint64))
     return (
         len(words),
-        len(joined.translate(None, _UTF8_CONTINUATIONS)),
-        len(joined) - len(joined.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        sum(min(3, after - at) for at, after in zip(repeats, [*repeats[1:], len(words)])),
-        len(lines),
-        len(joined) - len(joined.translate(None, _CAPITALS)),
+        len(text.translate(None, WHITE_SPACE + _UTF8_CONTINUATIONS)),
+        len(text) - len(text.translate(None, SYMBOLS)),
+        np.count_nonzero(~first_copies(line_hashes)),
+        _words_in_repeats(shingle_hashes(words, 3)),
+        len(line_hashes),
+        len(text) - len(text.translate(None, _CAPITALS)),
     )
 
 
+def _words_in_repeats(runs: np.ndarray) -> int:
+    repeated = np.sort(runs)
+    repeated = repeated[~first_copies(repeated) & first_copies(repeated, 2)]
+    if not len(repeated):
+        return 0
+    starts = repeated.take(repeated.searchsorted(runs), mode="clip") == runs
+    return np.count_nonzero(np.convolve(starts, [True] * 3))
+
+
 def apply_quality_rules(
     rows: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     support: float = 0.75,
     confidence: float = 0.9999,
-    min_peers: int = 50,
+    half_weight_rows: float = 25,
 ) -> DataFrame:
     """Judge rows that have ``lang``, ``source`` and ``STATISTICS``. They are read twice, so store them first.
 
@@ -87,26 +101,21 @@ def apply_quality_rules(
     lies within the ``confidence`` quantile of a normal distribution. Rows that fail the base rules have no distance
     and are nobody's peers. A repeated row counts each time, and null is a language or source like any other.
 
-    Peers are the rows of the same language and source. If those are fewer than ``min_peers``, they are the rows of
-    the language, and then all rows. In a table smaller than that, the base rules alone decide.
+    Peers are the rows of the same language and source. The estimate from ``n`` of them has the weight
+    ``n² / (n² + half_weight_rows²)`` against that of their language, and so has a language's against that of all.
     """
     failed = F.expr(f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     point = F.when(~failed, F.expr(f"array({', '.join(_FEATURES)})"))
     circles = [_peers("lang", "source"), _peers("lang"), _peers()]
     points = rows.filter(~failed).select(F.array(*circles).alias("circles"), point.alias("point"))
-    estimates = _robust_estimates(points, support, min_peers)
-
-    name = unused_name()
+    estimates = _shrunken(points.select("circles").distinct(), _robust_estimates(points, support), half_weight_rows)
+    name, limit = unused_name(), math.sqrt(chi_square_quantile(confidence, _SIZE))
 
-    def narrowest(estimate: Column) -> dict[str, Column]:
-        squared = _squared_distance(F.col(name), estimate["center"], estimate["whitening"])
-        return {"distance": F.coalesce("distance", F.sqrt(squared))}
+    def distance(estimate: Column) -> dict[str, Column]:
+        return {"distance": F.sqrt(_squared_distance(F.col(name), estimate["center"], estimate["whitening"]))}
 
-    rows = rows.withColumns({"base_failed": failed, "distance": F.lit(None).cast("double"), name: point})
-    for circle in circles:
-        rows = attach(rows, {"peers": F.when(~F.col("base_failed"), circle)}, estimates, narrowest)
-    usual = F.coalesce(F.col("distance") <= math.sqrt(chi_square_quantile(confidence, _SIZE)), F.lit(True))
-    return rows.withColumn("kept", ~F.col("base_failed") & usual).drop(name)
+    judged = attach(rows.withColumns({"base_failed": failed, name: point}), {"peers": circles[0]}, estimates, distance)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit)).drop(name)
 
 
 def _peers(*shared: str) -> Column:
@@ -123,33 +132,52 @@ def _squared_distance(point: Column, center: Column, whitening: Column) -> Colum
 
 
 @stored
-def _robust_estimates(points: DataFrame, support: float, min_peers: int) -> DataFrame:
+def _robust_estimates(points: DataFrame, support: float) -> DataFrame:
     """For each circle of peers, the estimate with the lowest determinant that either start leads to.
 
     An estimate goes on only while its determinant falls, and the floors bound that from below, so the steps end.
     """
     ship_library(points.sparkSession)
     points = materialize(points).select(F.explode("circles").alias("peers"), "point")
-    estimates, moving = materialize_measuring(_starts(points, min_peers), F.count("*"))
+    estimates, moving = materialize_measuring(_starts(points), F.count("*"))
     while moving:
         improved = _concentrate(points, estimates.filter("NOT settled"), support)
         estimates = improved.unionByName(estimates.filter("settled"))
         estimates, moving = materialize_measuring(estimates, F.count_if(~F.col("settled")))
-    best = F.min(F.struct("log_det", "start", "center", "whitening")).alias("best")
-    return estimates.groupBy("peers").agg(best).select("peers", "best.center", "best.whitening")
+    best = F.min(F.struct("log_det", "start", "center", "whitening", "size")).alias("best")
+    return estimates.groupBy("peers").agg(best).select("peers", "best.center", "best.whitening", "best.size")
+
+
+@stored
+def _shrunken(groups: DataFrame, estimates: DataFrame, half_weight_rows: float) -> DataFrame:
+    """For the narrowest of each group's ``circles``, the blend of the estimates of all of them."""
+
+    def blend(levels: pa.Table) -> pa.Table:
+        center = covariance = 0
+        for number, level in enumerate(levels.sort_by([("level", "descending")]).to_pylist()):
+            whitening = np.zeros((_SIZE, _SIZE))
+            whitening[np.tril_indices(_SIZE)] = level["whitening"]
+            weight = level["size"] ** 2 / (level["size"] ** 2 + half_weight_rows**2) if number else 1
+            center = weight * np.array(level["center"]) + (1 - weight) * center
+            covariance = weight * np.linalg.inv(whitening.T @ whitening) + (1 - weight) * covariance
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance))[np.tril_indices(_SIZE)]
+        return pa.table({"peers": levels["group"][:1], "center": [center], "whitening": [whitening]})
+
+    levels = groups.select(F.col("circles")[0].alias("group"), F.posexplode("circles").alias("level", "peers"))
+    return lookup(levels, estimates, "peers", "inner").groupBy("group").applyInArrow(blend, f"peers string, {_SHAPE}")
 
 
-def _starts(points: DataFrame, min_peers: int) -> DataFrame:
+def _starts(points: DataFrame) -> DataFrame:
     """Balls around the median and around the mean. Rounding leaves the median only a few values to keep count of."""
     axes = [F.col("point")[axis] for axis in range(_SIZE)]
     centers = F.array(F.array(*(F.median(F.round(axis, 2)) for axis in axes)), F.array(*map(F.avg, axes)))
     whitening = np.diag([1 / floor for floor in _FEATURES.values()])[np.tril_indices(_SIZE)]
     return (
         points.groupBy("peers")
-        .agg(centers.alias("centers"), F.count("*").alias("count"))
-        .filter(F.col("count") >= min_peers)
+        .agg(centers.alias("centers"))
         .select("peers", F.posexplode("centers").alias("start", "center"))
-        .withColumns({"whitening": F.lit(whitening.tolist()), "log_det": F.lit(math.inf), "settled": F.lit(False)})
+        .withColumns({"whitening": F.lit(whitening.tolist()), "log_det": F.lit(math.inf)})
+        .withColumns({"size": F.lit(0.0), "settled": F.lit(False)})
     )
 
 
@@ -186,6 +214,7 @@ def _estimate_from_core(shells: pa.Table, support: float, consistency: float) ->
             "start": shells["start"][:1],
             "center": [center],
             "whitening": [np.linalg.inv(factor)[np.tril_indices(_SIZE)]],
+            "size": [counts.sum()],
             "log_det": [log_det],
             "settled": [shells["log_det"][0].as_py() - log_det < _TOLERANCE],
         }

@@ -66,13 +66,13 @@ def slabs(text: bytes, size: int = SLAB_BYTES, before: bytes = WHITE_SPACE) -> I
     yield text[start:]
 
 
-def word_hashes(texts: list[bytes], kinds: bytes) -> list[np.ndarray]:
-    """For each text the hashes of its words, with A-Z in lower case."""
-    words = split_words([text if len(text) <= SLAB_BYTES else b"" for text in texts], kinds)
+def word_hashes(texts: list[bytes], kinds: bytes, lower: bool = True) -> list[np.ndarray]:
+    """For each text the hashes of its words."""
+    words = split_words([text if len(text) <= SLAB_BYTES else b"" for text in texts], kinds, lower)
     hashes = np.split(words.hashes(), np.cumsum(words.counts())[:-1])
     for at, text in enumerate(texts):
         if len(text) > SLAB_BYTES:
-            hashes[at] = np.concatenate([split_words([slab], kinds).hashes() for slab in slabs(text)])
+            hashes[at] = np.concatenate([split_words([slab], kinds, lower).hashes() for slab in slabs(text)])
     return hashes
 
 
@@ -114,6 +114,15 @@ def ngram_hashes(symbols: np.ndarray, longest: int) -> Iterator[tuple[int, np.nd
         yield length, hashes
 
 
+def shingle_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of the n-grams of one length alone."""
+    hashes = np.zeros(max(len(symbols) - length + 1, 0), np.uint64)
+    for skipped in range(length):
+        hashes += symbols[skipped : skipped + len(hashes)]
+        hashes *= MULTIPLIER
+    return hashes
+
+
 def within_one_text(owners: np.ndarray, length: int) -> np.ndarray:
     """Which n-grams of this length do not run over into the next text."""
     last = owners[length - 1 :]
@@ -137,11 +146,28 @@ def count_buckets(features: list[tuple[np.ndarray, np.ndarray]], bits: int) -> S
     return SparseCounts(cells >> bits, cells & (1 << bits) - 1, counts)
 
 
-def ngram_features(symbols: np.ndarray, owners: np.ndarray, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The owners and hashes of all n-grams up to ``longest`` that lie within one text."""
+def add_counts(one: SparseCounts, other: SparseCounts, bits: int) -> SparseCounts:
+    owners, buckets, counts = map(np.concatenate, zip(one, other))
+    cells, places = np.unique(owners << bits | buckets, return_inverse=True)
+    return SparseCounts(cells >> bits, cells & (1 << bits) - 1, np.bincount(places, counts).astype(np.int64))
+
+
+def owners_between(bounds: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The text of each place from ``start`` to ``end``, where the texts lie end to end between ``bounds``."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(np.clip(bounds, start, end)))
+
+
+def ngram_features(
+    symbols: np.ndarray, owners: np.ndarray, longest: int, carried: int = 0
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The owners and hashes of all n-grams up to ``longest`` that lie within one text.
+
+    The first ``carried`` symbols are the end of the slab before, to which the n-grams that end in them belong.
+    """
     features = []
     for length, hashes in ngram_hashes(symbols, longest):
         whole = within_one_text(owners, length)
+        whole[: max(carried - length + 1, 0)] = False
         features.append((owners[: len(hashes)][whole], hashes[whole]))
     return features
 

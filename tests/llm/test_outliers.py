@@ -31,7 +31,7 @@ def test_statistics_and_base_rules_of_odd_rows(spark):
     assert_rows_pass_through(found, rows)
     assert all([row[name] for name in STATISTICS] == plain_statistics(row.text) for row in found)
     assert {row.doc_id for row in found if not row.base_failed} == {2, 3, 6, None}
-    assert all(row.kept != row.base_failed and row.distance is None for row in found)
+    assert all(row.kept != row.base_failed == (row.distance is None) for row in found)
 
 
 def test_outliers_are_judged_among_their_own_peers_and_cannot_mask_each_other(spark):
@@ -52,7 +52,7 @@ def test_the_estimate_is_that_of_plain_concentration_steps(spark):
     points = np.vstack([chance.normal(size=(1600, 5)) @ chance.normal(size=(5, 5)), chance.normal(12, 1, (400, 5))])
     rows = [(["all"], point) for point in points.tolist()]
     table = spark.createDataFrame(rows, "circles array<string>, point array<double>")
-    estimate = outliers._robust_estimates(table, 0.75, 50).first()
+    estimate = outliers._robust_estimates(table, 0.75).first()
 
     core = points[:1600]
     for _ in range(30):
@@ -65,6 +65,56 @@ def test_the_estimate_is_that_of_plain_concentration_steps(spark):
     assert flagged[1600:].all() and not flagged[:1600].any()
 
 
+def plain_estimate(points):
+    """The minimum covariance determinant of one group, with every point at hand."""
+    floors = np.diag(np.square([0.07, 0.035, 0.06, 0.16, 0.14]))
+    consistency = 0.75 / outliers.chi_square_share(chi_square_quantile(0.75, 5), 7)
+    results = []
+    for center in (np.median(points.round(2), axis=0), points.mean(axis=0)):
+        covariance, log_det, before = floors, 1e9, np.inf
+        while before - log_det >= 0.005:
+            shells = np.floor(100 * np.log1p(squared_distances(points, center, covariance)))
+            nearer, tied = (shells < shells[:, None]).sum(axis=1), (shells == shells[:, None]).sum(axis=1)
+            weights = np.clip((0.75 * len(points) - nearer) / tied, 0, 1)
+            center = np.average(points, axis=0, weights=weights)
+            covariance = consistency * (weights * (points - center).T) @ (points - center) / weights.sum() + floors
+            before, log_det = log_det, np.linalg.slogdet(covariance)[1]
+        results.append((log_det, center, covariance))
+    return min(results, key=lambda result: result[0])[1:]
+
+
+def squared_distances(points, center, covariance):
+    return ((points - center) @ np.linalg.inv(covariance) * (points - center)).sum(axis=1)
+
+
+def test_distances_and_verdicts_are_those_of_plain_numpy(spark, sample_dir):
+    rows = [(row[0], row[2], row[3], plain_statistics(row[1])) for row in sample_rows(sample_dir)]
+    ids, langs, sources, counts = map(np.array, zip(*(row for row in rows if row[3][0] >= max(50, 2 * row[3][4]))))
+    words, chars, symbols, copied, repeated, lines, capitals = counts.T
+    shares = np.array([symbols / chars, capitals / chars, copied / lines, repeated / words])
+    points = np.column_stack([np.log(chars / words), *np.arcsin(np.sqrt(shares))])
+
+    def shrunken(chosen, wider):
+        weight = chosen.sum() ** 2 / (chosen.sum() ** 2 + 25**2)
+        return [weight * own + (1 - weight) * other for own, other in zip(plain_estimate(points[chosen]), wider)]
+
+    expected, corpus = {}, plain_estimate(points)
+    for lang, source in set(zip(langs, sources)):
+        group = (langs == lang) & (sources == source)
+        estimate = shrunken(group, shrunken(langs == lang, corpus))
+        expected |= zip(ids[group], np.sqrt(squared_distances(points[group], *estimate)))
+    found = queries.quality_rules(spark, sample_dir).filter("NOT base_failed").collect()
+    assert {row.doc_id: row.distance for row in found} == pytest.approx(expected, abs=1e-3)
+    assert all(row.kept == (expected[row.doc_id] ** 2 <= 25.7448) for row in found)
+
+
+@pytest.mark.parametrize("size", [8, 49, 50])
+def test_junk_is_rejected_in_a_table_of_any_size(spark, size):
+    rows = [(0, prose(0, 80).replace(" ", " ## ")), *((number, prose(number, 80)) for number in range(1, size))]
+    found = apply_quality_rules(with_text_statistics(documents(spark, rows))).collect()
+    assert [row.doc_id for row in found if not row.kept] == [0]
+
+
 def test_chi_square_quantiles_are_those_of_the_tables():
     assert chi_square_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
     assert chi_square_quantile(0.999, 5) == pytest.approx(20.515, abs=1e-3)
