@@ -2,6 +2,9 @@
 
 Training counts the n-grams of all labelled documents; each task sums its own before anything is shuffled. The model
 is a matrix of log-probabilities, languages by hash buckets, whose size does not depend on the corpus.
+
+Naive Bayes only compares the languages with each other, and is certain about any long text, even one that is in none
+of them. A text's score therefore also asks how many of its longest n-grams are common in the language that has won.
 """
 
 import sys
@@ -9,6 +12,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +23,24 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.documents import text_bytes, text_chunks, with_text_results
 from claimloom.llm.jobs import ship_library
-from claimloom.llm.words import count_buckets, ngram_features
+from claimloom.llm.words import count_buckets, ngram_features, owners_between
 
 UNDETERMINED = "und"
 _SPACE = ord(" ")
+_SLAB_CHARACTERS = 1 << 18
+# The rarest n-grams of a language, which make up this share of its text, do not count as common in it.
+_RARE_SHARE = 0.03
+# Names, quotations and notices are foreign to any language, so this part of the usual share earns the full score.
+_ENOUGH_OF_USUAL = 0.5
 
 
 class LanguageModel(NamedTuple):
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    # For each language which buckets are common, and what share of the longest n-grams of a new text should be.
+    common: np.ndarray
+    usual_shares: np.ndarray
     longest_ngram: int
     bucket_bits: int
 
@@ -38,7 +50,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of every row that has a letter and a language. A repeated row counts each time.
 
-    The model takes ``4 * 2 ** bucket_bits`` bytes per language. So that it can be broadcast, more than
+    The model takes ``5 * 2 ** bucket_bits`` bytes per language. So that it can be broadcast, more than
     ``max_languages`` different labels raise ``ValueError``.
     """
     ship_library(docs.sparkSession)
@@ -55,23 +67,35 @@ def train_language_model(
     documents, matrix = table[:, -1], table[:, :-1]
     # An n-gram that training has never met says nothing about any language, and keeps the weight 0.
     met = matrix.any(axis=0)
-    for row in matrix:
+    common, usual_shares = np.zeros(matrix.shape, bool), np.zeros(len(languages))
+    for number, row in enumerate(matrix):
+        ordered = np.sort(row).astype(float)
+        total = ordered.sum()
+        least = ordered[np.searchsorted(ordered.cumsum(), _RARE_SHARE * total)]
+        common[number] = row >= least
+        # As many n-grams as were met just once are likely to be new (Good, 1953). At worst all are of the longest.
+        usual_shares[number] = 1 - longest_ngram * ordered[ordered < max(least, 2)].sum() / total
         smoothed = row[met].astype(float) + smoothing
         row[met] = np.log(smoothed / smoothed.sum())
-    return LanguageModel(languages, np.log(documents / documents.sum()), matrix, longest_ngram, bucket_bits)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(languages, log_priors, matrix, common, usual_shares, longest_ngram, bucket_bits)
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language or the first by name of several, and ``score``, its probability.
+    """Add ``lang_pred``, the likeliest language or the first by name of several, its ``probability`` and a ``score``.
+
+    The score is the probability, lowered in proportion if far fewer of the text's n-grams are common in that language
+    than is usual. So it is near 0 for noise and for scripts that the model has not learned.
 
     A text that is null or has no letter gets ``UNDETERMINED`` and 0. So does any text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(docs, "lang_pred string, score double", lambda: partial(_predict, shared.value))
+    schema = "lang_pred string, probability double, score double"
+    return with_text_results(docs, schema, lambda: partial(_predict, shared.value))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is determined with a probability of at least ``min_score``.
+    """The rows, unchanged, whose language is determined with a score of at least ``min_score``.
 
     A model that knows no language cannot reject a text for its language, and keeps all that have a letter.
     """
@@ -87,52 +111,67 @@ def _count(longest_ngram: int, bucket_bits: int, batches: Iterator[pa.RecordBatc
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             for texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
-                symbols, owners, has_letter = _spell(texts)
+                spelled, has_letter = _spell(texts)
                 totals[language][-1] += has_letter.sum()
-                for _, hashes in ngram_features(symbols, owners, longest_ngram):
-                    buckets = (hashes >> 64 - bucket_bits).view(np.int64)
+                for features in _slab_features(spelled, longest_ngram):
+                    buckets = (np.concatenate([hashes for _, hashes in features]) >> 64 - bucket_bits).view(np.int64)
                     totals[language][:-1] += np.bincount(buckets, minlength=1 << bucket_bits)
     for language, counts in totals.items():
         used = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "count": counts[used]})
 
 
-def _predict(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    symbols, owners, has_letter = _spell(texts)
-    if model.languages and has_letter.any():
-        owners, buckets, counts = count_buckets(ngram_features(symbols, owners, model.longest_ngram), model.bucket_bits)
-        starts = np.searchsorted(owners, np.flatnonzero(has_letter))
-        evidence = np.stack([np.add.reduceat(row[buckets] * counts, starts) for row in model.log_probabilities])
-        evidence += model.log_priors[:, None]
-        names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=0)]
-        scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-    return names, scores
+def _predict(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    names, (probabilities, scores) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
+    spelled, has_letter = _spell(texts)
+    if not model.languages or not spelled:
+        return names, probabilities, scores
+    evidence, common = np.zeros((2, len(model.languages), len(spelled)))
+    ngrams, per_text = np.zeros(len(spelled)), partial(np.bincount, minlength=len(spelled))
+    for features in _slab_features(spelled, model.longest_ngram):
+        for feature in features:
+            owners, buckets, counts = count_buckets([feature], model.bucket_bits)
+            evidence += [per_text(owners, row[buckets] * counts) for row in model.log_probabilities]
+            if feature is features[-1]:
+                common += [per_text(owners, row[buckets] * counts) for row in model.common]
+                ngrams += per_text(owners, counts)
+    evidence += model.log_priors[:, None]
+    best = evidence.argmax(axis=0)
+    found, enough = common[best, np.arange(len(best))], _ENOUGH_OF_USUAL * model.usual_shares[best] * ngrams
+    names[has_letter] = np.array(model.languages, object)[best]
+    probabilities[has_letter] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+    # One n-gram is given for free, so that a text of a few letters is not judged by chance.
+    scores[has_letter] = (found + 1) / (np.maximum(found, enough) + 1)
+    return names, probabilities, scores * probabilities
+
+
+def _spell(texts: list[bytes]) -> tuple[list[str], np.ndarray]:
+    """The texts that have a letter, each between two spaces, and which those are."""
+    padded = [f" {text.decode(errors='replace')} " for text in texts]
+    has_letter = np.array([any(map(str.isalpha, text)) for text in padded])
+    return list(compress(padded, has_letter)), has_letter
 
 
-def _spell(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as lower-case words between single spaces: code points, their texts, and which texts have a letter."""
-    folded, letters = _alphabet()
-    padded = [f" {text.decode(errors='replace')} " for text in texts]
-    lengths = np.array([len(text) for text in padded])
-    origins = np.cumsum(lengths) - lengths
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-    has_letter = np.logical_or.reduceat(letters[points], origins)
-    symbols = folded[points]
-    kept = symbols != _SPACE
-    kept[1:] |= symbols[:-1] != _SPACE
-    kept[origins] = True
-    kept &= np.repeat(has_letter, lengths)
-    return symbols[kept], np.repeat(np.arange(len(texts)), np.add.reduceat(kept, origins, dtype=np.int64)), has_letter
+def _slab_features(spelled: list[str], longest: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The n-grams of the texts as lower-case words between single spaces, a slab of characters at a time."""
+    joined, bounds = "".join(spelled), np.cumsum([0, *map(len, spelled)])
+    symbols, owners = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for start in range(0, len(joined), _SLAB_CHARACTERS):
+        end, carried = start + _SLAB_CHARACTERS, min(len(symbols), longest)
+        points = np.frombuffer(joined[start:end].encode("utf-32-le"), "<u4")
+        symbols = np.concatenate([symbols[-longest:], _folded_alphabet().take(points)])
+        owners = np.concatenate([owners[-longest:], owners_between(bounds, start, end)])
+        kept = np.append(True, (symbols[1:] != _SPACE) | (symbols[:-1] != _SPACE) | (owners[1:] != owners[:-1]))
+        symbols, owners = symbols[kept], owners[kept]
+        yield ngram_features(symbols, owners, longest, carried)
 
 
 @cache
-def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point its lower case, or a space unless it is a letter or mark; and whether it is a letter."""
-    folded, letters = np.full(sys.maxunicode + 1, _SPACE, np.uint64), np.zeros(sys.maxunicode + 1, bool)
+def _folded_alphabet() -> np.ndarray:
+    """For each code point its lower case, or a space unless it is a letter or mark."""
+    folded = np.full(sys.maxunicode + 1, _SPACE, np.uint64)
     # Unicode has letters only in its first four planes.
     for point in range(4 << 16):
-        category = unicodedata.category(chr(point))[0]
-        if category in "LM":
-            folded[point], letters[point] = ord(chr(point).lower()[0]), category == "L"
-    return folded, letters
+        if unicodedata.category(chr(point))[0] in "LM":
+            folded[point] = ord(chr(point).lower()[0])
+    return folded

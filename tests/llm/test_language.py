@@ -22,12 +22,24 @@ def test_scores_are_those_of_textbook_naive_bayes(spark):
     examples = [(1, "ab ba", "x"), (2, "abc", "x"), (3, "bc cb", "y")]
     counts = {lang: Counter(gram for row in examples if row[2] == lang for gram in grams(row[1])) for lang in "xy"}
     known = set(counts["x"] + counts["y"])
-    odds = 2.0
-    for gram in filter(known.__contains__, grams("bc qa")):
-        x, y = ((counts[lang][gram] + 0.1) / (counts[lang].total() + 0.1 * len(known)) for lang in "xy")
-        odds *= x / y
-    row = with_languages(documents(spark, [(4, "BC, 7 qa!")]), train_language_model(documents(spark, examples))).first()
-    assert row.lang_pred == "y" and math.isclose(row.score, 1 / (1 + odds), rel_tol=1e-5)
+    texts = {"BC, 7 qa!": "bc qa", **{text: text for text in (prose(seed, 2, "abcq") for seed in range(30))}}
+    model = train_language_model(documents(spark, examples))
+    for row in with_languages(documents(spark, list(enumerate(texts))), model).collect():
+        odds = 2.0
+        for gram in filter(known.__contains__, grams(texts[row.text])):
+            x, y = ((counts[lang][gram] + 0.1) / (counts[lang].total() + 0.1 * len(known)) for lang in "xy")
+            odds *= x / y
+        assert row.lang_pred == "yx"[odds > 1] and math.isclose(row.score, max(odds, 1) / (1 + odds), rel_tol=1e-5)
+
+
+def test_noise_and_unlearned_scripts_get_a_language_but_a_low_score(spark, sample_dir):
+    alphabets = ["กขคงจฉชซญดตถ", "აბგდევზთიკლმ", "bcdfghjklmnpqrstvwxz", "abcdefghijklmnopqrstuvwxyz"]
+    docs = queries.read_corpus_table(spark, sample_dir)
+    model = train_language_model(docs.filter("doc_id % 2 = 0"))
+    strange = documents(spark, [(number, prose(number, 100, letters)) for number, letters in enumerate(alphabets)])
+    assert all(row.lang_pred in model.languages and row.score < 0.5 for row in with_languages(strange, model).collect())
+    good = docs.join(queries.read_corpus_table(spark, sample_dir, "labels").filter("quality = 1"), "doc_id")
+    assert keep_identified(good, model).count() == good.count() > 100
 
 
 def test_odd_rows(spark):
