@@ -7,7 +7,7 @@ Shards and order follow from hashes of the ids, so the model does not depend on
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +18,20 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.documents import text_bytes, text_chunks, with_text_results
 from claimloom.llm.jobs import ship_library
-from claimloom.llm.words import MULTIPLIER, PUNCTUATION_APART, count_buckets, ngram_features, split_words
+from claimloom.llm.words import (
+    MULTIPLIER,
+    PUNCTUATION_APART,
+    SparseCounts,
+    add_counts,
+    count_buckets,
+    ngram_features,
+    owners_between,
+    word_hashes,
+)
 from claimloom.sources.scratch import checkpoint
 
+_SLAB_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Training:
@@ -114,15 +125,25 @@ def _vectors(texts: list[bytes], training: Training) -> tuple[np.ndarray, np.nda
     A value is the root of an n-gram's share of its text, so that short and long texts weigh alike. Case is kept, and
     a run of punctuation is a word. Pairs of one word said twice also share a feature, since the word may be any.
     """
-    words = split_words(texts, PUNCTUATION_APART, lower=False)
-    hashes, everyone = words.hashes(), np.arange(len(texts))
-    doubled = words.owners[1:][(hashes[1:] == hashes[:-1]) & (words.owners[1:] == words.owners[:-1])]
-    features = ngram_features(hashes, words.owners, training.longest_ngram)
-    features += [(doubled, np.full(len(doubled), MULTIPLIER)), (everyone, np.zeros(len(texts), np.uint64))]
-    owners, buckets, counts = count_buckets(features, training.bucket_bits)
+    owners, buckets, counts = reduce(partial(add_counts, bits=training.bucket_bits), _slab_counts(texts, training))
     values = np.where(buckets == 0, 1.0, np.sqrt(counts / np.bincount(owners, counts)[owners]))
     return np.searchsorted(owners, np.arange(len(texts) + 1)), buckets, values
 
 
+def _slab_counts(texts: list[bytes], training: Training) -> Iterator[SparseCounts]:
+    """The features that end in each slab of the texts' words. The intercepts come with the first."""
+    words = word_hashes(texts, PUNCTUATION_APART, lower=False)
+    bounds, words = np.cumsum([0, *map(len, words)]), np.concatenate(words)
+    for start in range(0, max(len(words), 1), _SLAB_WORDS):
+        first, end = max(start - training.longest_ngram, 0), start + _SLAB_WORDS
+        hashes, owners = words[first:end], owners_between(bounds, first, end)
+        seconds = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])) + 1
+        doubled = owners[seconds[seconds >= start - first]]
+        everyone = np.arange(0 if start else len(texts))
+        features = ngram_features(hashes, owners, training.longest_ngram, start - first)
+        features += [(doubled, np.full(len(doubled), MULTIPLIER)), (everyone, np.zeros(len(everyone), np.uint64))]
+        yield count_buckets(features, training.bucket_bits)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

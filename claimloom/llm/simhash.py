@@ -5,6 +5,7 @@ is a table, each fingerprint looks up the small Hamming ball around its own half
 64 bits. Only distinct fingerprints take part, so any number of copies costs as much as one.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -15,6 +16,7 @@ from xxhash import xxh64_intdigest
 
 from claimloom.llm.documents import KEY, attach, document_key, named, unused_name, with_text_results
 from claimloom.llm.jobs import stored
+from claimloom.llm.words import slabs
 from claimloom.operators.components import connected_links
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
@@ -37,14 +39,26 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[np.ndarray]:
     majorities = np.zeros((len(texts), 64), bool)
     for majority, text in zip(majorities, texts):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        majority[:] = votes > len(hashes) // 2
+        votes, count = np.zeros(64, np.int64), 0
+        for shingles in _shingles(text, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+            count += len(hashes)
+        majority[:] = votes > count // 2
     return [np.packbits(majorities).view(np.int64)]
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each slab of the text."""
+    words, is_short = [], True
+    for slab in slabs(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + slab.lower().split()
+        is_short &= len(words) < shingle_words
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     """All pairs (``high``, ``low``) of the distinct values ``fingerprint`` that differ in 1 to ``max_distance`` bits.
 

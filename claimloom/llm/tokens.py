@@ -23,9 +23,12 @@ from tokenizers import Tokenizer
 
 from claimloom.llm.bpe import PrefixRecurrence
 from claimloom.llm.documents import with_text_results
+from claimloom.llm.words import slabs
 from claimloom.sources.files import FileSystem
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+# The recurrence takes some seventy bytes for each byte of text that it works on at once.
+_SLAB_BYTES = 600_000
 # How the tokenizer must prepare a text: the pieces are contractions, runs of letters, single digits and other runs.
 _STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -132,17 +135,25 @@ class PrefixCounter:
 
     def prefix_counts(self, texts: list[bytes]) -> list[pa.Array]:
         steps, bounds = self._text_steps(texts)
-        counts = steps.cumsum(dtype=np.int32)
-        return [pa.ListArray.from_arrays(bounds, counts - np.repeat(counts[bounds[:-1]], np.diff(bounds)))]
+        steps[bounds[1:-1]] -= np.add.reduceat(steps, bounds[:-1], dtype=np.int32)[:-1]
+        return [pa.ListArray.from_arrays(bounds, steps.cumsum(dtype=np.int32, out=steps))]
 
     def totals(self, texts: list[bytes]) -> list[np.ndarray]:
         steps, bounds = self._text_steps(texts)
-        return [np.add.reduceat(steps, bounds[:-1])]
+        return [np.add.reduceat(steps, bounds[:-1], dtype=np.int32)]
 
     def _text_steps(self, texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
         """What each character adds to the count, and where each text begins. A space stands for its empty prefix."""
-        padded = [f" {text.decode(errors='replace')}" for text in texts]
-        joined = "".join([*padded, " "])
+        bounds = list(accumulate((1 + len(text.decode(errors="replace")) for text in texts), initial=0))
+        steps, done = np.empty(bounds[-1], np.int32), 0
+        for slab in slabs(b" ".join([b"", *texts]), _SLAB_BYTES):
+            more = self._slab_steps(slab.decode(errors="replace") + " ")
+            steps[done : done + len(more)] = more
+            done += len(more)
+        return steps, bounds
+
+    def _slab_steps(self, joined: str) -> np.ndarray:
+        """The steps of all but the last character of a text that begins and ends with white space."""
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
         for point in np.unique(points[self._kinds.take(points) == _UNSEEN]).tolist():
             self._classify(point)
@@ -157,7 +168,7 @@ class PrefixCounter:
             words, word_steps = np.unique(np.searchsorted(spaces, irregular)), cache(self._word_steps)
             for start, end in zip((spaces[words - 1] + 1).tolist(), spaces[words].tolist()):
                 steps[start:end] = word_steps(joined[start:end])
-        return steps[:-1], list(accumulate(map(len, padded), initial=0))
+        return steps[:-1]
 
     def _classify(self, point: int) -> None:
         """Ask the library, whose version of Unicode may not be Python's, how it treats a character."""
