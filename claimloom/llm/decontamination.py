@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.documents import KEY, as_lists, attach, document_key, named, with_text_results
+from claimloom.llm.documents import KEY, as_lists, attach, document_id, document_key, named, unused_name, with_text_results
 from claimloom.llm.jobs import stored
 from claimloom.llm.spans import merge_spans, text_without, total_length
 from claimloom.llm.words import WITHOUT_PUNCTUATION, ngram_hashes, split_words, within_one_text
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
+WINDOW, MIN_PERCENT, MAX_BROADCAST = 13, 5, 4_000_000
+
 _PLACE = ["first", "length", "start", "end"]
 _WINDOWS = "n_words long, windows array<struct<first int, length int, start int, end int, hash long, words binary>>"
 _SEPARATORS_AS_SPACES = bytes(byte if WITHOUT_PUNCTUATION[byte] else ord(" ") for byte in range(256))
@@ -47,7 +49,11 @@ class _HashSet(NamedTuple):
 
 
 def with_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, max_broadcast: int = 4_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    min_percent: int = MIN_PERCENT,
+    max_broadcast: int = MAX_BROADCAST,
 ) -> DataFrame:
     """Add what each document shares with ``benchmark``, a table of ``item_id`` and ``text``.
 
@@ -63,18 +69,39 @@ def with_contamination(
     """
 
     def columns(found: Column) -> dict[str, Column]:
-        contaminated = (found["n_hit"] > 0) & (100 * found["n_hit"] >= min_percent * found["n_words"])
-        return {name: found[name] for name in ("n_words", "n_hit", "hit_spans", "item_ids")} | {
-            "contaminated": contaminated
-        }
+        facts = {name: found[name] for name in ("n_words", "n_hit", "hit_spans", "item_ids")}
+        return facts | {"contaminated": _is_contaminated(found, min_percent)}
 
     return attach(docs, document_key(), _verified_hits(docs, benchmark, window, max_broadcast), columns)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of the documents that are not contaminated, unchanged. For the options see ``with_contamination``."""
-    marked = with_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, **options)
-    return marked.filter("NOT contaminated").select("row.*")
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    originals: DataFrame | None = None,
+    window: int = WINDOW,
+    min_percent: int = MIN_PERCENT,
+    max_broadcast: int = MAX_BROADCAST,
+) -> DataFrame:
+    """The rows of the documents that are not contaminated, unchanged. For the options see ``with_contamination``.
+
+    Cleaning a text can break every window of a benchmark item and still leave most of the item in it. Where the
+    documents have been cleaned, pass their ``originals``: an id is then dropped if any text under it is contaminated.
+    A document without an id cannot be traced, and is judged as it is.
+    """
+    texts, keys = docs.select("doc_id", "text"), document_key()
+    hits = _verified_hits(
+        texts if originals is None else texts.union(originals.select(*texts.columns)), benchmark, window, max_broadcast
+    )
+
+    def identity(doc: Column, variant: Column) -> Column:
+        traced = F.lit(originals is not None) & document_id(doc).isNotNull()
+        return F.struct(doc.alias("doc"), F.when(traced, 0).otherwise(variant).alias("variant"))
+
+    # Stored apart, the few keys have a known size, and the texts need not be shuffled to meet them.
+    name, contaminated = unused_name(), hits.filter(_is_contaminated(F.struct("n_hit", "n_words"), min_percent))
+    dropped = materialize(contaminated.select(identity(*map(F.col, KEY)).alias(name)))
+    return docs.withColumn(name, identity(**keys)).join(dropped, name, "left_anti").drop(name)
 
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -85,6 +112,10 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) ->
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _is_contaminated(found: Column, min_percent: int) -> Column:
+    return (found["n_hit"] > 0) & (100 * found["n_hit"] >= min_percent * found["n_words"])
+
+
 @stored
 def _verified_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast: int) -> DataFrame:
     items = with_text_results(benchmark.select("item_id", "text"), _WINDOWS, lambda: partial(_item_windows, window))

@@ -24,7 +24,7 @@ from claimloom.sources.scratch import materialize, scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language is likelier than all others together."""
+    """Drop the documents that have no letter, lie between two languages, or are like none that the corpus has."""
     return keep_identified(docs, train_language_model(docs.filter(~is_held_out())))
 
 
@@ -45,8 +45,11 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of whose words a twentieth or more lie in passages of the benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents of whose words a twentieth or more lie in passages of the benchmark, or did at the start.
+
+    Removing a line from the middle of such a passage hides the rest of it from the search, but not from a model.
+    """
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), read_corpus_table(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,19 +27,23 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     rows = [(number, f"{prose(number, 80)}\n{footer}", "aa", "web") for number in range(8)]
     rows += [(10, "12345 !!!"), (11, None), (12, wrapped), (13, textwrap.fill(wrapped)), rows[3]]
     rows += [(14, f"{prose(14, 50)} {leaked}"), (None, prose(15, 60))]
-    data_dir = write_tables(tmp_path, rows, [(1, leaked)])
+    # Line dedup takes the middle line out of this item, which leaves no window of it whole.
+    item = f"{prose(103, 10)}\n{footer}\n{prose(104, 10)}"
+    rows += [(16, f"{prose(16, 40)}\n{item}"), (17, prose(17, 60, "กขคงจฉชซ")), (18, prose(18, 500_000))]
+    data_dir = write_tables(tmp_path, rows, [(1, leaked), (2, item)])
     plan = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
 
     columns = spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == columns for stage in stages)
     identified, cleaned, distinct, final = (stage.orderBy("doc_id").collect() for stage in stages)
-    assert [row.doc_id for row in identified] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 12, 13, 14]
+    assert [row.doc_id for row in identified] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 12, 13, 14, 16, 18]
     assert [row.doc_id for row in cleaned if footer in row.text] == [0] and len(cleaned) == len(identified)
-    assert [row.doc_id for row in distinct] == [None, *range(8), 12, 14]
-    assert [row.doc_id for row in final] == [None, *range(8), 12]
+    assert [row.doc_id for row in distinct] == [None, *range(8), 12, 14, 16, 18]
+    assert [row.doc_id for row in final] == [None, *range(8), 12, 18]
     assert all(row.n_chars == len(row.text) and row.score == "score" and row.row == "row" for row in final)
-    assert [row.doc_id for row in plan.orderBy("doc_id").collect()] == [row.doc_id for row in final]
+    packed = [row.doc_id for row in plan.orderBy("doc_id").collect()]
+    assert packed[: len(final)] == [row.doc_id for row in final] and set(packed[len(final) :]) == {18}
 
 
 def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
