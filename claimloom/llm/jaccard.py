@@ -18,9 +18,9 @@ from xxhash import xxh3_128_digest
 
 from claimloom.llm import tiles
 from claimloom.llm.documents import KEY, attach, document_key, named, with_text_results
+from claimloom.llm.groups import lowest_linked
 from claimloom.llm.jobs import stored
-from claimloom.llm.words import BETWEEN_SPACES, MULTIPLIER, first_copies, scramble, word_hashes
-from claimloom.operators.components import connected_links
+from claimloom.llm.words import BETWEEN_SPACES, first_copies, scramble, shingle_hashes, word_hashes
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
@@ -92,7 +92,8 @@ def _groups(docs: DataFrame, terms: _Terms) -> DataFrame:
     roots = tiles.linked_groups(sets, terms.min_percent, terms.block_shingles).toDF("set", "root")
     rooted = classes.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     led = lookup(rooted, rooted.groupBy("root").agg(F.min("lowest_id").alias("leader")), "root", "inner")
-    members = lookup(described.select(*KEY, "doc_id", "size", "digest").distinct(), led.drop(*KEY), "digest")
+    leaders = led.select("digest", "leader")
+    members = lookup(described.select(*KEY, "doc_id", "size", "digest").distinct(), leaders, "digest")
     return members.selectExpr(*KEY, "size AS n_shingles", "coalesce(leader, doc_id) AS component_id")
 
 
@@ -105,34 +106,30 @@ def _prepare(docs: DataFrame, terms: _Terms) -> tuple[DataFrame, DataFrame, Data
     schema = "size long, digest binary, bitmap array<long>, leading array<long>, counted int"
     described = with_text_results(texts, schema, lambda: partial(_describe, terms)).drop("text")
     described = materialize(described.withColumn("set", F.monotonically_increasing_id()))
-    classes = materialize(
-        described.filter("size > 0")
-        .groupBy("digest")
-        .agg(F.min("set").alias("set"), F.min("doc_id").alias("lowest_id"), *(F.min_by(k, "set").alias(k) for k in KEY))
-    )
-    prefixes = _prefixes(described.join(classes, "set", "left_semi"), terms)
-    roots = connected_links(_neighbours(prefixes, described, terms.min_percent))
-    placed = roots.select(F.explode(F.array("id", "root")).alias("set"), F.col("root").alias("neighbourhood"))
-    wanted = materialize(placed.distinct().join(classes.select("set", *KEY), "set"))
+    first = F.min_by(F.struct(*described.drop("digest", "doc_id").columns), "set").alias("first")
+    classes = described.filter("size > 0").groupBy("digest").agg(first, F.min("doc_id").alias("lowest_id"))
+    classes = materialize(classes.select("digest", "lowest_id", "first.*"))
+    placed = lowest_linked(_neighbours(_prefixes(classes, terms), classes, terms.min_percent))
+    wanted = placed.toDF("set", "neighbourhood").join(classes.select("set", *KEY), "set")
 
     def whole_sets(chunk: list[bytes]) -> tuple[list[int], list[bytes]]:
         sets = _shingle_sets(terms, chunk)
         return [len(shingles) for shingles in sets], [shingles.tobytes() for shingles in sets]
 
-    chosen = lookup(texts, wanted, KEY, "inner").select("set", "neighbourhood", "text").dropDuplicates(["set"])
-    sets = with_text_results(chosen, "size long, elements binary", lambda: whole_sets)
+    chosen = lookup(texts, _never_broadcast(wanted), KEY, "inner").select("set", "neighbourhood", "text")
+    sets = with_text_results(chosen.dropDuplicates(["set"]), "size long, elements binary", lambda: whole_sets)
     return described, classes, materialize(sets.drop("text"))
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """For a table that grows with the corpus. It gets the same join at every size, which sorts neither side."""
+    return rows.hint("shuffle_hash")
+
+
 def _shingle_sets(terms: _Terms, texts: list[bytes]) -> list[np.ndarray]:
     sets = []
     for words in word_hashes(texts, BETWEEN_SPACES):
-        length = max(min(terms.shingle_words, len(words)), 1)
-        hashes = np.zeros(len(words) - length + 1, np.uint64)
-        for skipped in range(length):
-            hashes *= MULTIPLIER
-            hashes += words[skipped : skipped + len(hashes)]
-        shingles = scramble(hashes).view(np.int64)
+        shingles = scramble(shingle_hashes(words, max(min(terms.shingle_words, len(words)), 1))).view(np.int64)
         shingles.sort()
         sets.append(shingles[first_copies(shingles)])
     return sets
@@ -165,7 +162,8 @@ def _prefixes(sets: DataFrame, terms: _Terms) -> DataFrame:
     """
     leading = sets.select("set", "size", "counted", F.posexplode("leading").alias("place", "shingle"))
     leading = leading.selectExpr("set", "size", "shingle", "size - greatest(place, counted) AS uncounted_left")
-    shared = leading.join(materialize(leading.groupBy("shingle").count().filter("count > 1")), "shingle")
+    counts = materialize(leading.groupBy("shingle").count().filter("count > 1"))
+    shared = leading.join(_never_broadcast(counts), "shingle")
     is_counted = F.col("shingle") <= terms.last_counted
     backwards = Window.partitionBy("set").orderBy(is_counted.desc(), F.desc("count"), F.desc("shingle"))
     left = F.col("uncounted_left") + F.when(is_counted, F.row_number().over(backwards)).otherwise(0)
@@ -173,7 +171,7 @@ def _prefixes(sets: DataFrame, terms: _Terms) -> DataFrame:
     return materialize(placed.filter(100 * F.col("left") >= terms.min_percent * F.col("size")))
 
 
-def _neighbours(prefixes: DataFrame, described: DataFrame, min_percent: int) -> DataFrame:
+def _neighbours(prefixes: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
     """Pairs ``high`` and ``low`` through which any two similar sets are connected.
 
     Those two meet on the list of their first common shingle in the band of the smaller set. That set must have enough
@@ -182,17 +180,17 @@ def _neighbours(prefixes: DataFrame, described: DataFrame, min_percent: int) ->
     band, key = tiles.size_band(min_percent), ["shingle", "band"]
     is_host = (F.col("band") == band) & tiles.is_similar(F.col("left"), 2 * F.col("size"), min_percent)
     entries = prefixes.withColumn("band", F.explode(F.array(band, band - 1)))
-    lists = entries.groupBy(*key).agg(F.min(F.when(is_host, F.col("set"))).alias("host"), F.count("*").alias("length"))
-    listed = lookup(entries.select(*key, "set"), lists.filter("host IS NOT NULL AND length > 1"), key, "inner")
-    listed = materialize(listed)
-    guests = listed.filter(f"length > {_FEW_SETS} AND set != host")
-    crowds = guests.selectExpr("greatest(set, host)", "least(set, host)")
+    lists = entries.groupBy(*key).agg(
+        F.bool_or(is_host).alias("hosted"), F.min("set").alias("lowest"), F.count("*").alias("length")
+    )
+    listed = materialize(lookup(entries.select(*key, "set"), lists.filter("hosted AND length > 1"), key, "inner"))
+    crowds = listed.filter(f"length > {_FEW_SETS} AND set > lowest").select("set", "lowest")
 
     few = listed.filter(f"length <= {_FEW_SETS}").groupBy(*key).agg(F.sort_array(F.collect_list("set")).alias("sets"))
-    pairs = few.select("sets").distinct().withColumn("high", F.explode("sets")).withColumn("low", F.explode("sets"))
+    pairs = few.withColumn("high", F.explode("sets")).withColumn("low", F.explode("sets"))
     pairs = materialize(pairs.filter("high > low").select("high", "low").distinct())
     for side in ("high", "low"):
-        facts = described.selectExpr(f"set AS {side}", f"size AS {side}_size", f"bitmap AS {side}_bitmap")
+        facts = classes.selectExpr(f"set AS {side}", f"size AS {side}_size", f"bitmap AS {side}_bitmap")
         pairs = lookup(pairs, facts, side, "inner")
     return _with_similar_bitmaps(pairs, min_percent).select("high", "low").union(crowds)
 

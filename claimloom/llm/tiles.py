@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from claimloom.operators.components import connected_links
+from claimloom.llm.groups import lowest_linked
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize, materialize_measuring
 
@@ -54,7 +54,7 @@ def all_links(sets: DataFrame, min_percent: int, block_room: int) -> DataFrame:
 
 
 def linked_groups(sets: DataFrame, min_percent: int, block_room: int) -> DataFrame:
-    """The groups that those links make, as ``connected_links`` gives them.
+    """The groups that those links make, as ``lowest_linked`` gives them.
 
     A large group of near copies has a link for every pair, but far fewer prove that it is one group. A first pass
     therefore lets each block meet only a few others. That is all there is to do where no band has a second block.
@@ -66,7 +66,7 @@ def linked_groups(sets: DataFrame, min_percent: int, block_room: int) -> DataFra
 
     members = _banded(sets, min_percent)
     cells, divided = materialize_measuring(_cells(members, block_room), F.count_if(F.col("blocks") > 1))
-    groups = connected_links(connect(_tiles(members, cells, _tree_neighbours)))
+    groups = lowest_linked(connect(_tiles(members, cells, _tree_neighbours)))
     if not divided:
         return groups
 
@@ -76,7 +76,7 @@ def linked_groups(sets: DataFrame, min_percent: int, block_room: int) -> DataFra
     cores = materialize(sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
     members = lookup(known, cores, "neighbourhood", "inner").withColumn("core", F.expr("group = largest"))
     rest = connect(_tiles(members, materialize(_cells(members, block_room)), _every_block))
-    return connected_links(rest.union(groups))
+    return lowest_linked(rest.union(groups.filter("id > root")))
 
 
 def _banded(sets: DataFrame, min_percent: int) -> DataFrame:

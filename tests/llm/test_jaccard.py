@@ -1,13 +1,14 @@
 """The Jaccard join against comparing every two documents."""
 
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
 from claimloom.llm import queries
+from claimloom.llm.groups import lowest_linked
 from claimloom.llm.jaccard import similar_documents, with_jaccard_groups
 from claimloom.llm.queries_sql import JACCARD_GROUPS
 from claimloom.llm.tiles import bitmap
@@ -84,6 +85,20 @@ def test_a_similarity_on_the_limit_links_and_long_texts_are_read_whole(spark):
     assert all(row.n_shingles == len(plain_set(row.text, 4)) for row in found)
 
 
+def test_long_chains_and_giant_groups_lead_to_their_lowest_number(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "23"})
+    chance = Random(2)
+    scattered = chance.sample(range(1000, 9000), 400)
+    links = [*pairwise(range(40)), *pairwise(scattered), *((-1, number) for number in range(10_000, 13_000))]
+    links += [tuple(chance.sample(range(20_000, 20_600), 2)) for _ in range(330)]
+    roots = {number: number for link in links for number in link}
+    while unequal := [link for link in links if roots[link[0]] != roots[link[1]]]:
+        for one, other in unequal:
+            roots[one] = roots[other] = min(roots[one], roots[other])
+    rows = spark.createDataFrame([sorted(link) for link in links], "low long, high long")
+    assert sorted(map(tuple, lowest_linked(rows).collect())) == sorted(roots.items())
+
+
 def test_bitmaps_never_show_more_differences_than_there_are():
     elements = np.random.default_rng(1).integers(-(2**63), 2**63, 600)
     for shift in (0, 1, 20, 300):
