@@ -1,9 +1,10 @@
-"""Preparing text corpora for language-model training: filters, deduplication, token counts and packing.
+"""Preparing text corpora for language-model training: filters, deduplication, repair, phrases, tokens and packing.
 
-The operators take a table of documents with the columns ``doc_id`` (an integer) and ``text``. Unless one says
+Most operators take a table of documents with the columns ``doc_id`` (an integer) and ``text``. Unless one says
 otherwise, it returns every input row with all its columns and adds its own. These rules hold for all of them:
 
-- A null text counts as an empty one. Texts are always read whole, however long they are.
+- A null text counts as an empty one. Texts are always read whole. Statistics, scores, fingerprints, shingles,
+  phrases and token counts are worked out in slabs, and take under ten times the size of a very long text.
 - An input column that has the name of a result column is replaced. No other name can clash.
 - An empty table gives an empty result with the usual columns.
 - Where documents are compared, rows with the same id and text are one document: each gets the same result, and

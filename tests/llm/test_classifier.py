@@ -1,6 +1,9 @@
 """The quality classifier: its update rule, odd rows and held-out accuracy."""
 
 import math
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -36,6 +39,39 @@ def test_updates_are_those_of_the_published_rule(spark):
     assert model.weights[buckets] == pytest.approx([weight(i) for i in range(5)])
 
 
+def test_scores_are_those_of_plain_updates_in_shards_that_average(spark):
+    def features(text):
+        words = re.findall(r"[a-z]+|[^a-z ]+", text)
+        counts = Counter([*words, *pairwise(words), *("said twice" for one, two in pairwise(words) if one == two)])
+        return {name: math.sqrt(count / (counts.total() + 1)) for name, count in counts.items()} | {"the intercept": 1}
+
+    def weight(z, n):
+        return 0 if abs(z) <= 0.005 else -(z - math.copysign(0.005, z)) / ((0.1 + math.sqrt(n)) / 2 + 0.01)
+
+    def score(state, text):
+        return 1 / (1 + math.exp(-sum(weight(*state[name]) * x for name, x in features(text).items())))
+
+    def learned(state, examples):
+        state = state.copy()
+        for doc_id in examples:
+            error = score(state, texts[doc_id]) - doc_id % 2
+            for name, x in features(texts[doc_id]).items():
+                (z, n), gradient = state[name], error * x
+                step = (math.sqrt(n + gradient**2) - math.sqrt(n)) / 2
+                state[name] = z + gradient - step * weight(z, n), n + gradient**2
+        return state
+
+    texts = [" ".join(one[:2] for one in prose(n, 9, ["ab", "bc"][n % 2]).split()) + "?!" * (n % 3) for n in range(50)]
+    draws = labels(spark, LABELS).selectExpr("xxhash64(doc_id)", "doc_id").collect()
+    state = defaultdict(lambda: (0.0, 0.0))
+    for _ in range(3):
+        shards = [learned(state, [one for draw, one in sorted(draws) if draw % 3 == shard]) for shard in range(3)]
+        state.update({name: np.mean([shard[name] for shard in shards], axis=0) for name in set().union(*shards)})
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_quality_model(docs, labels(spark, LABELS), Training(shards=3))
+    assert all(row.score == pytest.approx(score(state, row.text)) for row in with_quality_scores(docs, model).collect())
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     rows = with_odd_rows([*ROWS, (61, prose(61, 200_000).replace(" ", " the "))])
     docs = documents(spark, rows)

@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from claimloom.llm import queries
-from claimloom.llm.packing import CAPACITIES, best_fit, pack_documents, pack_sequences
+from claimloom.llm.packing import CAPACITIES, best_fit, pack_documents, pack_sequences, training_cost
 
 
 def assert_sequences_are_sound(plan, capacities):
@@ -23,6 +23,40 @@ def assert_sequences_are_sound(plan, capacities):
     return sum(piece.n_tokens for piece in plan) / sum(pieces[0].capacity for pieces in sequences.values())
 
 
+def plain_best_fit(pieces):
+    """The sequences, as capacity and contents, that trying every open one for each (length, id, start) gives."""
+    bins, remaining = [], sum(piece[0] for piece in pieces)
+    for piece in pieces:
+        if not (fitting := [one for one in bins if one["room"] >= piece[0]]):
+            sizes = [size for size in CAPACITIES if size >= piece[0]]
+            fitting = [{"room": min(sizes, key=lambda size: training_cost(size) / min(size, remaining)), "pieces": []}]
+            bins += fitting
+        tightest = min(fitting, key=lambda one: one["room"])
+        tightest["room"] -= piece[0]
+        tightest["pieces"].append(piece)
+        remaining -= piece[0]
+    loads = (sum(piece[0] for piece in one["pieces"]) for one in bins)
+    return [(min(size for size in CAPACITIES if size >= load), one["pieces"]) for one, load in zip(bins, loads)]
+
+
+def test_every_shard_is_packed_as_by_plain_best_fit(spark):
+    chance = random.Random(7)
+    rows = [(doc_id, 1 + int(chance.lognormvariate(6.5, 1.4))) for doc_id in range(900)]
+    pieces = [(min(total - start, 8192), doc_id, start) for doc_id, total in rows for start in range(0, total, 8192)]
+    pieces.sort(key=lambda piece: (-piece[0], piece))
+    sequences = defaultdict(list)
+    docs = spark.createDataFrame(rows, "doc_id long, n_tokens long")
+    for piece in pack_documents(docs, shard_pieces=400).sort("position").collect():
+        sequences[piece.sequence_id, piece.capacity].append((piece.n_tokens, piece.doc_id, piece.first_token))
+    expected = [sequence for shard in range(3) for sequence in plain_best_fit(pieces[shard::3])]
+    assert sorted((capacity, contents) for (_, capacity), contents in sequences.items()) == sorted(expected)
+
+
+def test_the_query_packs_as_many_tokens_as_each_document_has(spark, sample_dir):
+    packed = queries.packed_sequences(spark, sample_dir).groupBy("doc_id").sum("n_tokens").collect()
+    assert dict(packed) == dict(queries.token_counts(spark, sample_dir).select("doc_id", "n_tokens").collect())
+
+
 def test_a_piece_goes_where_it_leaves_the_least_room():
     assert best_fit([7, 5, 4, 1], {10: 10}) == [(0, 10, 0), (1, 10, 0), (1, 10, 5), (1, 10, 9)]
 
