@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every stream compiles its code anew, and asks the driver for each class name.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task writes its open and its closed rows side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Spark describes the plan to its listeners after every stage, which in the default format is slow for wide rows.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -137,7 +137,7 @@ class Warehouse:
                 folders = [Folder(path, f"{ROW_STATE}={OPEN}" if ROW_STATE in table.partition_columns else "")]
             else:
                 raise FileNotFoundError(f"{path} does not exist")
-            if folders:
+            if folders or source.holds(table):
                 adopted[table.name] = shorten(folders)
         if adopted:
             marks = source._state["marks"] | self._state["marks"]
@@ -219,8 +219,7 @@ class Warehouse:
         rows.write.options(**options).save(path, table.format, "append", levels)
         made = self._files.matches_below(path, "/".join(f"{level}=*" for level in levels)) if levels else [""]
         folders = [Folder.written_as(table.name, batch, folder) for folder in made]
-        row_count = observation.get["rows"]
-        return Written(table, batch, row_count, folders if row_count or change.unchanged is not None else [], change)
+        return Written(table, batch, observation.get["rows"], folders, change)
 
     def write_records(self, table: Table, records: Sequence[Mapping[str, Any]]) -> Written:
         """Append a handful of rows to a JSON table. It takes no executor, so it works when the cluster does not."""

@@ -171,17 +171,23 @@ def _catch_up(warehouse: Warehouse, folder: str, period: str, pace: Pace) -> Non
                 if not attempts_left:
                     raise
 
-    # Spark passes over a file without a single byte in silence, and never looks at it again.
-    empty = set(present).difference(file.path for file in listing.select("path").collect())
-    if empty:
-        empty -= {file.path for file in warehouse.read(UNREADABLE_FILES).filter(F.col("path").isin(empty)).collect()}
-    if empty:
-        unreadable = [Unreadable(path, table_of(path) and table_of(path).name, "It is empty.") for path in empty]
-        set_aside(warehouse, unreadable, caught_up, pace.clock())
-    follow_files(warehouse, name, [literal_path(folder)], pace.catching_up(), deliver).awaitTermination()
+    if folder in present:
+        set_aside(warehouse, [Unreadable(folder, None, "It is in no period's folder.")], caught_up, pace.clock())
+    else:
+        if empty := _newly_empty(warehouse, listing, present):
+            unreadable = [Unreadable(path, table_of(path) and table_of(path).name, "It is empty.") for path in empty]
+            set_aside(warehouse, unreadable, caught_up, pace.clock())
+        follow_files(warehouse, name, [literal_path(folder)], pace.catching_up(), deliver).awaitTermination()
     files.claim(caught_up)
 
 
+def _newly_empty(warehouse: Warehouse, listing: DataFrame, present: list[str]) -> list[str]:
+    """The files without a single byte that are not set aside yet. Spark would pass over them in silence."""
+    empty = set(present).difference(file.path for file in listing.select("path").collect())
+    known = warehouse.read(UNREADABLE_FILES).filter(F.col("path").isin(empty)).collect() if empty else []
+    return sorted(empty.difference(file.path for file in known))
+
+
 def _register(warehouse: Warehouse, calls: Mapping[Table, DataFrame], period: str, run_time: datetime) -> None:
     with JobRun(warehouse, "receive_delivery", run_time) as run:
         for table, rows in calls.items():

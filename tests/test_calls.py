@@ -79,13 +79,13 @@ def test_unreadable_files_are_logged_once_by_name_and_can_be_tried_again(warehou
     write_file(cut_off.with_name("misfiled.parquet"), RECOVERY_PAYMENTS, [repayment(1, 5)])
     texts = tables.Table("texts", dict(request_id=tables.TEXT))
     write_file(cut_off.with_name("mistyped.parquet"), texts, [dict(request_id="one")])
-    send(1, texts, name="stray")
+    shutil.copy(send(1, texts, name="stray"), inbox / "undated.parquet")
     send(1, PAYMENT_REQUESTS, request(2, "C2"))
     stream_calls(warehouse, str(inbox), AT_NOW)
     send(1, PAYMENT_REQUESTS, request(3, "C3"), name="later")
     stream_calls(warehouse, str(inbox), AT_NOW)
 
-    spoiled = [f"{name}.parquet" for name in ("cut off", "empty", "misfiled", "mistyped", "stray")]
+    spoiled = [f"{name}.parquet" for name in ("cut off", "empty", "misfiled", "mistyped", "stray", "undated")]
     assert file_names(warehouse.read(UNREADABLE_FILES), "path") == spoiled
     assert file_names(warehouse.read(ERROR_LOG), "user_def_msg") == spoiled
     assert values(call_answers(warehouse), "call_id") == [2, 3]
