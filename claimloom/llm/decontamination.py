@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.documents import KEY, as_lists, attach, document_id, document_key, named, unused_name, with_text_results
+from claimloom.llm.documents import (
+    KEY,
+    as_lists,
+    attach,
+    document_id,
+    document_key,
+    named,
+    unused_name,
+    with_text_results,
+)
 from claimloom.llm.jobs import stored
 from claimloom.llm.spans import merge_spans, text_without, total_length
 from claimloom.llm.words import WITHOUT_PUNCTUATION, ngram_hashes, split_words, within_one_text
