@@ -32,7 +32,8 @@ def test_corrected_and_released_claims_get_another_try(spark, warehouse):
     ]
     numbered = [change | dict(correction_id=number) for number, change in enumerate(changes)]
     corrections = frame(spark, CORRECTIONS, *numbered, numbered[0], changes[0])
-    releases = frame(spark, RELEASES, *(dict(clcl_id=one) for one in (MENDED, MENDED, WORSENED, UNTOUCHED, SOUND, None)))
+    released = (MENDED, MENDED, WORSENED, UNTOUCHED, SOUND, None)
+    releases = frame(spark, RELEASES, *(dict(clcl_id=clcl_id) for clcl_id in released))
     with pytest.raises(Outage):
         repair_staging(unable_to_write(warehouse, CLAIM_LINES), corrections, releases, NOW)
     warehouse.refresh()

@@ -62,8 +62,9 @@ def test_payments_that_compete_for_debts_are_posted_as_if_one_by_one(spark):
         repayment(n, pick([1, 2, 3, 5]), near(n % 155), pick(["P1"] * 9 + ["P2"]), received_at=days_ago(pick(range(4))))
         for n in range(900)
     ]
-    validated, stored = validate_recoveries(frame(spark, RECOVERY_PAYMENTS, *payments)), frame(spark, RECEIVABLES, *debts)
-    outcomes = apply_recoveries(validated, stored, links=links(spark, *pairs))
+    validated = validate_recoveries(frame(spark, RECOVERY_PAYMENTS, *payments))
+    outcomes = apply_recoveries(validated, frame(spark, RECEIVABLES, *debts), links=links(spark, *pairs))
+    found = values(outcomes, "payment_id", "clcl_id", "error_code", "acpr_ref_id", "remaining_net_amt")
 
     expected = []
     debts.sort(key=lambda debt: (debt["acpr_ref_id"], debt["acpr_type"]))
@@ -76,7 +77,7 @@ def test_payments_that_compete_for_debts_are_posted_as_if_one_by_one(spark):
         if not error:
             debt.update(acpr_net_amt=left, acpr_sts="A" if left else "I")
         expected.append((paid["payment_id"], paid["clcl_id"], error, debt.get("acpr_ref_id"), left))
-    assert values(outcomes, "payment_id", "clcl_id", "error_code", "acpr_ref_id", "remaining_net_amt") == sorted(expected)
+    assert found == sorted(expected)
 
 
 def test_two_links_double_the_net_in_the_limit_test_and_the_letters(spark, books):
@@ -102,7 +103,8 @@ def test_each_link_follows_the_calendar_of_its_class_until_the_first_runs_out(sp
     record_links(books, links(spark, ("C3", "R3")), NOW)
     record_links(books, links(spark, ("C3", "R3"), ("C4", "R3"), ("C3", "R4")), NOW)
     own = [("C1", reference, False) for reference in ("R1", "R2", "R4")]
-    assert values(books.read(LINKS), *LINKS.columns) == [*own, ("C3", "R3", True), ("C3", "R4", True), ("C4", "R3", True)]
+    shared = [("C3", "R3", True), ("C3", "R4", True), ("C4", "R3", True)]
+    assert values(books.read(LINKS), *LINKS.columns) == own + shared
     forecast = collection_letter_forecast(spark, books.root).groupBy("provider_type").sum("letters").collect()
 
     catch_up(books, NOW.date(), NOW.date() + timedelta(days=9))
