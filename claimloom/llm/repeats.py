@@ -11,9 +11,11 @@ anchors, so a stretch whose anchor is unique holds no repeat and need not be sor
    anchors, and those are treated in the same way.
 3. Of what is undecided even then, every suffix is sorted.
 
-Hashes only choose what is sorted. What is removed is decided by comparing bytes.
+Before the first shuffle, each text's own stretches are sorted where it lies, and only the first of equal ones travels.
+Hashes only choose what is sorted. Every removal is decided by the multikey quicksort, which compares bytes.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -34,13 +36,15 @@ from claimloom.llm.documents import (
 )
 from claimloom.llm.jobs import stored
 from claimloom.llm.spans import bytes_between, merge_spans, or_no_spans, text_without
-from claimloom.llm.suffix_sort import later_occurrences, sort_suffixes
+from claimloom.llm.suffix_sort import later_occurrences, sort_suffixes, span_ranks
 from claimloom.llm.words import MULTIPLIER, eight_bytes, hash_spans
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
 # The anchor is known by its hash, and begins ``lead`` bytes after the start.
 _STRETCH = "start int, end int, lead int, anchor long"
+# A periodic text has a stretch for each byte, so its echoes are sorted out after this many slabs at the latest.
+_LOT_SLABS = 10
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 100_000) -> DataFrame:
@@ -138,24 +142,36 @@ def _stretch_bytes(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 def _cut_texts(min_bytes: int, texts: list[bytes]) -> list[pa.Array]:
     """The stretches of each text. Those it has had before, of which periodic texts have many, become echoes."""
     data = b"".join(texts)
-    origins = np.cumsum([0, *map(len, texts)])
+    blocks, origins = eight_bytes(data, ">"), np.cumsum([0, *map(len, texts)])
     slabs = range(0, len(data) - min_bytes + 1, CHUNK_BYTES // 16)
-    cuts = [_cut_slab(data, origins, offset, slabs.step, min_bytes) for offset in slabs]
-    owners, starts, ends, leads, anchors = np.concatenate(cuts, axis=1)
 
-    echo, seen = np.zeros(len(starts), bool), set()
+    def sorted_lot(offsets: range) -> tuple[np.ndarray, np.ndarray]:
+        return _split_off_echoes(blocks, [_cut_slab(data, origins, at, slabs.step, min_bytes) for at in offsets])
+
+    firsts, near = zip(*(sorted_lot(slabs[at : at + _LOT_SLABS]) for at in range(0, len(slabs), _LOT_SLABS)))
+    stretches, far = _split_off_echoes(blocks, firsts)
+    echoes = np.concatenate([*near, far], axis=1)
+
+    def per_text(spans: np.ndarray, names: list[str]) -> pa.Array:
+        owners, starts, ends, *others = spans
+        fields = [starts - origins[owners], ends - origins[owners], *others]
+        return as_lists(owners, pa.StructArray.from_arrays(fields, ["start", "end", *names]), len(texts))
+
+    return [per_text(stretches, ["lead", "anchor"]), per_text(echoes[:, np.argsort(echoes[0])], [])]
+
+
+def _split_off_echoes(blocks: np.ndarray, cuts: Sequence) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the stretches whose anchor their text has twice. Returns the first of each kind, and runs of the others."""
+    stretches = np.concatenate(cuts, axis=1)
+    owners, starts, ends, _, anchors = stretches
     _, kinds, counts = np.unique(anchors + owners, return_inverse=True, return_counts=True)
-    for at in np.flatnonzero(counts[kinds] > 1).tolist():
-        stretch = int(owners[at]), data[starts[at] : ends[at]]
-        echo[at] = stretch in seen
-        seen.add(stretch)
+    echo = counts[kinds] > 1
+    alike = np.flatnonzero(echo)
+    ranks = span_ranks(blocks, starts[alike], ends[alike])
+    echo[alike[np.unique(owners[alike] << 32 | ranks, return_index=True)[1]]] = False
     # The first stretch of a text is no echo, so no run of echoes reaches into the next text.
     first, beyond = np.flatnonzero(np.diff(echo, prepend=False, append=False)).reshape(-1, 2).T
-
-    starts, ends = starts - origins[owners], ends - origins[owners]
-    stretches = pa.StructArray.from_arrays([starts, ends, leads, anchors], ["start", "end", "lead", "anchor"])
-    echoes = pa.StructArray.from_arrays([starts[first], ends[beyond - 1]], ["start", "end"])
-    return [as_lists(owners[~echo], stretches.filter(~echo), len(texts)), as_lists(owners[first], echoes, len(texts))]
+    return stretches[:, ~echo], np.stack([owners[first], starts[first], ends[beyond - 1]])
 
 
 def _cut_slab(data: bytes, origins: np.ndarray, offset: int, windows: int, min_bytes: int) -> list[np.ndarray]:

@@ -61,16 +61,20 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def multikey_ranks(strings: pa.Array) -> np.ndarray:
-    """For each byte string, the number of strings that sort before it.
+    """For each byte string, the number of strings that sort before it."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return span_ranks(eight_bytes(data.to_pybytes(), ">"), offsets[:-1], offsets[1:])
+
+
+def span_ranks(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same for spans of one text, which may overlap. ``blocks`` has its big-endian ``eight_bytes``.
 
     A part is split three ways by one digit of a random pivot, and only its middle moves on to the next digit. All
     parts at one depth of this recursion are split together, by array operations.
     """
-    strings = strings.cast(pa.large_binary())
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
-    blocks = eight_bytes(data.to_pybytes(), ">")
-    cursors, ends = offsets[:-1].copy(), offsets[1:]
+    cursors = starts.copy()
 
     def next_digits(rows: np.ndarray) -> np.ndarray:
         at = cursors[rows]
@@ -78,8 +82,8 @@ def multikey_ranks(strings: pa.Array) -> np.ndarray:
         cursors[rows] = at + _DIGIT_BYTES
         return blocks[at] & _HIGH_BYTES[left] | left.view(np.uint64)
 
-    ranks = np.zeros(len(strings), np.int64)
-    rows = np.random.default_rng(0).permutation(len(strings))
+    ranks = np.zeros(len(starts), np.int64)
+    rows = np.random.default_rng(0).permutation(len(starts))
     digits, parts, part_ranks = next_digits(rows), np.zeros(len(rows), np.int64), np.zeros(1, np.int64)
     while len(rows):
         pivots = np.zeros(len(part_ranks), np.uint64)

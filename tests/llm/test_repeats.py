@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimloom.llm import queries
+from claimloom.llm import queries, repeats
 from claimloom.llm.repeats import remove_repeats
 from claimloom.llm.suffix_sort import multikey_ranks
 from tests.llm.corpus import assert_rows_pass_through, documents, in_document_order, prose, sample_rows, with_odd_rows
@@ -64,6 +66,23 @@ def test_frequent_strings_that_span_many_buckets(spark, length):
     assert_equals_brute_force(spark, rows, length, 100)
 
 
+def test_repeats_within_a_text_are_decided_by_the_sort(monkeypatch):
+    texts = [prose(3, 100).encode() * 3]
+    assert repeats._cut_texts(100, texts)[1].to_pylist() != [[]]
+    monkeypatch.setattr(repeats, "span_ranks", lambda blocks, starts, ends: np.arange(len(starts)))
+    assert repeats._cut_texts(100, texts)[1].to_pylist() == [[]]
+
+
+def test_a_long_periodic_text_leaves_few_stretches_and_takes_bounded_memory():
+    tracemalloc.start()
+    try:
+        stretches, _ = repeats._cut_texts(100, [b"a" * 4_000_000])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(stretches[0]) == 1 and peak < 200e6
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
