@@ -9,16 +9,17 @@ undecided are then compared with all their candidates, in tiles of bounded size.
 collisions of 64-bit hashes.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,16 @@ from claimloom.llm.documents import (
     with_text_results,
 )
 from claimloom.llm.jobs import ship_library, stored
-from claimloom.llm.set_join import BUNDLE, TRIED, all_candidates, bundle_postings, first_candidates, sketches, times_up
+from claimloom.llm.set_join import (
+    BUNDLE,
+    TRIED,
+    Lists,
+    all_candidates,
+    bundle_postings,
+    first_candidates,
+    sketches,
+    times_up,
+)
 from claimloom.llm.words import BETWEEN_SPACES, WHITE_SPACE, places_in_groups, scramble, split_words
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
@@ -45,6 +55,9 @@ from claimloom.sources.scratch import materialize
 _PLACE = [*KEY, "number"]
 # The table of word counts is shuffled and summed in pages of this many slots.
 _PAGE_SLOTS = 1 << 14
+_PAGE = "page long, lot long, slots binary, counts binary"
+# The pages of this many scan tasks are summed first, so that no task has to read a page from all of them.
+_LOT_TASKS = 1000
 # Splitting copies the texts, so it takes only this many at a time.
 _SPLIT_DOCUMENTS = 1000
 _BUCKET_POSTINGS = 30_000
@@ -59,13 +72,15 @@ class LineJoin:
 
     Words are counted in ``2 ** count_bits`` hash slots, which are broadcast at one byte each; more slots tell rare
     words from common ones better. The first pass tries ``quota`` candidates per posting. No two slices of more than
-    about ``slice_rows`` postings are compared.
+    about ``slice_rows`` postings are compared. A word that occurs more than ``paired_above`` times is posted together
+    with a second word.
     """
 
     threshold: float = 0.8
     count_bits: int = 22
     quota: int = 2
     slice_rows: int = 2048
+    paired_above: int = 8192
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -85,7 +100,7 @@ def remove_similar_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFr
     """
     name, originals = unused_name(), unused_name()
     lines = F.col(name)
-    worded = F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(WHITE_SPACE.decode())) != "", number))
+    worded = F.transform(lines, lambda line, number: F.when(F.ltrim(line, F.lit(WHITE_SPACE.decode())) != "", number))
     removed = F.array_except(F.array_compact(worded), F.coalesce(originals, F.array().cast("array<int>")))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
     remaining = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
@@ -153,11 +168,13 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
 def _frequency_classes(docs: DataFrame, count_bits: int) -> Broadcast:
     """For each hash slot, how often its words occur in the corpus, on a logarithmic scale. 0 means at most once."""
     ship_library(docs.sparkSession)
-    pages = docs.select(text_bytes()).mapInArrow(partial(_count_words, count_bits), "page long, counts binary")
-    graded = pages.repartition("page").mapInArrow(_grade_pages, "page long, grades binary")
+    pages = docs.select(text_bytes()).mapInArrow(partial(_count_words, count_bits), _PAGE)
+    subtotals = pages.repartition("page", "lot").sortWithinPartitions("page").mapInArrow(_sum_pages, _PAGE)
+    graded = subtotals.repartition("page").sortWithinPartitions("page")
+    graded = graded.mapInArrow(_grade_pages, "page long, grades binary")
     classes = np.zeros(1 << count_bits, np.uint8)
     for page, grades in graded.collect():
-        classes[page : page + _PAGE_SLOTS] = np.frombuffer(grades, np.uint8)
+        classes[page : page + _PAGE_SLOTS] = np.frombuffer(grades, np.uint8)[: len(classes)]
     return docs.sparkSession.sparkContext.broadcast(classes)
 
 
@@ -170,18 +187,40 @@ def _count_words(count_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in batches:
         for texts in text_chunks(batch[0]):
             np.add.at(counts, _slots(split_words(texts, BETWEEN_SPACES).hashes(), count_bits), np.float32(1))
-    pages = range(0, len(counts), _PAGE_SLOTS)
-    yield pa.record_batch({"page": pages, "counts": [counts[page : page + _PAGE_SLOTS].tobytes() for page in pages]})
+    pages = ((page, counts[page : page + _PAGE_SLOTS]) for page in range(0, len(counts), _PAGE_SLOTS))
+    yield from _used_slots(pages, TaskContext.get().partitionId() // _LOT_TASKS)
+
+
+def _used_slots(pages: Iterator[tuple[int, np.ndarray]], lot: int = 0) -> Iterator[pa.RecordBatch]:
+    rows = [
+        {"page": page, "lot": lot, "slots": used.astype(np.uint16).tobytes(), "counts": counts[used].tobytes()}
+        for page, counts in pages
+        if len(used := np.flatnonzero(counts > 0))
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _page_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The summed counts of each page, from rows that are sorted by it."""
+    for page, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("page")):
+        totals = np.zeros(_PAGE_SLOTS)
+        for row in rows:
+            totals[np.frombuffer(row["slots"], np.uint16)] += np.frombuffer(row["counts"], np.float32)
+        yield page, totals.astype(np.float32)
+
+
+def _sum_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _used_slots(_page_totals(batches))
 
 
 def _grade_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(np.float64)
-    for batch in batches:
-        for page, counts in zip(batch["page"].to_pylist(), batch["counts"]):
-            totals[page] += np.frombuffer(counts.as_buffer(), np.float32)
-    for page, counts in totals.items():
-        grades = np.ceil(4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
-        yield pa.record_batch({"page": [page], "grades": [grades.tobytes()]})
+    for page, counts in _page_totals(batches):
+        yield pa.record_batch({"page": [page], "grades": [_grades(counts).tobytes()]})
+
+
+def _grades(counts: np.ndarray | int) -> np.ndarray:
+    return np.ceil(4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
 def _describe_texts(join: LineJoin, frequencies: Broadcast, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,23 +247,25 @@ def _describe(join: LineJoin, frequencies: np.ndarray, lines: list[bytes]) -> tu
 
     sizes, digests = np.bincount(owners, minlength=len(lines)), np.zeros(len(lines), np.uint64)
     np.add.at(digests, owners, scramble(hashes))
-    posted = (places_in_groups(sizes) <= (sizes - times_up(sizes, join.fraction))[owners]) & (rarity > 0)
+    last_place = (sizes - times_up(sizes, join.fraction))[owners] + (rarity > _grades(join.paired_above))
+    posted = (places_in_groups(sizes) <= last_place) & (rarity > 0)
     prefixes = as_lists(owners[posted], (hashes[posted] >> 32).astype(np.int32), len(lines))
     skipped = np.bincount(owners[rarity == 0], minlength=len(lines)).astype(np.int32)
     sketched = sketches(owners, hashes, sizes).cast(pa.binary())
     return digests.view(np.int64), sizes.astype(np.int32), skipped, prefixes, sketched
 
 
-def _bucket_parts(join: LineJoin, frequencies: Broadcast, tokens: np.ndarray) -> np.ndarray:
+def _lists_of(join: LineJoin, frequencies: Broadcast, tokens: np.ndarray) -> Lists:
     """A token is the upper half of its word's hash, and has no more postings than that word has occurrences."""
     parts = np.ceil(2 ** (np.arange(256) / 4) / (_BUCKET_SLICES * join.slice_rows)).astype(np.int64)
-    return parts[frequencies.value[_slots(tokens.astype(np.uint64) << 32, join.count_bits)]]
+    grades = frequencies.value[_slots(tokens.astype(np.uint64) << 32, join.count_bits)]
+    return Lists(grades > _grades(join.paired_above), parts[grades])
 
 
 def _matches(docs: DataFrame, sets: DataFrame, frequencies: Broadcast, join: LineJoin, every_pair: bool) -> DataFrame:
     """Verified rows of ``line``, earlier ``partner`` and ``similarity``: at least one for each line that has any."""
     buckets = (sets.agg(F.sum(F.size("prefix"))).first()[0] or 0) // _BUCKET_POSTINGS + 1
-    deal = partial(bundle_postings, buckets, partial(_bucket_parts, join, frequencies))
+    deal = partial(bundle_postings, buckets, join.fraction, partial(_lists_of, join, frequencies))
     tried = materialize(
         sets.drop("digest", *_PLACE)
         .mapInArrow(deal, BUNDLE)

@@ -4,11 +4,16 @@ With the tokens of every set ordered by rarity, two similar sets must share one
 posting says that a line has a token in its prefix. Two postings of a token are a candidate if the sets are of similar
 length, if enough tokens are left in both from that position on, and if their sketches do not differ too much. None of
 these filters can lose a similar pair.
+
+Once the vocabulary stops growing, the list of a token grows with the corpus and its candidates with the square. Long
+lists are therefore divided by a second token (Wang, Li and Feng, 2012): two similar sets share two tokens of prefixes
+that are one token longer, so it is enough to post each pair of those.
 """
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,8 @@ TRIED = ", ".join([*map(" ".join, _FIELDS.items()), "partners array<long>", "ope
 _BLOCK_ROWS = 20_000
 _STEP_PAIRS = 50_000
 _MAX_SKETCH_WORDS = 64
+# The pairs of a prefix grow with the square of its length, so larger sets post only single tokens.
+_MAX_PAIRED_SIZE = 64
 
 
 def times_up(sizes: np.ndarray, share: Fraction) -> np.ndarray:
@@ -43,25 +50,61 @@ def sketches(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Ar
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
+class Lists(NamedTuple):
+    """What is known beforehand about the posting lists of some tokens."""
+
+    long: np.ndarray
+    # Over how many buckets each has to be ``scattered``.
+    parts: np.ndarray
+
+
 def bundle_postings(
-    buckets: int, parts_of: Callable[[np.ndarray], np.ndarray], sets: Iterator[pa.RecordBatch]
+    buckets: int, threshold: Fraction, lists_of: Callable[[np.ndarray], Lists], sets: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal the postings of the sets to buckets by token. A token is ``scattered`` over ``parts_of`` it buckets."""
+    """Deal the postings of the sets to buckets by token.
+
+    A set's ``prefix`` must go on for one more token if that has a long list.
+    """
     for block in _blocks(sets):
-        tokens, counts = block["prefix"].flatten().to_numpy(), block["prefix"].value_lengths().to_numpy()
-        owners, parts = np.repeat(np.arange(len(block)), counts), parts_of(tokens)
+        owners, tokens, positions, parts = _postings(block, threshold, lists_of)
         salts = scramble(block["line"].to_numpy().view(np.uint64)).view(np.int64)[owners] % parts
         homes = (tokens + salts) % buckets
         order = np.argsort(homes)
         used, sizes = np.unique(homes, return_counts=True)
-        postings = block.select(["line", "size", "skipped", "sketch"]).take(owners[order])
-        positions = postings["skipped"].to_numpy() + places_in_groups(counts)[order].astype(np.int32)
-        fields = [tokens[order], postings["line"], postings["size"], positions, postings["sketch"], parts[order] > 1]
+        lines, set_sizes, sketched = block.select(["line", "size", "sketch"]).take(owners[order]).columns
+        fields = [tokens[order], lines, set_sizes, positions[order], sketched, parts[order] > 1]
         bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         lists = [pa.ListArray.from_arrays(bounds, values) for values in fields]
         yield pa.record_batch([used, *lists], ["bucket", *_FIELDS])
 
 
+def _postings(
+    sets: pa.RecordBatch, threshold: Fraction, lists_of: Callable[[np.ndarray], Lists]
+) -> tuple[np.ndarray, ...]:
+    """The set, token, position and number of buckets of each posting.
+
+    A pair counts as one token that stands just before its second, which gives the positional filter the right bound.
+    """
+    tokens, counts = sets["prefix"].flatten().to_numpy(), sets["prefix"].value_lengths().to_numpy()
+    owners, places, lists = np.repeat(np.arange(len(sets)), counts), places_in_groups(counts), lists_of(tokens)
+    sizes, positions = sets["size"].to_numpy().astype(np.int64)[owners], sets["skipped"].to_numpy()[owners] + places
+    least_overlap = times_up(sizes, threshold)
+    # A set that can match by one token, or match a set too large for pairs, needs the single tokens as well.
+    needs_singles = (least_overlap < 2) | (sizes >= times_up(_MAX_PAIRED_SIZE + 1, threshold))
+    singles = np.flatnonzero((positions <= sizes - least_overlap) & (needs_singles | ~lists.long))
+
+    leading = np.flatnonzero(lists.long & (sizes <= _MAX_PAIRED_SIZE))
+    followers = counts[owners[leading]] - places[leading] - 1
+    firsts = np.repeat(leading, followers)
+    seconds = firsts + 1 + places_in_groups(followers)
+    unsigned = tokens.view(np.uint32).astype(np.uint64)
+    pairs = (scramble(unsigned[firsts] << 32 | unsigned[seconds]) >> 32).astype(np.int32)
+
+    posted = np.concatenate([singles, firsts])
+    positions = np.concatenate([positions[singles], positions[seconds] - 1]).astype(np.int32)
+    return owners[posted], np.concatenate([tokens[singles], pairs]), positions, lists.parts[posted]
+
+
 def first_candidates(bundles: pa.Table, threshold: Fraction, quota: int, slice_rows: int) -> pa.Table:
     """Give each posting of a bucket its first ``quota`` earlier ``partners``.
 

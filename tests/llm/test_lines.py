@@ -2,13 +2,16 @@
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.llm import queries, set_join
+from claimloom.llm import lines, queries, set_join
 from claimloom.llm.lines import LineJoin, remove_similar_lines, similar_line_pairs
 from tests.llm.corpus import (
     assert_rows_pass_through,
@@ -47,7 +50,7 @@ def edited_documents(seed):
     """Lines of all sizes from a small vocabulary, each in many variants on both sides of the threshold."""
     chance = random.Random(seed)
     vocabulary = prose(seed, 900).split()
-    originals = [chance.sample(vocabulary[: 6 * size], size) for size in (1, 2, 4, 5, 9, 10, 20, 47, 50, 97, 140)]
+    originals = [chance.sample(vocabulary[: 6 * size], size) for size in (1, 2, 4, 5, 9, 10, 20, 47, 50, 80, 97, 140)]
 
     def variant():
         words = [word for word in chance.choice(originals) if chance.random() > 0.07]
@@ -71,12 +74,15 @@ def test_odd_rows(spark):
     assert_equals_brute_force(spark, with_odd_rows([*rows, (6, "same\n" * 70_000)]), LineJoin())
 
 
-@pytest.mark.parametrize("join", [LineJoin(), LineJoin(0.7, count_bits=4, quota=1, slice_rows=5)])
+@pytest.mark.parametrize(
+    "join", [LineJoin(), LineJoin(0.7, count_bits=4, quota=1, slice_rows=5), LineJoin(slice_rows=5, paired_above=1)]
+)
 def test_removal_equals_brute_force_however_the_work_is_divided(spark, many_tasks, join):
     assert_equals_brute_force(spark, edited_documents(1), join)
 
 
-def test_the_whole_join_equals_brute_force(spark):
+@pytest.mark.parametrize("paired_above", [40, LineJoin.paired_above])
+def test_the_whole_join_equals_brute_force(spark, paired_above):
     rows, firsts, copies = edited_documents(2), {}, []
     for doc_id, text in rows:
         for number, line in enumerate(text.split("\n")):
@@ -85,7 +91,7 @@ def test_the_whole_join_equals_brute_force(spark):
             firsts.setdefault(word_set(line), (doc_id, number))
     matches = [(a, b) for a, b in combinations(firsts, 2) if similar(a, b, 0.8)]
     expected = [(*firsts[b], *firsts[a], len(a & b) / len(a | b)) for a, b in matches]
-    found = similar_line_pairs(documents(spark, rows), LineJoin(slice_rows=20)).collect()
+    found = similar_line_pairs(documents(spark, rows), LineJoin(slice_rows=20, paired_above=paired_above)).collect()
     assert len(expected) > 500 and sorted(found) == sorted(expected + copies)
 
 
@@ -97,6 +103,41 @@ def test_a_group_of_near_copies_is_not_expanded_into_all_pairs():
     assert tried["open"].to_pylist()[-1] and all(tried["carried"].to_pylist())
 
 
+def postings_of(texts, join, grades):
+    """All postings of these lines in one bucket, if each hash slot has one of these grades of frequency."""
+    frequencies = SimpleNamespace(value=np.random.default_rng(0).choice(np.uint8(grades), 1 << join.count_bits))
+    columns = lines._describe(join, frequencies.value, [text.encode() for text in texts])
+    sets = pa.record_batch([*columns, np.arange(len(texts))], [*lines._DESCRIPTION, "line"])
+    bundles = set_join.bundle_postings(1, join.fraction, partial(lines._lists_of, join, frequencies), [sets])
+    return pa.Table.from_batches(bundles)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.9, 1])
+@pytest.mark.parametrize("grades", [[60], [10, *range(53, 68)]])
+def test_pairs_of_tokens_lose_no_match_at_any_size(threshold, grades):
+    chance, join, texts = random.Random(3), LineJoin(threshold), []
+    for size in range(1, 100):
+        words = [f"w{size}x{number}" for number in range(size)]
+        least = set_join.times_up(size, join.fraction)
+        texts += [" ".join(chance.sample(words, count)) for count in (size, least, least, chance.randint(least, size))]
+    tried = set_join.first_candidates(postings_of(texts, join, grades), join.fraction, 10, 1000)
+    found = {(partner, row["line"]) for row in tried.to_pylist() for partner in row["partners"]}
+    numbered = combinations(enumerate(map(word_set, texts)), 2)
+    assert found >= {(one, other) for (one, a), (other, b) in numbered if similar(a, b, threshold)}
+
+
+def test_pairs_of_tokens_keep_the_lists_of_a_fixed_vocabulary_short():
+    chance = random.Random(4)
+    texts = [" ".join(map(str, chance.sample(range(5000), 12))) for _ in range(20_000)]
+
+    def meetings(grade):
+        tokens = postings_of(texts, LineJoin(), [grade])["token"].combine_chunks().flatten()
+        lengths = np.unique(tokens, return_counts=True)[1]
+        return (lengths * (lengths - 1) // 2).sum()
+
+    assert meetings(60) * 100 < meetings(10)
+
+
 def test_the_query_and_an_empty_table(spark, tmp_path):
     assert remove_similar_lines(documents(spark, [])).collect() == []
     found = queries.deduplicated_lines(spark, write_documents(tmp_path, [(1, "a\nb\na\nb"), (2, "b"), (3, None)]))
