@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.documents import (
     KEY,
-    as_lists,
     attach,
     document_id,
     document_key,
@@ -45,10 +44,11 @@ from claimloom.llm.set_join import (
     all_candidates,
     bundle_postings,
     first_candidates,
+    packed,
     sketches,
     times_up,
 )
-from claimloom.llm.words import BETWEEN_SPACES, WHITE_SPACE, places_in_groups, scramble, split_words
+from claimloom.llm.words import BETWEEN_SPACES, WHITE_SPACE, places_in_groups, scramble, slabs, split_words
 from claimloom.operators.joins import lookup
 from claimloom.sources.scratch import materialize
 
@@ -60,10 +60,12 @@ _PAGE = "page long, lot long, slots binary, counts binary"
 _LOT_TASKS = 1000
 # Splitting copies the texts, so it takes only this many at a time.
 _SPLIT_DOCUMENTS = 1000
+# The arrays made from this much text stay in the processor's cache.
+_STEP_BYTES = 1 << 18
 _BUCKET_POSTINGS = 30_000
 # A word that occurs in more slices than this is scattered over several buckets.
 _BUCKET_SLICES = 64
-_DESCRIPTION = {"digest": "long", "size": "int", "skipped": "int", "prefix": "array<int>", "sketch": "binary"}
+_DESCRIPTION = {"digest": "long", "size": "int", "skipped": "int", "prefix": "binary", "sketch": "binary"}
 
 
 @dataclass(frozen=True)
@@ -184,9 +186,9 @@ def _slots(hashes: np.ndarray, count_bits: int) -> np.ndarray:
 
 def _count_words(count_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << count_bits, np.float32)
-    for batch in batches:
-        for texts in text_chunks(batch[0]):
-            np.add.at(counts, _slots(split_words(texts, BETWEEN_SPACES).hashes(), count_bits), np.float32(1))
+    chunks = (b" ".join(texts) for batch in batches for texts in text_chunks(batch[0]))
+    for slab in (slab for chunk in chunks for slab in slabs(chunk, _STEP_BYTES)):
+        np.add.at(counts, _slots(split_words([slab], BETWEEN_SPACES).hashes(), count_bits), np.float32(1))
     pages = ((page, counts[page : page + _PAGE_SLOTS]) for page in range(0, len(counts), _PAGE_SLOTS))
     yield from _used_slots(pages, TaskContext.get().partitionId() // _LOT_TASKS)
 
@@ -228,10 +230,16 @@ def _describe_texts(join: LineJoin, frequencies: Broadcast, docs: Iterator[pa.Re
         lines = pc.split_pattern(batch["text"], "\n")
         numbers = pa.array(places_in_groups(lines.value_lengths().to_numpy()), pa.int32())
         places = batch.select(KEY).take(lines.value_parent_indices()).append_column("number", numbers)
-        for chunk in text_chunks(lines.flatten()):
-            columns = [*places[: len(chunk)].columns, *_describe(join, frequencies.value, chunk)]
-            yield pa.record_batch(columns, [*_PLACE, *_DESCRIPTION])
-            places = places[len(chunk) :]
+        lines = lines.flatten()
+        for step in _steps(pc.binary_length(lines).to_numpy()):
+            described = _describe(join, frequencies.value, lines[step].to_numpy(zero_copy_only=False).tolist())
+            yield pa.record_batch([*places[step].columns, *described], [*_PLACE, *_DESCRIPTION])
+
+
+def _steps(lengths: np.ndarray) -> Iterator[slice]:
+    """Runs of lines of about ``_STEP_BYTES``. Even an empty line takes up room, so a run has at most 2 ** 16."""
+    ends = np.cumsum(lengths + (_STEP_BYTES >> 16), dtype=np.int64)
+    return (slice(*bounds) for bounds in pairwise(np.flatnonzero(np.diff(ends // _STEP_BYTES, prepend=-1, append=-1))))
 
 
 def _describe(join: LineJoin, frequencies: np.ndarray, lines: list[bytes]) -> tuple:
@@ -249,10 +257,9 @@ def _describe(join: LineJoin, frequencies: np.ndarray, lines: list[bytes]) -> tu
     np.add.at(digests, owners, scramble(hashes))
     last_place = (sizes - times_up(sizes, join.fraction))[owners] + (rarity > _grades(join.paired_above))
     posted = (places_in_groups(sizes) <= last_place) & (rarity > 0)
-    prefixes = as_lists(owners[posted], (hashes[posted] >> 32).astype(np.int32), len(lines))
+    prefixes = packed((hashes[posted] >> 32).astype(np.int32), np.bincount(owners[posted], minlength=len(lines)))
     skipped = np.bincount(owners[rarity == 0], minlength=len(lines)).astype(np.int32)
-    sketched = sketches(owners, hashes, sizes).cast(pa.binary())
-    return digests.view(np.int64), sizes.astype(np.int32), skipped, prefixes, sketched
+    return digests.view(np.int64), sizes.astype(np.int32), skipped, prefixes, sketches(owners, hashes, sizes)
 
 
 def _lists_of(join: LineJoin, frequencies: Broadcast, tokens: np.ndarray) -> Lists:
@@ -264,7 +271,7 @@ def _lists_of(join: LineJoin, frequencies: Broadcast, tokens: np.ndarray) -> Lis
 
 def _matches(docs: DataFrame, sets: DataFrame, frequencies: Broadcast, join: LineJoin, every_pair: bool) -> DataFrame:
     """Verified rows of ``line``, earlier ``partner`` and ``similarity``: at least one for each line that has any."""
-    buckets = (sets.agg(F.sum(F.size("prefix"))).first()[0] or 0) // _BUCKET_POSTINGS + 1
+    buckets = (sets.agg(F.sum(F.length("prefix"))).first()[0] or 0) // np.int32().nbytes // _BUCKET_POSTINGS + 1
     deal = partial(bundle_postings, buckets, join.fraction, partial(_lists_of, join, frequencies))
     tried = materialize(
         sets.drop("digest", *_PLACE)
@@ -307,12 +314,14 @@ def _line_texts(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFram
         return F.transform("places", lambda at: at.withField("text", lines[at["number"]]))
 
     texts = lookup(docs.select(*named(document_key()), "text"), places, KEY, "inner")
-    return texts.select(F.inline_outer(let(_split_lines(), picked))).select("line", "text").distinct()
+    return texts.select(F.inline_outer(let(_split_lines(), picked))).selectExpr("line AS id", "text").distinct()
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, join: LineJoin) -> DataFrame:
-    pairs = lookup(lookup(candidates.distinct(), texts, "line"), texts.toDF("partner", "partner_text"), "partner")
-    both = pairs.select("line", "partner", F.concat_ws("\n", "text", "partner_text").alias("text"))
+    # As both joins rename every column of the texts, their plans are equal and Spark shuffles them only once.
+    pairs = lookup(candidates.distinct(), texts.toDF("line", "line_text"), "line")
+    pairs = lookup(pairs, texts.toDF("partner", "partner_text"), "partner")
+    both = pairs.select("line", "partner", F.concat_ws("\n", "line_text", "partner_text").alias("text"))
     return (
         with_text_results(both, "shared long, either long", lambda: _overlaps)
         .filter(F.col("shared") * join.fraction.denominator >= F.col("either") * join.fraction.numerator)

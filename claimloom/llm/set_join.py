@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 
 from claimloom.llm.documents import as_lists
-from claimloom.llm.words import places_in_groups, scramble
+from claimloom.llm.words import first_copies, places_in_groups, scramble
 
 _FIELDS = {"token": "int", "line": "long", "size": "int", "position": "int", "sketch": "binary", "scattered": "boolean"}
-# Postings are shuffled as one row of lists per block of sets and bucket, which costs far less than a row each.
-BUNDLE = "bucket long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
+_POSTING = np.dtype([("token", "<i4"), ("line", "<i8"), ("size", "<i4"), ("position", "<i4"), ("scattered", "?")])
+# Postings are shuffled as one packed row per block of sets and bucket, which costs far less than a row each.
+BUNDLE = "bucket long, postings binary, sketches binary"
 TRIED = ", ".join([*map(" ".join, _FIELDS.items()), "partners array<long>", "open boolean", "carried boolean"])
 _BLOCK_ROWS = 20_000
 _STEP_PAIRS = 50_000
@@ -37,17 +38,33 @@ def times_up(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Byte strings with ``counts`` of the values each. Spark copies those whole, but a list element by element."""
+    offsets = pa.array(np.concatenate([[0], np.cumsum(counts) * values.itemsize]), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(values.view(np.uint8))])
+
+
+def _unpacked(column: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and counts that were ``packed``."""
+    column, width = column.cast(pa.large_binary()), np.dtype(kind).itemsize
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    return np.frombuffer(data or b"", kind, (offsets[-1] - offsets[0]) // width, offsets[0]), np.diff(offsets) // width
+
+
 def sketches(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A bit string for each set, in which each of its tokens flips one bit.
 
     Two sketches differ in no more bits than their sets differ in tokens. A larger set gets more bits, always a power
     of two, so that its sketch can be folded onto the width of a smaller one.
     """
-    words = np.minimum(2 ** np.ceil(np.log2(np.maximum(sizes / 48, 1))), _MAX_SKETCH_WORDS).astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(8 * words)])
-    bits = 8 * offsets[owners] + (hashes.view(np.int64) & 64 * words[owners] - 1)
-    content = np.packbits(np.bincount(bits, minlength=8 * offsets[-1]).astype(np.uint8) & 1)
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    words = _sketch_words(sizes)
+    bits = 64 * (np.cumsum(words) - words)[owners] + (hashes.view(np.int64) & (64 * words - 1)[owners])
+    return packed(np.packbits(np.bincount(bits, minlength=64 * words.sum()).astype(np.uint8) & 1), 8 * words)
+
+
+def _sketch_words(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(1 << np.searchsorted(48 << np.arange(7), sizes), _MAX_SKETCH_WORDS)
 
 
 class Lists(NamedTuple):
@@ -67,15 +84,16 @@ def bundle_postings(
     """
     for block in _blocks(sets):
         owners, tokens, positions, parts = _postings(block, threshold, lists_of)
-        salts = scramble(block["line"].to_numpy().view(np.uint64)).view(np.int64)[owners] % parts
-        homes = (tokens + salts) % buckets
-        order = np.argsort(homes)
-        used, sizes = np.unique(homes, return_counts=True)
-        lines, set_sizes, sketched = block.select(["line", "size", "sketch"]).take(owners[order]).columns
-        fields = [tokens[order], lines, set_sizes, positions[order], sketched, parts[order] > 1]
-        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(bounds, values) for values in fields]
-        yield pa.record_batch([used, *lists], ["bucket", *_FIELDS])
+        lines, sizes = block["line"].to_numpy(), block["size"].to_numpy()
+        homes = (tokens + scramble(lines.view(np.uint64)).view(np.int64)[owners] % parts) % buckets
+        order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+        homes, owners = homes[order], owners[order]
+        firsts = np.flatnonzero(first_copies(homes))
+        fields = [tokens[order], lines[owners], sizes[owners], positions[order], parts[order] > 1]
+        postings = packed(np.rec.fromarrays(fields, _POSTING), np.diff(firsts, append=len(homes)))
+        words, widths = _unpacked(block["sketch"].take(owners), np.uint64)
+        sketched = packed(words, np.add.reduceat(widths, firsts))
+        yield pa.record_batch({"bucket": homes[firsts], "postings": postings, "sketches": sketched})
 
 
 def _postings(
@@ -85,7 +103,7 @@ def _postings(
 
     A pair counts as one token that stands just before its second, which gives the positional filter the right bound.
     """
-    tokens, counts = sets["prefix"].flatten().to_numpy(), sets["prefix"].value_lengths().to_numpy()
+    tokens, counts = _unpacked(sets["prefix"], np.int32)
     owners, places, lists = np.repeat(np.arange(len(sets)), counts), places_in_groups(counts), lists_of(tokens)
     sizes, positions = sets["size"].to_numpy().astype(np.int64)[owners], sets["skipped"].to_numpy()[owners] + places
     least_overlap = times_up(sizes, threshold)
@@ -105,13 +123,21 @@ def _postings(
     return owners[posted], np.concatenate([tokens[singles], pairs]), positions, lists.parts[posted]
 
 
+def unbundled(bundles: pa.Table) -> pa.RecordBatch:
+    """One row per posting."""
+    postings, _ = _unpacked(bundles["postings"].combine_chunks(), _POSTING)
+    words, _ = _unpacked(bundles["sketches"].combine_chunks(), np.uint64)
+    fields = {name: postings[name].copy() for name in _POSTING.names}
+    return pa.record_batch(fields | {"sketch": packed(words, _sketch_words(fields["size"]))}).select(list(_FIELDS))
+
+
 def first_candidates(bundles: pa.Table, threshold: Fraction, quota: int, slice_rows: int) -> pa.Table:
     """Give each posting of a bucket its first ``quota`` earlier ``partners``.
 
     A long list is searched in slices of ``slice_rows``. A posting is ``open`` if it may have more partners, and
     ``carried`` if an open posting may need it. Postings with nothing to report are left out.
     """
-    block = pa.record_batch({name: bundles[name].combine_chunks().flatten() for name in _FIELDS})
+    block = unbundled(bundles)
     by_line = np.argsort(block["line"].to_numpy())
     ordered = np.sort(block["token"].to_numpy()[by_line].astype(np.int64) << 32 | np.arange(len(block)))
     block, tokens = block.take(by_line[ordered & 0xFFFFFFFF]), ordered >> 32
@@ -209,11 +235,8 @@ class _Sketches:
     """Lower bounds on the number of tokens in which the sets of two rows differ."""
 
     def __init__(self, column: pa.Array):
-        column = column.cast(pa.large_binary())
-        _, offsets, data = column.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset) // 8
-        self._words = np.frombuffer(data, np.uint64, offsets[-1])
-        self._starts, self._widths = offsets[:-1], np.diff(offsets)
+        self._words, self._widths = _unpacked(column, np.uint64)
+        self._starts = np.cumsum(self._widths) - self._widths
         self._folded = np.bitwise_xor.reduceat(self._words, self._starts)
 
     def rough_distances(self, larger: np.ndarray, smaller: np.ndarray) -> np.ndarray:

@@ -96,8 +96,10 @@ def test_the_whole_join_equals_brute_force(spark, paired_above):
 
 
 def test_a_group_of_near_copies_is_not_expanded_into_all_pairs():
-    alike = {"token": 1, "size": 20, "position": 0, "sketch": bytes(8), "scattered": False}
-    bundle = pa.table({"line": [list(range(3000))]} | {name: [[value] * 3000] for name, value in alike.items()})
+    alike = {"prefix": bytes(4), "size": 20, "skipped": 0, "sketch": bytes(8)}
+    sets = pa.RecordBatch.from_pylist([alike | {"line": line} for line in range(3000)])
+    short = set_join.Lists(np.zeros(3000, bool), np.ones(3000, np.int64))
+    bundle = pa.Table.from_batches(set_join.bundle_postings(1, Fraction(4, 5), lambda tokens: short, [sets]))
     tried = set_join.first_candidates(bundle, Fraction(4, 5), 2, 1000)
     assert sum(map(len, tried["partners"].to_pylist())) <= 2 * 3000
     assert tried["open"].to_pylist()[-1] and all(tried["carried"].to_pylist())
@@ -131,7 +133,7 @@ def test_pairs_of_tokens_keep_the_lists_of_a_fixed_vocabulary_short():
     texts = [" ".join(map(str, chance.sample(range(5000), 12))) for _ in range(20_000)]
 
     def meetings(grade):
-        tokens = postings_of(texts, LineJoin(), [grade])["token"].combine_chunks().flatten()
+        tokens = set_join.unbundled(postings_of(texts, LineJoin(), [grade]))["token"]
         lengths = np.unique(tokens, return_counts=True)[1]
         return (lengths * (lengths - 1) // 2).sum()
 
