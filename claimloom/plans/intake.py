@@ -25,18 +25,18 @@ from claimloom.sources.warehouse import Warehouse, append
 LAST_CLAIM_NUMBER = "last_claim_number"
 LAST_CYCLING_NUMBER = "last_cycling_claim_number"
 
-# What intake can write: the logged step, and how the table's rows follow from the numbered claims.
-INTAKE_TABLES = {
-    STAGED_CLAIMS: ("Add the claims to staging", lambda claims: claims),
+# For each flat table the logged step, and how its rows follow from the numbered claims.
+_FLAT_TABLES = {
     INTAKE_HEADERS: ("Write the headers with their totals", lambda claims: claims),
     INTAKE_LINES: ("Write the numbered lines", lambda claims: intake.staged_lines(claims, "submission_id")),
     INTAKE_PROVIDERS: ("Write the providers", lambda claims: intake.staged_provider_entries(claims, "submission_id")),
     INTAKE_PATIENTS: ("Write the patients", lambda claims: claims),
 }
+INTAKE_TABLES = (STAGED_CLAIMS, *_FLAT_TABLES)
 
 
 def take_in(
-    warehouse: Warehouse, submissions: DataFrame, run_time: datetime, into: Collection[Table] = tuple(INTAKE_TABLES)
+    warehouse: Warehouse, submissions: DataFrame, run_time: datetime, into: Collection[Table] = INTAKE_TABLES
 ) -> DataFrame:
     """Number new submissions and stage them. Returns the claims.
 
@@ -46,9 +46,14 @@ def take_in(
     """
     with JobRun(warehouse, "take_in", run_time) as run:
         new = run.unanswered(submissions, SUBMISSION_OUTCOMES, "submission_id")
-        claims = checkpoint(intake.stage_claims(new, run_time).join(issue_claim_ids(run, new), "submission_id"))
-        for table in into:
-            description, rows_of = INTAKE_TABLES[table]
+        claims = intake.stage_claims(new, run_time).join(issue_claim_ids(run, new), "submission_id")
+        # The staged rows hold all that the other tables need, so those are made from their files.
+        if STAGED_CLAIMS in into:
+            claims = run.step_and_read("Add the claims to staging", append(STAGED_CLAIMS, claims))
+        else:
+            claims = checkpoint(claims)
+        for table in (table for table in into if table is not STAGED_CLAIMS):
+            description, rows_of = _FLAT_TABLES[table]
             run.step(description, append(table, rows_of(claims).select(*table.columns)))
         run.step("Answer the submissions", append(SUBMISSION_OUTCOMES, submission_outcomes(claims)))
     return claims
