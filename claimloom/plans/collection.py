@@ -83,6 +83,12 @@ def work_live_cases(run: JobRun, rules: Rules, stages: Stage = Stage.ALL) -> Dat
     return worked
 
 
+def letters_of_run(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """The letters that the run at ``run_time`` sent. Only those of its month are read."""
+    monthly = warehouse.read_partitions(LETTERS, [f"{run_time:%Y-%m}"])
+    return monthly.filter(F.col("run_time") == moment(run_time)).select(*LETTERS.columns)
+
+
 def write_off_debts(warehouse: Warehouse, run_time: datetime, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Forgive the small leftovers of closed cases. Returns the write-off summary."""
     with JobRun(warehouse, "write_off_debts", run_time) as run:
@@ -92,7 +98,7 @@ def write_off_debts(warehouse: Warehouse, run_time: datetime, rules: Rules = STA
         run.step("Add write-off events", append(CASE_EVENTS, collection.new_events(closed)))
         if (collected := last_finished(warehouse, "collect_debts")) and collected.date() == run_time.date():
             run.marks[LAST_COLLECTION_DAY] = run_time.date().isoformat()
-    return run.written(WRITE_OFF_SUMMARY).select(*WRITE_OFF_SUMMARY.columns)
+    return run.written(WRITE_OFF_SUMMARY).select(*WRITE_OFF_SUMMARY.columns).sort("prpr_id", *RECEIVABLE_KEY)
 
 
 def catch_up(
@@ -174,15 +180,14 @@ def _deliver(run: JobRun, worked: DataFrame, linked: DataFrame | None, stages: S
     run.step("Add the events to the event feed", append(CASE_EVENTS, events))
     if Stage.LETTER in stages:
         letters = collection.due_letters(worked, run.warehouse.read(PROVIDERS), linked)
-        run.step("Deliver the letters", append(LETTERS, letters.orderBy("run_time", "provider_type", *RECEIVABLE_KEY)))
+        run.step("Deliver the letters", append(LETTERS, letters))
 
 
 def _write_off(run: JobRun, cases: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """Write off and post everything but the cases. Returns those, for the caller to store, and the write-offs."""
     warehouse = run.warehouse
     selected = write_off.select_write_offs(warehouse.read_open(RECEIVABLES), cases, rules)
-    summary = append(WRITE_OFF_SUMMARY, selected.orderBy("run_time", "prpr_id", *RECEIVABLE_KEY))
-    write_offs = run.step_and_read("Select the balances to write off", summary)
+    write_offs = run.step_and_read("Select the balances to write off", append(WRITE_OFF_SUMMARY, selected))
     run.step("Write off the receivables", warehouse.update(RECEIVABLES, write_off.apply_write_offs(write_offs)))
     run.step("Add write-offs to the ledger", append(LEDGER, write_off.write_off_ledger_rows(write_offs)))
     return write_off.close_written_off_cases(cases, write_offs).withColumn(ROW_STATE, F.lit(CLOSED)), write_offs

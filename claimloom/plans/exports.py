@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import JobId
-from claimloom.functions.dates import moment, month_text
+from claimloom.functions.dates import month_text
 from claimloom.functions.money import total
 from claimloom.functions.text import label
 from claimloom.plans.audit import JobRun
+from claimloom.plans.collection import letters_of_run
 from claimloom.reports.sketches import monthly_member_sketches
 from claimloom.sources.files import FileSystem, check_schema
 from claimloom.sources.tables import (
@@ -23,7 +24,6 @@ from claimloom.sources.tables import (
     EXACT_TIMES,
     LEDGER,
     LETTER,
-    LETTERS,
     MEMBER_SKETCHES,
     RECEIVABLES,
     TEXT,
@@ -69,7 +69,7 @@ def export_letters(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         edition = run.marks[_export_name(run_time)] = f"run-{run.run_id}-{uuid4().hex[:8]}"
         folder = f"{warehouse.root}/{_export_name(run_time)}/{edition}"
         printable = {name: F.regexp_replace(name, _NOT_IN_XML, "") for name, kind in LETTER.items() if kind == TEXT}
-        letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time)).withColumns(printable)
+        letters = letters_of_run(warehouse, run_time).withColumns(printable)
         FileSystem(warehouse.spark).create_folder(folder)
         # Writing no rows would leave an empty file, which is not well-formed.
         if not letters.isEmpty():

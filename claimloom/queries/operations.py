@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import is_true
 from claimloom.functions.dates import moment
 from claimloom.plans.adjudication import load_core
-from claimloom.plans.collection import write_off_debts
+from claimloom.plans.collection import letters_of_run, write_off_debts
 from claimloom.plans.exports import ARCHIVED, archive_control_totals, archive_of, archive_tables
 from claimloom.plans.lifecycle import process_day
 from claimloom.queries.trial import LAST_QUARTER_START, RUN_TIME, trial_warehouse
@@ -20,7 +20,6 @@ from claimloom.sources.tables import (
     CLAIM_LINES,
     CLAIMS,
     LEDGER,
-    LETTERS,
     MEMBERS,
     PROVIDERS,
     RECEIVABLES,
@@ -41,8 +40,7 @@ def claim_lifecycle(
     """
     warehouse = trial_warehouse(spark, data_dir, *STATE, output_dir=output_dir)
     process_day(warehouse, data_dir, run_time)
-    letters = warehouse.read(LETTERS).filter(F.col("run_time") == moment(run_time))
-    return claim_positions(*map(warehouse.read, (CLAIMS, RECEIVABLES, CASES)), letters)
+    return claim_positions(*map(warehouse.read, (CLAIMS, RECEIVABLES, CASES)), letters_of_run(warehouse, run_time))
 
 
 def step_audit_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -419,7 +419,7 @@ LETTER = dict(
     letter_type=TEXT,
 )
 
-LETTERS = Table("letters", dict(run_time=TIME, **LETTER))
+LETTERS = Table("letters", dict(run_time=TIME, **LETTER), partition=by_month("run_time"))
 
 # Every event that a job adds to the history of a case, as a flat feed for those who follow the changes.
 CASE_EVENTS = Table(
@@ -437,7 +437,7 @@ WRITE_OFF = dict(
     write_off_status=TEXT,
 )
 
-WRITE_OFF_SUMMARY = Table("write_off_summary", dict(run_time=TIME, **WRITE_OFF))
+WRITE_OFF_SUMMARY = Table("write_off_summary", dict(run_time=TIME, **WRITE_OFF), partition=by_month("run_time"))
 
 MEMBER_SKETCHES = Table(
     "member_sketches",

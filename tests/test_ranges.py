@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from claimloom.plans.adjudication import adjudicate
-from claimloom.plans.collection import collect_debts
+from claimloom.plans.collection import collect_debts, letters_of_run
 from claimloom.plans.maintenance import take_over
 from claimloom.plans.payment import pay_claims
 from claimloom.plans.recovery import post_recoveries
@@ -22,6 +22,7 @@ from claimloom.sources.folders import Folder, shorten, spell_out
 from claimloom.sources.ranges import FEW_IDS, Reach
 from claimloom.sources.tables import CASES, CLAIM_LINES, CLAIMS, LEDGER, LINKS, RECEIVABLES, STATE
 from claimloom.sources.warehouse import Warehouse, append
+from claimloom.streaming.totals import LEDGER_TOTALS, stream_ledger_totals
 from tests import builders
 from tests.builders import NOW, case, claim, claim_lines, frame, posting, receivable, repayment, request, store, values
 from tests.comparison import assert_same_rows, run_sql
@@ -54,6 +55,12 @@ class Watched(Warehouse):
     def ranges_opened(self) -> set[int]:
         return {int(number) for paths in self.opened.values() for number in re.findall(r"id_range=(\d+)", str(paths))}
 
+    def first_use(self, table, column: str) -> str:
+        """The first join or exchange that meets the scan of this column, in the plan of the table's change."""
+        steps = self.plans[table].executedPlan().toString().splitlines()
+        scan = next(at for at, step in enumerate(steps) if "FileScan" in step and column in step)
+        return next(step for step in steps[scan::-1] if re.search("Join|Exchange", step))
+
     def rows_written(self, table) -> Counter:
         written = Counter()
         for file in Path(urlparse(self.root).path, table.name).rglob("*.parquet"):
@@ -127,9 +134,25 @@ def test_a_short_worklist_is_broadcast_against_claims_that_are_too_large_for_tha
     store(books, CLAIMS, *(claim(claim_id(number)) for number in range(40_000)))
     store(books, RECEIVABLES, receivable(reference(7), "80", 3, clcl_id=claim_id(7)))
     assert values(collect_debts(books, NOW), "provider_type") == ["PAR"]
-    steps = books.plans[CASES].executedPlan().toString().splitlines()
-    scan = next(at for at, step in enumerate(steps) if "FileScan" in step and "clcl_ntwk_ind" in step)
-    assert re.search("BroadcastHashJoin.*LeftSemi", next(s for s in steps[scan::-1] if re.search("Join|Exchange", s)))
+    assert re.search("BroadcastHashJoin.*LeftSemi", books.first_use(CASES, "clcl_ntwk_ind"))
+
+
+def test_a_small_batch_of_postings_does_not_shuffle_the_receivables(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    books = Watched(spark, str(tmp_path / "books"))
+    store(books, RECEIVABLES, *(receivable(reference(number), "80") for number in range(40_000)))
+    builders.write_file(tmp_path / "inbox" / "1.parquet", LEDGER, [posting(reference(7), "R", "RECOVERY", 5)])
+    stream_ledger_totals(books, str(tmp_path / "inbox")).awaitTermination()
+    assert values(books.read(LEDGER_TOTALS), "prpr_id", "recovered") == [("P1", 5)]
+    assert re.search("BroadcastHashJoin.*LeftSemi", books.first_use(LEDGER_TOTALS, "acpr_payee_id"))
+
+
+def test_the_letters_of_a_run_are_read_from_its_month_alone(spark, tmp_path):
+    books = Watched(spark, str(tmp_path / "books"))
+    times = [NOW, NOW.replace(hour=7), builders.days_ago(1), builders.days_ago(400), None]
+    store(books, tables.LETTERS, *(dict(run_time=time) for time in times))
+    assert values(letters_of_run(books, NOW), "run_time") == [NOW]
+    assert books.opened == {tables.LETTERS: {"month=2026-10"}}
 
 
 def test_looking_a_few_ids_up_skips_the_other_row_groups(spark, warehouse):
