@@ -8,6 +8,7 @@ from claimloom.plans.exports import store_member_sketches
 from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import claims as reports
 from claimloom.reports import integrity, sketches
+from claimloom.sources.links import open_shared_links
 from claimloom.sources.tables import (
     CASES,
     CLAIM_LINES,
@@ -25,7 +26,7 @@ from claimloom.sources.warnings import open_warnings
 def claim_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every claim stands: zone, status, lines, receivables, postings and letters in one row."""
     tables = open_tables(spark, data_dir, CLAIMS, STAGED_CLAIMS, CLAIM_LINES, RECEIVABLES, LEDGER, CASES)
-    return reports.claim_trace(*tables)
+    return reports.claim_trace(*tables, open_shared_links(spark, data_dir))
 
 
 def disallowance_by_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from claimloom.plans.collection import catch_up, collect_debts, write_off_debts
 from claimloom.plans.exports import export_letters
 from claimloom.queries.trial import RUN_TIME, trial_warehouse
 from claimloom.reports import collection as reports
-from claimloom.sources.links import shared_links
+from claimloom.sources.links import open_shared_links
 from claimloom.sources.tables import (
     CASE_EVENTS,
     CASES,
@@ -27,7 +27,7 @@ from claimloom.sources.tables import (
     WRITE_OFF,
     WRITE_OFF_SUMMARY,
 )
-from claimloom.sources.warehouse import Warehouse, open_table, open_tables
+from claimloom.sources.warehouse import open_table, open_tables
 from claimloom.sources.warnings import open_warnings
 
 _KEY = list(RECEIVABLE_KEY)
@@ -111,7 +111,7 @@ def collection_letter_forecast(
 ) -> DataFrame:
     """The letters that the coming daily runs will send if nobody pays, by day, class and kind of letter."""
     tables = open_tables(spark, data_dir, *_CLASSING, LEDGER)
-    warnings, links = open_warnings(spark, data_dir), shared_links(Warehouse(spark, data_dir))
+    warnings, links = open_warnings(spark, data_dir), open_shared_links(spark, data_dir)
     return reports.letter_forecast(*tables, Period(run_time, days), warnings=warnings, links=links)
 
 

@@ -15,6 +15,7 @@ from claimloom.queries.trial import LAST_QUARTER_START, RUN_TIME, trial_warehous
 from claimloom.reports import quality
 from claimloom.reports.claims import claim_positions
 from claimloom.sources.files import read_checked_table
+from claimloom.sources.links import shared_links
 from claimloom.sources.tables import (
     CASES,
     CLAIM_LINES,
@@ -40,7 +41,8 @@ def claim_lifecycle(
     """
     warehouse = trial_warehouse(spark, data_dir, *STATE, output_dir=output_dir)
     process_day(warehouse, data_dir, run_time)
-    return claim_positions(*map(warehouse.read, (CLAIMS, RECEIVABLES, CASES)), letters_of_run(warehouse, run_time))
+    tables = map(warehouse.read, (CLAIMS, RECEIVABLES, CASES))
+    return claim_positions(*tables, letters_of_run(warehouse, run_time), shared_links(warehouse))
 
 
 def step_audit_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

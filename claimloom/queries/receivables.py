@@ -4,9 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.receivables import is_owed
+from claimloom.operators.collection import claims_of, in_core
 from claimloom.queries.trial import LAST_QUARTER_START, RUN_TIME
 from claimloom.reports import receivables as reports
-from claimloom.sources.tables import CASES, LEDGER, PROVIDERS, RECEIVABLES
+from claimloom.sources.links import open_shared_links
+from claimloom.sources.tables import CASES, CLAIMS, LEDGER, PROVIDERS, RECEIVABLES
 from claimloom.sources.warehouse import open_table, open_tables
 
 
@@ -52,4 +55,8 @@ def top_debtors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stranded_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open balances that neither letters nor write-off will reach, with the reason."""
-    return reports.stranded_receivables(*open_tables(spark, data_dir, RECEIVABLES, CASES))
+    receivables, cases = open_tables(spark, data_dir, RECEIVABLES, CASES)
+    links, linked = open_shared_links(spark, data_dir), None
+    if links is not None:
+        linked = in_core(claims_of(receivables.filter(is_owed()), links), open_table(spark, data_dir, CLAIMS))
+    return reports.stranded_receivables(receivables, cases, linked=linked)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimloom.codes import EXPLANATIONS, CaseEvent, CaseStatus, ClaimStatus, Network, SubType
@@ -13,6 +13,7 @@ from claimloom.functions.dates import day_of, month_number, month_start, month_t
 from claimloom.functions.money import money, or_zero, percent_of, share, total
 from claimloom.functions.receivables import count_events, is_active
 from claimloom.functions.text import ALL_LABEL, OTHER_LABEL, known_or_other, label, text_key
+from claimloom.operators.collection import claims_of
 from claimloom.operators.intake import line_count
 from claimloom.operators.joins import lookup
 from claimloom.rules import STANDARD_RULES, Rules
@@ -63,25 +64,25 @@ def claim_trace(
     receivables: DataFrame,
     ledger: DataFrame,
     cases: DataFrame,
+    links: DataFrame | None = None,
 ) -> DataFrame:
-    """Where every claim stands, in one row. Each child table is reduced to its parent's key before it is joined."""
+    """Where every claim stands, in one row. Each child table is reduced to its parent's key before it is joined.
+
+    A debt that ``links`` tie to several claims shows in full under each, so the rows must then not be added up.
+    """
     header = ("clcl_cur_sts", "prpr_id", "clcl_tot_chg")
     in_core = claims.select("clcl_id", F.struct(*header).alias("core"))
     in_staging = staged.select("clcl_id", F.struct(*header).alias("staging"), line_count().alias("staged_lines"))
     core_lines = claim_lines.groupBy("clcl_id").agg(F.count("*").alias("core_lines"))
     postings = ledger.groupBy(*_KEY).agg(F.count("*").alias("postings"), F.max("acrh_create_dt").alias("posted_at"))
     letters = cases.select(*_KEY, count_events("history", *CaseEvent.LETTERS).alias("letters"))
-    debts = (
-        receivables.join(postings, _KEY, "left")
-        .join(letters, _KEY, "left")
-        .groupBy("clcl_id")
-        .agg(
-            F.count("*").alias("receivable_count"),
-            total("acpr_net_amt", is_active()).alias("active_net"),
-            F.sum("postings").alias("postings"),
-            F.max("posted_at").alias("last_posting_dt"),
-            F.sum("letters").alias("letters"),
-        )
+    described = receivables.join(postings, _KEY, "left").join(letters, _KEY, "left")
+    debts = _by_claim(described, links).agg(
+        F.count("*").alias("receivable_count"),
+        total("acpr_net_amt", is_active()).alias("active_net"),
+        F.sum("postings").alias("postings"),
+        F.max("posted_at").alias("last_posting_dt"),
+        F.sum("letters").alias("letters"),
     )
     zone = F.when(F.isnull("core"), "staging").when(F.isnull("staging"), "core").otherwise("both")
     shown = F.coalesce("core", "staging")
@@ -100,26 +101,34 @@ def claim_trace(
     )
 
 
-def claim_positions(claims: DataFrame, receivables: DataFrame, cases: DataFrame, letters: DataFrame) -> DataFrame:
-    """Each core claim with the balances of its receivables, their live cases and their number of ``letters``."""
+def claim_positions(
+    claims: DataFrame, receivables: DataFrame, cases: DataFrame, letters: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
+    """Each core claim with the balances of its receivables, their live cases and their number of ``letters``.
+
+    Debts that ``links`` share out are shown as in ``claim_trace``.
+    """
     live = cases.filter(F.col("status").isin(*CaseStatus.LIVE)).select(*_KEY, "status")
-    debts = (
-        receivables.join(live, _KEY, "left")
-        .join(letters.groupBy(*_KEY).agg(F.count("*").alias("letters")), _KEY, "left")
-        .groupBy("clcl_id")
-        .agg(
-            F.count("*").alias("receivable_count"),
-            total("acpr_net_amt").alias("net_amt"),
-            total("acpr_recov_amt").alias("recov_amt"),
-            total("acpr_woff_amt").alias("woff_amt"),
-            F.count("status").alias("live_cases"),
-            F.sum("letters").alias("letters"),
-        )
+    sent = letters.groupBy(*_KEY).agg(F.count("*").alias("letters"))
+    debts = _by_claim(receivables.join(live, _KEY, "left").join(sent, _KEY, "left"), links).agg(
+        F.count("*").alias("receivable_count"),
+        total("acpr_net_amt").alias("net_amt"),
+        total("acpr_recov_amt").alias("recov_amt"),
+        total("acpr_woff_amt").alias("woff_amt"),
+        F.count("status").alias("live_cases"),
+        F.sum("letters").alias("letters"),
     )
     headers = claims.select("clcl_id", "clcl_cur_sts", "clcl_tot_payable")
     return headers.join(debts, "clcl_id", "left").fillna(0, debts.drop("clcl_id").columns)
 
 
+def _by_claim(debts: DataFrame, links: DataFrame | None) -> GroupedData:
+    """The debts under their own claim, and under every other that is linked to them."""
+    if links is not None:
+        debts = lookup(claims_of(debts, links), debts.drop("clcl_id"), _KEY, "inner")
+    return debts.groupBy("clcl_id")
+
+
 def disallowance_by_code(claim_lines: DataFrame) -> DataFrame:
     """Disallowed money by explanation code and procedure. The ranking sees one row per procedure code."""
     cells = (

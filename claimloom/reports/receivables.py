@@ -205,15 +205,24 @@ def top_debtors_by_state(receivables: DataFrame, providers: DataFrame, top: int
     )
 
 
-def stranded_receivables(receivables: DataFrame, cases: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Open balances that neither letters nor write-off will ever reach under ``rules``, with the reason."""
-    owed = receivables.filter(is_owed()).withColumnRenamed(_PAYEE, "prpr_id")
+def stranded_receivables(
+    receivables: DataFrame, cases: DataFrame, rules: Rules = STANDARD_RULES, linked: DataFrame | None = None
+) -> DataFrame:
+    """Open balances that neither letters nor write-off will ever reach under ``rules``, with the reason.
+
+    Where debts are shared, ``linked`` has a row for each debt and core claim. As in a collection run, a debt then
+    counts towards the minimum once per claim.
+    """
+    owed, weight = receivables.filter(is_owed()).withColumnRenamed(_PAYEE, "prpr_id"), F.col("acpr_net_amt")
+    if linked is not None:
+        owed = owed.join(linked.groupBy(*_KEY).agg(F.count("*").alias("linked_claims")), _KEY, "left")
+        weight *= F.coalesce("linked_claims", F.lit(1))
     with_case = owed.join(cases.select(*_KEY, "status", F.lit(True).alias("has_case")), _KEY, "left")
     payees = provider_balances(write_off_candidates(receivables, cases), rules)
     no_case, closed = F.isnull("has_case"), F.col("status") == CaseStatus.CLOSE
     reason = (
         F.when(no_case & ~is_true(is_collectable_kind(rules)), "not collectable")
-        .when(no_case, F.when(F.col("acpr_net_amt") < rules.collection_minimum, "below minimum"))
+        .when(no_case, F.when(weight < rules.collection_minimum, "below minimum"))
         .when(closed & F.isnull("prpr_id"), "no payee")
         .when(closed, F.when(~F.col("under_limit"), "over write-off limit"))
         .when(~is_true(F.col("status").isin(*CaseStatus.LIVE)), "dead case")

@@ -4,7 +4,7 @@ A receivable names the claim that caused it, but is stored by its reference. The
 own links are only that index. A shared link says more: the claim takes part in every receivable of the reference.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.sources.ranges import Reach
@@ -23,6 +23,11 @@ def shared_links(warehouse: Warehouse, claims: Reach | None = None) -> DataFrame
     return warehouse.read_partitions(LINKS, [SHARED], claims).select(*LINKS.key)
 
 
+def open_shared_links(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The shared links of a warehouse. A folder of exported tables has none."""
+    return shared_links(Warehouse(spark, folder))
+
+
 def references_of(warehouse: Warehouse, claims: Reach) -> Reach | None:
     """Where to look for the receivables of these claims. Without a link table, they may be anywhere."""
     if not warehouse.holds(LINKS):

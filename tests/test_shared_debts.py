@@ -8,7 +8,11 @@ import pytest
 from claimloom.operators.recovery import apply_recoveries, validate_recoveries
 from claimloom.plans.collection import catch_up
 from claimloom.plans.links import record_links, recover_and_collect
+from claimloom.queries.claims import claim_trace
 from claimloom.queries.collection import collection_letter_forecast
+from claimloom.queries.receivables import stranded_receivables
+from claimloom.reports.claims import claim_positions
+from claimloom.sources.links import shared_links
 from claimloom.sources.tables import (
     CASE_EVENTS,
     CASES,
@@ -119,3 +123,33 @@ def test_each_link_follows_the_calendar_of_its_class_until_the_first_runs_out(sp
     assert dict(forecast) == {"NON-PAR": 4, "PAR": 6}
     stops = values(books.read(CASE_EVENTS).filter("status = 'STOP LETTERS'"), "acpr_ref_id", "updt_dtm")
     assert [(debt, stopped.day) for debt, stopped in stops] == [("R3", 6), ("R4", 6)]
+
+
+def test_a_shared_debt_shows_once_under_each_of_its_claims(spark, books):
+    new = links(spark, ("C2", "R4"), ("C2", "R3"), ("C1", "R4"), ("C9", "R2"), ("C3", "R9"))
+    recover_and_collect(books, new, frame(spark, RECOVERY_PAYMENTS, repayment(1, 100, "C2")), NOW)
+
+    trace = claim_trace(spark, books.root)
+    assert values(trace, "clcl_id", "receivable_count", "active_net", "postings", "letters") == [
+        ("C1", 3, 540, 0, 2),
+        ("C2", 2, 900, 1, 4),
+        ("C3", 0, 0, 0, 0),
+        ("C4", 1, 400, 1, 2),
+    ]
+    positions = claim_positions(*map(books.read, (CLAIMS, RECEIVABLES, CASES, LETTERS)), shared_links(books))
+    assert values(positions, "clcl_id", "net_amt", "recov_amt", "live_cases", "letters") == [
+        ("C1", 540, 0, 1, 2),
+        ("C2", 900, 100, 2, 4),
+        ("C3", 0, 0, 0, 0),
+        ("C4", 400, 100, 1, 2),
+    ]
+
+
+def test_a_small_debt_is_not_stranded_if_its_claims_together_get_it_a_case(spark, books):
+    assert values(stranded_receivables(spark, books.root), "acpr_ref_id") == ["R1", "R2"]
+    # A link to the debt's own claim, or to one that does not exist, adds nothing.
+    record_links(books, links(spark, ("C2", "R1"), ("C1", "R2"), ("C9", "R2")), NOW)
+    assert values(stranded_receivables(spark, books.root), "acpr_ref_id", "reason") == [("R2", "below minimum")]
+
+    catch_up(books, NOW.date(), NOW.date())
+    assert values(books.read(CASES), "acpr_ref_id") == ["R1", "R3", "R4"]
