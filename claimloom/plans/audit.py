@@ -65,9 +65,13 @@ class JobRun:
         self._tallies.setdefault(rows, {}).update(counts)
         self._add(list(counts), change)
 
+    def prepare(self, change: Change) -> None:
+        """Start a write that is part of a later step, and has no log row of its own."""
+        self._add([], change)
+
     def store(self, change: Change) -> DataFrame:
         """Write rows that carry out the steps tallied next, and return them from their files."""
-        self._add([], change)
+        self.prepare(change)
         return self._read_latest()
 
     def record(self, description: str, table: Table, records: Sequence[dict]) -> None:
@@ -88,8 +92,8 @@ class JobRun:
         return lookup(calls, named_by(answered, calls, [call_id]), call_id, "left_anti")
 
     def written(self, table: Table) -> DataFrame:
-        """The rows that this run wrote to ``table``."""
-        return next(self.warehouse.read_back(files) for files in self._all_files() if files.table is table)
+        """The rows that this run last wrote to ``table``."""
+        return next(self.warehouse.read_back(files) for files in reversed(self._all_files()) if files.table is table)
 
     def __enter__(self) -> Self:
         return self

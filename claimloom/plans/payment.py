@@ -74,12 +74,14 @@ def settle_requests(run: JobRun, requests: DataFrame) -> DataFrame:
     requests = payment.clean_requests(run.unanswered(requests, PAYMENT_OUTCOMES, "request_id"))
     requested = Reach(requests, "clcl_id")
     orders = materialize(payment.screen_payments(requests, warehouse.read_open(CLAIMS, requested)))
+    # The lines that stay unpaid are the largest write, and need not wait for the others to be priced.
+    run.prepare(warehouse.remove(CLAIM_LINES, orders, by=CLAIMS.key))
     priced = checkpoint(payment.price_lines(warehouse.read_open(CLAIM_LINES, requested), orders))
     settled = materialize(payment.settle_claims(orders, priced))
 
     run.step("Settle claim headers", warehouse.update(CLAIMS, settled))
     paid = payment.settle_lines(priced, settled).withColumn(ROW_STATE, F.lit(CLOSED))
-    run.step("Price and settle their lines", warehouse.update(CLAIM_LINES, paid, keys=orders, by=CLAIMS.key))
+    run.step("Price and settle their lines", append(CLAIM_LINES, paid))
     outcomes = payment.payment_outcomes(requests, warehouse.read(CLAIMS, requested), settled)
     run.step("Answer the requests", append(PAYMENT_OUTCOMES, outcomes))
     return settled

@@ -196,6 +196,10 @@ class Warehouse:
         unchanged = self._scan(table, partitions, ranges).join(keys.select(*by), by, "left_anti")
         return Change(table, rows, unchanged, replaces_partitions=partitions, replaces_ranges=ranges)
 
+    def remove(self, table: Table, keys: DataFrame, by: Sequence[str] | None = None) -> Change:
+        """The change that takes out the open rows with these keys, or with these values of the columns ``by``."""
+        return self.update(table, empty_table(self.spark, table), keys, by)
+
     def write(self, change: Change) -> Written:
         """Write the rows to a new batch folder. Nobody sees them before ``publish``."""
         table, observation = change.table, Observation()
