@@ -1,6 +1,6 @@
 """Alerts that compare what arrives with everything that has arrived before."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,21 +59,44 @@ REPAYMENT_PAIRS = Table(
 )
 
 
+def flag_resubmissions(warehouse: Warehouse, submissions: DataFrame, run_time: datetime) -> None:
+    """Add to ``RESUBMISSION_ALERTS`` the new submissions whose bill has arrived before under another id."""
+    bills = _bills(submissions)
+    with JobRun(warehouse, "resubmission_alerts", run_time) as run:
+        months = partitions_of(SEEN_BILLS, bills)
+        unseen = run.unanswered(bills.distinct(), SEEN_BILLS, "submission_id", months)
+        new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, unseen))
+        earlier = named_by(warehouse.read_partitions(SEEN_BILLS, months), new, ["fingerprint"])
+        run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, earlier)))
+
+
 def stream_resubmission_alerts(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Add to ``RESUBMISSION_ALERTS`` whenever a bill arrives again under a new submission id, however long after."""
 
     def apply(submissions: DataFrame, _: str) -> None:
-        bills = _bills(submissions)
-        with JobRun(warehouse, "resubmission_alerts", pace.clock()) as run:
-            months = partitions_of(SEEN_BILLS, bills)
-            unseen = run.unanswered(bills.distinct(), SEEN_BILLS, "submission_id", months)
-            new = run.step_and_read("Remember the new bills", append(SEEN_BILLS, unseen))
-            earlier = named_by(warehouse.read_partitions(SEEN_BILLS, months), new, ["fingerprint"])
-            run.step("Raise alerts", append(RESUBMISSION_ALERTS, _repeats(new, earlier)))
+        flag_resubmissions(warehouse, submissions, pace.clock())
 
     return for_each_batch(warehouse, "resubmissions", {SUBMISSIONS: folder}, pace, apply)
 
 
+def pair_repayments(warehouse: Warehouse, payments: DataFrame, orders: DataFrame, run_time: datetime) -> None:
+    """Add to ``REPAYMENT_PAIRS`` the pairs that the new ones among these repayments and requests complete."""
+    batch = payments.unionByName(orders.select(*SEEN_REQUESTS.columns), allowMissingColumns=True)
+    calls = batch.withColumn("clcl_id", null_if_empty(code_key("clcl_id"))).dropna(subset="clcl_id")
+    with JobRun(warehouse, "early_repayments", run_time) as run:
+        reach = F.array(F.col("received_at") - PAIRING_WINDOW, F.col("received_at") + PAIRING_WINDOW)
+        months = partitions_of(SEEN_REQUESTS, calls.select(F.explode(reach).alias("received_at")))
+        for seen, call_id in ((SEEN_REPAYMENTS, "payment_id"), (SEEN_REQUESTS, "request_id")):
+            arrived = calls.dropna(subset=call_id).select(*seen.columns).distinct()
+            run.step(f"Add to {seen.name}", append(seen, run.unanswered(arrived, seen, call_id, months)))
+        repayments, requests = run.written(SEEN_REPAYMENTS), run.written(SEEN_REQUESTS)
+        # Every pair is found by the batch that brings the later of its two halves.
+        earlier_requests = warehouse.read_partitions(SEEN_REQUESTS, months).select(*requests.columns)
+        pairs = _pairs(repayments, requests.union(earlier_requests))
+        late_pairs = _pairs(warehouse.read_partitions(SEEN_REPAYMENTS, months), requests)
+        run.step("Pair repayments with requests", append(REPAYMENT_PAIRS, pairs.unionByName(late_pairs)))
+
+
 def stream_early_repayments(
     warehouse: Warehouse, repayment_folder: str, request_folder: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -83,20 +106,7 @@ def stream_early_repayments(
     """
 
     def apply(payments: DataFrame, orders: DataFrame, _: str) -> None:
-        batch = payments.unionByName(orders.select(*SEEN_REQUESTS.columns), allowMissingColumns=True)
-        calls = batch.withColumn("clcl_id", null_if_empty(code_key("clcl_id"))).dropna(subset="clcl_id")
-        with JobRun(warehouse, "early_repayments", pace.clock()) as run:
-            reach = F.array(F.col("received_at") - PAIRING_WINDOW, F.col("received_at") + PAIRING_WINDOW)
-            months = partitions_of(SEEN_REQUESTS, calls.select(F.explode(reach).alias("received_at")))
-            for seen, call_id in ((SEEN_REPAYMENTS, "payment_id"), (SEEN_REQUESTS, "request_id")):
-                arrived = calls.dropna(subset=call_id).select(*seen.columns).distinct()
-                run.step(f"Add to {seen.name}", append(seen, run.unanswered(arrived, seen, call_id, months)))
-            repayments, requests = run.written(SEEN_REPAYMENTS), run.written(SEEN_REQUESTS)
-            # Every pair is found by the batch that brings the later of its two halves.
-            earlier_requests = warehouse.read_partitions(SEEN_REQUESTS, months).select(*requests.columns)
-            pairs = _pairs(repayments, requests.union(earlier_requests))
-            late_pairs = _pairs(warehouse.read_partitions(SEEN_REPAYMENTS, months), requests)
-            run.step("Pair repayments with requests", append(REPAYMENT_PAIRS, pairs.unionByName(late_pairs)))
+        pair_repayments(warehouse, payments, orders, pace.clock())
 
     both = {RECOVERY_PAYMENTS: repayment_folder, PAYMENT_REQUESTS: request_folder}
     return for_each_batch(warehouse, "early_repayments", both, pace, apply)

@@ -5,7 +5,8 @@
     <inbox>/2026-10-01/recovery_payments/*.parquet
 
 Whatever has arrived in a period is a delivery, and goes through the jobs in the order of the flow. So a claim can be
-submitted, paid and repaid in one delivery, and the three jobs never compete for the warehouse.
+submitted, paid and repaid in one delivery, and the three jobs never compete for the warehouse. Nor do the monitors of
+intake volume, resubmissions and early repayments, if they are fed from the same deliveries.
 
 Spark remembers the name of every file that a stream has seen. Each period therefore has a stream and a checkpoint of
 its own, and that list stays as short as one period's files. Every job skips the calls that it has answered, so a file
@@ -31,7 +32,7 @@ from claimloom.plans.adjudication import adjudicate
 from claimloom.plans.audit import JobRun
 from claimloom.plans.payment import pay_claims
 from claimloom.plans.recovery import post_recoveries
-from claimloom.sources.files import FileSystem, literal_path
+from claimloom.sources.files import FileSystem, empty_table, literal_path
 from claimloom.sources.tables import (
     LONG,
     PAYMENT_OUTCOMES,
@@ -47,8 +48,10 @@ from claimloom.sources.tables import (
     Table,
 )
 from claimloom.sources.warehouse import Overtaken, Warehouse, append, replace
+from claimloom.streaming.alerts import flag_resubmissions, pair_repayments
 from claimloom.streaming.arrivals import Unreadable, open_arrivals, set_aside
 from claimloom.streaming.inbox import CATCH_UP, Pace, follow_files, progress_folder
+from claimloom.streaming.totals import count_intake
 
 ACCEPTED = "accepted"
 # The period under which calls are filed that come from files which had been set aside.
@@ -81,11 +84,14 @@ _KINDS = {
 _TABLES = {table.name: table for table in _KINDS}
 
 
-def stream_calls(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP, stop: Event | None = None) -> None:
+def stream_calls(
+    warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP, stop: Event | None = None, monitors: bool = False
+) -> None:
     """Serve all three kinds of calls from a dated inbox, oldest period first.
 
     Returns when it has caught up or, if the pace says how often to look, once ``stop`` is set. The answers are in
-    ``call_answers``. A file that cannot be read is listed in ``unreadable_files``, and the others go on.
+    ``call_answers``. A file that cannot be read is listed in ``unreadable_files``, and the others go on. With
+    ``monitors``, each delivery also goes through ``monitor_delivery``; files served earlier without it do not.
     """
     files, stop, recent = FileSystem(warehouse.spark), stop or Event(), ""
     inbox, pause = files.absolute(folder), pace.every and pace.seconds_between_looks(warehouse.spark)
@@ -95,22 +101,39 @@ def stream_calls(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP, stop:
         periods = files.matches_below(inbox, "[^_.]*")
         for period in periods:
             if period >= recent or look % LOOKS_PER_SWEEP == 0:
-                _catch_up(warehouse, f"{inbox}/{period}", period, pace)
+                _catch_up(warehouse, f"{inbox}/{period}", period, pace, monitors)
         recent = min(periods[-2:], default="")
         if not pace.every or stop.wait(pause):
             return
 
 
-def serve_delivery(warehouse: Warehouse, calls: Mapping[Table, DataFrame], period: str, run_time: datetime) -> None:
+def serve_delivery(
+    warehouse: Warehouse, calls: Mapping[Table, DataFrame], period: str, run_time: datetime, monitors: bool = False
+) -> None:
     """Register the calls and take each kind through its job. After a stop, the same call does what is left."""
     if calls:
         _register(warehouse, calls, period, run_time)
     for table, kind in _KINDS.items():
         if table in calls:
             kind.job(warehouse, calls[table], run_time)
+    if monitors:
+        monitor_delivery(warehouse, calls, run_time)
 
 
-def retry_unreadable_files(warehouse: Warehouse, run_time: datetime, most_files: int = 10_000) -> DataFrame:
+def monitor_delivery(warehouse: Warehouse, calls: Mapping[Table, DataFrame], run_time: datetime) -> None:
+    """Bring intake volume, resubmission alerts and repayment pairs up to date. Each takes a call in only once."""
+    if SUBMISSIONS in calls:
+        count_intake(warehouse, calls[SUBMISSIONS], run_time)
+        flag_resubmissions(warehouse, calls[SUBMISSIONS], run_time)
+    money = (RECOVERY_PAYMENTS, PAYMENT_REQUESTS)
+    if any(table in calls for table in money):
+        payments, requests = (calls.get(table, empty_table(warehouse.spark, table)) for table in money)
+        pair_repayments(warehouse, payments, requests, run_time)
+
+
+def retry_unreadable_files(
+    warehouse: Warehouse, run_time: datetime, most_files: int = 10_000, monitors: bool = False
+) -> DataFrame:
     """Serve the files of calls that were set aside but can be read by now. Returns those that are still set aside.
 
     Use it after mending files in place, or if they were seen before they were complete. The newest are tried first.
@@ -118,7 +141,7 @@ def retry_unreadable_files(warehouse: Warehouse, run_time: datetime, most_files:
     listed = warehouse.read(UNREADABLE_FILES)
     tried = listed.filter(F.col("table_name").isin(*_TABLES)).sort(F.desc("run_time"), "path").take(most_files)
     arrivals = open_arrivals(warehouse.spark, {file.path: _TABLES[file.table_name] for file in tried})
-    serve_delivery(warehouse, arrivals.rows, RETRIED, run_time)
+    serve_delivery(warehouse, arrivals.rows, RETRIED, run_time, monitors)
     names = (rows.select("_metadata.file_path").distinct().collect() for rows in arrivals.rows.values())
     mended = [_as_path(file.file_path) for files in names for file in files]
     with JobRun(warehouse, "retry_unreadable_files", run_time) as run:
@@ -146,7 +169,7 @@ def call_answers(warehouse: Warehouse) -> DataFrame:
     return calls.withColumn("clcl_id", F.coalesce("issued_id", "clcl_id")).drop("issued_id")
 
 
-def _catch_up(warehouse: Warehouse, folder: str, period: str, pace: Pace) -> None:
+def _catch_up(warehouse: Warehouse, folder: str, period: str, pace: Pace, monitors: bool) -> None:
     """Run the stream of one period, unless the period has the same files as when that last caught up."""
     spark, files = warehouse.spark, FileSystem(warehouse.spark)
     name = f"calls/{period}-{_digest([folder])}"
@@ -166,7 +189,7 @@ def _catch_up(warehouse: Warehouse, folder: str, period: str, pace: Pace) -> Non
             try:
                 if arrivals.unreadable:
                     set_aside(warehouse, arrivals.unreadable, batch_name, pace.clock())
-                return serve_delivery(warehouse, arrivals.rows, period, pace.clock())
+                return serve_delivery(warehouse, arrivals.rows, period, pace.clock(), monitors)
             except Overtaken:
                 if not attempts_left:
                     raise

@@ -1,5 +1,7 @@
 """Totals that are kept current as rows arrive. A batch is summed first, and only its months are written again."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,27 +52,32 @@ LEDGER_TOTALS = Table(
 LAST_LEDGER_BATCH = "last_ledger_totals_batch"
 
 
+def count_intake(warehouse: Warehouse, submissions: DataFrame, run_time: datetime) -> None:
+    """Add the submissions that have not been counted yet to ``INTAKE_VOLUME``."""
+    claims = submissions.select(
+        "submission_id",
+        hour_start("received_at").alias("hour_start"),
+        known_or_other(cut("clcl_ntwk_ind", 1), Network.ALL).alias("network"),
+        line_count().alias("lines"),
+        total_charge().alias("charge"),
+    )
+    with JobRun(warehouse, "intake_volume", run_time) as run:
+        months = partitions_of(INTAKE_VOLUME, claims)
+        new = run.unanswered(claims.distinct(), COUNTED_SUBMISSIONS, "submission_id", months)
+        counted = run.step_and_read("Note the new submissions", append(COUNTED_SUBMISSIONS, new))
+        increments = counted.groupBy(*INTAKE_VOLUME.key).agg(
+            F.count("*").alias("claim_count"),
+            F.sum("lines").alias("line_count"),
+            total("charge").alias("total_charge"),
+        )
+        run.step("Update their hours", _increase(warehouse, INTAKE_VOLUME, months, increments))
+
+
 def stream_intake_volume(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``INTAKE_VOLUME``, the claims, lines and charges per hour and network, counting each submission once."""
 
     def apply(submissions: DataFrame, _: str) -> None:
-        claims = submissions.select(
-            "submission_id",
-            hour_start("received_at").alias("hour_start"),
-            known_or_other(cut("clcl_ntwk_ind", 1), Network.ALL).alias("network"),
-            line_count().alias("lines"),
-            total_charge().alias("charge"),
-        )
-        with JobRun(warehouse, "intake_volume", pace.clock()) as run:
-            months = partitions_of(INTAKE_VOLUME, claims)
-            new = run.unanswered(claims.distinct(), COUNTED_SUBMISSIONS, "submission_id", months)
-            counted = run.step_and_read("Note the new submissions", append(COUNTED_SUBMISSIONS, new))
-            increments = counted.groupBy(*INTAKE_VOLUME.key).agg(
-                F.count("*").alias("claim_count"),
-                F.sum("lines").alias("line_count"),
-                total("charge").alias("total_charge"),
-            )
-            run.step("Update their hours", _increase(warehouse, INTAKE_VOLUME, months, increments))
+        count_intake(warehouse, submissions, pace.clock())
 
     return for_each_batch(warehouse, "intake_volume", {SUBMISSIONS: folder}, pace, apply)
 

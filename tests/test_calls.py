@@ -10,7 +10,7 @@ from claimloom.plans.audit import JobRun
 from claimloom.sources import tables
 from claimloom.sources.tables import ERROR_LOG, PAYMENT_REQUESTS, RECOVERY_PAYMENTS, SUBMISSIONS, UNREADABLE_FILES
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming import totals
+from claimloom.streaming import alerts, totals
 from claimloom.streaming.calls import call_answers, retry_unreadable_files, stream_calls
 from claimloom.streaming.inbox import Pace
 from tests.builders import NOW, member, provider, repayment, request, store, submission, values, write_file
@@ -112,6 +112,20 @@ def test_a_running_stream_moves_on_to_new_periods_and_outlasts_another_job(spark
     assert values(call_answers(warehouse), "call_id", "period") == [(1, "2026-10-01"), (2, "2026-10-02")]
 
 
+def test_the_monitors_take_each_call_in_once_across_periods_and_a_crash(warehouse, inbox, send):
+    send(1, SUBMISSIONS, submission(1))
+    send(1, RECOVERY_PAYMENTS, repayment(1, 10, "C1"))
+    with pytest.raises(StreamingQueryException, match="cannot be written"):
+        stream_calls(unable_to_write(warehouse, alerts.SEEN_BILLS), str(inbox), AT_NOW, monitors=True)
+
+    send(2, SUBMISSIONS, submission(1), submission(2))
+    send(2, PAYMENT_REQUESTS, request(7, "C1"))
+    stream_calls(warehouse, str(inbox), AT_NOW, monitors=True)
+    assert values(warehouse.read(totals.INTAKE_VOLUME), "claim_count", "total_charge") == [(2, 200)]
+    assert values(warehouse.read(alerts.RESUBMISSION_ALERTS), "submission_id", "first_submission_id") == [(2, 1)]
+    assert values(warehouse.read(alerts.REPAYMENT_PAIRS), "payment_id", "request_id") == [(1, 7)]
+
+
 def test_a_stream_of_one_kind_sets_unreadable_files_aside_too(warehouse, inbox):
     write_file(inbox / "sound.parquet", SUBMISSIONS, [submission(1)])
     # Spoiled on purpose.
