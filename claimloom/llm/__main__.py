@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from claimloom.llm import queries
+from claimloom.llm.jobs import CORPUS_SETTINGS
 from claimloom.session import build_session
 
 OPERATORS = (
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(query=query)
     options = vars(parser.parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
-    query(SparkSession.getActiveSession() or build_session(), **options).write.parquet(output)
+    query(SparkSession.getActiveSession() or build_session(settings=CORPUS_SETTINGS), **options).write.parquet(output)
 
 
 if __name__ == "__main__":

@@ -15,6 +15,8 @@ from claimloom.sources.files import FileSystem
 from claimloom.sources.scratch import passing_scratch, scratch_folder, shared_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A session that starts with these settings is left alone. Any other has them only while a ``stored`` step runs.
+CORPUS_SETTINGS = {_FREE_SHUFFLES: "true"}
 _supplied_contexts = WeakSet()
 
 
