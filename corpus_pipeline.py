@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.decontamination import drop_contaminated
 from claimloom.llm.documents import is_held_out
+from claimloom.llm.jobs import CORPUS_SETTINGS
 from claimloom.llm.language import keep_identified, train_language_model
 from claimloom.llm.lines import remove_similar_lines
 from claimloom.llm.packing import pack_documents
@@ -97,7 +98,7 @@ def main() -> None:
     parser.add_argument("--output", required=True, help="the folder that gets one table per stage")
     parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run has finished")
     options = parser.parse_args()
-    with build_session() as spark:
+    with build_session(settings=CORPUS_SETTINGS) as spark:
         run(spark, options.data, options.output, options.resume)
 
 
