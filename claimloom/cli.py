@@ -151,6 +151,7 @@ OPTIONS = {
     "repayment_folder": Option("--repayment-inbox", "folder in which repayments arrive"),
     "request_folder": Option("--request-inbox", "folder in which payment requests arrive"),
     "pace": Option("--every", "keep running and look for files this often, as in '1 minute'", Pace),
+    "monitors": Option("--monitors", "also keep intake volume, resubmission alerts and early repayments current"),
     "run_time": Option("--run-time", "the time that the run works as of, as in 2026-10-01T06:00", zoneless_time),
     "first_day": Option("--first-day", "first day of the period", date.fromisoformat),
     "last_day": Option("--last-day", "last day of the period", date.fromisoformat),
@@ -233,7 +234,10 @@ def _add_command(commands, function: Callable) -> None:
     command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=description)
     command.set_defaults(function=function)
     for name, parameter in signature.parameters.items():
-        if option := OPTIONS.get(name):
+        option = OPTIONS.get(name)
+        if option and parameter.annotation is bool:
+            command.add_argument(option.flag, dest=name, action="store_true", help=option.help)
+        elif option:
             # Dates and times must always be given, so that no report is run as of a default day by accident.
             required = parameter.default is parameter.empty or isinstance(parameter.default, date)
             command.add_argument(option.flag, dest=name, type=option.parse, required=required, help=option.help)

@@ -6,7 +6,8 @@ import pytest
 
 from claimloom.cli import build_parser, run
 from claimloom.sources.tables import CASES, MEMBERS, PROVIDERS, RECEIVABLES, STATE, SUBMISSIONS
-from tests.builders import case, member, provider, receivable, submission, values, write_tables
+from claimloom.streaming.totals import INTAKE_VOLUME
+from tests.builders import case, member, provider, receivable, submission, values, write_file, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -70,6 +71,14 @@ def test_nested_children_can_be_queried_as_flat_tables(spark, command, messy_dir
     assert_same_rows(spark.read.parquet(f"{tmp_path}/counts").toArrow(), run_sql(f"SELECT {nested_counts}", messy_dir))
 
 
+def test_a_switch_adds_the_monitors_to_the_stream_of_calls(command, warehouse, tmp_path):
+    warehouse.publish([])
+    write_file(tmp_path / "inbox/2026-10-01/submissions/calls.parquet", SUBMISSIONS, [submission(1)])
+    command(f"stream-calls --warehouse {warehouse.root} --inbox {tmp_path}/inbox --monitors")
+    warehouse.refresh()
+    assert values(warehouse.read(INTAKE_VOLUME), "claim_count") == [1]
+
+
 def test_a_mistyped_folder_starts_no_job(command, tmp_path):
     with pytest.raises(SystemExit, match="there is no warehouse"):
         command(f"load-core --warehouse {tmp_path}/bokos --run-time 2026-10-01")
