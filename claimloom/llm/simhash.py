@@ -84,7 +84,7 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         .select("fingerprint", "shift", flipped.alias("segment"))
     )
     near = F.bit_count(F.expr("fingerprint ^ other")).between(1, max_distance)
-    found = materialize(lookup(probes, table, bucket, "inner").filter(near | F.isnull("other")))
+    found = materialize(lookup(probes, _shuffled(table), bucket, "inner").filter(near | F.isnull("other")))
 
     other_half = F.expr(f"fingerprint ^ shiftleft(flips, {_SEGMENT_BITS} - shift)").bitwiseXOR(own_half)
     guesses = (
@@ -92,12 +92,20 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         .withColumn("flips", F.explode(_as_array(reach)))
         .select("fingerprint", other_half.bitwiseOR(F.col("segment")).alias("other"))
         .filter(near)
-        .join(fingerprints.select(F.col("fingerprint").alias("other")), "other", "left_semi")
+        .join(_shuffled(fingerprints.select(F.col("fingerprint").alias("other"))), "other", "left_semi")
     )
     pairs = found.filter(near).select("fingerprint", "other").unionByName(guesses)
     return pairs.selectExpr("greatest(fingerprint, other) AS high", "least(fingerprint, other) AS low").distinct()
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """For a table that grows with the corpus. Neither side of its join is broadcast, and both can spill.
+
+    Spark judges a side by the files it is read from, and overlooks that each fingerprint there becomes dozens of rows.
+    """
+    return rows.hint("merge")
+
+
 def _hamming_ball(radius: int) -> list[int]:
     """Every way to flip up to ``radius`` bits of a segment."""
     bits = [1 << place for place in range(_SEGMENT_BITS)]
@@ -125,7 +133,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     leaders = _groups(docs, shingle_words, max_distance).filter("leads").select(F.struct(*KEY).alias(key))
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
     keyed = docs.withColumn(key, F.struct(*named(document_key()))).withColumn(copy, F.row_number().over(copies))
-    return keyed.filter(F.col(copy) == 1).join(leaders, key, "left_semi").drop(key, copy)
+    return keyed.filter(F.col(copy) == 1).join(_shuffled(leaders), key, "left_semi").drop(key, copy)
 
 
 @stored
@@ -136,9 +144,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         members.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), *KEY)).alias("first"))
     )
     roots = connected_links(near_fingerprints(firsts.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
-    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    led = lookup(rooted, rooted.groupBy("root").agg(F.min("first").alias("leader")), "root", "inner")
-    return lookup(members, led.select("fingerprint", "leader"), "fingerprint", "inner").select(
+    rooted = firsts.join(_shuffled(roots), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    led = lookup(rooted, _shuffled(rooted.groupBy("root").agg(F.min("first").alias("leader"))), "root", "inner")
+    return lookup(members, _shuffled(led.select("fingerprint", "leader")), "fingerprint", "inner").select(
         *KEY,
         "fingerprint",
         F.expr("if(leader.last, NULL, leader.doc)").alias("component_id"),

@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end: each stage's decisions take effect, and clean documents come through."""
 
+import re
 import textwrap
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.executions import recorded
 from tests.llm.corpus import ITEMS, as_table, prose
 
 
@@ -70,3 +72,11 @@ def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path,
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
+
+
+def test_dropping_near_duplicates_broadcasts_only_the_crowded_buckets(spark, tmp_path):
+    folder = write_tables(tmp_path, [(number, prose(number % 40, 30)) for number in range(50)], [])
+    with recorded(spark) as seen:
+        kept = corpus_pipeline.deduplicate_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+    assert set(re.findall(r"BroadcastHashJoin .*?(Inner|Left\w+)", "\n".join(seen.plans))) == {"LeftAnti"}
