@@ -122,7 +122,7 @@ def with_near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_dist
     Texts without words have the fingerprint 0 and so form one group. ``component_id`` is null only if no document of
     the group has an id.
     """
-    groups = _groups(docs, shingle_words, max_distance)
+    groups = _shuffled(_groups(docs, shingle_words, max_distance))
     names = ("fingerprint", "component_id")
     return attach(docs, document_key(), groups, lambda group: {name: group[name] for name in names})
 

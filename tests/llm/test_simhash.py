@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from claimloom.llm import queries
 from claimloom.llm.simhash import drop_near_duplicates, near_fingerprints, with_near_duplicate_groups
+from tests.executions import recorded
 from tests.llm.corpus import assert_rows_pass_through, documents, prose, sample_rows, with_odd_rows
 
 
@@ -80,3 +81,10 @@ def test_the_query_on_the_sample(spark, sample_dir):
     groups = plain_groups(rows)
     expected = [(row[0], f"{plain_fingerprint(row[1]):016x}", groups[plain_fingerprint(row[1])]) for row in rows]
     assert sorted(queries.simhash_groups(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_the_groups_reach_their_documents_without_a_broadcast(spark):
+    grouped = with_near_duplicate_groups(documents(spark, [(number, prose(number % 40, 30)) for number in range(50)]))
+    with recorded(spark) as seen:
+        assert sorted(grouped.select("doc_id", "component_id").collect()) == [(n, n % 40) for n in range(50)]
+    assert seen.plans and not any("Broadcast" in plan for plan in seen.plans)
