@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from claimloom.sources.tables import Table
 
+# Hadoop first looks for a file and then creates it, so without this two threads can both find a path free.
+_claiming = Lock()
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns and types that their table declares."""
@@ -89,7 +93,8 @@ class FileSystem:
     def claim(self, path: str) -> bool:
         """Create an empty file, unless the path is taken. Returns whether it was free."""
         system, located = self._locate(path)
-        return system.createNewFile(located)
+        with _claiming:
+            return system.createNewFile(located)
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob pattern."""

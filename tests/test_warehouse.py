@@ -2,7 +2,9 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -135,3 +137,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     on_cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(on_cluster)
+
+
+def test_steps_that_write_one_table_side_by_side_get_a_batch_each(warehouse):
+    steps, turns = 4, 60
+    together = Barrier(steps)
+
+    def reserve(table: Table) -> int:
+        together.wait(60)
+        return warehouse.preview([])._reserve_batch(table)
+
+    with ThreadPoolExecutor(steps) as pool:
+        for turn in range(turns):
+            assert sorted(pool.map(reserve, [Table(f"notes_{turn}", NOTES.columns)] * steps)) == [1, 2, 3, 4]
