@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import is_true
+
+# Up to this many keys are left to Spark, which can broadcast them as they are.
+FEW_KEYS = 20_000
+# A filter has a 64-bit word for every four keys, up to this size. With more keys it lets more other rows through.
+MAX_FILTER_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``details``, which hold few rows per key. Null matches nothing.
@@ -36,3 +43,44 @@ def named_by(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     can, if it finds the batch small; otherwise the join that follows reuses the shuffle.
     """
     return history.join(batch.select(*key), list(key), "left_semi")
+
+
+def maybe_named_by(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows of ``history`` whose key occurs in ``batch``, found without shuffling history.
+
+    Use it before an inner join to a batch that may be too large to broadcast.
+    """
+    marked = _mark_candidates(history, batch, key)
+    return history if marked is None else marked.filter("_candidate").drop("_candidate")
+
+
+def not_named_by(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose key is not in ``batch``. Most are not shuffled, even if the batch is large."""
+    marked = _mark_candidates(history, batch, key)
+    if marked is None:
+        return history.join(batch.select(*key), list(key), "left_anti").select(*history.columns)
+    # Spark would move an anti join ahead of the filter. An outer join stays where it is.
+    named = batch.select(*key).distinct().withColumn("_named", F.lit(True))
+    cleared = lookup(marked.filter("_candidate"), named, key).filter("_named IS NULL").drop("_named")
+    return marked.filter("NOT _candidate").unionByName(cleared).drop("_candidate")
+
+
+def _mark_candidates(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Add ``_candidate`` by a Bloom filter of the batch's keys. It is false only where the key is not among them.
+
+    Returns None if the keys are few, or have other types than in history and so other hashes. The batch is read more
+    than once, so it should be stored.
+    """
+    keys = batch.select(*key)
+    if keys.dtypes != history.select(*key).dtypes or (count := keys.count()) <= FEW_KEYS:
+        return None
+    key_hash = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(count // 4 + 1, MAX_FILTER_WORDS)))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = history.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*history.columns, is_true(F.col("_bits").bitwiseAND(bits) == bits).alias("_candidate"))

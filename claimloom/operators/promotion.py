@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from claimloom.codes import ClaimStatus
 from claimloom.functions.columns import count_or_zero
 from claimloom.operators.intake import staged_lines
-from claimloom.operators.joins import named_by
+from claimloom.operators.joins import FEW_KEYS, named_by, not_named_by
 from claimloom.operators.rejects import is_rejected, reject_reason
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import CLAIM_LINES, CLAIMS, LINE_KEY, STAGED_CLAIMS, SUBMISSION_OUTCOMES, Table
 
 
@@ -28,15 +29,14 @@ def adjudicated_status() -> Column:
 def promote_claims(checked: DataFrame, claims: DataFrame) -> DataFrame:
     """The core headers of the accepted claims that ``claims`` lacks."""
     accepted = checked.filter(is_accepted())
-    absent = accepted.join(named_by(claims.select("clcl_id"), accepted, CLAIMS.key), "clcl_id", "left_anti")
+    absent = not_named_by(accepted, _present(claims.select("clcl_id"), accepted), CLAIMS.key)
     return _as_unpaid(absent, CLAIMS, "clcl_cur_sts")
 
 
 def promote_lines(checked: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """The core lines of the accepted claims that ``claim_lines`` lacks, whether or not their header is in core."""
     accepted = checked.filter(is_accepted())
-    present = named_by(claim_lines.select(*LINE_KEY), accepted, CLAIMS.key)
-    absent = staged_lines(accepted).join(present, list(LINE_KEY), "left_anti")
+    absent = not_named_by(staged_lines(accepted), _present(claim_lines.select(*LINE_KEY), accepted), LINE_KEY)
     return _as_unpaid(absent, CLAIM_LINES, "cdml_cur_sts")
 
 
@@ -65,6 +65,12 @@ def submission_outcomes(claims: DataFrame) -> DataFrame:
     return claims.withColumn("rjct_reas", reject_reason()).select(*SUBMISSION_OUTCOMES.columns)
 
 
+def _present(stored_keys: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What core has of the accepted claims. Once Spark knows how little that is, it leaves a large batch unshuffled."""
+    present = named_by(stored_keys, accepted, CLAIMS.key)
+    return materialize(present) if accepted.limit(FEW_KEYS + 1).count() > FEW_KEYS else present
+
+
 def _as_unpaid(rows: DataFrame, table: Table, status_column: str) -> DataFrame:
     """The rows in the layout of a core table. The columns that only payment fills are null."""
     unpriced = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in rows.columns}

@@ -54,13 +54,32 @@ def validate(staged: DataFrame, members: DataFrame, providers: DataFrame, key: s
 
     What the provider master says about a claim is worked out from its few provider entries and joined to it once.
     """
-    entries = _with_hits(_provider_entries(staged.filter(_is_submitted()), key), providers, key)
-    entries = _with_tax_verdict(entries.withColumn("prpr_id", F.coalesce("prpr_id", "found_prpr_id")), providers)
-    findings = entries.groupBy(key, "found_prpr_id").agg(F.bool_or("bad_tax_id").alias("bad_tax_id"))
+    findings = _provider_findings(staged, providers, key)
     found = _with_member(staged.withColumn("bad_dates", _has_bad_dates()).join(findings, key, "left"), members)
     return apply_checks(found, MEMBER, PROVIDER, SERVICE_DATES, TAX_ID)
 
 
+def validate_stored(staged: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
+    """Like ``validate``, for claims that lie in files, where a few of their columns can cheaply be read again.
+
+    The patients meet the member master apart from their claims, so the claims with all their lines are shuffled once.
+    """
+    # As a struct, even a missing id joins with itself. ``patient`` tells apart the rows that share an id.
+    claims = staged.withColumn("_claim", F.struct("clcl_id"))
+    patient = F.xxhash64("meme_first_name", "meme_last_name", "birth_dt", "mid_init")
+    ids = [f"found_{name}" for name in MEMBER.fills]
+    matches = (
+        _with_member(claims.filter(MEMBER.queue), members)
+        .groupBy("_claim")
+        .agg(F.map_from_entries(F.collect_set(F.struct(patient, F.struct(*ids)))).alias("_members"))
+    )
+    findings = _provider_findings(claims.dropna(subset="clcl_id"), providers, "_claim")
+    found = claims.withColumn("bad_dates", _has_bad_dates()).join(findings, "_claim", "left")
+    member = F.try_element_at("_members", patient)
+    found = found.join(matches, "_claim", "left").withColumns({name: member[name] for name in ids})
+    return apply_checks(found.drop("_claim", "_members"), MEMBER, PROVIDER, SERVICE_DATES, TAX_ID)
+
+
 def masters_named_by(claims: DataFrame, members: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The master rows that the checks of these claims can meet: those with one of their birth dates or NPIs."""
     npis = claims.select(F.explode("providers.clpr_npi").alias("_npi"))
@@ -155,6 +174,12 @@ def _with_member(claims: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(patients, index, person).withColumns(findings).drop("_first", "_last", "_unique")
 
 
+def _provider_findings(staged: DataFrame, providers: DataFrame, key: str) -> DataFrame:
+    entries = _with_hits(_provider_entries(staged.filter(_is_submitted()), key), providers, key)
+    entries = _with_tax_verdict(entries.withColumn("prpr_id", F.coalesce("prpr_id", "found_prpr_id")), providers)
+    return entries.groupBy(key, "found_prpr_id").agg(F.bool_or("bad_tax_id").alias("bad_tax_id"))
+
+
 def _provider_entries(claims: DataFrame, key: str) -> DataFrame:
     entries = claims.select(key, "prpr_id", F.inline("providers")).select(
         key,

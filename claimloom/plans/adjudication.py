@@ -165,7 +165,7 @@ def repair_staging(warehouse: Warehouse, corrections: DataFrame, releases: DataF
 
 
 def _validated(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    return validation.validate(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS))
+    return validation.validate_stored(staged, warehouse.read(MEMBERS), warehouse.read(PROVIDERS))
 
 
 def _finally_checked(staged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators import payment, recovery
-from claimloom.operators.joins import named_by
+from claimloom.operators.joins import maybe_named_by, named_by
 from claimloom.operators.offsets import match_offsets
 from claimloom.plans.audit import JobRun
 from claimloom.sources.links import own_links
@@ -73,10 +73,12 @@ def settle_requests(run: JobRun, requests: DataFrame) -> DataFrame:
     warehouse = run.warehouse
     requests = payment.clean_requests(run.unanswered(requests, PAYMENT_OUTCOMES, "request_id"))
     requested = Reach(requests, "clcl_id")
-    orders = materialize(payment.screen_payments(requests, warehouse.read_open(CLAIMS, requested)))
+    headers = maybe_named_by(warehouse.read_open(CLAIMS, requested), requests, CLAIMS.key)
+    orders = materialize(payment.screen_payments(requests, headers))
     # The lines that stay unpaid are the largest write, and need not wait for the others to be priced.
     run.prepare(warehouse.remove(CLAIM_LINES, orders, by=CLAIMS.key))
-    priced = checkpoint(payment.price_lines(warehouse.read_open(CLAIM_LINES, requested), orders))
+    lines = maybe_named_by(warehouse.read_open(CLAIM_LINES, requested), orders, CLAIMS.key)
+    priced = checkpoint(payment.price_lines(lines, orders))
     settled = materialize(payment.settle_claims(orders, priced))
 
     run.step("Settle claim headers", warehouse.update(CLAIMS, settled))

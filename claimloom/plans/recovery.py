@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from claimloom.codes import StepStatus
 from claimloom.functions.dates import moment
 from claimloom.operators import recovery
+from claimloom.operators.joins import maybe_named_by
 from claimloom.operators.ordering import number_rows
 from claimloom.plans.audit import JobRun
 from claimloom.sources.links import references_of, shared_links
 from claimloom.sources.ranges import Reach
 from claimloom.sources.scratch import checkpoint
-from claimloom.sources.tables import ERROR_LOG, LEDGER, RECEIVABLES, RECOVERY_OUTCOMES, STEP_LOG
+from claimloom.sources.tables import ERROR_LOG, LEDGER, RECEIVABLE_KEY, RECEIVABLES, RECOVERY_OUTCOMES, STEP_LOG
 from claimloom.sources.warehouse import Warehouse, append
 
 
@@ -47,7 +48,8 @@ def book_repayments(
     decided = recovery.apply_recoveries(validated, receivables, order, links=shared_links(warehouse, claims))
     outcomes = run.step_and_read("Validate and answer the payments", append(RECOVERY_OUTCOMES, decided))
 
-    posted, accepted = recovery.post_to_receivables(receivables, outcomes), outcomes.filter(recovery.is_accepted())
+    accepted = outcomes.filter(recovery.is_accepted())
+    posted = recovery.post_to_receivables(maybe_named_by(receivables, accepted, RECEIVABLE_KEY), outcomes)
     run.step("Update receivable balances", warehouse.update(RECEIVABLES, posted, keys=accepted))
     run.step("Add recoveries to the ledger", append(LEDGER, recovery.recovery_ledger_rows(outcomes, run.run_time)))
 

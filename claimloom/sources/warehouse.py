@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.operators.joins import not_named_by
 from claimloom.sources.files import FileSystem, check_schema, empty_table, json_lines, read_table, table_path
 from claimloom.sources.folders import EXPORTED, UNDIVIDED, Folder, shorten, spell_out
 from claimloom.sources.ranges import NUMBERS_PER_RANGE, RANGE, Extent, Reach, range_of
@@ -193,7 +194,7 @@ class Warehouse:
         keys, by = rows if keys is None else keys, list(by or table.key)
         extent = self._extent(table, partitions, Reach(keys if table.ranged_by in by else rows, table.ranged_by))
         ranges = extent and extent.ranges
-        unchanged = self._scan(table, partitions, ranges).join(keys.select(*by), by, "left_anti")
+        unchanged = not_named_by(self._scan(table, partitions, ranges), keys, by)
         return Change(table, rows, unchanged, replaces_partitions=partitions, replaces_ranges=ranges)
 
     def remove(self, table: Table, keys: DataFrame, by: Sequence[str] | None = None) -> Change:
@@ -209,6 +210,8 @@ class Warehouse:
             rows = rows.unionByName(in_partitions(table, change.unchanged), allowMissingColumns=True)
         # The pointer says that a batch is complete, so it needs no marker file.
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, **table.options}
+        if table.format == "parquet":
+            options.setdefault("compression", "zstd")
         levels, changed = table.partition_columns, F.count("_changed").alias("rows")
         if table.ranged_by and self.numbers_per_range:
             levels, options = [*levels, RANGE], options | self._searchable_by(table.ranged_by)

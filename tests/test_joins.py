@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup, merge_rows
+from claimloom.operators import joins
+from claimloom.operators.joins import lookup, maybe_named_by, merge_rows, not_named_by
 from tests.builders import values
 
 
@@ -47,3 +48,14 @@ def test_changed_rows_take_the_place_of_stored_ones(spark):
     stored = spark.sql("VALUES (1, 'a'), (2, 'b') AS stored(id, text)")
     changed = spark.sql("VALUES (2, 'c'), (3, 'd') AS changed(id, text)")
     assert values(merge_rows(stored, changed, ["id"]), "id", "text") == [(1, "a"), (2, "c"), (3, "d")]
+
+
+@pytest.mark.parametrize("words, most", [(joins.MAX_FILTER_WORDS, 45_000), (64, 200_000)], ids=["roomy", "overfull"])
+def test_the_filter_of_a_large_batch_changes_no_result(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    history = spark.range(200_000).selectExpr("id", "string(nullif(id div 2, 5)) AS x", "nullif(id div 2 % 7, 0) AS y")
+    batch, key = history.filter("id % 10 < 2"), ["x", "y"]
+    assert values(not_named_by(history, batch, key), "id") == values(history.join(batch, key, "left_anti"), "id")
+    candidates = values(maybe_named_by(history, batch, key), "id")
+    assert set(candidates) >= set(values(history.join(batch, key, "left_semi"), "id"))
+    assert len(candidates) == len(set(candidates)) <= most
